@@ -18,11 +18,22 @@ def finite(value: ColumnOrName) -> Column:
     return F.when(F.abs(value) < math.inf, value + 0.0)
 
 
+def clamp(value: Column, least: Column | float, greatest: Column | float) -> Column:
+    """A value that is not null, moved into a range."""
+    return F.least(F.greatest(value, F.lit(least)), F.lit(greatest))
+
+
 def is_low(value: ColumnOrName, nominal: ColumnOrName, ratio: float) -> Column:
     """Whether output is strictly under a share of nominal; null if either is unknown."""
     return as_column(value) < float(ratio) * as_column(nominal)
 
 
+def is_running(value: ColumnOrName, nominal: ColumnOrName, ratio: float) -> Column:
+    """Whether output is neither low nor too large to be real; null if either is unknown."""
+    nominal = as_column(nominal)
+    return as_column(value).between(float(ratio) * nominal, OVER_CAPACITY_RATIO * nominal)
+
+
 def pct_of_nominal(value: ColumnOrName, nominal: ColumnOrName) -> Column:
     """Output in percent of nominal, not clamped; null if nominal is null or zero."""
     return F.try_divide(100.0 * as_column(value), nominal) + 0.0

@@ -80,7 +80,7 @@ def sign_consumption(cell: ColumnOrName, consumed: ColumnOrName) -> Column:
 def parse_number(cell: ColumnOrName) -> Column:
     """A cell as a double; null unless it is a plain, finite decimal number."""
     cell = as_column(cell)
-    return finite(F.when(cell.rlike(_NUMBER), cell.try_cast("double")))
+    return F.when(cell.rlike(_NUMBER), finite(cell.try_cast("double")))
 
 
 def or_default(value: ColumnOrName, fallback: str = NOT_AVAILABLE) -> Column:

@@ -92,6 +92,11 @@ def local_date(ts: ColumnOrName, zone: str) -> Column:
     return utc_date(F.from_utc_timestamp(ts, zone))
 
 
+def hour_of_day(ts: ColumnOrName, zone: str) -> Column:
+    """The hour, from 0 to 23, that the clocks of a zone show at an instant."""
+    return F.pmod(slot(F.from_utc_timestamp(ts, zone), HOUR), F.lit(DAY // HOUR))
+
+
 def local_midnight(day: ColumnOrName, zone: str) -> Column:
     """The instant at which a calendar date begins in a zone."""
     return F.to_utc_timestamp(F.timestamp_seconds(F.unix_date(day).cast("long") * DAY), zone)
@@ -183,8 +188,11 @@ def localize(wall: ColumnOrName, resolution: ColumnOrName, zone: str) -> Column:
     return F.when(is_second, shift_time(earliest, _CLOCK_CHANGE)).otherwise(earliest)
 
 
-def parse_time(text: ColumnOrName, resolution: ColumnOrName, zone: str) -> Column:
-    """The instant of a time's text: by its own offset if it has one, else as local time."""
-    wall = wall_clock(text)
-    by_offset = F.timestamp_seconds(F.unix_seconds(wall) - written_offset(text))
-    return F.coalesce(by_offset, localize(wall, resolution, zone))
+def apply_offset(wall: ColumnOrName, offset: ColumnOrName) -> Column:
+    """The instant of a :func:`wall_clock` with a :func:`written_offset`."""
+    return F.timestamp_seconds(F.unix_seconds(wall) - as_column(offset))
+
+
+def parse_time(text: ColumnOrName) -> Column:
+    """The instant of a time's text; null unless it is a time with an offset."""
+    return apply_offset(wall_clock(text), written_offset(text))

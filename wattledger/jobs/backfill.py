@@ -33,20 +33,26 @@ def _attempt(store: Store, windows: DataFrame, feed: DataFrame, tag: str) -> Dat
     """Fetch and save a set of windows, record what each found, and return the saved rows."""
     useful = monitored_rows(feed, store.rules).where(F.col("value").isNotNull())
     rows = fetch_generation(useful, windows, store.rules).select(*EXTRACT_COLUMNS)
-    is_empty = not store.extracts.has_tag(tag) and rows.isEmpty()
-    saved = rows.limit(0) if is_empty else store.extracts.append(rows, tag)
+    saved = store.extracts.append(rows, tag)
     found = saved.groupBy("label").agg(
         F.count("*").alias("rows_fetched"), F.count_distinct("ts").alias("times_added")
     )
-    store.backfill_attempts.append(
+    attempts = (
         windows.select(window_label(store.rules), *_GAP, "start_ts", "end_ts")
         .join(found, "label", "left")
         .fillna(0)
         .withColumn("unfillable", F.col("rows_fetched") == 0)
     )
+    store.backfill_attempts.append(attempts, tag)
     return saved
 
 
+def backfilled_rows(store: Store) -> DataFrame:
+    """The feed rows that the recorded attempts of :func:`backfill_until_complete` have saved."""
+    fruitful = store.backfill_attempts.read().where(~F.col("unfillable"))
+    return store.extracts.read().join(fruitful, "label", "left_semi")
+
+
 def backfill_until_complete(store: Store, readings: DataFrame, feed: DataFrame) -> DataFrame:
     """Download capped windows until every hole in ``readings`` is filled or has proved empty.
 
@@ -55,19 +61,14 @@ def backfill_until_complete(store: Store, readings: DataFrame, feed: DataFrame)
     Attempts are recorded in the store and never repeated. They are returned numbered in the order
     of a run that always takes the earliest open hole.
     """
-    recorded = store.backfill_attempts.read()
-    saved = store.extracts.read().join(recorded.where("NOT unfillable"), "label", "left_semi")
-    timeline = readings
+    timeline = materialize(distinct_timeline(readings, backfilled_rows(store)))
     while True:
-        timeline = materialize(distinct_timeline(timeline, saved))
+        recorded = store.backfill_attempts.read()
         windows = materialize(_windows(timeline, store.rules).join(recorded, _GAP, "left_anti"))
         digest = windows.agg(F.hex(F.bit_xor(F.xxhash64(*_GAP)))).first()[0]
         if digest is None:
             break
-        saved = _attempt(store, windows, feed, f"backfill-{digest}")
-        recorded = store.backfill_attempts.read()
+        timeline = timeline.union(_attempt(store, windows, feed, f"backfill-{digest}").select("ts"))
     # There are only a few attempts per day of history. A hole comes before those it leaves behind.
-    earliest_first = Window.orderBy("gap_start", F.desc("gap_end"))
-    return recorded.select(F.row_number().over(earliest_first).alias("round_no"), "*").drop(
-        "label", *_GAP
-    )
+    number = F.row_number().over(Window.orderBy("gap_start", F.desc("gap_end")))
+    return recorded.select(number.alias("round_no"), "*").drop("label", *_GAP)

@@ -5,13 +5,11 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.jobs.fetch import write_raw_extract
-from wattledger.jobs.load import load_feed_rows
+from wattledger.jobs.fetch import fetch_since_stored
+from wattledger.jobs.files import clean_extracts, pending_files, write_raw_csv
+from wattledger.jobs.load import Loaded, load_extracts, load_feed_rows
 from wattledger.jobs.report import Audience, publish_report
-from wattledger.jobs.storing import current_status
-from wattledger.operators.coverage import next_window
-from wattledger.operators.fetching import fetch_generation
-from wattledger.rules import NORMAL
+from wattledger.operators.extracts import FILTERED, RAW
 from wattledger.sources.store import Store
 
 
@@ -23,12 +21,19 @@ def run_cycle(store: Store, feed: DataFrame, audience: Audience, as_of: datetime
     advanced. Returns the report with ``units_added`` and ``readings_added``.
     """
     tag = f"cycle-{as_of.astimezone(UTC):%Y%m%dT%H%M%S}"
-    timeline = current_status(store).select(F.col("last_ts").alias("ts"))
-    window = next_window(timeline, NORMAL, as_of, store.rules)
-    extract = write_raw_extract(store, fetch_generation(feed, window, store.rules), tag)
-    added = load_feed_rows(store, extract, tag=tag)
+    added = load_feed_rows(store, fetch_since_stored(store, feed, as_of, tag), tag=tag)
     return publish_report(store, audience, as_of).select(
         added.units.agg(F.count("*")).scalar().alias("units_added"),
         added.readings.agg(F.count("*")).scalar().alias("readings_added"),
         "*",
     )
+
+
+def catch_up_through_files(store: Store, feed: DataFrame, folder: str, as_of: datetime) -> Loaded:
+    """Fetch, clean and load with a CSV file between the stages, for teams that keep the files.
+
+    Each stage takes whatever is still pending in the folder, so nothing is lost by a stop.
+    """
+    write_raw_csv(fetch_since_stored(store, feed, as_of), folder, store.rules)
+    clean_extracts(store, pending_files(store, folder, RAW), folder)
+    return load_extracts(store, pending_files(store, folder, FILTERED), FILTERED)

@@ -3,7 +3,9 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wattledger.jobs.status import current_status
 from wattledger.operators.coverage import next_window
 from wattledger.operators.extracts import RAW, line_times, only_latest_file, parse_extracts
 from wattledger.operators.fetching import (
@@ -24,12 +26,10 @@ def scan_timestamps(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 def write_raw_extract(store: Store, fetched: DataFrame, tag: str | None = None) -> DataFrame:
     """Save fetched rows under their label, in place of an earlier extract with that label.
 
-    An empty fetch writes nothing. Returns the saved rows.
+    An empty fetch has no label, so it neither makes an extract nor replaces one. Returns the
+    saved rows.
     """
-    rows = fetched.select(*EXTRACT_COLUMNS)
-    if not store.extracts.has_tag(tag) and rows.isEmpty():
-        return rows.limit(0)
-    return store.extracts.replace(rows, tag)
+    return store.extracts.replace(fetched.select(*EXTRACT_COLUMNS), tag)
 
 
 def fetch_next(
@@ -45,8 +45,16 @@ def fetch_next(
     return write_raw_extract(store, fetch_generation(feed, window, store.rules))
 
 
+def fetch_since_stored(
+    store: Store, feed: DataFrame, as_of: datetime, tag: str | None = None
+) -> DataFrame:
+    """Download from the store's latest reading up to ``as_of``, and return the rows."""
+    timeline = current_status(store).select(F.col("last_ts").alias("ts"))
+    window = next_window(timeline, NORMAL, as_of, store.rules)
+    return write_raw_extract(store, fetch_generation(feed, window, store.rules), tag)
+
+
 def fetch_requests(store: Store, requests: DataFrame, feed: DataFrame) -> DataFrame:
     """Save an extract for each request that finds data, and return every request's outcome."""
     rows = fetch_ranges(feed, requests, store.rules).select("request_id", *EXTRACT_COLUMNS)
-    saved = rows.limit(0) if rows.isEmpty() else store.requested_extracts.replace(rows)
-    return request_outcomes(requests, saved, store.rules)
+    return request_outcomes(requests, store.requested_extracts.replace(rows), store.rules)

@@ -1,4 +1,4 @@
-"""Jobs whose product is a folder of wide CSV files."""
+"""Jobs that read or write folders of wide CSV files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,9 +6,16 @@ from pyspark.sql import functions as F
 from wattledger.functions.text import parse_number
 from wattledger.jobs.load import record_statuses
 from wattledger.operators import wide
-from wattledger.operators.extracts import FILTERED, RAW, extract_cells, parse_extracts
+from wattledger.operators.extracts import (
+    FILE_ORDER,
+    FILTERED,
+    RAW,
+    Layout,
+    extract_cells,
+    parse_extracts,
+)
 from wattledger.rules import DEFAULT_RULES, Rules
-from wattledger.sources.files import read_folder, write_files
+from wattledger.sources.files import read_folder, read_lines, write_files
 from wattledger.sources.scratch import materialize
 from wattledger.sources.store import Store
 
@@ -17,23 +24,36 @@ def read_generation_csv(
     spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The cells of all valid raw extracts in a folder, as one long table."""
-    return extract_cells(parse_extracts(read_folder(spark, folder), RAW), rules)
+    return extract_cells(parse_extracts(read_folder(spark, folder, RAW.suffix), RAW), rules)
 
 
 def read_wide_csv(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The cells of all valid filtered extracts in a folder, as one long table with a ``value``."""
-    cells = extract_cells(parse_extracts(read_folder(spark, folder), FILTERED), rules)
-    return cells.drop("production_type", "metric").withColumn("value", parse_number("raw"))
+    extracts = parse_extracts(read_folder(spark, folder, FILTERED.suffix), FILTERED)
+    cells = extract_cells(extracts, rules).drop("production_type", "metric")
+    return cells.withColumn("value", parse_number(F.trim("raw")))
+
+
+def pending_files(store: Store, folder: str, layout: Layout) -> DataFrame:
+    """The extracts in a folder that have no status in the store yet. No others are opened."""
+    done = store.file_statuses.read().where(F.col("layout") == layout.name).select(*FILE_ORDER)
+    return read_folder(store.spark, folder, layout.suffix, skip=done)
+
+
+def write_raw_csv(extract: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> int:
+    """Add a saved download to an archive folder as raw extracts; return how many files it took."""
+    return write_files(wide.raw_extract_lines(extract, rules), folder)
 
 
 def clean_extracts(store: Store, archive: DataFrame, folder: str) -> DataFrame:
     """Write ``<stem>_filtered.csv`` into a folder for each valid raw extract of an archive.
 
-    The store records why other files were left out. Returns the parsed archive.
+    The store then records each file's status, which says why others were left out. Returns the
+    parsed archive.
     """
     extracts = materialize(parse_extracts(archive, RAW))
-    record_statuses(store, extracts)
     write_files(wide.filtered_extract_lines(extracts, store.rules), folder)
+    record_statuses(store, extracts)
     return extracts
 
 
@@ -41,10 +61,6 @@ def export_sites(
     production: DataFrame, units: DataFrame, folder: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Write each site's history into a folder as a filtered extract, and return it read back."""
-    headers = materialize(wide.site_headers(units))
+    headers = materialize(wide.site_headers(production, units))
     write_files(wide.site_extract_lines(production, headers, rules), folder)
-    return (
-        read_wide_csv(production.sparkSession, folder, rules)
-        .transform(wide.with_site, headers)
-        .select("location", "line_no", "col_pos", "time_text", "unit_name", "value")
-    )
+    return wide.site_cells(read_lines(production.sparkSession, folder), headers)

@@ -9,12 +9,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.jobs.storing import add_readings, add_units, clustered
+from wattledger.functions.times import wall_clock
+from wattledger.jobs.storing import add_readings, add_units
 from wattledger.operators import cleaning, loading
 from wattledger.operators.extracts import FILTERED, Layout, file_statuses, parse_extracts
 from wattledger.operators.fetching import choose_readings, monitored_rows
+from wattledger.operators.partitions import Footprint, clustered, dated
 from wattledger.operators.register import resolve_unit_ids
-from wattledger.sources.scratch import materialize
+from wattledger.sources.scratch import materialize, stage
 from wattledger.sources.store import Store
 
 
@@ -35,19 +37,24 @@ def record_rejects(store: Store, cells: DataFrame) -> DataFrame:
     return store.rejected_cells.append_missing(cleaning.rejected_cells(cells))
 
 
+def _add_by_name(store: Store, readings: DataFrame, tag: str | None = None) -> DataFrame:
+    """Add the readings that have a ``value``, once all their names are registered."""
+    valued = readings.where(F.col("value").isNotNull())
+    candidates = resolve_unit_ids(valued, store.units.read())
+    return add_readings(store, candidates, Footprint.of(valued), tag)
+
+
 def load_extracts(store: Store, files: DataFrame, layout: Layout) -> Loaded:
     """Load raw or filtered extracts. A stored reading stays; otherwise the first file's wins.
 
     A file with a bad header or time is refused whole, a cell that is not a number alone.
     """
     extracts = materialize(parse_extracts(files, layout))
-    cells = materialize(loading.drop_later_writes(cleaning.clean_cells(extracts, store.rules)))
+    cells = stage(loading.drop_later_writes(cleaning.clean_cells(extracts, store.rules)))
     record_rejects(store, cells)
     units = add_units(store, cleaning.unit_names(extracts, store.rules))
-    numbers = cells.where(F.col("value").isNotNull()).select(
-        F.col("unit_name").alias("name"), "ts", "value", "file_name"
-    )
-    readings = add_readings(store, resolve_unit_ids(numbers, store.units.read()))
+    named = cells.select(F.col("unit_name").alias("name"), "ts", "value", "file_name")
+    readings = _add_by_name(store, named)
     # Last, so that a file with a status is known to have been dealt with in full.
     record_statuses(store, extracts)
     return Loaded(units, readings)
@@ -55,11 +62,11 @@ def load_extracts(store: Store, files: DataFrame, layout: Layout) -> Loaded:
 
 def load_by_wall_clock(store: Store, files: DataFrame) -> DataFrame:
     """Load filtered extracts into the table keyed by clock text, and return the added rows."""
-    keys = ["unit_name", "wall_time"]
+    keys, clock = ["unit_name", "wall_time"], wall_clock("wall_time")
     extracts = materialize(parse_extracts(files, FILTERED))
-    firsts = loading.first_writes_by_wall_clock(cleaning.clean_cells(extracts, store.rules))
-    batch = firsts.withColumn("ts_date", F.substring_index("wall_time", "T", 1).cast("date"))
-    unseen = loading.unseen_readings(materialize(batch), store.wall_clock_readings.read(), keys)
+    firsts = stage(loading.first_writes_by_wall_clock(cleaning.clean_cells(extracts, store.rules)))
+    stored = Footprint.of(firsts, clock).same_dates(store.wall_clock_readings.read())
+    unseen = dated(firsts.join(stored, keys, "left_anti"), clock)
     added = store.wall_clock_readings.append(clustered(unseen, keys))
     record_statuses(store, extracts)
     return added.drop("ts_date")
@@ -67,11 +74,8 @@ def load_by_wall_clock(store: Store, files: DataFrame) -> DataFrame:
 
 def load_feed_rows(store: Store, rows: DataFrame, *carry: str, tag: str | None = None) -> Loaded:
     """Clean fetched feed rows and load them. ``carry`` names columns to keep in the result."""
-    monitored = monitored_rows(rows, store.rules)
-    chosen = materialize(choose_readings(monitored, *carry))
-    is_rejected = F.col("value").isNull()
-    rejected = chosen.where(is_rejected).select("name", "ts", "published_value")
-    store.rejected_feed.append_missing(rejected)
-    units = add_units(store, monitored.select(F.col("unit_name").alias("name")), tag)
-    accepted = chosen.where(~is_rejected).drop("published_value")
-    return Loaded(units, add_readings(store, resolve_unit_ids(accepted, store.units.read()), tag))
+    chosen = stage(choose_readings(monitored_rows(rows, store.rules), *carry))
+    rejected = chosen.where(F.col("value").isNull() & F.col("published_value").isNotNull())
+    store.rejected_feed.append_missing(rejected.select("name", "ts", "published_value"))
+    units = add_units(store, chosen.select("name"), tag)
+    return Loaded(units, _add_by_name(store, chosen.drop("published_value"), tag))

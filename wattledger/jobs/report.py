@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.jobs.storing import current_status
+from wattledger.jobs.status import current_status
 from wattledger.operators.fleet import fleet_state, low_state_changes
 from wattledger.operators.report import render_report
 from wattledger.sources.low_state import low_state_version, read_low_state, write_low_state

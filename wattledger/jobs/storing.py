@@ -5,60 +5,37 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.jobs.status import current_status
 from wattledger.operators import loading, register
-from wattledger.operators.loading import READING_KEY, dated, on_dates_of
+from wattledger.operators.loading import READING_KEY
 from wattledger.operators.numbering import greatest_id, with_unique_ids
-from wattledger.operators.status import merge_status, unit_status
-from wattledger.sources.scratch import materialize
+from wattledger.operators.partitions import Footprint, clustered, dated
+from wattledger.sources.scratch import stage
 from wattledger.sources.store import Store
 
 
-def clustered(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Lay dated rows out for writing: few files per date, large dates split, sorted by key."""
-    return rows.hint("rebalance", "ts_date").sortWithinPartitions("ts_date", *keys)
-
-
-def current_status(store: Store) -> DataFrame:
-    """Bring the per-unit status table up to date and return it.
-
-    Only readings appended since the last refresh are read. The whole history is read again only
-    after something that can change a judgement already made: a rewrite of stored readings, an
-    edit of the register, or another low ratio. The status's tag records what it was built from.
-    """
-    units, production = store.units, store.production
-    basis = f"{store.rules.low_ratio}-{units.last_replacement()}-{production.last_replacement()}"
-    newest = production.last_write()
-    saved = store.unit_status.writes()
-    _, saved_basis, covered = saved[-1].tag.split("_") if saved else (None, None, None)
-    if saved_basis != basis:
-        status = unit_status(production.read(), units.read(), store.rules)
-    elif int(covered) < newest:
-        increment = unit_status(production.read(after=int(covered)), units.read(), store.rules)
-        status = merge_status(store.unit_status.read(), increment)
-    else:
-        return store.unit_status.read()
-    return store.unit_status.replace(status, f"{len(saved)}_{basis}_{newest}")
-
-
 def add_units(store: Store, names: DataFrame, tag: str | None = None) -> DataFrame:
     """Register the unknown ones among ``names`` with placeholder attributes, and return them."""
     added = register.new_units(names, store.units.read(), current_status(store), store.rules)
     return store.units.append(added, tag)
 
 
-def _with_reading_ids(store: Store, readings: DataFrame) -> DataFrame:
+def _with_reading_ids(store: Store, readings: DataFrame, footprint: Footprint) -> DataFrame:
     last_id = greatest_id("last_reading_id", current_status(store))
-    return with_unique_ids(readings, "reading_id", READING_KEY, last_id)
+    return with_unique_ids(readings, "reading_id", READING_KEY, last_id, footprint)
 
 
-def add_readings(store: Store, candidates: DataFrame, tag: str | None = None) -> DataFrame:
+def add_readings(
+    store: Store, candidates: DataFrame, footprint: Footprint, tag: str | None = None
+) -> DataFrame:
     """Append the candidates whose unit and time are new, and return them.
 
-    ``candidates`` has one row per ``unit_id`` and ``ts``, and is read twice. The cost follows the
-    dates that it touches, not the length of the history.
+    ``candidates`` has one row per ``unit_id`` and ``ts``, all within the ``footprint``. The cost
+    follows the period that they cover, not the length of the history.
     """
-    unseen = loading.unseen_readings(dated(candidates), store.production.read(), READING_KEY)
-    return store.production.append(clustered(_with_reading_ids(store, unseen), READING_KEY), tag)
+    stored = footprint.same_period(store.production.read())
+    unseen = dated(candidates.join(stored, READING_KEY, "left_anti"))
+    return store.production.append(_with_reading_ids(store, unseen, footprint), tag)
 
 
 def import_units(store: Store, units: DataFrame) -> None:
@@ -75,7 +52,7 @@ def import_units(store: Store, units: DataFrame) -> None:
 def import_readings(store: Store, production: DataFrame) -> None:
     """Add a reading history. An empty store takes it unchanged, reading ids included."""
     if store.production.writes():
-        add_readings(store, production.drop("reading_id"))
+        add_readings(store, production.drop("reading_id"), Footprint.of(production))
     else:
         store.production.append(clustered(dated(production), READING_KEY))
 
@@ -84,7 +61,8 @@ def append_arrivals(store: Store, arrivals: DataFrame) -> DataFrame:
     """Store the first usable arrival of each new unit and time; return these with their ``seq``."""
     unusable = arrivals.where(~loading.is_usable()).distinct()
     store.unusable_arrivals.append_missing(unusable, ["seq"])
-    return add_readings(store, materialize(loading.first_arrivals(arrivals)))
+    footprint = Footprint.of(arrivals.where(loading.is_usable()))
+    return add_readings(store, loading.first_arrivals(arrivals), footprint)
 
 
 def apply_revisions(store: Store, arrivals: DataFrame) -> DataFrame:
@@ -92,15 +70,17 @@ def apply_revisions(store: Store, arrivals: DataFrame) -> DataFrame:
 
     Only the dates with a change are rewritten, all in one write. Updated rows keep their ids.
     """
-    production = store.production.read()
-    latest = materialize(dated(loading.last_arrivals(arrivals)))
-    changes = materialize(loading.revisions(on_dates_of(production, latest), latest))
-    if not changes.isEmpty():
-        is_new = F.col("reading_id").isNull()
-        inserted = _with_reading_ids(store, changes.where(is_new).drop("reading_id"))
-        changed = changes.where(~is_new).unionByName(inserted).select(*production.columns)
-        untouched = on_dates_of(production, changes).join(changes, READING_KEY, "left_anti")
-        store.production.replace(clustered(changed.unionByName(untouched), READING_KEY))
+    production, latest = store.production.read(), loading.last_arrivals(arrivals)
+    stored = Footprint.of(arrivals.where(loading.is_usable())).same_period(production)
+    changes = stage(loading.revisions(stored, latest))
+    footprint = Footprint.of(changes)
+    if footprint.rows_per_day:
+        rows, is_new = dated(changes.drop("old_value", "action")), F.col("reading_id").isNull()
+        inserted = _with_reading_ids(store, rows.where(is_new).drop("reading_id"), footprint)
+        untouched = footprint.same_dates(production).join(changes, READING_KEY, "left_anti")
+        changed = rows.where(~is_new).unionByName(inserted)
+        rewritten = untouched.unionByName(changed, allowMissingColumns=True)
+        store.production.replace(clustered(rewritten, READING_KEY))
     return changes.select(*READING_KEY, "action", "old_value", "value", "seq")
 
 
@@ -109,32 +89,3 @@ def update_units(store: Store, updates: DataFrame, as_of: datetime) -> DataFrame
     units, used_ids = store.units.read(), current_status(store)
     updated = register.apply_unit_updates(units, updates, used_ids, as_of, store.rules)
     return store.units.replace(updated)
-
-
-def describe_store(store: Store) -> DataFrame:
-    """Per stored date, counts and totals that can be checked against the source of an import."""
-    per_unit = (
-        store.production.read()
-        .groupBy("ts_date", "unit_id")
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if(F.col("value").isNull()).alias("null_values"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.sum("value").alias("value_sum"),
-        )
-    )
-    orphans = F.when(F.col("name").isNull(), F.col("readings")).otherwise(0)
-    return (
-        per_unit.join(store.units.read(), "unit_id", "left")
-        .groupBy("ts_date")
-        .agg(
-            F.sum("readings").alias("readings"),
-            F.sum("null_values").alias("null_values"),
-            F.sum(orphans).alias("unregistered"),
-            F.count("*").alias("unit_count"),
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("value_sum").alias("value_sum"),
-        )
-    )

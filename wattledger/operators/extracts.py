@@ -38,13 +38,15 @@ _FEWEST_BLOCK_LINES = 8
 _MOST_BLOCK_LINES = 128
 
 
-def _is_valid() -> Column:
+def is_valid() -> Column:
+    """Whether a parsed file has its header and a time on every data line."""
     return F.col("status") == "ok"
 
 
 def _header_columns() -> Column:
+    """A struct for each column of the split ``header`` that has a unit name."""
     names, types, metrics = (
-        F.coalesce(split_fields(F.get("header", line)), F.array()).alias(field)
+        F.coalesce(F.get("header", line), F.array()).alias(field)
         for line, field in enumerate(("unit_name", "production_type", "metric"))
     )
     columns = F.transform(
@@ -59,11 +61,12 @@ def parse_extracts(files: DataFrame, layout: Layout) -> DataFrame:
 
     The status is the first that applies of ``ignored`` (another suffix), ``empty``, ``bad_header``,
     ``bad_time`` (some line does not start with a time) and ``ok``. Only ``ok`` files have columns.
+    ``clocks`` and ``offsets`` hold the two parts of each line's time.
     """
     has_suffix = F.col("file_name").endswith(layout.suffix)
     has_header = F.size("header") == layout.header_lines
     if layout.time_header:
-        has_header &= first_field(F.get("header", 0)) == layout.time_header
+        has_header &= F.get(F.get("header", 0), 0) == layout.time_header
     status = (
         F.when(~has_suffix, "ignored")
         .when(F.get("header", 0).isNull(), "empty")
@@ -76,14 +79,14 @@ def parse_extracts(files: DataFrame, layout: Layout) -> DataFrame:
         .select(
             *FILE_ORDER,
             F.lit(layout.name).alias("layout"),
-            F.slice("text", 1, layout.header_lines).alias("header"),
+            F.transform(F.slice("text", 1, layout.header_lines), split_fields).alias("header"),
             F.slice("text", layout.header_lines + 1, F.array_size("text")).alias("lines"),
         )
         .withColumn("stamps", F.transform("lines", first_field))
         .withColumn("clocks", F.transform("stamps", times.wall_clock))
-        .withColumn("status", status)
-        .withColumn("columns", F.when(_is_valid(), _header_columns()))
-        .drop("header")
+        .withColumns({"offsets": F.transform("stamps", times.written_offset), "status": status})
+        .withColumn("columns", F.when(is_valid(), _header_columns()))
+        .drop("header", "stamps")
     )
 
 
@@ -107,29 +110,24 @@ def _blocks(extracts: DataFrame, carry: list[str]) -> DataFrame:
     Telling the two autumn hours apart takes the greatest offset-less clock on any earlier line,
     so each block is handed that of the blocks before it.
     """
-    width = F.regexp_count(F.get("lines", 0), F.lit(",")) + 1
-    fitting = F.least((_CELLS_PER_BLOCK / width).cast("int"), F.lit(_MOST_BLOCK_LINES))
-    local_clocks = F.zip_with(
-        "stamps", "clocks", lambda stamp, clock: F.when(times.written_offset(stamp).isNull(), clock)
-    )
+    fitting = (_CELLS_PER_BLOCK / (F.array_size("columns") + 1)).cast("int")
+    step = F.greatest(F.least(fitting, F.lit(_MOST_BLOCK_LINES)), F.lit(_FEWEST_BLOCK_LINES))
+    local_clocks = F.zip_with("clocks", "offsets", lambda clock, by: F.when(F.isnull(by), clock))
     starts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), "step")
 
     def cut(column: str, start: Column) -> Column:
-        return F.slice(column, start, F.col("step")).alias(column)
+        return F.slice(column, start, "step").alias(column)
 
     def block(start: Column, index: Column) -> Column:
         return F.struct(
             start.alias("first_line"),
-            cut("lines", start),
-            cut("local_clocks", start),
             F.array_max(F.slice("peaks", 1, index)).alias("peak_before"),
+            *(cut(column, start) for column in ("lines", "clocks", "offsets", "local_clocks")),
         )
 
     return (
-        extracts.withColumns(
-            {"step": F.greatest(fitting, F.lit(_FEWEST_BLOCK_LINES)), "local_clocks": local_clocks}
-        )
-        .withColumn("starts", F.when(_is_valid(), starts))
+        extracts.withColumns({"step": step, "local_clocks": local_clocks})
+        .withColumn("starts", F.when(is_valid(), starts))
         .withColumn("peaks", F.transform("starts", lambda at: F.array_max(cut("local_clocks", at))))
         .select("layout", *FILE_ORDER, *carry, F.inline(F.transform("starts", block)))
     )
@@ -137,20 +135,22 @@ def _blocks(extracts: DataFrame, carry: list[str]) -> DataFrame:
 
 def _timed_lines(blocks: DataFrame, carry: list[str], zone: str) -> DataFrame:
     index = F.col("index")
+    clock, offset = F.get("clocks", index), F.get("offsets", index)
     latest_before = F.greatest("peak_before", F.array_max(F.slice("local_clocks", 1, index)))
-    clock = F.get("local_clocks", index)
-    resolution = F.when(clock.isNotNull(), times.clock_resolution(clock, latest_before, zone))
+    resolution = F.when(F.isnull(offset), times.clock_resolution(clock, latest_before, zone))
+    ts = F.coalesce(times.apply_offset(clock, offset), times.localize(clock, "resolution", zone))
     return (
         blocks.select("*", F.posexplode("lines").alias("index", "line"))
+        .withColumn("resolution", resolution)
         .select(
             "layout",
             *FILE_ORDER,
             (F.col("first_line") + index).alias("line_no"),
             first_field("line").alias("time_text"),
-            resolution.alias("resolution"),
+            "resolution",
+            ts.alias("ts"),
             *carry,
         )
-        .withColumn("ts", times.parse_time("time_text", "resolution", zone))
     )
 
 
@@ -210,4 +210,5 @@ def latest_file(files: DataFrame, layout: Layout) -> DataFrame:
 
 def only_latest_file(files: DataFrame, layout: Layout) -> DataFrame:
     """Narrow ``files`` to the newest one of a layout, without reading the others' content."""
-    return files.where(F.col("file_name") == latest_file(files, layout).select("file_name").scalar())
+    newest = latest_file(files, layout).select("file_name").scalar()
+    return files.where(F.col("file_name") == newest)

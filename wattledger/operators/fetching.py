@@ -69,18 +69,17 @@ def monitored_rows(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 
 def choose_readings(rows: DataFrame, *carry: str) -> DataFrame:
-    """One signed ``value`` per unit ``name`` and ``ts`` from feed rows with a value.
+    """One ``published_value`` and signed ``value`` per unit ``name`` and ``ts`` among feed rows.
 
     Generation goes before consumption, then the latest publication, then the greatest value.
-    Consumption is negated. If its ``published_value`` is negative already, its sign cannot be
-    trusted and ``value`` is null. ``carry`` names columns to keep that follow from the key.
+    Consumption is negated. ``value`` is null if no row has one, or if the consumption chosen was
+    negative already and so cannot be trusted. ``carry`` names columns that follow from the key.
     """
-    preference = F.struct((~is_consumption("metric")).alias("generated"), "published_at", "value")
+    rank = F.struct((~is_consumption("metric")).alias("generated"), "published_at", "value")
     published = F.col("chosen.value")
     signed = F.when(F.col("chosen.generated"), published).when(published >= 0, 0.0 - published)
     return (
-        rows.where(F.col("value").isNotNull())
-        .groupBy(F.col("unit_name").alias("name"), "ts", *carry)
-        .agg(F.max(preference).alias("chosen"))
+        rows.groupBy("ts", F.col("unit_name").alias("name"), *carry)
+        .agg(F.max(F.when(F.col("value").isNotNull(), rank)).alias("chosen"))
         .select("name", "ts", *carry, signed.alias("value"), published.alias("published_value"))
     )

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds much of the data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.times import HOUR, slot
@@ -22,7 +22,7 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
-def _size_in_bytes(rows: DataFrame):
+def _size_in_bytes(rows: DataFrame) -> Column:
     """An aggregate that measures a table of flat columns as it would lie in memory."""
     texts = (name for name, kind in rows.dtypes if kind == "string")
     fixed = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long")
@@ -30,12 +30,14 @@ def _size_in_bytes(rows: DataFrame):
     return F.coalesce(F.sum(row), F.lit(0)).alias("size")
 
 
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join timed facts to a table with one row per ``key``; ``how`` is ``inner`` or ``left``.
+def lookup(
+    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", salt_by: str = "ts"
+) -> DataFrame:
+    """Join facts to a table of flat columns with one row per ``key``, ``inner`` or ``left``.
 
     The dimension is measured and broadcast if it is within ``BROADCAST_LIMIT_SETTING``. Otherwise
-    both sides are shuffled, with the facts of the most frequent keys, at most a thousand, salted
-    by ``ts`` over all partitions.
+    both sides are shuffled, with the facts of the most frequent keys, at most a thousand, spread
+    over all partitions by their ``salt_by`` column.
     """
     spark = facts.sparkSession
     if dimension.agg(_size_in_bytes(dimension)).first().size <= _broadcast_limit(spark):
@@ -43,7 +45,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
 
     frequent = facts.select(key).dropna().freqItems([key], _HOT_KEY_SHARE).first()[0]
     salts = F.when(F.col(key).isin(frequent), shuffle_partitions(spark)).otherwise(1).cast("long")
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64("ts"), salts))
+    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(salt_by), salts))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 

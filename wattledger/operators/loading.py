@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.times import utc_date, wall_time_text
+from wattledger.functions.times import wall_time_text
 from wattledger.operators.cleaning import is_rejected
-from wattledger.operators.extracts import LINE_ORDER
-from wattledger.sources.scratch import materialize
+from wattledger.operators.extracts import LINE_ORDER, is_valid
+from wattledger.sources.scratch import stage
 
 READING_KEY = ["unit_id", "ts"]
 
@@ -51,7 +51,7 @@ def first_writes_by_wall_clock(cells: DataFrame) -> DataFrame:
 def load_audit(extracts: DataFrame, cells: DataFrame) -> DataFrame:
     """Per valid file, how many of its cells are blank, rejected, new, repeated or revised."""
     is_number = F.col("value").isNotNull()
-    cells = materialize(
+    cells = stage(
         cells.select(*LINE_ORDER, "unit_name", "ts", "value", is_rejected().alias("rejected"))
     )
     firsts = cells.where(is_number).groupBy("unit_name", "ts").agg(_first_write())
@@ -70,7 +70,7 @@ def load_audit(extracts: DataFrame, cells: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
     )
-    valid = extracts.where(F.col("status") == "ok").select("file_name")
+    valid = extracts.where(is_valid()).select("file_name")
     return valid.join(counts, "file_name", "left").fillna(0)
 
 
@@ -91,25 +91,6 @@ def last_arrivals(arrivals: DataFrame) -> DataFrame:
     return by_key.agg(F.max_by("value", "seq").alias("value"), F.max("seq").alias("seq"))
 
 
-def dated(rows: DataFrame) -> DataFrame:
-    """Add ``ts_date``, the UTC date by which readings are partitioned."""
-    return rows.withColumn("ts_date", utc_date("ts"))
-
-
-def on_dates_of(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Prune a table to the ``ts_date`` partitions that a batch touches.
-
-    The dates are fetched as literals, one per day, so the other partitions are never opened.
-    """
-    days = batch.agg(F.collect_set(F.unix_date("ts_date"))).first()[0]
-    return stored.where(F.unix_date("ts_date").isin(days))
-
-
-def unseen_readings(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows of a dated batch whose keys are not stored yet. The batch is read twice."""
-    return batch.join(on_dates_of(stored, batch), keys, "left_anti")
-
-
 def revisions(production: DataFrame, latest: DataFrame) -> DataFrame:
     """What ``latest``, one row per unit and time, would insert into or update in the store."""
     stored = production.select(*READING_KEY, "reading_id", F.col("value").alias("old_value"))

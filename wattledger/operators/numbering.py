@@ -1,19 +1,27 @@
 """Row numbers and ids, given out by all tasks at once."""
 
+import math
+from functools import reduce
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.operators.joins import shuffle_partitions
+from wattledger.operators.partitions import Footprint
 from wattledger.sources.scratch import materialize
 
-_LANES_PER_PARTITION = 8
+_SHORTEST_LANE = 100_000
+_LONGEST_LANE = 4_000_000
 
 
 def with_consecutive_ids(rows: DataFrame, name: str, order: list[str], after: Column) -> DataFrame:
     """Number rows in ``order`` without holes, starting at ``after + 1``.
 
     The rows are range-sorted and checkpointed, so a lost executor cannot move one to another
-    partition. Each partition then needs only the count of the rows before it.
+    partition. Each partition then needs only the count of the rows before it, and those counts,
+    one per partition, are broadcast.
     """
     positions = {"_part": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     placed = materialize(rows.orderBy(*order).withColumns(positions))
@@ -23,26 +31,44 @@ def with_consecutive_ids(rows: DataFrame, name: str, order: list[str], after: Co
         .agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
         .select("_part", (rows_so_far - F.col("_last")).alias("_shift"))
     )
-    number = F.col("_position") + F.col("_shift")
-    return placed.join(shifts, "_part").select((after + number).alias(name), *rows.columns)
+    number = after + F.col("_position") + F.col("_shift")
+    return placed.join(F.broadcast(shifts), "_part").select(number.alias(name), *rows.columns)
+
 
+def _lanes_per_day(footprint: Footprint, tasks: int) -> list[int]:
+    sizes = footprint.rows_per_day.values()
+    length = min(max(sum(sizes) // tasks, _SHORTEST_LANE), _LONGEST_LANE)
+    return [math.ceil(size / length) for size in sizes]
 
-def with_unique_ids(rows: DataFrame, name: str, keys: list[str], after: Column) -> DataFrame:
-    """Give rows with distinct ``keys`` distinct ids above ``after``, the same ones on every retry.
 
-    Rows are hashed into lanes, and lane ``k`` of ``n`` takes the ids ``k``, ``k + n``, and so on.
-    That needs no global order and, as the lanes are about equally long, leaves few holes.
+def with_unique_ids(
+    rows: DataFrame, name: str, keys: list[str], after: Column, footprint: Footprint
+) -> DataFrame:
+    """Give dated rows with distinct ``keys`` distinct ids above ``after``, the same on every retry.
+
+    Each day of the ``footprint`` is hashed into as many lanes as its size needs, and lane ``k`` of
+    ``n`` takes the ids ``k``, ``k + n``, and so on. That needs no global order. A lane is sorted
+    by key and about the size of a good file, so the result can be written without a shuffle.
     """
-    lanes = shuffle_partitions(rows.sparkSession) * _LANES_PER_PARTITION
-    place = F.row_number().over(Window.partitionBy("_lane").orderBy(*keys)).cast("long") - 1
+    spark = rows.sparkSession
+    lanes = _lanes_per_day(footprint, shuffle_partitions(spark))
+    days = pa.table(
+        {
+            "ts_date": pa.array(list(footprint.rows_per_day), pa.date32()),
+            "_lanes": pa.array(lanes, pa.int64()),
+            "_last_lane": pa.array(accumulate(lanes), pa.int64()),
+        }
+    )
+    place = F.row_number().over(Window.partitionBy("ts_date", "_lane").orderBy(*keys))
     return (
-        rows.withColumn("_lane", F.pmod(F.xxhash64(*keys), F.lit(lanes)))
-        .withColumn("_number", place * lanes + F.col("_lane") + 1)
+        rows.join(F.broadcast(spark.createDataFrame(days)), "ts_date")
+        .withColumn("_lane", F.col("_last_lane") - F.pmod(F.xxhash64(*keys), "_lanes"))
+        .withColumn("_number", (place - 1).cast("long") * sum(lanes) + F.col("_lane"))
         .select((after + F.col("_number")).alias(name), *rows.columns)
     )
 
 
 def greatest_id(column: str, *tables: DataFrame) -> Column:
     """The greatest value of an id column in any of the tables, 0 if all are empty."""
-    peaks = [table.agg(F.max(column)).scalar() for table in tables]
-    return F.coalesce(F.array_max(F.array(*peaks)), F.lit(0))
+    ids = reduce(DataFrame.union, (table.select(column) for table in tables))
+    return ids.agg(F.coalesce(F.max(column), F.lit(0))).scalar()

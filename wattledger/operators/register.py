@@ -27,12 +27,12 @@ def new_units(
     so a new unit never inherits orphaned readings. Other columns of ``names`` say where a name was
     seen: units are numbered by their first sighting, then by name.
     """
-    sighting = F.struct(*(column for column in names.columns if column != "name"), "name")
-    unknown = (
-        names.groupBy("name").agg(F.min(sighting).alias("seen")).join(units, "name", "left_anti")
-    )
+    where_seen = names.drop("name").columns
+    sighting = F.struct(*where_seen) if where_seen else F.lit(0)
+    first_seen = names.groupBy("name").agg(F.min(sighting).alias("seen"))
+    unknown = first_seen.join(units, "name", "left_anti")
     after = greatest_id("unit_id", units, used_ids)
-    return with_consecutive_ids(unknown, "unit_id", ["seen"], after).select(
+    return with_consecutive_ids(unknown, "unit_id", ["seen", "name"], after).select(
         "unit_id",
         "name",
         F.lit(UNKNOWN).alias("location"),

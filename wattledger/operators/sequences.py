@@ -123,10 +123,13 @@ def rows_in_long_runs(rows: DataFrame, keys: list[str], state: str, length: int)
         (piece == F.col("_pieces")) & (row > F.col("_rows") - length)
     )
     long_in_day = F.col("_length") >= length
+    opens_run = F.when(row == 1, _starts_anew(state, in_lane)).otherwise(
+        _starts_anew("_piece", in_lane)
+    )
     return (
         placed.where(at_edge | long_in_day)
         .withColumn("_lane", _lane(at_edge))
-        .withColumn("_new", F.when(row == 1, _starts_anew(state, in_lane)).otherwise(F.col("_new")))
+        .withColumn("_new", opens_run)
         .withColumn("_run", _count_so_far("_new", in_lane))
         .withColumn("_linked", F.count("*").over(Window.partitionBy(*keys, "_lane", "_run")))
         .where(long_in_day | (F.col("_linked") >= length))

@@ -8,42 +8,41 @@ from wattledger.operators.joins import lookup
 from wattledger.rules import DEFAULT_RULES, Rules
 
 
-def _latest_aggregates() -> list[Column]:
-    return [
+def latest_readings(production: DataFrame, *more: Column) -> DataFrame:
+    """Per unit id: ``readings``, ``first_ts``, ``last_ts`` and the ``last_value``, even if null.
+
+    This is one pass with a map-side combine, so a busy unit costs no more than any other. ``more``
+    aggregates can be computed in the same pass.
+    """
+    return production.groupBy("unit_id").agg(
         F.count("*").alias("readings"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.max_by("value", "ts").alias("last_value"),
-    ]
+        *more,
+    )
 
 
-def latest_readings(production: DataFrame) -> DataFrame:
-    """Per unit id: ``readings``, ``first_ts``, ``last_ts`` and the ``last_value``, even if null."""
-    return production.groupBy("unit_id").agg(*_latest_aggregates())
+def unit_status(
+    production: DataFrame, units: DataFrame, *more: Column, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """As :func:`latest_readings`, plus ``last_above_ts``: when output last reached the limit."""
+    judged = lookup(production, units.select("unit_id", "nominal"), "unit_id", "left")
+    above_ts = F.when(~is_low("value", "nominal", rules.low_ratio), F.col("ts"))
+    return latest_readings(judged, F.max(above_ts).alias("last_above_ts"), *more)
 
 
-def unit_status(production: DataFrame, units: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """As :func:`latest_readings`, plus ``last_above_ts``: when output last reached the low limit.
+def advance_status(
+    status: DataFrame, readings: DataFrame, units: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Fold newly stored readings, of any age, into a store's status table.
 
-    This is one pass with a map-side combine, so a busy unit costs no more than any other.
+    Beyond :func:`unit_status`, that table counts the readings ``added`` from arrivals, and holds
+    the ``last_reading_id`` so that a load can find free ids without scanning the history.
     """
-    is_above = ~is_low("value", "nominal", rules.low_ratio)
+    bookkeeping = (F.count("seq").alias("added"), F.max("reading_id").alias("last_reading_id"))
     return (
-        lookup(production, units.select("unit_id", "nominal"), "unit_id", "left")
-        .groupBy("unit_id")
-        .agg(
-            *_latest_aggregates(),
-            F.max(F.when(is_above, F.col("ts"))).alias("last_above_ts"),
-            F.max("reading_id").alias("last_reading_id"),
-        )
-        .withColumn("added", F.lit(0).cast("long"))
-    )
-
-
-def merge_status(status: DataFrame, increment: DataFrame) -> DataFrame:
-    """Fold the status of new readings, of any age, into a status; ``added`` keeps count of them."""
-    return (
-        status.unionByName(increment.withColumn("added", F.col("readings")))
+        status.unionByName(unit_status(readings, units, *bookkeeping, rules=rules))
         .groupBy("unit_id")
         .agg(
             F.sum("readings").alias("readings"),
@@ -68,3 +67,13 @@ def registered_status(status: DataFrame, units: DataFrame) -> DataFrame:
         "last_value",
         pct_of_nominal("last_value", "nominal").alias("pct_of_nominal"),
     )
+
+
+def latest_unit_value(production: DataFrame, units: DataFrame, name: str) -> DataFrame:
+    """One row: a named unit's latest reading, with nulls if it is unknown or was never seen."""
+    unit_id = units.where(F.col("name") == name).select("unit_id").scalar()
+    return production.where(F.col("unit_id") == unit_id).agg(
+        F.lit(name).alias("name"),
+        F.max("ts").alias("last_ts"),
+        F.max_by("value", "ts").alias("last_value"),
+    )

@@ -1,25 +1,37 @@
-"""Rendering of readings as the lines of wide CSV files, in the layout that the loader reads."""
+"""Rendering of readings as wide CSV files, in the two layouts that the loader reads.
+
+A file's text is given as ``(file_name, line_no, line)`` rows, where ``line_no`` only sets the order
+and is null for the header.
+"""
+
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.text import quote_field
-from wattledger.functions.times import iso_time_with_offset
+from wattledger.functions import text, times
 from wattledger.operators.cleaning import merge_unit_series, with_unit_series
-from wattledger.operators.extracts import FILTERED
+from wattledger.operators.extracts import FILTERED, RAW, is_valid
 from wattledger.operators.joins import lookup
 from wattledger.operators.register import site
+from wattledger.operators.sequences import with_running
 from wattledger.rules import DEFAULT_RULES, Rules
+from wattledger.sources.scratch import materialize
 
+# The metrics that head a generation and a consumption column of a raw extract.
+_GENERATION_HEADER = "Actual Aggregated"
+_CONSUMPTION_HEADER = "Actual Consumption"
+
+_UNITS_PER_RAW_FILE = 64
 _SLUG_LENGTH = 80
 _DIGEST_LENGTH = 24
 
 
 def _csv_line(first: Column, others: Column) -> Column:
-    return F.concat_ws(",", first, F.transform(others, quote_field)).alias("line")
+    return F.concat_ws(",", first, F.transform(others, text.quote_field)).alias("line")
 
 
-def _header_line(names: Column) -> Column:
+def _filtered_header(names: Column) -> Column:
     return _csv_line(F.lit(FILTERED.time_header), names)
 
 
@@ -37,74 +49,135 @@ def site_file_name(location: Column) -> Column:
 
 
 def filtered_extract_lines(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The text of each valid raw extract's cleaned file, as ``(file_name, line_no, line)``."""
+    """The text of each valid raw extract's cleaned file."""
     file_name = filtered_file_name(F.col("file_name")).alias("file_name")
-    headers = with_unit_series(extracts.where(F.col("status") == "ok"), rules).select(
-        file_name, F.lit(0).alias("line_no"), _header_line(F.col("series").unit_name)
+    headers = with_unit_series(extracts.where(is_valid()), rules).select(
+        file_name, _filtered_header(F.col("series.unit_name"))
     )
     lines = merge_unit_series(extracts, rules).select(
-        file_name, "line_no", _csv_line(F.col("time_text"), F.col("cells").cell)
+        file_name, "line_no", _csv_line(F.col("time_text"), F.col("cells.cell"))
     )
-    return headers.unionByName(lines)
+    return lines.unionByName(headers, allowMissingColumns=True)
 
 
-def site_headers(units: DataFrame) -> DataFrame:
-    """One row per site with its ``file_name`` and its ``columns``: all its units in name order."""
-    return (
-        units.where(site().isNotNull())
-        .groupBy("location")
-        .agg(F.sort_array(F.collect_list(F.struct("name", "unit_id"))).alias("columns"))
-        .withColumn("file_name", site_file_name(F.col("location")))
-    )
+def _column_positions(headers: DataFrame) -> DataFrame:
+    """One row per element of each file's ``columns``, with its ``col_pos`` and the ``width``."""
+    numbered = headers.select("file_name", F.size("columns").alias("width"), F.posexplode("columns"))
+    return numbered.select("file_name", "width", (F.col("pos") + 1).alias("col_pos"), "col.*")
 
 
-def pivot_units(production: DataFrame, headers: DataFrame) -> DataFrame:
-    """One row per site file and time, whose ``fields`` are the text that follows the time.
+def pivot_units(cells: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Turn ``(file_name, width, col_pos, ts, value)`` rows into one data line per file and time.
 
-    Sites differ in their columns, which rules out ``DataFrame.pivot``. Only readings that exist
-    are shuffled; the commas of empty cells follow from the column positions. A group is one line.
+    Files differ in their columns, which rules out ``DataFrame.pivot``. Only cells that exist are
+    shuffled; the commas of empty ones follow from the positions. A group is never more than a line.
     """
-    positions = headers.select(
-        "file_name", F.size("columns").alias("width"), F.posexplode(F.col("columns").unit_id)
-    ).select("file_name", "width", (F.col("pos") + 1).alias("pos"), F.col("col").alias("unit_id"))
-    cell = F.struct("pos", F.coalesce(F.col("value").cast("string"), F.lit("")).alias("text"))
+    cell = F.struct("col_pos", text.or_default("value", "").alias("text"))
 
     def commas(start: Column, end: Column) -> Column:
         return F.repeat(F.lit(","), end - F.coalesce(start, F.lit(0)))
 
-    filled = F.transform(
-        "cells",
-        lambda this, index: F.concat(commas(F.get("cells", index - 1).pos, this.pos), this.text),
+    def field(this: Column, index: Column) -> Column:
+        return F.concat(commas(F.get("cells", index - 1).col_pos, this.col_pos), this.text)
+
+    line = F.concat(
+        times.iso_time_with_offset("ts", rules.zone),
+        F.array_join(F.transform("cells", field), ""),
+        commas(F.element_at("cells", -1).col_pos, F.col("width")),
     )
-    trailing = commas(F.element_at("cells", -1).pos, F.col("width"))
     return (
-        lookup(production, positions, "unit_id")
-        .groupBy("file_name", "width", "ts")
+        cells.groupBy("ts", "file_name", "width")
         .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
-        .select("file_name", "ts", F.concat(F.array_join(filled, ""), trailing).alias("fields"))
+        .select("file_name", F.unix_seconds("ts").alias("line_no"), line.alias("line"))
+    )
+
+
+def raw_extract_lines(extract: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The text of raw extracts that hold the latest version of each reading of a saved download.
+
+    A download is split by UTC day and into parts of a few dozen units, so no file grows with the
+    fleet or with the range. A unit's generation stands to the left of its consumption.
+    """
+    units = extract.agg(F.count_distinct("unit_name")).first()[0]
+    part = F.pmod(F.xxhash64("unit_name"), F.lit(max(1, math.ceil(units / _UNITS_PER_RAW_FILE))))
+    stem = F.concat_ws("_", "label", times.utc_date("ts").cast("string"), part)
+    series = ["unit_name", "consumed", "production_type"]
+    rows = extract.withColumns(
+        {
+            "file_name": F.concat(stem, F.lit(RAW.suffix)),
+            "consumed": text.is_consumption("metric"),
+            "production_type": text.or_default(text.normalize_label("production_type"), ""),
+        }
+    )
+    columns = F.sort_array(F.collect_set(F.struct(*series))).alias("columns")
+    headers = materialize(rows.groupBy("file_name").agg(columns))
+    version = F.when(F.col("value").isNotNull(), F.struct("published_at", "value"))
+    cells = (
+        rows.groupBy("ts", "file_name", *series)
+        .agg(F.max(version).value.alias("value"))
+        .join(_column_positions(headers), ["file_name", *series])
+    )
+    metrics = F.transform(
+        "columns.consumed",
+        lambda consumed: F.when(consumed, _CONSUMPTION_HEADER).otherwise(_GENERATION_HEADER),
+    )
+    fields = (F.col("columns.unit_name"), F.col("columns.production_type"), metrics)
+    header = F.concat_ws("\n", *(_csv_line(F.lit(""), line) for line in fields)).alias("line")
+    return pivot_units(cells, rules).unionByName(headers.select("file_name", header), True)
+
+
+def site_headers(production: DataFrame, units: DataFrame) -> DataFrame:
+    """Per site with readings: its ``file_name``, and all its units as ``columns`` in name order."""
+    seen = production.select("unit_id", F.lit(True).alias("seen")).distinct()
+    columns = F.sort_array(F.collect_list(F.struct("name", "unit_id"))).alias("columns")
+    return (
+        units.where(site().isNotNull())
+        .join(seen, "unit_id", "left")
+        .groupBy("location")
+        .agg(columns, F.bool_or("seen").alias("seen"))
+        .where("seen")
+        .select("location", site_file_name(F.col("location")).alias("file_name"), "columns")
     )
 
 
 def site_extract_lines(
     production: DataFrame, headers: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The text of one filtered extract per site with readings, as ``(file_name, line_no, line)``.
+    """The text of one filtered extract for each of the :func:`site_headers`."""
+    cells = lookup(production, _column_positions(headers).drop("name"), "unit_id")
+    header_lines = headers.select("file_name", _filtered_header(F.col("columns.name")))
+    return pivot_units(cells, rules).unionByName(header_lines, allowMissingColumns=True)
 
-    ``line_no`` only orders the lines: it is null for the header, then the time in seconds.
+
+def site_cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """Turn the ``(file_name, line)`` rows of site files back into one row per cell.
+
+    The lines of an export are in time order, so they can be numbered without reading any file as
+    a whole. Lines of files that ``headers`` does not name are left out.
     """
-    lines = pivot_units(production, headers).select(
-        "file_name",
-        F.unix_seconds("ts").alias("line_no"),
-        F.concat(iso_time_with_offset("ts", rules.zone), "fields").alias("line"),
+    is_header = F.col("line").startswith(f"{FILTERED.time_header},")
+    files = (
+        lines.where(is_header)
+        .join(headers, "file_name")
+        .select("file_name", "location", F.col("line").alias("header"))
     )
-    members = headers.select("file_name", F.explode(F.col("columns").unit_id).alias("unit_id"))
-    seen = members.join(production.select("unit_id").distinct(), "unit_id", "left_semi")
-    header_lines = headers.join(seen.select("file_name").distinct(), "file_name").select(
-        "file_name", _header_line(F.col("columns")["name"])
+    timed = (
+        lines.where(~is_header)
+        .withColumn("time_text", F.substring_index("line", ",", 1))
+        .withColumns({"ts": times.parse_time("time_text"), "one": F.lit(1)})
+    )
+    numbered = with_running(timed, ["file_name"], "one", "line_no")
+    cells = F.arrays_zip(text.split_fields("header").alias("name"), F.split("line", ",").alias("raw"))
+    return (
+        lookup(numbered, files, "file_name")
+        .select("location", "line_no", "time_text", F.posexplode(cells).alias("col_pos", "cell"))
+        .where(F.col("col_pos") > 0)
+        .select(
+            "location",
+            F.col("line_no").cast("int"),
+            "col_pos",
+            "time_text",
+            F.col("cell.name").alias("unit_name"),
+            text.parse_number("cell.raw").alias("value"),
+        )
     )
-    return lines.unionByName(header_lines, allowMissingColumns=True)
-
-
-def with_site(cells: DataFrame, headers: DataFrame) -> DataFrame:
-    """Add the ``location`` to cells read from site files; cells of other files are dropped."""
-    return lookup(cells, headers.select("file_name", "location"), "file_name")

@@ -8,12 +8,13 @@ from wattledger.jobs import backfill, fetch
 from wattledger.operators import coverage
 from wattledger.plans.common import AS_OF, scratch_store
 from wattledger.rules import HISTORY, NORMAL
-from wattledger.sources.inputs import read_input, read_inputs
+from wattledger.sources.inputs import read_archive, read_input, read_inputs
 
 
 def fetch_history_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Fetch the first hole in the download archive and save it as an extract."""
-    archive, feed = read_inputs(spark, data_dir, "raw_extracts", "feed")
+    archive = read_archive(spark, data_dir, "raw_extracts")
+    feed = read_input(spark, data_dir, "feed")
     return fetch.fetch_next(scratch_store(spark), archive, feed, HISTORY, as_of)
 
 
@@ -35,8 +36,8 @@ def timeline_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _known_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    archive, production = read_inputs(spark, data_dir, "raw_extracts", "production")
-    return coverage.distinct_timeline(fetch.scan_timestamps(archive), production)
+    archived = fetch.scan_timestamps(read_archive(spark, data_dir, "raw_extracts"))
+    return coverage.distinct_timeline(archived, read_input(spark, data_dir, "production"))
 
 
 def first_gap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,12 +7,12 @@ from wattledger.jobs.fetch import scan_timestamps
 from wattledger.operators import cleaning, coverage, extracts, loading
 from wattledger.operators.extracts import FILTERED, RAW, Layout
 from wattledger.plans.common import scratch_store
-from wattledger.sources.inputs import read_input, read_inputs
+from wattledger.sources.inputs import read_archive, read_inputs
 from wattledger.sources.scratch import materialize, scratch_folder
 
 
 def _files(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    return read_input(spark, data_dir, f"{layout.name}_extracts")
+    return read_archive(spark, data_dir, f"{layout.name}_extracts")
 
 
 def _parsed(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
@@ -48,10 +48,8 @@ def rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def newest_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest raw and the newest filtered extract."""
-    raw, filtered = (
-        extracts.latest_file(_files(spark, data_dir, layout), layout) for layout in (RAW, FILTERED)
-    )
-    return raw.unionByName(filtered)
+    raw, filtered = read_inputs(spark, data_dir, "raw_extracts", "filtered_extracts")
+    return extracts.latest_file(raw, RAW).unionByName(extracts.latest_file(filtered, FILTERED))
 
 
 def archive_timeline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,6 +65,11 @@ def unit_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return status.registered_status(*_latest_and_units(spark, data_dir))
 
 
+def latest_unit_value(spark: SparkSession, data_dir: str, name: str = SPOTLIGHT) -> DataFrame:
+    """The latest reading of the unit that the report highlights."""
+    return status.latest_unit_value(*read_inputs(spark, data_dir, "production", "units"), name)
+
+
 def low_units_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units whose own latest reading is low, even if they have since gone silent."""
     return fleet.low_units_latest(*_latest_and_units(spark, data_dir))

@@ -6,44 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.jobs import load, storing
-from wattledger.jobs.cycle import run_cycle
+from wattledger.jobs.cycle import catch_up_through_files, run_cycle
+from wattledger.jobs.maintenance import describe_store
 from wattledger.jobs.report import Audience
 from wattledger.operators import register
 from wattledger.operators.cleaning import unit_names
 from wattledger.operators.extracts import FILTERED, RAW, parse_extracts
 from wattledger.plans.common import AS_OF, SPOTLIGHT, scratch_store
-from wattledger.sources.inputs import read_input, read_inputs
+from wattledger.sources.inputs import read_archive, read_input, read_inputs
+from wattledger.sources.scratch import scratch_folder
 
 _LOADED_COLUMNS = ("unit_id", "ts", "name", "value", "file_name")
 
 
 def store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the register and the history into a store, and describe each date read back."""
-    return storing.describe_store(scratch_store(spark, data_dir, "units", "production"))
+    return describe_store(scratch_store(spark, data_dir, "units", "production"))
 
 
 def load_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the filtered extracts, registering new units, and list the readings inserted."""
     store = scratch_store(spark, data_dir, "units", "production")
-    files = read_input(spark, data_dir, "filtered_extracts")
+    files = read_archive(spark, data_dir, "filtered_extracts")
     return load.load_extracts(store, files, FILTERED).readings.select(*_LOADED_COLUMNS)
 
 
 def load_extracts_wall_clock(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the filtered extracts keyed by clock text, to match a store that drops offsets."""
-    files = read_input(spark, data_dir, "filtered_extracts")
+    files = read_archive(spark, data_dir, "filtered_extracts")
     return load.load_by_wall_clock(scratch_store(spark), files)
 
 
 def rebuild_store_from_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a store from nothing but the raw extracts, and list its readings."""
-    archive = read_input(spark, data_dir, "raw_extracts")
+    archive = read_archive(spark, data_dir, "raw_extracts")
     return load.load_extracts(scratch_store(spark), archive, RAW).readings.select(*_LOADED_COLUMNS)
 
 
 def register_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register once every monitored name in the archive has a unit."""
-    archive, units, production = read_inputs(spark, data_dir, "raw_extracts", "units", "production")
+    archive = read_archive(spark, data_dir, "raw_extracts")
+    units, production = read_inputs(spark, data_dir, "units", "production")
     added = register.new_units(unit_names(parse_extracts(archive, RAW)), units, production)
     known = units.withColumn("is_new", F.lit(False))
     everyone = known.unionByName(added.withColumn("is_new", F.lit(True)))
@@ -92,3 +95,10 @@ def hourly_cycle_job(
         "low_count",
         "missing_count",
     )
+
+
+def load_through_files(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Fetch what is new into raw CSV files, clean and load these, and list the readings added."""
+    store = scratch_store(spark, data_dir, "units", "production")
+    feed, folder = read_input(spark, data_dir, "feed"), scratch_folder(spark, "downloads")
+    return catch_up_through_files(store, feed, folder, as_of).readings.select("name", "ts", "value")

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattledger.jobs.report import Audience, store_report
 from wattledger.operators.joins import lookup
 from wattledger.plans.common import AS_OF, SPOTLIGHT, scratch_store
-from wattledger.sources.inputs import read_input
+from wattledger.sources.inputs import read_archive, read_input
 from wattledger.sources.store import Store
 from wattledger.streaming import ingest, monitors
 from wattledger.streaming.batches import replay
@@ -22,15 +22,15 @@ def _after_arrivals(
 ) -> Store:
     """A scratch store with copies of some tables, after a job has taken in all the arrivals."""
     store = scratch_store(spark, data_dir, *copies)
-    replay(read_input(spark, data_dir, "arrivals"), F.col("seq"), partial(job, store))
+    replay(read_input(spark, data_dir, "arrivals"), "seq", partial(job, store))
     return store
 
 
 def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and load the raw extracts as they land, and list the readings inserted."""
     store = scratch_store(spark, data_dir, "units", "production")
-    archive = read_input(spark, data_dir, "raw_extracts")
-    replay(archive, F.unix_micros("modified_at"), partial(ingest.ingest_stream, store))
+    archive = read_archive(spark, data_dir, "raw_extracts")
+    replay(archive, "modified_at", partial(ingest.ingest_stream, store))
     inserted = store.production.read().where(F.col("file_name").isNotNull())
     named = lookup(inserted, store.units.read().select("unit_id", "name"), "unit_id")
     return named.select("name", "ts", "unit_id", "value", "file_name")
@@ -78,5 +78,5 @@ def coverage_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_lateness_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how much the source publishes for each country and how late it is."""
     store, feed = scratch_store(spark), read_input(spark, data_dir, "feed")
-    replay(feed, F.unix_micros("published_at"), partial(monitors.feed_lateness_stream, store))
+    replay(feed, "published_at", partial(monitors.feed_lateness_stream, store))
     return store.feed_lateness.read()

@@ -46,7 +46,6 @@ def write_lines(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     A file gets its name only when it is complete, so a lost or repeated task does no harm.
     """
     file_system, folder = open_folder(uri)
-    file_system.create_dir(folder)
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for name, lines in groupby(rows, key=itemgetter(0)):
         if "/" in name:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.sources import file_tasks
-from wattledger.sources.paths import qualify
+from wattledger.sources.paths import make_folder, qualify
 
 cloudpickle.register_pickle_by_value(file_tasks)
 
@@ -22,8 +22,10 @@ _BYTES_PER_TASK = 32 * 1024 * 1024
 _COST_OF_OPENING = 64 * 1024
 
 
-def read_folder(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> DataFrame:
-    """Every file in a folder as ``file_name``, ``modified_at`` and ``content``.
+def read_folder(
+    spark: SparkSession, folder: str, suffix: str = "", skip: DataFrame | None = None
+) -> DataFrame:
+    """Every file with a suffix in a folder, as ``file_name``, ``modified_at`` and ``content``.
 
     An absent folder has no rows, and a file that is unreadable or not UTF-8 has null content.
     A file is opened only if its content is used after all filters on the other two columns.
@@ -32,7 +34,7 @@ def read_folder(spark: SparkSession, folder: str, skip: DataFrame | None = None)
     uri = qualify(spark, folder)
     file_system, path = file_tasks.open_folder(uri)
     entries = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    files = [entry for entry in entries if entry.is_file]
+    files = [entry for entry in entries if entry.is_file and entry.base_name.endswith(suffix)]
     listing = pa.table(
         {
             "file_name": pa.array([file.base_name for file in files], pa.string()),
@@ -53,12 +55,22 @@ def read_folder(spark: SparkSession, folder: str, skip: DataFrame | None = None)
     return spread.withColumn("content", read_content("file_name"))
 
 
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_name`` and text of each ``line`` in a folder of ordinarily named files.
+
+    Unlike :func:`read_folder` this splits a large file over many tasks, but keeps no line order.
+    """
+    lines = spark.read.text(folder, lineSep="\n")
+    return lines.select("_metadata.file_name", F.col("value").alias("line"))
+
+
 def write_files(lines: DataFrame, folder: str) -> int:
     """Write ``(file_name, line_no, line)`` rows as UTF-8 files and return how many there are.
 
     Lines are streamed to disk in order, so no file has to fit in memory. Writing a name again
     replaces that file's text in one step; other files in the folder are left alone.
     """
+    make_folder(lines.sparkSession, folder)
     write = partial(file_tasks.write_lines, qualify(lines.sparkSession, folder))
     return (
         lines.repartition("file_name")

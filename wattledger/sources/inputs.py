@@ -21,6 +21,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, f"{data_dir}/{name}.parquet", INPUT_TABLES[name])
 
 
+def read_archive(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table of extracts that are about to be parsed.
+
+    Spark sizes tasks by compressed bytes, of which an extract has few for the work it takes. A
+    table with fewer Parquet files than there are cores is therefore spread over them first.
+    """
+    files, cores = read_input(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    return files.repartition(cores, "file_name") if len(files.inputFiles()) < cores else files
+
+
 def read_inputs(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several input tables, in the order named."""
     return [read_input(spark, data_dir, name) for name in names]

@@ -20,6 +20,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(found.getPath().toString() for found in file_system.globStatus(hadoop_path) or [])
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless it exists."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folder, unless it exists."""
     file_system, hadoop_path = _resolve(spark, path)

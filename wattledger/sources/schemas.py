@@ -25,6 +25,7 @@ EXTRACT = (
     "label string, unit_name string, production_type string, metric string, "
     "ts timestamp, value double, published_at timestamp"
 )
+REQUESTED = f"request_id bigint, {EXTRACT}"
 UNIT_STATUS = (
     "unit_id bigint, readings bigint, added bigint, first_ts timestamp, last_ts timestamp, "
     "last_value double, last_above_ts timestamp, last_reading_id bigint"
@@ -38,7 +39,8 @@ REJECTED_CELLS = (
 )
 REJECTED_FEED = "name string, ts timestamp, published_value double"
 WALL_CLOCK_READINGS = (
-    "unit_name string, wall_time string, value double, ignored bigint, instants bigint"
+    "unit_name string, wall_time string, value double, ignored bigint, instants bigint, "
+    "ts_date date"
 )
 BACKFILL_ATTEMPTS = (
     "label string, gap_start timestamp, gap_end timestamp, start_ts timestamp, end_ts timestamp, "
@@ -50,6 +52,8 @@ LOW_CHANGES = "name string, change string"
 OUTBOX = "report_ts timestamp, channel string, message string"
 
 LOW_ALERTS = "unit_id bigint, ts timestamp, name string, change string, value double, seq bigint"
+LOW_ALERT_STATE = "unit_id bigint, ts timestamp, is_low boolean"
+COUNTED_READINGS = "unit_id bigint, ts timestamp, value double, ts_date date"
 SILENT_UNITS = "unit_id bigint, name string, last_ts timestamp, silent_seconds bigint"
 HOURLY_OUTPUT = "hour_ts timestamp, readings bigint, unit_count bigint, total_mw double"
 STRETCHES = "unit_id bigint, start_ts timestamp, end_ts timestamp, times bigint"

@@ -26,6 +26,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage with a reliable checkpoint."""
+    """Compute a summary once and cut its lineage with a reliable checkpoint."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """As :func:`materialize`, for data the size of the readings.
+
+    Parquet costs a little more to set up, but is smaller and lets each reader skip columns.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stage")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

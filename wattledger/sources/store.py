@@ -14,56 +14,66 @@ class Store:
         units: The register, one row per unit.
         production: The readings, one per unit and time, partitioned by UTC date.
         unit_status: A summary per unit that spares loads and reports a scan of the history.
+        wall_clock_readings: Readings keyed by clock text instead of by instant.
         extracts: Downloads from the feed, partitioned by label.
         requested_extracts: Downloads made on request, partitioned by request and label.
+        backfill_attempts: Every window that a backfill has tried, and what it found.
         file_statuses: Why each file was loaded or refused.
         rejected_cells: Cells of extracts that are not numbers.
         rejected_feed: Consumption that the feed published with a sign of its own.
         unusable_arrivals: Arrivals without a unit, a time or a value.
-        wall_clock_readings: Readings keyed by clock text instead of by instant.
-        backfill_attempts: Every window that a backfill has tried, and what it found.
-        coverage_sketches: Daily sketches of the distinct units and readings in the feed.
         implausible_readings: The findings of the latest audit of the readings.
+        coverage_sketches: Daily sketches of the distinct units and readings in the feed.
+        outbox: Reports waiting for a messenger to deliver them.
         low_changes: Units that entered or left the low set.
         low_state: The folder of JSON files that hold the low set as last reported.
-        outbox: Reports waiting for a messenger to deliver them.
-        low_alerts: Live: each fall under the low limit and each recovery.
-        silent_units: Live: the units that have stopped reporting.
-        hourly_output: Live: the fleet's output by hour.
-        stretches: Live: each unit's unbroken stretches of data.
-        feed_lateness: Live: the feed's volume and delay by country and hour.
+
+    The streaming jobs keep the rest:
+        low_alerts: Each fall under the low limit and each recovery.
+        low_alert_state: Each unit's latest time in the stream, and whether it was low then.
+        silent_units: The units that have stopped reporting.
+        hourly_output: The fleet's output by hour, over the readings in ``hourly_output_counted``.
+        stretches: Each unit's unbroken stretches of the readings in ``stretches_counted``.
+        feed_lateness: The feed's volume and delay by country and hour.
     """
 
     def __init__(self, spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES):
         self.spark = spark
         self.root = str(root).rstrip("/")
         self.rules = rules
-        self.units = self.table("units", schemas.UNITS)
-        self.production = self.table("production", schemas.STORED_READINGS, "ts_date")
-        self.unit_status = self.table("unit_status", schemas.UNIT_STATUS)
-        self.extracts = self.table("extracts", schemas.EXTRACT, "label")
-        self.requested_extracts = self.table(
-            "requested_extracts", f"request_id bigint, {schemas.EXTRACT}", "request_id", "label"
-        )
-        self.file_statuses = self.table("file_statuses", schemas.FILE_STATUSES)
-        self.rejected_cells = self.table("rejected_cells", schemas.REJECTED_CELLS)
-        self.rejected_feed = self.table("rejected_feed", schemas.REJECTED_FEED)
-        self.unusable_arrivals = self.table("unusable_arrivals", schemas.ARRIVALS)
-        self.wall_clock_readings = self.table(
-            "wall_clock_readings", f"{schemas.WALL_CLOCK_READINGS}, ts_date date", "ts_date"
-        )
-        self.backfill_attempts = self.table("backfill_attempts", schemas.BACKFILL_ATTEMPTS)
-        self.coverage_sketches = self.table("coverage_sketches", schemas.COVERAGE_SKETCHES)
-        self.implausible_readings = self.table("implausible_readings", schemas.IMPLAUSIBLE_READINGS)
-        self.low_changes = self.table("low_changes", schemas.LOW_CHANGES)
+
+        def table(name: str, schema: str, *partition_by: str) -> Table:
+            return Table(spark, f"{self.root}/{name}", schema, partition_by)
+
+        self.units = table("units", schemas.UNITS)
+        self.production = table("production", schemas.STORED_READINGS, "ts_date")
+        self.unit_status = table("unit_status", schemas.UNIT_STATUS)
+        self.wall_clock_readings = table("wall_clock", schemas.WALL_CLOCK_READINGS, "ts_date")
+
+        self.extracts = table("extracts", schemas.EXTRACT, "label")
+        self.requested_extracts = table("requested", schemas.REQUESTED, "request_id", "label")
+        self.backfill_attempts = table("backfill_attempts", schemas.BACKFILL_ATTEMPTS)
+
+        self.file_statuses = table("file_statuses", schemas.FILE_STATUSES)
+        self.rejected_cells = table("rejected_cells", schemas.REJECTED_CELLS)
+        self.rejected_feed = table("rejected_feed", schemas.REJECTED_FEED)
+        self.unusable_arrivals = table("unusable_arrivals", schemas.ARRIVALS)
+        self.implausible_readings = table("implausible_readings", schemas.IMPLAUSIBLE_READINGS)
+        self.coverage_sketches = table("coverage_sketches", schemas.COVERAGE_SKETCHES)
+
+        self.outbox = table("outbox", schemas.OUTBOX)
+        self.low_changes = table("low_changes", schemas.LOW_CHANGES)
         self.low_state = f"{self.root}/low_state"
-        self.outbox = self.table("outbox", schemas.OUTBOX)
-        self.low_alerts = self.table("low_alerts", schemas.LOW_ALERTS)
-        self.silent_units = self.table("silent_units", schemas.SILENT_UNITS)
-        self.hourly_output = self.table("hourly_output", schemas.HOURLY_OUTPUT)
-        self.stretches = self.table("stretches", schemas.STRETCHES)
-        self.feed_lateness = self.table("feed_lateness", schemas.FEED_LATENESS)
 
-    def table(self, name: str, schema: str, *partition_by: str) -> Table:
-        """A table under the store's root."""
-        return Table(self.spark, f"{self.root}/{name}", schema, partition_by)
+        self.low_alerts = table("low_alerts", schemas.LOW_ALERTS)
+        self.low_alert_state = table("low_alert_state", schemas.LOW_ALERT_STATE)
+        self.silent_units = table("silent_units", schemas.SILENT_UNITS)
+        self.hourly_output = table("hourly_output", schemas.HOURLY_OUTPUT)
+        self.hourly_output_counted = table("hourly_counted", schemas.COUNTED_READINGS, "ts_date")
+        self.stretches = table("stretches", schemas.STRETCHES)
+        self.stretches_counted = table("stretches_counted", schemas.COUNTED_READINGS, "ts_date")
+        self.feed_lateness = table("feed_lateness", schemas.FEED_LATENESS)
+
+    def tables(self) -> list[Table]:
+        """All tables, written or not."""
+        return [table for table in vars(self).values() if isinstance(table, Table)]

@@ -9,10 +9,11 @@ not affected by later writes. A table has one writer at a time.
 import re
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 from operator import and_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,22 +23,21 @@ APPEND = "append"
 REPLACE = "replace"
 SUCCESS_MARKER = "_SUCCESS"
 
-_WRITE_FOLDER = re.compile(rf".*/write=(\d+)-({APPEND}|{REPLACE})(?:-([\w.-]+))?")
+_WRITE_FOLDER = re.compile(rf".*/write=(\d+)-({APPEND}|{REPLACE})-?([\w.-]*)")
 
 
 class Write(NamedTuple):
-    """One write to a table. Its ``tag`` names the run or batch that it came from."""
+    """One write to a table. Its ``tag``, unless empty, names the run or batch it came from."""
 
     number: int
     kind: str
-    tag: str | None
+    tag: str
     path: str
 
 
 def _parse_writes(folders: list[str]) -> list[Write]:
     matches = filter(None, map(_WRITE_FOLDER.fullmatch, folders))
-    writes = [Write(int(match[1]), match[2], match[3], match[0]) for match in matches]
-    return sorted(writes, key=lambda write: write.number)
+    return sorted(Write(int(match[1]), match[2], match[3], match[0]) for match in matches)
 
 
 def finished_writes(spark: SparkSession, path: str) -> list[Write]:
@@ -56,12 +56,6 @@ def next_write_path(spark: SparkSession, path: str, kind: str, tag: str | None =
     return folder
 
 
-def _without_keys_of(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
-    taken = other.select(*(F.col(key).alias(f"_taken_{key}") for key in keys))
-    same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys))
-    return rows.join(taken, same, "left_anti")
-
-
 @dataclass(frozen=True)
 class Table:
     """A folder of Parquet with a declared schema.
@@ -80,22 +74,18 @@ class Table:
         """The completed writes, oldest first."""
         return finished_writes(self.spark, self.path)
 
-    def last_write(self) -> int:
-        """The number of the newest write, 0 if there is none."""
-        return max((write.number for write in self.writes()), default=0)
-
-    def last_replacement(self) -> int:
-        """The number of the newest write that superseded rows, 0 if there is none."""
-        return max((write.number for write in self.writes() if write.kind == REPLACE), default=0)
-
-    def has_tag(self, tag: str | None) -> bool:
-        """Whether a write with this tag has completed."""
-        return bool(self._tagged_folders(tag))
+    def last_write(self, kind: str | None = None) -> int:
+        """The number of the newest write, or the newest of a kind; 0 if there is none."""
+        numbers = (write.number for write in self.writes() if kind in (None, write.kind))
+        return max(numbers, default=0)
 
     def read(self, after: int = 0) -> DataFrame:
         """The current rows, or those written after write number ``after``; empty if absent."""
-        writes = [write for write in self.writes() if write.number > after]
-        return self._scan(self._live_folders(writes), StructType.fromDDL(self.schema))
+        return self._scan(list(chain(*self._live_partitions(after))))
+
+    def read_tagged(self, tag: str) -> DataFrame:
+        """The rows of the write with a tag, even if superseded; empty if there is none."""
+        return self._scan(self._tagged_folders(tag))
 
     def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Add rows."""
@@ -103,7 +93,10 @@ class Table:
 
     def append_missing(self, rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
         """Add the rows whose keys, by default all their columns, are not in the table yet."""
-        return self.append(_without_keys_of(rows, self.read(), keys or rows.columns))
+        keys = keys or rows.columns
+        taken = self.read().select(*(F.col(key).alias(f"_taken_{key}") for key in keys))
+        same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys))
+        return self.append(rows.join(taken, same, "left_anti"))
 
     def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
         """Supersede the table or, if it is partitioned, the top-level partitions in ``rows``."""
@@ -111,26 +104,37 @@ class Table:
 
     def upsert(self, rows: DataFrame, keys: list[str], tag: str | None = None) -> DataFrame:
         """Rewrite a summary table with ``rows`` in place of the rows that have the same keys."""
-        return self.replace(_without_keys_of(self.read(), rows, keys).unionByName(rows), tag)
-
-    def live_folders(self) -> list[str]:
-        """The folders that hold the current rows, for other readers and for retention jobs."""
-        return self._live_folders(self.writes())
-
-    def _live_folders(self, writes: list[Write]) -> list[str]:
-        replacements = [index for index, write in enumerate(writes) if write.kind == REPLACE]
-        newest = max(replacements, default=0)
-        if newest == 0 or not self.partition_by:
-            return [write.path for write in writes[newest:]]
-        kinds = {write.path: write.kind for write in writes}
+        versions = rows.withColumn("_new", F.lit(True)).unionByName(self.read(), True)
+        rank = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc_nulls_last("_new")))
+        current = versions.withColumn("_rank", rank).where("_rank = 1").drop("_new", "_rank")
+        return self.replace(current, tag)
+
+    def compact(self) -> None:
+        """Rewrite the partitions that lie in more than one folder, so that reads open few files."""
+        scattered = [folders for folders in self._live_partitions() if len(folders) > 1]
+        if scattered:
+            self.replace(self._scan(list(chain(*scattered))).hint("rebalance", *self.partition_by))
+
+    def superseded(self) -> list[str]:
+        """The folders of older writes that hold no current row, for a retention job to clear."""
+        live = list(chain(*self._live_partitions()))
+        needed = {folder.rpartition("/")[0] for folder in live} if self.partition_by else set(live)
+        return [write.path for write in self.writes()[:-1] if write.path not in needed]
+
+    def _live_partitions(self, after: int = 0) -> list[list[str]]:
+        """Each partition's folders since it was last replaced. An unpartitioned table is one."""
+        kinds = {write.path: write.kind for write in self.writes() if write.number > after}
+        if self.partition_by:
+            pattern = f"{self.path}/write=*/{self.partition_by[0]}=*"
+            pieces = [folder.rpartition("/") for folder in matching_paths(self.spark, pattern)]
+        else:
+            pieces = [(path, "", "") for path in kinds]
         partitions: dict[str, list[str]] = {}
-        for folder in matching_paths(self.spark, f"{self.path}/write=*/{self.partition_by[0]}=*"):
-            write_path, _, partition = folder.rpartition("/")
-            if kinds.get(write_path) == REPLACE:
-                partitions[partition] = [folder]
-            elif write_path in kinds:
-                partitions.setdefault(partition, []).append(folder)
-        return sorted(folder for folders in partitions.values() for folder in folders)
+        for path, slash, partition in pieces:
+            if path in kinds:
+                kept = partitions.get(partition, []) if kinds[path] == APPEND else []
+                partitions[partition] = [*kept, path + slash + partition]
+        return list(partitions.values())
 
     def _tagged_folders(self, tag: str | None) -> list[str]:
         return [write.path for write in self.writes() if write.tag == tag] if tag else []
@@ -143,9 +147,9 @@ class Table:
         writer.partitionBy(*self.partition_by).parquet(folder)
         return self._scan([folder], rows.schema)
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+    def _scan(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
+        schema = schema or StructType.fromDDL(self.schema)
         if not folders:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-            return self.spark.range(1).limit(0).select(*nulls)
+            return self.spark.createDataFrame([], schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*folders).select(*schema.names)

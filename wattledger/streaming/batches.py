@@ -4,7 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 from wattledger.sources.inputs import with_finite_doubles
 from wattledger.sources.scratch import scratch_folder
 
+_CUT_ACCURACY = 100
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -57,21 +59,22 @@ def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 def replay(
     log: DataFrame,
-    position: Column,
+    order_by: str,
     start: Callable[[DataFrame, Progress], StreamingQuery],
     batches: int = 3,
 ) -> None:
-    """Play a stored log through a streaming job, in order of an integer ``position``.
+    """Play a stored log through a streaming job, in order of an integer or timestamp column.
 
     The log is cut into ranges of about equal size. Each lands in a watched folder as however many
     files it needs, and the job is then resumed from its checkpoint, so a range is one batch.
     """
-    spark = log.sparkSession
+    spark, position = log.sparkSession, F.col(order_by)
     folder = scratch_folder(spark, "replay")
     landing, progress = f"{folder}/landing", Progress(f"{folder}/checkpoint")
-    shares = [piece / batches for piece in range(1, batches + 1)]
-    cuts = sorted(set(log.agg(F.percentile_approx(position, shares)).first()[0] or [0]))
-    for after, until in pairwise([None, *cuts]):
-        in_range = position <= until if after is None else position.between(after + 1, until)
-        log.where(in_range).write.mode("append").parquet(landing)
+    shares = [piece / batches for piece in range(batches)]
+    starts = log.agg(F.percentile_approx(position.cast("long"), shares, _CUT_ACCURACY)).first()[0]
+    cuts = [F.lit(at).cast(log.schema[order_by].dataType) for at in sorted(set(starts or []))[1:]]
+    reached = [F.lit(True), *(position >= cut for cut in cuts), F.lit(False)]
+    for from_start, from_next in pairwise(reached):
+        log.where(from_start & ~from_next).write.mode("append").parquet(landing)
         start(watch_parquet(spark, landing, log.schema), progress).awaitTermination()

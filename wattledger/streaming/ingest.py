@@ -3,14 +3,13 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattledger.jobs.files import pending_files
 from wattledger.jobs.load import load_extracts
 from wattledger.jobs.report import Audience, publish_report
 from wattledger.jobs.storing import append_arrivals
-from wattledger.operators.extracts import FILE_ORDER, RAW
-from wattledger.sources.files import read_folder
+from wattledger.operators.extracts import RAW
 from wattledger.sources.store import Store
 from wattledger.streaming.batches import Progress, for_each_batch
 
@@ -23,10 +22,8 @@ def ingest_stream(store: Store, files: DataFrame, progress: Progress) -> Streami
     return for_each_batch(files, progress, lambda batch, _: load_extracts(store, batch, RAW))
 
 
-def load_pending_files(store: Store, folder: str) -> None:
-    """Load the files of a folder that have no status in the store yet, opening no others."""
-    done = store.file_statuses.read().where(F.col("layout") == RAW.name).select(*FILE_ORDER)
-    pending = read_folder(store.spark, folder, skip=done)
+def _load_pending(store: Store, folder: str) -> None:
+    pending = pending_files(store, folder, RAW)
     if not pending.isEmpty():
         load_extracts(store, pending, RAW)
 
@@ -38,14 +35,14 @@ def ingest_folder(store: Store, folder: str, progress: Progress) -> StreamingQue
     as the signal that something has landed. What to load is decided from the folder itself, at the
     start and on every signal.
     """
-    load_pending_files(store, folder)
+    _load_pending(store, folder)
     landed = (
         store.spark.readStream.format("binaryFile")
         .schema("path string")
         .option("maxFileAge", _ANY_FILE_AGE)
         .load(folder)
     )
-    return for_each_batch(landed, progress, lambda *_: load_pending_files(store, folder))
+    return for_each_batch(landed, progress, lambda *_: _load_pending(store, folder))
 
 
 def report_stream(

@@ -10,25 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.functions.times import hour_start
-from wattledger.jobs.storing import clustered
-from wattledger.operators import alerts, loading
+from wattledger.operators import alerts
 from wattledger.operators.coverage import extend_stretches
 from wattledger.operators.feed_audit import lateness_by_hour
-from wattledger.operators.loading import READING_KEY
+from wattledger.operators.loading import READING_KEY, first_arrivals, is_usable
+from wattledger.operators.partitions import Footprint, clustered, dated
 from wattledger.operators.resampling import hourly_output
-from wattledger.sources.scratch import materialize
+from wattledger.sources.scratch import materialize, stage
 from wattledger.sources.store import Store
 from wattledger.sources.table import Table
 from wattledger.streaming.batches import Progress, for_each_batch
 
-_COUNTED = "unit_id bigint, ts timestamp, value double, ts_date date"
 
-
-def _count_once(counted: Table, arrivals: DataFrame, tag: str) -> DataFrame:
+def _count_once(counted: Table, arrivals: DataFrame, footprint: Footprint, tag: str) -> DataFrame:
     """Add a batch's readings that ``counted`` lacks and return them, the same ones on a replay."""
-    firsts = materialize(loading.dated(loading.first_arrivals(arrivals).drop("seq")))
-    unseen = loading.unseen_readings(firsts, counted.read(), READING_KEY)
-    return counted.append(clustered(unseen, READING_KEY), tag)
+    earlier = footprint.same_period(counted.read())
+    unseen = first_arrivals(arrivals).drop("seq").join(earlier, READING_KEY, "left_anti")
+    return counted.append(clustered(dated(unseen), READING_KEY), tag)
 
 
 def low_state_stream(store: Store, arrivals: DataFrame, progress: Progress) -> StreamingQuery:
@@ -37,21 +35,19 @@ def low_state_stream(store: Store, arrivals: DataFrame, progress: Progress) -> S
     Keyed streaming state would pass all of a busy unit's rows through one task, so each unit's
     last time and state are kept in a table and joined to the batch instead.
     """
-    states = store.table("low_alert_state", "unit_id bigint, ts timestamp, is_low boolean")
 
     def alert(batch: DataFrame, tag: str) -> None:
-        state, units = states.read(), store.units.read()
-        readings = materialize(alerts.newer_readings(batch, state, units, store.rules))
+        state, units = store.low_alert_state.read(), store.units.read()
+        readings = stage(alerts.newer_readings(batch, state, units, store.rules))
         store.low_alerts.append(alerts.low_alerts(readings, state, units), tag)
-        states.replace(alerts.next_low_state(readings, state), tag)
+        store.low_alert_state.replace(alerts.next_low_state(readings, state), tag)
 
     return for_each_batch(arrivals, progress, alert)
 
 
 def silent_units_stream(store: Store, arrivals: DataFrame, progress: Progress) -> StreamingQuery:
     """Keep ``store.silent_units`` at the units that lag the latest time seen in the stream."""
-    usable = arrivals.where(loading.is_usable())
-    last_seen = usable.groupBy("unit_id").agg(F.max("ts").alias("last_ts"))
+    last_seen = arrivals.where(is_usable()).groupBy("unit_id").agg(F.max("ts").alias("last_ts"))
 
     def refresh(batch: DataFrame, tag: str) -> None:
         silent = alerts.silent_units(materialize(batch), store.units.read(), store.rules)
@@ -62,33 +58,34 @@ def silent_units_stream(store: Store, arrivals: DataFrame, progress: Progress) -
 
 def hourly_output_stream(store: Store, arrivals: DataFrame, progress: Progress) -> StreamingQuery:
     """Keep ``store.hourly_output`` current, recomputing only the hours that gain a reading."""
-    counted = store.table("hourly_output_counted", _COUNTED, "ts_date")
 
     def update(batch: DataFrame, tag: str) -> None:
-        added = _count_once(counted, batch, tag)
-        hours = added.select(hour_start("ts").alias("hour_ts")).distinct()
-        same_days = loading.on_dates_of(counted.read(), added)
-        reopened = same_days.join(hours, hour_start("ts") == F.col("hour_ts"), "left_semi")
-        store.hourly_output.upsert(materialize(hourly_output(reopened)), ["hour_ts"], tag)
+        footprint = Footprint.of(batch)
+        added = _count_once(store.hourly_output_counted, batch, footprint, tag)
+        # At most 24 rows for each day of the footprint.
+        hours = F.broadcast(added.select(hour_start("ts").alias("hour_ts")).distinct())
+        same_dates = footprint.same_dates(store.hourly_output_counted.read())
+        reopened = same_dates.join(hours, hour_start("ts") == F.col("hour_ts"), "left_semi")
+        store.hourly_output.upsert(hourly_output(reopened), ["hour_ts"], tag)
 
-    return for_each_batch(arrivals, progress, update)
+    return for_each_batch(arrivals.where(is_usable()), progress, update)
 
 
 def coverage_stream(store: Store, arrivals: DataFrame, progress: Progress) -> StreamingQuery:
     """Keep ``store.stretches`` at each unit's unbroken stretches of data."""
-    counted = store.table("stretches_counted", _COUNTED, "ts_date")
 
     def update(batch: DataFrame, tag: str) -> None:
-        added = _count_once(counted, batch, tag)
+        added = _count_once(store.stretches_counted, batch, Footprint.of(batch), tag)
         store.stretches.replace(extend_stretches(store.stretches.read(), added, store.rules), tag)
 
-    return for_each_batch(arrivals, progress, update)
+    return for_each_batch(arrivals.where(is_usable()), progress, update)
 
 
 def feed_lateness_stream(store: Store, feed: DataFrame, progress: Progress) -> StreamingQuery:
     """Keep ``store.feed_lateness`` at the volume and delay of each country's publications."""
 
     def update(changed_hours: DataFrame, tag: str) -> None:
+        # Computed even if a replay skips the write, or Spark would not save the batch's state.
         store.feed_lateness.upsert(materialize(changed_hours), ["country", "hour_ts"], tag)
 
     return for_each_batch(lateness_by_hour(feed, store.rules), progress, update, "update")
