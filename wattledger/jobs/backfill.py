@@ -47,7 +47,7 @@ def _attempt(store: Store, windows: DataFrame, feed: DataFrame, tag: str) -> Dat
     return saved
 
 
-def backfilled_rows(store: Store) -> DataFrame:
+def _saved_rows(store: Store) -> DataFrame:
     """The feed rows that the recorded attempts of :func:`backfill_until_complete` have saved."""
     fruitful = store.backfill_attempts.read().where(~F.col("unfillable"))
     return store.extracts.read().join(fruitful, "label", "left_semi")
@@ -61,7 +61,7 @@ def backfill_until_complete(store: Store, readings: DataFrame, feed: DataFrame)
     Attempts are recorded in the store and never repeated. They are returned numbered in the order
     of a run that always takes the earliest open hole.
     """
-    timeline = materialize(distinct_timeline(readings, backfilled_rows(store)))
+    timeline = materialize(distinct_timeline(readings, _saved_rows(store)))
     while True:
         recorded = store.backfill_attempts.read()
         windows = materialize(_windows(timeline, store.rules).join(recorded, _GAP, "left_anti"))
@@ -72,3 +72,9 @@ def backfill_until_complete(store: Store, readings: DataFrame, feed: DataFrame)
     # There are only a few attempts per day of history. A hole comes before those it leaves behind.
     number = F.row_number().over(Window.orderBy("gap_start", F.desc("gap_end")))
     return recorded.select(number.alias("round_no"), "*").drop("label", *_GAP)
+
+
+def fill_all_holes(store: Store, feed: DataFrame) -> Loaded:
+    """Run :func:`backfill_until_complete` on the store's own history, and load what it saved."""
+    backfill_until_complete(store, store.production.read(), feed)
+    return load_feed_rows(store, _saved_rows(store))

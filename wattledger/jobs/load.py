@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.times import wall_clock
+from wattledger.jobs.steps import together
 from wattledger.jobs.storing import add_readings, add_units
 from wattledger.operators import cleaning, loading
 from wattledger.operators.extracts import FILTERED, Layout, file_statuses, parse_extracts
@@ -50,11 +51,15 @@ def load_extracts(store: Store, files: DataFrame, layout: Layout) -> Loaded:
     A file with a bad header or time is refused whole, a cell that is not a number alone.
     """
     extracts = materialize(parse_extracts(files, layout))
-    cells = stage(loading.drop_later_writes(cleaning.clean_cells(extracts, store.rules)))
-    record_rejects(store, cells)
-    units = add_units(store, cleaning.unit_names(extracts, store.rules))
+    cells, units = together(
+        store.spark,
+        lambda: stage(loading.drop_later_writes(cleaning.clean_cells(extracts, store.rules))),
+        lambda: add_units(store, cleaning.unit_names(extracts, store.rules)),
+    )
     named = cells.select(F.col("unit_name").alias("name"), "ts", "value", "file_name")
-    readings = _add_by_name(store, named)
+    readings, _ = together(
+        store.spark, lambda: _add_by_name(store, named), lambda: record_rejects(store, cells)
+    )
     # Last, so that a file with a status is known to have been dealt with in full.
     record_statuses(store, extracts)
     return Loaded(units, readings)
@@ -67,7 +72,7 @@ def load_by_wall_clock(store: Store, files: DataFrame) -> DataFrame:
     firsts = stage(loading.first_writes_by_wall_clock(cleaning.clean_cells(extracts, store.rules)))
     stored = Footprint.of(firsts, clock).same_dates(store.wall_clock_readings.read())
     unseen = dated(firsts.join(stored, keys, "left_anti"), clock)
-    added = store.wall_clock_readings.append(clustered(unseen, keys))
+    added = store.wall_clock_readings.append(clustered(unseen))
     record_statuses(store, extracts)
     return added.drop("ts_date")
 
@@ -76,6 +81,9 @@ def load_feed_rows(store: Store, rows: DataFrame, *carry: str, tag: str | None =
     """Clean fetched feed rows and load them. ``carry`` names columns to keep in the result."""
     chosen = stage(choose_readings(monitored_rows(rows, store.rules), *carry))
     rejected = chosen.where(F.col("value").isNull() & F.col("published_value").isNotNull())
-    store.rejected_feed.append_missing(rejected.select("name", "ts", "published_value"))
-    units = add_units(store, chosen.select("name"), tag)
+    units, _ = together(
+        store.spark,
+        lambda: add_units(store, chosen.select("name"), tag),
+        lambda: store.rejected_feed.append_missing(rejected.drop("value", *carry)),
+    )
     return Loaded(units, _add_by_name(store, chosen.drop("published_value"), tag))

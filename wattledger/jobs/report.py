@@ -13,13 +13,15 @@ from wattledger.sources.low_state import low_state_version, read_low_state, writ
 from wattledger.sources.scratch import materialize
 from wattledger.sources.store import Store
 
+DEFAULT_CHANNEL = "fleet"
+
 
 @dataclass(frozen=True)
 class Audience:
     """Whom a report is for: the unit they follow by name, and their channel in the outbox."""
 
     spotlight: str
-    channel: str = "fleet"
+    channel: str = DEFAULT_CHANNEL
 
 
 def write_outbox(store: Store, report: DataFrame, channel: str) -> None:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.jobs.status import current_status
+from wattledger.jobs.steps import together
 from wattledger.operators import loading, register
 from wattledger.operators.loading import READING_KEY
-from wattledger.operators.numbering import greatest_id, with_unique_ids
+from wattledger.operators.numbering import greatest_id, with_reading_ids
 from wattledger.operators.partitions import Footprint, clustered, dated
 from wattledger.sources.scratch import stage
 from wattledger.sources.store import Store
@@ -20,9 +21,9 @@ def add_units(store: Store, names: DataFrame, tag: str | None = None) -> DataFra
     return store.units.append(added, tag)
 
 
-def _with_reading_ids(store: Store, readings: DataFrame, footprint: Footprint) -> DataFrame:
+def _with_new_ids(store: Store, readings: DataFrame, footprint: Footprint) -> DataFrame:
     last_id = greatest_id("last_reading_id", current_status(store))
-    return with_unique_ids(readings, "reading_id", READING_KEY, last_id, footprint)
+    return with_reading_ids(readings, last_id, footprint)
 
 
 def add_readings(
@@ -35,7 +36,7 @@ def add_readings(
     """
     stored = footprint.same_period(store.production.read())
     unseen = dated(candidates.join(stored, READING_KEY, "left_anti"))
-    return store.production.append(_with_reading_ids(store, unseen, footprint), tag)
+    return store.production.append(_with_new_ids(store, unseen, footprint), tag)
 
 
 def import_units(store: Store, units: DataFrame) -> None:
@@ -54,14 +55,18 @@ def import_readings(store: Store, production: DataFrame) -> None:
     if store.production.writes():
         add_readings(store, production.drop("reading_id"), Footprint.of(production))
     else:
-        store.production.append(clustered(dated(production), READING_KEY))
+        store.production.append(clustered(dated(production)))
 
 
 def append_arrivals(store: Store, arrivals: DataFrame) -> DataFrame:
     """Store the first usable arrival of each new unit and time; return these with their ``seq``."""
     unusable = arrivals.where(~loading.is_usable()).distinct()
-    store.unusable_arrivals.append_missing(unusable, ["seq"])
-    footprint = Footprint.of(arrivals.where(loading.is_usable()))
+    footprint, *_ = together(
+        store.spark,
+        lambda: Footprint.of(arrivals.where(loading.is_usable())),
+        lambda: store.unusable_arrivals.append_missing(unusable, ["seq"]),
+        lambda: current_status(store),
+    )
     return add_readings(store, loading.first_arrivals(arrivals), footprint)
 
 
@@ -76,11 +81,11 @@ def apply_revisions(store: Store, arrivals: DataFrame) -> DataFrame:
     footprint = Footprint.of(changes)
     if footprint.rows_per_day:
         rows, is_new = dated(changes.drop("old_value", "action")), F.col("reading_id").isNull()
-        inserted = _with_reading_ids(store, rows.where(is_new).drop("reading_id"), footprint)
+        inserted = _with_new_ids(store, rows.where(is_new).drop("reading_id"), footprint)
         untouched = footprint.same_dates(production).join(changes, READING_KEY, "left_anti")
         changed = rows.where(~is_new).unionByName(inserted)
         rewritten = untouched.unionByName(changed, allowMissingColumns=True)
-        store.production.replace(clustered(rewritten, READING_KEY))
+        store.production.replace(clustered(rewritten))
     return changes.select(*READING_KEY, "action", "old_value", "value", "seq")
 
 

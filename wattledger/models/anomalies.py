@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import times
-from wattledger.models.hours import with_usual_load
+from wattledger.models.hours import with_capacity, with_usual_load
 from wattledger.rules import DEFAULT_RULES, Rules
 
 # Each measure, and the least spread assumed for it so that a very steady unit raises no alarms.
@@ -38,7 +38,8 @@ def _daily_measures(production: DataFrame, units: DataFrame, rules: Rules) -> Da
         )
         .join(units.select("unit_id", "nominal"), "unit_id")
         .withColumn("is_frozen", is_frozen)
-        .transform(with_usual_load, rules)
+        .transform(with_capacity)
+        .transform(with_usual_load, "capacity", rules)
         .groupBy("unit_id", times.local_date("ts", rules.zone).alias("local_date"))
         .agg(
             F.count("*").cast("int").alias("hours"),

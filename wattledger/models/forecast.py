@@ -68,7 +68,7 @@ def forecast_output(
     hours = stage(
         hours_until(production, units, cutoff, rules)
         .unionByName(future, allowMissingColumns=True)
-        .transform(with_usual_load, rules)
+        .transform(with_usual_load, "nominal", rules)
         .withColumn("day", day_number())
         .withColumns({"condition": _condition(), "step": step})
         .where(F.col("condition").isNotNull())

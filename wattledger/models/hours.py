@@ -23,18 +23,22 @@ def _mean(values: Column, *keys: str) -> Column:
     return F.avg(values).over(whole)
 
 
-def with_usual_load(hours: DataFrame, rules: Rules) -> DataFrame:
-    """Add ``capacity``, ``load`` and ``usual`` to hourly ``(unit_id, ts, value, nominal)`` rows.
+def with_capacity(hours: DataFrame) -> DataFrame:
+    """Add ``capacity``: the ``nominal`` or, failing that, the unit's mean positive ``value``."""
+    value, nominal = F.col("value"), F.col("nominal")
+    observed = _mean(F.when(value > 0, value))
+    return hours.withColumn("capacity", F.coalesce(F.when(nominal > 0, nominal), observed, F.lit(1)))
+
 
-    The load is the value's share of the capacity, which is the nominal or, failing that, the mean
-    positive output. ``usual`` is the unit's mean load at this local hour of day while it runs.
+def with_usual_load(hours: DataFrame, capacity: str, rules: Rules) -> DataFrame:
+    """Add ``load``, the ``value`` as a share of a capacity column, and what is ``usual`` for it.
+
+    That is the unit's mean load at this local hour of day while it runs.
     """
-    value, nominal = F.col("value"), F.col("nominal")
-    capacity = F.coalesce(F.when(nominal > 0, nominal), _mean(F.when(value > 0, value)), F.lit(1.0))
-    running = F.when(is_running("value", "capacity", rules.low_ratio), F.col("load"))
+    running = F.when(is_running("value", capacity, rules.low_ratio), F.col("load"))
+    load = F.col("value") / F.col(capacity)
     return (
-        hours.withColumns({"capacity": capacity, "_clock": times.hour_of_day("ts", rules.zone)})
-        .withColumn("load", value / F.col("capacity"))
+        hours.withColumns({"load": load, "_clock": times.hour_of_day("ts", rules.zone)})
         .withColumn("_level", F.coalesce(_mean(running), F.lit(FULL_POWER_RATIO)))
         .withColumn("usual", F.coalesce(_mean(running, "_clock"), "_level"))
         .drop("_clock", "_level")

@@ -2,7 +2,8 @@
 
 What is carried across a hole is not the output but its ratio to the unit's usual output, so the
 daily shape survives. That straight line is then bent the way the unit's sisters departed from
-theirs, by as much as sisters have been seen to move together.
+theirs, by as much as sisters have been seen to move together. Units are never paired: each takes
+itself out of its site's totals.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import times
 from wattledger.functions.power import OVER_CAPACITY_RATIO, clamp
-from wattledger.models.hours import with_usual_load
-from wattledger.operators.fetching import choose_readings, monitored_rows
-from wattledger.operators.register import site
+from wattledger.functions.text import is_consumption
+from wattledger.models.hours import with_capacity, with_usual_load
+from wattledger.operators.fetching import monitored_rows
+from wattledger.operators.register import resolve_unit_ids, site
 from wattledger.rules import DEFAULT_RULES, Rules
 from wattledger.sources.scratch import stage
 
@@ -20,79 +22,98 @@ from wattledger.sources.scratch import stage
 def _known_hours(
     production: DataFrame, units: DataFrame, feed: DataFrame, rules: Rules
 ) -> DataFrame:
-    """A ``value`` per unit and numbered ``hour``: the stored mean, or what a backfill would find."""
-    hour = times.slot("ts", times.HOUR).alias("hour")
-    fetchable = monitored_rows(feed.where(F.col("country") == rules.country), rules)
-    published = (
-        choose_readings(fetchable.withColumn("ts", times.hour_start("ts")))
-        .join(units, "name")
-        .select("unit_id", hour, F.col("value").alias("published"))
+    """The mean ``value`` per unit and numbered ``hour``: as stored, else as a backfill finds it."""
+    value, consumed = F.col("value"), is_consumption("metric")
+    fetchable = monitored_rows(feed.where(F.col("country") == rules.country), rules).select(
+        F.col("unit_name").alias("name"),
+        "ts",
+        F.when(~consumed, value).alias("generation"),
+        F.when(consumed & (value >= 0), -value).alias("consumption"),
     )
+    means = (F.avg(source) for source in ("value", "generation", "consumption"))
     return (
-        production.select("unit_id", hour, "value")
-        .unionByName(published, allowMissingColumns=True)
-        .groupBy("unit_id", "hour")
-        .agg(F.coalesce(F.avg("value"), F.max("published")).alias("value"))
-        .where(F.col("value").isNotNull())
+        production.unionByName(resolve_unit_ids(fetchable, units), allowMissingColumns=True)
+        .groupBy("unit_id", times.slot("ts", times.HOUR).alias("hour"))
+        .agg(F.coalesce(*means).alias("value"))
+        .where(value.isNotNull())
     )
 
 
 def _grid(known: DataFrame, units: DataFrame, rules: Rules) -> DataFrame:
-    """Each registered unit's hours from its first known to its last, with a ``ratio`` to usual.
+    """Each registered unit's hours from its first known to its last.
 
-    The ratio is null in a hole, and for a value too large to be real.
+    A known hour has a ``ratio`` to the usual, which is 1 for a value too large to be real, and a
+    ``surprise``: how far that lies off the line between its two neighbours.
     """
-    next_hour = F.lead("hour").over(Window.partitionBy("unit_id").orderBy("hour"))
+    by_hour = Window.partitionBy("unit_id").orderBy("hour")
+    step, ratio = F.col("step"), F.col("ratio")
+    hole_hours = F.coalesce(F.lead("hour").over(by_hour) - F.col("hour") - 1, F.lit(0))
     is_spike = (F.col("nominal") > 0) & (F.abs("load") > OVER_CAPACITY_RATIO)
-    step = F.col("step")
+    neighbours = (F.lag(ratio).over(by_hour) + F.lead(ratio).over(by_hour)) / 2
     return (
         known.join(units.select("unit_id", "nominal", site().alias("site")), "unit_id")
-        .withColumn("hole_hours", F.coalesce(next_hour - F.col("hour") - 1, F.lit(0)))
+        .withColumn("hole_hours", hole_hours)
         .withColumn("step", F.explode(F.sequence(F.lit(0), "hole_hours")))
         .withColumns({"hour": F.col("hour") + step, "value": F.when(step == 0, F.col("value"))})
         .withColumn("ts", times.hour_time("hour"))
-        .transform(with_usual_load, rules)
-        .withColumn("ratio", F.when(~is_spike.eqNullSafe(True), F.col("load") / F.col("usual")))
-        .select("unit_id", "site", "hour", "hole_hours", "step", "capacity", "usual", "ratio")
+        .transform(with_capacity)
+        .transform(with_usual_load, "capacity", rules)
+        .withColumn("ratio", F.when(is_spike, 1.0).otherwise(F.col("load") / F.col("usual")))
+        .withColumn("usual_mw", F.col("usual") * F.col("capacity"))
+        .withColumn("surprise", ratio - neighbours)
+        .select("unit_id", "site", "hour", "hole_hours", "usual_mw", "ratio", "surprise")
     )
 
 
-def _with_sisters(grid: DataFrame) -> DataFrame:
-    """Add the count of ``sister_units`` with a ratio in that hour, and its mean, ``sisters``.
-
-    Units are never paired: each takes itself out of its site's total.
-    """
-    totals = (
+def _site_totals(grid: DataFrame) -> DataFrame:
+    return (
         grid.where(F.col("site").isNotNull())
         .groupBy("site", "hour")
-        .agg(F.sum("ratio").alias("site_total"), F.count("ratio").alias("site_units"))
+        .agg(
+            F.count("ratio").alias("ratios"),
+            F.sum("ratio").alias("ratio_sum"),
+            F.count("surprise").alias("surprises"),
+            F.sum("surprise").alias("surprise_sum"),
+            F.sum(F.pow("surprise", 2)).alias("surprise_squares"),
+        )
     )
-    others = F.coalesce(F.col("site_units") - F.col("ratio").isNotNull().cast("long"), F.lit(0))
-    mean = F.try_divide(F.col("site_total") - F.coalesce("ratio", F.lit(0.0)), others)
-    joined = grid.join(totals, ["site", "hour"], "left")
-    return joined.withColumns({"sister_units": others, "sisters": mean})
 
 
-def _with_interpolations(grid: DataFrame) -> DataFrame:
-    """Add the ``line`` between the unit's nearest other ratios, and its sisters' ``bend`` off it.
+def _coupling(totals: DataFrame) -> Column:
+    """The least-squares slope of a unit's surprise on the mean of its sisters', from 0 to 1."""
+    sisters = F.col("surprises") - 1
+    squared_sum, squares = F.pow("surprise_sum", 2), F.col("surprise_squares")
+    own_by_sisters = F.sum((squared_sum - squares) / sisters)
+    sisters_squared = F.sum(((sisters - 1) * squared_sum + squares) / F.pow(sisters, 2))
+    slope = F.coalesce(F.try_divide(own_by_sisters, sisters_squared), F.lit(0.0))
+    return totals.where(sisters > 0).agg(clamp(slope, 0.0, 1.0)).scalar()
 
-    A known hour is left out of its own line, which makes it an example to learn from.
-    """
-    point = F.when(F.col("ratio").isNotNull(), F.struct("hour", "ratio", "sisters"))
 
-    def nearest(order: Column) -> Column:
-        in_order = Window.partitionBy("unit_id").orderBy(order)
-        return F.last(point, True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+def _across_hole(column: str) -> Column:
+    """A column's straight line from the known hour ``before`` a hole to the one ``after`` it."""
+    first, last, start = F.col(f"before.{column}"), F.col(f"after.{column}"), F.col("before.hour")
+    return first + (last - first) * (F.col("hour") - start) / (F.col("after.hour") - start)
 
-    def between(name: str) -> Column:
-        first, last = F.col(f"before.{name}"), F.col(f"after.{name}")
-        start = F.col("before.hour")
-        return first + (last - first) * (F.col("hour") - start) / (F.col("after.hour") - start)
 
-    line = F.coalesce(between("ratio"), "before.ratio", "after.ratio", F.lit(1.0))
-    ends = {"before": nearest(F.asc("hour")), "after": nearest(F.desc("hour"))}
-    bend = F.coalesce(F.col("sisters") - between("sisters"), F.lit(0.0))
-    return grid.withColumns(ends).withColumns({"line": line, "bend": bend})
+def _holes(grid: DataFrame, totals: DataFrame) -> DataFrame:
+    """The unknown hours, each with its ``sisters``' mean ratio and the known hours around it."""
+    is_known = F.col("ratio").isNotNull()
+    sister_units = F.coalesce(F.col("ratios") - is_known.cast("long"), F.lit(0))
+    sisters = F.try_divide(F.col("ratio_sum") - F.coalesce("ratio", F.lit(0.0)), sister_units)
+
+    def nearest_known(order: Column) -> Column:
+        known = F.when(is_known, F.struct("hour", "ratio", "sisters"))
+        return F.last(known, ignorenulls=True).over(Window.partitionBy("unit_id").orderBy(order))
+
+    # Only holes and the hours next to them have no surprise.
+    return (
+        grid.where(F.col("surprise").isNull())
+        .join(totals, ["site", "hour"], "left")
+        .withColumns({"sister_units": sister_units, "sisters": sisters})
+        .withColumn("before", nearest_known(F.asc("hour")))
+        .withColumn("after", nearest_known(F.desc("hour")))
+        .where(~is_known)
+    )
 
 
 def impute_hours(
@@ -104,18 +125,16 @@ def impute_hours(
     how many units of the site did report, tell how far to trust it.
     """
     grid = stage(_grid(_known_hours(production, units, feed, rules), units, rules))
-    kept = [*grid.drop("site").columns, "sister_units", "line", "bend"]
-    hours = stage(_with_interpolations(_with_sisters(grid)).select(*kept))
-    slope = F.regr_slope(F.col("ratio") - F.col("line"), "bend")
-    coupling = hours.agg(clamp(F.coalesce(slope, F.lit(0.0)), 0.0, 1.0)).scalar()
-    line = F.col("line")
+    totals = stage(_site_totals(grid))
+    line = _across_hole("ratio")
+    bend = F.coalesce(F.col("sisters") - _across_hole("sisters"), F.lit(0.0))
     # Sisters can pull a unit down to a standstill or up to its usual output, but no further.
     bounds = F.least(line, F.lit(0.0)), F.greatest(line, F.lit(1.0))
-    ratio = clamp(line + coupling * F.col("bend"), *bounds)
-    return hours.where(F.col("step") > 0).select(
+    ratio = clamp(line + _coupling(totals) * bend, *bounds)
+    return _holes(grid, totals).select(
         "unit_id",
         times.hour_time("hour").alias("ts"),
-        (ratio * F.col("usual") * F.col("capacity")).alias("estimate_mw"),
+        (ratio * F.col("usual_mw")).alias("estimate_mw"),
         "hole_hours",
         "sister_units",
     )

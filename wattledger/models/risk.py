@@ -39,7 +39,7 @@ def _day_ends(production: DataFrame, units: DataFrame, cutoff: datetime, rules:
     sag = F.max_by(1 - F.col("load") / F.col("usual"), "ts")
     return (
         hours_until(production, units, cutoff, rules)
-        .transform(with_usual_load, rules)
+        .transform(with_usual_load, "nominal", rules)
         .withColumn("day", day_number())
         .groupBy("unit_id", "installation_date", "day")
         .agg(

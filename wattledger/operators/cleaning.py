@@ -1,7 +1,7 @@
 """From parsed extracts to one signed cell per unit and line, and on to numbers.
 
-Which columns count, their signs and which of them belong to one unit are all settled once per
-file, on its header. Twin columns are then merged within each line, with no shuffle.
+Which columns count, their signs and which of them belong to one unit are all settled on the
+header. Twin columns are then merged within each line, with no shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,14 @@ from wattledger.functions.text import (
     sign_consumption,
 )
 from wattledger.functions.times import iso_separator
-from wattledger.operators.extracts import FILE_ORDER, FILTERED, LINE_ORDER, data_lines
+from wattledger.operators.extracts import (
+    FILE_ORDER,
+    FILTERED,
+    LINE_ORDER,
+    data_lines,
+    per_unit_entry,
+    spread_blocks,
+)
 from wattledger.rules import DEFAULT_RULES, Rules
 
 
@@ -30,7 +37,11 @@ def filter_production_type(extracts: DataFrame, rules: Rules = DEFAULT_RULES) ->
 
 
 def with_unit_series(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Add ``series``: a file's monitored units in name order, each with its columns, left first."""
+    """Group the monitored ``columns`` of files, or of their blocks, by unit.
+
+    Adds ``ordered``, those columns by name and then from left to right, and ``series``, which says
+    for each ``unit_name`` where its columns ``start`` in that order and how many ``twins`` it has.
+    """
 
     def describe(column: Column) -> Column:
         return F.struct(
@@ -40,21 +51,19 @@ def with_unit_series(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         )
 
     def start_of_unit(column: Column, index: Column) -> Column:
-        return F.when(~F.get("ordered", index - 1).unit_name.eqNullSafe(column.unit_name), index)
+        same_unit = F.get("ordered", index - 1).unit_name.eqNullSafe(column.unit_name)
+        return F.when(~same_unit, index)
 
     def unit(start: Column, index: Column) -> Column:
         end = F.coalesce(F.get("unit_starts", index + 1), F.size("ordered"))
-        return F.struct(
-            F.get("ordered", start).unit_name.alias("unit_name"),
-            F.slice("ordered", start + 1, end - start).alias("twins"),
-        )
+        name = F.get("ordered", start).unit_name
+        return F.struct(name.alias("unit_name"), start.alias("start"), (end - start).alias("twins"))
 
     return (
         filter_production_type(extracts, rules)
         .withColumn("ordered", F.sort_array(F.transform("columns", describe)))
         .withColumn("unit_starts", F.array_compact(F.transform("ordered", start_of_unit)))
         .withColumn("series", F.transform("unit_starts", unit))
-        .drop("ordered", "unit_starts")
     )
 
 
@@ -65,34 +74,41 @@ def unit_names(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return monitored.select(F.explode(names).alias("name"), *FILE_ORDER)
 
 
-def merge_unit_series(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per data line, whose ``cells`` hold a ``unit_name`` and a ``cell`` for each unit.
+def signed_lines(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per data line, with its file's ``series`` and their trimmed and ``signed`` cells.
 
-    The cell is the leftmost of the unit's columns that is not missing, trimmed and signed. This
-    is a choice and not a sum: a generation of zero hides a consumption to its right.
+    A missing cell is the empty text.
     """
 
-    def signed(twin: Column) -> Column:
-        return sign_consumption(blank_missing(F.get("fields", twin.col_pos)), twin.consumed)
+    def signed(column: Column) -> Column:
+        cell = blank_missing(F.get("fields", column.col_pos))
+        return F.coalesce(sign_consumption(cell, column.consumed), F.lit(""))
 
-    def merged(unit: Column) -> Column:
-        leftmost = F.get(F.array_compact(F.transform(unit.twins, signed)), 0)
-        return F.struct(unit.unit_name.alias("unit_name"), leftmost.alias("cell"))
-
-    return data_lines(with_unit_series(extracts, rules), "series", rules).select(
+    return data_lines(with_unit_series(spread_blocks(extracts), rules), rules).select(
         "layout",
         *LINE_ORDER,
         iso_separator("time_text").alias("time_text"),
         "ts",
-        F.transform("series", merged).alias("cells"),
+        "series",
+        F.transform("ordered", signed).alias("signed"),
     )
 
 
-def unpivot_readings(lines: DataFrame) -> DataFrame:
-    """Turn merged lines into one row per line and unit, also where the ``cell`` is null."""
-    # An inner explode would make Spark build each line's cells a second time to test for none.
-    rows = lines.select("*", F.inline_outer("cells")).drop("cells")
-    return rows.where(F.col("unit_name").isNotNull())
+def merged_cell(start: Column, twins: Column) -> Column:
+    """A unit's cell in :func:`signed_lines`: the leftmost of its columns that is not missing.
+
+    This is a choice and not a sum: a generation of zero hides a consumption to its right.
+    """
+    present = F.array_remove(F.slice("signed", start + 1, twins), "")
+    # Without a condition, Spark would turn a filter on the cell into a second parse of its line.
+    return F.when(twins > 0, F.get(present, 0))
+
+
+def merge_unit_series(lines: DataFrame) -> DataFrame:
+    """Turn :func:`signed_lines` into one row per line and unit, also where its ``cell`` is null."""
+    cell = merged_cell(F.col("start"), F.col("twins")).alias("cell")
+    rows = per_unit_entry(lines, "series")
+    return rows.select("layout", *LINE_ORDER, "time_text", "ts", "unit_name", cell)
 
 
 def parse_values(cells: DataFrame) -> DataFrame:
@@ -102,7 +118,7 @@ def parse_values(cells: DataFrame) -> DataFrame:
 
 def clean_cells(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """All cleaning steps: one row per valid file, line and unit, with ``cell`` and ``value``."""
-    return parse_values(unpivot_readings(merge_unit_series(extracts, rules)))
+    return parse_values(merge_unit_series(signed_lines(extracts, rules)))
 
 
 def is_rejected() -> Column:

@@ -104,7 +104,7 @@ def file_statuses(extracts: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(extracts: DataFrame, carry: list[str]) -> DataFrame:
+def _blocks(extracts: DataFrame) -> DataFrame:
     """Cut valid files into blocks of lines that can be read without the rest of their file.
 
     Telling the two autumn hours apart takes the greatest offset-less clock on any earlier line,
@@ -129,58 +129,57 @@ def _blocks(extracts: DataFrame, carry: list[str]) -> DataFrame:
         extracts.withColumns({"step": step, "local_clocks": local_clocks})
         .withColumn("starts", F.when(is_valid(), starts))
         .withColumn("peaks", F.transform("starts", lambda at: F.array_max(cut("local_clocks", at))))
-        .select("layout", *FILE_ORDER, *carry, F.inline(F.transform("starts", block)))
+        .select("layout", *FILE_ORDER, "columns", F.inline(F.transform("starts", block)))
     )
 
 
-def _timed_lines(blocks: DataFrame, carry: list[str], zone: str) -> DataFrame:
-    index = F.col("index")
+def spread_blocks(extracts: DataFrame) -> DataFrame:
+    """The valid files as blocks of lines, each with its file's ``columns``, spread over all tasks."""
+    partitions = shuffle_partitions(extracts.sparkSession)
+    return _blocks(extracts).repartition(partitions, "file_name", "first_line")
+
+
+def data_lines(blocks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per line of some blocks, adding ``line_no``, ``time_text``, ``ts`` and ``fields``.
+
+    ``resolution`` tells how a time without an offset was placed, and is null for other times.
+    """
+    index, zone = F.col("index"), rules.zone
     clock, offset = F.get("clocks", index), F.get("offsets", index)
     latest_before = F.greatest("peak_before", F.array_max(F.slice("local_clocks", 1, index)))
     resolution = F.when(F.isnull(offset), times.clock_resolution(clock, latest_before, zone))
     ts = F.coalesce(times.apply_offset(clock, offset), times.localize(clock, "resolution", zone))
+    parts = {"time_text": first_field("line"), "ts": ts, "fields": split_fields("line")}
     return (
         blocks.select("*", F.posexplode("lines").alias("index", "line"))
-        .withColumn("resolution", resolution)
-        .select(
-            "layout",
-            *FILE_ORDER,
-            (F.col("first_line") + index).alias("line_no"),
-            first_field("line").alias("time_text"),
-            "resolution",
-            ts.alias("ts"),
-            *carry,
-        )
+        .withColumns({"line_no": F.col("first_line") + index, "resolution": resolution})
+        .withColumns(parts)
     )
 
 
 def line_times(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per data line of the valid files, with ``line_no``, ``time_text`` and ``ts``.
+    """Only the times of the valid files' :func:`data_lines`, for which no shuffle is needed."""
+    lines = data_lines(_blocks(extracts), rules)
+    return lines.select("layout", *LINE_ORDER, "time_text", "resolution", "ts")
 
-    ``resolution`` tells how a time without an offset was placed, and is null for other times.
-    """
-    return _timed_lines(_blocks(extracts, []), [], rules.zone)
 
-
-def data_lines(extracts: DataFrame, header: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """As :func:`line_times`, plus each line's ``fields`` and its file's ``header`` column."""
-    partitions = shuffle_partitions(extracts.sparkSession)
-    blocks = _blocks(extracts, [header]).repartition(partitions, "file_name", "first_line")
-    lines = _timed_lines(blocks, [header, "line"], rules.zone)
-    return lines.withColumn("fields", split_fields("line")).drop("line")
+def per_unit_entry(lines: DataFrame, entries: str) -> DataFrame:
+    """One row per line and element of an array of structs that each have a ``unit_name``."""
+    # For an inner explode, Spark would parse every file once more just to test for an empty array.
+    return lines.select("*", F.inline_outer(entries)).where(F.col("unit_name").isNotNull())
 
 
 def extract_cells(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per cell of the valid files, as written, under its column's header fields."""
-    cells = F.transform(
-        "columns", lambda column: column.withField("raw", F.get("fields", column.col_pos))
-    )
-    texts = ("unit_name", "production_type", "metric", "raw")
+    texts = {
+        "production_type": F.col("production_type"),
+        "metric": F.col("metric"),
+        "raw": F.get("fields", F.col("col_pos")),
+    }
     return (
-        data_lines(extracts, "columns", rules)
-        .select("file_name", "line_no", "time_text", "ts", F.inline(cells))
-        .withColumns({name: F.nullif(F.col(name), F.lit("")) for name in texts})
-        .select("file_name", "line_no", "col_pos", "time_text", "ts", *texts)
+        per_unit_entry(data_lines(spread_blocks(extracts), rules), "columns")
+        .withColumns({name: F.when(text != "", text) for name, text in texts.items()})
+        .select("file_name", "line_no", "col_pos", "time_text", "ts", "unit_name", *texts)
     )
 
 

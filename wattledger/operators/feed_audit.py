@@ -1,6 +1,7 @@
 """What the upstream feed says beyond the stored readings: revisions, hidden series and the mix.
 
 Every operator starts with an aggregate, so copies of a row are combined before they are shuffled.
+Groups are keyed by time first, because the feed is nearly in that order and so sorts fastest by it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -34,7 +35,7 @@ def revised_readings(feed: DataFrame) -> DataFrame:
         _valued(feed)
         .select("unit_name", "ts", "consumed", "published_at", "value")
         .distinct()
-        .groupBy("unit_name", "ts", "consumed")
+        .groupBy("ts", "unit_name", "consumed")
         .agg(
             F.count("*").alias("versions"),
             F.min(_version()).alias("first"),
@@ -60,7 +61,7 @@ def hidden_consumption(feed: DataFrame) -> DataFrame:
     hidden = F.col("generation").isNotNull()
     return (
         _valued(feed)
-        .groupBy("unit_name", "ts")
+        .groupBy("ts", "unit_name")
         .agg(
             F.max(F.when(~consumed, _version())).value.alias("generation"),
             F.max(F.when(consumed, _version())).value.alias("consumption"),
@@ -87,7 +88,7 @@ def reconcile(
     equal = F.col("published").eqNullSafe(F.col("value"))
     return (
         published.where(in_feed)
-        .join(stored, ["name", "ts"], "full")
+        .join(stored, ["ts", "name"], "full")
         .groupBy(F.col("name").alias("unit_name"))
         .agg(
             F.count_if(in_feed & in_store & equal).alias("matching"),
@@ -107,7 +108,7 @@ def generation_mix(feed: DataFrame) -> DataFrame:
     latest = (
         _valued(feed.where(F.col("production_type").isNotNull()))
         .withColumn("production_type", normalize_label("production_type"))
-        .groupBy(*series, "ts")
+        .groupBy("ts", *series)
         .agg(F.max(_version()).value.alias("value"))
         .withColumn("value", F.when(consumed, F.abs("value")).otherwise(F.col("value")))
     )

@@ -23,17 +23,17 @@ def _broadcast_limit(spark: SparkSession) -> int:
 
 
 def _size_in_bytes(rows: DataFrame) -> Column:
-    """An aggregate that measures a table of flat columns as it would lie in memory."""
-    texts = (name for name, kind in rows.dtypes if kind == "string")
+    """An aggregate that measures a table as it would lie in memory, not as it is compressed."""
+    texts = (F.col(name).cast("string") for name, kind in rows.dtypes if "string" in kind)
     fixed = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long")
-    row = sum((F.coalesce(F.octet_length(name), F.lit(0)) for name in texts), fixed)
+    row = sum((F.coalesce(F.octet_length(text), F.lit(0)) for text in texts), fixed)
     return F.coalesce(F.sum(row), F.lit(0)).alias("size")
 
 
 def lookup(
     facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", salt_by: str = "ts"
 ) -> DataFrame:
-    """Join facts to a table of flat columns with one row per ``key``, ``inner`` or ``left``.
+    """Join facts to a table with one row per ``key``; ``how`` is ``inner`` or ``left``.
 
     The dimension is measured and broadcast if it is within ``BROADCAST_LIMIT_SETTING``. Otherwise
     both sides are shuffled, with the facts of the most frequent keys, at most a thousand, spread

@@ -23,7 +23,7 @@ def drop_later_writes(cells: DataFrame) -> DataFrame:
     rejected = F.when(is_rejected(), F.struct("layout", "file_name", "line_no", "cell"))
     return (
         cells.where(F.col("cell").isNotNull())
-        .groupBy("unit_name", "ts", rejected.alias("rejected"))
+        .groupBy("ts", "unit_name", rejected.alias("rejected"))
         .agg(_first_write())
         .select("unit_name", "ts", "first.*", "rejected.layout", "rejected.cell")
     )
@@ -49,29 +49,39 @@ def first_writes_by_wall_clock(cells: DataFrame) -> DataFrame:
 
 
 def load_audit(extracts: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per valid file, how many of its cells are blank, rejected, new, repeated or revised."""
-    is_number = F.col("value").isNotNull()
-    cells = stage(
-        cells.select(*LINE_ORDER, "unit_name", "ts", "value", is_rejected().alias("rejected"))
-    )
-    firsts = cells.where(is_number).groupBy("unit_name", "ts").agg(_first_write())
-    is_first = F.struct(*LINE_ORDER, "value") == F.col("first")
-    same_value = F.col("value") == F.col("first.value")
-    conditions = {
-        "slots": F.lit(True),
-        "blanks": ~is_number & ~F.col("rejected"),
-        "rejects": F.col("rejected"),
-        "first_writes": is_first,
-        "repeats": same_value & ~is_first,
-        "revisions": ~same_value,
-    }
-    counts = (
-        cells.join(firsts, ["unit_name", "ts"], "left")
+    """Per valid file, how many of its cells are blank, rejected, new, repeated or revised.
+
+    A file's numbers are compared with the first write only where there is more than one write.
+    """
+    key = ["ts", "unit_name"]
+    cells = stage(cells.select(*LINE_ORDER, *key, "value", is_rejected().alias("rejected")))
+    numbers = cells.where(F.col("value").isNotNull())
+    writes = numbers.groupBy(*key).agg(_first_write(), F.count("*").alias("writes"))
+    contested = stage(writes.where(F.col("writes") > 1))
+    later_writes = (
+        numbers.join(contested, key)
+        .where(F.struct(*LINE_ORDER, "value") != F.col("first"))
         .groupBy("file_name")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
+        .agg(
+            F.count_if(F.col("value") == F.col("first.value")).alias("repeats"),
+            F.count_if(F.col("value") != F.col("first.value")).alias("revisions"),
+        )
+    )
+    slots = cells.groupBy("file_name").agg(
+        F.count("*").alias("slots"),
+        F.count("value").alias("numbers"),
+        F.count_if("rejected").alias("rejects"),
+    )
+    blanks = (F.col("slots") - F.col("numbers") - F.col("rejects")).alias("blanks")
+    first_writes = (F.col("numbers") - F.col("repeats") - F.col("revisions")).alias("first_writes")
+    return (
+        extracts.where(is_valid())
+        .select("file_name")
+        .join(slots, "file_name", "left")
+        .join(later_writes, "file_name", "left")
+        .fillna(0)
+        .select("file_name", "slots", blanks, "rejects", first_writes, "repeats", "revisions")
     )
-    valid = extracts.where(is_valid()).select("file_name")
-    return valid.join(counts, "file_name", "left").fillna(0)
 
 
 def is_usable() -> Column:

@@ -41,16 +41,14 @@ def _lanes_per_day(footprint: Footprint, tasks: int) -> list[int]:
     return [math.ceil(size / length) for size in sizes]
 
 
-def with_unique_ids(
-    rows: DataFrame, name: str, keys: list[str], after: Column, footprint: Footprint
-) -> DataFrame:
-    """Give dated rows with distinct ``keys`` distinct ids above ``after``, the same on every retry.
+def with_reading_ids(readings: DataFrame, after: Column, footprint: Footprint) -> DataFrame:
+    """Give dated readings a distinct ``reading_id`` above ``after``, the same on every retry.
 
-    Each day of the ``footprint`` is hashed into as many lanes as its size needs, and lane ``k`` of
-    ``n`` takes the ids ``k``, ``k + n``, and so on. That needs no global order. A lane is sorted
-    by key and about the size of a good file, so the result can be written without a shuffle.
+    The units of each day in the ``footprint`` are hashed into as many lanes as its size needs, and
+    lane ``k`` of ``n`` takes the ids ``k``, ``k + n``, and so on. That needs no global order. A
+    lane is about the size of a good file, so the result can be written without another shuffle.
     """
-    spark = rows.sparkSession
+    spark = readings.sparkSession
     lanes = _lanes_per_day(footprint, shuffle_partitions(spark))
     days = pa.table(
         {
@@ -59,12 +57,12 @@ def with_unique_ids(
             "_last_lane": pa.array(accumulate(lanes), pa.int64()),
         }
     )
-    place = F.row_number().over(Window.partitionBy("ts_date", "_lane").orderBy(*keys))
+    place = F.row_number().over(Window.partitionBy("ts_date", "_lane").orderBy("unit_id", "ts"))
     return (
-        rows.join(F.broadcast(spark.createDataFrame(days)), "ts_date")
-        .withColumn("_lane", F.col("_last_lane") - F.pmod(F.xxhash64(*keys), "_lanes"))
+        readings.join(F.broadcast(spark.createDataFrame(days)), "ts_date")
+        .withColumn("_lane", F.col("_last_lane") - F.pmod(F.xxhash64("unit_id"), "_lanes"))
         .withColumn("_number", (place - 1).cast("long") * sum(lanes) + F.col("_lane"))
-        .select((after + F.col("_number")).alias(name), *rows.columns)
+        .select((after + F.col("_number")).alias("reading_id"), *readings.columns)
     )
 
 

@@ -15,9 +15,9 @@ def dated(rows: DataFrame, ts: ColumnOrName = "ts") -> DataFrame:
     return rows.withColumn("ts_date", utc_date(ts))
 
 
-def clustered(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Lay dated rows out for writing: few files per date, large dates split, sorted by key."""
-    return rows.hint("rebalance", "ts_date").sortWithinPartitions("ts_date", *keys)
+def clustered(rows: DataFrame) -> DataFrame:
+    """Lay dated rows out for writing: few files per date, with large dates split."""
+    return rows.hint("rebalance", "ts_date")
 
 
 @dataclass(frozen=True)

@@ -106,7 +106,7 @@ def daily_energy(production: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     return (
         _valued(production)
         .withColumn("paris_date", F.explode(days))
-        .withColumn("seconds", end - start)
+        .withColumn("seconds", F.greatest(end - start, F.lit(0)))
         .groupBy("unit_id", "paris_date")
         .agg(
             (F.sum("seconds") / times.HOUR).alias("covered_hours"),

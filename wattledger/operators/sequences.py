@@ -105,15 +105,23 @@ def runs(rows: DataFrame, keys: list[str], state: str, measure: str) -> DataFram
 def rows_in_long_runs(rows: DataFrame, keys: list[str], state: str, length: int) -> DataFrame:
     """The rows that lie in a run of at least ``length`` consecutive rows with the same ``state``.
 
-    A run that is too short within its day can only be completed by the ``length`` rows at either
-    end of other days, so only those cross into the second window.
+    ``length`` is at least 2, so a row that differs from both its neighbours is dropped at once. A
+    run that is too short within its day can only be completed by the ``length`` rows at either end
+    of other days, so only those cross into the second window.
     """
     day = Window.partitionBy(*keys, "_day")
     in_day = day.orderBy("ts")
     in_lane = Window.partitionBy(*keys, "_lane").orderBy("ts")
+    marks = {
+        "_new": _starts_anew(state, in_day),
+        "_ends": F.lead(F.struct(state)).over(in_day) != F.struct(state),
+        "_row": F.row_number().over(in_day),
+    }
+    is_alone = F.col("_new") & (F.col("_row") > 1) & F.col("_ends")
     placed = (
         rows.withColumn("_day", slot("ts", DAY))
-        .withColumns({"_new": _starts_anew(state, in_day), "_row": F.row_number().over(in_day)})
+        .withColumns(marks)
+        .where(~is_alone.eqNullSafe(True))
         .withColumn("_piece", _count_so_far("_new", in_day))
         .withColumns({"_rows": F.max("_row").over(day), "_pieces": F.max("_piece").over(day)})
         .withColumn("_length", F.count("*").over(Window.partitionBy(*keys, "_day", "_piece")))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import text, times
-from wattledger.operators.cleaning import merge_unit_series, with_unit_series
+from wattledger.operators.cleaning import merged_cell, signed_lines, with_unit_series
 from wattledger.operators.extracts import FILTERED, RAW, is_valid
 from wattledger.operators.joins import lookup
 from wattledger.operators.register import site
@@ -54,8 +54,9 @@ def filtered_extract_lines(extracts: DataFrame, rules: Rules = DEFAULT_RULES) ->
     headers = with_unit_series(extracts.where(is_valid()), rules).select(
         file_name, _filtered_header(F.col("series.unit_name"))
     )
-    lines = merge_unit_series(extracts, rules).select(
-        file_name, "line_no", _csv_line(F.col("time_text"), F.col("cells.cell"))
+    cells = F.transform("series", lambda unit: merged_cell(unit.start, unit.twins))
+    lines = signed_lines(extracts, rules).select(
+        file_name, "line_no", _csv_line(F.col("time_text"), cells)
     )
     return lines.unionByName(headers, allowMissingColumns=True)
 
@@ -156,28 +157,27 @@ def site_cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
     a whole. Lines of files that ``headers`` does not name are left out.
     """
     is_header = F.col("line").startswith(f"{FILTERED.time_header},")
-    files = (
+    files = materialize(
         lines.where(is_header)
         .join(headers, "file_name")
-        .select("file_name", "location", F.col("line").alias("header"))
+        .select("file_name", "location", text.split_fields("line").alias("names"))
     )
     timed = (
         lines.where(~is_header)
         .withColumn("time_text", F.substring_index("line", ",", 1))
-        .withColumns({"ts": times.parse_time("time_text"), "one": F.lit(1)})
+        .withColumns({"ts": F.col("time_text").try_cast("timestamp"), "one": F.lit(1)})
     )
-    numbered = with_running(timed, ["file_name"], "one", "line_no")
-    cells = F.arrays_zip(text.split_fields("header").alias("name"), F.split("line", ",").alias("raw"))
     return (
-        lookup(numbered, files, "file_name")
-        .select("location", "line_no", "time_text", F.posexplode(cells).alias("col_pos", "cell"))
+        lookup(with_running(timed, ["file_name"], "one", "line_no"), files, "file_name")
+        .withColumn("fields", F.split("line", ","))
+        .select("*", F.posexplode_outer("names").alias("col_pos", "unit_name"))
         .where(F.col("col_pos") > 0)
         .select(
             "location",
             F.col("line_no").cast("int"),
             "col_pos",
             "time_text",
-            F.col("cell.name").alias("unit_name"),
-            text.parse_number("cell.raw").alias("value"),
+            "unit_name",
+            text.parse_number(F.get("fields", F.col("col_pos"))).alias("value"),
         )
     )

@@ -1,9 +1,11 @@
 """Defaults of the named queries, and the scratch store in which they run their jobs."""
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from wattledger.jobs.steps import together
 from wattledger.jobs.storing import import_readings, import_units
 from wattledger.sources.inputs import read_input
 from wattledger.sources.scratch import scratch_folder
@@ -19,6 +21,6 @@ _IMPORTS = {"units": import_units, "production": import_readings}
 def scratch_store(spark: SparkSession, data_dir: str | None = None, *tables: str) -> Store:
     """A new store on the shared scratch space, holding copies of the named input tables."""
     store = Store(spark, scratch_folder(spark, "store"))
-    for name in tables:
-        _IMPORTS[name](store, read_input(spark, data_dir, name))
+    imports = (partial(_IMPORTS[name], store, read_input(spark, data_dir, name)) for name in tables)
+    together(spark, *imports)
     return store

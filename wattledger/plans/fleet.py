@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.jobs.report import Audience, publish_low_changes, write_outbox
+from wattledger.jobs.report import DEFAULT_CHANNEL, publish_low_changes, write_outbox
 from wattledger.operators import fleet, report, status
 from wattledger.plans.common import AS_OF, SPOTLIGHT, scratch_store
 from wattledger.sources.inputs import read_input, read_inputs
@@ -38,7 +38,7 @@ def fleet_report_job(
 ) -> DataFrame:
     """Build the fleet report and publish it once to an outbox."""
     figures = materialize(report.render_report(_state(spark, data_dir), spotlight, as_of))
-    write_outbox(scratch_store(spark), figures, Audience(spotlight).channel)
+    write_outbox(scratch_store(spark), figures, DEFAULT_CHANNEL)
     return figures.select(
         "report_ts",
         "load_factor",

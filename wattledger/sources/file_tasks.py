@@ -10,6 +10,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 
 _URI = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?(?P<path>/.*)?")
@@ -40,19 +41,30 @@ def read_texts(uri: str, names: pa.Array) -> pa.Array:
     return pa.array(texts, pa.string())
 
 
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
+    """Each batch's lines, joined into one piece of text per file."""
+    for batch in batches:
+        runs = pc.run_end_encode(batch["file_name"])
+        by_file = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["line"])
+        texts = pc.binary_join(by_file, pa.scalar("\n", batch["line"].type))
+        yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in texts))
+
+
 def write_lines(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream sorted ``(file_name, line)`` batches into files; yield each file's name.
+    """Stream sorted ``(file_name, line)`` batches into files; yield how many were written.
 
     A file gets its name only when it is complete, so a lost or repeated task does no harm.
     """
     file_system, folder = open_folder(uri)
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    for name, lines in groupby(rows, key=itemgetter(0)):
+    written = 0
+    for name, pieces in groupby(_pieces(batches), key=itemgetter(0)):
         if "/" in name:
             raise ValueError(f"{name!r} is not a plain file name")
         unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
-        with file_system.open_output_stream(unfinished, buffer_size=1 << 16) as stream:
-            for _, line in lines:
-                stream.write(f"{line}\n".encode())
+        with file_system.open_output_stream(unfinished) as stream:
+            for _, text in pieces:
+                stream.write(text)
+                stream.write(b"\n")
         file_system.move(unfinished, f"{folder}/{name}")
-        yield pa.record_batch({"file_name": [name]})
+        written += 1
+    yield pa.record_batch({"files": [written]})

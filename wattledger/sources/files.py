@@ -76,6 +76,7 @@ def write_files(lines: DataFrame, folder: str) -> int:
         lines.repartition("file_name")
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line")
-        .mapInArrow(write, "file_name string")
-        .count()
+        .mapInArrow(write, "files bigint")
+        .agg(F.coalesce(F.sum("files"), F.lit(0)))
+        .first()[0]
     )

@@ -1,4 +1,4 @@
-"""Folder listings through the file systems that Spark itself is configured with."""
+"""Folders and listings on the file systems that Spark itself is configured with."""
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +26,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def move_folder(spark: SparkSession, path: str, target: str) -> None:
+    """Move a folder to a new path, so that all its files appear there at once."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if not file_system.rename(hadoop_path, _resolve(spark, target)[1]):
+        raise OSError(f"Could not move {path} to {target}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, and its folder, unless it exists."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -2,7 +2,6 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from wattledger.sources.inputs import with_finite_doubles
+from wattledger.sources.paths import make_folder, move_folder
 from wattledger.sources.scratch import scratch_folder
 
 _CUT_ACCURACY = 100
@@ -57,6 +57,19 @@ def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) ->
     return with_finite_doubles(spark.readStream.schema(schema).parquet(folder))
 
 
+def _write_ranges(log: DataFrame, order_by: str, count: int, folder: str) -> list[str]:
+    """Write a log as up to ``count`` ranges of about equal size; return their folders in order."""
+    position = F.col(order_by).cast("long")
+    shares = [number / count for number in range(count)]
+    starts = set(log.agg(F.percentile_approx(position, shares, _CUT_ACCURACY)).first()[0] or [])
+    if not starts:
+        log.write.parquet(folder)
+        return [folder]
+    reached = ((position >= start).cast("int") for start in sorted(starts)[1:])
+    log.withColumn("_range", sum(reached, F.lit(0))).write.partitionBy("_range").parquet(folder)
+    return [f"{folder}/_range={number}" for number in range(len(starts))]
+
+
 def replay(
     log: DataFrame,
     order_by: str,
@@ -65,16 +78,14 @@ def replay(
 ) -> None:
     """Play a stored log through a streaming job, in order of an integer or timestamp column.
 
-    The log is cut into ranges of about equal size. Each lands in a watched folder as however many
-    files it needs, and the job is then resumed from its checkpoint, so a range is one batch.
+    Ranges of the log land in a watched folder one after another, each as however many files it
+    needs. After each the job is resumed from its checkpoint, so a range is one batch.
     """
-    spark, position = log.sparkSession, F.col(order_by)
+    spark = log.sparkSession
     folder = scratch_folder(spark, "replay")
     landing, progress = f"{folder}/landing", Progress(f"{folder}/checkpoint")
-    shares = [piece / batches for piece in range(batches)]
-    starts = log.agg(F.percentile_approx(position.cast("long"), shares, _CUT_ACCURACY)).first()[0]
-    cuts = [F.lit(at).cast(log.schema[order_by].dataType) for at in sorted(set(starts or []))[1:]]
-    reached = [F.lit(True), *(position >= cut for cut in cuts), F.lit(False)]
-    for from_start, from_next in pairwise(reached):
-        log.where(from_start & ~from_next).write.mode("append").parquet(landing)
-        start(watch_parquet(spark, landing, log.schema), progress).awaitTermination()
+    make_folder(spark, landing)
+    stream = watch_parquet(spark, f"{landing}/*", log.schema)
+    for number, waiting in enumerate(_write_ranges(log, order_by, batches, f"{folder}/waiting")):
+        move_folder(spark, waiting, f"{landing}/{number}")
+        start(stream, progress).awaitTermination()

@@ -26,7 +26,7 @@ def _count_once(counted: Table, arrivals: DataFrame, footprint: Footprint, tag:
     """Add a batch's readings that ``counted`` lacks and return them, the same ones on a replay."""
     earlier = footprint.same_period(counted.read())
     unseen = first_arrivals(arrivals).drop("seq").join(earlier, READING_KEY, "left_anti")
-    return counted.append(clustered(dated(unseen), READING_KEY), tag)
+    return counted.append(clustered(dated(unseen)), tag)
 
 
 def low_state_stream(store: Store, arrivals: DataFrame, progress: Progress) -> StreamingQuery:
