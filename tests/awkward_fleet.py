@@ -32,6 +32,7 @@ VALUES = [
     None, math.nan, math.inf,
 ]
 STEPS = [1, 59, 120, 121, 900, 3599, 3600, 3600, 3600, 3601, 10800, 10801]
+COUNTRIES = ["FR", "FR", "FR", "FR", "BE", "fr"]
 TYPES = ["Nuclear", "Nuclear", "Nuclear", " NUCLEAR ", "non-nuclear", "Fossil Gas", "", None]
 METRICS = ["Actual Aggregated", "Actual Consumption", " actual CONSUMPTION ", "consumption", None]
 CELLS = [
@@ -87,7 +88,7 @@ def _feed(dice: random.Random) -> list[tuple]:
         name, ts = dice.choice(KNOWN_NAMES + NEW_NAMES), dice.choice(times)
         for _ in range(dice.choice([1, 1, 2, 5])):
             delay = timedelta(seconds=dice.choice([-60, 600, 600, 7200, 7200.5, 300000]))
-            labels = dice.choice(["FR"] * 4 + ["BE", "fr"]), dice.choice(TYPES), dice.choice(METRICS)
+            labels = dice.choice(COUNTRIES), dice.choice(TYPES), dice.choice(METRICS)
             feed += [(name, *labels, ts, dice.choice(VALUES), ts + delay)] * dice.choice([1, 1, 2])
     return feed
 
@@ -161,8 +162,8 @@ def _files(dice: random.Random, suffix: str) -> list[tuple]:
 
 def _low_state_files() -> list[tuple]:
     texts = [
-        '["X 1", "X 1", null, "gone"]', '[\n "\\u00c9TANG 1",\n "Y 1"\n]', '["Y 2", "Y', '["Y 3"] x',
-        '{"name": "Y 4"}', '"Y 4"', "['Y 4']", "[]", "", None,
+        '["X 1", "X 1", null, "gone"]', '[\n "\\u00c9TANG 1",\n "Y 1"\n]', '["Y 2", "Y',
+        '["Y 3"] x', '{"name": "Y 4"}', '"Y 4"', "['Y 4']", "[]", "", None,
     ]
     return [(f"{number}.json", START, text) for number, text in enumerate(texts)]
 

@@ -8,6 +8,7 @@ import pytest
 from tests.awkward_fleet import awkward_tables
 from tests.support import write_inputs
 from wattledger import Store
+from wattledger.operators.joins import BROADCAST_LIMIT_SETTING
 from wattledger.session import build_session
 
 
@@ -18,8 +19,10 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # Tiny inputs end before the optimising compiler has paid for itself.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            # These three cut the fixed cost of a job, which is all the cost on tiny inputs.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -63,3 +66,13 @@ def results(request, spark, datasets):
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
+
+
+@pytest.fixture
+def unbroadcast(spark):
+    """A session in which nothing is small enough to broadcast or to merge into fewer tasks."""
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_SETTING, -1)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session

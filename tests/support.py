@@ -1,9 +1,13 @@
-"""Builders of small tables, and comparisons of results."""
+"""Builders of small tables, comparisons of results, and a way to stop a job halfway."""
 
+import copy
+import io
 import math
 import re
-from collections.abc import Iterable
-from datetime import UTC, datetime
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import redirect_stdout
+from datetime import UTC, date, datetime
 from pathlib import Path
 
 import duckdb
@@ -11,7 +15,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger import Store
 from wattledger.sources.schemas import INPUT_TABLES
+from wattledger.sources.table import SUCCESS_MARKER, Table
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -32,6 +38,28 @@ def at(text: str) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def unit(
+    unit_id: int,
+    name: str,
+    nominal: float | None = 1000.0,
+    installed: date | None = None,
+    location: str | None = None,
+) -> tuple:
+    """A row of the register."""
+    return (unit_id, name, location, "Nuclear", installed, "{}", nominal)
+
+
+def feed_row(
+    name: str,
+    ts: str,
+    value: float | None,
+    metric: str = "Actual Aggregated",
+    country: str = "FR",
+) -> tuple:
+    """A row of the feed for a monitored unit, published at the time that it measures."""
+    return (name, country, "Nuclear", metric, at(ts), value, at(ts))
+
+
 def arrow_table(schema: str, rows: Iterable[tuple]) -> pa.Table:
     """Rows as an Arrow table with a flat Spark schema."""
     fields = [field.split() for field in schema.split(",")]
@@ -72,6 +100,13 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return _tuples(result.select(*columns or "*").toArrow())
 
 
+def plan_of(result: DataFrame) -> str:
+    """The text of a result's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
 def _comparable(table: pa.Table) -> pa.Table:
     """The table with zoneless times, and with doubles last so that they barely affect its order."""
     zoneless = pa.schema(
@@ -102,3 +137,32 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         if not actual[name].equals(expected[name]):
             for index, pair in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
                 assert _agree(name, *pair), (name, pair, expected.slice(index, 1).to_pylist())
+
+
+def for_all(cases: Iterable, check: Callable) -> list:
+    """Run a check on several cases at once, and return its results."""
+    with ThreadPoolExecutor() as pool:
+        return list(pool.map(check, cases))
+
+
+class Stopped(Exception):
+    """Stands for the death of a job."""
+
+
+class _StoppingTable(Table):
+    def _write(self, *arguments) -> DataFrame:
+        super()._write(*arguments)
+        Path(self.writes()[-1].path.removeprefix("file:"), SUCCESS_MARKER).unlink()
+        raise Stopped(self.path)
+
+
+def stopping_at(store: Store, table: str) -> Store:
+    """The same store, but a write to the table stops the job with its files left uncommitted."""
+    broken = copy.copy(store)
+    setattr(broken, table, _StoppingTable(**vars(getattr(store, table))))
+    return broken
+
+
+def contents(store: Store, *tables: str) -> dict[str, list[tuple]]:
+    """The rows of some of a store's tables."""
+    return {table: rows(getattr(store, table).read()) for table in tables}

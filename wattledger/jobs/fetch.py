@@ -26,10 +26,10 @@ def scan_timestamps(archive: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 def write_raw_extract(store: Store, fetched: DataFrame, tag: str | None = None) -> DataFrame:
     """Save fetched rows under their label, in place of an earlier extract with that label.
 
-    An empty fetch has no label, so it neither makes an extract nor replaces one. Returns the
-    saved rows.
+    An empty fetch writes nothing. Returns the rows saved, now or earlier under the same ``tag``.
     """
-    return store.extracts.replace(fetched.select(*EXTRACT_COLUMNS), tag)
+    rows = fetched.select(*EXTRACT_COLUMNS)
+    return store.extracts.read_tagged(tag) if rows.isEmpty() else store.extracts.replace(rows, tag)
 
 
 def fetch_next(
@@ -57,4 +57,5 @@ def fetch_since_stored(
 def fetch_requests(store: Store, requests: DataFrame, feed: DataFrame) -> DataFrame:
     """Save an extract for each request that finds data, and return every request's outcome."""
     rows = fetch_ranges(feed, requests, store.rules).select("request_id", *EXTRACT_COLUMNS)
-    return request_outcomes(requests, store.requested_extracts.replace(rows), store.rules)
+    saved = rows.limit(0) if rows.isEmpty() else store.requested_extracts.replace(rows)
+    return request_outcomes(requests, saved, store.rules)

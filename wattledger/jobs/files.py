@@ -60,7 +60,15 @@ def clean_extracts(store: Store, archive: DataFrame, folder: str) -> DataFrame:
 def export_sites(
     production: DataFrame, units: DataFrame, folder: str, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """Write each site's history into a folder as a filtered extract, and return it read back."""
+    """Write each site's history into a folder as a filtered extract.
+
+    Returns the ``location`` and ``file_name`` of the sites exported.
+    """
     headers = materialize(wide.site_headers(production, units))
     write_files(wide.site_extract_lines(production, headers, rules), folder)
-    return wide.site_cells(read_lines(production.sparkSession, folder), headers)
+    return headers.select("location", "file_name")
+
+
+def read_site_exports(sites: DataFrame, folder: str) -> DataFrame:
+    """The cells of the files that :func:`export_sites` wrote, however large any of them is."""
+    return wide.site_cells(read_lines(sites.sparkSession, folder), sites)

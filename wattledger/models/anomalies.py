@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import times
+from wattledger.functions.power import is_low
 from wattledger.models.hours import with_capacity, with_usual_load
 from wattledger.rules import DEFAULT_RULES, Rules
 
@@ -43,6 +44,7 @@ def _daily_measures(production: DataFrame, units: DataFrame, rules: Rules) -> Da
         .groupBy("unit_id", times.local_date("ts", rules.zone).alias("local_date"))
         .agg(
             F.count("*").cast("int").alias("hours"),
+            F.count_if(is_low("least", "nominal", rules.low_ratio)).cast("int").alias("low_hours"),
             F.avg("value").alias("mean_mw"),
             F.avg(F.col("usual") * F.col("capacity")).alias("usual_mw"),
             F.avg(excess).alias("level"),
@@ -60,7 +62,8 @@ def unusual_days(
 
     The score is the day's greatest departure from the unit's normal, in robust standard
     deviations. From ``UNUSUAL_SCORE`` up the day ``is_unusual``, and ``reason`` names the measure.
-    ``usual_mw`` is what the unit delivers in the same hours when it runs.
+    ``usual_mw`` is what the unit delivers in the same hours when it runs. A day without
+    ``low_hours`` is one that the fixed limit has nothing to say about.
     """
 
     def median(measure: str) -> Column:
@@ -79,6 +82,7 @@ def unusual_days(
             "unit_id",
             "local_date",
             "hours",
+            "low_hours",
             "mean_mw",
             "usual_mw",
             "worst.score",

@@ -57,12 +57,11 @@ def _settle_across_tasks(readings: DataFrame) -> DataFrame:
 
     def select(rows: DataFrame, is_kept: Column, *carry: str) -> DataFrame:
         weight = F.when(is_kept, F.col("count")).otherwise(0)
+        least = F.min(F.when(is_kept, F.col("value")))
         return rows.groupBy("unit_id", *carry).agg(
             F.try_divide(F.sum(weight * F.col("value")), F.sum(weight)).alias("mean"),
             # A band holds a run of the sorted values, which its size and least value identify.
-            F.struct(
-                F.sum(weight).alias("support"), F.min(F.when(is_kept, F.col("value"))).alias("least")
-            ).alias("kept"),
+            F.struct(F.sum(weight).alias("support"), least.alias("least")).alias("kept"),
         )
 
     estimates = materialize(select(histogram, F.lit(True)).toDF("unit_id", "estimate_mw", "before"))
@@ -100,4 +99,5 @@ def estimate_capacity(
         estimates = _settle_in_rows(marked.where(~is_busy)).unionByName(
             _settle_across_tasks(marked.where(is_busy))
         )
-    return units.select("unit_id", "nominal").join(estimates, "unit_id", "left").fillna(0, "support")
+    registered = units.select("unit_id", "nominal")
+    return registered.join(estimates, "unit_id", "left").fillna(0, "support")

@@ -85,10 +85,11 @@ def forecast_output(
 def backtest_forecast(
     production: DataFrame, units: DataFrame, cutoff: datetime, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """A :func:`forecast_output` from a past cutoff, beside the ``actual_mw`` stored for its hours."""
-    day_after = F.col("ts").between(times.instant(cutoff), times.instant(cutoff + timedelta(days=1)))
+    """A :func:`forecast_output` from a past cutoff, beside the ``actual_mw`` that followed."""
+    start, end = times.instant(cutoff), times.instant(cutoff + timedelta(days=1))
+    day_after = production.where(F.col("ts").between(start, end))
     return (
         forecast_output(production, units, cutoff, rules)
-        .join(production.where(day_after), ["unit_id", "ts"], "left")
+        .join(day_after, ["unit_id", "ts"], "left")
         .select("unit_id", "ts", F.col("value").alias("actual_mw"), "forecast_mw")
     )

@@ -26,8 +26,8 @@ def _mean(values: Column, *keys: str) -> Column:
 def with_capacity(hours: DataFrame) -> DataFrame:
     """Add ``capacity``: the ``nominal`` or, failing that, the unit's mean positive ``value``."""
     value, nominal = F.col("value"), F.col("nominal")
-    observed = _mean(F.when(value > 0, value))
-    return hours.withColumn("capacity", F.coalesce(F.when(nominal > 0, nominal), observed, F.lit(1)))
+    rated, observed = F.when(nominal > 0, nominal), _mean(F.when(value > 0, value))
+    return hours.withColumn("capacity", F.coalesce(rated, observed, F.lit(1.0)))
 
 
 def with_usual_load(hours: DataFrame, capacity: str, rules: Rules) -> DataFrame:

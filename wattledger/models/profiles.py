@@ -42,7 +42,10 @@ def _with_groups(profiles: DataFrame, clusters: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("group", F.lit(0))
     vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
-    kmeans = KMeans(k=clusters, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, predictionCol="group")
+    # Unlike the block solver, the row solver copes with fewer distinct profiles than clusters.
+    kmeans = KMeans(
+        k=clusters, maxIter=_MAX_ITERATIONS, tol=_TOLERANCE, solver="row", predictionCol="group"
+    )
     models = [kmeans.setSeed(seed).fit(vectors) for seed in range(_STARTS)]
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
 

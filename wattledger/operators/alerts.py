@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.times import shift_time
-from wattledger.operators.fleet import latest_timestamp
+from wattledger.operators.fleet import is_silent, latest_timestamp
 from wattledger.operators.history import rated_readings
 from wattledger.operators.loading import READING_KEY, first_arrivals
 from wattledger.operators.outages import state_changes
@@ -46,11 +45,10 @@ def next_low_state(readings: DataFrame, state: DataFrame) -> DataFrame:
 
 def silent_units(last_seen: DataFrame, units: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The registered units whose ``last_ts`` lags the fleet's, and by how many seconds."""
-    is_fresh = F.col("last_ts") >= shift_time("latest_ts", -rules.freshness)
     lag = F.unix_seconds("latest_ts") - F.unix_seconds("last_ts")
     return (
         units.join(last_seen, "unit_id", "left")
         .withColumn("latest_ts", latest_timestamp(last_seen, "last_ts"))
-        .where(~is_fresh.eqNullSafe(True))
+        .where(is_silent(rules))
         .select("unit_id", "name", "last_ts", lag.alias("silent_seconds"))
     )

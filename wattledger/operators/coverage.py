@@ -164,7 +164,11 @@ def extend_stretches(
     """
     pieces = (
         new_times.groupBy("unit_id", times.slot("ts", times.seconds(rules.gap)).alias("slot"))
-        .agg(F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count("*").alias("times"))
+        .agg(
+            F.min("ts").alias("start_ts"),
+            F.max("ts").alias("end_ts"),
+            F.count("*").alias("times"),
+        )
         .drop("slot")
     )
     in_order = Window.partitionBy("unit_id").orderBy("start_ts")

@@ -134,7 +134,7 @@ def _blocks(extracts: DataFrame) -> DataFrame:
 
 
 def spread_blocks(extracts: DataFrame) -> DataFrame:
-    """The valid files as blocks of lines, each with its file's ``columns``, spread over all tasks."""
+    """The valid files as blocks of lines with their ``columns``, spread over all tasks."""
     partitions = shuffle_partitions(extracts.sparkSession)
     return _blocks(extracts).repartition(partitions, "file_name", "first_line")
 

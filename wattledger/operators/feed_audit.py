@@ -56,7 +56,7 @@ def revised_readings(feed: DataFrame) -> DataFrame:
 
 
 def hidden_consumption(feed: DataFrame) -> DataFrame:
-    """Per unit, the consumption that is lost because a generation is published for the same time."""
+    """Per unit, the consumption that a generation published for the same time hides."""
     consumed = F.col("consumed")
     hidden = F.col("generation").isNotNull()
     return (

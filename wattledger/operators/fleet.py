@@ -5,6 +5,7 @@
 for recovery. Most operators take a ``status`` from :mod:`wattledger.operators.status`.
 """
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -26,13 +27,20 @@ def is_last_known_low(rules: Rules) -> Column:
     return low.eqNullSafe(True)
 
 
+def is_silent(rules: Rules) -> Column:
+    """Whether a unit's ``last_ts`` is null or lags too far behind the fleet's ``latest_ts``."""
+    seen, cutoff = F.col("last_ts"), times.shift_time("latest_ts", -rules.freshness)
+    if rules.fresh_all_day:
+        seen, cutoff = times.local_date(seen, rules.zone), times.local_date(cutoff, rules.zone)
+    return F.coalesce(seen < cutoff, F.lit(True))
+
+
 def fleet_state(status: DataFrame, units: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per unit that is registered or has readings, judged against the fleet's time.
 
     Adds ``latest_ts``, the ``current_value`` at that time, ``is_low_now`` and ``is_missing``.
     ``status`` is read twice, so pass one that is stored or checkpointed.
     """
-    is_fresh = F.col("last_ts") >= times.shift_time("latest_ts", -rules.freshness)
     is_current = F.col("last_ts") == F.col("latest_ts")
     return (
         units.join(status, "unit_id", "full")
@@ -41,7 +49,7 @@ def fleet_state(status: DataFrame, units: DataFrame, rules: Rules = DEFAULT_RULE
         .withColumns(
             {
                 "is_low_now": is_low("current_value", "nominal", rules.low_ratio).eqNullSafe(True),
-                "is_missing": F.col("name").isNotNull() & ~is_fresh.eqNullSafe(True),
+                "is_missing": F.col("name").isNotNull() & is_silent(rules),
             }
         )
     )
@@ -101,14 +109,10 @@ def days_since_above(state: DataFrame) -> DataFrame:
 def missing_units(state: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The silent units of a :func:`fleet_state`.
 
-    ``missing_by_day`` is the lenient reading of the rule, by which any reading on the cutoff's
-    local date counts as fresh.
+    ``missing_by_day`` tells whether a unit is silent even by the lenient ``fresh_all_day`` rule.
     """
-    cutoff = times.shift_time("latest_ts", -rules.freshness)
-    earlier_day = times.local_date("last_ts", rules.zone) < times.local_date(cutoff, rules.zone)
-    return state.where("is_missing").select(
-        "unit_id", "name", "last_ts", F.coalesce(earlier_day, F.lit(True)).alias("missing_by_day")
-    )
+    by_day = is_silent(replace(rules, fresh_all_day=True)).alias("missing_by_day")
+    return state.where("is_missing").select("unit_id", "name", "last_ts", by_day)
 
 
 def cohorts(rules: Rules) -> dict[str, Column]:

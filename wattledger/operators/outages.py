@@ -132,12 +132,13 @@ def _tripping_units(trips: DataFrame) -> DataFrame:
     it would overlap the same unit's previous one, so a running sum counts no unit twice.
     """
     just_over = TRIP_SPAN + timedelta(seconds=1)
-    start = F.greatest(times.shift_time("ts", -TRIP_SPAN), times.shift_time("previous.ts", just_over))
+    end, previous_end = (times.shift_time(ts, just_over) for ts in ("ts", "previous.ts"))
+    start = F.greatest(times.shift_time("ts", -TRIP_SPAN), previous_end)
 
     def step(at: Column, amount: int) -> Column:
         return F.struct(at.alias("ts"), F.lit(amount).alias("step"))
 
-    steps = F.array(step(start, 1), step(F.col("ts"), 0), step(times.shift_time("ts", just_over), -1))
+    steps = F.array(step(start, 1), step(F.col("ts"), 0), step(end, -1))
     at_sites = with_previous(trips.where(site().isNotNull()), ["unit_id"], [])
     return _units_at_site(at_sites.select("location", F.inline(steps)))
 

@@ -35,11 +35,10 @@ class Footprint:
     def of(cls, batch: DataFrame, ts: ColumnOrName = "ts") -> Self:
         """Measure a batch."""
         second = F.unix_seconds(ts)
-        days = sorted(
-            batch.groupBy(slot(ts, DAY).alias("day"))
-            .agg(F.count("*").alias("rows"), F.min(second).alias("low"), F.max(second).alias("high"))
-            .collect()
+        by_day = batch.groupBy(slot(ts, DAY).alias("day")).agg(
+            F.count("*").alias("rows"), F.min(second).alias("low"), F.max(second).alias("high")
         )
+        days = sorted(by_day.collect())
         bounds = (days[0].low, days[-1].high) if days else (0, 0)
         return cls({day.day: day.rows for day in days}, *bounds)
 
@@ -49,5 +48,5 @@ class Footprint:
 
     def same_period(self, stored: DataFrame) -> DataFrame:
         """As :meth:`same_dates`, and only from the batch's first ``ts`` to its last."""
-        first, last = (F.timestamp_seconds(F.lit(at)) for at in (self.first_second, self.last_second))
-        return self.same_dates(stored).where(F.col("ts").between(first, last))
+        bounds = (F.timestamp_seconds(F.lit(at)) for at in (self.first_second, self.last_second))
+        return self.same_dates(stored).where(F.col("ts").between(*bounds))

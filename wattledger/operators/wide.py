@@ -63,7 +63,8 @@ def filtered_extract_lines(extracts: DataFrame, rules: Rules = DEFAULT_RULES) ->
 
 def _column_positions(headers: DataFrame) -> DataFrame:
     """One row per element of each file's ``columns``, with its ``col_pos`` and the ``width``."""
-    numbered = headers.select("file_name", F.size("columns").alias("width"), F.posexplode("columns"))
+    width = F.size("columns").alias("width")
+    numbered = headers.select("file_name", width, F.posexplode("columns"))
     return numbered.select("file_name", "width", (F.col("pos") + 1).alias("col_pos"), "col.*")
 
 
@@ -145,21 +146,22 @@ def site_extract_lines(
     production: DataFrame, headers: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The text of one filtered extract for each of the :func:`site_headers`."""
-    cells = lookup(production, _column_positions(headers).drop("name"), "unit_id")
+    readings = production.select("unit_id", "ts", "value")
+    cells = lookup(readings, _column_positions(headers).drop("name"), "unit_id")
     header_lines = headers.select("file_name", _filtered_header(F.col("columns.name")))
     return pivot_units(cells, rules).unionByName(header_lines, allowMissingColumns=True)
 
 
-def site_cells(lines: DataFrame, headers: DataFrame) -> DataFrame:
+def site_cells(lines: DataFrame, sites: DataFrame) -> DataFrame:
     """Turn the ``(file_name, line)`` rows of site files back into one row per cell.
 
     The lines of an export are in time order, so they can be numbered without reading any file as
-    a whole. Lines of files that ``headers`` does not name are left out.
+    a whole. Lines of files that ``sites`` does not name are left out.
     """
     is_header = F.col("line").startswith(f"{FILTERED.time_header},")
     files = materialize(
         lines.where(is_header)
-        .join(headers, "file_name")
+        .join(sites, "file_name")
         .select("file_name", "location", text.split_fields("line").alias("names"))
     )
     timed = (

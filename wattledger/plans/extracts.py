@@ -79,4 +79,5 @@ def clean_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_wide_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the history as one wide CSV file per site, and read the files back."""
     production, units = read_inputs(spark, data_dir, "production", "units")
-    return files.export_sites(production, units, scratch_folder(spark, "export"))
+    folder = scratch_folder(spark, "export")
+    return files.read_site_exports(files.export_sites(production, units, folder), folder)

@@ -26,6 +26,7 @@ class Rules:
         lookback: How far a normal download reaches back when there is nothing to resume from.
         resume_margin: How long after the last known time a normal download starts.
         freshness: A unit is silent once it lags the fleet's latest time by more than this.
+        fresh_all_day: Read that limit leniently: any reading on its local date counts as fresh.
         placeholder_date: The installation date of a unit that a load registers.
     """
 
@@ -38,6 +39,7 @@ class Rules:
     lookback: timedelta = timedelta(hours=2)
     resume_margin: timedelta = timedelta(minutes=1)
     freshness: timedelta = timedelta(minutes=2)
+    fresh_all_day: bool = False
     placeholder_date: date = date(2023, 1, 1)
 
 

@@ -8,6 +8,8 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A stream that runs for months would otherwise keep the checkpoints of all its batches.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load generates more classes than the default 100, and a stream needs them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

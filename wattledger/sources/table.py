@@ -83,7 +83,7 @@ class Table:
         """The current rows, or those written after write number ``after``; empty if absent."""
         return self._scan(list(chain(*self._live_partitions(after))))
 
-    def read_tagged(self, tag: str) -> DataFrame:
+    def read_tagged(self, tag: str | None) -> DataFrame:
         """The rows of the write with a tag, even if superseded; empty if there is none."""
         return self._scan(self._tagged_folders(tag))
 

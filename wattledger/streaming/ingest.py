@@ -13,9 +13,6 @@ from wattledger.operators.extracts import RAW
 from wattledger.sources.store import Store
 from wattledger.streaming.batches import Progress, for_each_batch
 
-# Spark would otherwise pass over files modified more than a week before the newest one.
-_ANY_FILE_AGE = "36500d"
-
 
 def ingest_stream(store: Store, files: DataFrame, progress: Progress) -> StreamingQuery:
     """Clean and load a stream of raw extracts. A repeated file or batch adds nothing."""
@@ -29,20 +26,13 @@ def _load_pending(store: Store, folder: str) -> None:
 
 
 def ingest_folder(store: Store, folder: str, progress: Progress) -> StreamingQuery:
-    """Watch a folder for raw extracts as CSV files, and load them.
+    """Watch a folder for raw extracts as CSV files, and load them. Files must land whole.
 
-    Spark's file source does not see empty files or names that start with ``_``, so it only serves
-    as the signal that something has landed. What to load is decided from the folder itself, at the
-    start and on every signal.
+    Spark's file source does not see empty files, names that start with ``_`` or files with an old
+    modification time. So each trigger lists the folder and takes what has no status in the store.
     """
-    _load_pending(store, folder)
-    landed = (
-        store.spark.readStream.format("binaryFile")
-        .schema("path string")
-        .option("maxFileAge", _ANY_FILE_AGE)
-        .load(folder)
-    )
-    return for_each_batch(landed, progress, lambda *_: _load_pending(store, folder))
+    triggers = store.spark.readStream.format("rate").load()
+    return for_each_batch(triggers, progress, lambda *_: _load_pending(store, folder))
 
 
 def report_stream(
