@@ -88,7 +88,7 @@ def test_the_newest_file_goes_by_modification_time_then_by_name(spark, folder):
 
 
 def test_local_times_of_a_long_file_are_placed_across_its_blocks(spark):
-    instants = [at("2024-10-26 23:00") + timedelta(seconds=5 * step) for step in range(2880)]
+    instants = [at("2024-10-26 23:00") + timedelta(seconds=second) for second in range(4 * 3600)]
     lines = [f"{ts.astimezone(PARIS):%Y-%m-%d %H:%M:%S},1" for ts in instants]
     parsed = parse_text(spark, "\n".join(["TIME,X 1", "2024-03-31 02:30:00", *lines]), FILTERED)
     expected = list(enumerate([at("2024-03-31 01:30"), *instants], start=1))

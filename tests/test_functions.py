@@ -1,7 +1,9 @@
 """Column expressions, each on the inputs at its edges."""
 
 import math
+from calendar import monthrange
 from datetime import date, datetime, timedelta
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -50,9 +52,7 @@ def test_any_metric_but_actual_consumption_is_generation(spark):
 @given(st.lists(st.lists(st.text(',"\\ aé$'), min_size=1, max_size=5), min_size=30, max_size=30))
 def test_quoted_fields_split_back_to_what_they_were(spark, records):
     line = F.concat_ws(",", F.transform(F.split("x", ";"), text.quote_field))
-    parts = F.struct(text.split_fields(line).alias("all"), text.first_field(line).alias("first"))
-    results = evaluate(spark, parts, "string", [";".join(fields) for fields in records])
-    assert results == [{"all": fields, "first": fields[0]} for fields in records]
+    assert evaluate(spark, text.split_fields(line), "string", map(";".join, records)) == records
 
 
 def test_a_very_long_quoted_field_is_split_whole(spark):
@@ -61,17 +61,31 @@ def test_a_very_long_quoted_field_is_split_whole(spark):
     assert evaluate(spark, text.split_fields("x"), "string", [line]) == [[field, "b"]]
 
 
-def test_times_with_an_offset(spark):
+def test_times_go_by_their_offset_or_else_by_the_zone(spark):
     cases = {
         "2024-10-27 02:00:00+02:00": at("2024-10-27 00:00"),
         "2024-10-27T02:00:00+01:00": at("2024-10-27 01:00"),
         "2024-10-27T02:00:00.999Z": at("2024-10-27 02:00"),
         "2024-02-29 23:00:00-03:30": at("2024-03-01 02:30"),
+        "2024-10-27 02:00:00": at("2024-10-27 00:00"),
+        "2024-03-31 02:30:00": at("2024-03-31 01:30"),
         "2023-02-29 00:00:00Z": None,
         "2024-10-27 24:00:00Z": None,
         "2024-10-27 02:00:00+0100": None,
     }
-    check(spark, times.parse_time("x"), "string", cases)
+    check(spark, times.parse_time("x", PARIS), "string", cases)
+
+
+def test_the_time_pattern_knows_the_calendar(spark):
+    days = [(year, 2, 29) for year in range(10_000)]
+    days += product((0, 2023, 2024), range(14), range(33))
+    cases = {
+        f"{year:04}-{month:02}-{day:02} 00:00:00": (
+            year > 0 and 1 <= month <= 12 and 1 <= day <= monthrange(year, month)[1]
+        )
+        for year, month, day in days
+    }
+    check(spark, F.col("x").rlike(f"^{times.TIME_PATTERN}$"), "string", cases)
 
 
 def test_both_autumn_hours_are_shown_with_their_own_offset(spark):

@@ -59,7 +59,15 @@ def test_each_file_and_each_line_is_split_once(spark, data_dir, use):
     archive = read_input(spark, data_dir, "raw_extracts")
     plan = plan_of(use(extracts.parse_extracts(archive, extracts.RAW)))
     assert plan.count("split(replace(content#") == 1
-    assert plan.count("split(line#") == 1
+    assert plan.count("split(line#") == plan.count(" AS fields#") == 1
+    assert plan.count("lambdafunction(coalesce(concat(") == plan.count(" AS signed#")
+
+
+def test_a_block_is_not_copied_for_each_of_its_lines(spark, data_dir):
+    archive = read_input(spark, data_dir, "raw_extracts")
+    plan = plan_of(cleaning.clean_cells(extracts.parse_extracts(archive, extracts.RAW)))
+    [per_line] = [step for step in plan.split("\n\n") if " AS signed#" in step]
+    assert "local_clocks#" not in per_line and " lines#" not in per_line
 
 
 def test_gaps_need_only_the_time_column(spark, data_dir):

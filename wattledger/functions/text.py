@@ -23,22 +23,14 @@ def split_lines(content: ColumnOrName) -> Column:
     return F.array_remove(F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n"), "")
 
 
-def _unquote(field: Column) -> Column:
-    return F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
-
-
 def split_fields(line: ColumnOrName) -> Column:
     """The unquoted fields of a CSV line, however many it has."""
     line = as_column(line)
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",{_FIELD}"), 1)
-    return F.when(line.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(line, ","))
-
-
-def first_field(line: ColumnOrName) -> Column:
-    """The first field of a CSV line, unquoted, without splitting the rest."""
-    head = F.substring_index(line, ",", 1)
-    quoted = F.regexp_extract(line, rf"\A{_FIELD}", 1)
-    return F.when(head.contains('"'), _unquote(quoted)).otherwise(head)
+    # No line holds a line feed, so one can keep the fields apart while all are unquoted at once.
+    bare = F.regexp_replace(F.array_join(quoted, "\n"), _QUOTED, "$1")
+    unquoted = F.split(F.replace(bare, F.lit('""'), F.lit('"')), "\n")
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def quote_field(text: ColumnOrName) -> Column:

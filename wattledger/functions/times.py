@@ -15,13 +15,17 @@ HOUR = 3600
 DAY = 24 * HOUR
 DAYS_PER_YEAR = 365.25
 
-_CLOCK_CHANGE = timedelta(hours=1)
-_HOURS_MINUTES = "([01][0-9]|2[0-3]):[0-5][0-9]"
-# Date, space or T, clock time, optional fraction, optional offset.
-_TIME_PATTERN = (
-    r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]"
-    rf"{_HOURS_MINUTES}:[0-5][0-9](\.[0-9]+)?(Z|[+-]{_HOURS_MINUTES})?\z"
+_MONTH_AND_DAY = (
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
 )
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = rf"\d\d{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00"
+_DATE = rf"(?!0000)\d{{4}}-(?:{_MONTH_AND_DAY})|(?:{_LEAP_YEAR})-02-29"
+_HOURS_MINUTES = r"(?:[01]\d|2[0-3]):[0-5]\d"
+# A real date, a space or T, a clock time, an optional fraction and an optional offset.
+TIME_PATTERN = rf"(?:{_DATE})[ T]{_HOURS_MINUTES}:[0-5]\d(?:\.\d++)?(?:Z|[+-]{_HOURS_MINUTES})?"
+
+_CLOCK_CHANGE = timedelta(hours=1)
 _WALL_CLOCK_LENGTH = len("2024-01-01 00:00:00")
 
 
@@ -145,10 +149,8 @@ def extract_label(mode: ColumnOrName, start: ColumnOrName, end: ColumnOrName, zo
 
 
 def wall_clock(text: ColumnOrName) -> Column:
-    """The date and clock time of a text, read as if they were UTC; null if it is not a time."""
-    text = as_column(text)
-    as_utc = F.concat(F.substring(text, 1, _WALL_CLOCK_LENGTH), F.lit("Z"))
-    return F.when(text.rlike(_TIME_PATTERN), as_utc.try_cast("timestamp"))
+    """The date and clock time of a time's text, read as if they were UTC."""
+    return F.concat(F.substring(text, 1, _WALL_CLOCK_LENGTH), F.lit("Z")).try_cast("timestamp")
 
 
 def wall_time_text(text: ColumnOrName) -> Column:
@@ -165,18 +167,18 @@ def written_offset(text: ColumnOrName) -> Column:
     return F.when(text.endswith("Z"), 0).when(sign == "+", size).when(sign == "-", -size)
 
 
-def clock_resolution(wall: ColumnOrName, latest_before: ColumnOrName, zone: str) -> Column:
+def clock_resolution(wall: ColumnOrName, was_reached: Column, zone: str) -> Column:
     """How a :func:`wall_clock` maps to an instant: ``plain``, ``skipped``, ``first`` or ``second``.
 
     A time in the hour that autumn repeats is its second occurrence if the clock has stood still
-    or gone back, that is if ``latest_before``, the greatest earlier wall clock, has reached it.
+    or gone back, that is if it ``was_reached`` by an earlier time in the same series.
     """
     wall = as_column(wall)
     earliest = F.to_utc_timestamp(wall, zone)
     return (
         F.when(F.from_utc_timestamp(earliest, zone) != wall, "skipped")
         .when(F.from_utc_timestamp(shift_time(earliest, _CLOCK_CHANGE), zone) != wall, "plain")
-        .when(as_column(latest_before) >= wall, "second")
+        .when(was_reached, "second")
         .otherwise("first")
     )
 
@@ -193,6 +195,10 @@ def apply_offset(wall: ColumnOrName, offset: ColumnOrName) -> Column:
     return F.timestamp_seconds(F.unix_seconds(wall) - as_column(offset))
 
 
-def parse_time(text: ColumnOrName) -> Column:
-    """The instant of a time's text; null unless it is a time with an offset."""
-    return apply_offset(wall_clock(text), written_offset(text))
+def parse_time(text: ColumnOrName, zone: str) -> Column:
+    """The instant of a text on its own; null if it is not a time.
+
+    Without an offset it is local time, and in the repeated autumn hour the first occurrence.
+    """
+    wall = F.when(as_column(text).rlike(rf"\A{TIME_PATTERN}\z"), wall_clock(text))
+    return F.coalesce(apply_offset(wall, written_offset(text)), F.to_utc_timestamp(wall, zone))

@@ -13,6 +13,7 @@ from wattledger.functions.text import (
     mentions,
     parse_number,
     sign_consumption,
+    split_fields,
 )
 from wattledger.functions.times import iso_separator
 from wattledger.operators.extracts import (
@@ -84,7 +85,8 @@ def signed_lines(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         cell = blank_missing(F.get("fields", column.col_pos))
         return F.coalesce(sign_consumption(cell, column.consumed), F.lit(""))
 
-    return data_lines(with_unit_series(spread_blocks(extracts), rules), rules).select(
+    lines = data_lines(with_unit_series(spread_blocks(extracts), rules), rules)
+    return lines.withColumn("fields", split_fields("line")).select(
         "layout",
         *LINE_ORDER,
         iso_separator("time_text").alias("time_text"),
@@ -99,9 +101,10 @@ def merged_cell(start: Column, twins: Column) -> Column:
 
     This is a choice and not a sum: a generation of zero hides a consumption to its right.
     """
-    present = F.array_remove(F.slice("signed", start + 1, twins), "")
-    # Without a condition, Spark would turn a filter on the cell into a second parse of its line.
-    return F.when(twins > 0, F.get(present, 0))
+    # Besides being a shortcut, the first case keeps Spark from computing ``signed`` anew per cell.
+    leftmost = F.get("signed", start)
+    others = F.array_remove(F.slice("signed", start + 2, twins - 1), "")
+    return F.when(leftmost != "", leftmost).otherwise(F.get(others, 0))
 
 
 def merge_unit_series(lines: DataFrame) -> DataFrame:

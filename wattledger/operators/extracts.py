@@ -1,8 +1,8 @@
 """Parsing of extracts: wide CSV files with a time column and one column per series.
 
 Every file has its own columns, so a header has to travel with its lines. The task that reads a
-file only finds its lines and checks their times. The lines then go out in blocks of bounded size,
-so the work on cells is spread evenly however large one file is.
+file only finds its lines and checks that each starts with a time. The lines then go out in blocks
+of bounded size, so the work on times and cells is spread evenly however large one file is.
 """
 
 from dataclasses import dataclass
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import times
-from wattledger.functions.text import first_field, split_fields, split_lines
+from wattledger.functions.text import split_fields, split_lines
 from wattledger.operators.joins import shuffle_partitions
 from wattledger.rules import DEFAULT_RULES, Rules
 
@@ -33,9 +33,8 @@ FILTERED = Layout("filtered", "_filtered.csv", header_lines=1, time_header="TIME
 FILE_ORDER = ["modified_at", "file_name"]
 LINE_ORDER = [*FILE_ORDER, "line_no"]
 
-_CELLS_PER_BLOCK = 65_536
+_CELLS_PER_BLOCK = 8192
 _FEWEST_BLOCK_LINES = 8
-_MOST_BLOCK_LINES = 128
 
 
 def is_valid() -> Column:
@@ -43,6 +42,21 @@ def is_valid() -> Column:
     return F.col("status") == "ok"
 
 
+def _starts_with_time(line: Column) -> Column:
+    """Whether a line's first field, quoted or not, is a time."""
+    return line.rlike(rf'\A("?){times.TIME_PATTERN}\1(?:,|\z)')
+
+
+def _time_text(line: Column | str) -> Column:
+    """The time at the start of a valid line, unquoted."""
+    return F.btrim(F.substring_index(line, ",", 1), F.lit('"'))
+
+
+def _local_clock(line: Column) -> Column:
+    """A valid line's clock time as text that sorts; empty if it has an offset."""
+    return times.iso_separator(F.regexp_extract(line, r'\A"?(.{19})[.\d]*+"?(?:,|\z)', 1))
+
+
 def _header_columns() -> Column:
     """A struct for each column of the split ``header`` that has a unit name."""
     names, types, metrics = (
@@ -60,8 +74,7 @@ def parse_extracts(files: DataFrame, layout: Layout) -> DataFrame:
     """Split each of ``files`` into its header ``columns`` and data ``lines``, with a ``status``.
 
     The status is the first that applies of ``ignored`` (another suffix), ``empty``, ``bad_header``,
-    ``bad_time`` (some line does not start with a time) and ``ok``. Only ``ok`` files have columns.
-    ``clocks`` and ``offsets`` hold the two parts of each line's time.
+    ``bad_time`` (some line is not ``timed``) and ``ok``. Only ``ok`` files have columns.
     """
     has_suffix = F.col("file_name").endswith(layout.suffix)
     has_header = F.size("header") == layout.header_lines
@@ -71,35 +84,35 @@ def parse_extracts(files: DataFrame, layout: Layout) -> DataFrame:
         F.when(~has_suffix, "ignored")
         .when(F.get("header", 0).isNull(), "empty")
         .when(~has_header, "bad_header")
-        .when(F.exists("clocks", F.isnull), "bad_time")
+        .when(F.array_contains("timed", False), "bad_time")
         .otherwise("ok")
     )
+    lines = F.slice("text", layout.header_lines + 1, F.array_size("text"))
     return (
         files.select(*FILE_ORDER, F.when(has_suffix, split_lines("content")).alias("text"))
         .select(
             *FILE_ORDER,
             F.lit(layout.name).alias("layout"),
             F.transform(F.slice("text", 1, layout.header_lines), split_fields).alias("header"),
-            F.slice("text", layout.header_lines + 1, F.array_size("text")).alias("lines"),
+            lines.alias("lines"),
+            F.transform(lines, _starts_with_time).alias("timed"),
         )
-        .withColumn("stamps", F.transform("lines", first_field))
-        .withColumn("clocks", F.transform("stamps", times.wall_clock))
-        .withColumns({"offsets": F.transform("stamps", times.written_offset), "status": status})
+        .withColumn("status", status)
         .withColumn("columns", F.when(is_valid(), _header_columns()))
-        .drop("header", "stamps")
+        .drop("header")
     )
 
 
 def file_statuses(extracts: DataFrame) -> DataFrame:
     """Each parsed file's status, with its line counts if it got as far as its data lines."""
-    is_bad = F.when(F.col("status").isin("ok", "bad_time"), F.transform("clocks", F.isnull))
-    return extracts.withColumn("is_bad", is_bad).select(
+    timed = F.when(F.col("status").isin("ok", "bad_time"), F.col("timed"))
+    return extracts.select(
         "layout",
         "file_name",
         "status",
-        F.array_size("is_bad").cast("long").alias("data_lines"),
-        F.array_size(F.array_remove("is_bad", False)).cast("long").alias("bad_times"),
-        F.nullif(F.array_position("is_bad", True), F.lit(0)).cast("int").alias("first_bad_line"),
+        F.array_size(timed).cast("long").alias("data_lines"),
+        F.array_size(F.array_remove(timed, True)).cast("long").alias("bad_times"),
+        F.nullifzero(F.array_position(timed, False)).cast("int").alias("first_bad_line"),
         "modified_at",
     )
 
@@ -111,24 +124,23 @@ def _blocks(extracts: DataFrame) -> DataFrame:
     so each block is handed that of the blocks before it.
     """
     fitting = (_CELLS_PER_BLOCK / (F.array_size("columns") + 1)).cast("int")
-    step = F.greatest(F.least(fitting, F.lit(_MOST_BLOCK_LINES)), F.lit(_FEWEST_BLOCK_LINES))
-    local_clocks = F.zip_with("clocks", "offsets", lambda clock, by: F.when(F.isnull(by), clock))
     starts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), "step")
 
-    def cut(column: str, start: Column) -> Column:
-        return F.slice(column, start, "step").alias(column)
+    def peak_of_previous(start: Column) -> Column:
+        previous = F.slice("lines", start - F.col("step"), "step")
+        return F.when(start > 1, F.array_max(F.transform(previous, _local_clock)))
 
     def block(start: Column, index: Column) -> Column:
         return F.struct(
             start.alias("first_line"),
-            F.array_max(F.slice("peaks", 1, index)).alias("peak_before"),
-            *(cut(column, start) for column in ("lines", "clocks", "offsets", "local_clocks")),
+            F.slice("lines", start, "step").alias("lines"),
+            F.array_max(F.slice("peaks", 1, index + 1)).alias("peak_before"),
         )
 
     return (
-        extracts.withColumns({"step": step, "local_clocks": local_clocks})
+        extracts.withColumn("step", F.greatest(fitting, F.lit(_FEWEST_BLOCK_LINES)))
         .withColumn("starts", F.when(is_valid(), starts))
-        .withColumn("peaks", F.transform("starts", lambda at: F.array_max(cut("local_clocks", at))))
+        .withColumn("peaks", F.transform("starts", peak_of_previous))
         .select("layout", *FILE_ORDER, "columns", F.inline(F.transform("starts", block)))
     )
 
@@ -140,26 +152,30 @@ def spread_blocks(extracts: DataFrame) -> DataFrame:
 
 
 def data_lines(blocks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per line of some blocks, adding ``line_no``, ``time_text``, ``ts`` and ``fields``.
+    """One row per ``line`` of some blocks, adding its ``line_no``, ``time_text`` and ``ts``.
 
     ``resolution`` tells how a time without an offset was placed, and is null for other times.
     """
     index, zone = F.col("index"), rules.zone
-    clock, offset = F.get("clocks", index), F.get("offsets", index)
     latest_before = F.greatest("peak_before", F.array_max(F.slice("local_clocks", 1, index)))
-    resolution = F.when(F.isnull(offset), times.clock_resolution(clock, latest_before, zone))
-    ts = F.coalesce(times.apply_offset(clock, offset), times.localize(clock, "resolution", zone))
-    parts = {"time_text": first_field("line"), "ts": ts, "fields": split_fields("line")}
+    was_reached = latest_before >= F.get("local_clocks", index)
+    resolution = F.when(F.isnull("offset"), times.clock_resolution("clock", was_reached, zone))
+    by_offset = F.when(F.isnull("resolution"), times.apply_offset("clock", "offset"))
+    parts = {"clock": times.wall_clock("time_text"), "offset": times.written_offset("time_text")}
     return (
-        blocks.select("*", F.posexplode("lines").alias("index", "line"))
-        .withColumns({"line_no": F.col("first_line") + index, "resolution": resolution})
+        blocks.withColumn("local_clocks", F.transform("lines", _local_clock))
+        .select("*", F.posexplode("lines").alias("index", "line"))
+        .withColumns({"line_no": F.col("first_line") + index, "time_text": _time_text("line")})
         .withColumns(parts)
+        .withColumn("resolution", resolution)
+        .withColumn("ts", by_offset.otherwise(times.localize("clock", "resolution", zone)))
     )
 
 
 def line_times(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Only the times of the valid files' :func:`data_lines`, for which no shuffle is needed."""
-    lines = data_lines(_blocks(extracts), rules)
+    """Only the times of the valid files' :func:`data_lines`; the cells are never shuffled."""
+    bare = extracts.withColumns({"lines": F.transform("lines", _time_text), "columns": F.array()})
+    lines = data_lines(spread_blocks(bare), rules)
     return lines.select("layout", *LINE_ORDER, "time_text", "resolution", "ts")
 
 
@@ -177,7 +193,9 @@ def extract_cells(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFram
         "raw": F.get("fields", F.col("col_pos")),
     }
     return (
-        per_unit_entry(data_lines(spread_blocks(extracts), rules), "columns")
+        data_lines(spread_blocks(extracts), rules)
+        .withColumn("fields", split_fields("line"))
+        .transform(per_unit_entry, "columns")
         .withColumns({name: F.when(text != "", text) for name, text in texts.items()})
         .select("file_name", "line_no", "col_pos", "time_text", "ts", "unit_name", *texts)
     )
@@ -187,7 +205,7 @@ def naive_times(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The data lines whose time has no offset, with the instant given to each and why."""
     return (
         line_times(extracts, rules)
-        .where(F.col("resolution").isNotNull())
+        .where(times.written_offset("time_text").isNull())
         .withColumn("wall_time", times.wall_time_text("time_text"))
         .select("layout", "file_name", "line_no", "wall_time", "resolution", "ts")
     )

@@ -7,7 +7,7 @@ from wattledger.functions.times import HOUR, slot
 from wattledger.sources.scratch import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.wattledger.broadcastLimitBytes"
-_DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
+_DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
 _HOT_KEY_SHARE = 0.001
 _SLOTS_PER_RANGE = 8

@@ -78,5 +78,6 @@ def coverage_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_lateness_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, how much the source publishes for each country and how late it is."""
     store, feed = scratch_store(spark), read_input(spark, data_dir, "feed")
-    replay(feed, "published_at", partial(monitors.feed_lateness_stream, store))
+    timings = feed.select("country", "ts", "value", "published_at")
+    replay(timings, "published_at", partial(monitors.feed_lateness_stream, store))
     return store.feed_lateness.read()
