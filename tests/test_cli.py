@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import at, feed_row, unit, write_inputs
+from tests.support import at, feed_row, rows, unit, write_inputs
 from wattledger import cli
 
 NOW = ("--as-of", "2024-01-01T12:50Z")
@@ -64,6 +64,12 @@ def test_an_imported_store_is_advanced_repaired_and_exported(run, store, data_di
     ]
 
 
+def test_a_monitor_takes_what_has_landed(run, store, data_dir, tmp_path):
+    stream = ("--landing", f"{data_dir}/feed*", "--checkpoint", f"{tmp_path}/saved")
+    run("monitor", "--store", store.root, "--table", "feed_lateness", *stream)
+    assert rows(store.feed_lateness.read(), "row_count") == [(1,), (2,)]
+
+
 def test_named_queries_are_listed_and_run(run, spark, data_dir, tmp_path):
     assert "fleet_summary: What the fleet produces now" in run("queries")
     assert "A 1" in run("query", "fleet_snapshot", "--data", data_dir)

@@ -9,7 +9,7 @@ from tests.support import assert_same_table, at, for_all, frame, plan_of, run_sq
 from tests.test_queries_against_sql import STATEMENTS
 from wattledger.jobs.storing import import_readings
 from wattledger.operators import cleaning, extracts, loading, wide
-from wattledger.operators.fetching import fetch_generation
+from wattledger.operators.fetching import fetch_generation, fetch_window
 from wattledger.operators.partitions import Footprint
 from wattledger.plans import downloads, feed, fleet, history, loads
 from wattledger.plans.extracts import export_wide_extracts
@@ -74,10 +74,11 @@ def test_gaps_need_only_the_time_column(spark, data_dir):
     assert "ReadSchema: struct<ts:timestamp>" in plan_of(downloads.timeline_gaps(spark, data_dir))
 
 
-def test_a_download_pushes_its_country_and_range_into_the_scan(spark, data_dir):
+@pytest.mark.parametrize("fetch", [fetch_window, fetch_generation])
+def test_a_download_pushes_its_country_and_range_into_the_scan(spark, data_dir, fetch):
     window = [("NORM", at("2024-11-01"), at("2024-11-02"))]
     windows = frame(spark, "fetch_mode string, start_ts timestamp, end_ts timestamp", window)
-    plan = plan_of(fetch_generation(read_input(spark, data_dir, "feed"), windows))
+    plan = plan_of(fetch(read_input(spark, data_dir, "feed"), windows))
     [pushed] = re.findall("PushedFilters: .*", plan)
     for condition in ("EqualTo(country,FR)", "GreaterThanOrEqual(ts,", "LessThanOrEqual(ts,"):
         assert condition in pushed

@@ -1,6 +1,7 @@
 """The command line: one command for each job, and ``query`` for the named queries."""
 
 import argparse
+import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -17,11 +18,21 @@ from wattledger.sources import schemas
 from wattledger.sources.files import read_folder
 from wattledger.sources.inputs import read_parquet
 from wattledger.sources.store import Store
-from wattledger.streaming.batches import Progress
+from wattledger.streaming import monitors
+from wattledger.streaming.batches import Progress, watch_parquet
 from wattledger.streaming.ingest import ingest_folder
 
 Arguments = argparse.Namespace
 
+# Each live table, the job that keeps it, and the schema of the rows that it is kept from.
+_MONITORS = {
+    "low_alerts": (monitors.low_state_stream, schemas.ARRIVALS),
+    "silent_units": (monitors.silent_units_stream, schemas.ARRIVALS),
+    "hourly_output": (monitors.hourly_output_stream, schemas.ARRIVALS),
+    "stretches": (monitors.coverage_stream, schemas.ARRIVALS),
+    "feed_lateness": (monitors.feed_lateness_stream, schemas.FEED),
+}
+
 
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
@@ -94,6 +105,13 @@ def _ingest(store: Store, args: Arguments) -> None:
     ingest_folder(store, args.folder, Progress(args.checkpoint, args.every)).awaitTermination()
 
 
+def _monitor(store: Store, args: Arguments) -> None:
+    """Keep a live table from the Parquet files of arrivals or feed rows that land in a folder."""
+    job, schema = _MONITORS[args.table]
+    landed = watch_parquet(store.spark, args.landing, schema)
+    job(store, landed, Progress(args.checkpoint, args.every)).awaitTermination()
+
+
 def _update_units(store: Store, args: Arguments) -> None:
     """Apply hand-kept nominals, sites and dates to the register."""
     updates = read_parquet(store.spark, args.updates, schemas.UNIT_UPDATES)
@@ -125,11 +143,12 @@ _JOBS: dict[str, tuple[Callable[[Store, Arguments], None], list[str]]] = {
     "cycle": (_cycle, ["--feed", "--spotlight", "--channel", "--as-of"]),
     "backfill": (_backfill, ["--feed"]),
     "ingest": (_ingest, ["--folder", "--checkpoint", "--every"]),
+    "monitor": (_monitor, ["--table", "--landing", "--checkpoint", "--every"]),
     "update-units": (_update_units, ["--updates", "--as-of"]),
     "export": (_export, ["--folder"]),
     "compact": (_compact, []),
 }
-_RULE_OPTIONS = ["--country", "--zone", "--production-type", "--low-ratio"]
+_RULE_OPTIONS = ["--country", "--zone", "--production-type", "--low-ratio", "--fresh-all-day"]
 
 
 def _options() -> dict[str, dict]:
@@ -143,6 +162,8 @@ def _options() -> dict[str, dict]:
         "--feed": required("the Parquet table that the upstream source publishes into"),
         "--updates": required("a Parquet table of changes to the register"),
         "--folder": required("a folder of CSV extracts"),
+        "--landing": required("a folder in which Parquet files land"),
+        "--table": {"required": True, "choices": list(_MONITORS)},
         "--checkpoint": required("where the stream saves its progress"),
         "--spotlight": required("the unit whose output gets a line of its own"),
         "--data": required("a folder of input tables"),
@@ -157,6 +178,7 @@ def _options() -> dict[str, dict]:
         "--zone": {"default": DEFAULT_RULES.zone},
         "--production-type": {"default": DEFAULT_RULES.production_type},
         "--low-ratio": {"type": float, "default": DEFAULT_RULES.low_ratio},
+        "--fresh-all-day": {"action": "store_true", "help": "a unit seen that day is not silent"},
         "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE"},
     }
 
@@ -179,6 +201,11 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _rules(args: Arguments) -> Rules:
+    names = (option.removeprefix("--").replace("-", "_") for option in _RULE_OPTIONS)
+    return Rules(**{name: getattr(args, name) for name in names})
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. A failure ends the process with a status other than 0."""
     args = _parser().parse_args(argv)
@@ -186,10 +213,12 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name}: {query.__doc__}")
         return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     spark = build_session(dict(setting.split("=", 1) for setting in args.conf))
     if args.command in _JOBS:
-        rules = Rules(args.country, args.zone, args.production_type, args.low_ratio)
-        _JOBS[args.command][0](Store(spark, args.store, rules), args)
+        job, _ = _JOBS[args.command]
+        job(Store(spark, args.store, _rules(args)), args)
     elif args.out:
         named_queries()[args.name](spark, args.data).write.parquet(args.out)
     else:

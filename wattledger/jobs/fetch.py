@@ -10,8 +10,8 @@ from wattledger.operators.coverage import next_window
 from wattledger.operators.extracts import RAW, line_times, only_latest_file, parse_extracts
 from wattledger.operators.fetching import (
     EXTRACT_COLUMNS,
-    fetch_generation,
     fetch_ranges,
+    fetch_window,
     request_outcomes,
 )
 from wattledger.rules import DEFAULT_RULES, NORMAL, Rules
@@ -42,7 +42,7 @@ def fetch_next(
     """
     files = only_latest_file(archive, RAW) if mode == NORMAL else archive
     window = next_window(scan_timestamps(files, store.rules), mode, as_of, store.rules)
-    return write_raw_extract(store, fetch_generation(feed, window, store.rules))
+    return write_raw_extract(store, fetch_window(feed, window, store.rules))
 
 
 def fetch_since_stored(
@@ -51,7 +51,7 @@ def fetch_since_stored(
     """Download from the store's latest reading up to ``as_of``, and return the rows."""
     timeline = current_status(store).select(F.col("last_ts").alias("ts"))
     window = next_window(timeline, NORMAL, as_of, store.rules)
-    return write_raw_extract(store, fetch_generation(feed, window, store.rules), tag)
+    return write_raw_extract(store, fetch_window(feed, window, store.rules), tag)
 
 
 def fetch_requests(store: Store, requests: DataFrame, feed: DataFrame) -> DataFrame:

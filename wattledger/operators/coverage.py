@@ -87,10 +87,11 @@ def timeline_gaps(rows: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def unit_gaps(rows: DataFrame, key: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each unit's gaps; one is ``source_wide`` if no other unit has a row inside it either."""
+    # Only a few gaps per day can be shared by all units.
     shared = find_gaps(rows, [], rules).select("gap_start", F.col("gap_end").alias("shared_end"))
     return (
         find_gaps(rows, [key], rules)
-        .join(shared, "gap_start", "left")
+        .join(F.broadcast(shared), "gap_start", "left")
         .withColumn("source_wide", F.col("shared_end").eqNullSafe(F.col("gap_end")))
         .select(key, "gap_start", "gap_end", "gap_seconds", "source_wide")
     )

@@ -40,6 +40,15 @@ def fetch_generation(
     return fetch_ranges(national, windows.withColumn("country", F.lit(rules.country)), rules)
 
 
+def fetch_window(feed: DataFrame, window: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """As :func:`fetch_generation` for at most one window, which needs a filter but no join."""
+    wanted = window.select(window_label(rules), F.unix_micros("start_ts"), F.unix_micros("end_ts"))
+    label, *micros = wanted.first() or (None, None, None)
+    bounds = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in micros)
+    rows = feed.where((F.col("country") == rules.country) & F.col("ts").between(*bounds))
+    return rows.withColumn("label", F.lit(label).cast("string"))
+
+
 def request_outcomes(
     requests: DataFrame, fetched: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

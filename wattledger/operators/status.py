@@ -71,7 +71,7 @@ def registered_status(status: DataFrame, units: DataFrame) -> DataFrame:
 
 def latest_unit_value(production: DataFrame, units: DataFrame, name: str) -> DataFrame:
     """One row: a named unit's latest reading, with nulls if it is unknown or was never seen."""
-    unit_id = units.where(F.col("name") == name).select("unit_id").scalar()
+    unit_id = units.where(F.col("name") == name).agg(F.min("unit_id")).scalar()
     return production.where(F.col("unit_id") == unit_id).agg(
         F.lit(name).alias("name"),
         F.max("ts").alias("last_ts"),

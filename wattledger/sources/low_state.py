@@ -1,4 +1,4 @@
-"""The saved set of low units: JSON files that each hold an array of names."""
+"""The saved set of low units: files that each hold a JSON array of names."""
 
 import math
 
@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.json_text import parse_complete
-from wattledger.sources.files import read_folder, write_files
-from wattledger.sources.paths import touch
-from wattledger.sources.table import REPLACE, SUCCESS_MARKER, finished_writes, next_write_path
+from wattledger.sources.files import read_folder
+from wattledger.sources.table import MARK_SUCCESS, REPLACE, finished_writes, next_write_path
 
 _NAMES_PER_FILE = 10_000
 
@@ -20,24 +19,21 @@ def names_in_files(files: DataFrame) -> DataFrame:
 
 
 def low_state_version(spark: SparkSession, folder: str) -> int:
-    """How many times the state in a folder has been saved."""
-    return len(finished_writes(spark, folder))
+    """The number under which the state in a folder was last saved, 0 if never."""
+    return max((write.number for write in finished_writes(spark, folder)), default=0)
 
 
 def read_low_state(spark: SparkSession, folder: str) -> DataFrame:
     """The names last saved or, before the first save, those in any files put into the folder."""
-    saved = finished_writes(spark, folder)
-    return names_in_files(read_folder(spark, saved[-1].path if saved else folder))
+    if saved := finished_writes(spark, folder):
+        return names_in_files(spark.read.text(saved[-1].path).toDF("content"))
+    return names_in_files(read_folder(spark, folder))
 
 
 def write_low_state(names: DataFrame, folder: str) -> None:
     """Save a set of names. It takes the place of the last one only when all its files exist."""
-    spark = names.sparkSession
     parts = max(1, math.ceil(names.count() / _NAMES_PER_FILE))
-    file_name = F.format_string("low_units_%d.json", F.pmod(F.xxhash64("name"), F.lit(parts)))
-    arrays = names.groupBy(file_name.alias("file_name")).agg(
-        F.lit(1).alias("line_no"), F.to_json(F.sort_array(F.collect_list("name"))).alias("line")
-    )
-    version = next_write_path(spark, folder, REPLACE)
-    write_files(arrays, version)
-    touch(spark, f"{version}/{SUCCESS_MARKER}")
+    content = F.to_json(F.sort_array(F.collect_list("name"))).alias("content")
+    arrays = names.groupBy(F.pmod(F.xxhash64("name"), F.lit(parts))).agg(content)
+    writer = arrays.select("content").write.options(**MARK_SUCCESS, maxRecordsPerFile=1)
+    writer.text(next_write_path(names.sparkSession, folder, REPLACE))

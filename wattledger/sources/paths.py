@@ -31,9 +31,3 @@ def move_folder(spark: SparkSession, path: str, target: str) -> None:
     file_system, hadoop_path = _resolve(spark, path)
     if not file_system.rename(hadoop_path, _resolve(spark, target)[1]):
         raise OSError(f"Could not move {path} to {target}")
-
-
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty file, and its folder, unless it exists."""
-    file_system, hadoop_path = _resolve(spark, path)
-    file_system.createNewFile(hadoop_path)

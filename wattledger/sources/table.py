@@ -6,6 +6,7 @@ has left its ``_SUCCESS`` marker there. Nothing is deleted, and a DataFrame that
 not affected by later writes. A table has one writer at a time.
 """
 
+import logging
 import re
 from dataclasses import dataclass
 from functools import reduce
@@ -22,7 +23,9 @@ from wattledger.sources.paths import matching_paths
 APPEND = "append"
 REPLACE = "replace"
 SUCCESS_MARKER = "_SUCCESS"
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_LOG = logging.getLogger(__name__)
 _WRITE_FOLDER = re.compile(rf".*/write=(\d+)-({APPEND}|{REPLACE})-?([\w.-]*)")
 
 
@@ -141,10 +144,11 @@ class Table:
 
     def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
         if earlier := self._tagged_folders(tag):
+            _LOG.info("%s already has the write %s", self.path, tag)
             return self._scan(earlier, rows.schema)
         folder = next_write_path(self.spark, self.path, kind, tag)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.partitionBy(*self.partition_by).parquet(folder)
+        rows.write.options(**MARK_SUCCESS).partitionBy(*self.partition_by).parquet(folder)
+        _LOG.info("Wrote %s", folder)
         return self._scan([folder], rows.schema)
 
     def _scan(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
