@@ -97,7 +97,8 @@ def _cycle(store: Store, args: Arguments) -> None:
 
 def _backfill(store: Store, args: Arguments) -> None:
     """Fill every fleet-wide hole in the store that the feed has data for."""
-    _show_loaded(backfill.fill_all_holes(store, _feed(store, args)))
+    job = backfill.backfill_store if args.once else backfill.fill_all_holes
+    _show_loaded(job(store, _feed(store, args)))
 
 
 def _ingest(store: Store, args: Arguments) -> None:
@@ -141,7 +142,7 @@ _JOBS: dict[str, tuple[Callable[[Store, Arguments], None], list[str]]] = {
     "report": (_report, ["--spotlight", "--channel", "--as-of"]),
     "changes": (_changes, []),
     "cycle": (_cycle, ["--feed", "--spotlight", "--channel", "--as-of"]),
-    "backfill": (_backfill, ["--feed"]),
+    "backfill": (_backfill, ["--feed", "--once"]),
     "ingest": (_ingest, ["--folder", "--checkpoint", "--every"]),
     "monitor": (_monitor, ["--table", "--landing", "--checkpoint", "--every"]),
     "update-units": (_update_units, ["--updates", "--as-of"]),
@@ -171,6 +172,7 @@ def _options() -> dict[str, dict]:
         "--mode": {"choices": [HISTORY, NORMAL], "default": NORMAL},
         "--files": {"choices": ["pending", "newest", "all"], "default": "pending"},
         "--raw": {"action": "store_true", "help": "load raw extracts, not filtered ones"},
+        "--once": {"action": "store_true", "help": "one window per hole, even if tried before"},
         "--channel": {"default": report.DEFAULT_CHANNEL},
         "--every": {"help": "an interval like '1 hour'; without it, take what is there and stop"},
         "--as-of": {"type": _instant, "default": datetime.now(UTC), "help": "by default, now"},

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import times
-from wattledger.functions.power import FULL_POWER_RATIO
+from wattledger.functions.power import FULL_POWER_RATIO, is_low
 from wattledger.operators.history import rated_readings
 from wattledger.operators.register import site
 from wattledger.operators.sequences import runs, with_previous, with_running
@@ -71,10 +71,9 @@ def lost_energy_ranking(
         production.where(F.col("value").isNotNull())
         .groupBy("unit_id", times.hour_start("ts").alias("hour_ts"))
         .agg(F.min_by("value", "ts").alias("value"))
-        .withColumnRenamed("hour_ts", "ts")
-        .transform(rated_readings, units, rules=rules)
-        .where("is_low")
-        .groupBy(times.week_start("ts").alias("week_start"), "unit_id")
+        .join(units.where(F.col("nominal") > 0), "unit_id")
+        .where(is_low("value", "nominal", rules.low_ratio))
+        .groupBy(times.week_start("hour_ts").alias("week_start"), "unit_id", "name")
         .agg(
             F.count("*").alias("low_hours"),
             F.round(F.sum(F.col("nominal") - F.col("value")), 3).alias("lost_mwh"),
@@ -85,7 +84,6 @@ def lost_energy_ranking(
     return (
         losses.withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
-        .join(units, "unit_id")
         .select("week_start", "place", "unit_id", "name", "low_hours", "lost_mwh")
     )
 
