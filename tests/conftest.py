@@ -12,6 +12,11 @@ from wattledger.operators.joins import BROADCAST_LIMIT_SETTING
 from wattledger.session import build_session
 
 
+def pytest_collection_modifyitems(items):
+    """Tests that wait for the ``results`` fixture go last, by when most results are there."""
+    items.sort(key=lambda test: "query" in test.fixturenames)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -45,20 +50,19 @@ def datasets(tmp_path_factory) -> dict[str, str]:
     }
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture(scope="session", autouse=True)
 def results(request, spark, datasets):
-    """A future Arrow table for each ``(query, dataset)`` among a module's selected tests.
+    """A future Arrow table for each ``(query, dataset)`` among the selected tests.
 
-    Small queries spend their time being planned, so running several at once saves minutes.
+    Small queries spend their time being planned, so running them beside other tests saves minutes.
     """
-    tests = [test for test in request.session.items if test.module is request.module]
-    cases = [test.callspec.params for test in tests if "results" in test.fixturenames]
+    cases = [test.callspec.params for test in request.session.items if "query" in test.fixturenames]
+    keys = dict.fromkeys((case["query"], case["dataset"]) for case in cases)
 
     def run(query, dataset):
         return query(spark, datasets[dataset]).toArrow()
 
-    pool = ThreadPoolExecutor(max_workers=6)
-    keys = [(case["query"], case["dataset"]) for case in cases]
+    pool = ThreadPoolExecutor(max_workers=4)
     yield {key: pool.submit(run, *key) for key in keys}
     pool.shutdown(cancel_futures=True)
 

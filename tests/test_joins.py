@@ -9,6 +9,7 @@ from tests.support import at, frame, plan_of, rows
 from wattledger.operators.joins import lookup, range_join
 from wattledger.operators.numbering import with_consecutive_ids, with_reading_ids
 from wattledger.operators.partitions import Footprint, dated
+from wattledger.operators.sequences import with_previous, with_running
 
 FACTS = 30_000
 
@@ -17,7 +18,7 @@ def skewed_join(session, how):
     """A third of the facts have key 0, some have none, and only even keys are in the dimension."""
     number = F.col("id")
     key = F.when(number % 3 == 0, 0).when(number % 100 > 0, number % 5000).alias("key")
-    facts = session.range(FACTS).select(key, F.timestamp_seconds(number).alias("ts"))
+    facts = session.range(FACTS).select(key, F.timestamp_seconds(300 * number).alias("ts"))
     dimension = session.range(0, 5000, 2).select(number.alias("key"), (-number).alias("detail"))
     return lookup(facts, dimension, "key", how)
 
@@ -38,6 +39,13 @@ def test_a_shuffled_lookup_spreads_its_hot_key(unbroadcast):
     assert largest_task(skewed_join(unbroadcast, "left")) < FACTS / 4
 
 
+def test_ordered_work_spreads_a_hot_key_by_day(unbroadcast):
+    facts = skewed_join(unbroadcast, "left").withColumn("one", F.lit(1))
+    linked = with_previous(facts, ["key"], [], F.col("previous.ts").isNotNull())
+    counted = with_running(facts, ["key"], "one", "count").where("count > 0")
+    assert max(largest_task(linked), largest_task(counted)) < FACTS / 4
+
+
 def test_a_range_join_includes_both_bounds_and_serves_overlapping_ranges(spark, unbroadcast):
     start = at("2024-01-01")
     points = [(key, start + timedelta(hours=hour)) for key in "ab" for hour in range(-5, 100)]

@@ -233,3 +233,12 @@ def test_unusual_days_are_found_above_the_low_limit(spark):
     found = [(row[0], row[1].day - 1, row[-1]) for row in rows(days.where("is_unusual"))]
     reasons = list(zip(oddities, ["level", "shape", "spike", "frozen"]))
     assert found == [(unit_id, *reason) for unit_id in (1, 2) for reason in reasons]
+
+
+@on(models.unusual_unit_days, "sf0.01")
+def test_days_with_spikes_stand_out_and_quiet_days_mostly_do_not(result, rated):
+    spikes = rated[rated.value.abs() > 1.2 * rated.nominal]
+    local_dates = spikes.ts.dt.tz_localize("UTC").dt.tz_convert("Europe/Paris").dt.date
+    days = result.set_index(["unit_id", "local_date"])
+    assert len(spikes) > 10 and days.is_unusual[list(zip(spikes.unit_id, local_dates))].all()
+    assert days.is_unusual[days.low_hours == 0].mean() < 0.15

@@ -35,7 +35,11 @@ def read_wide_csv(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
 
 
 def pending_files(store: Store, folder: str, layout: Layout) -> DataFrame:
-    """The extracts in a folder that have no status in the store yet. No others are opened."""
+    """The extracts in a folder that have no status in the store yet. No others are opened.
+
+    A raw extract gets its status from a load, or from cleaning, after which its filtered file is
+    the one that is pending.
+    """
     done = store.file_statuses.read().where(F.col("layout") == layout.name).select(*FILE_ORDER)
     return read_folder(store.spark, folder, layout.suffix, skip=done)
 

@@ -12,6 +12,8 @@ from wattledger.sources.inputs import with_finite_doubles
 from wattledger.sources.paths import make_folder, move_folder
 from wattledger.sources.scratch import scratch_folder
 
+# Spark would otherwise pass over files modified more than a week before the newest one.
+_ANY_FILE_AGE = "36500d"
 _CUT_ACCURACY = 100
 
 
@@ -54,7 +56,8 @@ def for_each_batch(
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """The rows of the Parquet files that land in a folder, as a stream with a declared schema."""
-    return with_finite_doubles(spark.readStream.schema(schema).parquet(folder))
+    reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
+    return with_finite_doubles(reader.parquet(folder))
 
 
 def _write_ranges(log: DataFrame, order_by: str, count: int, folder: str) -> list[str]:
