@@ -51,7 +51,7 @@ def test_any_metric_but_actual_consumption_is_generation(spark):
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.lists(st.text(',"\\ aé$'), min_size=1, max_size=5), min_size=30, max_size=30))
 def test_quoted_fields_split_back_to_what_they_were(spark, records):
-    line = F.concat_ws(",", F.transform(F.split("x", ";"), text.quote_field))
+    line = text.join_fields(F.split("x", ";"))
     assert evaluate(spark, text.split_fields(line), "string", map(";".join, records)) == records
 
 

@@ -15,6 +15,7 @@ NOT_AVAILABLE = "N/A"
 # Possessive quantifiers keep these patterns linear on text of any length.
 _NUMBER = r"\A[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)([eE][+-]?[0-9]++)?\z"
 _FIELD = r'((?:[^,"]++|"[^"]*+"?)*+)'
+_NEEDS_QUOTES = '[,"\r\n]'
 _QUOTED = r'"((?:[^"]++|"")*+)"?'
 
 
@@ -33,11 +34,16 @@ def split_fields(line: ColumnOrName) -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
-def quote_field(text: ColumnOrName) -> Column:
-    """A text as a CSV field: quoted where it has to be, and empty for null."""
-    text = F.coalesce(text, F.lit(""))
+def _quote_field(text: Column) -> Column:
     quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(text.rlike('[,"\r\n]'), quoted).otherwise(text)
+    return F.when(text.rlike(_NEEDS_QUOTES), quoted).otherwise(text)
+
+
+def join_fields(fields: ColumnOrName) -> Column:
+    """An array of texts as a CSV line: quoted where they have to be, and empty for null."""
+    needs_quotes = F.array_join(fields, "").rlike(_NEEDS_QUOTES)
+    safe = F.when(needs_quotes, F.transform(fields, _quote_field)).otherwise(as_column(fields))
+    return F.array_join(safe, ",", null_replacement="")
 
 
 def normalize_label(text: ColumnOrName) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattledger.jobs.status import current_status
 from wattledger.operators.fleet import fleet_state, low_state_changes
-from wattledger.operators.report import render_report
+from wattledger.operators.report import render_report, report_lines
 from wattledger.sources.low_state import low_state_version, read_low_state, write_low_state
 from wattledger.sources.scratch import materialize
 from wattledger.sources.store import Store
@@ -18,10 +18,18 @@ DEFAULT_CHANNEL = "fleet"
 
 @dataclass(frozen=True)
 class Audience:
-    """Whom a report is for: the unit they follow by name, and their channel in the outbox."""
+    """Whom a report is for.
+
+    Attributes:
+        spotlight: The name of the unit whose output gets a line of its own.
+        channel: Their channel in the outbox.
+        largest_listed_fleet: A fleet with more units than this could overflow one message. Its
+            message holds the figures, and the whole report goes into the ``report_lines`` table.
+    """
 
     spotlight: str
     channel: str = DEFAULT_CHANNEL
+    largest_listed_fleet: int = 1_000_000
 
 
 def write_outbox(store: Store, report: DataFrame, channel: str) -> None:
@@ -30,17 +38,22 @@ def write_outbox(store: Store, report: DataFrame, channel: str) -> None:
     store.outbox.append_missing(letter)
 
 
-def store_report(store: Store, spotlight: str, as_of: datetime) -> DataFrame:
-    """One row: the figures and the message of the report on the store as it stands."""
-    state = fleet_state(current_status(store), store.units.read(), store.rules)
-    return render_report(state, spotlight, as_of, store.rules)
+def publish_status(
+    store: Store, status: DataFrame, units: DataFrame, audience: Audience, as_of: datetime
+) -> DataFrame:
+    """Queue the report on a per-unit status in the outbox; return its figures and its message."""
+    state, rules = fleet_state(status, units, store.rules), store.rules
+    list_units = units.count() <= audience.largest_listed_fleet
+    if not list_units:
+        store.report_lines.replace(report_lines(state, audience.spotlight, as_of, rules))
+    report = materialize(render_report(state, audience.spotlight, as_of, rules, list_units))
+    write_outbox(store, report, audience.channel)
+    return report
 
 
 def publish_report(store: Store, audience: Audience, as_of: datetime) -> DataFrame:
-    """Queue the :func:`store_report` in the outbox and return it."""
-    report = materialize(store_report(store, audience.spotlight, as_of))
-    write_outbox(store, report, audience.channel)
-    return report
+    """:func:`publish_status` for the store as it stands."""
+    return publish_status(store, current_status(store), store.units.read(), audience, as_of)
 
 
 def publish_low_changes(

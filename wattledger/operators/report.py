@@ -115,16 +115,25 @@ def _missing_unit_line() -> Column:
 
 
 def render_report(
-    state: DataFrame, spotlight: str, as_of: datetime, rules: Rules = DEFAULT_RULES
+    state: DataFrame,
+    spotlight: str,
+    as_of: datetime,
+    rules: Rules = DEFAULT_RULES,
+    list_units: bool = True,
 ) -> DataFrame:
     """One row: the report's figures and its ``message``, in which unknown figures read N/A.
 
-    ``spotlight`` names the unit whose latest output gets a line of its own.
+    ``spotlight`` names the unit whose latest output gets a line of its own. Without ``list_units``
+    the message has a fixed size, and refers to :func:`report_lines` for the names.
     """
+
+    def unit_lines(flag: str, line: Column) -> Column:
+        return _listed(flag, line) if list_units else F.lit("- listed in the report_lines table")
+
     figures = state.agg(
         *_figures(spotlight, as_of, rules),
-        _listed("is_low_now", _low_unit_line()).alias("low_lines"),
-        _listed("is_missing", _missing_unit_line()).alias("missing_lines"),
+        unit_lines("is_low_now", _low_unit_line()).alias("low_lines"),
+        unit_lines("is_missing", _missing_unit_line()).alias("missing_lines"),
     )
     parts = (_opening_lines(spotlight, rules), "low_lines", _missing_heading(), "missing_lines")
     message = F.concat_ws("\n", *parts)

@@ -28,7 +28,7 @@ _DIGEST_LENGTH = 24
 
 
 def _csv_line(first: Column, others: Column) -> Column:
-    return F.concat_ws(",", first, F.transform(others, text.quote_field)).alias("line")
+    return text.join_fields(F.concat(F.array(first), others)).alias("line")
 
 
 def _filtered_header(names: Column) -> Column:
@@ -55,8 +55,10 @@ def filtered_extract_lines(extracts: DataFrame, rules: Rules = DEFAULT_RULES) ->
         file_name, _filtered_header(F.col("series.unit_name"))
     )
     cells = F.transform("series", lambda unit: merged_cell(unit.start, unit.twins))
-    lines = signed_lines(extracts, rules).select(
-        file_name, "line_no", _csv_line(F.col("time_text"), cells)
+    lines = (
+        signed_lines(extracts, rules)
+        .withColumn("cells", cells)
+        .select(file_name, "line_no", _csv_line(F.col("time_text"), F.col("cells")))
     )
     return lines.unionByName(headers, allowMissingColumns=True)
 

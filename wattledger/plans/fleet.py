@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.jobs.report import DEFAULT_CHANNEL, publish_low_changes, write_outbox
+from wattledger.jobs.report import Audience, publish_low_changes, publish_status
 from wattledger.operators import fleet, report, status
 from wattledger.plans.common import AS_OF, SPOTLIGHT, scratch_store
 from wattledger.sources.inputs import read_input, read_inputs
@@ -17,9 +17,13 @@ def _latest_and_units(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return status.latest_readings(production), units
 
 
-def _state(spark: SparkSession, data_dir: str) -> DataFrame:
+def _status_and_units(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     production, units = read_inputs(spark, data_dir, "production", "units")
-    return fleet.fleet_state(materialize(status.unit_status(production, units)), units)
+    return materialize(status.unit_status(production, units)), units
+
+
+def _state(spark: SparkSession, data_dir: str) -> DataFrame:
+    return fleet.fleet_state(*_status_and_units(spark, data_dir))
 
 
 def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +41,8 @@ def fleet_report_job(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, spotlight: str = SPOTLIGHT
 ) -> DataFrame:
     """Build the fleet report and publish it once to an outbox."""
-    figures = materialize(report.render_report(_state(spark, data_dir), spotlight, as_of))
-    write_outbox(scratch_store(spark), figures, DEFAULT_CHANNEL)
-    return figures.select(
+    tables = _status_and_units(spark, data_dir)
+    return publish_status(scratch_store(spark), *tables, Audience(spotlight), as_of).select(
         "report_ts",
         "load_factor",
         "spotlight_mw",

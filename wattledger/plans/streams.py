@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattledger.jobs.report import Audience, store_report
+from wattledger.jobs.report import Audience, publish_report
 from wattledger.operators.joins import lookup
 from wattledger.plans.common import AS_OF, SPOTLIGHT, scratch_store
 from wattledger.sources.inputs import read_archive, read_input
@@ -40,9 +40,11 @@ def report_stream(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, spotlight: str = SPOTLIGHT
 ) -> DataFrame:
     """Publish a fleet report after every batch of arrivals, and return the last one."""
-    job = partial(ingest.report_stream, audience=Audience(spotlight), as_of=as_of)
+    audience = Audience(spotlight)
+    job = partial(ingest.report_stream, audience=audience, as_of=as_of)
     store = _after_arrivals(spark, data_dir, job, "units", "production")
-    return store_report(store, spotlight, as_of).select(
+    # The outbox already has this report, so publishing it again only returns its figures.
+    return publish_report(store, audience, as_of).select(
         "report_ts",
         "stored_readings",
         "total_production",
