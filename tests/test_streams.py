@@ -95,6 +95,7 @@ def test_a_watched_folder_takes_late_and_hidden_files_across_restarts(store, tmp
         ingest.ingest_folder(store, str(landing), Progress(f"{tmp_path}/saved")).awaitTermination()
         return dict(rows(store.production.read().groupBy("file_name").count()))
 
+    assert run() == {}
     (landing / "a_output.csv").write_text(RAW_TEXT)
     assert run() == {"a_output.csv": 8}
     (landing / "_late_output.csv").write_text(f"{RAW_TEXT}2020-01-01 00:00:00Z,1.0\n")

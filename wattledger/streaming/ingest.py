@@ -31,6 +31,8 @@ def ingest_folder(store: Store, folder: str, progress: Progress) -> StreamingQue
     Spark's file source does not see empty files, names that start with ``_`` or files with an old
     modification time. So each trigger lists the folder and takes what has no status in the store.
     """
+    # A run that follows closely on the last one may get no trigger at all.
+    _load_pending(store, folder)
     triggers = store.spark.readStream.format("rate").load()
     return for_each_batch(triggers, progress, lambda *_: _load_pending(store, folder))
 
