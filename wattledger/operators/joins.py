@@ -43,8 +43,9 @@ def lookup(
     if dimension.agg(_size_in_bytes(dimension)).first().size <= _broadcast_limit(spark):
         return facts.join(F.broadcast(dimension), key, how)
 
-    frequent = facts.select(key).dropna().freqItems([key], _HOT_KEY_SHARE).first()[0]
-    salts = F.when(F.col(key).isin(frequent), shuffle_partitions(spark)).otherwise(1).cast("long")
+    hashed = F.xxhash64(key)
+    frequent = facts.select(hashed.alias(key)).freqItems([key], _HOT_KEY_SHARE).first()[0]
+    salts = F.when(hashed.isin(frequent), shuffle_partitions(spark)).otherwise(1).cast("long")
     salted = facts.withColumn("_salt", F.pmod(F.xxhash64(salt_by), salts))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
