@@ -96,7 +96,7 @@ def _tiles(sets: DataFrame, percent: int) -> DataFrame:
 
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     """For each linked set, the documents that it links with here and the first node it reaches."""
-    tile = tile.take(pc.sort_indices(tile["node"]))
+    tile = tile.sort_by([(pc.field("node", name), "ascending") for name in ("id", "text_hash")])
     sets = Sets(Ragged.of_lists(tile["tokens"]), tile["size"].to_numpy())
     cells, copies = tile["cell"].to_numpy(), tile["copies"].to_numpy()
     left, right = np.flatnonzero(cells == cells.min()), np.flatnonzero(cells == cells.max())
