@@ -87,12 +87,11 @@ def test_a_download_pushes_its_country_and_range_into_the_scan(spark, data_dir,
 def test_a_batch_opens_only_the_dates_that_it_touches(spark, store, data_dir, tmp_path):
     production = read_input(spark, data_dir, "production")
     import_readings(store, production)
-    stored = store.production.read()
     for file in tmp_path.rglob("*.parquet"):
         if file.parent.name != "ts_date=2024-10-26":
             file.write_text("Damaged on purpose: opening this file would fail the test.")
     batch = production.where(F.col("ts").between(at("2024-10-26 05:00"), at("2024-10-26 15:00")))
-    assert Footprint.of(batch).same_period(stored).count() == batch.count() > 0
+    assert Footprint.of(batch).same_period(store.production).count() == batch.count() > 0
 
 
 def test_the_weekly_ranking_is_cut_before_its_shuffle(spark, data_dir):

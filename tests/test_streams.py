@@ -84,7 +84,7 @@ def test_each_batch_gets_a_report_unless_it_says_the_same(store, arrivals):
         return ingest.report_stream(store, stream, progress, Audience("A 1"), at("2024-01-02"))
 
     replay(arrivals, "seq", start, batches=6)
-    assert len(store.outbox.writes()) == 3
+    assert len(store.outbox.writes()) == 2
     assert [report_ts.hour for report_ts, in rows(store.outbox.read(), "report_ts")] == [10, 11]
 
 

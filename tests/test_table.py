@@ -55,13 +55,14 @@ def test_replacing_affects_only_the_partitions_written_and_no_earlier_reader(par
     partitioned.replace(given())
     partitioned.append(given(("a/*", 4)))
     assert rows(partitioned.read()) == [("a/*", 3), ("a/*", 4), ("b", 2)]
-    assert rows(partitioned.read(after=3)) == [("a/*", 4)]
+    assert rows(partitioned.read_writes(partitioned.writes(after=3))) == [("a/*", 4)]
     assert rows(before) == [("a/*", 1), ("b", 2)]
 
 
 def test_appending_what_is_missing_treats_nulls_as_equal(plain, given):
     plain.append(given((None, 1)))
     assert rows(plain.append_missing(given((None, 1), (None, 2)))) == [(None, 2)]
+    assert rows(plain.append_missing(given((None, 2)))) == [] and len(plain.writes()) == 2
 
 
 def test_an_upsert_keeps_the_other_rows(plain, given):

@@ -93,6 +93,7 @@ def _cycle(store: Store, args: Arguments) -> None:
     """Fetch, clean, load and report in one run, without files between the stages."""
     audience = report.Audience(args.spotlight, args.channel)
     print(cycle.run_cycle(store, _feed(store, args), audience, args.as_of).first().message)
+    maintenance.compact_closed_day(store, args.as_of)
 
 
 def _backfill(store: Store, args: Arguments) -> None:

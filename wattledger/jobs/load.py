@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.times import wall_clock
 from wattledger.jobs.steps import together
-from wattledger.jobs.storing import add_readings, add_units
+from wattledger.jobs.storing import add_readings, add_units, record_once
 from wattledger.operators import cleaning, loading
 from wattledger.operators.extracts import FILTERED, Layout, file_statuses, parse_extracts
 from wattledger.operators.fetching import choose_readings, monitored_rows
@@ -35,7 +35,7 @@ def record_statuses(store: Store, extracts: DataFrame) -> DataFrame:
 
 def record_rejects(store: Store, cells: DataFrame) -> DataFrame:
     """Record the cells that are not numbers, and return those not recorded before."""
-    return store.rejected_cells.append_missing(cleaning.rejected_cells(cells))
+    return record_once(store.rejected_cells, materialize(cleaning.rejected_cells(cells)), "ts")
 
 
 def _add_by_name(store: Store, readings: DataFrame, tag: str | None = None) -> DataFrame:
@@ -70,9 +70,9 @@ def load_by_wall_clock(store: Store, files: DataFrame) -> DataFrame:
     keys, clock = ["unit_name", "wall_time"], wall_clock("wall_time")
     extracts = materialize(parse_extracts(files, FILTERED))
     firsts = stage(loading.first_writes_by_wall_clock(cleaning.clean_cells(extracts, store.rules)))
-    stored = Footprint.of(firsts, clock).same_dates(store.wall_clock_readings.read())
-    unseen = dated(firsts.join(stored, keys, "left_anti"), clock)
-    added = store.wall_clock_readings.append(clustered(unseen))
+    dates = Footprint.of(firsts, clock).dates
+    unseen = dated(firsts.join(store.wall_clock_readings.read(dates), keys, "left_anti"), clock)
+    added = store.wall_clock_readings.append(clustered(unseen), dates=dates)
     record_statuses(store, extracts)
     return added.drop("ts_date")
 
@@ -84,6 +84,6 @@ def load_feed_rows(store: Store, rows: DataFrame, *carry: str, tag: str | None =
     units, _ = together(
         store.spark,
         lambda: add_units(store, chosen.select("name"), tag),
-        lambda: store.rejected_feed.append_missing(rejected.drop("value", *carry)),
+        lambda: record_once(store.rejected_feed, rejected.drop("value", *carry), "ts"),
     )
     return Loaded(units, _add_by_name(store, chosen.drop("published_value"), tag))

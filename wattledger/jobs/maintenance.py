@@ -1,8 +1,11 @@
 """Upkeep of a store: checking what it holds, and keeping its tables in few files."""
 
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.jobs.status import current_status
 from wattledger.sources.store import Store
 
 
@@ -35,11 +38,21 @@ def describe_store(store: Store) -> DataFrame:
     )
 
 
+def compact_closed_day(store: Store, as_of: datetime) -> None:
+    """Merge the hourly writes of the UTC day before ``as_of``. Once done, this writes nothing."""
+    current_status(store)
+    for table in store.tables():
+        if table.partition_by == ("ts_date",):
+            table.compact([as_of.astimezone(UTC).date() - timedelta(days=1)])
+
+
 def compact_store(store: Store) -> list[str]:
     """Merge the small writes that hourly runs leave, and return the folders no longer needed.
 
     They are not deleted here, since only the operator knows when the last reader has left them.
+    The status is brought up to date first, so that it stays valid.
     """
+    current_status(store)
     for table in store.tables():
         table.compact()
     return [folder for table in store.tables() for folder in table.superseded()]

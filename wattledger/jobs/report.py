@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.jobs.status import current_status
+from wattledger.jobs.storing import record_once
 from wattledger.operators.fleet import fleet_state, low_state_changes
 from wattledger.operators.report import render_report, report_lines
 from wattledger.sources.low_state import low_state_version, read_low_state, write_low_state
@@ -35,7 +36,7 @@ class Audience:
 def write_outbox(store: Store, report: DataFrame, channel: str) -> None:
     """Queue a report for delivery, unless the same time, channel and message are queued already."""
     letter = report.select("report_ts", F.lit(channel).alias("channel"), "message")
-    store.outbox.append_missing(letter)
+    record_once(store.outbox, letter, "report_ts")
 
 
 def publish_status(

@@ -1,31 +1,68 @@
 """The store's status table, which lets an hourly run cost the same however long the history is."""
 
+import re
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from wattledger.operators.joins import lookup
 from wattledger.operators.status import advance_status
+from wattledger.sources.scratch import materialize
 from wattledger.sources.store import Store
-from wattledger.sources.table import REPLACE
+from wattledger.sources.table import APPEND, COMPACT, REPLACE, Write
+
+_TAG = "ratio{}-units{}-upto{}"
+
+
+def _saved_status(store: Store) -> tuple[list[Write], int, int]:
+    """The newest status, if made with the store's low ratio, and the last writes that it covers."""
+    write = store.unit_status.last_write()
+    pattern = _TAG.format(re.escape(str(store.rules.low_ratio)), r"(\d+)", r"(\d+)")
+    covered = write and re.fullmatch(pattern, write.tag)
+    return ([write], int(covered[1]), int(covered[2])) if covered else ([], 0, 0)
 
 
-def _tag_prefix(store: Store) -> str:
-    """Names all that can overturn a saved status: the low ratio, and rewrites of either table."""
-    units, readings = store.units.last_write(REPLACE), store.production.last_write(REPLACE)
-    return f"ratio{store.rules.low_ratio}-units{units}-readings{readings}-upto"
+def _changes_since(store: Store, covered: int) -> list[Write]:
+    """The later writes of readings, but for compactions of nothing except covered ones."""
+    writes = store.production.writes(after=covered)
+    while writes and (writes[0].kind, writes[0].tag) == (COMPACT, str(covered)):
+        covered = writes.pop(0).number
+    return writes
+
+
+def _overturned_units(store: Store, saved: DataFrame, rewrites: list[Write]) -> DataFrame:
+    """The units whose status cannot be advanced: with another nominal, or a revised reading."""
+    register = store.units.read().select("unit_id", F.col("nominal").alias("nominal_now"))
+    rerated = saved.join(register, "unit_id", "left").where("NOT nominal <=> nominal_now")
+    rewritten = store.production.read_writes(rewrites, "unit_id bigint, untouched boolean")
+    revised = rewritten.where("untouched IS NULL")
+    return materialize(rerated.select("unit_id").union(revised.select("unit_id")).distinct())
 
 
 def current_status(store: Store) -> DataFrame:
     """Bring the per-unit status table up to date and return it.
 
-    Each saved status is tagged with the last write of readings that it covers, so only later
-    writes are read, and none is counted twice. The whole history is read only when no saved status
-    is valid any more.
+    Each saved status is tagged with the last writes that it covers, so only later ones are read,
+    and none is counted twice. A revision or a new nominal has only its own unit recomputed. All
+    history is read just for a new low ratio, or after a compaction of readings not yet covered.
     """
-    table, prefix = store.unit_status, _tag_prefix(store)
-    valid = [write.tag for write in table.writes() if write.tag.startswith(prefix)]
-    covered = max((int(tag.removeprefix(prefix)) for tag in valid), default=0)
-    saved, newest = table.read_tagged(f"{prefix}{covered}"), store.production.last_write()
-    if covered == newest:
-        return saved
-    new_readings = store.production.read(after=covered)
-    advanced = advance_status(saved, new_readings, store.units.read(), store.rules)
-    return table.replace(advanced, f"{prefix}{newest}")
+    status, units_covered, covered = _saved_status(store)
+    saved, changes = store.unit_status.read_writes(status), _changes_since(store, covered)
+    registrations = store.units.writes(after=units_covered)
+    rewrites = [write for write in changes if write.kind == REPLACE]
+    may_be_overturned = rewrites or any(write.kind != APPEND for write in registrations)
+    if not changes and not (status and may_be_overturned):
+        return saved.drop("nominal")
+
+    if not status or any(write.kind == COMPACT for write in changes):
+        saved, readings = saved.limit(0), store.production.read()
+    else:
+        readings = store.production.read_writes([w for w in changes if w.kind == APPEND])
+        if may_be_overturned and not (ids := _overturned_units(store, saved, rewrites)).isEmpty():
+            saved, readings = (rows.join(ids, "unit_id", "left_anti") for rows in (saved, readings))
+            readings = readings.unionByName(lookup(store.production.read(), ids, "unit_id"))
+
+    units_covered = max((write.number for write in registrations), default=units_covered)
+    tag = _TAG.format(store.rules.low_ratio, units_covered, store.production.last_write().number)
+    advanced = advance_status(saved, readings, store.units.read(), store.rules)
+    return store.unit_status.replace(advanced, tag).drop("nominal")

@@ -13,12 +13,23 @@ from wattledger.operators.numbering import greatest_id, with_reading_ids
 from wattledger.operators.partitions import Footprint, clustered, dated
 from wattledger.sources.scratch import stage
 from wattledger.sources.store import Store
+from wattledger.sources.table import Table
+
+
+def record_once(log: Table, rows: DataFrame, ts: str, keys: list[str] | None = None) -> DataFrame:
+    """Add rows to a log kept by the date of their ``ts``, and return those that it did not hold.
+
+    Only these dates are opened. Rows without a time go under the first day of 1970.
+    """
+    moment = F.coalesce(ts, F.timestamp_seconds(F.lit(0)))
+    dates = Footprint.of(rows, moment).dates
+    return log.append_missing(dated(rows, moment), keys, dates).drop("ts_date")
 
 
 def add_units(store: Store, names: DataFrame, tag: str | None = None) -> DataFrame:
     """Register the unknown ones among ``names`` with placeholder attributes, and return them."""
     added = register.new_units(names, store.units.read(), current_status(store), store.rules)
-    return store.units.append(added, tag)
+    return store.units.read_tagged(tag) if added.isEmpty() else store.units.append(added, tag)
 
 
 def _with_new_ids(store: Store, readings: DataFrame, footprint: Footprint) -> DataFrame:
@@ -34,14 +45,14 @@ def add_readings(
     ``candidates`` has one row per ``unit_id`` and ``ts``, all within the ``footprint``. The cost
     follows the period that they cover, not the length of the history.
     """
-    stored = footprint.same_period(store.production.read())
+    stored = footprint.same_period(store.production)
     unseen = dated(candidates.join(stored, READING_KEY, "left_anti"))
-    return store.production.append(_with_new_ids(store, unseen, footprint), tag)
+    return store.production.append(_with_new_ids(store, unseen, footprint), tag, footprint.dates)
 
 
 def import_units(store: Store, units: DataFrame) -> None:
     """Add units under their own ids. Those already stored stay as they are."""
-    if store.units.writes():
+    if store.units.last_write():
         stored = store.units.read()
         units = stored.unionByName(units.join(stored, ["unit_id", "name"], "left_anti"))
         for key in ("unit_id", "name"):
@@ -52,7 +63,7 @@ def import_units(store: Store, units: DataFrame) -> None:
 
 def import_readings(store: Store, production: DataFrame) -> None:
     """Add a reading history. An empty store takes it unchanged, reading ids included."""
-    if store.production.writes():
+    if store.production.last_write():
         add_readings(store, production.drop("reading_id"), Footprint.of(production))
     else:
         store.production.append(clustered(dated(production)))
@@ -64,7 +75,7 @@ def append_arrivals(store: Store, arrivals: DataFrame) -> DataFrame:
     footprint, *_ = together(
         store.spark,
         lambda: Footprint.of(arrivals.where(loading.is_usable())),
-        lambda: store.unusable_arrivals.append_missing(unusable, ["seq"]),
+        lambda: record_once(store.unusable_arrivals, unusable, "received_at", ["seq"]),
         lambda: current_status(store),
     )
     return add_readings(store, loading.first_arrivals(arrivals), footprint)
@@ -74,18 +85,19 @@ def apply_revisions(store: Store, arrivals: DataFrame) -> DataFrame:
     """Let the last usable arrival of each unit and time win, and return what that changed.
 
     Only the dates with a change are rewritten, all in one write. Updated rows keep their ids.
+    The others are marked ``untouched`` in the files, which spares their units a new status.
     """
-    production, latest = store.production.read(), loading.last_arrivals(arrivals)
-    stored = Footprint.of(arrivals.where(loading.is_usable())).same_period(production)
-    changes = stage(loading.revisions(stored, latest))
+    stored = Footprint.of(arrivals.where(loading.is_usable())).same_period(store.production)
+    changes = stage(loading.revisions(stored, loading.last_arrivals(arrivals)))
     footprint = Footprint.of(changes)
     if footprint.rows_per_day:
         rows, is_new = dated(changes.drop("old_value", "action")), F.col("reading_id").isNull()
         inserted = _with_new_ids(store, rows.where(is_new).drop("reading_id"), footprint)
-        untouched = footprint.same_dates(production).join(changes, READING_KEY, "left_anti")
+        others = store.production.read(footprint.dates).join(changes, READING_KEY, "left_anti")
+        untouched = others.withColumn("untouched", F.lit(True))
         changed = rows.where(~is_new).unionByName(inserted)
         rewritten = untouched.unionByName(changed, allowMissingColumns=True)
-        store.production.replace(clustered(rewritten))
+        store.production.replace(clustered(rewritten), dates=footprint.dates)
     return changes.select(*READING_KEY, "action", "old_value", "value", "seq")
 
 

@@ -1,6 +1,7 @@
 """Readings are stored by UTC date, and a batch opens only the dates that it touches."""
 
 from dataclasses import dataclass
+from datetime import date, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import ColumnOrName
 from wattledger.functions.times import DAY, slot, utc_date
+from wattledger.sources.table import Table
+
+_EPOCH = date(1970, 1, 1)
 
 
 def dated(rows: DataFrame, ts: ColumnOrName = "ts") -> DataFrame:
@@ -42,11 +46,12 @@ class Footprint:
         bounds = (days[0].low, days[-1].high) if days else (0, 0)
         return cls({day.day: day.rows for day in days}, *bounds)
 
-    def same_dates(self, stored: DataFrame) -> DataFrame:
-        """Prune a table to the ``ts_date`` partitions that the batch touches."""
-        return stored.where(F.unix_date("ts_date").isin(list(self.rows_per_day)))
+    @property
+    def dates(self) -> list[date]:
+        """The ``ts_date`` partitions that the batch touches."""
+        return [_EPOCH + timedelta(days=day) for day in self.rows_per_day]
 
-    def same_period(self, stored: DataFrame) -> DataFrame:
-        """As :meth:`same_dates`, and only from the batch's first ``ts`` to its last."""
+    def same_period(self, table: Table) -> DataFrame:
+        """A table's rows on the batch's dates, from the batch's first ``ts`` to its last."""
         bounds = (F.timestamp_seconds(F.lit(at)) for at in (self.first_second, self.last_second))
-        return self.same_dates(stored).where(F.col("ts").between(*bounds))
+        return table.read(self.dates).where(F.col("ts").between(*bounds))

@@ -37,10 +37,13 @@ def advance_status(
 ) -> DataFrame:
     """Fold newly stored readings, of any age, into a store's status table.
 
-    Beyond :func:`unit_status`, that table counts the readings ``added`` from arrivals, and holds
-    the ``last_reading_id`` so that a load can find free ids without scanning the history.
+    Beyond :func:`unit_status`, that table counts the readings ``added`` from arrivals. It holds
+    the ``last_reading_id``, so that a load can find free ids without scanning the history, and the
+    ``nominal`` that the readings were judged by.
     """
-    bookkeeping = (F.count("seq").alias("added"), F.max("reading_id").alias("last_reading_id"))
+    nominal = F.max("nominal").alias("nominal")
+    last_id = F.max("reading_id").alias("last_reading_id")
+    bookkeeping = (F.count("seq").alias("added"), last_id, nominal)
     return (
         status.unionByName(unit_status(readings, units, *bookkeeping, rules=rules))
         .groupBy("unit_id")
@@ -52,6 +55,7 @@ def advance_status(
             F.max_by("last_value", "last_ts").alias("last_value"),
             F.max("last_above_ts").alias("last_above_ts"),
             F.max("last_reading_id").alias("last_reading_id"),
+            nominal,
         )
     )
 

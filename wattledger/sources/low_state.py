@@ -20,13 +20,13 @@ def names_in_files(files: DataFrame) -> DataFrame:
 
 def low_state_version(spark: SparkSession, folder: str) -> int:
     """The number under which the state in a folder was last saved, 0 if never."""
-    return max((write.number for write in finished_writes(spark, folder)), default=0)
+    return next((write.number for write in finished_writes(spark, folder)), 0)
 
 
 def read_low_state(spark: SparkSession, folder: str) -> DataFrame:
     """The names last saved or, before the first save, those in any files put into the folder."""
-    if saved := finished_writes(spark, folder):
-        return names_in_files(spark.read.text(saved[-1].path).toDF("content"))
+    if saved := next(finished_writes(spark, folder), None):
+        return names_in_files(spark.read.text(saved.path).toDF("content"))
     return names_in_files(read_folder(spark, folder))
 
 

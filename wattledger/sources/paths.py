@@ -1,7 +1,13 @@
 """Folders and listings on the file systems that Spark itself is configured with."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+_SEPARATOR = "\0"
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -14,10 +20,22 @@ def qualify(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toString()
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The files and folders that match a glob pattern, sorted."""
-    file_system, hadoop_path = _resolve(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(hadoop_path) or [])
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or a folder at a path."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def paths_in(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders directly in a folder; none if it is absent."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    if not file_system.exists(hadoop_path):
+        return []
+    # Joined in the JVM, since fetching each path on its own takes far longer than the listing.
+    to_paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+    join = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith
+    listing = join(_SEPARATOR, to_paths(file_system.listStatus(hadoop_path)))
+    return listing.split(_SEPARATOR) if listing else []
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -26,6 +44,18 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+@contextmanager
+def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under ``parent``, which is removed with all its content when the block ends."""
+    path = f"{parent}/temporary-{uuid.uuid4().hex}"
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.mkdirs(hadoop_path)
+    try:
+        yield path
+    finally:
+        file_system.delete(hadoop_path, True)
+
+
 def move_folder(spark: SparkSession, path: str, target: str) -> None:
     """Move a folder to a new path, so that all its files appear there at once."""
     file_system, hadoop_path = _resolve(spark, path)

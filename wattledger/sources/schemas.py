@@ -28,7 +28,7 @@ EXTRACT = (
 REQUESTED = f"request_id bigint, {EXTRACT}"
 UNIT_STATUS = (
     "unit_id bigint, readings bigint, added bigint, first_ts timestamp, last_ts timestamp, "
-    "last_value double, last_above_ts timestamp, last_reading_id bigint"
+    "last_value double, last_above_ts timestamp, last_reading_id bigint, nominal double"
 )
 FILE_STATUSES = (
     "layout string, file_name string, status string, data_lines bigint, bad_times bigint, "

@@ -2,9 +2,16 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wattledger.sources.paths import own_folder
+
+# A local property of Spark's, so that the threads of a job inherit it and other jobs do not.
+_TEMPORARY_FOLDER = "wattledger.temporaryFolder"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``.
@@ -22,7 +29,21 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path on the shared storage that nothing has used yet."""
-    return f"{_shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    parent = spark.sparkContext.getLocalProperty(_TEMPORARY_FOLDER) or _shared_folder(spark)
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove what is staged inside a block when it ends. No result of it may be read later."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_TEMPORARY_FOLDER)
+    with own_folder(spark, _shared_folder(spark)) as folder:
+        context.setLocalProperty(_TEMPORARY_FOLDER, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_TEMPORARY_FOLDER, outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

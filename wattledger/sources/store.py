@@ -56,13 +56,13 @@ class Store:
         self.backfill_attempts = table("backfill_attempts", schemas.BACKFILL_ATTEMPTS)
 
         self.file_statuses = table("file_statuses", schemas.FILE_STATUSES)
-        self.rejected_cells = table("rejected_cells", schemas.REJECTED_CELLS)
-        self.rejected_feed = table("rejected_feed", schemas.REJECTED_FEED)
-        self.unusable_arrivals = table("unusable_arrivals", schemas.ARRIVALS)
+        self.rejected_cells = table("rejected_cells", schemas.REJECTED_CELLS, "ts_date")
+        self.rejected_feed = table("rejected_feed", schemas.REJECTED_FEED, "ts_date")
+        self.unusable_arrivals = table("unusable_arrivals", schemas.ARRIVALS, "ts_date")
         self.implausible_readings = table("implausible_readings", schemas.IMPLAUSIBLE_READINGS)
         self.coverage_sketches = table("coverage_sketches", schemas.COVERAGE_SKETCHES)
 
-        self.outbox = table("outbox", schemas.OUTBOX)
+        self.outbox = table("outbox", schemas.OUTBOX, "ts_date")
         self.report_lines = table("report_lines", schemas.REPORT_LINES)
         self.low_changes = table("low_changes", schemas.LOW_CHANGES)
         self.low_state = f"{self.root}/low_state"

@@ -4,11 +4,16 @@ Spark's own append can stop halfway through its commit, and its overwrite delete
 before the new ones exist. So every write goes to a new numbered subfolder, and counts once Spark
 has left its ``_SUCCESS`` marker there. Nothing is deleted, and a DataFrame that has been read is
 not affected by later writes. A table has one writer at a time.
+
+A subfolder's name also gives the span of dates that it holds, if its writer knew them. A job on a
+few dates therefore lists the names once, and looks into no folder of another period.
 """
 
 import logging
 import re
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from itertools import chain
 from operator import and_
@@ -18,15 +23,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattledger.sources.paths import matching_paths
+from wattledger.sources.paths import exists, paths_in
 
 APPEND = "append"
 REPLACE = "replace"
+COMPACT = "compact"
 SUCCESS_MARKER = "_SUCCESS"
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+Dates = Sequence[date] | None
+
 _LOG = logging.getLogger(__name__)
-_WRITE_FOLDER = re.compile(rf".*/write=(\d+)-({APPEND}|{REPLACE})-?([\w.-]*)")
+_TAG = r"[\w.-]*"
+_WRITE_FOLDER = re.compile(
+    rf".*/write=(\d+)-({APPEND}|{REPLACE}|{COMPACT})(?:\.([\d-]{{10}})\.([\d-]{{10}}))?-?({_TAG})"
+)
 
 
 class Write(NamedTuple):
@@ -34,29 +45,41 @@ class Write(NamedTuple):
 
     number: int
     kind: str
+    first_date: str | None
+    last_date: str | None
     tag: str
     path: str
 
+    def may_hold(self, dates: Dates) -> bool:
+        if dates is None or self.first_date is None:
+            return True
+        return any(self.first_date <= str(day) <= self.last_date for day in dates)
 
-def _parse_writes(folders: list[str]) -> list[Write]:
-    matches = filter(None, map(_WRITE_FOLDER.fullmatch, folders))
-    return sorted(Write(int(match[1]), match[2], match[3], match[0]) for match in matches)
 
+def _started_writes(spark: SparkSession, path: str) -> list[Write]:
+    """All writes under a path, finished or not, newest first."""
+    matches = filter(None, map(_WRITE_FOLDER.fullmatch, paths_in(spark, path)))
+    writes = (Write(int(match[1]), *match.groups()[1:], match[0]) for match in matches)
+    return sorted(writes, reverse=True)
 
-def finished_writes(spark: SparkSession, path: str) -> list[Write]:
-    """The completed writes under a path, oldest first."""
-    markers = matching_paths(spark, f"{path}/write=*/{SUCCESS_MARKER}")
-    return _parse_writes([marker.removesuffix(f"/{SUCCESS_MARKER}") for marker in markers])
 
+def finished_writes(
+    spark: SparkSession, path: str, wanted: Callable[[Write], bool] | None = None
+) -> Iterator[Write]:
+    """The completed writes under a path, newest first. Only those taken are looked into."""
+    started = filter(wanted, _started_writes(spark, path))
+    return (write for write in started if exists(spark, f"{write.path}/{SUCCESS_MARKER}"))
 
-def next_write_path(spark: SparkSession, path: str, kind: str, tag: str | None = None) -> str:
+
+def next_write_path(
+    spark: SparkSession, path: str, kind: str, tag: str | None = None, dates: Dates = None
+) -> str:
     """A folder for a new write, numbered after all earlier ones, finished or not."""
-    started = _parse_writes(matching_paths(spark, f"{path}/write=*"))
-    number = started[-1].number + 1 if started else 1
-    folder = f"{path}/write={number:08d}-{kind}" + (f"-{tag}" if tag else "")
-    if not _WRITE_FOLDER.fullmatch(folder):
+    if not re.fullmatch(_TAG, tag or ""):
         raise ValueError(f"A tag holds only letters, digits, '_', '.' and '-', not {tag!r}")
-    return folder
+    number = 1 + max((write.number for write in _started_writes(spark, path)), default=0)
+    span = f".{min(dates)}.{max(dates)}" if dates else ""
+    return f"{path}/write={number:08d}-{kind}{span}" + (f"-{tag}" if tag else "")
 
 
 @dataclass(frozen=True)
@@ -66,6 +89,9 @@ class Table:
     Each write returns its own rows as read back, which also cuts their lineage. Columns beyond the
     schema, such as what was done to a row, are kept in the files and show only in that result.
     A write with a ``tag`` happens once: repeating it returns the rows of the first time.
+
+    If the table is partitioned by date, ``dates`` narrows a read to these partitions, and promises
+    that a write has no others.
     """
 
     spark: SparkSession
@@ -73,37 +99,45 @@ class Table:
     schema: str
     partition_by: tuple[str, ...] = ()
 
-    def writes(self) -> list[Write]:
-        """The completed writes, oldest first."""
-        return finished_writes(self.spark, self.path)
+    def writes(self, after: int = 0) -> list[Write]:
+        """The completed writes, or those after a number, oldest first."""
+        return sorted(self._finished(lambda write: write.number > after))
 
-    def last_write(self, kind: str | None = None) -> int:
-        """The number of the newest write, or the newest of a kind; 0 if there is none."""
-        numbers = (write.number for write in self.writes() if kind in (None, write.kind))
-        return max(numbers, default=0)
+    def last_write(self, kind: str | None = None) -> Write | None:
+        """The newest completed write, or the newest of a kind."""
+        return next(self._finished(lambda write: kind in (None, write.kind)), None)
 
-    def read(self, after: int = 0) -> DataFrame:
-        """The current rows, or those written after write number ``after``; empty if absent."""
-        return self._scan(list(chain(*self._live_partitions(after))))
+    def read(self, dates: Dates = None) -> DataFrame:
+        """The current rows; empty if the table is absent."""
+        return self._scan(list(chain(*self._live_partitions(dates).values())))
+
+    def read_writes(self, writes: list[Write], schema: str | None = None) -> DataFrame:
+        """The rows of some writes, even if superseded, optionally with other columns of theirs."""
+        return self._scan([write.path for write in writes], schema and StructType.fromDDL(schema))
 
     def read_tagged(self, tag: str | None) -> DataFrame:
         """The rows of the write with a tag, even if superseded; empty if there is none."""
         return self._scan(self._tagged_folders(tag))
 
-    def append(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
-        """Add rows."""
-        return self._write(rows, APPEND, tag)
-
-    def append_missing(self, rows: DataFrame, keys: list[str] | None = None) -> DataFrame:
-        """Add the rows whose keys, by default all their columns, are not in the table yet."""
-        keys = keys or rows.columns
-        taken = self.read().select(*(F.col(key).alias(f"_taken_{key}") for key in keys))
+    def append(self, rows: DataFrame, tag: str | None = None, dates: Dates = None) -> DataFrame:
+        """Add rows. With an empty list of ``dates`` there are none, and nothing is written."""
+        return self._write(rows, APPEND, tag, dates)
+
+    def append_missing(
+        self, rows: DataFrame, keys: list[str] | None = None, dates: Dates = None
+    ) -> DataFrame:
+        """Add the rows whose keys, by default all the table's columns, it does not hold yet."""
+        stored = self.read(dates)
+        keys = keys or stored.columns
+        taken = stored.select(*(F.col(key).alias(f"_taken_{key}") for key in keys))
         same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys))
-        return self.append(rows.join(taken, same, "left_anti"))
+        missing = rows.join(taken, same, "left_anti")
+        is_repeat = stored.inputFiles() and missing.isEmpty()
+        return self.append(missing, dates=[] if is_repeat else dates)
 
-    def replace(self, rows: DataFrame, tag: str | None = None) -> DataFrame:
+    def replace(self, rows: DataFrame, tag: str | None = None, dates: Dates = None) -> DataFrame:
         """Supersede the table or, if it is partitioned, the top-level partitions in ``rows``."""
-        return self._write(rows, REPLACE, tag)
+        return self._write(rows, REPLACE, tag, dates)
 
     def upsert(self, rows: DataFrame, keys: list[str], tag: str | None = None) -> DataFrame:
         """Rewrite a summary table with ``rows`` in place of the rows that have the same keys."""
@@ -112,48 +146,67 @@ class Table:
         current = versions.withColumn("_rank", rank).where("_rank = 1").drop("_new", "_rank")
         return self.replace(current, tag)
 
-    def compact(self) -> None:
-        """Rewrite the partitions that lie in more than one folder, so that reads open few files."""
-        scattered = [folders for folders in self._live_partitions() if len(folders) > 1]
+    def compact(self, dates: Dates = None) -> None:
+        """Rewrite the partitions that lie in more than one folder, so that reads open few files.
+
+        The write changes no row. Its tag is the number of the write before it.
+        """
+        scattered = [parts for parts in self._live_partitions(dates).values() if len(parts) > 1]
         if scattered:
-            self.replace(self._scan(list(chain(*scattered))).hint("rebalance", *self.partition_by))
+            folders = list(chain(*scattered))
+            rows = self._reader(StructType.fromDDL(self.schema)).parquet(*folders).drop("write")
+            tag = str(self.last_write().number)
+            self._write(rows.hint("rebalance", *self.partition_by), COMPACT, tag, dates)
 
     def superseded(self) -> list[str]:
         """The folders of older writes that hold no current row, for a retention job to clear."""
-        live = list(chain(*self._live_partitions()))
+        live = list(chain(*self._live_partitions().values()))
         needed = {folder.rpartition("/")[0] for folder in live} if self.partition_by else set(live)
         return [write.path for write in self.writes()[:-1] if write.path not in needed]
 
-    def _live_partitions(self, after: int = 0) -> list[list[str]]:
-        """Each partition's folders since it was last replaced. An unpartitioned table is one."""
-        kinds = {write.path: write.kind for write in self.writes() if write.number > after}
-        if self.partition_by:
-            pattern = f"{self.path}/write=*/{self.partition_by[0]}=*"
-            pieces = [folder.rpartition("/") for folder in matching_paths(self.spark, pattern)]
-        else:
-            pieces = [(path, "", "") for path in kinds]
-        partitions: dict[str, list[str]] = {}
-        for path, slash, partition in pieces:
-            if path in kinds:
-                kept = partitions.get(partition, []) if kinds[path] == APPEND else []
-                partitions[partition] = [*kept, path + slash + partition]
-        return list(partitions.values())
+    def _finished(self, wanted: Callable[[Write], bool]) -> Iterator[Write]:
+        return finished_writes(self.spark, self.path, wanted)
+
+    def _live_partitions(self, dates: Dates = None) -> dict[str, list[str]]:
+        """Each partition's folders since it was last rewritten. An unpartitioned table is one."""
+        wanted = None if dates is None else set(map(str, dates))
+        partitions, rewritten = {}, set()
+        for write in self._finished(lambda write: write.may_hold(dates)):
+            for value, folder in self._partitions_of(write).items():
+                if value not in rewritten and (wanted is None or value in wanted):
+                    partitions.setdefault(value, []).append(folder)
+                if write.kind != APPEND:
+                    rewritten.add(value)
+            if rewritten and not self.partition_by:
+                break
+        return partitions
+
+    def _partitions_of(self, write: Write) -> dict[str, str]:
+        if not self.partition_by:
+            return {"": write.path}
+        prefix = f"{write.path}/{self.partition_by[0]}="
+        folders = paths_in(self.spark, write.path)
+        return {path.removeprefix(prefix): path for path in folders if path.startswith(prefix)}
 
     def _tagged_folders(self, tag: str | None) -> list[str]:
-        return [write.path for write in self.writes() if write.tag == tag] if tag else []
+        tagged = self._finished(lambda write: write.tag == tag) if tag else ()
+        return [write.path for write in tagged]
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None) -> DataFrame:
-        if earlier := self._tagged_folders(tag):
+    def _write(self, rows: DataFrame, kind: str, tag: str | None, dates: Dates) -> DataFrame:
+        folders = self._tagged_folders(tag)
+        if folders:
             _LOG.info("%s already has the write %s", self.path, tag)
-            return self._scan(earlier, rows.schema)
-        folder = next_write_path(self.spark, self.path, kind, tag)
-        rows.write.options(**MARK_SUCCESS).partitionBy(*self.partition_by).parquet(folder)
-        _LOG.info("Wrote %s", folder)
-        return self._scan([folder], rows.schema)
+        elif dates is None or dates:
+            folders = [next_write_path(self.spark, self.path, kind, tag, dates)]
+            rows.write.options(**MARK_SUCCESS).partitionBy(*self.partition_by).parquet(*folders)
+            _LOG.info("Wrote %s", *folders)
+        return self._scan(folders, rows.schema)
+
+    def _reader(self, schema: StructType):
+        return self.spark.read.schema(schema).option("basePath", self.path)
 
     def _scan(self, folders: list[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or StructType.fromDDL(self.schema)
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(*schema.names)
+        return self._reader(schema).parquet(*folders).select(*schema.names)

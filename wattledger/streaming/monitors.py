@@ -24,9 +24,9 @@ from wattledger.streaming.batches import Progress, for_each_batch
 
 def _count_once(counted: Table, arrivals: DataFrame, footprint: Footprint, tag: str) -> DataFrame:
     """Add a batch's readings that ``counted`` lacks and return them, the same ones on a replay."""
-    earlier = footprint.same_period(counted.read())
+    earlier = footprint.same_period(counted)
     unseen = first_arrivals(arrivals).drop("seq").join(earlier, READING_KEY, "left_anti")
-    return counted.append(clustered(dated(unseen)), tag)
+    return counted.append(clustered(dated(unseen)), tag, footprint.dates)
 
 
 def low_state_stream(store: Store, arrivals: DataFrame, progress: Progress) -> StreamingQuery:
@@ -64,7 +64,7 @@ def hourly_output_stream(store: Store, arrivals: DataFrame, progress: Progress)
         added = _count_once(store.hourly_output_counted, batch, footprint, tag)
         # At most 24 rows for each day of the footprint.
         hours = F.broadcast(added.select(hour_start("ts").alias("hour_ts")).distinct())
-        same_dates = footprint.same_dates(store.hourly_output_counted.read())
+        same_dates = store.hourly_output_counted.read(footprint.dates)
         reopened = same_dates.join(hours, hour_start("ts") == F.col("hour_ts"), "left_semi")
         store.hourly_output.upsert(hourly_output(reopened), ["hour_ts"], tag)
 
