@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wattledger.jobs.status import current_status
 from wattledger.jobs.storing import record_once
 from wattledger.operators.fleet import fleet_state, low_state_changes
-from wattledger.operators.report import render_report, report_lines
+from wattledger.operators.report import render_report
 from wattledger.sources.low_state import low_state_version, read_low_state, write_low_state
 from wattledger.sources.scratch import materialize
 from wattledger.sources.store import Store
@@ -24,13 +24,10 @@ class Audience:
     Attributes:
         spotlight: The name of the unit whose output gets a line of its own.
         channel: Their channel in the outbox.
-        largest_listed_fleet: A fleet with more units than this could overflow one message. Its
-            message holds the figures, and the whole report goes into the ``report_lines`` table.
     """
 
     spotlight: str
     channel: str = DEFAULT_CHANNEL
-    largest_listed_fleet: int = 1_000_000
 
 
 def write_outbox(store: Store, report: DataFrame, channel: str) -> None:
@@ -43,11 +40,8 @@ def publish_status(
     store: Store, status: DataFrame, units: DataFrame, audience: Audience, as_of: datetime
 ) -> DataFrame:
     """Queue the report on a per-unit status in the outbox; return its figures and its message."""
-    state, rules = fleet_state(status, units, store.rules), store.rules
-    list_units = units.count() <= audience.largest_listed_fleet
-    if not list_units:
-        store.report_lines.replace(report_lines(state, audience.spotlight, as_of, rules))
-    report = materialize(render_report(state, audience.spotlight, as_of, rules, list_units))
+    state = fleet_state(status, units, store.rules)
+    report = materialize(render_report(state, audience.spotlight, as_of, store.rules))
     write_outbox(store, report, audience.channel)
     return report
 

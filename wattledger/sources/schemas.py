@@ -50,7 +50,6 @@ COVERAGE_SKETCHES = "country string, ts_date date, row_count bigint, units binar
 IMPLAUSIBLE_READINGS = f"{PRODUCTION}, reason string"
 LOW_CHANGES = "name string, change string"
 OUTBOX = "report_ts timestamp, channel string, message string"
-REPORT_LINES = "section int, position bigint, line string"
 
 LOW_ALERTS = "unit_id bigint, ts timestamp, name string, change string, value double, seq bigint"
 LOW_ALERT_STATE = "unit_id bigint, ts timestamp, is_low boolean"

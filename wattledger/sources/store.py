@@ -25,7 +25,6 @@ class Store:
         implausible_readings: The findings of the latest audit of the readings.
         coverage_sketches: Daily sketches of the distinct units and readings in the feed.
         outbox: Reports waiting for a messenger to deliver them.
-        report_lines: The latest report line by line, if the fleet is too large for one message.
         low_changes: Units that entered or left the low set.
         low_state: The folder of JSON files that hold the low set as last reported.
 
@@ -63,7 +62,6 @@ class Store:
         self.coverage_sketches = table("coverage_sketches", schemas.COVERAGE_SKETCHES)
 
         self.outbox = table("outbox", schemas.OUTBOX, "ts_date")
-        self.report_lines = table("report_lines", schemas.REPORT_LINES)
         self.low_changes = table("low_changes", schemas.LOW_CHANGES)
         self.low_state = f"{self.root}/low_state"
 
