@@ -82,6 +82,22 @@ def test_the_risk_covers_exactly_the_running_units(result, rated):
     assert result.risk.between(0, 1).all()
 
 
+def test_one_fit_serves_no_examples_one_outcome_and_few_falls(spark):
+    units = frame(spark, schemas.UNITS, [unit(1, "STEADY 1"), unit(2, "SHAKY 1")])
+
+    def risks(case):
+        days, falls = case
+        values = {(n, hour): 900.0 for n in (1, 2) for hour in range(1, 24 * days + 1)}
+        values |= {(2, 24 * day + 5): 0.0 for day in range(days - falls, days)}
+        found = risk.low_output_risk(production_of(spark, values), units, START + days * DAY)
+        return [chance for _, chance in rows(found)]
+
+    no_examples, no_falls, nine_falls = for_all([(1, 0), (12, 0), (12, 9)], risks)
+    assert no_examples == pytest.approx([1 / 6] * 2, abs=1e-3)
+    assert 0 < no_falls[0] == no_falls[1] < 0.05
+    assert nine_falls[0] < 0.25 and nine_falls[1] > 0.6
+
+
 @on(models.operating_profile_clusters, "sf0.01")
 def test_clusters_are_settled_and_tight(result, rated):
     running = rated[rated.value.between(0.2 * rated.nominal, 1.2 * rated.nominal)]

@@ -4,7 +4,6 @@ A logistic regression is fitted on every earlier day that a unit began running.
 output has sagged under the usual, how often the unit has fallen before, and its age.
 """
 
-import math
 from datetime import datetime, timedelta
 
 from pyspark.ml.classification import LogisticRegression
@@ -26,8 +25,8 @@ _GREATEST_AGE = 80.0
 _PRIOR_FALLS, _PRIOR_DAYS = 0.5, 3
 # A day that is mostly a hole says little about whether the unit fell.
 _FEWEST_OBSERVED_HOURS = HOURS_PER_DAY // 2
-_FEWEST_OF_EACH_OUTCOME = 10
-_PENALTY = 1e-4
+# One over the variance of the weight of a standardized feature, before any example is seen.
+_PRIOR_PRECISION = 2.0
 # Sums over the fleet differ in their last bits from run to run; rounded weights do not.
 _WEIGHT_DIGITS = 4
 
@@ -77,13 +76,21 @@ def _examples(day_ends: DataFrame, cutoff: datetime) -> DataFrame:
 
 
 def _fit_log_odds(examples: DataFrame) -> Column:
-    """The fitted log-odds of a fall; with too few examples, the same smoothed odds for all."""
-    known = examples.where(F.col("fell").isNotNull())
-    falls, others = known.agg(*(F.count_if(F.col("fell") == outcome) for outcome in (1, 0))).first()
-    if min(falls, others) < _FEWEST_OF_EACH_OUTCOME:
-        return F.lit(math.log((falls + _PRIOR_FALLS) / (others + _PRIOR_DAYS - _PRIOR_FALLS)))
-    vectors = VectorAssembler(inputCols=_FEATURES, outputCol="features").transform(known)
-    model = LogisticRegression(labelCol="fell", regParam=_PENALTY).fit(vectors)
+    """The fitted log-odds of a fall.
+
+    A weighted prior row for each outcome makes the fit defined without examples or without falls.
+    The penalty is that of a fixed prior on the weights, so it fades as the examples grow in number.
+    """
+    known = examples.where(F.col("fell").isNotNull()).select("fell", F.lit(1.0), *_FEATURES)
+    prior = examples.sparkSession.range(2, numPartitions=1).select(
+        F.col("id").cast("double").alias("fell"),
+        F.when(F.col("id") == 1, _PRIOR_FALLS).otherwise(_PRIOR_DAYS - _PRIOR_FALLS).alias("days"),
+        *(F.lit(0.0).alias(name) for name in _FEATURES),
+    )
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+    penalty = _PRIOR_PRECISION / (known.count() + _PRIOR_DAYS)
+    regression = LogisticRegression(labelCol="fell", weightCol="days", regParam=penalty)
+    model = regression.fit(assembler.transform(prior.union(known)))
     weights = zip(model.coefficients.toArray().round(_WEIGHT_DIGITS).tolist(), _FEATURES)
     intercept = F.lit(round(model.intercept, _WEIGHT_DIGITS))
     return sum((weight * F.col(name) for weight, name in weights), intercept)
