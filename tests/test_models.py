@@ -214,6 +214,15 @@ def test_imputation_follows_the_daily_shape_and_the_sisters(spark):
     ]
 
 
+def test_superseded_and_repeated_feed_rows_change_no_estimate(spark):
+    flat = production_of(spark, {(1, hour): 900.0 for hour in range(72) if not 30 <= hour <= 34})
+    stale = [feed_row("A 1", str(START + hour * HOUR), 0.0) for hour in (30, 34)]
+    revised = [(*row[:-2], 900.0, row[-1] + HOUR) for row in stale]
+    feed = frame(spark, schemas.FEED, stale * 3 + revised)
+    imputed = imputation.impute_hours(flat, frame(spark, schemas.UNITS, [unit(1, "A 1")]), feed)
+    assert rows(imputed, "estimate_mw") == [(pytest.approx(900),)] * 3
+
+
 @pytest.mark.parametrize("dataset", ["sf0.01"])
 def test_imputation_of_held_out_hours_beats_a_straight_line(spark, datasets, dataset, rated):
     production, units, feed = read_inputs(spark, datasets[dataset], "production", "units", "feed")
@@ -237,6 +246,7 @@ def test_unusual_days_are_found_above_the_low_limit(spark):
         10: lambda hour, value: dice.gauss(800, 5),
         15: lambda hour, value: 10 * value if hour == 12 else value,
         20: lambda hour, value: 900.0 if hour > 10 else value,
+        25: lambda hour, value: 0.0 if hour > 10 else value,
     }
     values = {}
     for day in range(30):
@@ -247,7 +257,7 @@ def test_unusual_days_are_found_above_the_low_limit(spark):
     units = frame(spark, schemas.UNITS, [unit(1, "RATED 1"), unit(2, "UNRATED 1", None)])
     days = anomalies.unusual_days(production_of(spark, values), units)
     found = [(row[0], row[1].day - 1, row[-1]) for row in rows(days.where("is_unusual"))]
-    reasons = list(zip(oddities, ["level", "shape", "spike", "frozen"]))
+    reasons = list(zip(oddities, ["level", "shape", "spike", "frozen", "outage"]))
     assert found == [(unit_id, *reason) for unit_id in (1, 2) for reason in reasons]
 
 

@@ -62,8 +62,8 @@ def unusual_days(
 
     The score is the day's greatest departure from the unit's normal, in robust standard
     deviations. From ``UNUSUAL_SCORE`` up the day ``is_unusual``, and ``reason`` names the measure.
-    ``usual_mw`` is what the unit delivers in the same hours when it runs. A day without
-    ``low_hours`` is one that the fixed limit has nothing to say about.
+    It is ``outage`` instead where the level or shape departs on a day with ``low_hours``, which the
+    fixed limit sees too. ``usual_mw`` is what the unit delivers in the same hours when it runs.
     """
 
     def median(measure: str) -> Column:
@@ -74,6 +74,8 @@ def unusual_days(
         return F.struct((F.col(measure) / spread).alias("score"), F.lit(measure).alias("reason"))
 
     is_unusual = F.col("worst.score") >= UNUSUAL_SCORE
+    is_outage = (F.col("low_hours") > 0) & F.col("worst.reason").isin("level", "shape")
+    reason = F.when(is_outage, "outage").otherwise(F.col("worst.reason"))
     return (
         _daily_measures(production, units, rules)
         .withColumns({name: F.abs(F.col(name) - median(name)) for name in _LEAST_SPREAD})
@@ -87,6 +89,6 @@ def unusual_days(
             "usual_mw",
             "worst.score",
             is_unusual.alias("is_unusual"),
-            F.when(is_unusual, F.col("worst.reason")).alias("reason"),
+            F.when(is_unusual, reason).alias("reason"),
         )
     )

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import times
 from wattledger.functions.power import OVER_CAPACITY_RATIO, clamp
-from wattledger.functions.text import is_consumption
 from wattledger.models.hours import with_capacity, with_usual_load
 from wattledger.operators.fetching import monitored_rows
 from wattledger.operators.register import resolve_unit_ids, site
@@ -23,19 +22,13 @@ def _known_hours(
     production: DataFrame, units: DataFrame, feed: DataFrame, rules: Rules
 ) -> DataFrame:
     """The mean ``value`` per unit and numbered ``hour``: as stored, else as a backfill finds it."""
-    value, consumed = F.col("value"), is_consumption("metric")
-    fetchable = monitored_rows(feed.where(F.col("country") == rules.country), rules).select(
-        F.col("unit_name").alias("name"),
-        "ts",
-        F.when(~consumed, value).alias("generation"),
-        F.when(consumed & (value >= 0), -value).alias("consumption"),
-    )
-    means = (F.avg(source) for source in ("value", "generation", "consumption"))
+    published = monitored_rows(feed.where(F.col("country") == rules.country), rules)
+    fetchable = choose_readings(published).select("name", "ts", F.col("value").alias("fetched"))
     return (
         production.unionByName(resolve_unit_ids(fetchable, units), allowMissingColumns=True)
         .groupBy("unit_id", times.slot("ts", times.HOUR).alias("hour"))
-        .agg(F.coalesce(*means).alias("value"))
-        .where(value.isNotNull())
+        .agg(F.coalesce(F.avg("value"), F.avg("fetched")).alias("value"))
+        .where(F.col("value").isNotNull())
     )
 
 

@@ -100,17 +100,20 @@ def raw_extract_lines(extract: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     """The text of raw extracts that hold the latest version of each reading of a saved download.
 
     A download is split by UTC day and into parts of a few dozen units, so no file grows with the
-    fleet or with the range. A unit's generation stands to the left of its consumption.
+    fleet or with the range. A unit's generation stands to the left of its consumption. All labels
+    of the monitored type are written as that type, so a revision counts whichever of them it has.
     """
     units = extract.agg(F.count_distinct("unit_name")).first()[0]
     part = F.pmod(F.xxhash64("unit_name"), F.lit(max(1, math.ceil(units / _UNITS_PER_RAW_FILE))))
     stem = F.concat_ws("_", "label", times.utc_date("ts").cast("string"), part)
     series = ["unit_name", "consumed", "production_type"]
+    is_monitored = text.mentions("production_type", rules.production_type)
+    label = F.when(is_monitored, rules.production_type).otherwise(F.col("production_type"))
     rows = extract.withColumns(
         {
             "file_name": F.concat(stem, F.lit(RAW.suffix)),
             "consumed": text.is_consumption("metric"),
-            "production_type": text.or_default(text.normalize_label("production_type"), ""),
+            "production_type": text.or_default(text.normalize_label(label), ""),
         }
     )
     columns = F.sort_array(F.collect_set(F.struct(*series))).alias("columns")

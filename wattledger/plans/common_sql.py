@@ -36,14 +36,14 @@ def gaps_of(table: str) -> str:
     WHERE gap_end > gap_start + INTERVAL 3 HOUR"""
 
 
-def chosen_from(table: str, series: str = "kind DESC") -> str:
+def chosen_from(table: str) -> str:
     """The one signed reading per name and time among feed rows, without the rejected ones."""
     return f"""
     SELECT * REPLACE (if(kind = 'consumption', 0 - value, value) AS value)
     FROM (
         SELECT * FROM {table} WHERE value IS NOT NULL
         QUALIFY row_number() OVER (
-            PARTITION BY unit_name, ts ORDER BY {series}, published_at DESC, value DESC) = 1)
+            PARTITION BY unit_name, ts ORDER BY kind DESC, published_at DESC, value DESC) = 1)
     WHERE kind = 'generation' OR value >= 0"""
 
 

@@ -96,4 +96,4 @@ FROM figures"""
 
 READINGS_THROUGH_FILES = f"""{_CATCHING_UP}
 SELECT unit_name AS name, ts, value
-FROM ({chosen_from("fetched", "kind DESC, lower(trim(production_type, ' '))")})"""
+FROM ({chosen_from("fetched")})"""
