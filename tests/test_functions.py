@@ -10,8 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.support import at, frame
+from tests.support import at, frame, rows
 from wattledger.functions import json_text, power, text, times
+from wattledger.operators.extracts import FILTERED, line_times, parse_extracts
+from wattledger.sources import schemas
 
 PARIS = "Europe/Paris"
 
@@ -73,7 +75,9 @@ def test_times_go_by_their_offset_or_else_by_the_zone(spark):
         "2024-10-27 24:00:00Z": None,
         "2024-10-27 02:00:00+0100": None,
     }
-    check(spark, times.parse_time("x", PARIS), "string", cases)
+    files = frame(spark, schemas.FILES, [(t + FILTERED.suffix, None, f"TIME\n{t}") for t in cases])
+    found = dict(rows(line_times(parse_extracts(files, FILTERED)), "time_text", "ts"))
+    assert {written: found.get(written) for written in cases} == cases
 
 
 def test_the_time_pattern_knows_the_calendar(spark):
@@ -129,3 +133,21 @@ def test_only_complete_json_is_parsed(spark):
     broken = ['{"series": "K9", "cool', '{"series": "K9"} x', "{'series': 'K9'}", "[]", "", None]
     cases = {'{"series": "k\\u00e9"}': "ké", '{"series": null}': None} | dict.fromkeys(broken)
     check(spark, json_text.json_member("x", "series"), "string", cases)
+
+
+def test_a_text_cannot_close_the_array_that_it_is_checked_in(spark):
+    cases = dict.fromkeys(['["A"],["B"]]', '["A"],[]] junk', '["A"],null]', '["A"],["B"]'])
+    parsed = json_text.parse_complete("x", "array<string>")
+    check(spark, parsed, "string", cases | {' ["A",\n null] ': ["A", None]})
+
+
+def test_a_member_is_given_as_written(spark):
+    cases = {
+        '{"series":"K"},{}]': None,
+        '{"series": 01}': None,
+        '{"note": "a \\" 1.0 -", "n": -2e3, "series": 1.50}': "1.50",
+        '{"series": "P\\u0034 1.50", "n": 4}': "P4 1.50",
+        '{"series": true}': "true",
+        '{"series": [1]}': "[1]",
+    }
+    check(spark, json_text.json_member("x", "series"), "string", cases)

@@ -6,22 +6,34 @@ from pyspark.sql import functions as F
 from wattledger.functions.columns import ColumnOrName
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Whole strings and punctuation from the end of the last match, then a number.
+_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)([\d-][\d.eE+-]*+)'
 
 
 def parse_complete(text: ColumnOrName, data_type: str) -> Column:
     """Parse a text that is exactly one JSON value of a type; null for anything else.
 
-    ``from_json`` ignores whatever follows the first value. Parsing the text as the first of two
-    array elements makes it read to the end.
+    ``from_json`` ignores whatever follows the first value. So the text is put into an array before
+    its own digest, which it cannot contain, and is complete if that is read as the second element.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",null]"))
-    pair = F.from_json(wrapped, f"array<{data_type}>", _STANDARD_JSON)
-    return F.when(F.size(pair) == 2, F.get(pair, 0))
+    digest = F.sha2(text, 256)
+    wrapped = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
+    is_complete = F.get(F.from_json(wrapped, "array<string>", _STANDARD_JSON), 1) == digest
+    return F.when(is_complete, F.from_json(text, data_type, _STANDARD_JSON))
 
 
 def json_member(text: ColumnOrName, name: str) -> Column:
-    """A member of a JSON object as text; null if it is absent or the object is broken."""
-    return F.try_element_at(parse_complete(text, "map<string, string>"), F.lit(name))
+    """A member of a JSON object as text; null if it is absent or the object is broken.
+
+    A number keeps its spelling, which the parser would change unless it is quoted first.
+    """
+
+    def member(json: ColumnOrName) -> Column:
+        return F.try_element_at(parse_complete(json, "map<string, string>"), F.lit(name))
+
+    is_scalar = ~member(text).rlike(r"\A[\[{]")
+    as_written = member(F.regexp_replace(text, _NEXT_NUMBER, '$1"$2"'))
+    return F.when(is_scalar, as_written).otherwise(member(text))
 
 
 def json_object(*members: ColumnOrName) -> Column:

@@ -193,12 +193,3 @@ def localize(wall: ColumnOrName, resolution: ColumnOrName, zone: str) -> Column:
 def apply_offset(wall: ColumnOrName, offset: ColumnOrName) -> Column:
     """The instant of a :func:`wall_clock` with a :func:`written_offset`."""
     return F.timestamp_seconds(F.unix_seconds(wall) - as_column(offset))
-
-
-def parse_time(text: ColumnOrName, zone: str) -> Column:
-    """The instant of a text on its own; null if it is not a time.
-
-    Without an offset it is local time, and in the repeated autumn hour the first occurrence.
-    """
-    wall = F.when(as_column(text).rlike(rf"\A{TIME_PATTERN}\z"), wall_clock(text))
-    return F.coalesce(apply_offset(wall, written_offset(text)), F.to_utc_timestamp(wall, zone))

@@ -9,17 +9,17 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.json_text import json_object
-from wattledger.functions.power import load_factor
+from wattledger.functions.json_text import json_object, parse_unit_list
+from wattledger.functions.power import load_factor, pct_of_nominal
 from wattledger.functions.text import format_fixed, or_default
 from wattledger.functions.times import iso_time
 from wattledger.operators.fleet import cohorts, days_down, mean_age
 from wattledger.rules import DEFAULT_RULES, Rules
 
-LOW_UNIT_FIELDS = (
-    "id: bigint, name: string, value: double, nominal: double, days_since_above_20: double"
+_LISTED_UNIT_FIELDS = (
+    "id: bigint, name: string, value: double, nominal: double, days_since_above_20: double, "
+    "last_record_date: string"
 )
-MISSING_UNIT_FIELDS = "id: bigint, name: string, last_record_date: string"
 
 
 def _totals() -> list[Column]:
@@ -83,6 +83,27 @@ def fleet_summary(state: DataFrame) -> DataFrame:
     )
 
 
+def listed_units(summaries: DataFrame) -> DataFrame:
+    """Decode both lists of each :func:`fleet_summary` into rows, ``listed_as`` low or missing."""
+
+    def entries(column: str, kind: str) -> Column:
+        units = parse_unit_list(column, _LISTED_UNIT_FIELDS)
+        return F.transform(units, lambda unit: unit.withField("listed_as", F.lit(kind)))
+
+    both = F.array(entries("low_production_list", "low"), entries("missing_units_list", "missing"))
+    return summaries.select("latest_date", F.inline(F.flatten(F.array_compact(both)))).select(
+        "latest_date",
+        "listed_as",
+        F.col("id").alias("unit_id"),
+        "name",
+        "value",
+        "nominal",
+        pct_of_nominal("value", "nominal").alias("pct_of_nominal"),
+        "days_since_above_20",
+        "last_record_date",
+    )
+
+
 def _line(template: str, *values: Column | str) -> Column:
     return F.format_string(template, *map(or_default, values))
 

@@ -18,6 +18,17 @@ SELECT report_ts AS latest_date, total_production, total_nominal,
         FROM missing) AS missing_units_list
 FROM figures"""
 
+SUMMARY_LISTED_UNITS = f"""{_REPORT}
+SELECT (SELECT report_ts FROM figures) AS latest_date, *
+FROM (
+    SELECT 'low' AS listed_as, unit_id, name, value, nominal,
+        100 * value / nullif(nominal, 0) AS pct_of_nominal, days_down AS days_since_above_20
+    FROM low_now
+    UNION ALL BY NAME
+    SELECT 'missing' AS listed_as, unit_id, name,
+        strftime(last_ts, {ISO_FORMAT}) AS last_record_date
+    FROM missing)"""
+
 FLEET_TOTALS = f"""{_REPORT}
 SELECT report_ts, stored_readings, total_production, total_nominal, load_factor, low_count,
     missing_count
