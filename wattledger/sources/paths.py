@@ -6,8 +6,6 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_SEPARATOR = "\0"
-
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -33,9 +31,10 @@ def paths_in(spark: SparkSession, folder: str) -> list[str]:
         return []
     # Joined in the JVM, since fetching each path on its own takes far longer than the listing.
     to_paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
-    join = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").joinWith
-    listing = join(_SEPARATOR, to_paths(file_system.listStatus(hadoop_path)))
-    return listing.split(_SEPARATOR) if listing else []
+    in_braces = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString
+    listing = "," + in_braces(to_paths(file_system.listStatus(hadoop_path)))[1:-1]
+    parent = file_system.makeQualified(hadoop_path).toString()
+    return [f"{parent}/{name}" for name in listing.split(f",{parent}/")[1:]]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

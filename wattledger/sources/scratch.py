@@ -29,7 +29,8 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path on the shared storage that nothing has used yet."""
-    parent = spark.sparkContext.getLocalProperty(_TEMPORARY_FOLDER) or _shared_folder(spark)
+    shared = _shared_folder(spark)
+    parent = spark.sparkContext.getLocalProperty(_TEMPORARY_FOLDER) or shared
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
