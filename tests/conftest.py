@@ -51,13 +51,17 @@ def datasets(tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.fixture(scope="session", autouse=True)
-def results(request, spark, datasets):
+def results(request):
     """A future Arrow table for each ``(query, dataset)`` among the selected tests.
 
     Small queries spend their time being planned, so running them beside other tests saves minutes.
     """
     cases = [test.callspec.params for test in request.session.items if "query" in test.fixturenames]
     keys = dict.fromkeys((case["query"], case["dataset"]) for case in cases)
+    if not keys:
+        yield {}
+        return
+    spark, datasets = map(request.getfixturevalue, ("spark", "datasets"))
 
     def run(query, dataset):
         return query(spark, datasets[dataset]).toArrow()

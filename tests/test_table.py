@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import Stopped, at, frame, rows, stopping_at
+from wattledger.operators.partitions import dated
 from wattledger.sources.scratch import scratch_folder
 from wattledger.sources.table import Table
 
@@ -35,9 +36,9 @@ def test_an_absent_table_is_empty_but_has_its_schema(plain):
 def test_a_write_that_stops_halfway_leaves_no_rows(spark, store):
     letter = frame(spark, store.outbox.schema, [(at("2024-01-01"), "fleet", "All is well")])
     with pytest.raises(Stopped):
-        stopping_at(store, "outbox").outbox.append(letter, "run-1")
+        stopping_at(store, "outbox").outbox.append(dated(letter, "report_ts"), "run-1")
     assert rows(store.outbox.read()) == []
-    store.outbox.append(letter, "run-1")
+    store.outbox.append(dated(letter, "report_ts"), "run-1")
     assert rows(store.outbox.read()) == rows(letter)
 
 
