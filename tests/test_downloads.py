@@ -61,6 +61,14 @@ def test_a_rerun_of_a_request_leaves_other_requests_alone(spark, store):
     assert rows(store.requested_extracts.read(), "request_id", "value") == [(1, 1.0), (2, 2.0)]
 
 
+def test_a_request_that_now_finds_nothing_keeps_its_earlier_extract(spark, store):
+    asked = frame(spark, schemas.FETCH_REQUESTS, [(1, "FR", "HIST", at("2024-01-01"), NOW)])
+    feed = frame(spark, schemas.FEED, [feed_row("A 1", "2024-01-01", 1.0)])
+    fetch.fetch_requests(store, asked, feed)
+    assert rows(fetch.fetch_requests(store, asked, feed.limit(0)), "status") == [("empty",)]
+    assert rows(store.requested_extracts.read(), "value") == [(1.0,)]
+
+
 def one_window_at_a_time(timeline: set, published: list) -> list[tuple]:
     """The attempts of a backfill that always takes the earliest open hole."""
     attempts, unfillable = [], set()

@@ -1,5 +1,6 @@
 """Extracts as real files in folders. Their contents are made up, some broken on purpose."""
 
+import csv
 import os
 from datetime import timedelta
 
@@ -7,13 +8,13 @@ import pytest
 
 from tests.awkward_fleet import PARIS
 from tests.examples import FILTERED_TEXT, RAW_TEXT
-from tests.support import at, feed_row, frame, rows, unit
-from wattledger.jobs import files
+from tests.support import at, feed_row, frame, plan_of, rows, unit
+from wattledger.jobs import fetch, files, load
 from wattledger.operators import extracts
 from wattledger.operators.cleaning import clean_cells
 from wattledger.operators.extracts import FILTERED, RAW
-from wattledger.sources import schemas
-from wattledger.sources.files import read_folder, write_files
+from wattledger.sources import file_tasks, schemas
+from wattledger.sources.files import read_folder, write_files, write_large_files
 
 
 @pytest.fixture
@@ -44,7 +45,14 @@ def test_cleaning_writes_a_file_per_valid_extract_and_gives_reasons(spark, store
     }
     for name, content in archive.items():
         (folder / name).write_bytes(content)
-    files.clean_extracts(store, read_folder(spark, str(folder)), str(folder))
+    cleaned = files.clean_extracts(store, read_folder(spark, str(folder)), str(folder))
+    header, *lines = csv.reader(texts_in(folder, "_*filtered.csv").popitem()[1].splitlines())
+    assert "split(" not in plan_of(cleaned.cells)
+    assert rows(cleaned.cells) == [
+        ("_hidden_output.csv", number, name, line[0], cell or None)
+        for number, line in enumerate(lines, start=1)
+        for name, cell in zip(header[1:], line[1:])
+    ]
     assert texts_in(folder, "*_filtered.csv") == {
         "_hidden_output_filtered.csv": FILTERED_TEXT,
         "quoted_output_filtered.csv": 'TIME,X 1,X 10,"É ""B"", 2"\n',
@@ -117,6 +125,55 @@ def test_files_longer_than_a_batch_are_written_in_order(spark, folder):
     assert texts_in(folder)["1"].split() == [str(number) for number in range(49_999, 0, -2)]
 
 
+def test_a_file_with_a_third_of_all_lines_is_sorted_by_many_tasks(unbroadcast, tmp_path):
+    lines = unbroadcast.range(60_000).selectExpr(
+        "if(id % 3 = 0, 'hot', string(id % 50)) AS file_name",
+        "nullif(-id, 0) AS line_no",
+        "string(id) AS line",
+    )
+    write_parts = file_tasks.write_parts
+
+    def noting_parts(uri, batches):
+        for batch in write_parts(uri, batches):
+            (tmp_path / f"{batch['file_name'][0]}-{batch['part'][0]}").touch()
+            yield batch
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(file_tasks, "write_parts", noting_parts)
+        write_large_files(lines, str(tmp_path / "in parts"))
+    write_files(lines, str(tmp_path / "whole"))
+    assert texts_in(tmp_path / "in parts") == texts_in(tmp_path / "whole")
+    assert len(list(tmp_path.glob("hot-*"))) >= 3
+
+
+def test_files_only_validated_loaded_by_wall_clock_or_locked_stay_pending(spark, store, folder):
+    (folder / "a_filtered.csv").write_text(FILTERED_TEXT)
+
+    def pending():
+        return files.pending_files(store, str(folder), FILTERED)
+
+    load.record_statuses(store, extracts.parse_extracts(pending(), FILTERED))
+    load.load_by_wall_clock(store, pending())
+    locked = pending().selectExpr("file_name", "modified_at", "string(NULL) AS content")
+    load.load_extracts(store, locked, FILTERED)
+    assert load.load_extracts(store, pending(), FILTERED).readings.count() == 8
+    assert pending().isEmpty()
+
+
+def test_a_second_fetch_after_many_days_and_parts_finds_nothing(spark, store, folder):
+    (folder / "old_output.csv").write_text(",A\n,nuclear\n,\n2024-01-01 00:00:00Z,1\n")
+    published = [feed_row(f"U {n}", f"2024-01-0{day}", 1.0) for n in range(700) for day in "234"]
+    feed = frame(spark, schemas.FEED, [*published, feed_row("U 5", "2024-01-04 09:00", 1.0)])
+
+    def download() -> int:
+        archive = read_folder(spark, str(folder), RAW.suffix)
+        extract = fetch.fetch_next(store, archive, feed, "NORM", at("2024-01-05"))
+        return files.write_raw_csv(extract, str(folder))
+
+    assert [download(), download()] == [33, 0]
+    assert "T10:00:00+01:00" in max(texts_in(folder, "NORM*").items())[1]
+
+
 def test_an_export_is_a_filtered_extract_whose_values_read_back_exactly(spark, folder):
     members = [(1, 'B "1", 2', "A/B"), (2, "A 1", "A/B"), (3, "C 1", "Unknown"), (4, "D 1", "IDLE")]
     units = [unit(unit_id, name, location=location) for unit_id, name, location in members]

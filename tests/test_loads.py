@@ -185,3 +185,18 @@ def test_the_hourly_cycle(spark, new_store):
     written = ("extracts", "rejected_feed", "units", "production", "outbox")
     tables = check_restarts(new_store, cycle, *written)
     assert [len(tables[name]) for name in written] == [3, 1, 3, 5, 1]
+
+
+def test_both_hourly_routes_store_and_report_the_same(spark, new_store, tmp_path):
+    name, country, _, metric, ts, *_ = first = feed_row("BETA 1", "2024-10-27 12:00", 100.0)
+    revised = (name, country, "Nuclear (small)", metric, ts, 900.0, NOW)
+    other_type = (name, country, "Hydro", metric, ts, 999.0, NOW)
+    feed = frame(spark, schemas.FEED, [first, revised, other_type])
+
+    def cycle(folder):
+        store = new_store("through files" if folder else "direct")
+        run_cycle(store, feed, Audience("BETA 1"), NOW, folder)
+        return rows(store.production.read(), "unit_id", "ts", "value"), rows(store.outbox.read())
+
+    direct, through_files = for_all([None, str(tmp_path / "downloads")], cycle)
+    assert direct == through_files and (1, ts, 900.0) in direct[0] and len(direct[1]) == 1

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_table, at, for_all, frame, plan_of, run_sql
 from tests.test_queries_against_sql import STATEMENTS
 from wattledger.jobs.storing import import_readings
-from wattledger.operators import cleaning, extracts, loading, wide
+from wattledger.operators import cleaning, extracts, loading
 from wattledger.operators.fetching import fetch_generation, fetch_window
 from wattledger.operators.partitions import Footprint
 from wattledger.plans import downloads, feed, fleet, history, loads
@@ -51,7 +51,7 @@ def test_results_are_the_same_when_nothing_can_be_broadcast(unbroadcast, data_di
         lambda parsed: cleaning.rejected_cells(cleaning.clean_cells(parsed)),
         lambda parsed: loading.drop_later_writes(cleaning.clean_cells(parsed)),
         lambda parsed: loading.first_writes_by_wall_clock(cleaning.clean_cells(parsed)),
-        lambda parsed: wide.filtered_extract_lines(parsed).where("line_no IS NOT NULL"),
+        cleaning.merged_lines,
     ],
     ids=["cells", "rejects", "first writes", "wall clock", "cleaned lines"],
 )

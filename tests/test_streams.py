@@ -8,13 +8,16 @@ from pyspark.errors import StreamingQueryException
 from tests.examples import RAW_TEXT
 from tests.support import assert_same_table, at, for_all, frame, rows, run_sql, stopping_at, unit
 from wattledger.jobs.report import Audience
+from wattledger.jobs.steps import together
 from wattledger.jobs.storing import import_units
 from wattledger.plans import streams_sql
 from wattledger.plans.common import scratch_store
 from wattledger.sources import schemas
 from wattledger.sources.inputs import read_input
+from wattledger.sources.paths import exists
+from wattledger.sources.scratch import stage
 from wattledger.streaming import ingest, monitors
-from wattledger.streaming.batches import Progress, replay
+from wattledger.streaming.batches import Progress, for_each_batch, replay, watch_parquet
 
 # A job, the table at which its first batch is stopped, its result and what that should hold.
 STOPS = [
@@ -101,3 +104,30 @@ def test_a_watched_folder_takes_late_and_hidden_files_across_restarts(store, tmp
     (landing / "_late_output.csv").write_text(f"{RAW_TEXT}2020-01-01 00:00:00Z,1.0\n")
     os.utime(landing / "_late_output.csv", (0, 0))
     assert run() == {"a_output.csv": 8, "_late_output.csv": 1}
+
+
+def test_a_backlog_is_drained_whole_in_several_batches_in_file_order(store, tmp_path):
+    (landing := tmp_path / "landing").mkdir()
+    for age, name in enumerate("cab"):
+        lines = (f"2024-01-01 0{hour}:00:00Z,{age}\n" for hour in range(age + 1))
+        (landing / f"{name}_output.csv").write_text(",X 1\n,Nuclear\n,\n" + "".join(lines))
+        os.utime(landing / f"{name}_output.csv", (age, age))
+    ingest.ingest_folder(store, str(landing), Progress(f"{tmp_path}/saved"), 1).awaitTermination()
+    first_writes = [(0.0, "c_output.csv"), (1.0, "a_output.csv"), (2.0, "b_output.csv")]
+    assert rows(store.production.read(), "value", "file_name") == first_writes
+    assert len(store.production.writes()) == 3
+
+
+def test_landed_parquet_is_taken_in_bounded_batches_that_leave_nothing_staged(spark, tmp_path):
+    spark.range(300, numPartitions=3).write.parquet(f"{tmp_path}/landing")
+    stream = watch_parquet(spark, f"{tmp_path}/landing", "id bigint", batch_bytes=1)
+    sizes, files = [], []
+
+    def handle(batch, _):
+        [staged] = together(spark, lambda: stage(batch))
+        sizes.append(staged.count())
+        files.extend(staged.inputFiles())
+
+    for_each_batch(stream, Progress(f"{tmp_path}/saved"), handle).awaitTermination()
+    assert sizes == [100] * 3
+    assert files and not any(exists(spark, file) for file in files)

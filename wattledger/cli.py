@@ -19,7 +19,7 @@ from wattledger.sources.files import read_folder
 from wattledger.sources.inputs import read_parquet
 from wattledger.sources.store import Store
 from wattledger.streaming import monitors
-from wattledger.streaming.batches import Progress, watch_parquet
+from wattledger.streaming.batches import BATCH_BYTES, Progress, watch_parquet
 from wattledger.streaming.ingest import ingest_folder
 
 Arguments = argparse.Namespace
@@ -67,8 +67,8 @@ def _fetch(store: Store, args: Arguments) -> None:
 
 def _clean(store: Store, args: Arguments) -> None:
     """Write a filtered extract beside each raw extract in a folder."""
-    parsed = files.clean_extracts(store, _chosen_files(store, args, RAW), args.folder)
-    parsed.groupBy("status").count().show()
+    cleaned = files.clean_extracts(store, _chosen_files(store, args, RAW), args.folder)
+    cleaned.statuses.groupBy("status").count().show()
 
 
 def _load(store: Store, args: Arguments) -> None:
@@ -90,9 +90,10 @@ def _changes(store: Store, _: Arguments) -> None:
 
 
 def _cycle(store: Store, args: Arguments) -> None:
-    """Fetch, clean, load and report in one run, without files between the stages."""
+    """Fetch, clean, load and report in one run, then merge the writes of the day before."""
     audience = report.Audience(args.spotlight, args.channel)
-    print(cycle.run_cycle(store, _feed(store, args), audience, args.as_of).first().message)
+    outcome = cycle.run_cycle(store, _feed(store, args), audience, args.as_of, args.through)
+    print(outcome.first().message)
     maintenance.compact_closed_day(store, args.as_of)
 
 
@@ -104,13 +105,14 @@ def _backfill(store: Store, args: Arguments) -> None:
 
 def _ingest(store: Store, args: Arguments) -> None:
     """Watch a folder and load raw extracts as they land."""
-    ingest_folder(store, args.folder, Progress(args.checkpoint, args.every)).awaitTermination()
+    progress = Progress(args.checkpoint, args.every)
+    ingest_folder(store, args.folder, progress, args.batch_bytes).awaitTermination()
 
 
 def _monitor(store: Store, args: Arguments) -> None:
     """Keep a live table from the Parquet files of arrivals or feed rows that land in a folder."""
     job, schema = _MONITORS[args.table]
-    landed = watch_parquet(store.spark, args.landing, schema)
+    landed = watch_parquet(store.spark, args.landing, schema, args.batch_bytes)
     job(store, landed, Progress(args.checkpoint, args.every)).awaitTermination()
 
 
@@ -142,10 +144,10 @@ _JOBS: dict[str, tuple[Callable[[Store, Arguments], None], list[str]]] = {
     "load": (_load, ["--folder", "--files", "--raw"]),
     "report": (_report, ["--spotlight", "--channel", "--as-of"]),
     "changes": (_changes, []),
-    "cycle": (_cycle, ["--feed", "--spotlight", "--channel", "--as-of"]),
+    "cycle": (_cycle, ["--feed", "--through", "--spotlight", "--channel", "--as-of"]),
     "backfill": (_backfill, ["--feed", "--once"]),
-    "ingest": (_ingest, ["--folder", "--checkpoint", "--every"]),
-    "monitor": (_monitor, ["--table", "--landing", "--checkpoint", "--every"]),
+    "ingest": (_ingest, ["--folder", "--checkpoint", "--every", "--batch-bytes"]),
+    "monitor": (_monitor, ["--table", "--landing", "--checkpoint", "--every", "--batch-bytes"]),
     "update-units": (_update_units, ["--updates", "--as-of"]),
     "export": (_export, ["--folder"]),
     "compact": (_compact, []),
@@ -170,6 +172,8 @@ def _options() -> dict[str, dict]:
         "--spotlight": required("the unit whose output gets a line of its own"),
         "--data": required("a folder of input tables"),
         "--out": {"help": "a new folder for the result as Parquet; without it, rows are shown"},
+        "--through": {"help": "a folder in which to keep raw and filtered CSV extracts"},
+        "--batch-bytes": {"type": int, "default": BATCH_BYTES, "help": "the input of one batch"},
         "--mode": {"choices": [HISTORY, NORMAL], "default": NORMAL},
         "--files": {"choices": ["pending", "newest", "all"], "default": "pending"},
         "--raw": {"action": "store_true", "help": "load raw extracts, not filtered ones"},

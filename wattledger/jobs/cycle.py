@@ -10,30 +10,40 @@ from wattledger.jobs.files import clean_extracts, pending_files, write_raw_csv
 from wattledger.jobs.load import Loaded, load_extracts, load_feed_rows
 from wattledger.jobs.report import Audience, publish_report
 from wattledger.operators.extracts import FILTERED, RAW
+from wattledger.sources.scratch import temporary_scratch
 from wattledger.sources.store import Store
 
 
-def run_cycle(store: Store, feed: DataFrame, audience: Audience, as_of: datetime) -> DataFrame:
+def catch_up_through_files(
+    store: Store, feed: DataFrame, folder: str, as_of: datetime, tag: str | None = None
+) -> Loaded:
+    """Fetch, clean and load with a CSV file between the stages, for teams that keep the files.
+
+    Each stage takes whatever is still pending in the folder, so nothing is lost by a stop.
+    """
+    write_raw_csv(fetch_since_stored(store, feed, as_of, tag), folder, store.rules)
+    clean_extracts(store, pending_files(store, folder, RAW), folder)
+    return load_extracts(store, pending_files(store, folder, FILTERED), FILTERED)
+
+
+def run_cycle(
+    store: Store, feed: DataFrame, audience: Audience, as_of: datetime, folder: str | None = None
+) -> DataFrame:
     """Bring the store from its latest reading up to ``as_of`` and report on it.
 
-    The first stage that fails ends the run. Its writes are tagged with ``as_of``, so a restart
-    with the same time goes on from the extract that was saved, not from a store already half
-    advanced. Returns the report with ``units_added`` and ``readings_added``.
+    With a ``folder``, the readings pass through raw and filtered CSV files there. The first stage
+    that fails ends the run. The extract is tagged with ``as_of``, so a restart with the same time
+    goes on from what was saved, not from a store already half advanced. Returns the report with
+    ``units_added`` and ``readings_added``.
     """
     tag = f"cycle-{as_of.astimezone(UTC):%Y%m%dT%H%M%S}"
-    added = load_feed_rows(store, fetch_since_stored(store, feed, as_of, tag), tag=tag)
+    with temporary_scratch(store.spark):
+        if folder:
+            added = catch_up_through_files(store, feed, folder, as_of, tag)
+        else:
+            added = load_feed_rows(store, fetch_since_stored(store, feed, as_of, tag), tag=tag)
     return publish_report(store, audience, as_of).select(
         added.units.agg(F.count("*")).scalar().alias("units_added"),
         added.readings.agg(F.count("*")).scalar().alias("readings_added"),
         "*",
     )
-
-
-def catch_up_through_files(store: Store, feed: DataFrame, folder: str, as_of: datetime) -> Loaded:
-    """Fetch, clean and load with a CSV file between the stages, for teams that keep the files.
-
-    Each stage takes whatever is still pending in the folder, so nothing is lost by a stop.
-    """
-    write_raw_csv(fetch_since_stored(store, feed, as_of), folder, store.rules)
-    clean_extracts(store, pending_files(store, folder, RAW), folder)
-    return load_extracts(store, pending_files(store, folder, FILTERED), FILTERED)

@@ -55,7 +55,11 @@ def fetch_since_stored(
 
 
 def fetch_requests(store: Store, requests: DataFrame, feed: DataFrame) -> DataFrame:
-    """Save an extract for each request that finds data, and return every request's outcome."""
+    """Save an extract for each request that finds data, and return every request's outcome.
+
+    A request that finds nothing writes nothing, so an extract that it saved earlier stays: a source
+    that is empty for a while must not cost a download.
+    """
     rows = fetch_ranges(feed, requests, store.rules).select("request_id", *EXTRACT_COLUMNS)
     saved = rows.limit(0) if rows.isEmpty() else store.requested_extracts.replace(rows)
     return request_outcomes(requests, saved, store.rules)

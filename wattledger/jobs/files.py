@@ -1,22 +1,32 @@
 """Jobs that read or write folders of wide CSV files."""
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.text import parse_number
-from wattledger.jobs.load import record_statuses
-from wattledger.operators import wide
+from wattledger.jobs.load import CLEANING, LOAD, record_statuses
+from wattledger.operators import cleaning, wide
 from wattledger.operators.extracts import (
     FILE_ORDER,
     FILTERED,
     RAW,
     Layout,
     extract_cells,
+    file_statuses,
     parse_extracts,
 )
 from wattledger.rules import DEFAULT_RULES, Rules
-from wattledger.sources.files import read_folder, read_lines, write_files
-from wattledger.sources.scratch import materialize
+from wattledger.sources.files import (
+    read_folder,
+    read_folder_in_batches,
+    read_lines,
+    write_files,
+    write_large_files,
+)
+from wattledger.sources.scratch import materialize, stage, temporary_scratch
 from wattledger.sources.store import Store
 
 
@@ -34,31 +44,55 @@ def read_wide_csv(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
     return cells.withColumn("value", parse_number(F.trim("raw")))
 
 
+def _consumed_files(store: Store, layout: Layout) -> DataFrame:
+    is_done = (F.col("layout") == layout.name) & F.col("consumed_by").isin(CLEANING, LOAD)
+    return store.file_statuses.read().where(is_done).select(*FILE_ORDER)
+
+
 def pending_files(store: Store, folder: str, layout: Layout) -> DataFrame:
-    """The extracts in a folder that have no status in the store yet. No others are opened.
+    """The extracts in a folder whose readings have yet to reach the store. No others are opened.
 
-    A raw extract gets its status from a load, or from cleaning, after which its filtered file is
-    the one that is pending.
+    A raw extract is consumed by a load, or by cleaning, after which its filtered file is pending.
+    One that was only validated, loaded by wall clock or could not be opened stays pending.
     """
-    done = store.file_statuses.read().where(F.col("layout") == layout.name).select(*FILE_ORDER)
-    return read_folder(store.spark, folder, layout.suffix, skip=done)
+    return read_folder(store.spark, folder, layout.suffix, _consumed_files(store, layout))
+
+
+def pending_batches(store: Store, folder: str, layout: Layout, size: int) -> Iterator[DataFrame]:
+    """All :func:`pending_files` in file order, about ``size`` bytes at a time."""
+    done = _consumed_files(store, layout)
+    return read_folder_in_batches(store.spark, folder, layout.suffix, done, size)
 
 
 def write_raw_csv(extract: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> int:
-    """Add a saved download to an archive folder as raw extracts; return how many files it took."""
-    return write_files(wide.raw_extract_lines(extract, rules), folder)
+    """Add a saved download to an archive folder as raw extracts; return how many files it took.
+
+    The file with the greatest time lands last, since the next download resumes from the newest one.
+    """
+    with temporary_scratch(extract.sparkSession):
+        lines = stage(wide.raw_extract_lines(extract, rules))
+        is_last = F.col("file_name") == lines.agg(F.max("file_name")).first()[0]
+        return sum(write_files(lines.where(some), folder) for some in (~is_last, is_last))
+
+
+class Cleaned(NamedTuple):
+    """What cleaning found: the status of every file, and every cell that it wrote."""
+
+    statuses: DataFrame
+    cells: DataFrame
 
 
-def clean_extracts(store: Store, archive: DataFrame, folder: str) -> DataFrame:
+def clean_extracts(store: Store, archive: DataFrame, folder: str) -> Cleaned:
     """Write ``<stem>_filtered.csv`` into a folder for each valid raw extract of an archive.
 
-    The store then records each file's status, which says why others were left out. Returns the
-    parsed archive.
+    The store then records each file's status, which says why others were left out. Each line is
+    split and cleaned once, for both the files and the result.
     """
-    extracts = materialize(parse_extracts(archive, RAW))
-    write_files(wide.filtered_extract_lines(extracts, store.rules), folder)
-    record_statuses(store, extracts)
-    return extracts
+    extracts = stage(parse_extracts(archive, RAW))
+    lines = stage(cleaning.merged_lines(extracts, store.rules))
+    write_files(wide.filtered_extract_lines(extracts, lines, store.rules), folder)
+    record_statuses(store, extracts, CLEANING)
+    return Cleaned(file_statuses(extracts, CLEANING), cleaning.cells_of_lines(lines))
 
 
 def export_sites(
@@ -69,7 +103,7 @@ def export_sites(
     Returns the ``location`` and ``file_name`` of the sites exported.
     """
     headers = materialize(wide.site_headers(production, units))
-    write_files(wide.site_extract_lines(production, headers, rules), folder)
+    write_large_files(wide.site_extract_lines(production, headers, rules), folder)
     return headers.select("location", "file_name")
 
 

@@ -20,6 +20,9 @@ from wattledger.operators.register import resolve_unit_ids
 from wattledger.sources.scratch import materialize, stage
 from wattledger.sources.store import Store
 
+# The jobs that consume a file, as its status names them.
+CLEANING, LOAD, WALL_CLOCK_LOAD = "cleaning", "load", "wall_clock_load"
+
 
 class Loaded(NamedTuple):
     """What a load added. The readings also have their unit's ``name`` and their source."""
@@ -28,9 +31,9 @@ class Loaded(NamedTuple):
     readings: DataFrame
 
 
-def record_statuses(store: Store, extracts: DataFrame) -> DataFrame:
-    """Record each parsed file's status, and return those not recorded before."""
-    return store.file_statuses.append_missing(file_statuses(extracts))
+def record_statuses(store: Store, extracts: DataFrame, job: str | None = None) -> DataFrame:
+    """Record each parsed file's status and the job that consumed it; return the new records."""
+    return store.file_statuses.append_missing(file_statuses(extracts, job))
 
 
 def record_rejects(store: Store, cells: DataFrame) -> DataFrame:
@@ -50,7 +53,7 @@ def load_extracts(store: Store, files: DataFrame, layout: Layout) -> Loaded:
 
     A file with a bad header or time is refused whole, a cell that is not a number alone.
     """
-    extracts = materialize(parse_extracts(files, layout))
+    extracts = stage(parse_extracts(files, layout))
     cells, units = together(
         store.spark,
         lambda: stage(loading.drop_later_writes(cleaning.clean_cells(extracts, store.rules))),
@@ -60,20 +63,20 @@ def load_extracts(store: Store, files: DataFrame, layout: Layout) -> Loaded:
     readings, _ = together(
         store.spark, lambda: _add_by_name(store, named), lambda: record_rejects(store, cells)
     )
-    # Last, so that a file with a status is known to have been dealt with in full.
-    record_statuses(store, extracts)
+    # Last, so that a consumed file is known to have been dealt with in full.
+    record_statuses(store, extracts, LOAD)
     return Loaded(units, readings)
 
 
 def load_by_wall_clock(store: Store, files: DataFrame) -> DataFrame:
     """Load filtered extracts into the table keyed by clock text, and return the added rows."""
     keys, clock = ["unit_name", "wall_time"], wall_clock("wall_time")
-    extracts = materialize(parse_extracts(files, FILTERED))
+    extracts = stage(parse_extracts(files, FILTERED))
     firsts = stage(loading.first_writes_by_wall_clock(cleaning.clean_cells(extracts, store.rules)))
     dates = Footprint.of(firsts, clock).dates
     unseen = dated(firsts.join(store.wall_clock_readings.read(dates), keys, "left_anti"), clock)
     added = store.wall_clock_readings.append(clustered(unseen), dates=dates)
-    record_statuses(store, extracts)
+    record_statuses(store, extracts, WALL_CLOCK_LOAD)
     return added.drop("ts_date")
 
 

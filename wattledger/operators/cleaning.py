@@ -114,6 +114,20 @@ def merge_unit_series(lines: DataFrame) -> DataFrame:
     return rows.select("layout", *LINE_ORDER, "time_text", "ts", "unit_name", cell)
 
 
+def merged_lines(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per data line, with its file's unit ``names`` and the merged ``cells`` under them."""
+    cells = F.transform("series", lambda unit: merged_cell(unit.start, unit.twins)).alias("cells")
+    names = F.col("series.unit_name").alias("names")
+    return signed_lines(extracts, rules).select("file_name", "line_no", "time_text", names, cells)
+
+
+def cells_of_lines(lines: DataFrame) -> DataFrame:
+    """Turn :func:`merged_lines` into one row per line and unit."""
+    pairs = F.arrays_zip(F.col("names").alias("unit_name"), F.col("cells").alias("cell"))
+    cells = lines.select("*", F.inline(pairs))
+    return cells.select("file_name", "line_no", "unit_name", "time_text", "cell")
+
+
 def parse_values(cells: DataFrame) -> DataFrame:
     """Add each cell's numeric ``value``, which is null for a missing cell and for junk."""
     return cells.withColumn("value", parse_number("cell"))

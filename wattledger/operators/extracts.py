@@ -103,8 +103,11 @@ def parse_extracts(files: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
-def file_statuses(extracts: DataFrame) -> DataFrame:
-    """Each parsed file's status, with its line counts if it got as far as its data lines."""
+def file_statuses(extracts: DataFrame, job: str | None = None) -> DataFrame:
+    """Each parsed file's status, with its line counts if it got as far as its data lines.
+
+    The file counts as ``consumed_by`` the job, unless it could not be opened.
+    """
     timed = F.when(F.col("status").isin("ok", "bad_time"), F.col("timed"))
     return extracts.select(
         "layout",
@@ -114,6 +117,7 @@ def file_statuses(extracts: DataFrame) -> DataFrame:
         F.array_size(F.array_remove(timed, True)).cast("long").alias("bad_times"),
         F.nullifzero(F.array_position(timed, False)).cast("int").alias("first_bad_line"),
         "modified_at",
+        F.when(F.isnotnull("timed"), F.lit(job).cast("string")).alias("consumed_by"),
     )
 
 

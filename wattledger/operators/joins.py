@@ -22,9 +22,10 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(_DEFAULT_BROADCAST_LIMIT)))
 
 
-def _size_in_bytes(rows: DataFrame) -> Column:
+def size_in_bytes(rows: DataFrame) -> Column:
     """An aggregate that measures a table as it would lie in memory, not as it is compressed."""
-    texts = (F.col(name).cast("string") for name, kind in rows.dtypes if "string" in kind)
+    varying = (name for name, kind in rows.dtypes if "string" in kind or "array" in kind)
+    texts = (F.col(name).cast("string") for name in varying)
     fixed = F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long")
     row = sum((F.coalesce(F.octet_length(text), F.lit(0)) for text in texts), fixed)
     return F.coalesce(F.sum(row), F.lit(0)).alias("size")
@@ -40,7 +41,7 @@ def lookup(
     over all partitions by their ``salt_by`` column.
     """
     spark = facts.sparkSession
-    if dimension.agg(_size_in_bytes(dimension)).first().size <= _broadcast_limit(spark):
+    if dimension.agg(size_in_bytes(dimension)).first().size <= _broadcast_limit(spark):
         return facts.join(F.broadcast(dimension), key, how)
 
     hashed = F.xxhash64(key)
@@ -60,7 +61,7 @@ def range_join(facts: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFram
     """
     ranges = materialize(ranges.where(F.col("start_ts") <= F.col("end_ts")))
     extent = ranges.agg(
-        _size_in_bytes(ranges),
+        size_in_bytes(ranges),
         F.min(F.unix_micros("start_ts")).alias("earliest"),
         F.max(F.unix_micros("end_ts")).alias("latest"),
         F.avg(F.unix_seconds("end_ts") - F.unix_seconds("start_ts")).alias("mean_length"),

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import text, times
-from wattledger.operators.cleaning import merged_cell, signed_lines, with_unit_series
+from wattledger.operators.cleaning import with_unit_series
 from wattledger.operators.extracts import FILTERED, RAW, is_valid
 from wattledger.operators.joins import lookup
 from wattledger.operators.register import site
@@ -48,19 +48,16 @@ def site_file_name(location: Column) -> Column:
     return F.concat(F.lit("site_"), slug, F.lit("_"), digest, F.lit(FILTERED.suffix))
 
 
-def filtered_extract_lines(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The text of each valid raw extract's cleaned file."""
+def filtered_extract_lines(
+    extracts: DataFrame, lines: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The text of each valid raw extract's cleaned file, given its merged ``lines``."""
     file_name = filtered_file_name(F.col("file_name")).alias("file_name")
     headers = with_unit_series(extracts.where(is_valid()), rules).select(
         file_name, _filtered_header(F.col("series.unit_name"))
     )
-    cells = F.transform("series", lambda unit: merged_cell(unit.start, unit.twins))
-    lines = (
-        signed_lines(extracts, rules)
-        .withColumn("cells", cells)
-        .select(file_name, "line_no", _csv_line(F.col("time_text"), F.col("cells")))
-    )
-    return lines.unionByName(headers, allowMissingColumns=True)
+    data = lines.select(file_name, "line_no", _csv_line(F.col("time_text"), F.col("cells")))
+    return data.unionByName(headers, allowMissingColumns=True)
 
 
 def _column_positions(headers: DataFrame) -> DataFrame:
@@ -102,9 +99,14 @@ def raw_extract_lines(extract: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     A download is split by UTC day and into parts of a few dozen units, so no file grows with the
     fleet or with the range. A unit's generation stands to the left of its consumption. All labels
     of the monitored type are written as that type, so a revision counts whichever of them it has.
+    The file whose name sorts last holds the greatest time.
     """
-    units = extract.agg(F.count_distinct("unit_name")).first()[0]
-    part = F.pmod(F.xxhash64("unit_name"), F.lit(max(1, math.ceil(units / _UNITS_PER_RAW_FILE))))
+    position = F.hash("unit_name").cast("long")
+    of_latest = F.max(F.struct("ts", position.alias("position"))).position
+    units, last = extract.agg(F.count_distinct("unit_name"), of_latest).first()
+    parts = max(1, math.ceil(units / _UNITS_PER_RAW_FILE))
+    number = F.pmod(position - (last or 0) - 1, F.lit(parts))
+    part = F.lpad(number.cast("string"), len(str(parts - 1)), "0")
     stem = F.concat_ws("_", "label", times.utc_date("ts").cast("string"), part)
     series = ["unit_name", "consumed", "production_type"]
     is_monitored = text.mentions("production_type", rules.production_type)

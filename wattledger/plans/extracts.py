@@ -8,7 +8,7 @@ from wattledger.operators import cleaning, coverage, extracts, loading
 from wattledger.operators.extracts import FILTERED, RAW, Layout
 from wattledger.plans.common import scratch_store
 from wattledger.sources.inputs import read_archive, read_inputs
-from wattledger.sources.scratch import materialize, scratch_folder
+from wattledger.sources.scratch import scratch_folder, stage
 
 
 def _files(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
@@ -37,7 +37,7 @@ def filtered_extract_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record a status for every file, so that a broken one is refused with a reason."""
     statuses = load.record_statuses(scratch_store(spark), _both_layouts(spark, data_dir))
-    return statuses.drop("modified_at")
+    return statuses.drop("modified_at", "consumed_by")
 
 
 def rejected_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,16 +64,14 @@ def localize_naive_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each download was new, repeated, revised, blank or rejected."""
-    parsed = materialize(_parsed(spark, data_dir, RAW))
+    parsed = stage(_parsed(spark, data_dir, RAW))
     return loading.load_audit(parsed, cleaning.clean_cells(parsed))
 
 
 def clean_extracts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a filtered extract for each valid raw one, and list the cells written."""
     folder = scratch_folder(spark, "filtered")
-    parsed = files.clean_extracts(scratch_store(spark), _files(spark, data_dir, RAW), folder)
-    cells = cleaning.clean_cells(parsed)
-    return cells.select("file_name", "line_no", "unit_name", "time_text", "cell")
+    return files.clean_extracts(scratch_store(spark), _files(spark, data_dir, RAW), folder).cells
 
 
 def export_wide_extracts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,9 @@ from operator import itemgetter
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
+from pyspark import TaskContext
+
+PIECES = "file_name string, part string, start bigint, size bigint"
 
 _URI = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?(?P<path>/.*)?")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -26,12 +29,14 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
 
 
 def _read_text(file_system: fs.FileSystem, path: str) -> str | None:
-    """A file's text, or None if the file is at fault. Other errors make Spark retry the task."""
+    """A file's text, or None if it is gone or locked. Other errors make Spark retry the task."""
     try:
         with file_system.open_input_stream(path, compression=None) as stream:
             return stream.read().decode("utf-8-sig")
-    except (FileNotFoundError, PermissionError, UnicodeDecodeError):
+    except (FileNotFoundError, PermissionError):
         return None
+    except UnicodeDecodeError:
+        return ""
 
 
 def read_texts(uri: str, names: pa.Array) -> pa.Array:
@@ -50,21 +55,52 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]
         yield from zip(runs.values.to_pylist(), (text.as_buffer() for text in texts))
 
 
-def write_lines(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream sorted ``(file_name, line)`` batches into files; yield how many were written.
+def _write_pieces(uri: str, pieces: Iterator[tuple[str, pa.Buffer]]) -> Iterator[pa.RecordBatch]:
+    """Stream pieces of text, in order of file, into their files; yield how many were written.
 
     A file gets its name only when it is complete, so a lost or repeated task does no harm.
     """
     file_system, folder = open_folder(uri)
     written = 0
-    for name, pieces in groupby(_pieces(batches), key=itemgetter(0)):
+    for name, own in groupby(pieces, key=itemgetter(0)):
         if "/" in name:
             raise ValueError(f"{name!r} is not a plain file name")
         unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
         with file_system.open_output_stream(unfinished) as stream:
-            for _, text in pieces:
+            for _, text in own:
                 stream.write(text)
                 stream.write(b"\n")
         file_system.move(unfinished, f"{folder}/{name}")
         written += 1
     yield pa.record_batch({"files": [written]})
+
+
+def write_lines(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream sorted ``(file_name, line)`` batches into files; yield how many were written."""
+    return _write_pieces(uri, _pieces(batches))
+
+
+def write_parts(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Stream a task's sorted lines into one part, and yield where each piece of a file lies in it.
+
+    The names of the parts sort in the order of their tasks.
+    """
+    file_system, folder = open_folder(uri)
+    part = f"{TaskContext.get().partitionId():010d}-{uuid.uuid4().hex}"
+    with file_system.open_output_stream(f"{folder}/{part}") as stream:
+        for name, text in _pieces(batches):
+            place = {"start": [stream.tell()], "size": [stream.write(text)]}
+            yield pa.record_batch({"file_name": [name], "part": [part], **place})
+
+
+def join_parts(
+    parts_uri: str, uri: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Copy the sorted pieces that :func:`write_parts` gave into their files."""
+    file_system, folder = open_folder(parts_uri)
+
+    def read(piece: dict) -> tuple[str, bytes]:
+        with file_system.open_input_file(f"{folder}/{piece['part']}") as part:
+            return piece["file_name"], part.read_at(piece["size"], piece["start"])
+
+    return _write_pieces(uri, (read(piece) for batch in batches for piece in batch.to_pylist()))

@@ -5,8 +5,10 @@ its writers choose file names themselves. Downloads do have such names, and thei
 for exact ones, so these files are opened directly, in Spark tasks.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wattledger.sources import file_tasks
 from wattledger.sources.paths import make_folder, qualify
+from wattledger.sources.scratch import scratch_folder, temporary_scratch
 
 cloudpickle.register_pickle_by_value(file_tasks)
 
@@ -22,16 +25,8 @@ _BYTES_PER_TASK = 32 * 1024 * 1024
 _COST_OF_OPENING = 64 * 1024
 
 
-def read_folder(
-    spark: SparkSession, folder: str, suffix: str = "", skip: DataFrame | None = None
-) -> DataFrame:
-    """Every file with a suffix in a folder, as ``file_name``, ``modified_at`` and ``content``.
-
-    An absent folder has no rows, and a file that is unreadable or not UTF-8 has null content.
-    A file is opened only if its content is used after all filters on the other two columns.
-    Files that match a row of ``skip`` on its columns are left out.
-    """
-    uri = qualify(spark, folder)
+def _list_files(spark: SparkSession, uri: str, suffix: str, skip: DataFrame | None) -> pa.Table:
+    """The names and times of a folder's files, and as ``work`` what it takes to read each."""
     file_system, path = file_tasks.open_folder(uri)
     entries = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
     files = [entry for entry in entries if entry.is_file and entry.base_name.endswith(suffix)]
@@ -39,22 +34,52 @@ def read_folder(
         {
             "file_name": pa.array([file.base_name for file in files], pa.string()),
             "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
+            "work": pa.array([file.size + _COST_OF_OPENING for file in files], pa.int64()),
         }
     )
-    work = sum(file.size + _COST_OF_OPENING for file in files)
-    tasks = min(len(files), max(spark.sparkContext.defaultParallelism, work // _BYTES_PER_TASK))
+    if skip is None:
+        return listing
+    return spark.createDataFrame(listing).join(skip, skip.columns, "left_anti").toArrow()
+
 
+def _open_files(spark: SparkSession, uri: str, listing: pa.Table) -> DataFrame:
     @F.arrow_udf("string")
     def read_content(names: pa.Array) -> pa.Array:
         return file_tasks.read_texts(uri, names)
 
-    wanted = spark.createDataFrame(listing)
-    if skip is not None:
-        wanted = wanted.join(skip, skip.columns, "left_anti").select(*wanted.columns)
+    by_size = int(listing["work"].to_numpy().sum()) // _BYTES_PER_TASK
+    tasks = min(len(listing), max(spark.sparkContext.defaultParallelism, by_size))
+    wanted = spark.createDataFrame(listing).select("file_name", "modified_at")
     spread = wanted.repartition(max(tasks, 1), "file_name")
     return spread.withColumn("content", read_content("file_name"))
 
 
+def read_folder(
+    spark: SparkSession, folder: str, suffix: str = "", skip: DataFrame | None = None
+) -> DataFrame:
+    """Every file with a suffix in a folder, as ``file_name``, ``modified_at`` and ``content``.
+
+    An absent folder has no rows. The content is null if a file cannot be opened, and empty if it is
+    not UTF-8. A file is opened only if its content is used after all filters on the other two
+    columns. Files that match a row of ``skip`` on its columns are left out.
+    """
+    uri = qualify(spark, folder)
+    return _open_files(spark, uri, _list_files(spark, uri, suffix, skip))
+
+
+def read_folder_in_batches(
+    spark: SparkSession, folder: str, suffix: str, skip: DataFrame | None, batch_bytes: int
+) -> Iterator[DataFrame]:
+    """All the rows of :func:`read_folder`, oldest files first, about ``batch_bytes`` at a time."""
+    uri = qualify(spark, folder)
+    order = [("modified_at", "ascending"), ("file_name", "ascending")]
+    listing = _list_files(spark, uri, suffix, skip).sort_by(order)
+    work = listing["work"].to_numpy()
+    batch_of_file = (np.cumsum(work) - work) // batch_bytes
+    for batch in np.unique(batch_of_file):
+        yield _open_files(spark, uri, listing.filter(batch_of_file == batch))
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` and text of each ``line`` in a folder of ordinarily named files.
 
@@ -80,3 +105,23 @@ def write_files(lines: DataFrame, folder: str) -> int:
         .agg(F.coalesce(F.sum("files"), F.lit(0)))
         .first()[0]
     )
+
+
+def write_large_files(lines: DataFrame, folder: str) -> None:
+    """As :func:`write_files`, where one file may hold much of all lines.
+
+    The lines are sorted and joined in ranges of equal size, each by its own task, on the shared
+    scratch space. The one task that a file needs then only copies the bytes of its ranges.
+    """
+    spark, order = lines.sparkSession, ("file_name", "line_no")
+    make_folder(spark, folder)
+    with temporary_scratch(spark):
+        parts = qualify(spark, scratch_folder(spark, "parts"))
+        make_folder(spark, parts)
+        ranges = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+        write = partial(file_tasks.write_parts, parts)
+        pieces = ranges.select("file_name", "line").mapInArrow(write, file_tasks.PIECES)
+        by_file = pieces.repartition(spark.sparkContext.defaultParallelism, "file_name")
+        in_order = by_file.sortWithinPartitions("file_name", "part", "start")
+        join = partial(file_tasks.join_parts, parts, qualify(spark, folder))
+        in_order.mapInArrow(join, "files bigint").count()

@@ -32,7 +32,7 @@ UNIT_STATUS = (
 )
 FILE_STATUSES = (
     "layout string, file_name string, status string, data_lines bigint, bad_times bigint, "
-    "first_bad_line int, modified_at timestamp"
+    "first_bad_line int, modified_at timestamp, consumed_by string"
 )
 REJECTED_CELLS = (
     "layout string, file_name string, line_no int, unit_name string, ts timestamp, cell string"

@@ -18,7 +18,7 @@ class Store:
         extracts: Downloads from the feed, partitioned by label.
         requested_extracts: Downloads made on request, partitioned by request and label.
         backfill_attempts: Every window that a backfill has tried, and what it found.
-        file_statuses: Why each file was loaded or refused.
+        file_statuses: Why each file was taken or refused, and which job has dealt with it.
         rejected_cells: Cells of extracts that are not numbers.
         rejected_feed: Consumption that the feed published with a sign of its own.
         unusable_arrivals: Arrivals without a unit, a time or a value.

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from wattledger.operators.joins import size_in_bytes
 from wattledger.sources.inputs import with_finite_doubles
 from wattledger.sources.paths import make_folder, move_folder
-from wattledger.sources.scratch import scratch_folder
+from wattledger.sources.scratch import scratch_folder, temporary_scratch
+
+BATCH_BYTES = 16 * 1024**3
 
 # Spark would otherwise pass over files modified more than a week before the newest one.
 _ANY_FILE_AGE = "36500d"
@@ -37,12 +40,13 @@ def for_each_batch(
     """Start a stream that calls ``handle(batch, tag)``.
 
     A batch that is replayed after a stop gets the same tag, and no other batch of any stream does,
-    so table writes made with the tag happen exactly once.
+    so table writes made with the tag happen exactly once. What a batch stages goes when it ends.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{stream_id}-{batch_id}")
+        with temporary_scratch(batch.sparkSession):
+            handle(batch, f"{stream_id}-{batch_id}")
 
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
     return (
@@ -54,9 +58,19 @@ def for_each_batch(
     )
 
 
-def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that land in a folder, as a stream with a declared schema."""
+def watch_parquet(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    batch_bytes: int | None = BATCH_BYTES,
+) -> DataFrame:
+    """The rows of the Parquet files that land in a folder, as a stream with a declared schema.
+
+    A backlog is taken oldest files first, in batches of ``batch_bytes`` unless that is None.
+    """
     reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return with_finite_doubles(reader.parquet(folder))
 
 
@@ -78,17 +92,20 @@ def replay(
     order_by: str,
     start: Callable[[DataFrame, Progress], StreamingQuery],
     batches: int = 3,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Play a stored log through a streaming job, in order of an integer or timestamp column.
 
     Ranges of the log land in a watched folder one after another, each as however many files it
-    needs. After each the job is resumed from its checkpoint, so a range is one batch.
+    needs. After each the job is resumed from its checkpoint, so a range is one batch. There are
+    more than ``batches`` of them if each would otherwise exceed ``batch_bytes``.
     """
     spark = log.sparkSession
     folder = scratch_folder(spark, "replay")
     landing, progress = f"{folder}/landing", Progress(f"{folder}/checkpoint")
     make_folder(spark, landing)
-    stream = watch_parquet(spark, f"{landing}/*", log.schema)
+    stream = watch_parquet(spark, f"{landing}/*", log.schema, batch_bytes=None)
+    batches = max(batches, -(-log.agg(size_in_bytes(log)).first().size // batch_bytes))
     for number, waiting in enumerate(_write_ranges(log, order_by, batches, f"{folder}/waiting")):
         move_folder(spark, waiting, f"{landing}/{number}")
         start(stream, progress).awaitTermination()

@@ -5,13 +5,14 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wattledger.jobs.files import pending_files
+from wattledger.jobs.files import pending_batches
 from wattledger.jobs.load import load_extracts
 from wattledger.jobs.report import Audience, publish_report
 from wattledger.jobs.storing import append_arrivals
 from wattledger.operators.extracts import RAW
+from wattledger.sources.scratch import temporary_scratch
 from wattledger.sources.store import Store
-from wattledger.streaming.batches import Progress, for_each_batch
+from wattledger.streaming.batches import BATCH_BYTES, Progress, for_each_batch
 
 
 def ingest_stream(store: Store, files: DataFrame, progress: Progress) -> StreamingQuery:
@@ -19,22 +20,24 @@ def ingest_stream(store: Store, files: DataFrame, progress: Progress) -> Streami
     return for_each_batch(files, progress, lambda batch, _: load_extracts(store, batch, RAW))
 
 
-def _load_pending(store: Store, folder: str) -> None:
-    pending = pending_files(store, folder, RAW)
-    if not pending.isEmpty():
-        load_extracts(store, pending, RAW)
-
-
-def ingest_folder(store: Store, folder: str, progress: Progress) -> StreamingQuery:
+def ingest_folder(
+    store: Store, folder: str, progress: Progress, batch_bytes: int = BATCH_BYTES
+) -> StreamingQuery:
     """Watch a folder for raw extracts as CSV files, and load them. Files must land whole.
 
     Spark's file source does not see empty files, names that start with ``_`` or files with an old
-    modification time. So each trigger lists the folder and takes what has no status in the store.
+    modification time. So each trigger lists the folder and takes all that is pending, in file order
+    and ``batch_bytes`` at a time. A stop in a backlog repeats only the batch that it interrupted.
     """
+
+    def drain(*_) -> None:
+        for files in pending_batches(store, folder, RAW, batch_bytes):
+            with temporary_scratch(store.spark):
+                load_extracts(store, files, RAW)
+
     # A run that follows closely on the last one may get no trigger at all.
-    _load_pending(store, folder)
-    triggers = store.spark.readStream.format("rate").load()
-    return for_each_batch(triggers, progress, lambda *_: _load_pending(store, folder))
+    drain()
+    return for_each_batch(store.spark.readStream.format("rate").load(), progress, drain)
 
 
 def report_stream(
