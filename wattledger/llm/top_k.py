@@ -128,16 +128,21 @@ def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
 
 
 def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+    """The rows that take part, as ``id`` and ``vector``."""
     vector = F.col(vector_col).cast("array<long>").alias("vector")
     rows = rows.select(F.col(id_col).cast("long").alias("id"), vector)
     squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    usable = rows.where(F.col("id").isNotNull() & (squared_norm < _LARGEST_SQUARED_NORM))
-    return usable.withColumn("key", F.xxhash64("id", "vector"))
+    return rows.where(F.col("id").isNotNull() & (squared_norm < _LARGEST_SQUARED_NORM))
+
+
+def _numbered(rows: DataFrame) -> DataFrame:
+    """Give even equal rows different keys, staged so that a retried task sees the same ones."""
+    return stage(rows.withColumn("key", F.monotonically_increasing_id()))
 
 
 def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
     """Put each row into one part of its own side, with a copy for every part of the other."""
-    placed = rows.withColumn(own, F.pmod("key", F.lit(own_count)).cast("int"))
+    placed = rows.withColumn(own, F.pmod(F.xxhash64("key"), F.lit(own_count)).cast("int"))
     return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
 
 
@@ -148,7 +153,7 @@ def top_k_search(
     *,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    part_components: int = 1 << 20,
+    part_components: int = 1 << 22,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, the id and ``score``.
 
@@ -163,8 +168,8 @@ def top_k_search(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries = stage(_usable(queries, id_col, vector_col).distinct())
-    candidates = stage(_usable(candidates, id_col, vector_col))
+    queries = _numbered(_usable(queries, id_col, vector_col).distinct())
+    candidates = _numbered(_usable(candidates, id_col, vector_col))
     components = F.sum(F.size("vector") + 2)
     asked, offered = (side.agg(components).first()[0] for side in (queries, candidates))
     blocks = 1 + (asked or 0) // part_components
