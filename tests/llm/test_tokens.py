@@ -57,7 +57,7 @@ def test_texts_spread_over_small_batches_keep_their_tokens(name):
 def test_a_tokenizer_without_safe_boundaries_is_refused():
     spec = json.loads(Path(tokenizer_file(BYTE_BPE)).read_text("utf-8"))
     spec["pre_tokenizer"]["add_prefix_space"] = True
-    with pytest.raises(ValueError, match="cut at white space"):
+    with pytest.raises(ValueError, match="cut between words"):
         library_encoder(json.dumps(spec))
 
 

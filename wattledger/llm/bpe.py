@@ -22,7 +22,7 @@ from wattledger.llm.arrays import (
     run_offsets,
     text_slices,
 )
-from wattledger.llm.pieces import PIECE_BATCH_BYTES, PieceEncoder
+from wattledger.llm.pieces import PIECE_BATCH_BYTES, PieceEncoder, cut_pieces
 from wattledger.llm.tasks import PerWorker
 
 _NO_MERGE = np.iinfo(np.int32).max
@@ -61,12 +61,14 @@ def _read_vocabulary(tokenizer_path: str) -> dict:
     model, splitter = spec["model"], spec["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     flags = ("single_word", "lstrip", "rstrip")
+    specials = pa.array([token["content"] for token in spec["added_tokens"]], pa.string())
     if (
         (model["type"], splitter.get("type"), spec["normalizer"]) != ("BPE", "ByteLevel", None)
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
         or any(map(model.get, options))
         or any(token[flag] for token in spec["added_tokens"] for flag in flags)
+        or len(cut_pieces(specials)[0]) != len(specials)
     ):
         raise ValueError(f"{tokenizer_path} is not a plain byte-level BPE tokenizer")
     return spec

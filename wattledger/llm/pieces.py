@@ -1,11 +1,14 @@
 """Tokenizing a batch of texts piece by piece, each distinct piece once.
 
-A text is cut in front of ASCII white space that follows any other character. Tokenizers that split
-into words first never join across such a place, so the pieces give the tokens of the whole.
+A text is cut in front of ASCII white space that follows anything but white space, and in front of
+punctuation that follows an ASCII letter. Tokenizers that split into words first never join across
+such a place, so the pieces give the tokens of the whole.
 """
 
+import os
+from array import array
 from collections.abc import Callable, Iterator
-from itertools import batched, chain
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
@@ -13,12 +16,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wattledger.llm.arrays import Ragged, balanced_slices, offsets_of
-from wattledger.llm.words import is_space
+from wattledger.llm.arrays import Ragged, balanced_slices
+from wattledger.llm.words import between, is_space
 
-PIECE_BATCH_BYTES = 8 * 1024 * 1024
-_MEMORY_BYTES = 48 * 1024 * 1024
-_PIECES_PER_CALL = 4096
+PIECE_BATCH_BYTES = 3 * 1024 * 1024
+_MEMORY_BYTES = 32 * 1024 * 1024
+_PIECES_PER_CALL = 256
 
 # The white space of Unicode beyond ASCII.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -39,6 +42,7 @@ def cut_pieces(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     three = third.astype(np.int64) << 16 | two
     is_cut[1 + doubtful] = ~(np.isin(two, _WIDE_SPACE_BYTES) | np.isin(three, _WIDE_SPACE_BYTES))
 
+    is_cut[1:-1] |= between(data.values[:-1] | 0x20, "a", "z") & between(data.values[1:], "!", "/")
     is_cut[data.offsets] = True
     cuts = np.flatnonzero(is_cut)
     return Ragged(data.values, cuts), np.searchsorted(cuts, data.offsets)
@@ -54,7 +58,7 @@ class PieceEncoder:
     def __init__(self, encode_pieces: Callable[[list[str]], Ragged], batch_bytes: int):
         self._encode_pieces = encode_pieces
         self._batch_bytes = batch_bytes
-        self._known = self._known_ids = pa.array([], pa.binary())
+        self._known = self._known_ids = pa.chunked_array([], pa.binary())
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         places = pc.index_in(self._known, distinct)
@@ -62,12 +66,12 @@ class PieceEncoder:
         is_new[places.drop_null().to_numpy()] = False
         new = distinct.filter(is_new)
         new_ids = self._encode_pieces(new.cast(pa.string()).to_pylist()).to_bytes()
-        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        ids = pa.concat_arrays([*self._known_ids.filter(places.is_valid()).chunks, new_ids])
         order = np.argsort(np.concatenate([places.drop_null().to_numpy(), np.flatnonzero(is_new)]))
 
-        if self._known.nbytes + self._known_ids.nbytes < _MEMORY_BYTES:
-            self._known = pa.concat_arrays([self._known, new])
-            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        if len(new) and self._known.nbytes + self._known_ids.nbytes < _MEMORY_BYTES:
+            self._known = pa.chunked_array([*self._known.chunks, new])
+            self._known_ids = pa.chunked_array([*self._known_ids.chunks, new_ids])
         return ids.take(order)
 
     def _batches(self, pieces: Ragged) -> Iterator[tuple[pa.Array, pa.Array]]:
@@ -94,22 +98,24 @@ class PieceEncoder:
 
 def library_encoder(definition: str, batch_bytes: int = PIECE_BATCH_BYTES) -> PieceEncoder:
     """An encoder that calls the ``tokenizers`` library, adding, cutting and padding nothing."""
+    # A task has one core, and each of the library's threads would hold memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
 
     def encode_pieces(pieces: list[str]) -> Ragged:
-        ids = [
-            encoding.ids
-            for call in batched(pieces, _PIECES_PER_CALL)
-            for encoding in tokenizer.encode_batch_fast(list(call), add_special_tokens=False)
-        ]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return Ragged(np.fromiter(chain.from_iterable(ids), np.int32), offsets_of(lengths))
+        ids, offsets = array("i"), array("q", [0])
+        for call in batched(pieces, _PIECES_PER_CALL):
+            for encoding in tokenizer.encode_batch_fast(call, add_special_tokens=False):
+                ids.fromlist(encoding.ids)
+                offsets.append(len(ids))
+        return Ragged(np.array(ids), np.array(offsets))
 
     encoder = PieceEncoder(encode_pieces, batch_bytes)
-    if not np.array_equal(encoder.encode(pa.array([_PROBE]))[0], encode_pieces([_PROBE])[0]):
-        raise ValueError("This tokenizer gives other tokens when a text is cut at white space")
+    probe = _PROBE + " ".join(map(str, tokenizer.get_added_tokens_decoder().values()))
+    if not np.array_equal(encoder.encode(pa.array([probe]))[0], encode_pieces([probe])[0]):
+        raise ValueError("This tokenizer gives other tokens when a text is cut between words")
     return encoder
 
 
