@@ -20,6 +20,7 @@ HASH_BITS = 57
 
 _TEXT_BYTES_PER_GROUP = 8 * 1024 * 1024
 _NO_OWNER = 0
+_TEXT_COLUMNS = ("owner", "shared", "node", "check", "size")
 _SCREENED = f"owner bigint, shared bigint, node {NODE}, check bigint, size bigint"
 
 
@@ -65,36 +66,53 @@ def _screening_packets(batch: pa.RecordBatch, width: int, buckets: int) -> pa.Ta
     }
     shingles = {
         "bucket": bucket[packets[:-1]],
-        "hashes": Ragged(hashes.astype(np.uint32)[order], packets).to_bytes(),
         "senders": Ragged(senders[runs[:-1]], runs_of_packet).to_lists(),
         "counts": Ragged(np.diff(runs).astype(np.int32), runs_of_packet).to_lists(),
+        "hashes": Ragged(hashes.astype(np.uint32)[order], packets).to_bytes(),
     }
     return pa.concat_tables([pa.table(texts), pa.table(shingles)], promote_options="default")
 
 
-def _screen_bucket(bucket: pa.Table) -> pa.Table:
-    """How many shingles of each owner meet another in the bucket. Rows of texts pass through."""
+def _beside_texts(bucket: pa.Table, columns: dict, *kept: str) -> pa.Table:
+    """New rows, together with the bucket's rows of texts, which only pass through."""
+    texts = bucket.filter(pc.is_valid(bucket["size"])).select([*kept, *_TEXT_COLUMNS])
+    return pa.concat_tables([texts, pa.table(columns)], promote_options="default")
+
+
+def _screen_bucket(bucket: pa.Table, buckets: int) -> pa.Table:
+    """How many shingles of each sender meet another here, in packets for the senders' buckets."""
     hashes = Ragged.of_bytes(bucket["hashes"], np.uint32).values
     senders, counts = (Ragged.of_lists(bucket[name]).values for name in ("senders", "counts"))
     run = np.repeat(np.arange(len(senders), dtype=np.uint64), counts)
     entries = np.sort(hashes.astype(np.uint64) << np.uint64(32) | run)
     meets = np.zeros(len(entries) + 1, bool)
     meets[1:-1] = np.diff(entries >> np.uint64(32)) == 0
-    shared = np.bincount(entries[meets[1:] | meets[:-1]].astype(np.uint32), minlength=len(senders))
-    owned = (shared > 0) & (senders != _NO_OWNER)
+    met = senders[entries[meets[1:] | meets[:-1]].astype(np.uint32)]
+
+    owners, shared = np.unique(met[met != _NO_OWNER].view(np.uint64), return_counts=True)
+    home = _bucket_of(owners, buckets)
+    packets = run_offsets(home)
+    answers = {
+        "bucket": home[packets[:-1]],
+        "senders": Ragged(owners.view(np.int64), packets).to_lists(),
+        "counts": Ragged(shared.astype(np.int32), packets).to_lists(),
+    }
+    return _beside_texts(bucket, answers, "bucket")
 
-    texts = bucket.select(["owner", "shared", "node", "check", "size"])
-    found = pa.table({"owner": senders[owned], "shared": shared[owned]})
-    texts = texts.filter(pc.is_valid(texts["size"]))
-    return pa.concat_tables([texts, found], promote_options="default")
+
+def _sum_answers(bucket: pa.Table) -> pa.Table:
+    senders, counts = (Ragged.of_lists(bucket[name]).values for name in ("senders", "counts"))
+    owners, owner = np.unique(senders, return_inverse=True)
+    shared = np.bincount(owner, counts).astype(np.int64)
+    return _beside_texts(bucket, {"owner": owners, "shared": shared})
 
 
 def screen_texts(rows: DataFrame, width: int) -> DataFrame:
     """Size up every ``(node, text)`` row, and bound how many of its shingles other rows have.
 
     The result has a row per text, with its ``node``, the ``size`` of its shingle set and the two
-    halves of that set's digest, ``owner`` and ``check``. Further rows have only an ``owner``. The
-    bound is the sum of ``shared`` over all rows of an owner.
+    halves of that set's digest, ``owner`` and ``check``. An owner may have one further row without
+    a text. The bound is the sum of ``shared`` over all rows of an owner.
     """
     buckets = _group_count(rows)
 
@@ -102,9 +120,15 @@ def screen_texts(rows: DataFrame, width: int) -> DataFrame:
         for batch in text_batches(batches):
             yield from _screening_packets(batch, width, buckets).to_batches()
 
-    packet = f"bucket bigint, {_SCREENED}, hashes binary, senders array<bigint>, counts array<int>"
-    routed = rows.withColumn("route", F.pmod(F.xxhash64("node"), F.lit(buckets)))
-    return routed.mapInArrow(send, packet).groupBy("bucket").applyInArrow(_screen_bucket, _SCREENED)
+    answer = f"bucket bigint, {_SCREENED}, senders array<bigint>, counts array<int>"
+    return (
+        rows.withColumn("route", F.pmod(F.xxhash64("node"), F.lit(buckets)))
+        .mapInArrow(send, f"{answer}, hashes binary")
+        .groupBy("bucket")
+        .applyInArrow(lambda bucket: _screen_bucket(bucket, buckets), answer)
+        .groupBy("bucket")
+        .applyInArrow(_sum_answers, _SCREENED)
+    )
 
 
 def _total_counts(bucket: pa.Table) -> pa.Table:
