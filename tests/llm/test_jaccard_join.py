@@ -16,6 +16,8 @@ from wattledger.llm.components import connected_components
 from wattledger.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from wattledger.llm.queries import near_duplicate_groups
 from wattledger.llm.queries_sql import NEAR_DUPLICATE_GROUPS
+from wattledger.llm.set_cells import tiles, with_cells
+from wattledger.llm.shingle_counts import HASH_BITS
 from wattledger.llm.skip_index import Sets, SkipIndex, link_matrix
 from wattledger.llm.words import shingle_sets
 
@@ -106,6 +108,17 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows(kept, "doc_id") == in_order([(None,), (None,), *(row[:1] for row in roots)])
 
 
+def test_a_large_group_of_close_copies_needs_no_tiles(spark):
+    def without(token: int) -> list[int]:
+        return [(40 << HASH_BITS) + kept for kept in range(100) if kept != token]
+
+    tokens = [without(number % 100) for number in range(3000)]
+    sets = spark.createDataFrame(pa.table({"node": range(3000), "tokens": tokens}))
+    dealt = with_cells(sets.selectExpr("*", "100L AS size", "99L AS shared", "1 AS copies"), 75, 50)
+    assert max(count for _, count in rows(dealt.groupBy("cell").count())) < 100
+    assert tiles(dealt, 75).count() == 0
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows(jaccard_join(documents(spark, []))) == []
 

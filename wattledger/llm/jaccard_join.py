@@ -2,14 +2,15 @@
 
 1. A pass over all texts finds equal sets, and the sets that share enough to link with any other.
 2. Those sets get their shared shingles in order of rarity.
-3. They are dealt into cells of bounded size, similar sets mostly together. Two cells form a tile
-   if a prefix token of both passes the position filter, so every possible link is in one tile.
+3. They are dealt into cells of bounded size (:mod:`wattledger.llm.set_cells`). Two cells form a
+   tile if a prefix token of both passes the position filter. The close copies of a large group
+   form a clique instead, whose links follow from each member's distance to one pivot.
 4. Each tile is joined by set-relation skipping (:mod:`wattledger.llm.skip_index`). It gives back a
    count of links per set and a spanning forest, never the pairs.
 5. The forests are merged into components.
 
-Equal sets cost nothing beyond their rows. Counting the links among ``n`` different near copies
-takes ``(n / cell_sets) ** 2 / 2`` tiles, which are spread over the cluster.
+Equal sets and cliques cost in proportion to their rows. Only ``n`` variants too loose for a clique
+need up to ``(n / cell_sets) ** 2 / 2`` tiles to count their links, spread over the cluster.
 """
 
 import numpy as np
@@ -20,18 +21,16 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import Ragged
 from wattledger.llm.components import connected_components
-from wattledger.llm.shingle_counts import HASH_BITS, order_by_rarity, screen_texts
+from wattledger.llm.set_cells import tiles, with_cells
+from wattledger.llm.shingle_counts import order_by_rarity, screen_texts
 from wattledger.llm.skip_index import Sets, link_matrix, smallest_reachable
 from wattledger.llm.tasks import NODE, node_of
 from wattledger.operators.joins import lookup
 from wattledger.sources.scratch import materialize, stage
 
-_TOKENS_PER_CELL = 1_000_000
-_RANK_OF_FEW_SETS = 8
 
-
-def _rank(token: Column) -> Column:
-    return F.shiftright(token, HASH_BITS)
+def _shares_enough(percent: int) -> Column:
+    return 100 * F.col("shared") >= percent * F.col("size")
 
 
 def _suspects(screened: DataFrame, percent: int) -> DataFrame:
@@ -42,56 +41,8 @@ def _suspects(screened: DataFrame, percent: int) -> DataFrame:
         .agg(F.min("node").alias("node"), F.count("*").alias("copies"))
     )
     bounds = screened.groupBy("owner").agg(F.sum("shared").alias("shared"))
-    enough = 100 * F.col("shared") >= percent * F.col("size")
-    digest = F.struct("owner", "check").alias("digest")
-    return sets.join(bounds, "owner").where(enough).select(digest, "node", "size", "copies")
-
-
-def _with_cells(sets: DataFrame, cell_sets: int) -> DataFrame:
-    """Give each set a ``cell``. Any choice gives the same links; this one makes few tiles.
-
-    A set's family is its least hash among the tokens of about its median rarity, which neither a
-    small edit nor a common line is likely to change. A large family is split, keeping together the
-    few sets that share a rarest token.
-    """
-    tokens = F.col("tokens")
-    median = _rank(F.get(tokens, (F.size(tokens) / 2).cast("int")))
-    typical = F.filter(tokens, lambda token: F.abs(_rank(token) - median) <= 2)
-    family = F.array_min(F.transform(typical, lambda token: token % (1 << HASH_BITS)))
-    sets = stage(sets.withColumn("family", family))
-
-    load = F.greatest(F.count("*") / cell_sets, F.sum(F.size(tokens)) / _TOKENS_PER_CELL)
-    large = sets.groupBy("family").agg(F.ceil(load).alias("parts")).where("parts > 1")
-    salt = F.when(_rank(tokens[0]) <= _RANK_OF_FEW_SETS, tokens[0]).otherwise(F.xxhash64("node"))
-    cell = F.xxhash64("family", F.pmod(salt, F.col("parts")))
-    dealt = lookup(sets, materialize(large), "family", "left", salt_by="node")
-    return dealt.select(cell.alias("cell"), "node", "size", "copies", "tokens")
-
-
-def _meeting_cells(sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of cells ``low < high`` that may hold a link between them."""
-    spare = F.size("tokens") - F.ceil(percent * F.col("size") / 100)
-    prefix = F.posexplode(F.slice("tokens", 1, (spare + 1).cast("int"))).alias("skipped", "token")
-    rest = F.col("shared") - F.col("skipped")
-    entries = (
-        sets.select("cell", "size", F.size("tokens").cast("long").alias("shared"), "tokens")
-        .select("cell", "size", "shared", prefix)
-        .groupBy("token", "cell")
-        .agg(
-            F.min(percent * F.col("size")).alias("demand"),
-            F.max((100 + percent) * rest - percent * F.col("size")).alias("offer"),
-        )
-    )
-    meet = "a.token = b.token AND a.cell < b.cell AND a.offer >= b.demand AND b.offer >= a.demand"
-    pairs = entries.alias("a").join(entries.alias("b"), F.expr(meet))
-    return pairs.select(F.col("a.cell").alias("low"), F.col("b.cell").alias("high")).distinct()
-
-
-def _tiles(sets: DataFrame, percent: int) -> DataFrame:
-    """Each set once for its own cell and once for every cell that this one meets."""
-    meetings = _meeting_cells(sets, percent).withColumn("cell", F.explode(F.array("low", "high")))
-    own = sets.withColumns({"low": F.col("cell"), "high": F.col("cell")})
-    return own.unionByName(sets.join(meetings, "cell"))
+    suspects = sets.join(bounds, "owner").where(_shares_enough(percent))
+    return suspects.select(F.struct("owner", "check").alias("digest"), "node", "size", "copies")
 
 
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
@@ -113,13 +64,21 @@ def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
     return pa.table({"node": tile["node"], "root": roots, "links": links}).filter(links > 0)
 
 
+def _clique_links(sets: DataFrame) -> DataFrame:
+    """As :func:`_join_tile` for the members of cliques, who all link with one another."""
+    members = sets.where("clique IS NOT NULL").select("clique", "node", "copies")
+    cliques = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("n"))
+    return members.join(cliques, "clique").selectExpr("node", "root", "n - copies AS links")
+
+
 def _links(texts: DataFrame, shingle_words: int, percent: int, cell_sets: int) -> DataFrame:
-    """The results of all tiles, for texts whose shingle sets differ."""
-    sets = order_by_rarity(texts, shingle_words)
-    sets = sets.where(100 * F.size("tokens").cast("long") >= percent * F.col("size"))
-    tiles = _tiles(_with_cells(sets, cell_sets), percent).groupBy("low", "high")
+    """The results of all tiles and cliques, for texts whose shingle sets differ."""
+    sets = order_by_rarity(texts, shingle_words).withColumn("shared", F.size("tokens").cast("long"))
+    sets = with_cells(sets.where(_shares_enough(percent)), percent, cell_sets)
+    by_tile = tiles(sets, percent).groupBy("one", "other")
     schema = f"node {NODE}, root {NODE}, links bigint"
-    return tiles.applyInArrow(lambda tile: _join_tile(tile, percent), schema)
+    compared = by_tile.applyInArrow(lambda tile: _join_tile(tile, percent), schema)
+    return compared.unionByName(_clique_links(sets))
 
 
 def _join_nodes(rows: DataFrame, shingle_words: int, percent: int, cell_sets: int) -> DataFrame:
