@@ -257,8 +257,12 @@ def test_unusual_days_are_found_above_the_low_limit(spark):
     units = frame(spark, schemas.UNITS, [unit(1, "RATED 1"), unit(2, "UNRATED 1", None)])
     days = anomalies.unusual_days(production_of(spark, values), units)
     found = [(row[0], row[1].day - 1, row[-1]) for row in rows(days.where("is_unusual"))]
-    reasons = list(zip(oddities, ["level", "shape", "spike", "frozen", "outage"]))
-    assert found == [(unit_id, *reason) for unit_id in (1, 2) for reason in reasons]
+    # Without a nominal there is no low limit, so a standstill is just another level.
+    assert found == [
+        (unit_id, *reason)
+        for unit_id, standstill in ((1, "outage"), (2, "level"))
+        for reason in zip(oddities, ["level", "shape", "spike", "frozen", standstill])
+    ]
 
 
 @on(models.unusual_unit_days, "sf0.01")
