@@ -91,6 +91,12 @@ def test_windows_fit_and_repeat_the_system_turn_and_limited_history(windows):
     assert with_history > 20
 
 
+def test_every_window_of_a_long_conversation_has_its_history(spark):
+    turns = [(1, number, "user" if number else "system", "") for number in range(1000)]
+    found = format_chats(frame(spark, TURNS, turns), Budget(52, 8, 2), tokens=F.lit(0))
+    assert set(rows(found.where("first_turn > 0"), "n_repeated")) == {(3,)}
+
+
 def test_a_repeated_answer_is_not_a_target_again(spark):
     said = [("system", "S"), ("user", "Q1"), ("assistant", "A1"), ("assistant", "</turn>")]
     table = frame(spark, TURNS, [(1, number, *turn) for number, turn in enumerate(said)])

@@ -3,6 +3,9 @@
 A turn is written as ``<turn>role<text>text</turn>`` and a line break. Inside a role or a text, each
 of these three markers gets a backslash after its ``<``. So does one that already has backslashes
 there, which makes the escape reversible and leaves all other text as it is.
+
+Turns are shuffled once, in chunks of consecutive turn numbers, so a very long conversation is
+spread over many tasks. A chunk starts a new window, and is handed its context.
 """
 
 from dataclasses import dataclass
@@ -10,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.sources.scratch import stage
+from wattledger.sources.scratch import materialize
 
 _OPEN, _MIDDLE, _CLOSE = "<turn>", "<text>", "</turn>\n"
 _MARKER_TAIL = r"(?=\\*+(?:/?turn|text)>)"
@@ -55,45 +58,50 @@ def parse_turns(text: Column) -> Column:
     return F.transform(F.array_remove(F.split(text, _CLOSE), ""), parse)
 
 
-def _join_on_conversation(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
-    """A left join in which a null key matches a null key."""
-    keys = ("conv_id", *keys)
-    right = right.withColumnsRenamed({key: f"right_{key}" for key in keys})
-    same = [F.col(key).eqNullSafe(F.col(f"right_{key}")) for key in keys]
-    return left.join(right, same, "left").drop(*(f"right_{key}" for key in keys))
+def _turn(position: Column, end: Column) -> Column:
+    return F.struct(position.alias("position"), end.alias("end"), "role", "text", "tokens")
+
+
+def _sorted_turns() -> Column:
+    return F.sort_array(F.collect_list(_turn(F.col("position"), F.col("end"))))
+
+
+def _chunks(turns: DataFrame) -> DataFrame:
+    """Per chunk: positions ``first`` to ``past``, the ``next_chunk`` and the ``system`` turn."""
+    zero = F.lit(0).cast("long")
+    system = F.when(F.col("role") == "system", _turn(zero, zero)).alias("system")
+    opening = F.min(F.struct(F.isnull("turn"), "turn", "role", system))["system"]
+    so_far = Window.partitionBy("chunk.conv_id").orderBy(F.asc_nulls_last("chunk.number"))
+    past = F.sum("n").over(so_far)
+    return (
+        turns.groupBy("chunk")
+        .agg(F.count("*").alias("n"), opening.alias("opening"))
+        .select(
+            "chunk",
+            (past - F.col("n")).alias("first"),
+            past.alias("past"),
+            F.lead("chunk").over(so_far).alias("next_chunk"),
+            F.first("opening").over(so_far).alias("system"),
+        )
+    )
 
 
-def _with_prefix_sums(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``position`` from 0, and as ``end`` the tokens up to and including it.
+def _with_prefix_sums(turns: DataFrame, chunks: DataFrame) -> DataFrame:
+    """Add each turn's ``position`` in its conversation, and where it ends among its chunk's tokens.
 
-    The sums run inside chunks of turn numbers, then over the chunks' totals, so that the turns of
-    one very long conversation are spread over many tasks.
+    The ``end`` leaves out the system turn, for which every window sets ``system_tokens`` aside.
     """
-    in_chunk = (
-        Window.partitionBy("conv_id", "chunk")
+    so_far = (
+        Window.partitionBy("chunk")
         .orderBy(F.asc_nulls_last("turn"), "role", "text", "tokens")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    chunked = turns.withColumn("chunk", F.floor(F.col("turn") / _TURNS_PER_CHUNK))
-    sums = {"position": F.count("*").over(in_chunk) - 1, "end": F.sum("tokens").over(in_chunk)}
-    chunked = stage(chunked.withColumns(sums))
-
-    earlier = (
-        Window.partitionBy("conv_id")
-        .orderBy(F.asc_nulls_last("chunk"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    opening = F.max(F.when((F.col("position") == 0) & (F.col("role") == "system"), F.col("tokens")))
-    so_far = earlier.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    chunks = chunked.groupBy("conv_id", "chunk").agg(
-        F.coalesce(F.sum(F.count("*")).over(earlier), F.lit(0)).alias("turns_before"),
-        F.coalesce(F.sum(F.sum("tokens")).over(earlier), F.lit(0)).alias("tokens_before"),
-        F.coalesce(F.first(opening).over(so_far), F.lit(0)).alias("system_tokens"),
-    )
-    return _join_on_conversation(chunked, chunks, "chunk").withColumns(
+    chunks = chunks.withColumn("system_tokens", F.coalesce("system.tokens", F.lit(0)))
+    set_aside = F.when(F.col("first") == 0, F.col("system_tokens")).otherwise(0)
+    return turns.join(chunks, "chunk").withColumns(
         {
-            "position": F.col("position") + F.col("turns_before"),
-            "end": F.col("end") + F.col("tokens_before"),
+            "position": F.col("first") + F.count("*").over(so_far) - 1,
+            "end": F.sum("tokens").over(so_far) - set_aside,
         }
     )
 
@@ -101,49 +109,44 @@ def _with_prefix_sums(turns: DataFrame) -> DataFrame:
 def _spans(turns: DataFrame, budget: Budget) -> DataFrame:
     """Runs of whole turns, as sorted arrays, each of which fits into a window with the system turn.
 
-    The tokens after the system turn are cut into strides, and a turn goes to the stride in which it
-    ends. One that starts in an earlier stride stands alone if the span is too long with it.
+    A chunk's tokens are cut into strides, and a turn goes to the stride in which it ends. One that
+    starts in an earlier stride stands alone if the span is too long with it.
     """
     room = budget.tokens - F.col("system_tokens")
     stride = F.greatest(room - budget.history_tokens, F.lit(1))
-    last_token = F.greatest(F.col("end") - F.col("system_tokens") - 1, F.lit(0))
-    together = Window.partitionBy("conv_id", "stride")
+    together = Window.partitionBy("chunk", "stride")
     is_first = F.col("position") == F.min("position").over(together)
-    alone = (F.col("stride") > 0) & is_first & (F.sum("tokens").over(together) > room)
-    turn = F.struct("position", "end", "tokens", "role", "text")
     return (
-        turns.withColumn("stride", F.floor(last_token / stride))
-        .withColumn("alone", alone)
-        .groupBy("conv_id", "stride", "alone", "system_tokens")
-        .agg(F.sort_array(F.collect_list(turn)).alias("turns"), F.sum("tokens").alias("tokens"))
+        turns.withColumn("stride", F.floor(F.greatest(F.col("end") - 1, F.lit(0)) / stride))
+        .withColumn("alone", is_first & (F.sum("tokens").over(together) > room))
+        .groupBy("chunk", "stride", "alone")
+        .agg(_sorted_turns().alias("turns"), F.sum("tokens").alias("tokens"))
         .withColumn("first_turn", F.col("turns")[0]["position"])
-        .drop("stride", "alone")
     )
 
 
+def _handovers(turns: DataFrame, chunks: DataFrame, budget: Budget) -> DataFrame:
+    """For each chunk that continues a conversation, the last turns of the chunk before."""
+    continued = _with_prefix_sums(turns, chunks.where("next_chunk IS NOT NULL"))
+    last = continued.where(F.col("position") >= F.col("past") - budget.history_turns)
+    return last.groupBy(F.col("next_chunk").alias("chunk")).agg(_sorted_turns().alias("handover"))
+
+
 def _with_context(spans: DataFrame, budget: Budget) -> DataFrame:
-    """Add as ``context`` the system turn and the last turns of the span before, as many as fit."""
-    turns, has_system = F.col("turns"), F.col("system_tokens") > 0
-    last = F.element_at(turns, -1)
-    systems = spans.where(has_system & (F.col("first_turn") == 0))
-    systems = systems.select("conv_id", F.slice(turns, 1, 1).alias("system"))
-
-    def is_recent(turn: Column) -> Column:
-        is_system = has_system & (turn["position"] == 0)
-        return (turn["position"] > last["position"] - budget.history_turns) & ~is_system
-
-    def fits(turn: Column) -> Column:
-        room = budget.tokens - F.col("system_tokens") - F.col("tokens")
-        from_here = F.element_at("recent", -1)["end"] - turn["end"] + turn["tokens"]
-        return from_here <= F.least(room, F.lit(budget.history_tokens))
-
-    following = (last["position"] + 1).alias("first_turn")
-    tails = spans.select("conv_id", following, F.filter(turns, is_recent).alias("recent"))
-    later = _join_on_conversation(spans.where("first_turn > 0"), tails, "first_turn")
-    context = F.flatten(F.array_compact(F.array("system", F.filter("recent", fits))))
-    later = _join_on_conversation(later, systems).withColumn("context", context)
-    opening = spans.where("first_turn = 0").withColumn("context", F.slice(turns, 1, 0))
-    return opening.unionByName(later.select(*opening.columns))
+    """Add as ``context`` the system turn and the last turns before the span, as many as fit."""
+    last = F.try_element_at("before", F.lit(-1))
+    room = budget.tokens - F.coalesce("system.tokens", F.lit(0)) - F.col("tokens")
+
+    def is_repeated(turn: Column) -> Column:
+        from_here = last["end"] - turn["end"] + turn["tokens"]
+        fits = from_here <= F.least(room, F.lit(budget.history_tokens))
+        is_system = F.isnotnull("system") & (turn["position"] == 0)
+        return fits & (turn["position"] >= F.col("first_turn") - budget.history_turns) & ~is_system
+
+    previous = F.lag("turns").over(Window.partitionBy("chunk").orderBy("first_turn"))
+    system = F.array_compact(F.array(F.when(F.col("first_turn") > 0, F.col("system"))))
+    spans = spans.withColumn("before", F.coalesce(previous, "handover", F.slice("turns", 1, 0)))
+    return spans.withColumn("context", F.concat(system, F.filter("before", is_repeated)))
 
 
 def _render(windows: DataFrame, target_role: str) -> DataFrame:
@@ -165,7 +168,7 @@ def _render(windows: DataFrame, target_role: str) -> DataFrame:
     texts = F.transform("written", lambda turn: F.concat(turn["head"], turn["body"], F.lit(_CLOSE)))
     n_tokens = F.aggregate("context", "tokens", lambda total, turn: total + turn["tokens"])
     return windows.withColumn("written", F.transform(F.concat("context", "turns"), written)).select(
-        "conv_id",
+        "chunk.conv_id",
         "first_turn",
         F.size("context").alias("n_repeated"),
         n_tokens.alias("n_tokens"),
@@ -198,10 +201,13 @@ def format_chats(
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     counted = estimate_tokens(text) if tokens is None else F.greatest(tokens, F.lit(0))
     cost = counted.cast("long") + _MARKER_TOKENS
+    chunk = F.struct("conv_id", F.floor(F.col("turn") / _TURNS_PER_CHUNK).alias("number"))
     turns = conversations.select(
-        "conv_id", "turn", role.alias("role"), text.alias("text"), cost.alias("tokens")
+        chunk.alias("chunk"), "turn", role.alias("role"), text.alias("text"), cost.alias("tokens")
     )
-    spans = stage(_spans(_with_prefix_sums(turns), budget))
+    chunks = materialize(_chunks(turns))
+    contexts = chunks.join(_handovers(turns, chunks, budget), "chunk", "left")
+    spans = _spans(_with_prefix_sums(turns, chunks), budget).join(contexts, "chunk")
     return _render(_with_context(spans, budget), target_role)
 
 
