@@ -3,6 +3,7 @@
 import hashlib
 import json
 import random
+import string
 import zlib
 from itertools import accumulate
 from pathlib import Path
@@ -37,12 +38,13 @@ def packed(ids: list[int]) -> bytes:
 
 
 def odd_documents() -> list[tuple]:
-    """Awkward texts, random jumbles of their parts, a long text, and odd ids."""
+    """Awkward texts, random jumbles of their parts, a long word, a long text, and odd ids."""
     source = random.Random(3)
-    parts = [*" \n\t  '.1aé́Σ", "  ", "'s", "'ll", "the", "<|endoftext|>", "<|"]
+    parts = [*" \n\t  '.1aé́Σ", "  ", "'s", "'ll", "the", "<|endoftext|>", "<|", "\0x", "!"]
     jumbles = ["".join(source.choices(parts, k=30)) for _ in range(300)]
     anything = "".join(chr(source.randrange(0xD800)) for _ in range(3000))
-    texts = [*AWKWARD_TEXTS, *jumbles, anything, " ".join(prose(source, 20_000))]
+    unbroken = "".join(source.choices(string.ascii_letters, k=100_000))
+    texts = [*AWKWARD_TEXTS, *jumbles, anything, unbroken, " ".join(prose(source, 20_000))]
     return [*enumerate(texts), (None, "no id"), (4, "a"), (4, "same id")]
 
 

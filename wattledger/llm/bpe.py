@@ -87,25 +87,51 @@ def _merge_table(model: dict) -> np.ndarray:
     return merges
 
 
+def _pair_keys(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return left.astype(np.int64) << 32 | right
+
+
+def _seams(merges: np.ndarray) -> np.ndarray:
+    """The sorted keys of the pairs of bytes that some merge brings together."""
+    first, last, seams = {}, {}, []
+    for left, right, merged in merges.tolist():
+        first[merged], last[merged] = first.get(left, left), last.get(right, right)
+        seams.append((last.get(left, left), first.get(right, right)))
+    return np.unique(_pair_keys(*np.array(seams, np.int64).reshape(-1, 2).T))
+
+
 class MergeRounds:
     """Applies a merge table to many words whose symbols lie in one flat array."""
 
     def __init__(self, merges: np.ndarray):
-        keys = merges[:, 0].astype(np.int64) << 32 | merges[:, 1]
+        keys = _pair_keys(merges[:, 0], merges[:, 1])
         self._ranks = np.argsort(keys).astype(np.int32)
         self._keys = keys[self._ranks]
         self._merged = merges[:, 2]
+        self._seams = _seams(merges)
 
     def _rank_pairs(self, words: Ragged, ranks: np.ndarray, places: np.ndarray) -> None:
         """Look up the rank of the pair that starts at each place. None starts at a word's end."""
         following = words.values.take(places + 1, mode="clip")
-        pairs = words.values[places].astype(np.int64) << 32 | following
-        at, found = find_sorted(self._keys, pairs)
+        at, found = find_sorted(self._keys, _pair_keys(words.values[places], following))
         ranks[places] = _NO_MERGE
         ranks[places[found]] = self._ranks[at[found]]
         ranks[words.offsets[1:] - 1] = _NO_MERGE
 
     def apply(self, words: Ragged) -> Ragged:
+        """Merge words of byte symbols.
+
+        A word is first cut wherever no merge reaches across, since a very long one would otherwise
+        need a pass over all its symbols for nearly every rank.
+        """
+        is_cut = np.ones(len(words.values) + 1, bool)
+        is_cut[1:-1] = ~find_sorted(self._seams, _pair_keys(words.values[:-1], words.values[1:]))[1]
+        is_cut[words.offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        merged = self._merge(Ragged(words.values, cuts))
+        return Ragged(merged.values, merged.offsets[np.searchsorted(cuts, words.offsets)])
+
+    def _merge(self, words: Ragged) -> Ragged:
         """Merge non-empty words. In each pass, every word merges its lowest-ranked pair."""
         ranks = np.empty(len(words.values), np.int32)
         self._rank_pairs(words, ranks, np.arange(len(ranks)))

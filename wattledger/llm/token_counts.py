@@ -1,9 +1,11 @@
 """Token counts of whole texts, without their ids ever leaving the Python worker."""
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.llm.arrays import text_slices
 from wattledger.llm.pieces import PIECE_BATCH_BYTES, library_encoder, read_definition
 from wattledger.llm.tasks import PerWorker
 
@@ -32,7 +34,8 @@ def count_tokens(
 
     @F.arrow_udf("long")
     def token_count(texts: pa.Array) -> pa.Array:
-        return pa.array(encoder.get().count(texts))
+        counts = [encoder.get().count(texts[rows]) for rows in text_slices(texts, batch_bytes)]
+        return pa.array(np.concatenate(counts))
 
     n_bytes = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
     counted = docs.withColumns({"n_bytes": n_bytes, "n_tokens": token_count(text_col)})
