@@ -9,18 +9,18 @@ WORD_BPE = "word_bpe_49k.json"
 KEY_SETTING = "spark.wattledger.pseudonym.secret"
 
 _TRIAL_KEY = "public key for trial runs"
-_TABLES = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "embeddings": "vec_id bigint, embedding array<float>",
-    "pages": "page_id bigint, url string, html string",
-    "benchmark": "item_id bigint, text string",
-    "conversations": "conv_id bigint, turn bigint, role string, text string",
-}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the table ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read ``<data_dir>/<name>.parquet`` with all its columns, of which these are needed:
+
+    documents: ``doc_id``, ``text``
+    embeddings: ``vec_id``, ``embedding``
+    pages: ``page_id``, ``url``, ``html``
+    benchmark: ``item_id``, ``text``
+    conversations: ``conv_id``, ``turn``, ``role``, ``text``
+    """
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def tokenizer_file(name: str) -> str:
