@@ -38,17 +38,14 @@ def protect_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, and whether they decode to its text. Null texts are empty."""
+    """Replace each text by its token ids, and tell whether they decode to it. Null is empty."""
     vocabulary = tokenizer_file(BYTE_BPE)
     decoded = bpe_decode(bpe_encode(docs, vocabulary), vocabulary, text_col="decoded")
-    return decoded.select(
-        "doc_id",
-        "lang",
-        "source",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("decodes_to_text"),
-    )
+    checks = {
+        "n_tokens": F.size("token_ids").cast("long"),
+        "decodes_to_text": F.col("decoded") == F.coalesce("text", F.lit("")),
+    }
+    return decoded.withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [
