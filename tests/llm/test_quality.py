@@ -29,12 +29,17 @@ def test_accuracies_are_recovered_from_agreement_alone():
     fitted = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
 
     assert fitted.accuracies == pytest.approx(accuracies, abs=0.02)
-    assert fitted.good_share == pytest.approx(0.7, abs=0.02)
     is_good = truth[:, 0] > 0
     majority = np.mean((votes.sum(axis=1) >= 0) == is_good)
     assert np.mean((fitted.posterior(votes) > 0.5) == is_good) > majority + 0.03
 
 
+def test_rare_junk_stays_bad_although_one_of_its_labellers_is_often_outvoted():
+    votes = np.array([[1, 1, 0, 0, 0], [1, 1, -1, 0, 0], [0, 0, -1, -1, 0], [0, 0, 0, 0, -1]])
+    fitted = fit_label_model(votes, np.array([900_000, 30_000, 20_000, 50_000]))
+    assert (fitted.posterior(votes) > 0.5).tolist() == [True, True, False, False]
+
+
 def test_scoring_uses_the_features_of_training():
     signals = Signals(pa.array(AWKWARD_TEXTS))
     weights = np.random.default_rng(9).normal(size=N_FEATURES)

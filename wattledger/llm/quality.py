@@ -38,14 +38,13 @@ def _logit(chance):
 
 @dataclass(frozen=True)
 class LabelModel:
-    """The share of good documents, and how often each labeller is right when it votes."""
+    """How often each labeller is right when it votes."""
 
-    good_share: float
     accuracies: np.ndarray
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """The chance that a document is good, for each row of votes of 1, -1 or 0."""
-        return _sigmoid(_logit(self.good_share) + votes @ _logit(self.accuracies))
+        return _sigmoid(votes @ _logit(self.accuracies))
 
 
 @dataclass(frozen=True)
@@ -59,15 +58,16 @@ class QualityModel:
 def fit_label_model(votes: np.ndarray, counts: np.ndarray) -> LabelModel:
     """Expectation-maximisation over the distinct rows of votes and their numbers of documents.
 
-    Each labeller starts with a few imagined votes that are mostly right. They decide which class is
-    the good one, and stand in for a labeller that the corpus never makes vote.
+    Each labeller starts with a few imagined votes that are mostly right, and is never taken to be
+    worse than chance. Both classes are equally likely beforehand: a fitted share would let the
+    large class absorb any kind of junk that only a few labellers see.
     """
-    model = LabelModel(0.5, np.full(votes.shape[1], _PRIOR_ACCURACY))
+    model = LabelModel(np.full(votes.shape[1], _PRIOR_ACCURACY))
     cast = counts @ (votes != 0) + _PRIOR_VOTES
     for _ in range(_EM_STEPS):
         good = counts * model.posterior(votes)
         right = good @ (votes > 0) + (counts - good) @ (votes < 0) + _PRIOR_ACCURACY * _PRIOR_VOTES
-        model = LabelModel((good.sum() + 1) / (counts.sum() + 2), right / cast)
+        model = LabelModel(np.maximum(right / cast, 0.5))
     return model
 
 

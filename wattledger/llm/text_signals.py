@@ -131,7 +131,7 @@ LABELLERS: dict[str, tuple[int, Callable[[Signals], np.ndarray]]] = {
     "varied": (GOOD, lambda s: (s.words >= 20) & (s.repeated < 0.3) & (s.plain() > 0.6)),
     "sentences": (
         GOOD,
-        lambda s: _within(s.having(_STOP), 0.02, 0.3) & (s.plain() > 0.6) & (s.repeated < 0.6),
+        lambda s: _within(s.having(_STOP), 0.02, 0.3) & (s.plain() > 0.6) & (s.stuttered < 0.1),
     ),
     "function words": (
         GOOD,
