@@ -39,11 +39,17 @@ def describe_store(store: Store) -> DataFrame:
 
 
 def compact_closed_day(store: Store, as_of: datetime) -> None:
-    """Merge the hourly writes of the UTC day before ``as_of``. Once done, this writes nothing."""
+    """Merge the hourly writes of the UTC day before ``as_of``. Once done, this writes nothing.
+
+    The two undated tables that every load reads whole are merged on the same occasion.
+    """
     current_status(store)
-    for table in store.tables():
-        if table.partition_by == ("ts_date",):
-            table.compact([as_of.astimezone(UTC).date() - timedelta(days=1)])
+    closed = [as_of.astimezone(UTC).date() - timedelta(days=1)]
+    dated = [table for table in store.tables() if table.partition_by == ("ts_date",)]
+    merged = [table.compact(closed) for table in dated]
+    if any(merged):
+        store.units.compact()
+        store.file_statuses.compact()
 
 
 def compact_store(store: Store) -> list[str]:

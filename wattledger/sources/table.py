@@ -146,10 +146,11 @@ class Table:
         current = versions.withColumn("_rank", rank).where("_rank = 1").drop("_new", "_rank")
         return self.replace(current, tag)
 
-    def compact(self, dates: Dates = None) -> None:
+    def compact(self, dates: Dates = None) -> bool:
         """Rewrite the partitions that lie in more than one folder, so that reads open few files.
 
-        The write changes no row. Its tag is the number of the write before it.
+        Tells whether there were any. The write changes no row, and is tagged with the number of
+        the write before it.
         """
         scattered = [parts for parts in self._live_partitions(dates).values() if len(parts) > 1]
         if scattered:
@@ -157,6 +158,7 @@ class Table:
             rows = self._reader(StructType.fromDDL(self.schema)).parquet(*folders).drop("write")
             tag = str(self.last_write().number)
             self._write(rows.hint("rebalance", *self.partition_by), COMPACT, tag, dates)
+        return bool(scattered)
 
     def superseded(self) -> list[str]:
         """The folders of older writes that hold no current row, for a retention job to clear."""
