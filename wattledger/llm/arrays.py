@@ -125,7 +125,11 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, limit: int = BATCH_BYTES) ->
     return balanced_slices(offsets_of(pc.binary_length(texts).fill_null(0).to_numpy()), limit)
 
 
-def text_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Spark's batches, cut by the bytes in their ``text`` column."""
+def text_batches(
+    batches: Iterator[pa.RecordBatch], most_rows: int = 1 << 16
+) -> Iterator[pa.RecordBatch]:
+    """Spark's batches, cut by their number of rows and by the bytes in their ``text`` column."""
     for batch in batches:
-        yield from (batch[rows] for rows in text_slices(batch["text"]))
+        for start in range(0, len(batch), most_rows):
+            part = batch[start : start + most_rows]
+            yield from (part[rows] for rows in text_slices(part["text"]))

@@ -35,14 +35,9 @@ def _shares_enough(percent: int) -> Column:
 
 def _suspects(screened: DataFrame, percent: int) -> DataFrame:
     """The distinct sets that share enough shingles, each with its first node and its copies."""
-    sets = (
-        screened.where(F.col("node.id").isNotNull() & (F.col("size") > 0))
-        .groupBy("owner", "check", "size")
-        .agg(F.min("node").alias("node"), F.count("*").alias("copies"))
-    )
-    bounds = screened.groupBy("owner").agg(F.sum("shared").alias("shared"))
-    suspects = sets.join(bounds, "owner").where(_shares_enough(percent))
-    return suspects.select(F.struct("owner", "check").alias("digest"), "node", "size", "copies")
+    may_link = F.col("node.id").isNotNull() & (F.col("size") > 0) & _shares_enough(percent)
+    sets = screened.where(may_link).groupBy("digest", "size")
+    return sets.agg(F.min("node").alias("node"), F.count("*").alias("copies"))
 
 
 def _join_tile(tile: pa.Table, percent: int) -> pa.Table:
@@ -99,8 +94,8 @@ def _join_nodes(rows: DataFrame, shingle_words: int, percent: int, cell_sets: in
             (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"),
         )
     )
-    digest = F.when(F.col("node.id").isNotNull(), F.struct("owner", "check")).alias("digest")
-    members = screened.where("size IS NOT NULL").select(digest, "node", "size")
+    digest = F.when(F.col("node.id").isNotNull(), F.col("digest")).alias("digest")
+    members = screened.select(digest, "node", "size")
     return lookup(members, materialize(outcomes), "digest", "left", salt_by="node").select(
         "node",
         "size",

@@ -86,12 +86,11 @@ def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches):
-        for start in range(0, len(batch), _ROWS_PER_MATRIX):
-            signals = Signals(batch["text"][start : start + _ROWS_PER_MATRIX])
-            features = signals.feature_matrix()[signals.words > 0].astype(np.float16)
-            votes = signals.votes()[signals.words > 0]
-            yield pa.record_batch({"votes": _packed(votes), "features": _packed(features)})
+    for batch in text_batches(batches, _ROWS_PER_MATRIX):
+        signals = Signals(batch["text"])
+        features = signals.feature_matrix()[signals.words > 0].astype(np.float16)
+        votes = signals.votes()[signals.words > 0]
+        yield pa.record_batch({"votes": _packed(votes), "features": _packed(features)})
 
 
 def _training_rows(texts: DataFrame, total: int, count: int) -> pa.Table:

@@ -1,7 +1,7 @@
 """How widely the shingles of a corpus are shared: the two counting passes of the Jaccard join.
 
-Shingles are shuffled in packets, one row for all that a task sends to a bucket, and a task sends a
-shingle once however many of its texts hold it. So no shingle can be a hot key.
+Shingles are shuffled in packets, one row for all that a batch of texts sends to a bucket, and a
+batch sends a shingle once however many of its texts hold it. So no shingle can be a hot key.
 """
 
 from collections.abc import Iterator
@@ -9,6 +9,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +20,8 @@ from wattledger.llm.words import mix, shingle_sets
 HASH_BITS = 57
 
 _TEXT_BYTES_PER_GROUP = 8 * 1024 * 1024
-_NO_OWNER = 0
-_TEXT_COLUMNS = ("owner", "shared", "node", "check", "size")
-_SCREENED = f"owner bigint, shared bigint, node {NODE}, check bigint, size bigint"
+_NO_ROW = (1 << 16) - 1
+_SCREENED = f"node {NODE}, digest struct<high: bigint, low: bigint>, size bigint, shared bigint"
 
 
 def _group_count(rows: DataFrame) -> int:
@@ -34,100 +34,85 @@ def _bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
 
 
-def _screening_packets(batch: pa.RecordBatch, width: int, buckets: int) -> pa.Table:
-    """A row per text, with the shingles that it shares inside the batch, and a packet per bucket.
+def _screening_packets(texts: pa.RecordBatch, batch: int, width: int, buckets: int) -> pa.Table:
+    """A row per text, with the shingles that it shares inside its batch, and a packet per bucket.
 
-    A shingle that is shared inside the batch is settled; it is sent on without an owner, for the
-    sake of other batches. Only the lower half of a hash is sent, which can only overstate sharing.
+    A shingle goes as the lower half of its hash, which can only overstate sharing, and the ``row``
+    of its text. One that is shared inside the batch is settled, and is sent once without a row for
+    the sake of other batches.
     """
-    sets = shingle_sets(batch["text"], width)
-    owners = sets.sums(sets.values, np.uint64).view(np.int64)
+    sets = shingle_sets(texts["text"], width)
     order = np.argsort(sets.values)
     follows = np.flatnonzero(np.diff(sets.values[order]) == 0)
     is_shared, is_sent = np.zeros(len(order), bool), np.ones(len(order), bool)
     is_shared[order[follows]] = is_shared[order[follows + 1]] = True
     is_sent[order[follows + 1]] = False
 
-    hashes = sets.values[is_sent]
-    senders = np.where(is_shared, _NO_OWNER, np.repeat(owners, sets.lengths))[is_sent]
+    hashes, senders = sets.values[is_sent], np.where(is_shared, _NO_ROW, sets.rows())[is_sent]
     bucket = _bucket_of(hashes, buckets)
     order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    bucket, senders = bucket[order], senders[order]
-    packets, runs = run_offsets(bucket), run_offsets(bucket, senders)
-    runs_of_packet = np.searchsorted(runs, packets)
-
-    texts = {
-        "bucket": batch["route"],
-        "owner": owners,
-        "shared": sets.sums(is_shared),
-        "node": batch["node"],
-        "check": sets.sums(mix(sets.values), np.uint64).view(np.int64),
+    packets = run_offsets(bucket[order])
+    halves = (sets.sums(half, np.uint64).view(np.int64) for half in (sets.values, mix(sets.values)))
+    described = {
+        "bucket": (batch + np.arange(len(texts))) % buckets,
+        "row": np.arange(len(texts)),
+        "node": texts["node"],
+        "digest": pa.StructArray.from_arrays(list(halves), ["high", "low"]),
         "size": sets.lengths,
+        "shared": sets.sums(is_shared),
     }
     shingles = {
-        "bucket": bucket[packets[:-1]],
-        "senders": Ragged(senders[runs[:-1]], runs_of_packet).to_lists(),
-        "counts": Ragged(np.diff(runs).astype(np.int32), runs_of_packet).to_lists(),
+        "bucket": bucket[order[packets[:-1]]],
+        "senders": Ragged(senders.astype(np.uint16)[order], packets).to_bytes(),
         "hashes": Ragged(hashes.astype(np.uint32)[order], packets).to_bytes(),
     }
-    return pa.concat_tables([pa.table(texts), pa.table(shingles)], promote_options="default")
-
-
-def _beside_texts(bucket: pa.Table, columns: dict, *kept: str) -> pa.Table:
-    """New rows, together with the bucket's rows of texts, which only pass through."""
-    texts = bucket.filter(pc.is_valid(bucket["size"])).select([*kept, *_TEXT_COLUMNS])
-    return pa.concat_tables([texts, pa.table(columns)], promote_options="default")
-
-
-def _screen_bucket(bucket: pa.Table, buckets: int) -> pa.Table:
-    """How many shingles of each sender meet another here, in packets for the senders' buckets."""
-    hashes = Ragged.of_bytes(bucket["hashes"], np.uint32).values
-    senders, counts = (Ragged.of_lists(bucket[name]).values for name in ("senders", "counts"))
-    run = np.repeat(np.arange(len(senders), dtype=np.uint64), counts)
-    entries = np.sort(hashes.astype(np.uint64) << np.uint64(32) | run)
-    meets = np.zeros(len(entries) + 1, bool)
-    meets[1:-1] = np.diff(entries >> np.uint64(32)) == 0
-    met = senders[entries[meets[1:] | meets[:-1]].astype(np.uint32)]
-
-    owners, shared = np.unique(met[met != _NO_OWNER].view(np.uint64), return_counts=True)
-    home = _bucket_of(owners, buckets)
-    packets = run_offsets(home)
-    answers = {
-        "bucket": home[packets[:-1]],
-        "senders": Ragged(owners.view(np.int64), packets).to_lists(),
-        "counts": Ragged(shared.astype(np.int32), packets).to_lists(),
-    }
-    return _beside_texts(bucket, answers, "bucket")
+    both = pa.concat_tables([pa.table(described), pa.table(shingles)], promote_options="default")
+    return both.add_column(0, "batch", pa.repeat(batch, len(both)))
 
 
-def _sum_answers(bucket: pa.Table) -> pa.Table:
-    senders, counts = (Ragged.of_lists(bucket[name]).values for name in ("senders", "counts"))
-    owners, owner = np.unique(senders, return_inverse=True)
-    shared = np.bincount(owner, counts).astype(np.int64)
-    return _beside_texts(bucket, {"owner": owners, "shared": shared})
+def _screen_bucket(bucket: pa.Table) -> pa.Table:
+    """Narrow each packet's ``senders`` to those whose shingle meets another. Texts pass through."""
+    hashes = Ragged.of_bytes(bucket["hashes"], np.uint32).values.astype(np.uint64)
+    entries = np.sort(hashes << 32 | np.arange(len(hashes), dtype=np.uint64))
+    follows = np.flatnonzero(np.diff(entries >> 32) == 0)
+    meets = np.zeros(len(entries), bool)
+    meets[entries[np.concatenate([follows, follows + 1])].astype(np.uint32)] = True
+
+    senders = Ragged.of_bytes(bucket["senders"], np.uint16)
+    senders = senders.keep(meets & (senders.values != _NO_ROW))
+    answers = bucket.drop_columns(["bucket", "senders", "hashes"])
+    answers = answers.append_column("senders", senders.to_bytes())
+    return answers.filter(pc.or_(pc.is_valid(bucket["row"]), senders.lengths > 0))
+
+
+def _add_answers(batch: pa.Table) -> pa.Table:
+    texts = batch.filter(pc.is_valid(batch["row"])).sort_by("row")
+    met = np.bincount(Ragged.of_bytes(batch["senders"], np.uint16).values, minlength=len(texts))
+    shared = pc.add(texts["shared"], met)
+    return texts.select(["node", "digest", "size"]).append_column("shared", shared)
 
 
 def screen_texts(rows: DataFrame, width: int) -> DataFrame:
-    """Size up every ``(node, text)`` row, and bound how many of its shingles other rows have.
+    """For each ``(node, text)`` row: its ``node``, and its shingles' ``digest`` and ``size``.
 
-    The result has a row per text, with its ``node``, the ``size`` of its shingle set and the two
-    halves of that set's digest, ``owner`` and ``check``. An owner may have one further row without
-    a text. The bound is the sum of ``shared`` over all rows of an owner.
+    ``shared`` is at least the number of those shingles that other rows have too.
     """
     buckets = _group_count(rows)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            yield from _screening_packets(batch, width, buckets).to_batches()
+        first = TaskContext.get().partitionId() << 32
+        for batch, texts in enumerate(text_batches(batches, most_rows=_NO_ROW), first):
+            yield from _screening_packets(texts, batch, width, buckets).to_batches()
 
-    answer = f"bucket bigint, {_SCREENED}, senders array<bigint>, counts array<int>"
+    answer = f"row bigint, {_SCREENED}, senders binary"
+    # The sort gives a repeated task the same batches, in whatever order its rows arrive.
     return (
-        rows.withColumn("route", F.pmod(F.xxhash64("node"), F.lit(buckets)))
-        .mapInArrow(send, f"{answer}, hashes binary")
-        .groupBy("bucket")
-        .applyInArrow(lambda bucket: _screen_bucket(bucket, buckets), answer)
+        rows.sortWithinPartitions("node.text_hash", "node.id")
+        .mapInArrow(send, f"batch bigint, bucket bigint, {answer}, hashes binary")
         .groupBy("bucket")
-        .applyInArrow(_sum_answers, _SCREENED)
+        .applyInArrow(_screen_bucket, f"batch bigint, {answer}")
+        .groupBy("batch")
+        .applyInArrow(_add_answers, _SCREENED)
     )
 
 
