@@ -4,7 +4,7 @@ import json
 import re
 import sys
 from functools import cache
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -42,10 +42,12 @@ def _word_pattern() -> str:
     Its classes are spelled out as the ``tokenizers`` library knows them, since regular expression
     engines differ in their version of Unicode.
     """
-    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+    characters = map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1)))
+    pages = list(map("".join, batched(characters, 4096)))
 
     def spell(name: str) -> str:
-        members = normalizers.Replace(Regex(f"[^{name}]+"), "").normalize_str(everything)
+        drop_others = normalizers.Replace(Regex(f"[^{name}]+"), "").normalize_str
+        members = "".join(map(drop_others, pages))
         codes = np.frombuffer(members.encode("utf-32-le"), np.int32)
         runs = Ragged(codes, run_offsets(codes - np.arange(len(codes))))
         return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
@@ -163,9 +165,23 @@ def _without_overlaps(starts_pair: np.ndarray) -> np.ndarray:
     return places[(places - np.repeat(places[runs[:-1]], np.diff(runs))) % 2 == 0]
 
 
+class _BatchEncoder:
+    """Keeps its last batch, since Spark repeats a function for each one that takes its result."""
+
+    def __init__(self, pieces: PieceEncoder):
+        self._pieces, self._texts, self._ids = pieces, None, None
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        if self._texts is None or not texts.equals(self._texts):
+            parts = text_slices(texts, PIECE_BATCH_BYTES)
+            ids = Ragged.concatenate([self._pieces.encode(texts[rows]) for rows in parts])
+            self._texts, self._ids = texts, ids.to_lists()
+        return self._ids
+
+
 def _encoder(
     byte_ids: np.ndarray, merges: np.ndarray, specials: dict[str, int], word_pattern: str
-) -> PieceEncoder:
+) -> _BatchEncoder:
     merger, find_words = MergeRounds(merges), re.compile(word_pattern).findall
     longest_first = "|".join(map(re.escape, sorted(specials, key=len, reverse=True)))
     split_specials = re.compile(f"({longest_first or '(?!)'})").split
@@ -188,7 +204,7 @@ def _encoder(
         ids = ids.take(words.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[first_words])
 
-    return PieceEncoder(encode_pieces, PIECE_BATCH_BYTES)
+    return _BatchEncoder(PieceEncoder(encode_pieces, PIECE_BATCH_BYTES))
 
 
 def bpe_encode(
@@ -208,8 +224,7 @@ def bpe_encode(
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        parts = text_slices(texts, PIECE_BATCH_BYTES)
-        return pa.concat_arrays([encoder.get().encode(texts[rows]).to_lists() for rows in parts])
+        return encoder.get().encode(texts)
 
     return docs.withColumn(ids_col, encode(text_col))
 
