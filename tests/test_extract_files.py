@@ -196,13 +196,18 @@ def test_a_download_is_written_with_three_header_lines_and_its_latest_versions(s
         feed_row("A 1", "2024-01-01 11:00", 900.0),
         (*feed_row("A 1", "2024-01-01 11:00", 800.0)[:-1], at("2024-01-02")),
         feed_row("B, 1", "2024-01-01 11:00", None),
+        *(feed_row("two\nlines", f"2024-01-01 {hour}:00", 1.0) for hour in (11, 12)),
+        feed_row("", "2024-01-02 00:00", 1.0),
     ]
     extract = frame(spark, schemas.FEED, feed).withColumnRenamed("country", "label")
     files.write_raw_csv(extract, str(folder))
     assert texts_in(folder) == {
-        "FR_2024-01-01_0_output.csv": ',A 1,A 1,"B, 1"\n'
-        ",nuclear,nuclear,nuclear\n"
-        ",Actual Aggregated,Actual Consumption,Actual Aggregated\n"
-        "2024-01-01T11:00:00+01:00,,4.0,\n"
-        "2024-01-01T12:00:00+01:00,800.0,,\n"
+        "FR_2024-01-01_0_output.csv": 'unit_name,A 1,A 1,"B, 1"\n'
+        "production_type,Nuclear,Nuclear,Nuclear\n"
+        "metric,Actual Aggregated,actual consumption,Actual Aggregated\n"
+        "2024-01-01 11:00:00+01:00,,4.0,\n"
+        "2024-01-01 12:00:00+01:00,800.0,,\n"
+        "2024-01-01 13:00:00+01:00,,,\n",
+        "FR_2024-01-02_0_output.csv": "unit_name\nproduction_type\nmetric\n"
+        "2024-01-02 01:00:00+01:00\n",
     }

@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from wattledger.jobs import backfill, cycle, fetch, files, load, maintenance, report, storing
+from wattledger.jobs.downloads import download_to_folder
 from wattledger.jobs.status import current_status
 from wattledger.operators.extracts import FILTERED, RAW, Layout, only_latest_file
 from wattledger.operators.fleet import low_units_latest
@@ -60,9 +61,14 @@ def _import(store: Store, args: Arguments) -> None:
 
 def _fetch(store: Store, args: Arguments) -> None:
     """Download the range that a folder of raw extracts needs next, into that folder."""
-    archive = read_folder(store.spark, args.folder, RAW.suffix)
-    extract = fetch.fetch_next(store, archive, _feed(store, args), args.mode, args.as_of)
-    print(f"{files.write_raw_csv(extract, args.folder, store.rules)} files written")
+    feed = _feed(store, args)
+    if args.mode == NORMAL:
+        written = download_to_folder(store, feed, args.folder, args.as_of).first().files
+    else:
+        archive = read_folder(store.spark, args.folder, RAW.suffix)
+        extract = fetch.fetch_next(store, archive, feed, HISTORY, args.as_of)
+        written = files.write_raw_csv(extract, args.folder, store.rules)
+    print(f"{written} files written")
 
 
 def _clean(store: Store, args: Arguments) -> None:
@@ -91,8 +97,11 @@ def _changes(store: Store, _: Arguments) -> None:
 
 def _cycle(store: Store, args: Arguments) -> None:
     """Fetch, clean, load and report in one run, then merge the writes of the day before."""
-    audience = report.Audience(args.spotlight, args.channel)
-    outcome = cycle.run_cycle(store, _feed(store, args), audience, args.as_of, args.through)
+    feed, audience = _feed(store, args), report.Audience(args.spotlight, args.channel)
+    if args.through:
+        outcome = cycle.run_folder_cycle(store, feed, args.through, audience, args.as_of)
+    else:
+        outcome = cycle.run_cycle(store, feed, audience, args.as_of)
     print(outcome.first().message)
     maintenance.compact_closed_day(store, args.as_of)
 

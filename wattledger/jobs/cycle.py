@@ -1,10 +1,12 @@
 """The hourly run: fetch, clean, load and report."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.times import instant
+from wattledger.jobs.downloads import download_to_folder, run_tag
 from wattledger.jobs.fetch import fetch_since_stored
 from wattledger.jobs.files import clean_extracts, pending_files, write_raw_csv
 from wattledger.jobs.load import Loaded, load_extracts, load_feed_rows
@@ -14,36 +16,61 @@ from wattledger.sources.scratch import temporary_scratch
 from wattledger.sources.store import Store
 
 
-def catch_up_through_files(
-    store: Store, feed: DataFrame, folder: str, as_of: datetime, tag: str | None = None
-) -> Loaded:
-    """Fetch, clean and load with a CSV file between the stages, for teams that keep the files.
+def _report_on(store: Store, added: Loaded, audience: Audience, as_of: datetime) -> DataFrame:
+    return publish_report(store, audience, as_of).select(
+        added.units.agg(F.count("*")).scalar().alias("units_added"),
+        added.readings.agg(F.count("*")).scalar().alias("readings_added"),
+        "*",
+    )
 
-    Each stage takes whatever is still pending in the folder, so nothing is lost by a stop.
+
+def run_cycle(store: Store, feed: DataFrame, audience: Audience, as_of: datetime) -> DataFrame:
+    """Bring the store from its latest reading up to ``as_of`` and report on it.
+
+    The first stage that fails ends the run. Its writes are tagged with ``as_of``, so a restart
+    with the same time goes on from the extract that was saved, not from a store already half
+    advanced. Returns the report with ``units_added`` and ``readings_added``.
     """
-    write_raw_csv(fetch_since_stored(store, feed, as_of, tag), folder, store.rules)
-    clean_extracts(store, pending_files(store, folder, RAW), folder)
-    return load_extracts(store, pending_files(store, folder, FILTERED), FILTERED)
+    tag = run_tag("cycle", as_of)
+    with temporary_scratch(store.spark):
+        added = load_feed_rows(store, fetch_since_stored(store, feed, as_of, tag), tag=tag)
+    return _report_on(store, added, audience, as_of)
 
 
-def run_cycle(
-    store: Store, feed: DataFrame, audience: Audience, as_of: datetime, folder: str | None = None
+def _clean_and_load(store: Store, folder: str, prefix: str = "", tag: str | None = None) -> Loaded:
+    """Clean and load the pending files whose names have a prefix."""
+    is_wanted = F.col("file_name").startswith(prefix)
+    with temporary_scratch(store.spark):
+        clean_extracts(store, pending_files(store, folder, RAW).where(is_wanted), folder)
+        filtered = pending_files(store, folder, FILTERED).where(is_wanted)
+        return load_extracts(store, filtered, FILTERED, tag)
+
+
+def run_folder_cycle(
+    store: Store,
+    feed: DataFrame,
+    folder: str,
+    audience: Audience,
+    as_of: datetime,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """Bring the store from its latest reading up to ``as_of`` and report on it.
+    """As :func:`run_cycle`, for teams that keep raw and filtered CSV files between the stages.
 
-    With a ``folder``, the readings pass through raw and filtered CSV files there. The first stage
-    that fails ends the run. The extract is tagged with ``as_of``, so a restart with the same time
-    goes on from what was saved, not from a store already half advanced. Returns the report with
-    ``units_added`` and ``readings_added``.
+    The run takes what was published by ``as_of`` from the end of the folder's newest download (see
+    :func:`download_to_folder`), and cleans and loads only its own files. The result also has the
+    ``run_ts``, the ``start_ts`` of the window and the ``rows_fetched``.
     """
-    tag = f"cycle-{as_of.astimezone(UTC):%Y%m%dT%H%M%S}"
-    with temporary_scratch(store.spark):
-        if folder:
-            added = catch_up_through_files(store, feed, folder, as_of, tag)
-        else:
-            added = load_feed_rows(store, fetch_since_stored(store, feed, as_of, tag), tag=tag)
-    return publish_report(store, audience, as_of).select(
-        added.units.agg(F.count("*")).scalar().alias("units_added"),
-        added.readings.agg(F.count("*")).scalar().alias("readings_added"),
+    published = feed.where(F.col("published_at") <= instant(as_of))
+    download = download_to_folder(store, published, folder, as_of, earlier)
+    added = _clean_and_load(store, folder, download.first().label, run_tag("folder", as_of))
+    return _report_on(store, added, audience, as_of).select(
+        instant(as_of).alias("run_ts"),
+        *(download.select(name).scalar().alias(name) for name in ("start_ts", "rows_fetched")),
         "*",
     )
+
+
+def catch_up_through_files(store: Store, feed: DataFrame, folder: str, as_of: datetime) -> Loaded:
+    """Fetch from the store's latest reading into a folder; clean and load all pending files."""
+    write_raw_csv(fetch_since_stored(store, feed, as_of), folder, store.rules)
+    return _clean_and_load(store, folder)

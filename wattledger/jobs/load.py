@@ -48,7 +48,7 @@ def _add_by_name(store: Store, readings: DataFrame, tag: str | None = None) -> D
     return add_readings(store, candidates, Footprint.of(valued), tag)
 
 
-def load_extracts(store: Store, files: DataFrame, layout: Layout) -> Loaded:
+def load_extracts(store: Store, files: DataFrame, layout: Layout, tag: str | None = None) -> Loaded:
     """Load raw or filtered extracts. A stored reading stays; otherwise the first file's wins.
 
     A file with a bad header or time is refused whole, a cell that is not a number alone.
@@ -57,11 +57,11 @@ def load_extracts(store: Store, files: DataFrame, layout: Layout) -> Loaded:
     cells, units = together(
         store.spark,
         lambda: stage(loading.drop_later_writes(cleaning.clean_cells(extracts, store.rules))),
-        lambda: add_units(store, cleaning.unit_names(extracts, store.rules)),
+        lambda: add_units(store, cleaning.unit_names(extracts, store.rules), tag),
     )
     named = cells.select(F.col("unit_name").alias("name"), "ts", "value", "file_name")
     readings, _ = together(
-        store.spark, lambda: _add_by_name(store, named), lambda: record_rejects(store, cells)
+        store.spark, lambda: _add_by_name(store, named, tag), lambda: record_rejects(store, cells)
     )
     # Last, so that a consumed file is known to have been dealt with in full.
     record_statuses(store, extracts, LOAD)

@@ -1,13 +1,17 @@
 """Upkeep of a store: checking what it holds, and keeping its tables in few files."""
 
+import math
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.jobs.status import current_status
+from wattledger.sources.scratch import materialize
 from wattledger.sources.store import Store
 
+_READINGS_PER_FILE = 4_000_000
+
 
 def describe_store(store: Store) -> DataFrame:
     """Per stored date, counts and totals that can be checked against the source of an import."""
@@ -38,6 +42,36 @@ def describe_store(store: Store) -> DataFrame:
     )
 
 
+def _files_per_date(store: Store) -> DataFrame:
+    readings = store.production.read().withColumn("file", F.input_file_name())
+    by_date = readings.groupBy("ts_date", "file").count().groupBy("ts_date")
+    return by_date.agg(F.sum("count").alias("rows"), F.count("*").alias("files"))
+
+
+def compact_closed_dates(store: Store) -> DataFrame:
+    """Rewrite each date before the latest whose readings lie in more files than their number needs.
+
+    Replaced files are removed once the new ones are committed, if this run wrote them; older ones
+    are left for :func:`compact_store` to list. Returns :func:`describe_store` with whether each
+    date is ``closed``, and its ``files_before`` and ``files_after``.
+    """
+    before = materialize(_files_per_date(store))
+    days = sorted(before.collect())
+    needed = {day.ts_date: math.ceil(day.rows / _READINGS_PER_FILE) for day in days[:-1]}
+    if dates := [day.ts_date for day in days[:-1] if day.files > needed[day.ts_date]]:
+        current_status(store)
+        files = F.create_map(*(F.lit(item) for day in dates for item in (day, needed[day])))
+        lane = F.pmod(F.xxhash64("reading_id"), files[F.col("ts_date")])
+        laid_out = store.production.read(dates).repartition("ts_date", lane)
+        store.production.rearrange(laid_out.sortWithinPartitions("ts_date", "unit_id", "ts"), dates)
+        store.production.remove_own_superseded()
+
+    closed = F.col("ts_date").isin(list(needed)).alias("closed")
+    before = before.select("ts_date", closed, F.col("files").alias("files_before"))
+    after = _files_per_date(store).select("ts_date", F.col("files").alias("files_after"))
+    return describe_store(store).join(before, "ts_date").join(after, "ts_date")
+
+
 def compact_closed_day(store: Store, as_of: datetime) -> None:
     """Merge the hourly writes of the UTC day before ``as_of``. Once done, this writes nothing.
 

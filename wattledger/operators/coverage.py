@@ -147,6 +147,14 @@ def next_window(
     return windows.where(F.col("fetch_mode") == mode)
 
 
+def resume_window(timeline: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The range of a normal download as one row, even if it does not start before its end."""
+    now = times.instant(as_of)
+    resumed = times.shift_time(F.max("ts"), rules.resume_margin)
+    start = F.coalesce(resumed, times.shift_time(now, -rules.lookback)).alias("start_ts")
+    return timeline.agg(F.lit(NORMAL).alias("fetch_mode"), start, now.alias("end_ts"))
+
+
 def next_unit_windows(
     production: DataFrame, units: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.json_text import json_object, parse_unit_list
-from wattledger.functions.power import load_factor, pct_of_nominal
+from wattledger.functions.power import load_factor
 from wattledger.functions.text import format_fixed, or_default
-from wattledger.functions.times import iso_time
+from wattledger.functions.times import iso_time, wall_clock
 from wattledger.operators.fleet import cohorts, days_down, mean_age
 from wattledger.rules import DEFAULT_RULES, Rules
 
@@ -83,24 +83,26 @@ def fleet_summary(state: DataFrame) -> DataFrame:
     )
 
 
-def listed_units(summaries: DataFrame) -> DataFrame:
-    """Decode both lists of each :func:`fleet_summary` into rows, ``listed_as`` low or missing."""
+def list_entries(summaries: DataFrame) -> DataFrame:
+    """Decode the ``low`` and the ``missing`` list of each :func:`fleet_summary` into typed rows."""
 
-    def entries(column: str, kind: str) -> Column:
-        units = parse_unit_list(column, _LISTED_UNIT_FIELDS)
-        return F.transform(units, lambda unit: unit.withField("listed_as", F.lit(kind)))
+    def entries(column: str, name: str) -> Column:
+        def entry(unit: Column, index: Column) -> Column:
+            return unit.withField("list_name", F.lit(name)).withField("position", index + 1)
+
+        return F.transform(parse_unit_list(column, _LISTED_UNIT_FIELDS), entry)
 
     both = F.array(entries("low_production_list", "low"), entries("missing_units_list", "missing"))
     return summaries.select("latest_date", F.inline(F.flatten(F.array_compact(both)))).select(
+        "list_name",
+        "position",
         "latest_date",
-        "listed_as",
         F.col("id").alias("unit_id"),
         "name",
         "value",
         "nominal",
-        pct_of_nominal("value", "nominal").alias("pct_of_nominal"),
         "days_since_above_20",
-        "last_record_date",
+        wall_clock("last_record_date").alias("last_record_ts"),
     )
 
 

@@ -18,10 +18,8 @@ from wattledger.operators.sequences import with_running
 from wattledger.rules import DEFAULT_RULES, Rules
 from wattledger.sources.scratch import materialize
 
-# The metrics that head a generation and a consumption column of a raw extract.
-_GENERATION_HEADER = "Actual Aggregated"
-_CONSUMPTION_HEADER = "Actual Consumption"
-
+_LABELS = ("production_type", "metric")
+_DATE_END = len("yyyy-MM-ddT")
 _UNITS_PER_RAW_FILE = 64
 _SLUG_LENGTH = 80
 _DIGEST_LENGTH = 24
@@ -93,13 +91,15 @@ def pivot_units(cells: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
-def raw_extract_lines(extract: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The text of raw extracts that hold the latest version of each reading of a saved download.
+def _is_monitored(rules: Rules) -> Column:
+    is_mentioned = text.mentions("production_type", rules.production_type)
+    return is_mentioned.eqNullSafe(True).alias("monitored")
 
-    A download is split by UTC day and into parts of a few dozen units, so no file grows with the
-    fleet or with the range. A unit's generation stands to the left of its consumption. All labels
-    of the monitored type are written as that type, so a revision counts whichever of them it has.
-    The file whose name sorts last holds the greatest time.
+
+def _raw_file_name(extract: DataFrame) -> Column:
+    """A row's file, by UTC day and in parts of a few dozen units.
+
+    The parts are numbered so that the file whose name sorts last holds the greatest time.
     """
     position = F.hash("unit_name").cast("long")
     of_latest = F.max(F.struct("ts", position.alias("position"))).position
@@ -108,31 +108,59 @@ def raw_extract_lines(extract: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     number = F.pmod(position - (last or 0) - 1, F.lit(parts))
     part = F.lpad(number.cast("string"), len(str(parts - 1)), "0")
     stem = F.concat_ws("_", "label", times.utc_date("ts").cast("string"), part)
-    series = ["unit_name", "consumed", "production_type"]
-    is_monitored = text.mentions("production_type", rules.production_type)
-    label = F.when(is_monitored, rules.production_type).otherwise(F.col("production_type"))
+    return F.concat(stem, F.lit(RAW.suffix))
+
+
+def raw_extract_lines(extract: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The text of raw extracts that hold the latest version of each reading of a saved download.
+
+    No file grows with the fleet or with the range. A unit has a column for its generation and, to
+    the right, one for its consumption, each once for the monitored type and once for all others. So
+    a revision counts whichever of their labels it has. A name that a header cannot hold, being
+    empty or broken over lines, gets no column, though its times get their lines.
+    """
+    series = F.struct(
+        "unit_name",
+        text.is_consumption("metric").alias("consumed"),
+        _is_monitored(rules),
+    )
+    has_column = F.col("unit_name").rlike(r"\A[^\r\n]+\z")
     rows = extract.withColumns(
-        {
-            "file_name": F.concat(stem, F.lit(RAW.suffix)),
-            "consumed": text.is_consumption("metric"),
-            "production_type": text.or_default(text.normalize_label(label), ""),
-        }
+        {"file_name": _raw_file_name(extract), "series": F.when(has_column, series)}
     )
-    columns = F.sort_array(F.collect_set(F.struct(*series))).alias("columns")
-    headers = materialize(rows.groupBy("file_name").agg(columns))
-    version = F.when(F.col("value").isNotNull(), F.struct("published_at", "value"))
-    cells = (
-        rows.groupBy("ts", "file_name", *series)
-        .agg(F.max(version).value.alias("value"))
-        .join(_column_positions(headers), ["file_name", *series])
+    labels = (F.translate(F.min(name), "\r\n", "??").alias(name) for name in _LABELS)
+    column = F.when(F.isnotnull("series"), F.struct("series", *_LABELS))
+    described = rows.groupBy("file_name", "series").agg(*labels).groupBy("file_name")
+    headers = materialize(described.agg(F.sort_array(F.collect_list(column)).alias("columns")))
+
+    version = F.when(has_column & F.isnotnull("value"), F.struct("published_at", "value"))
+    with_time = F.array_insert("columns.series", 1, F.lit(None))
+    positions = headers.select(
+        "file_name",
+        F.size("columns").alias("width"),
+        F.posexplode(with_time).alias("col_pos", "series"),
     )
-    metrics = F.transform(
-        "columns.consumed",
-        lambda consumed: F.when(consumed, _CONSUMPTION_HEADER).otherwise(_GENERATION_HEADER),
+    place = F.struct("file_name", "series").alias("place")
+    latest = rows.groupBy("ts", place).agg(F.max(version).value.alias("value"))
+    cells = latest.join(positions.select(place, "*"), "place")
+
+    fields = {"unit_name": "columns.series.unit_name", **{x: f"columns.{x}" for x in _LABELS}}
+    header = F.concat_ws("\n", *(_csv_line(F.lit(name), F.col(fields[name])) for name in fields))
+    data = pivot_units(cells, rules).withColumn("line", F.overlay("line", F.lit(" "), _DATE_END))
+    return data.unionByName(headers.select("file_name", header.alias("line")), True)
+
+
+def raw_series_values(cells: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The filled cells of raw extracts, each with the series that it belongs to."""
+    return cells.where(F.col("raw").isNotNull()).select(
+        "unit_name",
+        _is_monitored(rules),
+        F.when(text.is_consumption("metric"), "consumption").otherwise("generation").alias("kind"),
+        "ts",
+        "time_text",
+        text.parse_number("raw").alias("value"),
+        "file_name",
     )
-    fields = (F.col("columns.unit_name"), F.col("columns.production_type"), metrics)
-    header = F.concat_ws("\n", *(_csv_line(F.lit(""), line) for line in fields)).alias("line")
-    return pivot_units(cells, rules).unionByName(headers.select("file_name", header), True)
 
 
 def site_headers(production: DataFrame, units: DataFrame) -> DataFrame:

@@ -5,10 +5,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.jobs import backfill, fetch
+from wattledger.jobs.downloads import download_to_folder
+from wattledger.jobs.files import read_generation_csv
 from wattledger.operators import coverage
+from wattledger.operators.wide import raw_series_values
 from wattledger.plans.common import AS_OF, scratch_store
 from wattledger.rules import HISTORY, NORMAL
 from wattledger.sources.inputs import read_archive, read_input, read_inputs
+from wattledger.sources.scratch import scratch_folder
 
 
 def fetch_history_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -24,6 +28,17 @@ def fetch_resume_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     return fetch.fetch_next(scratch_store(spark), archive, feed, NORMAL, as_of)
 
 
+def download_to_folder_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """Write the next download into a folder as raw CSV extracts, and read the new files back."""
+    archive, feed = read_inputs(spark, data_dir, "raw_extracts", "feed")
+    folder = scratch_folder(spark, "downloads")
+    download_to_folder(scratch_store(spark), feed, folder, as_of, archive)
+    values = raw_series_values(read_generation_csv(spark, folder))
+    return values.withColumnRenamed("monitored", "nuclear")
+
+
 def fetch_requested_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serve all download requests in one pass over the feed, and tell how each fared."""
     requests, feed = read_inputs(spark, data_dir, "fetch_requests", "feed")

@@ -31,9 +31,9 @@ def fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.fleet_summary(_state(spark, data_dir))
 
 
-def summary_listed_units(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The low and the silent units as rows, decoded from the two JSON lists of the summary."""
-    return report.listed_units(fleet_summary(spark, data_dir))
+    return report.list_entries(fleet_summary(spark, data_dir))
 
 
 def fleet_totals(spark: SparkSession, data_dir: str) -> DataFrame:

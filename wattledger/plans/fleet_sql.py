@@ -18,16 +18,14 @@ SELECT report_ts AS latest_date, total_production, total_nominal,
         FROM missing) AS missing_units_list
 FROM figures"""
 
-SUMMARY_LISTED_UNITS = f"""{_REPORT}
-SELECT (SELECT report_ts FROM figures) AS latest_date, *
+SUMMARY_LIST_ENTRIES = f"""{_REPORT}
+SELECT list_name, (row_number() OVER (PARTITION BY list_name ORDER BY unit_id))::INT AS position,
+    (SELECT report_ts FROM figures) AS latest_date, * EXCLUDE (list_name)
 FROM (
-    SELECT 'low' AS listed_as, unit_id, name, value, nominal,
-        100 * value / nullif(nominal, 0) AS pct_of_nominal, days_down AS days_since_above_20
+    SELECT 'low' AS list_name, unit_id, name, value, nominal, days_down AS days_since_above_20
     FROM low_now
     UNION ALL BY NAME
-    SELECT 'missing' AS listed_as, unit_id, name,
-        strftime(last_ts, {ISO_FORMAT}) AS last_record_date
-    FROM missing)"""
+    SELECT 'missing' AS list_name, unit_id, name, last_ts AS last_record_ts FROM missing)"""
 
 FLEET_TOTALS = f"""{_REPORT}
 SELECT report_ts, stored_readings, total_production, total_nominal, load_factor, low_count,

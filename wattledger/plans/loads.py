@@ -1,13 +1,14 @@
 """Named queries that change the register and the readings, each on its own copy of them."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.jobs import load, storing
-from wattledger.jobs.cycle import catch_up_through_files, run_cycle
-from wattledger.jobs.maintenance import describe_store
+from wattledger.jobs.cycle import catch_up_through_files, run_cycle, run_folder_cycle
+from wattledger.jobs.maintenance import compact_closed_dates, describe_store
 from wattledger.jobs.report import Audience
 from wattledger.operators import register
 from wattledger.operators.cleaning import unit_names
@@ -15,8 +16,19 @@ from wattledger.operators.extracts import FILTERED, RAW, parse_extracts
 from wattledger.plans.common import AS_OF, SPOTLIGHT, scratch_store
 from wattledger.sources.inputs import read_archive, read_input, read_inputs
 from wattledger.sources.scratch import scratch_folder
+from wattledger.streaming.batches import replay
+from wattledger.streaming.ingest import arrivals_stream
 
 _LOADED_COLUMNS = ("unit_id", "ts", "name", "value", "file_name")
+_CYCLE_COLUMNS = (
+    "units_added",
+    "readings_added",
+    "report_ts",
+    "total_production",
+    "load_factor",
+    "low_count",
+    "missing_count",
+)
 
 
 def store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,14 +98,29 @@ def hourly_cycle_job(
     """One hourly run from end to end: fetch, clean, load and report."""
     store = scratch_store(spark, data_dir, "units", "production")
     outcome = run_cycle(store, read_input(spark, data_dir, "feed"), Audience(spotlight), as_of)
-    return outcome.select(
-        "units_added",
-        "readings_added",
-        "report_ts",
-        "total_production",
-        "load_factor",
-        "low_count",
-        "missing_count",
+    return outcome.select(*_CYCLE_COLUMNS)
+
+
+def folder_cycle_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, spotlight: str = SPOTLIGHT
+) -> DataFrame:
+    """Two hourly runs through CSV files, the second resuming from the download of the first."""
+    store = scratch_store(spark, data_dir, "units", "production")
+    archive, feed = read_inputs(spark, data_dir, "raw_extracts", "feed")
+    folder = scratch_folder(spark, "downloads")
+    first, second = (
+        run_folder_cycle(store, feed, folder, Audience(spotlight), run_ts, archive)
+        for run_ts in (as_of - timedelta(hours=1), as_of)
+    )
+    return first.unionByName(second).select("run_ts", "start_ts", "rows_fetched", *_CYCLE_COLUMNS)
+
+
+def compact_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the arrivals in several batches, then merge the small files of every closed date."""
+    store = scratch_store(spark, data_dir, "production")
+    replay(read_input(spark, data_dir, "arrivals"), "seq", partial(arrivals_stream, store))
+    return compact_closed_dates(store).select(
+        "ts_date", "closed", "readings", "unit_count", "value_sum", "files_before", "files_after"
     )
 
 

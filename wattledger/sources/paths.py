@@ -43,16 +43,21 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(hadoop_path)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder with its content. Only for one that the caller has made in this run."""
+    file_system, hadoop_path = _resolve(spark, path)
+    file_system.delete(hadoop_path, True)
+
+
 @contextmanager
 def own_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder under ``parent``, which is removed with all its content when the block ends."""
     path = f"{parent}/temporary-{uuid.uuid4().hex}"
-    file_system, hadoop_path = _resolve(spark, path)
-    file_system.mkdirs(hadoop_path)
+    make_folder(spark, path)
     try:
         yield path
     finally:
-        file_system.delete(hadoop_path, True)
+        remove_own_folder(spark, path)
 
 
 def move_folder(spark: SparkSession, path: str, target: str) -> None:

@@ -25,6 +25,8 @@ EXTRACT = (
     "label string, unit_name string, production_type string, metric string, "
     "ts timestamp, value double, published_at timestamp"
 )
+DOWNLOAD_WINDOWS = "fetch_mode string, start_ts timestamp, end_ts timestamp"
+DOWNLOADS = f"{DOWNLOAD_WINDOWS}, label string, rows_fetched bigint, files bigint"
 REQUESTED = f"request_id bigint, {EXTRACT}"
 UNIT_STATUS = (
     "unit_id bigint, readings bigint, added bigint, first_ts timestamp, last_ts timestamp, "

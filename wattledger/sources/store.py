@@ -17,6 +17,8 @@ class Store:
         wall_clock_readings: Readings keyed by clock text instead of by instant.
         extracts: Downloads from the feed, partitioned by label.
         requested_extracts: Downloads made on request, partitioned by request and label.
+        download_windows: The window of each download into a folder, recorded before its files.
+        downloads: Those of them whose files are all written, and what they found.
         backfill_attempts: Every window that a backfill has tried, and what it found.
         file_statuses: Why each file was taken or refused, and which job has dealt with it.
         rejected_cells: Cells of extracts that are not numbers.
@@ -52,6 +54,8 @@ class Store:
 
         self.extracts = table("extracts", schemas.EXTRACT, "label")
         self.requested_extracts = table("requested", schemas.REQUESTED, "request_id", "label")
+        self.download_windows = table("download_windows", schemas.DOWNLOAD_WINDOWS)
+        self.downloads = table("downloads", schemas.DOWNLOADS)
         self.backfill_attempts = table("backfill_attempts", schemas.BACKFILL_ATTEMPTS)
 
         self.file_statuses = table("file_statuses", schemas.FILE_STATUSES)

@@ -2,8 +2,8 @@
 
 Spark's own append can stop halfway through its commit, and its overwrite deletes the old rows
 before the new ones exist. So every write goes to a new numbered subfolder, and counts once Spark
-has left its ``_SUCCESS`` marker there. Nothing is deleted, and a DataFrame that has been read is
-not affected by later writes. A table has one writer at a time.
+has left its ``_SUCCESS`` marker there. No write deletes anything, so a DataFrame that has been read
+is not affected by later ones. A table has one writer at a time.
 
 A subfolder's name also gives the span of dates that it holds, if its writer knew them. A job on a
 few dates therefore lists the names once, and looks into no folder of another period.
@@ -12,7 +12,7 @@ few dates therefore lists the names once, and looks into no folder of another pe
 import logging
 import re
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
 from itertools import chain
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattledger.sources.paths import exists, paths_in
+from wattledger.sources.paths import exists, paths_in, qualify, remove_own_folder
 
 APPEND = "append"
 REPLACE = "replace"
@@ -98,6 +98,7 @@ class Table:
     path: str
     schema: str
     partition_by: tuple[str, ...] = ()
+    _own_writes: list[str] = field(default_factory=list, compare=False, repr=False)
 
     def writes(self, after: int = 0) -> list[Write]:
         """The completed writes, or those after a number, oldest first."""
@@ -115,6 +116,10 @@ class Table:
         """The rows of some writes, even if superseded, optionally with other columns of theirs."""
         return self._scan([write.path for write in writes], schema and StructType.fromDDL(schema))
 
+    def has_tagged(self, tag: str) -> bool:
+        """Whether the write with a tag has been completed."""
+        return bool(self._tagged_folders(tag))
+
     def read_tagged(self, tag: str | None) -> DataFrame:
         """The rows of the write with a tag, even if superseded; empty if there is none."""
         return self._scan(self._tagged_folders(tag))
@@ -147,19 +152,28 @@ class Table:
         return self.replace(current, tag)
 
     def compact(self, dates: Dates = None) -> bool:
-        """Rewrite the partitions that lie in more than one folder, so that reads open few files.
-
-        Tells whether there were any. The write changes no row, and is tagged with the number of
-        the write before it.
-        """
+        """Rewrite the partitions that lie in more than one folder; tell whether there were any."""
         scattered = [parts for parts in self._live_partitions(dates).values() if len(parts) > 1]
         if scattered:
             folders = list(chain(*scattered))
             rows = self._reader(StructType.fromDDL(self.schema)).parquet(*folders).drop("write")
-            tag = str(self.last_write().number)
-            self._write(rows.hint("rebalance", *self.partition_by), COMPACT, tag, dates)
+            self.rearrange(rows.hint("rebalance", *self.partition_by), dates)
         return bool(scattered)
 
+    def rearrange(self, rows: DataFrame, dates: Dates = None) -> None:
+        """Supersede partitions by their own rows in other files.
+
+        The write is tagged with the number of the one before it, whose rows it leaves unchanged.
+        """
+        self._write(rows, COMPACT, str(self.last_write().number), dates)
+
+    def remove_own_superseded(self) -> None:
+        """Remove the superseded partitions of the writes that were made through this object."""
+        live = set(chain(*self._live_partitions().values()))
+        for write in self._own_writes:
+            for folder in set(self._partitions_of(write).values()) - live:
+                remove_own_folder(self.spark, folder)
+
     def superseded(self) -> list[str]:
         """The folders of older writes that hold no current row, for a retention job to clear."""
         live = list(chain(*self._live_partitions().values()))
@@ -174,7 +188,7 @@ class Table:
         wanted = None if dates is None else set(map(str, dates))
         partitions, rewritten = {}, set()
         for write in self._finished(lambda write: write.may_hold(dates)):
-            for value, folder in self._partitions_of(write).items():
+            for value, folder in self._partitions_of(write.path).items():
                 if value not in rewritten and (wanted is None or value in wanted):
                     partitions.setdefault(value, []).append(folder)
                 if write.kind != APPEND:
@@ -183,11 +197,11 @@ class Table:
                 break
         return partitions
 
-    def _partitions_of(self, write: Write) -> dict[str, str]:
+    def _partitions_of(self, write: str) -> dict[str, str]:
         if not self.partition_by:
-            return {"": write.path}
-        prefix = f"{write.path}/{self.partition_by[0]}="
-        folders = paths_in(self.spark, write.path)
+            return {"": write}
+        prefix = f"{write}/{self.partition_by[0]}="
+        folders = paths_in(self.spark, write)
         return {path.removeprefix(prefix): path for path in folders if path.startswith(prefix)}
 
     def _tagged_folders(self, tag: str | None) -> list[str]:
@@ -201,6 +215,7 @@ class Table:
         elif dates is None or dates:
             folders = [next_write_path(self.spark, self.path, kind, tag, dates)]
             rows.write.options(**MARK_SUCCESS).partitionBy(*self.partition_by).parquet(*folders)
+            self._own_writes.append(qualify(self.spark, *folders))
             _LOG.info("Wrote %s", *folders)
         return self._scan(folders, rows.schema)
 

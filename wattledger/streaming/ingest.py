@@ -40,6 +40,11 @@ def ingest_folder(
     return for_each_batch(store.spark.readStream.format("rate").load(), progress, drain)
 
 
+def arrivals_stream(store: Store, arrivals: DataFrame, progress: Progress) -> StreamingQuery:
+    """Append each batch of arrivals to the store. A repeated row or batch adds nothing."""
+    return for_each_batch(arrivals, progress, lambda batch, _: append_arrivals(store, batch))
+
+
 def report_stream(
     store: Store,
     arrivals: DataFrame,
