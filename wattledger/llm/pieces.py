@@ -6,9 +6,8 @@ such a place, so the pieces give the tokens of the whole.
 """
 
 import os
-from array import array
 from collections.abc import Callable, Iterator
-from itertools import batched
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
@@ -20,8 +19,11 @@ from wattledger.llm.arrays import Ragged, balanced_slices
 from wattledger.llm.words import between, is_space
 
 PIECE_BATCH_BYTES = 3 * 1024 * 1024
-_MEMORY_BYTES = 32 * 1024 * 1024
-_PIECES_PER_CALL = 256
+_MEMORY_BYTES = 48 * 1024 * 1024
+_PIECES_PER_INPUT = 64
+_INPUTS_PER_CALL = 16
+# Holds a place where texts are cut, so no piece can contain it.
+_END_OF_PIECE = "\0x!"
 
 # The white space of Unicode beyond ASCII.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -65,7 +67,8 @@ class PieceEncoder:
         is_new = np.ones(len(distinct), bool)
         is_new[places.drop_null().to_numpy()] = False
         new = distinct.filter(is_new)
-        new_ids = self._encode_pieces(new.cast(pa.string()).to_pylist()).to_bytes()
+        strings = new.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        new_ids = self._encode_pieces(strings).to_bytes()
         ids = pa.concat_arrays([*self._known_ids.filter(places.is_valid()).chunks, new_ids])
         order = np.argsort(np.concatenate([places.drop_null().to_numpy(), np.flatnonzero(is_new)]))
 
@@ -97,24 +100,33 @@ class PieceEncoder:
 
 
 def library_encoder(definition: str, batch_bytes: int = PIECE_BATCH_BYTES) -> PieceEncoder:
-    """An encoder that calls the ``tokenizers`` library, adding, cutting and padding nothing."""
+    """An encoder that calls the ``tokenizers`` library, adding, cutting and padding nothing.
+
+    The library has a high cost per input, so many pieces go in as one, with a special token after
+    each to keep them apart.
+    """
     # A task has one core, and each of the library's threads would hold memory of its own.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    probe = _PROBE + " ".join(map(str, tokenizer.get_added_tokens_decoder().values()))
+    uncut = tokenizer.encode(probe, add_special_tokens=False).ids
+    tokenizer.add_special_tokens([_END_OF_PIECE])
 
     def encode_pieces(pieces: list[str]) -> Ragged:
-        ids, offsets = array("i"), array("q", [0])
-        for call in batched(pieces, _PIECES_PER_CALL):
-            for encoding in tokenizer.encode_batch_fast(call, add_special_tokens=False):
-                ids.fromlist(encoding.ids)
-                offsets.append(len(ids))
-        return Ragged(np.array(ids), np.array(offsets))
+        inputs = (_END_OF_PIECE.join([*some, ""]) for some in batched(pieces, _PIECES_PER_INPUT))
+        encoded = (
+            encoding.ids
+            for call in batched(inputs, _INPUTS_PER_CALL)
+            for encoding in tokenizer.encode_batch_fast(call, add_special_tokens=False)
+        )
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        ends = np.flatnonzero(ids == tokenizer.token_to_id(_END_OF_PIECE))
+        return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(pieces))))
 
     encoder = PieceEncoder(encode_pieces, batch_bytes)
-    probe = _PROBE + " ".join(map(str, tokenizer.get_added_tokens_decoder().values()))
-    if not np.array_equal(encoder.encode(pa.array([probe]))[0], encode_pieces([probe])[0]):
+    if encoder.encode(pa.array([probe]))[0].tolist() != uncut:
         raise ValueError("This tokenizer gives other tokens when a text is cut between words")
     return encoder
 
