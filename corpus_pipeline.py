@@ -1,7 +1,8 @@
 """From raw documents to training tokens: filter, deduplicate, decontaminate, pseudonymize, encode.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before kept. All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``. Every stage takes texts whole, however long, passes other
+columns on whatever their names, and turns an empty table into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,28 +18,43 @@ from wattledger.sources.scratch import stage
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn a quality model from the documents; drop those it rejects and those without words."""
+    """Learn a quality model from the documents, and drop those that it rejects.
+
+    Null and blank texts go. Other rows are judged by their text alone, repeated or not.
+    """
     return drop_low_quality(docs, train_quality_model(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    A repeated row stays once. Rows without an id or without words belong to no group, and stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents into which an item of the ``benchmark`` table has leaked."""
+    """Drop the documents into which an item of the ``benchmark`` table has leaked.
+
+    Each row is judged by its own text, also if its id is null or repeated. Null texts stay.
+    """
     return drop_contaminated(docs, split_items(read_table(spark, sf_dir, "benchmark")))
 
 
 def protect_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by pseudonyms, and count the characters anew. Null texts stay null."""
+    """Replace personal data by pseudonyms, and count the characters anew.
+
+    Every row stays. A null text remains null, and so does its ``n_chars``.
+    """
     text = pseudonymized(F.col("text"), pseudonym_key(spark))["text"]
     return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token ids, and tell whether they decode to it. Null is empty."""
+    """Replace each text by its token ids, and tell whether they decode to it.
+
+    Every row stays, and a null text has no ids. A column with the name of an added one is replaced.
+    """
     vocabulary = tokenizer_file(BYTE_BPE)
     decoded = bpe_decode(bpe_encode(docs, vocabulary), vocabulary, text_col="decoded")
     checks = {
