@@ -25,12 +25,16 @@ from wattledger.llm.pieces import PIECE_BATCH_BYTES, library_encoder, read_defin
 from wattledger.llm.rans import BlockCoder, scale_counts
 from wattledger.llm.tasks import PerWorker, new_file, open_file, parts_for, spread_reads
 from wattledger.sources.paths import make_folder, qualify
-from wattledger.sources.scratch import scratch_folder, stage
+from wattledger.sources.scratch import scratch_folder, stage, temporary_scratch
 
 _FREQUENCIES = "id bigint, frequency bigint"
 _CHECKPOINTS = "part long, file string, offset long, n_bytes long, n_tokens long, start long"
 
 
+def _id_type(n_ids: int) -> np.dtype:
+    return np.min_scalar_type(n_ids - 1)
+
+
 def _stage_tokens(rows: DataFrame, definition: str, end_id: int, id_type: np.dtype) -> DataFrame:
     """Encode ``(doc_id, text)`` rows once, into ``ids`` packed in as few bytes as they need."""
     spark = rows.sparkSession
@@ -93,6 +97,27 @@ def _with_global_starts(written: DataFrame) -> DataFrame:
     return shifted.drop("before")
 
 
+def _write_staged(
+    tokens: DataFrame, folder: str, n_ids: int, block_tokens: int, file_tokens: int
+) -> None:
+    spark, id_type = tokens.sparkSession, _id_type(n_ids)
+    ids, counts = (column.to_numpy() for column in _count_ids(tokens, id_type, n_ids).columns)
+    frequencies = scale_counts(counts)
+    table = spark.createDataFrame(pa.table({"id": ids, "frequency": frequencies}))
+    table.coalesce(1).write.parquet(f"{folder}/frequencies")
+
+    uri = qualify(spark, f"{folder}/blocks")
+    make_folder(spark, uri)
+    coder = PerWorker(spark, BlockCoder, ids, frequencies)
+    order = (F.asc_nulls_last("doc_id"), F.xxhash64("ids"))
+    written = (
+        tokens.repartitionByRange(parts_for(spark, int(counts.sum()), file_tokens), *order)
+        .sortWithinPartitions(*order)
+        .mapInArrow(partial(_write_blocks, uri, coder, id_type, block_tokens), _CHECKPOINTS)
+    )
+    _with_global_starts(stage(written)).write.parquet(f"{folder}/checkpoints")
+
+
 def write_token_files(
     docs: DataFrame,
     folder: str,
@@ -116,25 +141,10 @@ def write_token_files(
     """
     spark, definition = docs.sparkSession, read_definition(tokenizer_path)
     n_ids = 1 + max(end_id, *Tokenizer.from_str(definition).get_vocab().values())
-    id_type = np.min_scalar_type(n_ids - 1)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    tokens = _stage_tokens(rows, definition, end_id, id_type)
-
-    ids, counts = (column.to_numpy() for column in _count_ids(tokens, id_type, n_ids).columns)
-    frequencies = scale_counts(counts)
-    table = spark.createDataFrame(pa.table({"id": ids, "frequency": frequencies}))
-    table.coalesce(1).write.parquet(f"{folder}/frequencies")
-
-    uri = qualify(spark, f"{folder}/blocks")
-    make_folder(spark, uri)
-    coder = PerWorker(spark, BlockCoder, ids, frequencies)
-    order = (F.asc_nulls_last("doc_id"), F.xxhash64("ids"))
-    written = (
-        tokens.repartitionByRange(parts_for(spark, int(counts.sum()), file_tokens), *order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(partial(_write_blocks, uri, coder, id_type, block_tokens), _CHECKPOINTS)
-    )
-    _with_global_starts(stage(written)).write.parquet(f"{folder}/checkpoints")
+    with temporary_scratch(spark):
+        tokens = _stage_tokens(rows, definition, end_id, _id_type(n_ids))
+        _write_staged(tokens, folder, n_ids, block_tokens, file_tokens)
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
