@@ -171,7 +171,7 @@ def test_a_second_fetch_after_many_days_and_parts_finds_nothing(spark, store, fo
         return files.write_raw_csv(extract, str(folder))
 
     assert [download(), download()] == [33, 0]
-    assert "T10:00:00+01:00" in max(texts_in(folder, "NORM*").items())[1]
+    assert "2024-01-04 10:00:00+01:00" in max(texts_in(folder, "NORM*").items())[1]
 
 
 def test_an_export_is_a_filtered_extract_whose_values_read_back_exactly(spark, folder):
