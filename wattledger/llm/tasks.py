@@ -14,6 +14,7 @@ from wattledger.sources.file_tasks import open_folder
 NODE = "struct<id: bigint, text_hash: bigint>"
 
 _BYTES_PER_READER = 16 * 1024 * 1024
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def node_of(id_col: str, text_col: str) -> Column:
@@ -43,6 +44,15 @@ class PerWorker:
         self._state.destroy()
 
 
+def limit_arrow_batches(spark: SparkSession, size: int) -> None:
+    """Lower the bytes that Spark hands to Python at once, unless the session has chosen a size.
+
+    A function that adds a large column cannot split its batch itself, as it must answer it whole.
+    """
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, size)
+
+
 def parts_for(spark: SparkSession, total: int | None, per_part: int) -> int:
     """How many parts keep each within ``per_part`` on average, and every core busy."""
     return max(spark.sparkContext.defaultParallelism, -(-(total or 0) // per_part))
