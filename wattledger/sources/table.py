@@ -138,6 +138,8 @@ class Table:
         same = reduce(and_, (F.col(key).eqNullSafe(F.col(f"_taken_{key}")) for key in keys))
         missing = rows.join(taken, same, "left_anti")
         is_repeat = stored.inputFiles() and missing.isEmpty()
+        if self.partition_by:
+            missing = missing.hint("rebalance", *self.partition_by)
         return self.append(missing, dates=[] if is_repeat else dates)
 
     def replace(self, rows: DataFrame, tag: str | None = None, dates: Dates = None) -> DataFrame:
