@@ -25,8 +25,21 @@ _YEAR = r"(?:19|20)\d\d"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _KEY_PREFIX = r"AKIA|gh[pousr]_"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? {0,3}[=:] {0,3}["']?"""
-_STARTS = r"(?<![\p{L}\p{N}])(?<!\d\.(?=\d))"
-_ENDS = r"(?![\p{L}\p{N}]|\.\d)"
+# Only a letter with case joins a value into a word: Chinese and Japanese put no space around one.
+_STARTS = r"(?<![\p{LC}\p{N}])(?<!\d\.(?=\d))"
+_ENDS = r"(?![\p{LC}\p{N}]|\.\d)"
+# What follows four digits that begin a date, an e-mail address or a card with longer groups.
+_OTHER_VALUE = r"[-/]\d\d[-/]|@|[ -]\d{6}[ -]"
+# The lower-case letters of Latin, Greek and Cyrillic, then those of Hebrew and Arabic.
+_ADDRESS_LETTERS = ("a-z", "ß-ö", "ø-ÿ", "ā-ž", "ά-ώ", "а-џ", "א-ת", "ء-ي")
+# The countries whose IBAN is whole groups of four, by its length. No short group marks its end.
+_FULL_GROUP_IBANS = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
 
 
 def _interleave(gaps: Column, fillings: Column) -> Column:
@@ -53,7 +66,8 @@ def _scramble(cipher: Feistel, value: Column, *alphabets: str) -> Column:
 
     def change(symbols: Column) -> Column:
         fields = F.transform(_find_all(symbols, "."), lambda symbol: ranged(F.ascii(symbol), codes))
-        return F.array_join(F.transform(cipher.permute(fields), lambda code: F.char(code)), "")
+        units = F.transform(cipher.permute(fields), lambda code: F.lpad(F.hex(code), 4, "0"))
+        return F.decode(F.unhex(F.array_join(units, "")), "UTF-16BE")
 
     return _in_layout(value, "".join(alphabets), change)
 
@@ -87,6 +101,10 @@ def _luhn_remainder(digits: Column) -> Column:
     return F.aggregate(terms, F.lit(0), lambda total, term: total + term) % 10
 
 
+def _passes_luhn(value: Column) -> Column:
+    return _luhn_remainder(_only("0-9", value)) == 0
+
+
 def _card(cipher: Feistel, value: Column) -> Column:
     """The first digit, which tells the network, stays. The last is the new check digit."""
 
@@ -97,7 +115,7 @@ def _card(cipher: Feistel, value: Column) -> Column:
         body = F.left(digits, F.length(digits) - 1)
         return let(_after(r"\d", body, lambda account: _scramble(cipher, account, "0-9")), checked)
 
-    return F.when(_luhn_remainder(_only("0-9", value)) == 0, _in_layout(value, "0-9", change))
+    return F.when(_passes_luhn(value), _in_layout(value, "0-9", change))
 
 
 def _iban_remainder(country: Column, check: Column, account: Column) -> Column:
@@ -107,18 +125,50 @@ def _iban_remainder(country: Column, check: Column, account: Column) -> Column:
     return F.aggregate(F.split(F.concat(account, country, check), ""), F.lit(0), append)
 
 
+def _iban_parts(value: Column) -> tuple[Column, Column, Column]:
+    account = F.substr(_only("0-9A-Z", value), F.lit(5))
+    return F.substring(value, 1, 2), F.substring(value, 3, 2), account
+
+
+def _is_iban(value: Column) -> Column:
+    return _iban_remainder(*_iban_parts(value)) == 1
+
+
+def _iban_pattern() -> str:
+    group = r"(?: ?[A-Z\d]{4})"
+    exact = (f"(?:{codes})..{group}{{{n // 4 - 1}}}" for n, codes in _FULL_GROUP_IBANS.items())
+    shapes = "|".join([*exact, rf"....{group}{{2,7}}(?: ?[A-Z\d]{{1,3}})?"])
+    return rf"(?=[A-Z]{{2}}\d\d)(?:{shapes})"
+
+
 def _iban(cipher: Feistel, value: Column) -> Column:
     """The country stays, and the check digits fit the new account."""
-    country, check = F.substring(value, 1, 2), F.substring(value, 3, 2)
-    account = F.substr(_only("0-9A-Z", value), F.lit(5))
+    country, _, account = _iban_parts(value)
 
     def checked(new: Column) -> Column:
         new_check = 98 - _iban_remainder(country, F.lit("00"), new)
         return F.format_string("%s%02d%s", country, new_check, new)
 
     pseudonym = let(_scramble(cipher, account, "0-9", "A-Z"), checked)
-    is_valid = _iban_remainder(country, check, account) == 1
-    return F.when(is_valid, _in_layout(value, "0-9A-Z", lambda _: pseudonym))
+    return F.when(_is_iban(value), _in_layout(value, "0-9A-Z", lambda _: pseudonym))
+
+
+def _pieces(match: Column) -> Column:
+    """A match alone, or a run of groups of four cut into valid cards and what lies between them.
+
+    A year or a code in front of a card looks like its first group, so every group is tried as one.
+    """
+
+    def marked(ahead: Column) -> Column:
+        starts_card = ahead.rlike(r"^[2-6]\d{3}(?:[ -]\d{4}){3}") & _passes_luhn(ahead)
+        return F.concat_ws("", F.when(starts_card, "!"), F.substring(ahead, 1, 5))
+
+    groups = F.transform(F.regexp_extract_all(match, F.lit("(?=(.{1,19})).{1,5}"), 1), marked)
+    cut = _find_all(F.array_join(groups, ""), r"!\d{4}(?:.!?\d{4}){3}|[^!]+")
+    is_false_iban = F.when(match.rlike(r"^[A-Z]{2}\d\d "), ~_is_iban(match))
+    is_run = match.rlike(r"^[\d -]{24,}$") | is_false_iban
+    pieces = F.transform(cut, lambda piece: F.replace(piece, F.lit("!")))
+    return F.when(is_run, pieces).otherwise(F.array(match))
 
 
 def _social_security(cipher: Feistel, value: Column) -> Column:
@@ -152,7 +202,7 @@ def _email(cipher: Feistel, value: Column) -> Column:
     address = F.lower(value)
     top = F.substring_index(address, ".", -1)
     rest = F.left(address, F.length(address) - F.length(top))
-    return F.concat(_scramble(cipher, rest, "0-9", "a-z"), top)
+    return F.concat(_scramble(cipher, rest, "0-9", *_ADDRESS_LETTERS), top)
 
 
 def _credential(cipher: Feistel, value: Column) -> Column:
@@ -183,7 +233,10 @@ def _date(layouts: tuple[str, ...], cipher: Feistel, value: Column) -> Column:
 
 @dataclass(frozen=True)
 class _Format:
-    """``pseudonym`` gives null for a match of ``pattern`` that is not a valid value."""
+    """``pseudonym`` gives null for a match of ``pattern`` that is not a valid value.
+
+    In a text, ``ends`` must follow the value.
+    """
 
     kind: str
     pattern: str
@@ -204,15 +257,17 @@ def _formats(day_first: bool) -> list[_Format]:
         ),
         _Format(
             "email",
-            r"[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
+            rf"(?:[\p{{LC}}{''.join(_ADDRESS_LETTERS)}\d._%+-]{{1,64}}+|\p{{L}})"
+            r"@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
             _email,
             ends="",
         ),
-        _Format("iban", r"[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?", _iban),
+        _Format("iban", _iban_pattern(), _iban),
         _Format(
             "card",
             r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
             _card,
+            ends=rf"(?:(?<=\D\d{{4}}\D\d{{4}})[ -]\d{{4}}(?!{_OTHER_VALUE}))*{_ENDS}",
         ),
         _Format("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security),
         _Format(
@@ -246,16 +301,21 @@ def pseudonymized(text: Column, key: str, day_first: bool = False) -> Column:
 
         return F.struct(value.alias("value"), F.coalesce(*map(attempt, formats)).alias("new"))
 
+    def filling(pieces: Column) -> Column:
+        texts = F.transform(pieces, lambda one: F.coalesce(one["new"]["pseudonym"], one["value"]))
+        return F.array_join(texts, "")
+
     def rewrite(found: Column) -> Column:
-        fillings = F.transform(found, lambda one: F.coalesce(one["new"]["pseudonym"], one["value"]))
+        fillings = F.transform(found, filling)
         rewritten = F.when(F.size(found) > 0, _interleave(F.split(text, anything), fillings))
-        valid = F.filter(found["new"], lambda new: new["pseudonym"].isNotNull())
+        valid = F.filter(F.flatten(found)["new"], lambda new: new["pseudonym"].isNotNull())
         return F.struct(rewritten.otherwise(text).alias("text"), valid["kind"].alias("kinds"))
 
     # Far cheaper than the full pattern, and true of every text that this could match.
     may_match = text.rlike("[0-9@_]") | text.contains("AKIA")
-    values = F.when(may_match, _find_all(text, anything)).otherwise(F.array())
-    return let(F.transform(values, replacement), rewrite)
+    matches = F.when(may_match, _find_all(text, anything)).otherwise(F.array())
+    found = F.transform(matches, lambda match: F.transform(_pieces(match), replacement))
+    return let(found, rewrite)
 
 
 def pseudonymize(
@@ -266,7 +326,8 @@ def pseudonymize(
     Card numbers and IBANs must pass their checksums, and get valid ones. Social security numbers,
     phone numbers and IPv4 addresses stay within their ranges. Real dates from 1900 to 2099 become
     other such dates; ``day_first`` says how to read one like 03/04/2020. E-mail addresses and
-    credentials keep the class of each character. Whatever fails validation stays as it is.
+    credentials keep the class of each character; letters of an address that are not Latin, Greek,
+    Cyrillic, Hebrew or Arabic stay. Whatever fails validation stays as it is.
 
     Anyone with ``key``, or with the query plan that holds its subkeys, can undo the pseudonyms.
 
