@@ -1,5 +1,7 @@
 """The label model on simulated votes, and the classifier on labels that it never sees."""
 
+import string
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -62,6 +64,20 @@ def test_a_corpus_without_junk_loses_nothing(spark):
     assert drop_low_quality(table, train_quality_model(table)).count() == len(docs)
 
 
+def test_prose_in_other_scripts_is_kept(spark):
+    def respelled(text: str, first_letter: str, stop: str) -> str:
+        letters = {ord(old): ord(first_letter) + n for n, old in enumerate(string.ascii_lowercase)}
+        return text.lower().translate(letters).replace(".", stop)
+
+    # Made-up languages: good texts with their letters replaced by Cyrillic and Devanagari ones.
+    texts = dict(sample_rows("sf0.01", "documents", "doc_id", "text"))
+    good = [texts[i] for i, fine in sample_rows("sf0.01", "labels", "doc_id", "quality") if fine]
+    others = [(-1, respelled(text, *script)) for text in good for script in ("а.", "क।")]
+    table = documents(spark, [*texts.items(), *others])
+    kept = drop_low_quality(table, train_quality_model(table)).where("doc_id = -1")
+    assert kept.count() >= 0.99 * len(others)
+
+
 def test_odd_rows_are_judged_by_their_whole_text(spark, model):
     # Made-up prose, and junk that begins only after much of it.
     fine = "The old mill by the river is quiet now. We went there in spring, and it rained all day."

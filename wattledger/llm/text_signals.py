@@ -46,7 +46,7 @@ class Signals:
     """Measures of whole texts, as arrays with an entry per text. Shares are shares of its words."""
 
     def __init__(self, texts: pa.Array):
-        data = Ragged.of_bytes(texts)
+        self._data = data = Ragged.of_bytes(texts)
         traits = np.frombuffer(bytearray(data.values).translate(_BYTE_TRAITS), np.uint8)
         starts, self._lengths = word_spans(data, traits > 0)
         traits[starts.values] &= 0xFF ^ _INNER_UPPER
@@ -71,8 +71,12 @@ class Signals:
         """The share of words that are letters with nothing but ordinary punctuation."""
         return self.having(_LOWER | _UPPER) - self.having(_SYMBOL | _SHOUT | _INNER_UPPER)
 
+    def is_latin(self) -> np.ndarray:
+        """Whether most bytes are ASCII. Other scripts have longer letters and their own stops."""
+        return 2 * self._data.sums(self._data.values > 0x7F) < self._data.lengths
+
     def function_words(self) -> np.ndarray:
-        """The share of very short words, which stands in for a stop list in any language."""
+        """The share of words of very few bytes, which stands in for a stop list."""
         has_letters = self._traits & (_LOWER | _UPPER) > 0
         return self._share(has_letters & (self._lengths <= _LONGEST_FUNCTION_WORD))
 
@@ -123,8 +127,14 @@ LABELLERS: dict[str, tuple[int, Callable[[Signals], np.ndarray]]] = {
     "exclaiming": (BAD, lambda s: (s.words >= 4) & (s.having(_SHOUT) > 0.4)),
     "few letters": (BAD, lambda s: (s.words >= 8) & (s.having(_LOWER | _UPPER) < 0.65)),
     "few plain words": (BAD, lambda s: s.plain() < 0.4),
-    "no function words": (BAD, lambda s: (s.words >= 40) & (s.function_words() < 0.05)),
-    "no sentences": (BAD, lambda s: (s.words >= 100) & (s.having(_STOP | _SHOUT) < 0.01)),
+    "no function words": (
+        BAD,
+        lambda s: s.is_latin() & (s.words >= 40) & (s.function_words() < 0.05),
+    ),
+    "no sentences": (
+        BAD,
+        lambda s: s.is_latin() & (s.words >= 100) & (s.having(_STOP | _SHOUT) < 0.01),
+    ),
     "stuttering": (BAD, lambda s: (s.words >= 8) & (s.stuttered > 0.3)),
     "repetitive": (BAD, lambda s: s.repeated > 0.6),
     "plain words": (GOOD, lambda s: (s.plain() > 0.85) & (s.stuttered < 0.1)),
