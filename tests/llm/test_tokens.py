@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import AWKWARD_TEXTS, documents, in_order, prose, sample_folder, sample_rows
@@ -81,6 +82,16 @@ def test_counts_are_those_of_the_library(spark):
     assert rows(counted, "doc_id", "n_bytes", "n_tokens", "over_limit") == in_order(expected)
 
 
+def test_counts_are_those_of_sentencepiece_for_a_model_file(spark):
+    path, source = tokenizer_file("piece_bpe_32k.model"), random.Random(6)
+    jumble = "".join(source.choices([*"  \n▁_1é漢.", "the", "<s>", "</s>"], k=200_000))
+    docs = [*odd_documents(), (-1, jumble)]
+    counted = count_tokens(documents(spark, docs, "n_tokens"), path, batch_bytes=5000)
+    encode = SentencePieceProcessor(model_file=path).encode
+    expected = [(doc_id, len(encode(text or ""))) for doc_id, text in docs]
+    assert rows(counted, "doc_id", "n_tokens") == in_order(expected)
+
+
 def test_merge_rounds_give_the_ids_of_the_library_and_decode_to_the_text(spark):
     docs, path = odd_documents(), tokenizer_file(BYTE_BPE)
     decoded = bpe_decode(bpe_encode(documents(spark, docs, "token_ids"), path), path)

@@ -1,7 +1,8 @@
 """Preparation of text corpora for training language models.
 
 Nothing else in the library imports this package. Its task code is sent to the executors by value,
-so they need NumPy, PyArrow, ``tokenizers`` and ``zstandard``, but not the library itself.
+so they need NumPy, PyArrow, ``tokenizers``, ``sentencepiece`` and ``zstandard``, but not the
+library itself.
 """
 
 import sys

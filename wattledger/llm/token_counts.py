@@ -1,14 +1,65 @@
 """Token counts of whole texts, without their ids ever leaving the Python worker."""
 
+import re
+from collections.abc import Iterator
+from itertools import chain
+from pathlib import Path
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
-from wattledger.llm.arrays import text_slices
+from wattledger.llm.arrays import Ragged, balanced_slices, offsets_of, text_slices
 from wattledger.llm.pieces import PIECE_BATCH_BYTES, library_encoder, read_definition
 from wattledger.llm.tasks import PerWorker
 
+_SEGMENT_CHARS = 1024
+_LONE_SPACE = re.compile(r"(?<=\w) (?=\w)")
+# SentencePiece writes a space as U+2581.
+_SPANS_WORDS = re.compile("[^▁]▁")
+
+
+class SentencePieceCounter:
+    """Counts with a SentencePiece model, in segments that end at a lone space between two words.
+
+    The model puts a space in front of every input, which stands for the one that was cut out.
+    """
+
+    def __init__(self, model: bytes, batch_bytes: int):
+        self._model, self._batch_bytes = SentencePieceProcessor(model_proto=model), batch_bytes
+        vocabulary = map(self._model.id_to_piece, range(self._model.vocab_size()))
+        uncut, first, second = self._model.encode(["of the", "of", "the"], num_threads=1)
+        if any(map(_SPANS_WORDS.search, vocabulary)) or uncut != first + second:
+            raise ValueError("This tokenizer gives other tokens when a text is cut between words")
+
+    @staticmethod
+    def _segments(text: str) -> Iterator[bytes]:
+        start = 0
+        while space := _LONE_SPACE.search(text, start + _SEGMENT_CHARS):
+            yield text[start : space.start()].encode()
+            start = space.end()
+        yield text[start:].encode()
+
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens in each text."""
+        by_text = [list(self._segments(text or "")) for text in texts.to_pylist()]
+        segments = list(chain.from_iterable(by_text))
+        batches = balanced_slices(offsets_of(list(map(len, segments))), self._batch_bytes)
+        encoded = (self._model.encode(segments[batch], num_threads=1) for batch in batches)
+        counts = np.fromiter(map(len, chain.from_iterable(encoded)), np.int64)
+        return Ragged(counts, offsets_of(list(map(len, by_text)))).sums(counts)
+
+
+def _counter(spark: SparkSession, tokenizer_path: str, batch_bytes: int) -> PerWorker:
+    """The workers' counter. It is tried here first, so an unsafe tokenizer starts no job."""
+    if not tokenizer_path.endswith(".model"):
+        return PerWorker(spark, library_encoder, read_definition(tokenizer_path), batch_bytes)
+    model = Path(tokenizer_path).read_bytes()
+    SentencePieceCounter(model, batch_bytes)
+    return PerWorker(spark, SentencePieceCounter, model, batch_bytes)
+
 
 def count_tokens(
     docs: DataFrame,
@@ -20,21 +71,20 @@ def count_tokens(
 ) -> DataFrame:
     """Add ``n_bytes`` in UTF-8, ``n_tokens``, and ``over_limit`` for more than ``limit`` tokens.
 
-    The count is that of the ``tokenizers`` library for the file at ``tokenizer_path``, without
-    added tokens, truncation or padding; a special string inside a text is one token. Texts are
-    split at safe boundaries and encoded in batches of about ``batch_bytes``, so a very long one is
-    counted whole in bounded memory. A tokenizer without such boundaries is refused. There is no
-    shuffle.
+    The count is that of ``sentencepiece`` for a ``.model`` file at ``tokenizer_path``, and else of
+    ``tokenizers``, without added tokens, truncation or padding. A special string inside a text is
+    ordinary text to the first library and one token to the second. Texts are split at safe
+    boundaries and encoded in batches of about ``batch_bytes``, so a very long one is counted whole
+    in bounded memory. A tokenizer without such boundaries is refused. There is no shuffle.
 
     A null text counts as empty. Every row is kept, repeated or not, with all its columns; a column
     with the name of an added one is replaced.
     """
-    definition = read_definition(tokenizer_path)
-    encoder = PerWorker(docs.sparkSession, library_encoder, definition, batch_bytes)
+    counter = _counter(docs.sparkSession, str(tokenizer_path), batch_bytes)
 
     @F.arrow_udf("long")
     def token_count(texts: pa.Array) -> pa.Array:
-        counts = [encoder.get().count(texts[rows]) for rows in text_slices(texts, batch_bytes)]
+        counts = [counter.get().count(texts[rows]) for rows in text_slices(texts, batch_bytes)]
         return pa.array(np.concatenate(counts))
 
     n_bytes = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")
