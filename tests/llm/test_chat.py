@@ -85,6 +85,7 @@ def test_windows_fit_and_repeat_the_system_turn_and_limited_history(windows):
         assert history + new == own[window.first_turn - len(history) : window.first_turn + len(new)]
         assert len(history) <= BUDGET.history_turns and cost(history) <= BUDGET.history_tokens
         assert window.n_tokens == cost(turns)
+        assert window.is_last == (window.first_turn + len(new) == len(own))
         assert window.n_tokens <= BUDGET.tokens or (len(new) == 1 and not history)
         assert len(window.loss_spans) == sum(role == "assistant" for role, _ in new)
         with_history += any(role == "assistant" for role, _ in history)
@@ -125,6 +126,14 @@ def test_the_sample_reads_back_exactly_without_python(spark):
     assert audited(formatted) == digests(turns)
 
 
+def test_a_chunk_is_read_back_where_it_was_formatted(unbroadcast):
+    def shuffles(table) -> int:
+        return plan_of(table).count("hashpartitioning")
+
+    formatted = format_chats(frame(unbroadcast, TURNS, [(1, 0, "user", "a"), (2, 0, "user", "b")]))
+    assert shuffles(audit_windows(formatted)) == shuffles(formatted) + 1
+
+
 def test_an_empty_table_has_no_windows(spark):
     assert audited(format_chats(frame(spark, TURNS, []))) == []
 

@@ -19,6 +19,8 @@ _OPEN, _MIDDLE, _CLOSE = "<turn>", "<text>", "</turn>\n"
 _MARKER_TAIL = r"(?=\\*+(?:/?turn|text)>)"
 _MARKER_TOKENS = 4
 _TURNS_PER_CHUNK = 256
+_TEXTS = ("turns", "loss")
+_COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_windows")
 
 
 @dataclass(frozen=True)
@@ -167,6 +169,7 @@ def _render(windows: DataFrame, target_role: str) -> DataFrame:
     nothing = F.struct(F.lit(0).alias("chars"), no_spans.alias("spans"))
     texts = F.transform("written", lambda turn: F.concat(turn["head"], turn["body"], F.lit(_CLOSE)))
     n_tokens = F.aggregate("context", "tokens", lambda total, turn: total + turn["tokens"])
+    ends_chunk = F.col("first_turn") + F.size("turns") == F.col("past")
     return windows.withColumn("written", F.transform(F.concat("context", "turns"), written)).select(
         "chunk.conv_id",
         "first_turn",
@@ -174,6 +177,8 @@ def _render(windows: DataFrame, target_role: str) -> DataFrame:
         n_tokens.alias("n_tokens"),
         F.array_join(texts, "").alias("text"),
         F.aggregate("written", nothing, advance)["spans"].alias("loss_spans"),
+        (F.isnull("next_chunk") & ends_chunk).alias("is_last"),
+        "chunk",
     )
 
 
@@ -190,8 +195,9 @@ def format_chats(
     context: the system turn, if the conversation starts with one, and the latest turns before. Its
     new turns start at place ``first_turn`` of the conversation, counted from 0. ``loss_spans``
     gives the ``start``, from 0, and ``length`` in code points of the text of each new turn of
-    ``target_role``, so every target is trained on once. ``tokens`` counts the tokens of a row's
-    text; the default is :func:`estimate_tokens`.
+    ``target_role``, so every target is trained on once. ``is_last`` marks the window that ends its
+    conversation, and the windows are partitioned by their ``chunk``. ``tokens`` counts the tokens
+    of a row's text; the default is :func:`estimate_tokens`.
 
     No turn is cut. One that exceeds the budget together with the system turn gets a window of its
     own, whose ``n_tokens`` shows it. Null roles and texts are empty. Turns without a number come
@@ -211,32 +217,65 @@ def format_chats(
     return _render(_with_context(spans, budget), target_role)
 
 
-def audit_windows(windows: DataFrame) -> DataFrame:
-    """Read each conversation back from the text and the mask of its windows, as digests.
-
-    ``turns_sha256`` covers the role and text of all ``n_turns``, each followed by a line break.
-    ``loss_sha256`` covers the ``loss_chars`` code points under the mask, unescaped and in order.
-    ``formatted_chars`` and ``n_windows`` measure the output. A digest needs its conversation in one
-    value, which formatting does not.
-    """
+def _read_back(windows: DataFrame) -> DataFrame:
+    """The ``_TEXTS`` and ``_COUNTS`` of each window, from nothing but its text and its mask."""
     text = F.col("text")
     new_turns = F.filter(parse_turns(text), lambda _, place: place >= F.col("n_repeated"))
     lines = F.transform(new_turns, lambda t: F.format_string("%s\n%s\n", t["role"], t["text"]))
     targets = F.transform(
         "loss_spans", lambda span: unescape(F.substr(text, span["start"] + 1, span["length"]))
     )
-    read = F.struct("first_turn", lines.alias("lines"), F.array_join(targets, "").alias("loss"))
-    conversations = windows.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(read)).alias("read"),
-        F.sum(F.length(text)).alias("formatted_chars"),
+    return windows.withColumns({"lines": lines, "loss": F.array_join(targets, "")}).withColumns(
+        {
+            "turns": F.array_join("lines", ""),
+            "n_turns": F.size("lines"),
+            "loss_chars": F.length("loss"),
+            "formatted_chars": F.length(text),
+            "n_windows": F.lit(1),
+        }
+    )
+
+
+def _joined(parts: DataFrame, *keys: str) -> DataFrame:
+    """Put the parts with equal keys together: their texts in order, and their counts added up."""
+
+    def in_order(name: str) -> Column:
+        texts = F.sort_array(F.collect_list(F.struct("first_turn", name)))[name]
+        return F.array_join(texts, "").alias(name)
+
+    return parts.groupBy(*keys).agg(
+        F.min("first_turn").alias("first_turn"),
+        F.bool_or("is_last").alias("is_last"),
+        *map(in_order, _TEXTS),
+        *(F.sum(name).alias(name) for name in _COUNTS),
     )
-    all_lines, loss = F.flatten("read.lines"), F.array_join("read.loss", "")
-    return conversations.select(
+
+
+def _digested(parts: DataFrame, is_due: Column) -> DataFrame:
+    digests = {name: F.when(is_due, F.sha2(name, 256)).otherwise(F.col(name)) for name in _TEXTS}
+    return parts.withColumns(digests)
+
+
+def audit_windows(windows: DataFrame) -> DataFrame:
+    """Read each conversation back from the text and the mask of its windows, as digests.
+
+    ``turns_sha256`` covers the role and text of all ``n_turns``, each followed by a line break.
+    ``loss_sha256`` covers the ``loss_chars`` code points under the mask, unescaped and in order.
+    ``formatted_chars`` and ``n_windows`` measure the output.
+
+    A digest needs its conversation in one value, which formatting does not. A conversation of one
+    chunk is digested where it was formatted, so only the text of longer ones is shuffled again.
+    """
+    is_whole = F.col("is_whole")
+    chunks = _joined(_read_back(windows), "conv_id", "chunk")
+    chunks = chunks.withColumn("is_whole", (F.col("first_turn") == 0) & F.col("is_last"))
+    conversations = _joined(_digested(chunks, is_whole), "conv_id", "is_whole")
+    return _digested(conversations, ~is_whole).select(
         "conv_id",
-        F.size(all_lines).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(all_lines, ""), 256).alias("turns_sha256"),
-        F.length(loss).cast("long").alias("loss_chars"),
-        F.sha2(loss, 256).alias("loss_sha256"),
+        "n_turns",
+        F.col("turns").alias("turns_sha256"),
+        "loss_chars",
+        F.col("loss").alias("loss_sha256"),
         "formatted_chars",
-        F.size("read").alias("n_windows"),
+        "n_windows",
     )
