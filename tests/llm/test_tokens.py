@@ -14,7 +14,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from tests.llm.corpus import AWKWARD_TEXTS, documents, in_order, prose, sample_folder, sample_rows
 from tests.support import plan_of, rows
@@ -57,6 +57,24 @@ def test_texts_spread_over_small_batches_keep_their_tokens(name):
     assert encoder.count(pa.array([None, ""], pa.string())).tolist() == [0, 0]
 
 
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_words_of_any_latin_letters_keep_their_tokens(name):
+    source = random.Random(7)
+    characters = [*map(chr, range(0x41, 0x250)), *"the " * 80, *"\ṅ̌" * 10]
+    texts = ["".join(source.choices(characters, k=100)) for _ in range(2000)]
+    encoder = library_encoder(Path(tokenizer_file(name)).read_text("utf-8"))
+    assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == library_ids(name, texts)
+
+
+def test_added_words_and_replacements_apply_inside_plain_words():
+    added, replacing = (Tokenizer.from_file(tokenizer_file(BYTE_BPE)) for _ in range(2))
+    added.add_tokens(["otog"])
+    replacing.normalizer = normalizers.Replace("ph", "f")
+    for tokenizer in (added, replacing):
+        ids = library_encoder(tokenizer.to_str()).encode(pa.array(["a photograph"]))
+        assert ids[0].tolist() == tokenizer.encode("a photograph").ids
+
+
 def test_a_tokenizer_without_safe_boundaries_is_refused():
     spec = json.loads(Path(tokenizer_file(BYTE_BPE)).read_text("utf-8"))
     spec["pre_tokenizer"]["add_prefix_space"] = True

@@ -5,9 +5,11 @@ punctuation that follows an ASCII letter. Tokenizers that split into words first
 such a place, so the pieces give the tokens of the whole.
 """
 
+import json
 import os
+import re
 from collections.abc import Callable, Iterator
-from itertools import batched, chain
+from itertools import batched, chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +30,13 @@ _END_OF_PIECE = "\0x!"
 # The white space of Unicode beyond ASCII.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _WIDE_SPACE_BYTES = [int.from_bytes(chr(space).encode()) for space in _WIDE_SPACES]
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x250))))
+# The normalizers that treat a Latin letter the same whatever letters stand beside it.
+_LETTERWISE_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
 _PROBE = "It's 12 345  o'clock.\n\nOf the\tnew  (café) !\r\n in a  "
 
 
@@ -99,11 +108,50 @@ class PieceEncoder:
         return Ragged(ids.values, ids.offsets[offsets])
 
 
+def _plain_spellings(tokenizer: Tokenizer, spec: dict) -> dict[str, str]:
+    """How the model gets to see each Latin letter of a word, and white space in front of one.
+
+    Characters at which the tokenizer splits are left out. So are all, if a word could be more to
+    it than its letters one by one.
+    """
+
+    def words(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if spec["normalizer"] else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    normalizer = spec["normalizer"] or {"normalizers": []}
+    steps, characters = normalizer.get("normalizers", [normalizer]), {*_LATIN_LETTERS, *" \n"}
+    if (
+        not spec["pre_tokenizer"]
+        or any(step not in _LETTERWISE_NORMALIZERS for step in steps)
+        or any(characters.issuperset(token["content"]) for token in spec["added_tokens"])
+        or words("a") != ["a"]
+    ):
+        return {}
+    letters = {char: words(f"a{char}a") for char in _LATIN_LETTERS}
+    letters = {char: found[0][1:-1] for char, found in letters.items() if len(found) == 1}
+    spaces = {char: found[0][:-1] for char in " \n" if len(found := words(f"{char}a")) == 1}
+    return letters | spaces if words("".join(letters)) == ["".join(letters.values())] else {}
+
+
+def _encode_apart(tokenizer: Tokenizer, pieces: list[str]) -> Ragged:
+    """The ids of each piece. An input costs much, so many go in as one, each with an end token."""
+    inputs = (_END_OF_PIECE.join([*some, ""]) for some in batched(pieces, _PIECES_PER_INPUT))
+    encoded = (
+        encoding.ids
+        for call in batched(inputs, _INPUTS_PER_CALL)
+        for encoding in tokenizer.encode_batch_fast(call, add_special_tokens=False)
+    )
+    ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+    ends = np.flatnonzero(ids == tokenizer.token_to_id(_END_OF_PIECE))
+    return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(pieces))))
+
+
 def library_encoder(definition: str, batch_bytes: int = PIECE_BATCH_BYTES) -> PieceEncoder:
     """An encoder that calls the ``tokenizers`` library, adding, cutting and padding nothing.
 
-    The library has a high cost per input, so many pieces go in as one, with a special token after
-    each to keep them apart.
+    Normalizing and splitting take most of the library's time, so a piece that is one plain word
+    goes straight to its model.
     """
     # A task has one core, and each of the library's threads would hold memory of its own.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -112,18 +160,20 @@ def library_encoder(definition: str, batch_bytes: int = PIECE_BATCH_BYTES) -> Pi
     tokenizer.no_padding()
     probe = _PROBE + " ".join(map(str, tokenizer.get_added_tokens_decoder().values()))
     uncut = tokenizer.encode(probe, add_special_tokens=False).ids
-    tokenizer.add_special_tokens([_END_OF_PIECE])
+
+    spellings = _plain_spellings(tokenizer, json.loads(definition))
+    spaces, letters = (list(filter(is_kind, spellings)) for is_kind in (str.isspace, str.isalpha))
+    plain_word = re.compile(f"(?:{'|'.join(spaces)})?[{''.join(letters)}]+" if letters else "(?!)")
+    model, table = Tokenizer(tokenizer.model), str.maketrans(spellings)
+    for each in (tokenizer, model):
+        each.add_special_tokens([_END_OF_PIECE])
 
     def encode_pieces(pieces: list[str]) -> Ragged:
-        inputs = (_END_OF_PIECE.join([*some, ""]) for some in batched(pieces, _PIECES_PER_INPUT))
-        encoded = (
-            encoding.ids
-            for call in batched(inputs, _INPUTS_PER_CALL)
-            for encoding in tokenizer.encode_batch_fast(call, add_special_tokens=False)
-        )
-        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
-        ends = np.flatnonzero(ids == tokenizer.token_to_id(_END_OF_PIECE))
-        return Ragged(np.delete(ids, ends), np.append(0, ends - np.arange(len(pieces))))
+        is_plain = np.fromiter(map(bool, map(plain_word.fullmatch, pieces)), bool)
+        words = [piece.translate(table) for piece in compress(pieces, is_plain)]
+        others = list(compress(pieces, ~is_plain))
+        ids = Ragged.concatenate([_encode_apart(tokenizer, others), _encode_apart(model, words)])
+        return ids.take(np.argsort(np.argsort(is_plain, kind="stable")))
 
     encoder = PieceEncoder(encode_pieces, batch_bytes)
     if encoder.encode(pa.array([probe]))[0].tolist() != uncut:
