@@ -103,6 +103,15 @@ def test_local_times_of_a_long_file_are_placed_across_its_blocks(spark):
     assert rows(clean_cells(parsed), "line_no", "ts") == expected
 
 
+def test_one_later_time_counts_in_every_block_after_it(spark):
+    rising = [f"2024-10-27 02:{second // 60:02}:{second % 60:02}" for second in range(2021)]
+    header = ",".join(["TIME", *(f"U {number}" for number in range(1000))])
+    lines = [*rising[:21], "2024-10-27 05:00:00", *rising[21:]]
+    parsed = parse_text(spark, "\n".join([header, *lines]), FILTERED)
+    placed = rows(extracts.data_lines(extracts.spread_blocks(parsed)), "line_no", "resolution")
+    assert [how for _, how in placed] == [*["first"] * 21, "plain", *["second"] * 2000]
+
+
 def test_a_very_wide_file_merges_twins_however_far_apart(spark):
     names = [f"U {number}" for number in range(5000)]
     metrics = ["", "", "Actual Consumption"]

@@ -121,6 +121,17 @@ def file_statuses(extracts: DataFrame, job: str | None = None) -> DataFrame:
     )
 
 
+def _running_max(values: str) -> Column:
+    """The greatest element of an array up to each place, in passes that double their reach."""
+    last_pass = F.floor(F.log2(F.greatest(F.size(values), F.lit(1))))
+    reaches = F.transform(F.sequence(F.lit(0), last_pass), lambda n: F.pow(2, n).cast("int"))
+
+    def widen(maxima: Column, reach: Column) -> Column:
+        return F.transform(maxima, lambda own, place: F.greatest(own, F.get(maxima, place - reach)))
+
+    return F.aggregate(reaches, values, widen)
+
+
 def _blocks(extracts: DataFrame) -> DataFrame:
     """Cut valid files into blocks of lines that can be read without the rest of their file.
 
@@ -134,18 +145,19 @@ def _blocks(extracts: DataFrame) -> DataFrame:
         previous = F.slice("lines", start - F.col("step"), "step")
         return F.when(start > 1, F.array_max(F.transform(previous, _local_clock)))
 
-    def block(start: Column, index: Column) -> Column:
+    def block(start: Column, peak: Column) -> Column:
         return F.struct(
             start.alias("first_line"),
             F.slice("lines", start, "step").alias("lines"),
-            F.array_max(F.slice("peaks", 1, index + 1)).alias("peak_before"),
+            peak.alias("peak_before"),
         )
 
     return (
         extracts.withColumn("step", F.greatest(fitting, F.lit(_FEWEST_BLOCK_LINES)))
         .withColumn("starts", F.when(is_valid(), starts))
         .withColumn("peaks", F.transform("starts", peak_of_previous))
-        .select("layout", *FILE_ORDER, "columns", F.inline(F.transform("starts", block)))
+        .withColumn("peaks", _running_max("peaks"))
+        .select("layout", *FILE_ORDER, "columns", F.inline(F.zip_with("starts", "peaks", block)))
     )
 
 
