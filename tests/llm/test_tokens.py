@@ -22,7 +22,7 @@ from wattledger.llm import queries
 from wattledger.llm.arrays import Ragged, balanced_slices, offsets_of
 from wattledger.llm.bpe import bpe_decode, bpe_encode
 from wattledger.llm.inputs import BYTE_BPE, WORD_BPE, tokenizer_file
-from wattledger.llm.pieces import library_encoder, read_definition
+from wattledger.llm.pieces import PieceEncoder, library_encoder, read_definition
 from wattledger.llm.rans import BlockCoder, CorruptBlock, scale_counts
 from wattledger.llm.token_counts import count_tokens
 from wattledger.llm.token_files import read_token_files, write_token_files
@@ -66,6 +66,37 @@ def test_words_of_any_latin_letters_keep_their_tokens(name):
     assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == library_ids(name, texts)
 
 
+def unspaced_texts() -> list[str]:
+    """Made-up texts without spaces, from characters whose class is hard to be sure of."""
+    source = random.Random(8)
+    parts = [*"漢字かな、。１२İΣक़é́≠'aZ9-　", "\u0958", "\u1100\u1161", "'ll", "<|endoftext|>"]
+    jumbles = ["".join(source.choices(parts, k=3000)) for _ in range(100)]
+    return [*jumbles, "".join(chr(source.randrange(0x21, 0xD800)) for _ in range(300_000))]
+
+
+@pytest.mark.parametrize("name", [BYTE_BPE, WORD_BPE])
+def test_cuts_at_changes_of_class_keep_the_tokens(name):
+    texts, encoder = unspaced_texts(), library_encoder(read_definition(tokenizer_file(name)))
+    assert encoder.encode(pa.array(texts)).to_lists().to_pylist() == library_ids(name, texts)
+
+
+def test_megabytes_without_a_space_are_counted_exactly_in_small_batches():
+    source, tokenizer = random.Random(9), Tokenizer.from_file(tokenizer_file(BYTE_BPE))
+    characters = list(map(chr, range(0x4E00, 0x5E00)))
+    clauses = ["".join(source.choices(characters, k=13)) + "。" for _ in range(5000)]
+    lengths = dict(zip(clauses, map(len, library_ids(BYTE_BPE, clauses))))
+    chosen, batch_sizes = source.choices(clauses, k=200_000), []
+
+    def encode_pieces(pieces: list[str]) -> Ragged:
+        batch_sizes.append(len("".join(pieces).encode()))
+        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(pieces)]
+        return Ragged.of_lists(pa.array(ids, pa.list_(pa.int32())))
+
+    counts = PieceEncoder(encode_pieces, 1 << 18, []).count(pa.array(["".join(chosen)]))
+    assert counts.tolist() == [sum(map(lengths.get, chosen))]
+    assert sum(batch_sizes) > 8_000_000 and max(batch_sizes) < (1 << 18) + 1000
+
+
 def test_added_words_and_replacements_apply_inside_plain_words():
     added, replacing = (Tokenizer.from_file(tokenizer_file(BYTE_BPE)) for _ in range(2))
     added.add_tokens(["otog"])
@@ -103,7 +134,7 @@ def test_counts_are_those_of_the_library(spark):
 def test_counts_are_those_of_sentencepiece_for_a_model_file(spark):
     path, source = tokenizer_file("piece_bpe_32k.model"), random.Random(6)
     jumble = "".join(source.choices([*"  \n▁_1é漢.", "the", "<s>", "</s>"], k=200_000))
-    docs = [*odd_documents(), (-1, jumble)]
+    docs = [*odd_documents(), (-1, jumble), *enumerate(unspaced_texts())]
     counted = count_tokens(documents(spark, docs, "n_tokens"), path, batch_bytes=5000)
     encode = SentencePieceProcessor(model_file=path).encode
     expected = [(doc_id, len(encode(text or ""))) for doc_id, text in docs]
@@ -111,7 +142,7 @@ def test_counts_are_those_of_sentencepiece_for_a_model_file(spark):
 
 
 def test_merge_rounds_give_the_ids_of_the_library_and_decode_to_the_text(spark):
-    docs, path = odd_documents(), tokenizer_file(BYTE_BPE)
+    docs, path = [*odd_documents(), *enumerate(unspaced_texts())], tokenizer_file(BYTE_BPE)
     decoded = bpe_decode(bpe_encode(documents(spark, docs, "token_ids"), path), path)
     ids = library_ids(BYTE_BPE, [text for _, text in docs])
     expected = [(doc_id, text or "", own) for (doc_id, text), own in zip(docs, ids)]

@@ -205,7 +205,7 @@ def _encoder(
         ids = ids.take(words.indices.to_numpy())
         return Ragged(ids.values, ids.offsets[first_words])
 
-    return _BatchEncoder(PieceEncoder(encode_pieces, PIECE_BATCH_BYTES))
+    return _BatchEncoder(PieceEncoder(encode_pieces, PIECE_BATCH_BYTES, list(specials)))
 
 
 def bpe_encode(

@@ -1,14 +1,16 @@
 """Tokenizing a batch of texts piece by piece, each distinct piece once.
 
 A text is cut in front of ASCII white space that follows anything but white space, and in front of
-punctuation that follows an ASCII letter. Tokenizers that split into words first never join across
-such a place, so the pieces give the tokens of the whole.
+punctuation that follows an ASCII letter. What is still long, as in scripts without spaces, is also
+cut where a run of letters or digits of any script ends. Tokenizers that split into words first
+never join across such places, so the pieces give the tokens of the whole.
 """
 
 import json
 import os
 import re
-from collections.abc import Callable, Iterator
+import unicodedata
+from collections.abc import Callable, Iterator, Sequence
 from itertools import batched, chain, compress
 from pathlib import Path
 
@@ -17,11 +19,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from wattledger.llm.arrays import Ragged, balanced_slices
+from wattledger.llm.arrays import Ragged, balanced_slices, run_offsets
 from wattledger.llm.words import between, is_space
 
 PIECE_BATCH_BYTES = 3 * 1024 * 1024
 _MEMORY_BYTES = 48 * 1024 * 1024
+_LONG_PIECE_BYTES = 256
+_CHARS_BETWEEN_CUTS = 48
 _PIECES_PER_INPUT = 64
 _INPUTS_PER_CALL = 16
 # Holds a place where texts are cut, so no piece can contain it.
@@ -37,7 +41,33 @@ _LETTERWISE_NORMALIZERS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
-_PROBE = "It's 12 345  o'clock.\n\nOf the\tnew  (café) !\r\n in a  "
+_PROBE = "It's 12 345  o'clock.\n\nOf the\tnew  (café) !\r\n in a  " + "漢字12、かな。x2=y;" * 60
+
+
+def _class_change() -> re.Pattern:
+    """Where letters give way to digits or punctuation, or digits to letters or punctuation.
+
+    A character counts only if neither its normal form, nor its lower case, nor a regular expression
+    engine with an older Unicode could put it into another class.
+    """
+    classes = {"L": [], "N": [], "P": []}
+    classes["S"] = classes["Z"] = classes["P"]
+    for char in map(chr, range(0x10000)):
+        forms = char.lower() + unicodedata.normalize("NFC", char)
+        kinds = {unicodedata.ucd_3_2_0.category(char), *map(unicodedata.category, char + forms)}
+        if len(initials := {kind[0] for kind in kinds}) == 1:
+            classes.get(initials.pop(), []).append(ord(char))
+
+    def spell(kind: str) -> str:
+        codes = np.array(classes[kind])
+        runs = Ragged(codes, run_offsets(codes - np.arange(len(codes))))
+        return "".join(rf"\u{run[0]:04x}-\u{run[-1]:04x}" for run in runs)
+
+    letter, digit, other = map(spell, "LNP")
+    return re.compile(f"(?<=[{letter}])(?=[{digit}{other}])|(?<=[{digit}])(?=[{letter}{other}])")
+
+
+CLASS_CHANGE = _class_change()
 
 
 def cut_pieces(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
@@ -59,18 +89,49 @@ def cut_pieces(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     return Ragged(data.values, cuts), np.searchsorted(cuts, data.offsets)
 
 
+def _class_cuts(piece: str, uncut: Sequence[str]) -> Iterator[int]:
+    """Byte offsets of changes of class, some dozen characters apart, and in no ``uncut`` string."""
+    start, offset, earliest = 0, 0, _CHARS_BETWEEN_CUTS
+    while change := CLASS_CHANGE.search(piece, earliest):
+        cut = change.start()
+        if any(text in piece[max(cut + 1 - len(text), 0) : cut - 1 + len(text)] for text in uncut):
+            earliest = cut + 1
+            continue
+        offset += len(piece[start:cut].encode())
+        yield offset
+        start, earliest = cut, cut + _CHARS_BETWEEN_CUTS
+
+
 class PieceEncoder:
     """Encodes texts with a function from pieces to their ids, in batches of about equal bytes.
 
     A long text spans several batches. The ids of the pieces seen first, which include all frequent
-    ones, are remembered within a fixed amount of memory.
+    ones, are remembered within a fixed amount of memory. ``specials`` are the added tokens.
     """
 
-    def __init__(self, encode_pieces: Callable[[list[str]], Ragged], batch_bytes: int):
-        self._encode_pieces = encode_pieces
-        self._batch_bytes = batch_bytes
+    def __init__(
+        self,
+        encode_pieces: Callable[[list[str]], Ragged],
+        batch_bytes: int,
+        specials: Sequence[str],
+    ):
+        self._encode_pieces, self._batch_bytes = encode_pieces, batch_bytes
+        self._specials = specials
         self._known = self._known_ids = pa.chunked_array([], pa.binary())
 
+    def _cut(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+        """As :func:`cut_pieces`, with the long pieces cut again at changes of class."""
+        pieces, offsets = cut_pieces(texts)
+        more = [
+            pieces.offsets[number] + cut
+            for number in np.flatnonzero(pieces.lengths > _LONG_PIECE_BYTES)
+            for cut in _class_cuts(str(pieces[number], "utf-8"), self._specials)
+        ]
+        if not more:
+            return pieces, offsets
+        cuts = np.insert(pieces.offsets, np.searchsorted(pieces.offsets, more), more)
+        return Ragged(pieces.values, cuts), np.searchsorted(cuts, pieces.offsets[offsets])
+
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         places = pc.index_in(self._known, distinct)
         is_new = np.ones(len(distinct), bool)
@@ -95,14 +156,14 @@ class PieceEncoder:
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text. No text's ids are ever put together."""
-        pieces, offsets = cut_pieces(texts)
+        pieces, offsets = self._cut(texts)
         sizes = [pc.binary_length(ids).take(which) for ids, which in self._batches(pieces)]
         sizes = pa.chunked_array(sizes, pa.int32()).to_numpy()
         return Ragged(sizes, offsets).sums(sizes) // 4
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The 32-bit token ids of each text."""
-        pieces, offsets = cut_pieces(texts)
+        pieces, offsets = self._cut(texts)
         packed = [ids.take(which) for ids, which in self._batches(pieces)]
         ids = Ragged.of_bytes(pa.chunked_array(packed, pa.binary()), np.int32)
         return Ragged(ids.values, ids.offsets[offsets])
@@ -158,7 +219,8 @@ def library_encoder(definition: str, batch_bytes: int = PIECE_BATCH_BYTES) -> Pi
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    probe = _PROBE + " ".join(map(str, tokenizer.get_added_tokens_decoder().values()))
+    specials = list(map(str, tokenizer.get_added_tokens_decoder().values()))
+    probe = _PROBE + " ".join(specials)
     uncut = tokenizer.encode(probe, add_special_tokens=False).ids
 
     spellings = _plain_spellings(tokenizer, json.loads(definition))
@@ -175,7 +237,7 @@ def library_encoder(definition: str, batch_bytes: int = PIECE_BATCH_BYTES) -> Pi
         ids = Ragged.concatenate([_encode_apart(tokenizer, others), _encode_apart(model, words)])
         return ids.take(np.argsort(np.argsort(is_plain, kind="stable")))
 
-    encoder = PieceEncoder(encode_pieces, batch_bytes)
+    encoder = PieceEncoder(encode_pieces, batch_bytes, specials)
     if encoder.encode(pa.array([probe]))[0].tolist() != uncut:
         raise ValueError("This tokenizer gives other tokens when a text is cut between words")
     return encoder

@@ -2,7 +2,7 @@
 
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,43 +12,53 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from wattledger.llm.arrays import Ragged, balanced_slices, offsets_of, text_slices
-from wattledger.llm.pieces import PIECE_BATCH_BYTES, library_encoder, read_definition
+from wattledger.llm.pieces import CLASS_CHANGE, PIECE_BATCH_BYTES, library_encoder, read_definition
 from wattledger.llm.tasks import PerWorker
 
 _SEGMENT_CHARS = 1024
-_LONE_SPACE = re.compile(r"(?<=\w) (?=\w)")
+_BOUNDARY = re.compile(rf"(?<=\w) (?=\w)|(?:{CLASS_CHANGE.pattern})(?!\s)")
 # SentencePiece writes a space as U+2581.
 _SPANS_WORDS = re.compile("[^▁]▁")
+_PROBE = "of the " * 300 + "漢字12、かな。x2=y;" * 600
 
 
 class SentencePieceCounter:
-    """Counts with a SentencePiece model, in segments that end at a lone space between two words.
+    """Counts with a SentencePiece model, in segments that no token reaches out of.
 
-    The model puts a space in front of every input, which stands for the one that was cut out.
+    The model puts a space in front of every input. After a cut at a lone space between two words,
+    that stands for the one cut out. After a cut at a change of class, the segment repeats the
+    character before it, whose own tokens are then taken off again.
     """
 
     def __init__(self, model: bytes, batch_bytes: int):
         self._model, self._batch_bytes = SentencePieceProcessor(model_proto=model), batch_bytes
-        vocabulary = map(self._model.id_to_piece, range(self._model.vocab_size()))
-        uncut, first, second = self._model.encode(["of the", "of", "the"], num_threads=1)
-        if any(map(_SPANS_WORDS.search, vocabulary)) or uncut != first + second:
+        vocabulary = self._model.id_to_piece(list(range(self._model.vocab_size())))
+        self._joined = set(chain.from_iterable(map(pairwise, vocabulary)))
+        [cut], uncut = self.count(pa.array([_PROBE])), len(self._model.encode(_PROBE))
+        if any(map(_SPANS_WORDS.search, vocabulary)) or cut != uncut:
             raise ValueError("This tokenizer gives other tokens when a text is cut between words")
 
-    @staticmethod
-    def _segments(text: str) -> Iterator[bytes]:
-        start = 0
-        while space := _LONE_SPACE.search(text, start + _SEGMENT_CHARS):
-            yield text[start : space.start()].encode()
-            start = space.end()
-        yield text[start:].encode()
+    def _segments(self, text: str) -> Iterator[tuple[bytes, int]]:
+        """The inputs for a text, each with the sign of its count."""
+        start, earliest = 0, _SEGMENT_CHARS
+        while boundary := _BOUNDARY.search(text, earliest):
+            cut = boundary.start()
+            if not boundary[0] and (text[cut - 1], text[cut]) in self._joined:
+                earliest = cut + 1
+                continue
+            yield text[start:cut].encode(), 1
+            if not boundary[0]:
+                yield text[cut - 1].encode(), -1
+            start, earliest = cut + 1 if boundary[0] else cut - 1, cut + _SEGMENT_CHARS
+        yield text[start:].encode(), 1
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens in each text."""
         by_text = [list(self._segments(text or "")) for text in texts.to_pylist()]
-        segments = list(chain.from_iterable(by_text))
+        segments, signs = map(list, zip(*chain.from_iterable(by_text)))
         batches = balanced_slices(offsets_of(list(map(len, segments))), self._batch_bytes)
         encoded = (self._model.encode(segments[batch], num_threads=1) for batch in batches)
-        counts = np.fromiter(map(len, chain.from_iterable(encoded)), np.int64)
+        counts = np.fromiter(map(len, chain.from_iterable(encoded)), np.int64) * signs
         return Ragged(counts, offsets_of(list(map(len, by_text)))).sums(counts)
 
 
@@ -74,8 +84,9 @@ def count_tokens(
     The count is that of ``sentencepiece`` for a ``.model`` file at ``tokenizer_path``, and else of
     ``tokenizers``, without added tokens, truncation or padding. A special string inside a text is
     ordinary text to the first library and one token to the second. Texts are split at safe
-    boundaries and encoded in batches of about ``batch_bytes``, so a very long one is counted whole
-    in bounded memory. A tokenizer without such boundaries is refused. There is no shuffle.
+    boundaries in any script and encoded in batches of about ``batch_bytes``, so a very long one is
+    counted whole in bounded memory. Only what the tokenizer takes as one word stays uncut. A
+    tokenizer without such boundaries is refused. There is no shuffle.
 
     A null text counts as empty. Every row is kept, repeated or not, with all its columns; a column
     with the name of an added one is replaced.
