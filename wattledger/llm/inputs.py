@@ -14,8 +14,9 @@ _TRIAL_KEY = "public key for trial runs"
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet`` with all its columns, of which these are needed:
 
-    documents: ``doc_id``, ``text``
-    embeddings: ``vec_id``, ``embedding``
+    documents: ``doc_id``, ``text``, ``lang``
+    labels: ``doc_id``, ``quality``, ``toxic``
+    embeddings: ``vec_id``, ``embedding``, ``label``
     pages: ``page_id``, ``url``, ``html``
     benchmark: ``item_id``, ``text``
     conversations: ``conv_id``, ``turn``, ``role``, ``text``

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from wattledger.llm.arrays import Ragged
 from wattledger.llm.bpe import bpe_decode, bpe_encode
 from wattledger.llm.decontamination import find_contamination, split_items
+from wattledger.llm.document_rules import measure_documents, rule_failures, with_verdicts
+from wattledger.llm.filter_audit import audit_filters
 from wattledger.llm.inputs import BYTE_BPE, WORD_BPE, pseudonym_key, read_table, tokenizer_file
 from wattledger.llm.jaccard_join import jaccard_join
+from wattledger.llm.packing import pack_documents, unpack_pieces
 from wattledger.llm.pii import pseudonymize
 from wattledger.llm.quality import score_quality, train_quality_model
 from wattledger.llm.token_counts import count_tokens
@@ -107,3 +110,23 @@ def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
         _ids_sha256("token_ids").alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per language, what five rules remove at each step of every order. They go by A to E."""
+    measured = measure_documents(read_table(spark, sf_dir, "documents"), "lang")
+    audit = audit_filters(
+        with_verdicts(measured, read_table(spark, sf_dir, "labels")),
+        dict(zip("ABCDE", rule_failures().values(), strict=True)),
+        part="part",
+        kinds={"good": F.col("is_good"), "toxic": F.col("is_toxic")},
+    )
+    return audit.steps(separator="").drop("filter")
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens, and describe each piece read from them."""
+    docs = read_table(spark, sf_dir, "documents")
+    pieces = unpack_pieces(pack_documents(docs, tokenizer_file(WORD_BPE), end_id=0, capacity=2048))
+    checksum = _ids_crc32("token_ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")

@@ -59,3 +59,40 @@ SELECT page_id, payload_bytes, payload_digest,
     CASE WHEN record_type = 'revisit' THEN first_id END AS refers_to
 FROM payloads
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS MATERIALIZED (
+    SELECT part,
+        if(len(words) < 100, 'A', '')
+            || if(100 * list_unique(words) < 80 * len(words), 'B', '')
+            || if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', '')
+            || if(regexp_matches(body, '[#$%&*|]'), 'D', '')
+            || if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '') AS failed,
+        doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS is_good,
+        doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS is_toxic
+    FROM texts
+), beginnings AS (
+    SELECT '' AS letters
+    UNION ALL
+    SELECT letters || letter FROM beginnings, unnest(['A', 'B', 'C', 'D', 'E']) AS filters(letter)
+    WHERE NOT contains(letters, letter)
+), outcomes AS (
+    SELECT *, contains(failed, letters[step]) AS fails,
+        translate(failed, letters[:step - 1], '') <> failed AS is_gone
+    FROM judged, beginnings, range(1, 6) AS steps(step) WHERE length(letters) = 5
+), counts AS (
+    SELECT part, letters AS filter_order, step::INTEGER AS step,
+        count(*) FILTER (NOT fails AND NOT is_gone) AS kept,
+        count(*) FILTER (fails AND NOT is_gone) AS removed,
+        count(*) FILTER (fails AND is_gone) AS redundant,
+        count(*) FILTER (failed = letters[step]) AS unique_fails,
+        count(*) FILTER (fails AND NOT is_gone AND is_good) AS good_lost,
+        count(*) FILTER (fails AND NOT is_gone AND is_toxic) AS toxic_lost
+    FROM outcomes GROUP BY ALL
+)
+SELECT *, (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley FROM counts
+"""
