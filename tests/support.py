@@ -4,6 +4,7 @@ import copy
 import io
 import math
 import re
+import shutil
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import redirect_stdout
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger import Store
 from wattledger.sources.schemas import INPUT_TABLES
-from wattledger.sources.table import SUCCESS_MARKER, Table
+from wattledger.sources.table import Table
+from wattledger.sources.writes import SUCCESS_MARKER
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -150,6 +152,9 @@ class Stopped(Exception):
 
 
 class _StoppingTable(Table):
+    def __init__(self, table: Table):
+        vars(self).update(vars(table))
+
     def _write(self, *arguments) -> DataFrame:
         super()._write(*arguments)
         Path(self.writes()[-1].path.removeprefix("file:"), SUCCESS_MARKER).unlink()
@@ -159,10 +164,16 @@ class _StoppingTable(Table):
 def stopping_at(store: Store, table: str) -> Store:
     """The same store, but a write to the table stops the job with its files left uncommitted."""
     broken = copy.copy(store)
-    setattr(broken, table, _StoppingTable(**vars(getattr(store, table))))
+    setattr(broken, table, _StoppingTable(getattr(store, table)))
     return broken
 
 
 def contents(store: Store, *tables: str) -> dict[str, list[tuple]]:
     """The rows of some of a store's tables."""
     return {table: rows(getattr(store, table).read()) for table in tables}
+
+
+def clear(folders: Iterable[str]) -> None:
+    """Delete folders of a test's own store, as an operator's retention job would."""
+    for folder in folders:
+        shutil.rmtree(folder.removeprefix("file:"))

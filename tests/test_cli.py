@@ -64,6 +64,22 @@ def test_an_imported_store_is_advanced_repaired_and_exported(run, store, data_di
     ]
 
 
+def test_history_runs_fill_dated_folders_and_report_changes(run, store, data_dir, tmp_path):
+    here, folder = ("--store", store.root), tmp_path / "downloads"
+    history = ("--production", f"{data_dir}/production.parquet")
+    run("import", *here, "--units", f"{data_dir}/units.parquet", *history)
+    cycle = ("cycle", *here, "--feed", f"{data_dir}/feed.parquet", "--spotlight", "A 1", *NOW)
+    options = ("--mode", "HIST", "--until-done", "--changes-only", "--dated-folders")
+    with pytest.raises(SystemExit, match="--through"):
+        run(*cycle, *options)
+    assert "A 1: -7.0 MW" in run(*cycle, *options, "--through", str(folder))
+    assert len(list(folder.glob("2024-01-01/HIST_*.csv"))) == 2
+    assert rows(store.change_outbox.read(), "name", "change") == [("A 1", "entered")]
+    assert rows(store.outbox.read()) == []
+    assert "ok|    1" in run("catalog", *here, "--folder", str(folder))
+    assert "change_outbox" in run("retention", *here, "--logs-from", "2024-02-01")
+
+
 def test_a_monitor_takes_what_has_landed(run, store, data_dir, tmp_path):
     stream = ("--landing", f"{data_dir}/feed*", "--checkpoint", f"{tmp_path}/saved")
     run("monitor", "--store", store.root, "--table", "feed_lateness", *stream)

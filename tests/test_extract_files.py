@@ -10,6 +10,7 @@ from tests.awkward_fleet import PARIS
 from tests.examples import FILTERED_TEXT, RAW_TEXT
 from tests.support import at, feed_row, frame, plan_of, rows, unit
 from wattledger.jobs import fetch, files, load
+from wattledger.jobs.backlog import pending_files
 from wattledger.operators import extracts
 from wattledger.operators.cleaning import clean_cells
 from wattledger.operators.extracts import FILTERED, RAW
@@ -72,12 +73,12 @@ def test_cleaning_again_replaces_its_own_output_only(store, folder):
     (folder / "other_filtered.csv").write_text("TIME\n")
     for value in ("900.0", "901.0"):
         (folder / "a_output.csv").write_text(RAW_TEXT.replace("900.0", value))
-        files.clean_extracts(store, files.pending_files(store, str(folder), RAW), str(folder))
+        files.clean_extracts(store, pending_files(store, str(folder), RAW), str(folder))
     assert texts_in(folder, "*_filtered.csv") == {
         "a_output_filtered.csv": FILTERED_TEXT.replace("900.0", "901.0"),
         "other_filtered.csv": "TIME\n",
     }
-    assert files.pending_files(store, str(folder), RAW).isEmpty()
+    assert pending_files(store, str(folder), RAW).isEmpty()
 
 
 def test_a_folder_reads_as_cells_and_an_absent_one_as_none(spark, folder):
@@ -130,7 +131,7 @@ def test_files_longer_than_a_batch_are_written_in_order(spark, folder):
     lines = spark.range(50_000).selectExpr(
         "string(id % 2) AS file_name", "-id AS line_no", "string(id) AS line"
     )
-    assert write_files(lines, str(folder)) == 2
+    assert write_files(lines, str(folder)).count() == 2
     assert texts_in(folder)["1"].split() == [str(number) for number in range(49_999, 0, -2)]
 
 
@@ -159,7 +160,7 @@ def test_files_only_validated_loaded_by_wall_clock_or_locked_stay_pending(spark,
     (folder / "a_filtered.csv").write_text(FILTERED_TEXT)
 
     def pending():
-        return files.pending_files(store, str(folder), FILTERED)
+        return pending_files(store, str(folder), FILTERED)
 
     load.record_statuses(store, extracts.parse_extracts(pending(), FILTERED))
     load.load_by_wall_clock(store, pending())
@@ -177,7 +178,7 @@ def test_a_second_fetch_after_many_days_and_parts_finds_nothing(spark, store, fo
     def download() -> int:
         archive = read_folder(spark, str(folder), RAW.suffix)
         extract = fetch.fetch_next(store, archive, feed, "NORM", at("2024-01-05"))
-        return files.write_raw_csv(extract, str(folder))
+        return files.write_raw_csv(extract, str(folder)).count()
 
     assert [download(), download()] == [33, 0]
     assert "2024-01-04 10:00:00+01:00" in max(texts_in(folder, "NORM*").items())[1]

@@ -2,20 +2,31 @@
 
 from collections import defaultdict
 from datetime import datetime, timedelta
+from itertools import pairwise
 
 import pytest
 
 from tests.awkward_fleet import PARIS
-from tests.support import Stopped, at, feed_row, frame, rows, run_sql, stopping_at
+from tests.support import (
+    Stopped,
+    assert_same_table,
+    at,
+    feed_row,
+    frame,
+    rows,
+    run_sql,
+    stopping_at,
+)
 from wattledger import Store
 from wattledger.jobs import storing
-from wattledger.jobs.cycle import run_folder_cycle
+from wattledger.jobs.cycle import FolderCycle
 from wattledger.jobs.downloads import download_to_folder
 from wattledger.jobs.files import read_generation_csv
 from wattledger.jobs.maintenance import compact_closed_dates
 from wattledger.jobs.report import Audience
 from wattledger.plans import downloads, downloads_sql, loads, loads_sql
-from wattledger.plans.common_sql import TABLES
+from wattledger.plans.common import AS_OF
+from wattledger.plans.common_sql import EXTRACTS, TABLES
 from wattledger.sources import schemas
 
 NOW, MINUTE = at("2024-01-02 00:50"), timedelta(minutes=1)
@@ -59,35 +70,97 @@ def test_the_files_hold_the_latest_version_of_each_series(result, sql):
     assert sorted(tuple(row.values())[:-1] for row in result) == sorted(expected)
 
 
+class PlainStore:
+    """The register and the readings in dictionaries, and the feed of the monitored country."""
+
+    def __init__(self, sql):
+        tables = ("published", "register", "stored")
+        feed, units, readings = (sql(f"WITH {TABLES} FROM {table}") for table in tables)
+        self.feed = [{**row, "ts": utc(row["ts"])} for row in feed if row["country"] == "FR"]
+        self._ids = {unit["name"]: unit["unit_id"] for unit in units}
+        self._stored = {(row["unit_id"], utc(row["ts"])): row["value"] for row in readings}
+
+    def check_load(self, fetched: list[dict], run: dict) -> float:
+        """Load feed rows, compare with what a run says of them, and return the sum added."""
+        nuclear, stored, added = [row for row in fetched if series_of(row)[1]], self._stored, {}
+        new_names = {row["unit_name"] for row in nuclear} - self._ids.keys()
+        self._ids |= {name: name for name in new_names}
+        ranked = sorted(oldest_versions_first(nuclear), key=lambda row: series_of(row)[2])
+        for key, row in {(self._ids[row["unit_name"]], row["ts"]): row for row in ranked}.items():
+            if key not in stored and series_of(row)[2] == "generation":
+                added[key] = row["value"]
+            elif key not in stored and row["value"] >= 0:
+                added[key] = -row["value"]
+        stored |= added
+
+        latest = max((ts for _, ts in stored), default=None)
+        total = sum(value or 0 for (_, ts), value in stored.items() if ts == latest)
+        counts = [run[name] for name in ("rows_fetched", "units_added", "readings_added")]
+        assert counts == [len(fetched), len(new_names), len(added)] and run["report_ts"] == latest
+        assert (run["total_production"] or 0) == pytest.approx(total)
+        return sum(added.values())
+
+
 @on_samples(loads.folder_cycle_job)
 def test_each_run_loads_what_was_published_since_the_last_download(result, sql, dataset):
-    tables = ("published", "register", "stored")
-    feed, units, readings = (sql(f"WITH {TABLES} FROM {table}") for table in tables)
-    ids = {unit["name"]: unit["unit_id"] for unit in units}
-    stored = {(row["unit_id"], row["ts"]): row["value"] for row in readings}
-    runs = sorted(result, key=lambda run: run["run_ts"])
+    plain, runs = PlainStore(sql), sorted(result, key=lambda run: run["run_ts"])
     start = runs[0]["start_ts"]
     assert [run["run_ts"] for run in runs] == [at("2024-11-05 11:50"), at("2024-11-05 12:50")]
     for run in runs:
         start = run["run_ts"] - 120 * MINUTE if dataset == "empty" else start
-        known = (row for row in feed if utc(max(row["ts"], row["published_at"])) <= run["run_ts"])
-        fetched = [row for row in known if row["country"] == "FR" and utc(row["ts"]) >= start]
-        nuclear = [row for row in fetched if series_of(row)[1]]
-        new_names, before = {row["unit_name"] for row in nuclear} - ids.keys(), len(stored)
-        ids |= {name: name for name in new_names}
-        ranked = sorted(oldest_versions_first(nuclear), key=lambda row: series_of(row)[2])
-        for key, row in {(ids[row["unit_name"]], row["ts"]): row for row in ranked}.items():
-            if series_of(row)[2] == "generation":
-                stored.setdefault(key, row["value"])
-            elif row["value"] >= 0:
-                stored.setdefault(key, -row["value"])
-
-        latest = max((ts for _, ts in stored), default=None)
-        total = sum(value or 0 for (_, ts), value in stored.items() if ts == latest)
-        expected = [start, len(fetched), len(new_names), len(stored) - before, utc(latest)]
-        assert list(run.values())[1:6] == expected
-        assert (run["total_production"] or 0) == pytest.approx(total)
-        start = max((utc(row["ts"]) + MINUTE for row in fetched), default=start)
+        known = (row for row in plain.feed if utc(row["published_at"]) <= run["run_ts"])
+        fetched = [row for row in known if start <= row["ts"] <= run["run_ts"]]
+        assert run["start_ts"] == start
+        plain.check_load(fetched, run)
+        start = max((row["ts"] + MINUTE for row in fetched), default=start)
+
+
+@on_samples(loads.history_cycle_job)
+def test_history_runs_take_the_earliest_open_hole_until_none_is_left(result, sql):
+    archived = sql(f"WITH {EXTRACTS} SELECT ts FROM timed_lines WHERE layout = 'raw'")
+    plain, timeline, unfillable = PlainStore(sql), {utc(row["ts"]) for row in archived}, set()
+    second, longest = timedelta(seconds=1), timedelta(hours=240)
+
+    def open_gaps() -> list[tuple]:
+        steps = set(pairwise(sorted(timeline))) - unfillable
+        return sorted(gap for gap in steps if gap[1] - gap[0] > 180 * MINUTE)
+
+    runs = sorted(result, key=lambda run: run["run_no"])
+    for number, run in enumerate(runs, 1):
+        gap = next(iter(open_gaps()), None)
+        if gap:
+            start, end = gap[0] + second, min(gap[1] - second, gap[0] + second + longest)
+        else:
+            start, end = (None, None) if timeline else (AS_OF - longest, AS_OF)
+        assert (run["run_no"], run["start_ts"], run["end_ts"]) == (number, start, end)
+        fetched = [row for row in plain.feed if start and start <= row["ts"] <= end]
+        assert run["added_value_sum"] == pytest.approx(plain.check_load(fetched, run))
+        timeline |= {row["ts"] for row in fetched}
+        unfillable |= set() if fetched else {gap}
+        assert bool(open_gaps()) == (number < len(runs))
+    assert runs
+
+
+@on_samples(loads.catch_up_cycle_job)
+def test_catching_up_loads_the_archive_and_both_downloads(results, query, dataset, datasets, sql):
+    result = results[query, dataset].result()
+    expected = run_sql(datasets[dataset], loads_sql.CAUGHT_UP_READINGS)
+    assert_same_table(result.drop_columns("unit_id"), expected)
+    known = {row["name"]: row["unit_id"] for row in sql("SELECT name, unit_id FROM units")}
+    used = {*known.values(), *(row["unit_id"] for row in sql("SELECT unit_id FROM production"))}
+    pairs = set(zip(result["name"].to_pylist(), result["unit_id"].to_pylist()))
+    assert len(pairs) == len(dict(pairs)) == len({unit_id for _, unit_id in pairs})
+    assert all(known[name] == own if name in known else own not in used for name, own in pairs)
+
+
+@on_samples(loads.store_retention_plan)
+def test_retention_names_the_earlier_folder_of_each_closed_date_that_grew(result, sql):
+    readings = sql(loads_sql.MERGED_READINGS)
+    old, new = ({r["ts"].date() for r in readings if (r["seq"] is None) == x} for x in (True, False))
+    rewritten = {day for day in old & new if day < max(old | new)}
+    listed = {row["folder"] for row in result if row["table_name"] == "production" and row["files"]}
+    expected = {f"write=00000001-append/ts_date={day}" for day in rewritten}
+    assert expected <= listed or "write=00000001-append" in listed
 
 
 @on_samples(loads.compact_store_job)
@@ -131,7 +204,7 @@ def over_midnight(spark):
 def test_a_download_stopped_among_its_files_is_completed_first(store, over_midnight, tmp_path):
     folder = tmp_path / "downloads"
     with pytest.raises(Stopped):
-        download_to_folder(stopping_at(store, "downloads"), over_midnight, str(folder), NOW)
+        download_to_folder(stopping_at(store, "downloaded_files"), over_midnight, str(folder), NOW)
     next(folder.glob("*_2024-01-01_*")).unlink()
     download_to_folder(store, over_midnight, str(folder), NOW + 60 * MINUTE)
     assert rows(read_generation_csv(store.spark, str(folder)), "ts") == rows(over_midnight, "ts")
@@ -139,7 +212,7 @@ def test_a_download_stopped_among_its_files_is_completed_first(store, over_midni
 
 def test_a_folder_cycle_goes_on_from_each_stop(store, over_midnight, tmp_path):
     def cycle(target: Store):
-        return run_folder_cycle(target, over_midnight, f"{tmp_path}/files", Audience("A 1"), NOW)
+        return FolderCycle(target, over_midnight, f"{tmp_path}/files", Audience("A 1")).run(NOW)
 
     for table in ("extracts", "file_statuses", "production", "outbox"):
         with pytest.raises(Stopped):

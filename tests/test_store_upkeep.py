@@ -1,17 +1,18 @@
 """An hourly run reads no more from an old store than from a new one."""
 
-import shutil
+from collections import Counter
 from contextlib import contextmanager
 from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
 
-from tests.support import at, feed_row, frame, rows, unit
-from wattledger.jobs import maintenance, status, storing
-from wattledger.jobs.cycle import run_cycle
+from tests.support import Stopped, at, clear, contents, feed_row, frame, rows, stopping_at, unit
+from wattledger import Store
+from wattledger.jobs import maintenance, retention, status, storing
+from wattledger.jobs.cycle import FolderCycle, run_cycle
 from wattledger.jobs.report import Audience
-from wattledger.sources import schemas, table
+from wattledger.sources import schemas, writes
 
 NOW = at("2024-03-10 12:50")
 READINGS = [
@@ -60,7 +61,7 @@ def test_a_cycle_looks_into_none_of_thousands_of_earlier_writes(spark, store):
             day = date(2023, 1, 1) + timedelta(hours=number)
             folder = Path(log.path, f"write={number:08d}-append.{day}.{day}-earlier")
             (folder / f"ts_date={day}").mkdir(parents=True)
-            (folder / table.SUCCESS_MARKER).touch()
+            (folder / writes.SUCCESS_MARKER).touch()
     covering_all = store.unit_status.last_write().tag.replace("upto1", "upto2001")
     store.unit_status.replace(store.unit_status.read(), covering_all)
 
@@ -69,19 +70,18 @@ def test_a_cycle_looks_into_none_of_thousands_of_earlier_writes(spark, store):
         feed_row("A 1", "2024-03-10 12:00", 2.0),
         feed_row("B 1", "2024-03-10 12:00", -3.0, "Actual Consumption"),
     ]
-    with second_arguments(table, "exists", "paths_in") as visited:
+    with second_arguments(writes, "exists", "paths_in") as visited:
         outcome = run_cycle(store, frame(spark, schemas.FEED, published), Audience("A 1"), NOW)
         maintenance.compact_closed_day(store, NOW)
     assert rows(outcome, "readings_added", "stored_readings") == [(2, 6)]
     assert [path for path in visited if "-earlier" in path] == []
-    assert store.production.last_write().kind == table.COMPACT
+    assert store.production.last_write().kind == writes.COMPACT
     assert len(store.units.writes()) == 1
 
 
 def test_compaction_and_an_unchanged_register_reread_no_readings(spark, store):
     storing.append_arrivals(store, arrival(spark, 1, "2024-03-09 01:00", 1.0))
-    for folder in maintenance.compact_store(store):
-        shutil.rmtree(folder.removeprefix("file:"))
+    clear(maintenance.compact_store(store))
     storing.update_units(store, frame(spark, schemas.UNIT_UPDATES, []), NOW)
     assert refresh(store) == ([], [(1, 3, at("2024-03-09")), (2, 2, at("2024-03-09"))])
 
@@ -97,8 +97,7 @@ def test_a_revision_or_a_new_nominal_recomputes_only_its_unit(spark, store):
 def test_readings_compacted_before_the_status_saw_them_still_count(spark, store):
     storing.append_arrivals(store, arrival(spark, 1, "2024-03-09 01:00", 1.0))
     store.production.compact()
-    for folder in store.production.superseded():
-        shutil.rmtree(folder.removeprefix("file:"))
+    clear(store.production.superseded())
     assert refresh(store)[1] == [(1, 3, at("2024-03-09")), (2, 2, at("2024-03-09"))]
 
 
@@ -109,3 +108,60 @@ def test_a_compacted_log_still_takes_each_row_once(spark, store):
     store.outbox.compact()
     storing.record_once(store.outbox, frame(spark, schemas.OUTBOX, letters), "report_ts")
     assert set(rows(store.outbox.read())) == set(letters) and len(store.outbox.writes()) == 3
+
+
+@pytest.mark.parametrize("through_files", [False, True])
+def test_a_cycle_lists_each_table_once(spark, store, tmp_path, through_files):
+    feed = frame(spark, schemas.FEED, [feed_row("C 1", "2024-03-10 12:00", 2.0)])
+    with second_arguments(writes, "paths_in") as listed:
+        if through_files:
+            outcome = FolderCycle(store, feed, f"{tmp_path}/files", Audience("A 1")).run(NOW)
+        else:
+            outcome = run_cycle(store, feed, Audience("A 1"), NOW)
+    assert rows(outcome, "units_added", "readings_added") == [(1, 1)]
+    assert store.units.path in listed and set(Counter(listed).values()) == {1}
+
+
+def test_on_a_reopened_store_every_replaced_file_is_listed(spark, store):
+    late = arrival(spark, 1, "2024-03-08 01:00", 1.0)
+    with pytest.raises(Stopped):
+        storing.append_arrivals(stopping_at(store, "production"), late)
+    storing.append_arrivals(store, late)
+    before, reopened = contents(store, "units", "production"), Store(spark, store.root)
+    needed = sum(n for (n,) in rows(maintenance.compact_closed_dates(reopened), "files_after"))
+
+    def sizes() -> list[int]:
+        return [file.stat().st_size for file in Path(store.production.path).rglob("*.parquet")]
+
+    plan, on_disk = retention.plan_retention(reopened), sizes()
+    _, folders, reasons, files, size = zip(*rows(plan.where("table_name = 'production'")))
+    assert folders[0].endswith("write=00000001-append/ts_date=2024-03-08")
+    assert reasons == ("replaced", "abandoned", "replaced")
+    clear(folder for (folder,) in rows(plan, "folder"))
+    assert len(sizes()) == len(on_disk) - sum(files) == needed
+    assert sum(sizes()) == sum(on_disk) - sum(size)
+    assert contents(store, *before) == before and retention.expendable_folders(store) == []
+    assert refresh(store) == ([], [(1, 3, at("2024-03-09")), (2, 2, at("2024-03-09"))])
+
+
+def test_after_retention_a_closed_day_is_one_write_of_each_table(spark, store):
+    times = ["2024-03-10 21:00", "2024-03-10 22:00", "2024-03-11 00:00"]
+    feed = frame(spark, schemas.FEED, [feed_row("A 1", time, 5.0) for time in times])
+    for time in times:
+        run_cycle(store, feed, Audience("A 1"), at(time))
+        maintenance.compact_closed_day(store, at(time))
+    before = contents(store, "production", "outbox", "extracts", "unit_status")
+    clear(folder for _, folder, _ in retention.expendable_folders(store))
+    assert [len(getattr(store, name).writes()) for name in before] == [3, 2, 1, 1]
+    assert contents(store, *before) == before
+
+
+def test_logs_expire_by_date_and_readings_do_not(spark, store):
+    letters = [(at("2024-03-08"), "fleet", "old"), (at("2024-03-09"), "fleet", "new")]
+    storing.record_once(store.outbox, frame(spark, schemas.OUTBOX, letters), "report_ts")
+    for _ in range(2):
+        retention.expire_logs(store, keep_from=date(2024, 3, 9))
+    [(table, folder, _)] = retention.expendable_folders(store)
+    assert (table, folder.rpartition("/")[2]) == ("outbox", "ts_date=2024-03-08")
+    clear([folder])
+    assert rows(store.outbox.read()) == letters[1:] and store.production.read().count() == 4

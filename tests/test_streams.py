@@ -1,6 +1,7 @@
 """Streams end with the same tables whatever their batches, and wherever they are stopped."""
 
 import os
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -91,6 +92,17 @@ def test_each_batch_gets_a_report_unless_it_says_the_same(store, arrivals):
     assert [report_ts.hour for report_ts, in rows(store.outbox.read(), "report_ts")] == [10, 11]
 
 
+def test_a_batch_rewrites_only_the_dates_whose_stretches_it_changes(spark, store):
+    times = ["01 12:00", "02 22:00", "03 02:00", "09 00:00", "03 00:00"]
+    log = [(seq, 1, at(f"2024-01-{time}"), 1.0, at("2024-02-01")) for seq, time in enumerate(times)]
+    arrivals = frame(spark, schemas.ARRIVALS, log).selectExpr("*", "int(seq = 4) AS is_late")
+    replay(arrivals, "is_late", partial(monitors.coverage_stream, store), batches=10)
+    assert [count for *_, count in rows(store.stretches.read())] == [1, 3, 1]
+    _, late = store.stretches.writes()
+    assert (late.first_date, late.last_date) == ("2024-01-02", "2024-01-03")
+    assert store.stretches.read_writes([late]).count() == 1
+
+
 def test_a_watched_folder_takes_late_and_hidden_files_across_restarts(store, tmp_path):
     (landing := tmp_path / "landing").mkdir()
 

@@ -1,11 +1,11 @@
 """A table's writes happen whole, once, and without deleting anything."""
 
-import shutil
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
 
-from tests.support import Stopped, at, frame, rows, stopping_at
+from tests.support import Stopped, at, clear, frame, rows, stopping_at
 from wattledger.operators.partitions import dated
 from wattledger.sources.scratch import scratch_folder
 from wattledger.sources.table import Table
@@ -72,18 +72,56 @@ def test_an_upsert_keeps_the_other_rows(plain, given):
     assert rows(plain.read()) == [("a", 1), ("b", None), ("c", 3)]
 
 
-@pytest.mark.parametrize(("kind", "superseded"), [("plain", 2), ("partitioned", 1)])
+@pytest.mark.parametrize(
+    ("kind", "superseded"),
+    [
+        ("plain", ["write=00000001-append", "write=00000002-append"]),
+        ("partitioned", ["write=00000001-append/part=b", "write=00000002-append"]),
+    ],
+)
 def test_after_compaction_the_superseded_folders_can_go(request, given, kind, superseded):
     table = request.getfixturevalue(kind)
     table.append(given(("a", 1), ("b", 2)))
     table.append(given(("b", 3)))
     table.compact()
-    assert len(table.superseded()) == superseded
-    for folder in table.superseded():
-        shutil.rmtree(folder.removeprefix("file:"))
+    assert [folder.partition("a table/")[2] for folder in table.superseded()] == superseded
+    clear(table.superseded())
     assert rows(table.read()) == [("a", 1), ("b", 2), ("b", 3)]
 
 
+def test_recent_partitions_are_gathered_with_their_older_rows(partitioned, given):
+    written = [("a", 1), ("b", 2), ("c", 3), ("a", 4)]
+    for pair in (written[:2], written[2:]):
+        for row in pair:
+            partitioned.append(given(row))
+        partitioned.gather_recent()
+    clear(partitioned.superseded())
+    assert rows(partitioned.read()) == sorted(written) and len(partitioned.writes()) == 2
+
+
+def test_a_date_can_be_replaced_by_no_rows(spark, store):
+    days = [date(2024, 1, day) for day in (1, 2, 3)]
+    letters = frame(spark, store.outbox.schema, [(at(str(day)), "fleet", "old") for day in days])
+    store.outbox.append(dated(letters, "report_ts"), dates=days)
+    second = frame(spark, store.outbox.schema, [(at("2024-01-02"), "fleet", "new")])
+    with pytest.raises(Stopped):
+        stopping_at(store, "outbox").outbox.replace_dates(dated(second, "report_ts"), days[:2])
+    assert store.outbox.read().count() == 3
+    store.outbox.replace_dates(dated(second, "report_ts"), days[:2])
+    assert [rows(store.outbox.read([day]), "message") for day in days] == [[], [("new",)], [("old",)]]
+    assert store.outbox.read().count() == 2 and store.outbox.dates(days[1]) == days[1:]
+
+
+def test_a_run_sees_its_own_writes_and_the_next_run_those_of_others(spark, plain, given):
+    with plain.folder.listed_once():
+        assert rows(plain.read()) == []
+        plain.append(given(("a", 1)), "own")
+        assert rows(plain.read()) == rows(plain.append(given(), "own")) == [("a", 1)]
+    Table(spark, plain.path, SCHEMA).append(given(("b", 2)))
+    with plain.folder.listed_once():
+        assert rows(plain.read()) == [("a", 1), ("b", 2)]
+
+
 def test_scratch_space_lies_in_the_configured_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in scratch_folder(spark, "anything")
 

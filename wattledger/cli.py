@@ -3,24 +3,24 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame
 
-from wattledger.jobs import backfill, cycle, fetch, files, load, maintenance, report, storing
+from wattledger.jobs import backfill, cycle, files, load, maintenance, report, retention, storing
+from wattledger.jobs.archive_catalog import refresh_catalog
+from wattledger.jobs.backlog import BATCH_BYTES, pending_files
 from wattledger.jobs.downloads import download_to_folder
-from wattledger.jobs.status import current_status
-from wattledger.operators.extracts import FILTERED, RAW, Layout, only_latest_file
-from wattledger.operators.fleet import low_units_latest
+from wattledger.operators.extracts import FILTERED, RAW, Layout
 from wattledger.plans.catalog import named_queries
 from wattledger.rules import DEFAULT_RULES, HISTORY, NORMAL, Rules
 from wattledger.session import build_session
 from wattledger.sources import schemas
-from wattledger.sources.files import read_folder
+from wattledger.sources.archive import Archive
 from wattledger.sources.inputs import read_parquet
 from wattledger.sources.store import Store
 from wattledger.streaming import monitors
-from wattledger.streaming.batches import BATCH_BYTES, Progress, watch_parquet
+from wattledger.streaming.batches import Progress, watch_parquet
 from wattledger.streaming.ingest import ingest_folder
 
 Arguments = argparse.Namespace
@@ -48,9 +48,9 @@ def _feed(store: Store, args: Arguments) -> DataFrame:
 
 def _chosen_files(store: Store, args: Arguments, layout: Layout) -> DataFrame:
     if args.files == "pending":
-        return files.pending_files(store, args.folder, layout)
-    everything = read_folder(store.spark, args.folder, layout.suffix)
-    return only_latest_file(everything, layout) if args.files == "newest" else everything
+        return pending_files(store, args.folder, layout)
+    archive = Archive(store.spark, layout.suffix, args.folder)
+    return archive.open_newest() if args.files == "newest" else archive.open()
 
 
 def _import(store: Store, args: Arguments) -> None:
@@ -61,14 +61,14 @@ def _import(store: Store, args: Arguments) -> None:
 
 def _fetch(store: Store, args: Arguments) -> None:
     """Download the range that a folder of raw extracts needs next, into that folder."""
-    feed = _feed(store, args)
-    if args.mode == NORMAL:
-        written = download_to_folder(store, feed, args.folder, args.as_of).first().files
-    else:
-        archive = read_folder(store.spark, args.folder, RAW.suffix)
-        extract = fetch.fetch_next(store, archive, feed, HISTORY, args.as_of)
-        written = files.write_raw_csv(extract, args.folder, store.rules)
-    print(f"{written} files written")
+    download = download_to_folder(store, _feed(store, args), args.folder, args.as_of, mode=args.mode)
+    print(f"{download.first().files} files written")
+
+
+def _catalog(store: Store, args: Arguments) -> None:
+    """Bring the stored summary of the times in a folder's raw extracts up to date."""
+    catalog = refresh_catalog(store, Archive(store.spark, RAW.suffix, args.folder))
+    catalog.where("stretch_no <= 1").groupBy("status").count().show()
 
 
 def _clean(store: Store, args: Arguments) -> None:
@@ -85,25 +85,33 @@ def _load(store: Store, args: Arguments) -> None:
 
 def _report(store: Store, args: Arguments) -> None:
     """Queue the fleet report in the outbox and print it."""
-    audience = report.Audience(args.spotlight, args.channel)
+    audience = report.Audience(args.spotlight, args.channel, args.changes_only)
     print(report.publish_report(store, audience, args.as_of).first().message)
 
 
-def _changes(store: Store, _: Arguments) -> None:
-    """Record the units that entered or left the low set since the last run."""
-    low = low_units_latest(current_status(store), store.units.read(), store.rules)
-    report.publish_low_changes(store, low).groupBy("change").count().show()
+def _changes(store: Store, args: Arguments) -> None:
+    """Queue a message for each unit that entered or left the low set since the last run."""
+    report.publish_changes(store, args.as_of, args.channel).groupBy("change").count().show()
 
 
 def _cycle(store: Store, args: Arguments) -> None:
     """Fetch, clean, load and report in one run, then merge the writes of the day before."""
-    feed, audience = _feed(store, args), report.Audience(args.spotlight, args.channel)
-    if args.through:
-        outcome = cycle.run_folder_cycle(store, feed, args.through, audience, args.as_of)
-    else:
-        outcome = cycle.run_cycle(store, feed, audience, args.as_of)
-    print(outcome.first().message)
-    maintenance.compact_closed_day(store, args.as_of)
+    if args.mode == HISTORY and not args.through or args.until_done and args.mode != HISTORY:
+        raise SystemExit(f"--mode {HISTORY} needs --through, and --until-done needs both")
+    feed = _feed(store, args)
+    audience = report.Audience(args.spotlight, args.channel, args.changes_only)
+    through_files = cycle.FolderCycle(
+        store, feed, args.through, audience, None, not args.own_files, args.batch_bytes
+    )
+    with store.listed_once():
+        if args.until_done:
+            *_, outcome = through_files.fill_holes(args.as_of)
+        elif args.through:
+            outcome = through_files.run(args.as_of, args.mode)
+        else:
+            outcome = cycle.run_cycle(store, feed, audience, args.as_of)
+        print(outcome.first().message)
+        maintenance.compact_closed_day(store, args.as_of)
 
 
 def _backfill(store: Store, args: Arguments) -> None:
@@ -141,27 +149,46 @@ def _compact(store: Store, _: Arguments) -> None:
     print("\n".join(maintenance.compact_store(store)))
 
 
+def _retention(store: Store, args: Arguments) -> None:
+    """Save the list of all folders that can be deleted, and show what that frees in each table."""
+    if args.logs_from:
+        retention.expire_logs(store, args.logs_from)
+    totals = retention.plan_retention(store).groupBy("table_name", "reason").sum("files", "bytes")
+    totals.orderBy("table_name").show(2 * len(store.tables()), truncate=False)
+
+
 def _show_loaded(added: load.Loaded) -> None:
     print(f"{added.units.count()} units and {added.readings.count()} readings added")
 
 
+_REPORT_OPTIONS = ["--spotlight", "--channel", "--changes-only", "--as-of"]
+_FOLDER_OPTIONS = ["--through", "--mode", "--until-done", "--own-files", "--batch-bytes"]
 # Each job's command, and the options that it takes beyond the store and its rules.
 _JOBS: dict[str, tuple[Callable[[Store, Arguments], None], list[str]]] = {
     "import": (_import, ["--units", "--production"]),
     "fetch": (_fetch, ["--feed", "--folder", "--mode", "--as-of"]),
+    "catalog": (_catalog, ["--folder"]),
     "clean": (_clean, ["--folder", "--files"]),
     "load": (_load, ["--folder", "--files", "--raw"]),
-    "report": (_report, ["--spotlight", "--channel", "--as-of"]),
-    "changes": (_changes, []),
-    "cycle": (_cycle, ["--feed", "--through", "--spotlight", "--channel", "--as-of"]),
+    "report": (_report, _REPORT_OPTIONS),
+    "changes": (_changes, ["--channel", "--as-of"]),
+    "cycle": (_cycle, ["--feed", *_FOLDER_OPTIONS, *_REPORT_OPTIONS]),
     "backfill": (_backfill, ["--feed", "--once"]),
     "ingest": (_ingest, ["--folder", "--checkpoint", "--every", "--batch-bytes"]),
     "monitor": (_monitor, ["--table", "--landing", "--checkpoint", "--every", "--batch-bytes"]),
     "update-units": (_update_units, ["--updates", "--as-of"]),
     "export": (_export, ["--folder"]),
     "compact": (_compact, []),
+    "retention": (_retention, ["--logs-from"]),
 }
-_RULE_OPTIONS = ["--country", "--zone", "--production-type", "--low-ratio", "--fresh-all-day"]
+_RULE_OPTIONS = [
+    "--country",
+    "--zone",
+    "--production-type",
+    "--low-ratio",
+    "--fresh-all-day",
+    "--dated-folders",
+]
 
 
 def _options() -> dict[str, dict]:
@@ -187,6 +214,10 @@ def _options() -> dict[str, dict]:
         "--files": {"choices": ["pending", "newest", "all"], "default": "pending"},
         "--raw": {"action": "store_true", "help": "load raw extracts, not filtered ones"},
         "--once": {"action": "store_true", "help": "one window per hole, even if tried before"},
+        "--until-done": {"action": "store_true", "help": "repeat until no open hole is left"},
+        "--own-files": {"action": "store_true", "help": "leave extracts that others saved alone"},
+        "--changes-only": {"action": "store_true", "help": "queue only falls and recoveries"},
+        "--logs-from": {"type": date.fromisoformat, "help": "drop older reports and rejects"},
         "--channel": {"default": report.DEFAULT_CHANNEL},
         "--every": {"help": "an interval like '1 hour'; without it, take what is there and stop"},
         "--as-of": {"type": _instant, "default": datetime.now(UTC), "help": "by default, now"},
@@ -195,6 +226,7 @@ def _options() -> dict[str, dict]:
         "--production-type": {"default": DEFAULT_RULES.production_type},
         "--low-ratio": {"type": float, "default": DEFAULT_RULES.low_ratio},
         "--fresh-all-day": {"action": "store_true", "help": "a unit seen that day is not silent"},
+        "--dated-folders": {"action": "store_true", "help": "save downloads in a folder per date"},
         "--conf": {"action": "append", "default": [], "metavar": "KEY=VALUE"},
     }
 

@@ -1,18 +1,23 @@
-"""The hourly run: fetch, clean, load and report."""
+"""The hourly run: fetch, clean, load and report. The first stage that fails ends a run."""
 
-from datetime import datetime
+from collections.abc import Iterator
+from dataclasses import dataclass
+from datetime import UTC, datetime
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.times import instant
-from wattledger.jobs.downloads import download_to_folder, run_tag
+from wattledger.jobs.backlog import BATCH_BYTES, clean_and_load, unloaded
+from wattledger.jobs.downloads import complete_download, plan_download, run_tag
 from wattledger.jobs.fetch import fetch_since_stored
-from wattledger.jobs.files import clean_extracts, pending_files, write_raw_csv
-from wattledger.jobs.load import Loaded, load_extracts, load_feed_rows
+from wattledger.jobs.files import write_raw_csv
+from wattledger.jobs.load import Loaded, load_feed_rows
 from wattledger.jobs.report import Audience, publish_report
-from wattledger.operators.extracts import FILTERED, RAW
-from wattledger.sources.scratch import temporary_scratch
+from wattledger.operators.extracts import RAW
+from wattledger.rules import HISTORY, NORMAL
+from wattledger.sources.archive import Archive
+from wattledger.sources.scratch import materialize, temporary_scratch
 from wattledger.sources.store import Store
 
 
@@ -20,6 +25,7 @@ def _report_on(store: Store, added: Loaded, audience: Audience, as_of: datetime)
     return publish_report(store, audience, as_of).select(
         added.units.agg(F.count("*")).scalar().alias("units_added"),
         added.readings.agg(F.count("*")).scalar().alias("readings_added"),
+        added.readings.agg(F.coalesce(F.sum("value"), F.lit(0.0))).scalar().alias("added_value_sum"),
         "*",
     )
 
@@ -27,50 +33,106 @@ def _report_on(store: Store, added: Loaded, audience: Audience, as_of: datetime)
 def run_cycle(store: Store, feed: DataFrame, audience: Audience, as_of: datetime) -> DataFrame:
     """Bring the store from its latest reading up to ``as_of`` and report on it.
 
-    The first stage that fails ends the run. Its writes are tagged with ``as_of``, so a restart
-    with the same time goes on from the extract that was saved, not from a store already half
-    advanced. Returns the report with ``units_added`` and ``readings_added``.
+    Its writes are tagged with ``as_of``, so a restart with the same time goes on from the extract
+    that was saved, not from a store already half advanced. Returns the report with
+    ``units_added``, ``readings_added`` and the ``added_value_sum``.
     """
     tag = run_tag("cycle", as_of)
-    with temporary_scratch(store.spark):
-        added = load_feed_rows(store, fetch_since_stored(store, feed, as_of, tag), tag=tag)
-    return _report_on(store, added, audience, as_of)
-
-
-def _clean_and_load(store: Store, folder: str, prefix: str = "", tag: str | None = None) -> Loaded:
-    """Clean and load the pending files whose names have a prefix."""
-    is_wanted = F.col("file_name").startswith(prefix)
-    with temporary_scratch(store.spark):
-        clean_extracts(store, pending_files(store, folder, RAW).where(is_wanted), folder)
-        filtered = pending_files(store, folder, FILTERED).where(is_wanted)
-        return load_extracts(store, filtered, FILTERED, tag)
-
-
-def run_folder_cycle(
-    store: Store,
-    feed: DataFrame,
-    folder: str,
-    audience: Audience,
-    as_of: datetime,
-    earlier: DataFrame | None = None,
-) -> DataFrame:
-    """As :func:`run_cycle`, for teams that keep raw and filtered CSV files between the stages.
-
-    The run takes what was published by ``as_of`` from the end of the folder's newest download (see
-    :func:`download_to_folder`), and cleans and loads only its own files. The result also has the
-    ``run_ts``, the ``start_ts`` of the window and the ``rows_fetched``.
+    with store.listed_once():
+        with temporary_scratch(store.spark):
+            added = load_feed_rows(store, fetch_since_stored(store, feed, as_of, tag), tag=tag)
+        return _report_on(store, added, audience, as_of)
+
+
+@dataclass(frozen=True)
+class FolderCycle:
+    """The hourly run for teams that keep raw and filtered CSV files between the stages.
+
+    After a stop in any stage, the next run, at the same time or any later one, leaves no download
+    unloaded.
+
+    Attributes:
+        folder: Where the extracts are kept.
+        earlier: A table of older raw extracts that belong to the archive too.
+        catch_up: Load every raw extract that is not loaded yet, whoever saved it. Otherwise a run
+            loads only its own download, after finishing the run before it if that was stopped.
+        batch_bytes: How much of a backlog is cleaned and loaded at a time.
     """
-    published = feed.where(F.col("published_at") <= instant(as_of))
-    download = download_to_folder(store, published, folder, as_of, earlier)
-    added = _clean_and_load(store, folder, download.first().label, run_tag("folder", as_of))
-    return _report_on(store, added, audience, as_of).select(
-        instant(as_of).alias("run_ts"),
-        *(download.select(name).scalar().alias(name) for name in ("start_ts", "rows_fetched")),
-        "*",
-    )
+
+    store: Store
+    feed: DataFrame
+    folder: str
+    audience: Audience
+    earlier: DataFrame | None = None
+    catch_up: bool = True
+    batch_bytes: int = BATCH_BYTES
+
+    def run(self, as_of: datetime, mode: str = NORMAL) -> DataFrame:
+        """Run once, and return one row with the columns of ``store.finished_run``.
+
+        Normal mode takes what was published by ``as_of``, from the end of the newest download.
+        History mode fills the archive's earliest open hole. A finished run is not repeated.
+        """
+        return self._run(run_tag(mode, as_of), as_of, mode)
+
+    def fill_holes(self, as_of: datetime) -> Iterator[DataFrame]:
+        """Run in history mode until no open hole is left, and yield each row with its ``run_no``.
+
+        A restart with the same time yields the finished runs as they were, and goes on from there.
+        """
+        for number in count(1):
+            tag = f"{run_tag(HISTORY, as_of)}-{number}"
+            outcome = self._run(tag, as_of, HISTORY, needs_gap=number > 1)
+            if outcome is None:
+                return
+            yield outcome.withColumn("run_no", F.lit(number))
+
+    def _run(
+        self, tag: str, as_of: datetime, mode: str, needs_gap: bool = False
+    ) -> DataFrame | None:
+        store = self.store
+        archive = Archive(store.spark, RAW.suffix, self.folder, self.earlier)
+        with store.listed_once(), temporary_scratch(store.spark):
+            if not store.planned_download.has_tagged(tag):
+                self._recover(archive)
+                plan = plan_download(store, archive, mode, as_of, as_of if mode == NORMAL else None)
+                if needs_gap and (plan := materialize(plan)).first().gap_start is None:
+                    return None
+                store.planned_download.replace(plan, tag)
+            if not store.finished_run.has_tagged(tag):
+                self._finish(archive, tag, as_of)
+            return store.finished_run.read_tagged(tag)
+
+    def _recover(self, archive: Archive) -> None:
+        """Deal with a stopped run. Once its download is saved, catching up does the rest."""
+        planned = self.store.planned_download.last_write()
+        if not planned or self.store.finished_run.has_tagged(planned.tag):
+            return
+        download = complete_download(self.store, self.feed, self.folder, planned.tag)
+        if not self.catch_up:
+            run_ts = datetime.fromtimestamp(download.select(F.unix_seconds("run_ts")).first()[0], UTC)
+            self._finish(archive, planned.tag, run_ts)
+
+    def _finish(self, archive: Archive, tag: str, as_of: datetime) -> None:
+        """Take the run that was planned under a tag through its four stages."""
+        store = self.store
+        download = complete_download(store, self.feed, self.folder, tag)
+        wanted = store.downloaded_files.read_tagged(tag).withColumn("is_packed", F.lit(False))
+        if self.catch_up:
+            others = archive.listing.join(wanted, ["file_name", "is_packed"], "left_anti")
+            wanted = unloaded(store, wanted.unionByName(others))
+        if self.catch_up or store.downloaded_files.has_tagged(tag):
+            clean_and_load(store, archive, wanted, tag, self.batch_bytes)
+
+        added = Loaded(store.units.read_run(tag), store.production.read_run(tag))
+        window = download.select(F.struct("run_ts", "start_ts", "end_ts", "rows_fetched")).scalar()
+        outcome = _report_on(store, added, self.audience, as_of).withColumn("window", window)
+        store.finished_run.replace(outcome.select("window.*", "*").drop("window"), tag)
 
 
-def catch_up_through_files(store: Store, feed: DataFrame, folder: str, as_of: datetime) -> Loaded:
+def catch_up_through_files(store: Store, feed: DataFrame, folder: str, as_of: datetime) -> None:
     """Fetch from the store's latest reading into a folder; clean and load all pending files."""
-    write_raw_csv(fetch_since_stored(store, feed, as_of), folder, store.rules)
-    return _clean_and_load(store, folder)
+    archive = Archive(store.spark, RAW.suffix, folder)
+    with store.listed_once(), temporary_scratch(store.spark):
+        write_raw_csv(fetch_since_stored(store, feed, as_of), folder, store.rules)
+        clean_and_load(store, archive, unloaded(store, archive.listing), run_tag("files", as_of))

@@ -1,16 +1,22 @@
-"""Downloads into a folder of raw CSV extracts, each resuming from the end of the last one."""
+"""Downloads into a folder of raw CSV extracts: from the end of the last one, or into a hole.
+
+A download's window is recorded before any of its files is written, and one that stopped halfway is
+completed before the next is planned. So no part of a download is ever lost.
+"""
 
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.jobs.fetch import scan_timestamps, write_raw_extract
+from wattledger.functions.times import instant
+from wattledger.jobs.fetch import archive_window, write_raw_extract
 from wattledger.jobs.files import write_raw_csv
-from wattledger.operators.coverage import resume_window
-from wattledger.operators.extracts import RAW, only_latest_file
+from wattledger.operators.extracts import RAW
 from wattledger.operators.fetching import fetch_window, window_label
-from wattledger.sources.files import read_folder
+from wattledger.rules import NORMAL
+from wattledger.sources.archive import Archive
+from wattledger.sources.scratch import temporary_scratch
 from wattledger.sources.store import Store
 
 
@@ -19,37 +25,57 @@ def run_tag(job: str, as_of: datetime) -> str:
     return f"{job}-{as_of.astimezone(UTC):%Y%m%dT%H%M%S}"
 
 
-def _complete(store: Store, feed: DataFrame, folder: str, tag: str) -> DataFrame:
-    """Fetch and write the window that was planned under a tag, unless that is on record."""
-    if store.downloads.has_tagged(tag):
-        return store.downloads.read_tagged(tag)
-    window = store.download_windows.read_tagged(tag)
-    fetched = fetch_window(feed, window.where("start_ts < end_ts"), store.rules)
-    extract = write_raw_extract(store, fetched, tag)
-    outcome = {
-        "label": window_label(store.rules),
-        "rows_fetched": F.lit(extract.count()).cast("long"),
-        "files": F.lit(write_raw_csv(extract, folder, store.rules)).cast("long"),
-    }
-    return store.downloads.append(window.withColumns(outcome), tag)
+def plan_download(
+    store: Store, archive: Archive, mode: str, as_of: datetime, published_by: datetime | None = None
+) -> DataFrame:
+    """The row for ``store.planned_download``. Feed rows published after a time can be left out."""
+    window = archive_window(store, archive, mode, as_of)
+    cutoff = F.lit(published_by).cast("timestamp")
+    return window.withColumns({"run_ts": instant(as_of), "published_by": cutoff})
+
+
+def complete_download(store: Store, feed: DataFrame, folder: str, tag: str) -> DataFrame:
+    """Fetch and write the window that was planned under a tag, unless that is on record.
+
+    A window that finds nothing writes no file, and marks its gap, if it has one, as unfillable.
+    Returns one row: the window, its ``label``, the ``rows_fetched`` and the number of ``files``.
+    """
+    if not store.saved_download.has_tagged(tag):
+        window = store.planned_download.read_tagged(tag)
+        cutoff, has_gap = window.select(F.unix_micros("published_by"), F.isnotnull("gap_end")).first()
+        if cutoff is not None:
+            feed = feed.where(F.col("published_at") <= F.timestamp_micros(F.lit(cutoff)))
+        fetched = fetch_window(feed, window.where("start_ts < end_ts"), store.rules)
+        extract = write_raw_extract(store, fetched, tag)
+        counts = {"rows_fetched": extract.count(), "files": 0}
+        if counts["rows_fetched"]:
+            written = write_raw_csv(extract, folder, store.rules)
+            counts["files"] = store.downloaded_files.replace(written, tag).count()
+        elif has_gap:
+            store.unfillable_gaps.append(window.select("gap_start", "gap_end"), tag)
+        outcome = (F.lit(count).cast("long").alias(name) for name, count in counts.items())
+        store.saved_download.replace(window.select("*", window_label(store.rules), *outcome), tag)
+    return store.saved_download.read_tagged(tag)
 
 
 def download_to_folder(
-    store: Store, feed: DataFrame, folder: str, as_of: datetime, earlier: DataFrame | None = None
+    store: Store,
+    feed: DataFrame,
+    folder: str,
+    as_of: datetime,
+    earlier: DataFrame | None = None,
+    mode: str = NORMAL,
 ) -> DataFrame:
-    """Add to a folder the feed from the end of its newest raw extract up to ``as_of``.
+    """Add to a folder the range that it needs next; see :func:`archive_window`.
 
-    ``earlier`` is an archive table to resume from while the folder has no extract. The window is
-    recorded before any file is written, and a download that stopped among its files is completed
-    before the next is planned, so no part is lost. A repeat with the same time writes nothing.
-    Returns one row: the window, its ``label``, the ``rows_fetched`` and the number of ``files``.
+    ``earlier`` is a table of older files that belong to the archive too. A repeat with the same
+    time and mode writes nothing. Returns the row of :func:`complete_download`.
     """
-    if planned := store.download_windows.last_write():
-        _complete(store, feed, folder, planned.tag)
-    archive = read_folder(store.spark, folder, RAW.suffix)
-    if earlier is not None and archive.isEmpty():
-        archive = earlier
-    timeline = scan_timestamps(only_latest_file(archive, RAW), store.rules)
-    tag = run_tag("download", as_of)
-    store.download_windows.append(resume_window(timeline, as_of, store.rules), tag)
-    return _complete(store, feed, folder, tag)
+    tag = run_tag(mode, as_of)
+    with store.listed_once(), temporary_scratch(store.spark):
+        if planned := store.planned_download.last_write():
+            complete_download(store, feed, folder, planned.tag)
+        if not store.planned_download.has_tagged(tag):
+            archive = Archive(store.spark, RAW.suffix, folder, earlier)
+            store.planned_download.replace(plan_download(store, archive, mode, as_of), tag)
+        return complete_download(store, feed, folder, tag)

@@ -5,16 +5,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.jobs.archive_catalog import refresh_catalog
 from wattledger.jobs.status import current_status
-from wattledger.operators.coverage import next_window
-from wattledger.operators.extracts import RAW, line_times, only_latest_file, parse_extracts
+from wattledger.operators.coverage import history_window, resume_window
+from wattledger.operators.extracts import RAW, line_times, parse_extracts
 from wattledger.operators.fetching import (
     EXTRACT_COLUMNS,
     fetch_ranges,
     fetch_window,
     request_outcomes,
 )
-from wattledger.rules import DEFAULT_RULES, NORMAL, Rules
+from wattledger.rules import DEFAULT_RULES, HISTORY, NORMAL, Rules
+from wattledger.sources.archive import Archive
 from wattledger.sources.store import Store
 
 
@@ -32,17 +34,28 @@ def write_raw_extract(store: Store, fetched: DataFrame, tag: str | None = None)
     return store.extracts.read_tagged(tag) if rows.isEmpty() else store.extracts.replace(rows, tag)
 
 
-def fetch_next(
-    store: Store, archive: DataFrame, feed: DataFrame, mode: str, as_of: datetime
-) -> DataFrame:
-    """Download the range that an archive of raw extracts needs next, and return its rows.
+def archive_window(store: Store, archive: Archive, mode: str, as_of: datetime) -> DataFrame:
+    """The range that an archive of raw extracts needs next, as one row even if it is empty.
 
-    History mode fills the earliest hole in the whole archive. Normal mode goes on from the end of
-    the newest file alone, so it reads only that file.
+    History mode fills the earliest hole that is not known to be unfillable. It goes by the store's
+    catalog, so it opens only files that it has not seen. Normal mode goes on from the end of the
+    newest file alone, and opens only that.
     """
-    files = only_latest_file(archive, RAW) if mode == NORMAL else archive
-    window = next_window(scan_timestamps(files, store.rules), mode, as_of, store.rules)
-    return write_raw_extract(store, fetch_window(feed, window, store.rules))
+    if mode == HISTORY:
+        catalog = refresh_catalog(store, archive)
+        return history_window(catalog, store.unfillable_gaps.read(), as_of, store.rules)
+    if mode == NORMAL:
+        return resume_window(scan_timestamps(archive.open_newest(), store.rules), as_of, store.rules)
+    raise ValueError(f"The fetch mode is {HISTORY} or {NORMAL}, not {mode!r}")
+
+
+def fetch_next(
+    store: Store, files: DataFrame, feed: DataFrame, mode: str, as_of: datetime
+) -> DataFrame:
+    """Download the :func:`archive_window` of a table of files into the store; return its rows."""
+    window = archive_window(store, Archive(store.spark, RAW.suffix, packed=files), mode, as_of)
+    fetched = fetch_window(feed, window.where("start_ts < end_ts"), store.rules)
+    return write_raw_extract(store, fetched)
 
 
 def fetch_since_stored(
@@ -50,7 +63,7 @@ def fetch_since_stored(
 ) -> DataFrame:
     """Download from the store's latest reading up to ``as_of``, and return the rows."""
     timeline = current_status(store).select(F.col("last_ts").alias("ts"))
-    window = next_window(timeline, NORMAL, as_of, store.rules)
+    window = resume_window(timeline, as_of, store.rules)
     return write_raw_extract(store, fetch_window(feed, window, store.rules), tag)
 
 

@@ -1,16 +1,14 @@
 """Jobs that read or write folders of wide CSV files."""
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.text import parse_number
-from wattledger.jobs.load import CLEANING, LOAD, record_statuses
+from wattledger.jobs.load import CLEANING, record_statuses
 from wattledger.operators import cleaning, wide
 from wattledger.operators.extracts import (
-    FILE_ORDER,
     FILTERED,
     RAW,
     Layout,
@@ -19,14 +17,8 @@ from wattledger.operators.extracts import (
     parse_extracts,
 )
 from wattledger.rules import DEFAULT_RULES, Rules
-from wattledger.sources.files import (
-    read_folder,
-    read_folder_in_batches,
-    read_lines,
-    write_files,
-    write_large_files,
-)
-from wattledger.sources.scratch import materialize, stage, temporary_scratch
+from wattledger.sources.files import read_folder, read_lines, write_files, write_large_files
+from wattledger.sources.scratch import materialize, stage
 from wattledger.sources.store import Store
 
 
@@ -44,35 +36,17 @@ def read_wide_csv(spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES
     return cells.withColumn("value", parse_number(F.trim("raw")))
 
 
-def _consumed_files(store: Store, layout: Layout) -> DataFrame:
-    is_done = (F.col("layout") == layout.name) & F.col("consumed_by").isin(CLEANING, LOAD)
-    return store.file_statuses.read().where(is_done).select(*FILE_ORDER)
-
-
-def pending_files(store: Store, folder: str, layout: Layout) -> DataFrame:
-    """The extracts in a folder whose readings have yet to reach the store. No others are opened.
-
-    A raw extract is consumed by a load, or by cleaning, after which its filtered file is pending.
-    One that was only validated, loaded by wall clock or could not be opened stays pending.
-    """
-    return read_folder(store.spark, folder, layout.suffix, _consumed_files(store, layout))
-
-
-def pending_batches(store: Store, folder: str, layout: Layout, size: int) -> Iterator[DataFrame]:
-    """All :func:`pending_files` in file order, about ``size`` bytes at a time."""
-    done = _consumed_files(store, layout)
-    return read_folder_in_batches(store.spark, folder, layout.suffix, done, size)
-
-
-def write_raw_csv(extract: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> int:
-    """Add a saved download to an archive folder as raw extracts; return how many files it took.
+def write_raw_csv(extract: DataFrame, folder: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add a saved download to an archive folder as raw extracts, and return their listing.
 
     The file with the greatest time lands last, since the next download resumes from the newest one.
     """
-    with temporary_scratch(extract.sparkSession):
-        lines = stage(wide.raw_extract_lines(extract, rules))
-        is_last = F.col("file_name") == lines.agg(F.max("file_name")).first()[0]
-        return sum(write_files(lines.where(some), folder) for some in (~is_last, is_last))
+    lines = stage(wide.raw_extract_lines(extract, rules))
+    first_name, last_name = lines.agg(F.min("file_name"), F.max("file_name")).first()
+    if first_name == last_name:
+        return write_files(lines, folder)
+    is_last = F.col("file_name") == last_name
+    return write_files(lines.where(~is_last), folder).union(write_files(lines.where(is_last), folder))
 
 
 class Cleaned(NamedTuple):

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.times import wall_clock
+from wattledger.jobs.status import current_status
 from wattledger.jobs.steps import together
 from wattledger.jobs.storing import add_readings, add_units, record_once
 from wattledger.operators import cleaning, loading
@@ -48,12 +49,8 @@ def _add_by_name(store: Store, readings: DataFrame, tag: str | None = None) -> D
     return add_readings(store, candidates, Footprint.of(valued), tag)
 
 
-def load_extracts(store: Store, files: DataFrame, layout: Layout, tag: str | None = None) -> Loaded:
-    """Load raw or filtered extracts. A stored reading stays; otherwise the first file's wins.
-
-    A file with a bad header or time is refused whole, a cell that is not a number alone.
-    """
-    extracts = stage(parse_extracts(files, layout))
+def load_parsed(store: Store, extracts: DataFrame, tag: str | None = None) -> Loaded:
+    """Store the units, readings and rejected cells of parsed and staged extracts."""
     cells, units = together(
         store.spark,
         lambda: stage(loading.drop_later_writes(cleaning.clean_cells(extracts, store.rules))),
@@ -63,11 +60,24 @@ def load_extracts(store: Store, files: DataFrame, layout: Layout, tag: str | Non
     readings, _ = together(
         store.spark, lambda: _add_by_name(store, named, tag), lambda: record_rejects(store, cells)
     )
-    # Last, so that a consumed file is known to have been dealt with in full.
-    record_statuses(store, extracts, LOAD)
     return Loaded(units, readings)
 
 
+def load_extracts(store: Store, files: DataFrame, layout: Layout, tag: str | None = None) -> Loaded:
+    """Load raw or filtered extracts. A stored reading stays; otherwise the first file's wins.
+
+    A file with a bad header or time is refused whole, a cell that is not a number alone.
+    """
+    with store.listed_once():
+        extracts, _ = together(
+            store.spark, lambda: stage(parse_extracts(files, layout)), lambda: current_status(store)
+        )
+        added = load_parsed(store, extracts, tag)
+        # Last, so that a consumed file is known to have been dealt with in full.
+        record_statuses(store, extracts, LOAD)
+    return added
+
+
 def load_by_wall_clock(store: Store, files: DataFrame) -> DataFrame:
     """Load filtered extracts into the table keyed by clock text, and return the added rows."""
     keys, clock = ["unit_name", "wall_time"], wall_clock("wall_time")

@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.jobs.retention import expendable_folders
 from wattledger.jobs.status import current_status
 from wattledger.sources.scratch import materialize
 from wattledger.sources.store import Store
@@ -51,9 +52,9 @@ def _files_per_date(store: Store) -> DataFrame:
 def compact_closed_dates(store: Store) -> DataFrame:
     """Rewrite each date before the latest whose readings lie in more files than their number needs.
 
-    Replaced files are removed once the new ones are committed, if this run wrote them; older ones
-    are left for :func:`compact_store` to list. Returns :func:`describe_store` with whether each
-    date is ``closed``, and its ``files_before`` and ``files_after``.
+    Replaced files are removed once the new ones are committed, if this run wrote them; the date
+    folders of older ones are among the :func:`expendable_folders`. Returns :func:`describe_store`
+    with whether each date is ``closed``, and its ``files_before`` and ``files_after``.
     """
     before = materialize(_files_per_date(store))
     days = sorted(before.collect())
@@ -75,24 +76,29 @@ def compact_closed_dates(store: Store) -> DataFrame:
 def compact_closed_day(store: Store, as_of: datetime) -> None:
     """Merge the hourly writes of the UTC day before ``as_of``. Once done, this writes nothing.
 
-    The two undated tables that every load reads whole are merged on the same occasion.
+    The undated tables to which every run adds are merged on the same occasion. After retention, a
+    table's folder thus grows by at most one write a day, however often the job runs.
     """
-    current_status(store)
     closed = [as_of.astimezone(UTC).date() - timedelta(days=1)]
     dated = [table for table in store.tables() if table.partition_by == ("ts_date",)]
-    merged = [table.compact(closed) for table in dated]
-    if any(merged):
-        store.units.compact()
-        store.file_statuses.compact()
+    with store.listed_once():
+        current_status(store)
+        merged = [table.compact(closed) for table in dated]
+        if any(merged):
+            store.extracts.gather_recent()
+            for table in (store.units, store.file_statuses, store.archive_catalog):
+                table.compact()
 
 
 def compact_store(store: Store) -> list[str]:
     """Merge the small writes that hourly runs leave, and return the folders no longer needed.
 
-    They are not deleted here, since only the operator knows when the last reader has left them.
-    The status is brought up to date first, so that it stays valid.
+    See :mod:`wattledger.jobs.retention` for why they are not deleted here. The status is brought up
+    to date first, so that it stays valid.
     """
-    current_status(store)
-    for table in store.tables():
-        table.compact()
-    return [folder for table in store.tables() for folder in table.superseded()]
+    with store.listed_once():
+        current_status(store)
+        store.extracts.gather_recent()
+        for table in store.tables():
+            table.compact()
+        return [folder for _, folder, _ in expendable_folders(store)]

@@ -1,15 +1,17 @@
 """Reports on the stored fleet. They read the status table, not the history."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.times import instant
 from wattledger.jobs.status import current_status
 from wattledger.jobs.storing import record_once
 from wattledger.operators.fleet import fleet_state, low_state_changes
-from wattledger.operators.report import render_report
+from wattledger.operators.partitions import dated
+from wattledger.operators.report import change_notices, render_report
 from wattledger.sources.low_state import low_state_version, read_low_state, write_low_state
 from wattledger.sources.scratch import materialize
 from wattledger.sources.store import Store
@@ -24,10 +26,12 @@ class Audience:
     Attributes:
         spotlight: The name of the unit whose output gets a line of its own.
         channel: Their channel in the outbox.
+        changes_only: Send them only the units that fell low or recovered, not the whole report.
     """
 
     spotlight: str
     channel: str = DEFAULT_CHANNEL
+    changes_only: bool = False
 
 
 def write_outbox(store: Store, report: DataFrame, channel: str) -> None:
@@ -47,8 +51,47 @@ def publish_status(
 
 
 def publish_report(store: Store, audience: Audience, as_of: datetime) -> DataFrame:
-    """:func:`publish_status` for the store as it stands."""
-    return publish_status(store, current_status(store), store.units.read(), audience, as_of)
+    """Publish what an audience wants of the store as it stands, and return the whole report."""
+    status, units = current_status(store), store.units.read()
+    if not audience.changes_only:
+        return publish_status(store, status, units, audience, as_of)
+    publish_changes(store, as_of, audience.channel)
+    state = fleet_state(status, units, store.rules)
+    return render_report(state, audience.spotlight, as_of, store.rules)
+
+
+def _save_low_state(store: Store, previous: DataFrame, changes: DataFrame) -> None:
+    entered = changes.where(F.col("change") == "entered").select("name")
+    write_low_state(previous.join(changes, "name", "left_anti").union(entered), store.low_state)
+
+
+def _since_saved_state(store: Store) -> str:
+    """The tag of the changes that lead on from the low set as it is saved now."""
+    return f"since-{low_state_version(store.spark, store.low_state)}"
+
+
+def finish_change_report(store: Store) -> None:
+    """Save the low set that the latest published changes lead to, unless that has been done."""
+    if store.change_outbox.has_tagged(tag := _since_saved_state(store)):
+        previous = read_low_state(store.spark, store.low_state)
+        _save_low_state(store, previous, store.change_outbox.read_tagged(tag))
+
+
+def publish_changes(store: Store, as_of: datetime, channel: str = DEFAULT_CHANNEL) -> DataFrame:
+    """Queue a message for each unit that entered or left the saved low set, then save the new set.
+
+    Without a change nothing is written. The new set is derived from the published changes, and if a
+    run stops before saving it, the next does so first. So each change is published exactly once. A
+    store has one saved set, whatever the channel. Returns what was published at ``as_of``.
+    """
+    finish_change_report(store)
+    previous, day = read_low_state(store.spark, store.low_state), as_of.astimezone(UTC).date()
+    notices = change_notices(previous, current_status(store), store.units.read(), store.rules)
+    letters = materialize(notices.withColumns({"run_ts": instant(as_of), "channel": F.lit(channel)}))
+    if not letters.isEmpty():
+        store.change_outbox.append(dated(letters, "run_ts"), _since_saved_state(store), [day])
+        finish_change_report(store)
+    return store.change_outbox.read([day]).where(F.col("run_ts") == instant(as_of))
 
 
 def publish_low_changes(
@@ -59,10 +102,9 @@ def publish_low_changes(
     ``initial`` is the previous set to assume on the very first run. The new state is saved after
     the changes and derived from them, so a stop in between neither loses nor repeats a change.
     """
-    version = low_state_version(store.spark, store.low_state)
-    is_first = version == 0 and initial is not None
+    is_first = initial is not None and not low_state_version(store.spark, store.low_state)
     previous = initial if is_first else read_low_state(store.spark, store.low_state)
-    changes = store.low_changes.append(low_state_changes(previous, low_units), f"since-{version}")
-    entered = changes.where(F.col("change") == "entered").select("name")
-    write_low_state(previous.join(changes, "name", "left_anti").union(entered), store.low_state)
-    return changes
+    changes = low_state_changes(previous, low_units)
+    recorded = store.low_changes.append(changes, _since_saved_state(store))
+    _save_low_state(store, previous, recorded)
+    return recorded

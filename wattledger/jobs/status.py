@@ -9,7 +9,7 @@ from wattledger.operators.joins import lookup
 from wattledger.operators.status import advance_status
 from wattledger.sources.scratch import materialize
 from wattledger.sources.store import Store
-from wattledger.sources.table import APPEND, COMPACT, REPLACE, Write
+from wattledger.sources.writes import APPEND, COMPACT, REPLACE, Write
 
 _TAG = "ratio{}-units{}-upto{}"
 

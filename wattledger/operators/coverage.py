@@ -155,6 +155,37 @@ def resume_window(timeline: DataFrame, as_of: datetime, rules: Rules = DEFAULT_R
     return timeline.agg(F.lit(NORMAL).alias("fetch_mode"), start, now.alias("end_ts"))
 
 
+def history_window(
+    stretches: DataFrame, unfillable: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The range of a history download as one row, from gap-free stretches that may overlap.
+
+    It fills the earliest gap that is not among the ``unfillable``, and names it by ``gap_start``
+    and ``gap_end``. Without any stretch it bootstraps; without such a gap its bounds are null.
+    The stretches shrink to one per slot in which any begins before they are put in order.
+    """
+    gap, earlier = ["gap_start", "gap_end"], (Window.unboundedPreceding, -1)
+    slots = (
+        stretches.where(F.col("first_ts").isNotNull())
+        .groupBy(times.slot("first_ts", times.seconds(rules.gap)).alias("slot"))
+        .agg(F.min("first_ts").alias("gap_end"), F.max("last_ts").alias("last_ts"))
+        .withColumn("gap_start", F.max("last_ts").over(Window.orderBy("slot").rowsBetween(*earlier)))
+    )
+    is_gap = F.col("gap_end") > times.shift_time("gap_start", rules.gap)
+    # There are only a few gaps per day of history.
+    earliest = slots.join(F.broadcast(unfillable), gap, "left_anti").agg(
+        (F.count("*") == 0).alias("is_empty"),
+        *(F.min(F.when(is_gap, F.col(bound))).alias(bound) for bound in gap),
+    )
+    now, backfill = times.instant(as_of), _backfill_bounds(rules)
+    bootstrap = {"start_ts": times.shift_time(now, -rules.max_fetch), "end_ts": now}
+    bounds = (
+        F.when(F.col("is_empty"), bootstrap[name]).otherwise(backfill[name]).alias(name)
+        for name in bootstrap
+    )
+    return earliest.select(F.lit(HISTORY).alias("fetch_mode"), *bounds, *gap)
+
+
 def next_unit_windows(
     production: DataFrame, units: DataFrame, as_of: datetime, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -163,6 +194,44 @@ def next_unit_windows(
     return next_windows(units.select("unit_id").join(outlines, "unit_id", "left"), as_of, rules)
 
 
+def numbered_stretches(rows: DataFrame, keys: list[str], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per key, the gap-free stretches of its distinct times, as ``stretch_no`` from 1.
+
+    Each has its ``first_ts``, its ``last_ts`` and its number of ``instants``.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("slot")
+    after_gap = F.col("first_ts") > times.shift_time(F.lag("last_ts").over(in_order), rules.gap)
+    return (
+        rows.groupBy(*keys, times.slot("ts", times.seconds(rules.gap)).alias("slot"))
+        .agg(
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            # A slot has at most one instant per second.
+            F.size(F.collect_set("ts")).alias("instants"),
+        )
+        .withColumn("after_gap", after_gap)
+        .withColumn("stretch_no", (1 + F.count_if("after_gap").over(in_order)).cast("int"))
+        .groupBy(*keys, "stretch_no")
+        .agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("instants").alias("instants"),
+        )
+    )
+
+
+def stretches_in_reach(
+    stretches: DataFrame, new_times: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The stretches that new times could extend: those within the gap limit of their unit's span."""
+    spans = new_times.groupBy("unit_id").agg(
+        times.shift_time(F.min("ts"), -rules.gap).alias("earliest"),
+        times.shift_time(F.max("ts"), rules.gap).alias("latest"),
+    )
+    near = stretches.join(spans, "unit_id").where("end_ts >= earliest AND start_ts <= latest")
+    return near.select(*stretches.columns)
+
+
 def extend_stretches(
     stretches: DataFrame, new_times: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -188,10 +188,14 @@ def data_lines(blocks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     )
 
 
+def without_cells(extracts: DataFrame) -> DataFrame:
+    """Parsed files with no columns, and nothing on their lines but the time."""
+    return extracts.withColumns({"lines": F.transform("lines", _time_text), "columns": F.array()})
+
+
 def line_times(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Only the times of the valid files' :func:`data_lines`; the cells are never shuffled."""
-    bare = extracts.withColumns({"lines": F.transform("lines", _time_text), "columns": F.array()})
-    lines = data_lines(spread_blocks(bare), rules)
+    lines = data_lines(spread_blocks(without_cells(extracts)), rules)
     return lines.select("layout", *LINE_ORDER, "time_text", "resolution", "ts")
 
 
@@ -239,9 +243,3 @@ def latest_file(files: DataFrame, layout: Layout) -> DataFrame:
             "newest.modified_at",
         )
     )
-
-
-def only_latest_file(files: DataFrame, layout: Layout) -> DataFrame:
-    """Narrow ``files`` to the newest one of a layout, without reading the others' content."""
-    newest = latest_file(files, layout).select("file_name").scalar()
-    return files.where(F.col("file_name") == newest)

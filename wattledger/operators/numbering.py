@@ -35,6 +35,19 @@ def with_consecutive_ids(rows: DataFrame, name: str, order: list[str], after: Co
     return placed.join(F.broadcast(shifts), "_part").select(number.alias(name), *rows.columns)
 
 
+def with_total_before(rows: DataFrame, name: str, amount: Column, order: list[str]) -> DataFrame:
+    """Add the sum of ``amount`` over all earlier rows in ``order``.
+
+    As in :func:`with_consecutive_ids`, only one total per sorted partition is brought together.
+    """
+    placed = materialize(rows.orderBy(*order).withColumn("_part", F.spark_partition_id()))
+    earlier_parts = F.sum(F.sum(amount)).over(Window.orderBy("_part")) - F.sum(amount)
+    shifts = placed.groupBy("_part").agg(earlier_parts.alias("_shift"))
+    in_part = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = F.col("_shift") + F.sum(amount).over(in_part) - amount
+    return placed.join(F.broadcast(shifts), "_part").select(*rows.columns, before.alias(name))
+
+
 def _lanes_per_day(footprint: Footprint, tasks: int) -> list[int]:
     sizes = footprint.rows_per_day.values()
     length = min(max(sum(sizes) // tasks, _SHORTEST_LANE), _LONGEST_LANE)

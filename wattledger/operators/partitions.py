@@ -51,6 +51,10 @@ class Footprint:
         """The ``ts_date`` partitions that the batch touches."""
         return [_EPOCH + timedelta(days=day) for day in self.rows_per_day]
 
+    def date_before(self, span: timedelta) -> date:
+        """The date of the moment that lies a span before the batch's first ``ts``."""
+        return _EPOCH + max(timedelta(seconds=self.first_second) - span, date.min - _EPOCH)
+
     def same_period(self, table: Table) -> DataFrame:
         """A table's rows on the batch's dates, from the batch's first ``ts`` to its last."""
         bounds = (F.timestamp_seconds(F.lit(at)) for at in (self.first_second, self.last_second))

@@ -13,7 +13,13 @@ from wattledger.functions.json_text import json_object, parse_unit_list
 from wattledger.functions.power import load_factor
 from wattledger.functions.text import format_fixed, or_default
 from wattledger.functions.times import iso_time, wall_clock
-from wattledger.operators.fleet import cohorts, days_down, mean_age
+from wattledger.operators.fleet import (
+    cohorts,
+    days_down,
+    low_state_changes,
+    low_units_latest,
+    mean_age,
+)
 from wattledger.rules import DEFAULT_RULES, Rules
 
 _LISTED_UNIT_FIELDS = (
@@ -174,3 +180,13 @@ def report_lines(
     )
     fixed = state.agg(*_figures(spotlight, as_of, rules)).select(F.inline(headings))
     return fixed.unionByName(state.select(F.inline(F.array_compact(per_unit))))
+
+
+def change_notices(
+    previous: DataFrame, status: DataFrame, units: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The names that entered or left a ``previous`` low set, with latest reading and a message."""
+    changes = low_state_changes(previous, low_units_latest(status, units, rules))
+    latest = units.join(status, "unit_id").selectExpr("name", "last_ts", "last_value AS value")
+    message = _line("%s: %s (%s MW, read at %s UTC)", "name", "change", "value", iso_time("last_ts"))
+    return changes.join(latest, "name", "left").withColumn("message", message)

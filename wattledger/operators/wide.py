@@ -16,6 +16,7 @@ from wattledger.operators.joins import lookup
 from wattledger.operators.register import site
 from wattledger.operators.sequences import with_running
 from wattledger.rules import DEFAULT_RULES, Rules
+from wattledger.sources.file_tasks import DATED_FOLDER
 from wattledger.sources.scratch import materialize
 
 _LABELS = ("production_type", "metric")
@@ -34,9 +35,13 @@ def _filtered_header(names: Column) -> Column:
 
 
 def filtered_file_name(raw_name: Column) -> Column:
-    """The name of a raw extract's cleaned file: ``<stem>_filtered.csv``, never a path."""
-    plain = F.replace(raw_name, F.lit("/"), F.lit("%2F"))
-    return F.regexp_replace(plain, r"\.csv\z", FILTERED.suffix)
+    """The name of a raw extract's cleaned file: ``<stem>_filtered.csv``, in its dated subfolder.
+
+    Any other path becomes part of the name, so that no file is written outside the folder.
+    """
+    is_safe = raw_name.rlike(rf"\A(?:{DATED_FOLDER})*+[^/]+\z")
+    name = F.when(is_safe, raw_name).otherwise(F.replace(raw_name, F.lit("/"), F.lit("%2F")))
+    return F.regexp_replace(name, r"\.csv\z", FILTERED.suffix)
 
 
 def site_file_name(location: Column) -> Column:
@@ -96,7 +101,7 @@ def _is_monitored(rules: Rules) -> Column:
     return is_mentioned.eqNullSafe(True).alias("monitored")
 
 
-def _raw_file_name(extract: DataFrame) -> Column:
+def _raw_file_name(extract: DataFrame, rules: Rules) -> Column:
     """A row's file, by UTC day and in parts of a few dozen units.
 
     The parts are numbered so that the file whose name sorts last holds the greatest time.
@@ -107,8 +112,9 @@ def _raw_file_name(extract: DataFrame) -> Column:
     parts = max(1, math.ceil(units / _UNITS_PER_RAW_FILE))
     number = F.pmod(position - (last or 0) - 1, F.lit(parts))
     part = F.lpad(number.cast("string"), len(str(parts - 1)), "0")
-    stem = F.concat_ws("_", "label", times.utc_date("ts").cast("string"), part)
-    return F.concat(stem, F.lit(RAW.suffix))
+    day = times.utc_date("ts").cast("string")
+    name = F.concat(F.concat_ws("_", "label", day, part), F.lit(RAW.suffix))
+    return F.concat_ws("/", day, name) if rules.dated_folders else name
 
 
 def raw_extract_lines(extract: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -126,7 +132,7 @@ def raw_extract_lines(extract: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     )
     has_column = F.col("unit_name").rlike(r"\A[^\r\n]+\z")
     rows = extract.withColumns(
-        {"file_name": _raw_file_name(extract), "series": F.when(has_column, series)}
+        {"file_name": _raw_file_name(extract, rules), "series": F.when(has_column, series)}
     )
     labels = (F.translate(F.min(name), "\r\n", "??").alias(name) for name in _LABELS)
     column = F.when(F.isnotnull("series"), F.struct("series", *_LABELS))

@@ -3,10 +3,12 @@
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattledger.jobs.steps import together
 from wattledger.jobs.storing import import_readings, import_units
+from wattledger.operators.joins import lookup
 from wattledger.sources.inputs import read_input
 from wattledger.sources.scratch import scratch_folder
 from wattledger.sources.store import Store
@@ -24,3 +26,10 @@ def scratch_store(spark: SparkSession, data_dir: str | None = None, *tables: str
     imports = (partial(_IMPORTS[name], store, read_input(spark, data_dir, name)) for name in tables)
     together(spark, *imports)
     return store
+
+
+def readings_from_files(store: Store) -> DataFrame:
+    """The stored readings that came from an extract, each with its unit's ``name``."""
+    inserted = store.production.read().where(F.col("file_name").isNotNull())
+    named = lookup(inserted, store.units.read().select("unit_id", "name"), "unit_id")
+    return named.select("name", "ts", "unit_id", "value", "file_name")

@@ -1,12 +1,18 @@
 """Named queries that read, check, clean and write extract files."""
 
+from datetime import UTC, datetime, time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wattledger.functions.times import instant
 from wattledger.jobs import files, load
+from wattledger.jobs.archive_catalog import refresh_catalog
 from wattledger.jobs.fetch import scan_timestamps
 from wattledger.operators import cleaning, coverage, extracts, loading
 from wattledger.operators.extracts import FILTERED, RAW, Layout
-from wattledger.plans.common import scratch_store
+from wattledger.plans.common import AS_OF, scratch_store
+from wattledger.sources.archive import Archive
 from wattledger.sources.inputs import read_archive, read_inputs
 from wattledger.sources.scratch import scratch_folder, stage
 
@@ -57,6 +63,17 @@ def archive_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.archive_timeline(scan_timestamps(_files(spark, data_dir, RAW)))
 
 
+def refresh_archive_catalog(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
+) -> DataFrame:
+    """The stored stretches of time of each download, refreshed at midnight and again now."""
+    store, now = scratch_store(spark), _files(spark, data_dir, RAW)
+    midnight = datetime.combine(as_of.astimezone(UTC), time(), UTC)
+    for seen in (now.where(F.col("modified_at") < instant(midnight)), now):
+        refresh_catalog(store, Archive(spark, RAW.suffix, packed=seen))
+    return store.archive_catalog.read().drop("size", "read_by")
+
+
 def localize_naive_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The instant given to each time written without an offset, and how it was chosen."""
     return extracts.naive_times(_both_layouts(spark, data_dir))

@@ -34,6 +34,19 @@ SELECT ts, {paris_text("ts")} AS paris_time, count(DISTINCT file_name) AS file_c
     count(*) AS line_count, first(file_name ORDER BY modified_at, file_name) AS first_file
 FROM timed_lines WHERE layout = 'raw' GROUP BY ts"""
 
+ARCHIVE_CATALOG = f"""WITH {EXTRACTS},
+steps AS (
+    SELECT *, ts > lag(ts) OVER (PARTITION BY file_name ORDER BY ts) + INTERVAL 3 HOUR AS after_gap
+    FROM (SELECT DISTINCT file_name, ts FROM timed_lines WHERE layout = 'raw')),
+numbered AS (
+    SELECT *, 1 + count(*) FILTER (after_gap) OVER (PARTITION BY file_name ORDER BY ts) AS number
+    FROM steps)
+SELECT file_name, coalesce(number, 0)::INT AS stretch_no, modified_at, status, min(ts) AS first_ts,
+    max(ts) AS last_ts, count(ts) AS instants,
+    if(modified_at < TIMESTAMP '2024-11-05', 1, 2) AS refresh_no
+FROM statuses LEFT JOIN numbered USING (file_name)
+WHERE layout = 'raw' AND status <> 'ignored' GROUP BY ALL"""
+
 NAIVE_TIMES = f"""WITH {EXTRACTS}
 SELECT layout, file_name, line_no, wall_time, resolution, ts FROM timed_lines WHERE shift IS NULL"""
 

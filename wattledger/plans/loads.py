@@ -1,24 +1,31 @@
 """Named queries that change the register and the readings, each on its own copy of them."""
 
 from datetime import datetime, timedelta
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions.times import instant
 from wattledger.jobs import load, storing
-from wattledger.jobs.cycle import catch_up_through_files, run_cycle, run_folder_cycle
+from wattledger.jobs.cycle import FolderCycle, catch_up_through_files, run_cycle
+from wattledger.jobs.downloads import download_to_folder
 from wattledger.jobs.maintenance import compact_closed_dates, describe_store
 from wattledger.jobs.report import Audience
+from wattledger.jobs.retention import plan_retention
 from wattledger.operators import register
 from wattledger.operators.cleaning import unit_names
 from wattledger.operators.extracts import FILTERED, RAW, parse_extracts
-from wattledger.plans.common import AS_OF, SPOTLIGHT, scratch_store
+from wattledger.operators.joins import lookup
+from wattledger.plans.common import AS_OF, SPOTLIGHT, readings_from_files, scratch_store
 from wattledger.sources.inputs import read_archive, read_input, read_inputs
+from wattledger.sources.low_state import names_in_files, write_low_state
 from wattledger.sources.scratch import scratch_folder
+from wattledger.sources.store import Store
 from wattledger.streaming.batches import replay
 from wattledger.streaming.ingest import arrivals_stream
 
+_HOUR = timedelta(hours=1)
 _LOADED_COLUMNS = ("unit_id", "ts", "name", "value", "file_name")
 _CYCLE_COLUMNS = (
     "units_added",
@@ -31,6 +38,19 @@ _CYCLE_COLUMNS = (
 )
 
 
+def _published_by(feed: DataFrame, moment: datetime) -> DataFrame:
+    """The feed as a run at some earlier moment saw it."""
+    return feed.where(F.col("published_at") <= instant(moment))
+
+
+def _folder_cycle(spark: SparkSession, data_dir: str, spotlight: str, catch_up: bool) -> FolderCycle:
+    """A cycle on copies of the tables, whose archive starts out as the raw extracts."""
+    store = scratch_store(spark, data_dir, "units", "production")
+    feed, archive = read_input(spark, data_dir, "feed"), read_archive(spark, data_dir, "raw_extracts")
+    folder = scratch_folder(spark, "downloads")
+    return FolderCycle(store, feed, folder, Audience(spotlight), archive, catch_up)
+
+
 def store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import the register and the history into a store, and describe each date read back."""
     return describe_store(scratch_store(spark, data_dir, "units", "production"))
@@ -105,14 +125,44 @@ def folder_cycle_job(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, spotlight: str = SPOTLIGHT
 ) -> DataFrame:
     """Two hourly runs through CSV files, the second resuming from the download of the first."""
+    cycle = _folder_cycle(spark, data_dir, spotlight, catch_up=False)
+    runs = cycle.run(as_of - _HOUR).unionByName(cycle.run(as_of))
+    return runs.select("run_ts", "start_ts", "rows_fetched", *_CYCLE_COLUMNS)
+
+
+def history_cycle_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, spotlight: str = SPOTLIGHT
+) -> DataFrame:
+    """Runs in history mode through CSV files, one window each, until the archive has no open hole."""
+    cycle = _folder_cycle(spark, data_dir, spotlight, catch_up=False)
+    runs = reduce(DataFrame.union, cycle.fill_holes(as_of))
+    return runs.select("run_no", *runs.drop("run_no", "run_ts", "message").columns)
+
+
+def catch_up_cycle_job(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, spotlight: str = SPOTLIGHT
+) -> DataFrame:
+    """What an hourly run loads when the archive and the last run's download were never loaded."""
+    cycle = _folder_cycle(spark, data_dir, spotlight, catch_up=True)
+    store, stopped_at = Store(spark, cycle.store.root), as_of - _HOUR
+    feed_then = _published_by(cycle.feed, stopped_at)
+    download_to_folder(store, feed_then, cycle.folder, stopped_at, cycle.earlier)
+    stranded = store.downloaded_files.read().selectExpr("file_name", "'stopped_run' AS source")
+    cycle.run(as_of)
+    latest = store.downloaded_files.read_tagged(store.finished_run.last_write().tag)
+    sources = stranded.union(latest.selectExpr("file_name", "'own_run'"))
+    readings = lookup(readings_from_files(store), sources, "file_name", "left")
+    return readings.fillna("archive", "source").select("name", "ts", "unit_id", "value", "source")
+
+
+def change_report_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Three hourly runs that publish only the units that fell low or recovered, and their outbox."""
     store = scratch_store(spark, data_dir, "units", "production")
-    archive, feed = read_inputs(spark, data_dir, "raw_extracts", "feed")
-    folder = scratch_folder(spark, "downloads")
-    first, second = (
-        run_folder_cycle(store, feed, folder, Audience(spotlight), run_ts, archive)
-        for run_ts in (as_of - timedelta(hours=1), as_of)
-    )
-    return first.unionByName(second).select("run_ts", "start_ts", "rows_fetched", *_CYCLE_COLUMNS)
+    feed, saved = read_inputs(spark, data_dir, "feed", "low_state_files")
+    write_low_state(names_in_files(saved), store.low_state)
+    for run_ts in (as_of - 2 * _HOUR, as_of - _HOUR, as_of):
+        run_cycle(store, _published_by(feed, run_ts), Audience(SPOTLIGHT, changes_only=True), run_ts)
+    return store.change_outbox.read().drop("channel")
 
 
 def compact_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,8 +174,19 @@ def compact_store_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compact a store that an earlier run has loaded, and list the folders that can then go."""
+    earlier_run = scratch_store(spark, data_dir, "production")
+    storing.append_arrivals(earlier_run, read_input(spark, data_dir, "arrivals"))
+    store = Store(spark, earlier_run.root)
+    compact_closed_dates(store)
+    within_table = F.regexp_extract("folder", "/(write=[^/]*(?:/[^/]*)?)$", 1)
+    return plan_retention(store).withColumn("folder", within_table)
+
+
 def load_through_files(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Fetch what is new into raw CSV files, clean and load these, and list the readings added."""
     store = scratch_store(spark, data_dir, "units", "production")
     feed, folder = read_input(spark, data_dir, "feed"), scratch_folder(spark, "downloads")
-    return catch_up_through_files(store, feed, folder, as_of).readings.select("name", "ts", "value")
+    catch_up_through_files(store, feed, folder, as_of)
+    return readings_from_files(store).select("name", "ts", "value")

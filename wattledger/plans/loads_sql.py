@@ -1,6 +1,15 @@
 """DuckDB statements of the named queries that change the register and the readings."""
 
-from wattledger.plans.common_sql import EXTRACTS, NOW, TABLES, chosen_from, loaded_from, report_on
+from wattledger.plans.common_sql import (
+    EXTRACTS,
+    ISO_FORMAT,
+    NOW,
+    TABLES,
+    chosen_from,
+    loaded_from,
+    report_on,
+)
+from wattledger.plans.fleet_sql import SAVED_LOW_UNITS
 
 _PLACEHOLDERS = """'Unknown' AS location, 'Unknown' AS production_type,
     DATE '2023-01-01' AS installation_date, '{}' AS characteristics, NULL::DOUBLE AS nominal"""
@@ -97,3 +106,76 @@ FROM figures"""
 READINGS_THROUGH_FILES = f"""{_CATCHING_UP}
 SELECT unit_name AS name, ts, value
 FROM ({chosen_from("fetched")})"""
+
+
+def _published_since(start: str, hours_ago: int) -> str:
+    """The feed rows that a run some hours before now fetches, from the time that a query gives."""
+    run_ts = f"{NOW} - INTERVAL {hours_ago} HOUR"
+    return f"""
+    SELECT published.*, start_ts < {run_ts} AS has_window
+    FROM published, (
+        SELECT coalesce(({start}) + INTERVAL 1 MINUTE, {run_ts} - INTERVAL 2 HOUR) AS start_ts)
+    WHERE country = 'FR' AND ts BETWEEN start_ts AND {run_ts} AND published_at <= {run_ts}"""
+
+
+# Without the unit ids, since those of new units follow from the order in which files were written.
+CAUGHT_UP_READINGS = f"""WITH {TABLES}, {EXTRACTS},
+archive_end AS (
+    SELECT max(ts) FROM timed_lines
+    SEMI JOIN (
+        FROM files WHERE layout = 'raw' AND has_suffix
+        ORDER BY modified_at DESC, file_name DESC LIMIT 1) USING (layout, file_name)),
+stopped_run AS (FROM ({_published_since("FROM archive_end", 1)}) WHERE has_window),
+own_run AS (
+    FROM ({_published_since("SELECT coalesce(max(ts), (FROM archive_end)) FROM stopped_run", 0)})
+    WHERE has_window),
+downloaded AS (
+    FROM (
+        SELECT *, 'stopped_run' AS source FROM stopped_run
+        UNION ALL
+        SELECT *, 'own_run' FROM own_run)
+    WHERE production_type ILIKE '%nuclear%'),
+candidates AS (
+    SELECT unit_name AS name, ts, value, 'archive' AS source, modified_at, file_name, line_no
+    FROM cells WHERE layout = 'raw' AND value IS NOT NULL
+    UNION ALL BY NAME
+    SELECT unit_name AS name, ts, value, source FROM ({chosen_from("downloaded")}))
+SELECT name, ts, value, source
+FROM candidates ANTI JOIN (FROM stored JOIN register USING (unit_id)) USING (name, ts)
+QUALIFY row_number() OVER (
+    PARTITION BY name, ts ORDER BY modified_at NULLS LAST, file_name, line_no) = 1"""
+
+
+def _change_run(hours_ago: int) -> str:
+    """The readings, low set and changes after a run, from those of the run an hour before it."""
+    own, before = hours_ago, hours_ago + 1
+    return f"""
+    fetched_{own} AS (
+        FROM ({_published_since(f"SELECT max(ts) FROM readings_{before}", own)})
+        WHERE production_type ILIKE '%nuclear%'),
+    readings_{own} AS (
+        FROM readings_{before}
+        UNION ALL
+        SELECT unit_name, ts, value FROM ({chosen_from(f"fetched_{own}")})),
+    latest_{own} AS (
+        SELECT name, max(ts) AS last_ts, last(value ORDER BY ts) AS value
+        FROM readings_{own} GROUP BY name),
+    low_{own} AS (
+        SELECT name FROM latest_{own} JOIN register USING (name)
+        WHERE nominal > 0 AND value < 0.2::DOUBLE * nominal),
+    changes_{own} AS (
+        SELECT {NOW} - INTERVAL {own} HOUR AS run_ts, name, change, last_ts, value
+        FROM (
+            SELECT name, 'entered' AS change FROM (FROM low_{own} EXCEPT FROM low_{before})
+            UNION ALL
+            SELECT name, 'recovered' FROM (FROM low_{before} EXCEPT FROM low_{own}))
+        LEFT JOIN latest_{own} USING (name))"""
+
+
+PUBLISHED_CHANGES = f"""WITH {TABLES},
+readings_3 AS (SELECT name, ts, value FROM stored LEFT JOIN register USING (unit_id)),
+low_3 AS ({SAVED_LOW_UNITS}),
+{_change_run(2)}, {_change_run(1)}, {_change_run(0)}
+SELECT *, name || ': ' || change || ' (' || coalesce(value::VARCHAR, 'N/A') || ' MW, read at '
+    || coalesce(strftime(last_ts, {ISO_FORMAT}), 'N/A') || ' UTC)' AS message
+FROM (FROM changes_2 UNION ALL FROM changes_1 UNION ALL FROM changes_0)"""

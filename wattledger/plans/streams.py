@@ -5,16 +5,19 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wattledger.functions.times import instant, utc_date
+from wattledger.jobs.fetch import fetch_since_stored
+from wattledger.jobs.files import write_raw_csv
 from wattledger.jobs.report import Audience, publish_report
-from wattledger.operators.joins import lookup
-from wattledger.plans.common import AS_OF, SPOTLIGHT, scratch_store
+from wattledger.plans.common import AS_OF, SPOTLIGHT, readings_from_files, scratch_store
+from wattledger.rules import Rules
 from wattledger.sources.inputs import read_archive, read_input
+from wattledger.sources.scratch import scratch_folder
 from wattledger.sources.store import Store
 from wattledger.streaming import ingest, monitors
-from wattledger.streaming.batches import replay
+from wattledger.streaming.batches import Progress, replay
 
 
 def _after_arrivals(
@@ -31,9 +34,19 @@ def ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, data_dir, "units", "production")
     archive = read_archive(spark, data_dir, "raw_extracts")
     replay(archive, "modified_at", partial(ingest.ingest_stream, store))
-    inserted = store.production.read().where(F.col("file_name").isNotNull())
-    named = lookup(inserted, store.units.read().select("unit_id", "name"), "unit_id")
-    return named.select("name", "ts", "unit_id", "value", "file_name")
+    return readings_from_files(store)
+
+
+def ingest_folder_stream(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Watch dated folders while a download lands in them, today first, and list what was added."""
+    store = scratch_store(spark, data_dir, "units", "production")
+    download = fetch_since_stored(store, read_input(spark, data_dir, "feed"), as_of)
+    folder, progress = scratch_folder(spark, "landing"), Progress(scratch_folder(spark, "progress"))
+    is_of_today = utc_date("ts") == utc_date(instant(as_of))
+    for has_landed in (is_of_today, ~is_of_today):
+        write_raw_csv(download.where(has_landed), folder, Rules(dated_folders=True))
+        ingest.ingest_folder(store, folder, progress).awaitTermination()
+    return readings_from_files(store).select("name", "ts", "value")
 
 
 def report_stream(

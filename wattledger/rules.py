@@ -28,6 +28,7 @@ class Rules:
         freshness: A unit is silent once it lags the fleet's latest time by more than this.
         fresh_all_day: Read that limit leniently: any reading on its local date counts as fresh.
         placeholder_date: The installation date of a unit that a load registers.
+        dated_folders: Save downloads in a subfolder per UTC date, which tasks can list apart.
     """
 
     country: str = "FR"
@@ -41,6 +42,7 @@ class Rules:
     freshness: timedelta = timedelta(minutes=2)
     fresh_all_day: bool = False
     placeholder_date: date = date(2023, 1, 1)
+    dated_folders: bool = False
 
 
 DEFAULT_RULES = Rules()

@@ -1,12 +1,12 @@
-"""The part of reading and writing named files that runs inside Spark tasks.
+"""The part of listing, reading and writing named files that runs inside Spark tasks.
 
 This module is sent to the executors by value, so it imports nothing else from the package.
 """
 
 import re
 import uuid
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterator, Sequence
+from itertools import batched, groupby
 from operator import itemgetter
 
 import pyarrow as pa
@@ -15,7 +15,11 @@ from pyarrow import fs
 from pyspark import TaskContext
 
 PIECES = "file_name string, part string, start bigint, size bigint"
+# A subfolder that is named after a date or a part of one: 2024-11-05/, 2024/, 11/ or day=05/.
+DATED_FOLDER = "(?:[a-z_]+=)?[0-9][0-9-]*/"
 
+_ENTRIES_PER_BATCH = 10_000
+_FILE_NAME = re.compile(f"((?:{DATED_FOLDER})*)[^/]+")
 _URI = re.compile(r"(?P<scheme>\w+):(?://(?P<authority>[^/]*))?(?P<path>/.*)?")
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
@@ -28,6 +32,60 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return file_system, root.rstrip("/") + parts["path"]
 
 
+def _listing(names: Sequence[str], entries: Sequence[fs.FileInfo]) -> pa.RecordBatch:
+    micros = [entry.mtime_ns and entry.mtime_ns // 1000 for entry in entries]
+    return pa.record_batch(
+        {
+            "file_name": pa.array(names, pa.string()),
+            "modified_at": pa.array(micros, pa.timestamp("us", "UTC")),
+            "size": pa.array([entry.size for entry in entries], pa.int64()),
+        }
+    )
+
+
+def list_subfolder(uri: str, subfolder: str, suffix: str) -> Iterator[pa.RecordBatch]:
+    """The files with a suffix and the dated folders that lie directly in a subfolder.
+
+    Names start from ``uri``, and those of folders end in a slash. The folder itself is "".
+    """
+    file_system, folder = open_folder(uri)
+
+    def wanted(entries: list[fs.FileInfo]) -> Iterator[tuple[str, fs.FileInfo]]:
+        for entry in entries:
+            if entry.is_file and entry.base_name.endswith(suffix):
+                yield subfolder + entry.base_name, entry
+            elif not entry.is_file and re.fullmatch(DATED_FOLDER, f"{entry.base_name}/"):
+                yield f"{subfolder}{entry.base_name}/", entry
+
+    selector = fs.FileSelector(f"{folder}/{subfolder}".rstrip("/"), allow_not_found=True)
+    for some in batched(wanted(file_system.get_file_info(selector)), _ENTRIES_PER_BATCH):
+        yield _listing(*zip(*some))
+
+
+def list_subfolders(
+    uri: str, suffix: str, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """:func:`list_subfolder` for each ``file_name`` of some batches."""
+    for batch in batches:
+        for subfolder in batch["file_name"].to_pylist():
+            yield from list_subfolder(uri, subfolder, suffix)
+
+
+def measure_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the number of Parquet ``files`` at any depth of each ``folder``, and their ``bytes``."""
+
+    def sizes(uri: str) -> list[int]:
+        file_system, folder = open_folder(uri)
+        everything = fs.FileSelector(folder, allow_not_found=True, recursive=True)
+        entries = file_system.get_file_info(everything)
+        return [entry.size for entry in entries if entry.is_file and entry.extension == "parquet"]
+
+    for batch in batches:
+        totals = [(len(own), sum(own)) for own in map(sizes, batch["folder"].to_pylist())]
+        files, size = (pa.array(column, pa.int64()) for column in zip(*totals))
+        yield batch.append_column("files", files).append_column("bytes", size)
+
+
 def _read_text(file_system: fs.FileSystem, path: str) -> str | None:
     """A file's text, or None if it is gone or locked. Other errors make Spark retry the task."""
     try:
@@ -56,27 +114,27 @@ def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]
 
 
 def _write_pieces(uri: str, pieces: Iterator[tuple[str, pa.Buffer]]) -> Iterator[pa.RecordBatch]:
-    """Stream pieces of text, in order of file, into their files; yield how many were written.
+    """Stream pieces of text, in order of file, into their files, and yield their listing.
 
     A file gets its name only when it is complete, so a lost or repeated task does no harm.
     """
     file_system, folder = open_folder(uri)
-    written = 0
     for name, own in groupby(pieces, key=itemgetter(0)):
-        if "/" in name:
-            raise ValueError(f"{name!r} is not a plain file name")
-        unfinished = f"{folder}/.{uuid.uuid4().hex}.part"
+        if not (parts := _FILE_NAME.fullmatch(name)):
+            raise ValueError(f"{name!r} is not a plain file name, nor one in dated subfolders")
+        if subfolder := parts[1]:
+            file_system.create_dir(f"{folder}/{subfolder}".rstrip("/"))
+        unfinished = f"{folder}/{subfolder}.{uuid.uuid4().hex}.part"
         with file_system.open_output_stream(unfinished) as stream:
             for _, text in own:
                 stream.write(text)
                 stream.write(b"\n")
         file_system.move(unfinished, f"{folder}/{name}")
-        written += 1
-    yield pa.record_batch({"files": [written]})
+        yield _listing([name], file_system.get_file_info([f"{folder}/{name}"]))
 
 
 def write_lines(uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream sorted ``(file_name, line)`` batches into files; yield how many were written."""
+    """Stream sorted ``(file_name, line)`` batches into files, and yield their listing."""
     return _write_pieces(uri, _pieces(batches))
 
 

@@ -2,82 +2,91 @@
 
 Spark's file sources skip empty files and names that start with ``_`` or ``.`` without a word, and
 its writers choose file names themselves. Downloads do have such names, and their consumers look
-for exact ones, so these files are opened directly, in Spark tasks.
+for exact ones, so these files are listed and opened directly, in Spark tasks.
+
+A folder may be flat or have dated subfolders to any depth, such as ``2024-11-05`` or ``2024/11``.
+A ``file_name`` is the path from the folder. Subfolders with other names are left alone.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
-import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.sources import file_tasks
 from wattledger.sources.paths import make_folder, qualify
-from wattledger.sources.scratch import scratch_folder, temporary_scratch
+from wattledger.sources.schemas import LISTING
+from wattledger.sources.scratch import materialize, scratch_folder, temporary_scratch
 
 cloudpickle.register_pickle_by_value(file_tasks)
 
 _BYTES_PER_TASK = 32 * 1024 * 1024
 _COST_OF_OPENING = 64 * 1024
+_LISTERS_PER_CORE = 4
 
 
-def _list_files(spark: SparkSession, uri: str, suffix: str, skip: DataFrame | None) -> pa.Table:
-    """The names and times of a folder's files, and as ``work`` what it takes to read each."""
-    file_system, path = file_tasks.open_folder(uri)
-    entries = file_system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-    files = [entry for entry in entries if entry.is_file and entry.base_name.endswith(suffix)]
-    listing = pa.table(
-        {
-            "file_name": pa.array([file.base_name for file in files], pa.string()),
-            "modified_at": pa.array([file.mtime for file in files], pa.timestamp("us", "UTC")),
-            "work": pa.array([file.size + _COST_OF_OPENING for file in files], pa.int64()),
-        }
-    )
-    if skip is None:
-        return listing
-    return spark.createDataFrame(listing).join(skip, skip.columns, "left_anti").toArrow()
-
-
-def _open_files(spark: SparkSession, uri: str, listing: pa.Table) -> DataFrame:
-    @F.arrow_udf("string")
-    def read_content(names: pa.Array) -> pa.Array:
-        return file_tasks.read_texts(uri, names)
+def _walk(spark: SparkSession, folder: str, suffix: str) -> DataFrame:
+    """The files and dated subfolders of a folder. Each level's folders are dealt to tasks anew."""
+    list_level = partial(file_tasks.list_subfolders, qualify(spark, folder), suffix)
+    most_tasks = _LISTERS_PER_CORE * spark.sparkContext.defaultParallelism
+    folders, levels = spark.range(1, numPartitions=1).select(F.lit("").alias("file_name")), []
+    while True:
+        levels.append(materialize(folders.mapInArrow(list_level, LISTING)))
+        folders = levels[-1].where(F.col("file_name").endswith("/"))
+        if not (count := folders.count()):
+            return reduce(DataFrame.union, levels)
+        folders = folders.repartition(min(count, most_tasks), "file_name")
+
+
+def list_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """The ``file_name``, ``modified_at`` and ``size`` of the files with a suffix, as they are now.
+
+    The listing goes from the tasks to the shared storage. An absent folder has no rows.
+    """
+    return _walk(spark, folder, suffix).where(~F.col("file_name").endswith("/"))
+
+
+def dated_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of a folder's dated subfolders at all depths, each ending in a slash."""
+    return [row.file_name for row in _walk(spark, folder, suffix="/").collect()]
 
-    by_size = int(listing["work"].to_numpy().sum()) // _BYTES_PER_TASK
-    tasks = min(len(listing), max(spark.sparkContext.defaultParallelism, by_size))
-    wanted = spark.createDataFrame(listing).select("file_name", "modified_at")
-    spread = wanted.repartition(max(tasks, 1), "file_name")
-    return spread.withColumn("content", read_content("file_name"))
 
+def measure_folders(folders: DataFrame) -> DataFrame:
+    """Add the number of Parquet ``files`` under each row's ``folder``, and their ``bytes``."""
+    spread = folders.repartition(folders.sparkSession.sparkContext.defaultParallelism)
+    schema = f"{folders.schema.toDDL()}, files bigint, bytes bigint"
+    return spread.mapInArrow(file_tasks.measure_folders, schema)
 
-def read_folder(
-    spark: SparkSession, folder: str, suffix: str = "", skip: DataFrame | None = None
-) -> DataFrame:
-    """Every file with a suffix in a folder, as ``file_name``, ``modified_at`` and ``content``.
 
-    An absent folder has no rows. The content is null if a file cannot be opened, and empty if it is
-    not UTF-8. A file is opened only if its content is used after all filters on the other two
-    columns. Files that match a row of ``skip`` on its columns are left out.
+def reading_work() -> Column:
+    """What it takes to read a listed file, in bytes."""
+    return F.col("size") + _COST_OF_OPENING
+
+
+def open_files(folder: str, listing: DataFrame) -> DataFrame:
+    """Replace the ``size`` of listed files by their ``content``, read by as many tasks as it needs.
+
+    The content is null if a file cannot be opened, and empty if it is not UTF-8. A file is opened
+    only if its content is used after all filters on the other columns.
     """
+    spark = listing.sparkSession
     uri = qualify(spark, folder)
-    return _open_files(spark, uri, _list_files(spark, uri, suffix, skip))
 
+    @F.arrow_udf("string")
+    def read_content(names: pa.Array) -> pa.Array:
+        return file_tasks.read_texts(uri, names)
+
+    files, work = listing.agg(F.count("*"), F.sum(reading_work())).first()
+    tasks = max(spark.sparkContext.defaultParallelism, (work or 0) // _BYTES_PER_TASK)
+    spread = listing.drop("size").repartition(max(min(files, tasks), 1), "file_name")
+    return spread.withColumn("content", read_content("file_name"))
 
-def read_folder_in_batches(
-    spark: SparkSession, folder: str, suffix: str, skip: DataFrame | None, batch_bytes: int
-) -> Iterator[DataFrame]:
-    """All the rows of :func:`read_folder`, oldest files first, about ``batch_bytes`` at a time."""
-    uri = qualify(spark, folder)
-    order = [("modified_at", "ascending"), ("file_name", "ascending")]
-    listing = _list_files(spark, uri, suffix, skip).sort_by(order)
-    work = listing["work"].to_numpy()
-    batch_of_file = (np.cumsum(work) - work) // batch_bytes
-    for batch in np.unique(batch_of_file):
-        yield _open_files(spark, uri, listing.filter(batch_of_file == batch))
+
+def read_folder(spark: SparkSession, folder: str, suffix: str = "") -> DataFrame:
+    """Every file with a suffix in a folder, as ``file_name``, ``modified_at`` and ``content``."""
+    return open_files(folder, list_folder(spark, folder, suffix))
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,22 +98,16 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.select("_metadata.file_name", F.col("value").alias("line"))
 
 
-def write_files(lines: DataFrame, folder: str) -> int:
-    """Write ``(file_name, line_no, line)`` rows as UTF-8 files and return how many there are.
+def write_files(lines: DataFrame, folder: str) -> DataFrame:
+    """Write ``(file_name, line_no, line)`` rows as UTF-8 files, and return the listing of these.
 
     Lines are streamed to disk in order, so no file has to fit in memory. Writing a name again
     replaces that file's text in one step; other files in the folder are left alone.
     """
     make_folder(lines.sparkSession, folder)
     write = partial(file_tasks.write_lines, qualify(lines.sparkSession, folder))
-    return (
-        lines.repartition("file_name")
-        .sortWithinPartitions("file_name", "line_no")
-        .select("file_name", "line")
-        .mapInArrow(write, "files bigint")
-        .agg(F.coalesce(F.sum("files"), F.lit(0)))
-        .first()[0]
-    )
+    in_order = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    return materialize(in_order.select("file_name", "line").mapInArrow(write, LISTING))
 
 
 def write_large_files(lines: DataFrame, folder: str) -> None:
@@ -124,4 +127,4 @@ def write_large_files(lines: DataFrame, folder: str) -> None:
         by_file = pieces.repartition(spark.sparkContext.defaultParallelism, "file_name")
         in_order = by_file.sortWithinPartitions("file_name", "part", "start")
         join = partial(file_tasks.join_parts, parts, qualify(spark, folder))
-        in_order.mapInArrow(join, "files bigint").count()
+        in_order.mapInArrow(join, LISTING).count()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.json_text import parse_complete
 from wattledger.sources.files import read_folder
-from wattledger.sources.table import MARK_SUCCESS, REPLACE, finished_writes, next_write_path
+from wattledger.sources.writes import MARK_SUCCESS, REPLACE, WriteFolder
 
 _NAMES_PER_FILE = 10_000
 
@@ -20,12 +20,12 @@ def names_in_files(files: DataFrame) -> DataFrame:
 
 def low_state_version(spark: SparkSession, folder: str) -> int:
     """The number under which the state in a folder was last saved, 0 if never."""
-    return next((write.number for write in finished_writes(spark, folder)), 0)
+    return next((write.number for write in WriteFolder(spark, folder).finished()), 0)
 
 
 def read_low_state(spark: SparkSession, folder: str) -> DataFrame:
     """The names last saved or, before the first save, those in any files put into the folder."""
-    if saved := next(finished_writes(spark, folder), None):
+    if saved := next(WriteFolder(spark, folder).finished(), None):
         return names_in_files(spark.read.text(saved.path).toDF("content"))
     return names_in_files(read_folder(spark, folder))
 
@@ -36,4 +36,4 @@ def write_low_state(names: DataFrame, folder: str) -> None:
     content = F.to_json(F.sort_array(F.collect_list("name"))).alias("content")
     arrays = names.groupBy(F.pmod(F.xxhash64("name"), F.lit(parts))).agg(content)
     writer = arrays.select("content").write.options(**MARK_SUCCESS, maxRecordsPerFile=1)
-    writer.text(next_write_path(names.sparkSession, folder, REPLACE))
+    writer.text(WriteFolder(names.sparkSession, folder).begin(REPLACE).path)

@@ -25,8 +25,23 @@ EXTRACT = (
     "label string, unit_name string, production_type string, metric string, "
     "ts timestamp, value double, published_at timestamp"
 )
-DOWNLOAD_WINDOWS = "fetch_mode string, start_ts timestamp, end_ts timestamp"
-DOWNLOADS = f"{DOWNLOAD_WINDOWS}, label string, rows_fetched bigint, files bigint"
+LISTING = "file_name string, modified_at timestamp, size bigint"
+ARCHIVE_CATALOG = (
+    "file_name string, stretch_no int, modified_at timestamp, status string, first_ts timestamp, "
+    "last_ts timestamp, instants bigint, refresh_no int, size bigint, read_by string"
+)
+GAPS = "gap_start timestamp, gap_end timestamp"
+DOWNLOAD_WINDOW = (
+    f"fetch_mode string, start_ts timestamp, end_ts timestamp, {GAPS}, run_ts timestamp, "
+    "published_by timestamp"
+)
+DOWNLOAD = f"{DOWNLOAD_WINDOW}, label string, rows_fetched bigint, files bigint"
+FOLDER_RUN = (
+    "run_ts timestamp, start_ts timestamp, end_ts timestamp, rows_fetched bigint, "
+    "units_added bigint, readings_added bigint, added_value_sum double, report_ts timestamp, "
+    "total_production double, load_factor double, low_count bigint, missing_count bigint, "
+    "message string"
+)
 REQUESTED = f"request_id bigint, {EXTRACT}"
 UNIT_STATUS = (
     "unit_id bigint, readings bigint, added bigint, first_ts timestamp, last_ts timestamp, "
@@ -52,6 +67,11 @@ COVERAGE_SKETCHES = "country string, ts_date date, row_count bigint, units binar
 IMPLAUSIBLE_READINGS = f"{PRODUCTION}, reason string"
 LOW_CHANGES = "name string, change string"
 OUTBOX = "report_ts timestamp, channel string, message string"
+CHANGE_OUTBOX = (
+    f"run_ts timestamp, {LOW_CHANGES}, last_ts timestamp, value double, message string, "
+    "channel string"
+)
+RETENTION_PLAN = "table_name string, folder string, reason string, files bigint, bytes bigint"
 
 LOW_ALERTS = "unit_id bigint, ts timestamp, name string, change string, value double, seq bigint"
 LOW_ALERT_STATE = "unit_id bigint, ts timestamp, is_low boolean"

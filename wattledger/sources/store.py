@@ -1,5 +1,8 @@
 """The durable store: every table that the jobs keep, under one root folder."""
 
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+
 from pyspark.sql import SparkSession
 
 from wattledger.rules import DEFAULT_RULES, Rules
@@ -17,8 +20,8 @@ class Store:
         wall_clock_readings: Readings keyed by clock text instead of by instant.
         extracts: Downloads from the feed, partitioned by label.
         requested_extracts: Downloads made on request, partitioned by request and label.
-        download_windows: The window of each download into a folder, recorded before its files.
-        downloads: Those of them whose files are all written, and what they found.
+        archive_catalog: The stretches of time that each raw extract of the archive holds.
+        unfillable_gaps: The holes in the archive for which a download found nothing.
         backfill_attempts: Every window that a backfill has tried, and what it found.
         file_statuses: Why each file was taken or refused, and which job has dealt with it.
         rejected_cells: Cells of extracts that are not numbers.
@@ -27,15 +30,23 @@ class Store:
         implausible_readings: The findings of the latest audit of the readings.
         coverage_sketches: Daily sketches of the distinct units and readings in the feed.
         outbox: Reports waiting for a messenger to deliver them.
+        change_outbox: The same for single units that fell low or recovered.
         low_changes: Units that entered or left the low set.
         low_state: The folder of JSON files that hold the low set as last reported.
+        retention_plan: The folders that could be deleted when retention was last planned.
+
+    A run through a folder of CSV files notes how far it has come, each time in place of the last:
+        planned_download: Its window, recorded before any file is written.
+        downloaded_files: The files that it wrote.
+        saved_download: The window again, with what it found, once all of that is on record.
+        finished_run: Its outcome, once its report is published.
 
     The streaming jobs keep the rest:
         low_alerts: Each fall under the low limit and each recovery.
         low_alert_state: Each unit's latest time in the stream, and whether it was low then.
         silent_units: The units that have stopped reporting.
         hourly_output: The fleet's output by hour, over the readings in ``hourly_output_counted``.
-        stretches: Each unit's unbroken stretches of the readings in ``stretches_counted``.
+        stretches: Each unit's unbroken stretches of ``stretches_counted``, by the date they end on.
         feed_lateness: The feed's volume and delay by country and hour.
     """
 
@@ -54,10 +65,15 @@ class Store:
 
         self.extracts = table("extracts", schemas.EXTRACT, "label")
         self.requested_extracts = table("requested", schemas.REQUESTED, "request_id", "label")
-        self.download_windows = table("download_windows", schemas.DOWNLOAD_WINDOWS)
-        self.downloads = table("downloads", schemas.DOWNLOADS)
+        self.archive_catalog = table("archive_catalog", schemas.ARCHIVE_CATALOG)
+        self.unfillable_gaps = table("unfillable_gaps", schemas.GAPS)
         self.backfill_attempts = table("backfill_attempts", schemas.BACKFILL_ATTEMPTS)
 
+        self.planned_download = table("planned_download", schemas.DOWNLOAD_WINDOW)
+        self.downloaded_files = table("downloaded_files", schemas.LISTING)
+        self.saved_download = table("saved_download", schemas.DOWNLOAD)
+        self.finished_run = table("finished_run", schemas.FOLDER_RUN)
+
         self.file_statuses = table("file_statuses", schemas.FILE_STATUSES)
         self.rejected_cells = table("rejected_cells", schemas.REJECTED_CELLS, "ts_date")
         self.rejected_feed = table("rejected_feed", schemas.REJECTED_FEED, "ts_date")
@@ -66,18 +82,28 @@ class Store:
         self.coverage_sketches = table("coverage_sketches", schemas.COVERAGE_SKETCHES)
 
         self.outbox = table("outbox", schemas.OUTBOX, "ts_date")
+        self.change_outbox = table("change_outbox", schemas.CHANGE_OUTBOX, "ts_date")
         self.low_changes = table("low_changes", schemas.LOW_CHANGES)
         self.low_state = f"{self.root}/low_state"
+        self.retention_plan = table("retention_plan", schemas.RETENTION_PLAN)
 
         self.low_alerts = table("low_alerts", schemas.LOW_ALERTS)
         self.low_alert_state = table("low_alert_state", schemas.LOW_ALERT_STATE)
         self.silent_units = table("silent_units", schemas.SILENT_UNITS)
         self.hourly_output = table("hourly_output", schemas.HOURLY_OUTPUT)
         self.hourly_output_counted = table("hourly_counted", schemas.COUNTED_READINGS, "ts_date")
-        self.stretches = table("stretches", schemas.STRETCHES)
+        self.stretches = table("stretches", schemas.STRETCHES, "ts_date")
         self.stretches_counted = table("stretches_counted", schemas.COUNTED_READINGS, "ts_date")
         self.feed_lateness = table("feed_lateness", schemas.FEED_LATENESS)
 
     def tables(self) -> list[Table]:
         """All tables, written or not."""
         return [table for table in vars(self).values() if isinstance(table, Table)]
+
+    @contextmanager
+    def listed_once(self) -> Iterator[None]:
+        """Mark a block as one run, in which a table is listed when first used and not again."""
+        with ExitStack() as stack:
+            for table in self.tables():
+                stack.enter_context(table.folder.listed_once())
+            yield

@@ -1,88 +1,36 @@
 """Parquet tables whose writes happen whole or not at all.
 
 Spark's own append can stop halfway through its commit, and its overwrite deletes the old rows
-before the new ones exist. So every write goes to a new numbered subfolder, and counts once Spark
-has left its ``_SUCCESS`` marker there. No write deletes anything, so a DataFrame that has been read
-is not affected by later ones. A table has one writer at a time.
-
-A subfolder's name also gives the span of dates that it holds, if its writer knew them. A job on a
-few dates therefore lists the names once, and looks into no folder of another period.
+before the new ones exist. So every write goes to a new subfolder, by the convention of
+:mod:`wattledger.sources.writes`. No write deletes anything, so a DataFrame that has been read is
+not affected by later ones. A table has one writer at a time.
 """
 
 import logging
-import re
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 from datetime import date
 from functools import reduce
 from itertools import chain
 from operator import and_
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattledger.sources.paths import exists, paths_in, qualify, remove_own_folder
-
-APPEND = "append"
-REPLACE = "replace"
-COMPACT = "compact"
-SUCCESS_MARKER = "_SUCCESS"
-MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-
-Dates = Sequence[date] | None
-
-_LOG = logging.getLogger(__name__)
-_TAG = r"[\w.-]*"
-_WRITE_FOLDER = re.compile(
-    rf".*/write=(\d+)-({APPEND}|{REPLACE}|{COMPACT})(?:\.([\d-]{{10}})\.([\d-]{{10}}))?-?({_TAG})"
+from wattledger.sources.paths import make_folder, remove_own_folder
+from wattledger.sources.writes import (
+    APPEND,
+    COMPACT,
+    MARK_SUCCESS,
+    REPLACE,
+    Dates,
+    Write,
+    WriteFolder,
 )
 
-
-class Write(NamedTuple):
-    """One write to a table. Its ``tag``, unless empty, names the run or batch it came from."""
-
-    number: int
-    kind: str
-    first_date: str | None
-    last_date: str | None
-    tag: str
-    path: str
-
-    def may_hold(self, dates: Dates) -> bool:
-        if dates is None or self.first_date is None:
-            return True
-        return any(self.first_date <= str(day) <= self.last_date for day in dates)
-
-
-def _started_writes(spark: SparkSession, path: str) -> list[Write]:
-    """All writes under a path, finished or not, newest first."""
-    matches = filter(None, map(_WRITE_FOLDER.fullmatch, paths_in(spark, path)))
-    writes = (Write(int(match[1]), *match.groups()[1:], match[0]) for match in matches)
-    return sorted(writes, reverse=True)
-
-
-def finished_writes(
-    spark: SparkSession, path: str, wanted: Callable[[Write], bool] | None = None
-) -> Iterator[Write]:
-    """The completed writes under a path, newest first. Only those taken are looked into."""
-    started = filter(wanted, _started_writes(spark, path))
-    return (write for write in started if exists(spark, f"{write.path}/{SUCCESS_MARKER}"))
-
-
-def next_write_path(
-    spark: SparkSession, path: str, kind: str, tag: str | None = None, dates: Dates = None
-) -> str:
-    """A folder for a new write, numbered after all earlier ones, finished or not."""
-    if not re.fullmatch(_TAG, tag or ""):
-        raise ValueError(f"A tag holds only letters, digits, '_', '.' and '-', not {tag!r}")
-    number = 1 + max((write.number for write in _started_writes(spark, path)), default=0)
-    span = f".{min(dates)}.{max(dates)}" if dates else ""
-    return f"{path}/write={number:08d}-{kind}{span}" + (f"-{tag}" if tag else "")
+_LOG = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
 class Table:
     """A folder of Parquet with a declared schema.
 
@@ -94,19 +42,29 @@ class Table:
     that a write has no others.
     """
 
-    spark: SparkSession
-    path: str
-    schema: str
-    partition_by: tuple[str, ...] = ()
-    _own_writes: list[str] = field(default_factory=list, compare=False, repr=False)
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, partition_by: tuple[str, ...] = ()
+    ):
+        self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
+        self.folder = WriteFolder(spark, path)
 
     def writes(self, after: int = 0) -> list[Write]:
         """The completed writes, or those after a number, oldest first."""
-        return sorted(self._finished(lambda write: write.number > after))
+        return sorted(self.folder.finished(lambda write: write.number > after))
 
     def last_write(self, kind: str | None = None) -> Write | None:
         """The newest completed write, or the newest of a kind."""
-        return next(self._finished(lambda write: kind in (None, write.kind)), None)
+        return next(self.folder.finished(lambda write: kind in (None, write.kind)), None)
+
+    def dates(self, first: date = date.min, last: date = date.max) -> list[date]:
+        """The dates in a range that have a partition. No write of other dates is looked into."""
+
+        def overlaps(write: Write) -> bool:
+            is_undated = write.first_date is None
+            return is_undated or (write.first_date <= str(last) and str(first) <= write.last_date)
+
+        held = set(chain(*map(self._partitions_of, self.folder.finished(overlaps))))
+        return sorted(day for day in map(date.fromisoformat, held) if first <= day <= last)
 
     def read(self, dates: Dates = None) -> DataFrame:
         """The current rows; empty if the table is absent."""
@@ -124,6 +82,11 @@ class Table:
         """The rows of the write with a tag, even if superseded; empty if there is none."""
         return self._scan(self._tagged_folders(tag))
 
+    def read_run(self, tag: str) -> DataFrame:
+        """The rows of all writes that are tagged ``<tag>.<batch>``, even if superseded."""
+        batches = self.folder.finished(lambda write: write.tag.rpartition(".")[0] == tag)
+        return self.read_writes(list(batches))
+
     def append(self, rows: DataFrame, tag: str | None = None, dates: Dates = None) -> DataFrame:
         """Add rows. With an empty list of ``dates`` there are none, and nothing is written."""
         return self._write(rows, APPEND, tag, dates)
@@ -146,6 +109,10 @@ class Table:
         """Supersede the table or, if it is partitioned, the top-level partitions in ``rows``."""
         return self._write(rows, REPLACE, tag, dates)
 
+    def replace_dates(self, rows: DataFrame, dates: Sequence[date], tag: str | None = None) -> None:
+        """Supersede the partitions of some dates, also those for which there are no ``rows``."""
+        self._write(rows, REPLACE, tag, dates, dates)
+
     def upsert(self, rows: DataFrame, keys: list[str], tag: str | None = None) -> DataFrame:
         """Rewrite a summary table with ``rows`` in place of the rows that have the same keys."""
         versions = rows.withColumn("_new", F.lit(True)).unionByName(self.read(), True)
@@ -157,11 +124,20 @@ class Table:
         """Rewrite the partitions that lie in more than one folder; tell whether there were any."""
         scattered = [parts for parts in self._live_partitions(dates).values() if len(parts) > 1]
         if scattered:
-            folders = list(chain(*scattered))
-            rows = self._reader(StructType.fromDDL(self.schema)).parquet(*folders).drop("write")
-            self.rearrange(rows.hint("rebalance", *self.partition_by), dates)
+            self._merge(list(chain(*scattered)), dates)
         return bool(scattered)
 
+    def gather_recent(self) -> None:
+        """Bring the partitions written since the last compaction together in one write.
+
+        This keeps the listing short where each run writes a partition of its own.
+        """
+        compacted = self.last_write(COMPACT)
+        recent = self.writes(after=compacted.number if compacted else 0)
+        if len(recent) > 1 and (values := set(chain(*map(self._partitions_of, recent)))):
+            live = self._live_partitions()
+            self._merge([folder for value in values for folder in live[value]])
+
     def rearrange(self, rows: DataFrame, dates: Dates = None) -> None:
         """Supersede partitions by their own rows in other files.
 
@@ -172,25 +148,39 @@ class Table:
     def remove_own_superseded(self) -> None:
         """Remove the superseded partitions of the writes that were made through this object."""
         live = set(chain(*self._live_partitions().values()))
-        for write in self._own_writes:
+        for write in filter(self.folder.is_finished, self.folder.own):
             for folder in set(self._partitions_of(write).values()) - live:
                 remove_own_folder(self.spark, folder)
+        for folder in {write.path for write in self.folder.own}.intersection(self.abandoned()):
+            remove_own_folder(self.spark, folder)
 
     def superseded(self) -> list[str]:
-        """The folders of older writes that hold no current row, for a retention job to clear."""
-        live = list(chain(*self._live_partitions().values()))
-        needed = {folder.rpartition("/")[0] for folder in live} if self.partition_by else set(live)
-        return [write.path for write in self.writes()[:-1] if write.path not in needed]
+        """The folders of completed writes that hold no current row, whichever run made them.
+
+        A write is named whole if nothing in it is needed, and else partition by partition. The
+        newest always stays, since later ones take their numbers from it.
+        """
+        live, folders = set(chain(*self._live_partitions().values())), []
+        for write in self.writes()[:-1]:
+            partitions = set(self._partitions_of(write).values())
+            folders += sorted(partitions - live) if partitions & live else [write.path]
+        return folders
+
+    def abandoned(self) -> list[str]:
+        """The folders of writes that stopped halfway, but for one that may still be under way."""
+        earlier = self.folder.started()[1:]
+        return [write.path for write in earlier if not self.folder.is_finished(write)]
 
-    def _finished(self, wanted: Callable[[Write], bool]) -> Iterator[Write]:
-        return finished_writes(self.spark, self.path, wanted)
+    def _merge(self, folders: list[str], dates: Dates = None) -> None:
+        rows = self._reader(StructType.fromDDL(self.schema)).parquet(*folders).drop("write")
+        self.rearrange(rows.hint("rebalance", *self.partition_by), dates)
 
     def _live_partitions(self, dates: Dates = None) -> dict[str, list[str]]:
         """Each partition's folders since it was last rewritten. An unpartitioned table is one."""
         wanted = None if dates is None else set(map(str, dates))
         partitions, rewritten = {}, set()
-        for write in self._finished(lambda write: write.may_hold(dates)):
-            for value, folder in self._partitions_of(write.path).items():
+        for write in self.folder.finished(lambda write: write.may_hold(dates)):
+            for value, folder in self._partitions_of(write).items():
                 if value not in rewritten and (wanted is None or value in wanted):
                     partitions.setdefault(value, []).append(folder)
                 if write.kind != APPEND:
@@ -199,25 +189,30 @@ class Table:
                 break
         return partitions
 
-    def _partitions_of(self, write: str) -> dict[str, str]:
+    def _partitions_of(self, write: Write) -> dict[str, str]:
         if not self.partition_by:
-            return {"": write}
-        prefix = f"{write}/{self.partition_by[0]}="
-        folders = paths_in(self.spark, write)
+            return {"": write.path}
+        prefix = f"{write.path}/{self.partition_by[0]}="
+        folders = self.folder.contents(write)
         return {path.removeprefix(prefix): path for path in folders if path.startswith(prefix)}
 
     def _tagged_folders(self, tag: str | None) -> list[str]:
-        tagged = self._finished(lambda write: write.tag == tag) if tag else ()
+        tagged = self.folder.finished(lambda write: write.tag == tag) if tag else ()
         return [write.path for write in tagged]
 
-    def _write(self, rows: DataFrame, kind: str, tag: str | None, dates: Dates) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, kind: str, tag: str | None, dates: Dates, claimed: Sequence = ()
+    ) -> DataFrame:
+        """Write once. The ``claimed`` partitions get a folder even if they get no rows."""
         folders = self._tagged_folders(tag)
         if folders:
             _LOG.info("%s already has the write %s", self.path, tag)
         elif dates is None or dates:
-            folders = [next_write_path(self.spark, self.path, kind, tag, dates)]
-            rows.write.options(**MARK_SUCCESS).partitionBy(*self.partition_by).parquet(*folders)
-            self._own_writes.append(qualify(self.spark, *folders))
+            folders = [self.folder.begin(kind, tag, dates).path]
+            for value in claimed:
+                make_folder(self.spark, f"{folders[0]}/{self.partition_by[0]}={value}")
+            writer = rows.write.mode("append" if claimed else "error").options(**MARK_SUCCESS)
+            writer.partitionBy(*self.partition_by).parquet(*folders)
             _LOG.info("Wrote %s", *folders)
         return self._scan(folders, rows.schema)
 

@@ -2,18 +2,26 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import timedelta
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from wattledger.jobs.backlog import BATCH_BYTES
 from wattledger.operators.joins import size_in_bytes
+from wattledger.sources import landing_source
+from wattledger.sources.files import dated_subfolders
 from wattledger.sources.inputs import with_finite_doubles
-from wattledger.sources.paths import make_folder, move_folder
+from wattledger.sources.paths import exists, make_folder, move_folder, paths_in, qualify
+from wattledger.sources.schemas import LISTING
 from wattledger.sources.scratch import scratch_folder, temporary_scratch
 
-BATCH_BYTES = 16 * 1024**3
+cloudpickle.register_pickle_by_value(landing_source)
+
+SWEEP_EVERY = timedelta(days=1)
 
 # Spark would otherwise pass over files modified more than a week before the newest one.
 _ANY_FILE_AGE = "36500d"
@@ -30,6 +38,15 @@ class Progress:
     checkpoint: str
     every: str | None = None
 
+    def has_open_batch(self, spark: SparkSession) -> bool:
+        """Whether the stream was stopped in a batch, which it repeats when it is started again."""
+
+        def last_batch(log: str) -> int:
+            names = (path.rpartition("/")[2] for path in paths_in(spark, f"{self.checkpoint}/{log}"))
+            return max(map(int, filter(str.isdigit, names)), default=-1)
+
+        return last_batch("offsets") > last_batch("commits")
+
 
 def for_each_batch(
     stream: DataFrame,
@@ -74,6 +91,30 @@ def watch_parquet(
     return with_finite_doubles(reader.parquet(folder))
 
 
+def watch_folder(
+    spark: SparkSession,
+    folder: str,
+    suffix: str,
+    progress: Progress,
+    sweep_every: timedelta = SWEEP_EVERY,
+) -> DataFrame:
+    """A stream of the listings of those parts of a folder in which a file has landed.
+
+    Every file with the suffix comes at least once, and again whenever its own folder changes. All
+    folders are listed once per ``sweep_every``, which finds files that were changed in place. So
+    they are at every trigger on storage that keeps no times for folders. The listing is always done
+    in tasks; see :mod:`wattledger.sources.landing_source`.
+    """
+    notes = qualify(spark, f"{progress.checkpoint}/watched_folders")
+    if not exists(spark, notes):
+        make_folder(spark, notes)
+        landing_source.note_subfolders(notes, dated_subfolders(spark, folder))
+    spark.dataSource.register(landing_source.LandingSource)
+    reader = spark.readStream.format(landing_source.LandingSource.name()).schema(LISTING)
+    options = {"notes": notes, "suffix": suffix, "sweep_seconds": sweep_every.total_seconds()}
+    return reader.options(folder=qualify(spark, folder), **options).load()
+
+
 def _write_ranges(log: DataFrame, order_by: str, count: int, folder: str) -> list[str]:
     """Write a log as up to ``count`` ranges of about equal size; return their folders in order."""
     position = F.col(order_by).cast("long")

@@ -5,14 +5,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from wattledger.jobs.files import pending_batches
+from wattledger.jobs.backlog import BATCH_BYTES, in_batches, unconsumed
 from wattledger.jobs.load import load_extracts
 from wattledger.jobs.report import Audience, publish_report
 from wattledger.jobs.storing import append_arrivals
 from wattledger.operators.extracts import RAW
+from wattledger.sources.files import open_files
 from wattledger.sources.scratch import temporary_scratch
 from wattledger.sources.store import Store
-from wattledger.streaming.batches import BATCH_BYTES, Progress, for_each_batch
+from wattledger.streaming.batches import Progress, for_each_batch, watch_folder
 
 
 def ingest_stream(store: Store, files: DataFrame, progress: Progress) -> StreamingQuery:
@@ -25,19 +26,22 @@ def ingest_folder(
 ) -> StreamingQuery:
     """Watch a folder for raw extracts as CSV files, and load them. Files must land whole.
 
-    Spark's file source does not see empty files, names that start with ``_`` or files with an old
-    modification time. So each trigger lists the folder and takes all that is pending, in file order
-    and ``batch_bytes`` at a time. A stop in a backlog repeats only the batch that it interrupted.
+    A trigger lists only the folders in which something has landed since the saved offset, and loads
+    what is pending there: empty and late files and names that start with ``_`` too. It takes them
+    in file order, ``batch_bytes`` at a time, so a stop in a backlog repeats only one such batch.
     """
 
-    def drain(*_) -> None:
-        for files in pending_batches(store, folder, RAW, batch_bytes):
-            with temporary_scratch(store.spark):
-                load_extracts(store, files, RAW)
-
-    # A run that follows closely on the last one may get no trigger at all.
-    drain()
-    return for_each_batch(store.spark.readStream.format("rate").load(), progress, drain)
+    def load(landed: DataFrame, _: str) -> None:
+        with store.listed_once():
+            for _, batch in in_batches(unconsumed(store, landed, RAW), batch_bytes):
+                with temporary_scratch(store.spark):
+                    load_extracts(store, open_files(folder, batch), RAW)
+
+    landed = watch_folder(store.spark, folder, RAW.suffix, progress)
+    if not progress.every and progress.has_open_batch(store.spark):
+        # Spark would stop after the open batch, and leave what has landed elsewhere since then.
+        for_each_batch(landed, progress, load).awaitTermination()
+    return for_each_batch(landed, progress, load)
 
 
 def arrivals_stream(store: Store, arrivals: DataFrame, progress: Progress) -> StreamingQuery:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.functions.times import hour_start
 from wattledger.operators import alerts
-from wattledger.operators.coverage import extend_stretches
+from wattledger.operators.coverage import extend_stretches, stretches_in_reach
 from wattledger.operators.feed_audit import lateness_by_hour
 from wattledger.operators.loading import READING_KEY, first_arrivals, is_usable
 from wattledger.operators.partitions import Footprint, clustered, dated
@@ -72,11 +72,24 @@ def hourly_output_stream(store: Store, arrivals: DataFrame, progress: Progress)
 
 
 def coverage_stream(store: Store, arrivals: DataFrame, progress: Progress) -> StreamingQuery:
-    """Keep ``store.stretches`` at each unit's unbroken stretches of data."""
+    """Keep ``store.stretches`` at each unit's unbroken stretches of data.
+
+    Stretches are kept by the date on which they end. A batch opens no date that ended before its
+    times could reach back, and rewrites only those that lose or gain a stretch.
+    """
 
     def update(batch: DataFrame, tag: str) -> None:
-        added = _count_once(store.stretches_counted, batch, Footprint.of(batch), tag)
-        store.stretches.replace(extend_stretches(store.stretches.read(), added, store.rules), tag)
+        footprint = Footprint.of(batch)
+        added = _count_once(store.stretches_counted, batch, footprint, tag)
+        if not footprint.dates or store.stretches.has_tagged(tag):
+            return
+        recent = store.stretches.read(store.stretches.dates(footprint.date_before(store.rules.gap)))
+        reached = materialize(stretches_in_reach(recent, added, store.rules))
+        extended = materialize(extend_stretches(reached, added, store.rules))
+        dates = Footprint.of(reached.unionByName(extended), "end_ts").dates
+        others = store.stretches.read(dates).join(reached, ["unit_id", "start_ts"], "left_anti")
+        rewritten = dated(extended.unionByName(others), "end_ts")
+        store.stretches.replace_dates(clustered(rewritten), dates, tag)
 
     return for_each_batch(arrivals.where(is_usable()), progress, update)
 
