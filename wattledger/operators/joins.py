@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import ColumnOrName
 from wattledger.functions.times import HOUR, slot
 from wattledger.sources.scratch import materialize
 
@@ -32,7 +33,11 @@ def size_in_bytes(rows: DataFrame) -> Column:
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner", salt_by: str = "ts"
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    how: str = "inner",
+    salt_by: ColumnOrName = "ts",
 ) -> DataFrame:
     """Join facts to a table with one row per ``key``; ``how`` is ``inner`` or ``left``.
 
