@@ -23,10 +23,9 @@ from wattledger.llm.arrays import (
     text_slices,
 )
 from wattledger.llm.pieces import PIECE_BATCH_BYTES, PieceEncoder, cut_pieces
-from wattledger.llm.tasks import PerWorker, limit_arrow_batches
+from wattledger.llm.tasks import PerWorker
 
 _NO_MERGE = np.iinfo(np.int32).max
-_ARROW_BATCH_BYTES = 8 * 1024 * 1024
 
 
 def _byte_alphabet() -> list[str]:
@@ -215,10 +214,9 @@ def bpe_encode(
 
     Nothing is added, cut or padded; a special string inside a text becomes its one id. A null text
     has no ids, like an empty one. Every row is kept, repeated or not, with all its columns; one
-    named ``ids_col`` is replaced. There is no shuffle. The session's Arrow batches are made
-    smaller if their size is not set.
+    named ``ids_col`` is replaced. There is no shuffle. On small executors, see
+    :func:`wattledger.llm.tasks.limit_arrow_batches`.
     """
-    limit_arrow_batches(docs.sparkSession, _ARROW_BATCH_BYTES)
     spec = _read_vocabulary(tokenizer_path)
     byte_ids = np.array([spec["model"]["vocab"][char] for char in _byte_alphabet()], np.int32)
     specials = {token["content"]: token["id"] for token in spec["added_tokens"]}

@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattledger.operators.joins import lookup
 from wattledger.sources.file_tasks import open_folder
 
 NODE = "struct<id: bigint, text_hash: bigint>"
@@ -23,6 +24,11 @@ def node_of(id_col: str, text_col: str) -> Column:
     return F.struct(row_id, F.xxhash64(text_col).alias("text_hash")).cast(NODE).alias("node")
 
 
+def lookup_spread(rows: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """A :func:`lookup` that can spread even equal rows, by the partitions that they come from."""
+    return lookup(rows, dimension, key, how, salt_by=F.spark_partition_id())
+
+
 class PerWorker:
     """``build(*arguments)``, evaluated once in each Python worker that runs a job's tasks.
 
@@ -44,10 +50,11 @@ class PerWorker:
         self._state.destroy()
 
 
-def limit_arrow_batches(spark: SparkSession, size: int) -> None:
+def limit_arrow_batches(spark: SparkSession, size: int = 8 * 1024 * 1024) -> None:
     """Lower the bytes that Spark hands to Python at once, unless the session has chosen a size.
 
     A function that adds a large column cannot split its batch itself, as it must answer it whole.
+    The setting lasts for the session, so it is for an application to make, not for an operator.
     """
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(_ARROW_BATCH_SETTING, size)
