@@ -1,5 +1,7 @@
 """Exact top-k search against brute force."""
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -7,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import run_sql, sample_folder
 from tests.support import assert_same_table, rows
+from wattledger.llm.inputs import read_table
+from wattledger.llm.max_score import PostingLists
 from wattledger.llm.queries import nearest_embeddings
 from wattledger.llm.queries_sql import NEAREST_EMBEDDINGS
-from wattledger.llm.top_k import max_score, quantize, top_k_search
+from wattledger.llm.top_k import top_k_search
 
 
 def vectors(spark, entries, kind=pa.int64()):
@@ -18,35 +22,49 @@ def vectors(spark, entries, kind=pa.int64()):
     return spark.createDataFrame(table).toDF("vec_id", "embedding").withColumn("score", F.lit("x"))
 
 
-def brute_force(queries, candidates, k):
+def brute_force(queries, candidates, k, scale=1):
+    def score(one, other) -> int:
+        return sum(math.floor(scale * a) * math.floor(scale * b) for a, b in zip(one, other))
+
     found = []
     for query_id, query in queries:
-        others = [(i, vector) for i, vector in candidates if i != query_id]
-        scored = sorted((-sum(a * b for a, b in zip(query, vector)), i) for i, vector in others)
+        scored = sorted((-score(query, vector), i) for i, vector in candidates if i != query_id)
         found += [(query_id, rank, i, -loss) for rank, (loss, i) in enumerate(scored[:k], 1)]
     return sorted(found)
 
 
 @pytest.mark.parametrize("span, density", [(3, 1.0), (100, 1.0), (100, 0.2), (2**28, 1.0)])
-def test_pruning_keeps_exactly_the_scores_above_the_threshold(span, density):
+def test_pruning_keeps_exactly_the_scores_that_reach_the_threshold(span, density):
     source = np.random.default_rng(span)
     both = source.integers(-span, span, (340, 20)) * (source.random((340, 20)) < density)
-    queries, postings = both[:40], both[40:]
-    scores = queries @ postings.T
+    scores = both[:40] @ both[40:].T
     thresholds = np.sort(scores)[np.arange(40), source.integers(0, 300, 40)]
-    query, candidate, score = max_score(queries, postings, thresholds)
-    assert list(zip(query, candidate)) == list(zip(*np.nonzero(scores > thresholds[:, None])))
+    both = both.astype(object if span > 1000 else float)
+    query, candidate, score, _ = PostingLists(both[40:]).search(both[:40], thresholds)
+    assert list(zip(query, candidate)) == list(zip(*np.nonzero(scores >= thresholds[:, None])))
     assert (score == scores[query, candidate]).all()
 
 
-def test_many_blocks_and_shards_give_the_brute_force_ranking(spark):
+def test_weak_terms_are_only_probed_and_hopeless_queries_cost_nothing():
+    source = np.random.default_rng(4)
+    rarity = np.arange(1, 201)
+    both = (source.random((2050, 200)) < 1 / rarity) * source.integers(1, 4, (2050, 200)) * rarity
+    queries, postings = both[:50].astype(float), PostingLists(both[50:].astype(float))
+    all_postings = int(((both[:50] > 0) @ (both[50:] > 0).sum(axis=0)).sum())
+    fifth_best = np.sort(both[:50] @ both[50:].T)[:, -5]
+    assert postings.search(queries, fifth_best).products < all_postings / 10
+    assert postings.search(queries, np.full(50, 10**9)).products == 0
+
+
+def test_many_blocks_shards_and_waves_give_the_brute_force_ranking(spark):
     source = np.random.default_rng(6)
-    usable = [(i, [1, 1, 0] if i % 3 else source.integers(-3, 4, 6).tolist()) for i in range(240)]
-    usable += [(300, []), (301, [-9] * 500), (7, [2, 2]), (302, [3, 3, 3]), (302, [3, 3, 3])]
-    unusable = [(None, [9, 9]), (400, None), (401, [9, None]), (402, [2**31, 2**31])]
-    asked = [*usable[:240:10], *usable[240:242]]
+    usable = [(i, [1, 1, 0] if i % 3 else source.integers(-3, 4, 6).tolist()) for i in range(600)]
+    usable += [(700, []), (701, [-9] * 500), (7, [2, 2]), (702, [3, 3, 3]), (702, [3, 3, 3])]
+    usable += [(703, [2**31, -(2**31)])]
+    unusable = [(None, [9, 9]), (800, None), (801, [9, None])]
+    asked = [*usable[:600:25], *usable[600:602]]
     queries = vectors(spark, [*asked, asked[0], *unusable])
-    found = top_k_search(queries, vectors(spark, usable + unusable), 4, part_components=200)
+    found = top_k_search(queries, vectors(spark, usable + unusable), 4, shard_components=200)
     assert rows(found) == brute_force(asked, usable, 4)
 
 
@@ -56,9 +74,23 @@ def test_fewer_candidates_than_k_and_none(spark):
     assert rows(top_k_search(two, nothing)) == rows(top_k_search(nothing, two)) == []
 
 
-def test_quantizing_floors_and_voids_what_is_not_finite(spark):
-    table = vectors(spark, [(1, [0.5, -0.001, None, np.nan, np.inf, 1e30])], pa.float32())
-    assert table.select(quantize("embedding", 256)).first()[0] == [128, -1, None, None, None, None]
+def test_every_finite_vector_takes_part_however_large(spark):
+    finite = [(0, [1, 0]), (1, [7e6, 0]), (2, [0.5, -0.001]), (3, [1e7, 0]), (50, [0, 7e6])]
+    finite += [(4, [0.25, 0.25, 1e300]), (5, [-1e30, -1e30])]
+    spoilt = [(6, [9, math.nan]), (7, [math.inf]), (8, [9, -math.inf]), (100, [None, 9])]
+    table = vectors(spark, finite + spoilt, pa.float64())
+    found = top_k_search(table.where("vec_id % 50 = 0"), table, scale=256)
+    assert rows(found) == brute_force([finite[0], finite[4]], finite, 5, 256)
+    with pytest.raises(Exception, match="does not fit"):
+        top_k_search(table.where("vec_id = 0"), table, 6).collect()
+
+
+def test_dense_vectors_need_fewer_products_than_brute_force(spark):
+    table = read_table(spark, sample_folder("sf0.1"), "embeddings")
+    products = spark.sparkContext.accumulator(0)
+    found = top_k_search(table.where("vec_id % 50 = 0"), table, scale=256, products=products)
+    every_product = len(rows(found)) // 5 * table.selectExpr("sum(size(embedding))").first()[0]
+    assert 0 < products.value < 0.7 * every_product
 
 
 def test_the_sample_agrees_with_sql(spark):

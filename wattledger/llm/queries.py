@@ -18,9 +18,10 @@ from wattledger.llm.jaccard_join import jaccard_join
 from wattledger.llm.packing import pack_documents, unpack_pieces
 from wattledger.llm.pii import pseudonymize
 from wattledger.llm.quality import score_quality, train_quality_model
+from wattledger.llm.tasks import limit_arrow_batches
 from wattledger.llm.token_counts import count_tokens
 from wattledger.llm.token_files import read_token_files, write_token_files
-from wattledger.llm.top_k import quantize, top_k_search
+from wattledger.llm.top_k import top_k_search
 from wattledger.llm.warc import read_warc, write_warc
 from wattledger.sources.scratch import scratch_folder
 
@@ -57,8 +58,7 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five highest inner products of every fiftieth vector with all the others."""
     vectors = read_table(spark, sf_dir, "embeddings")
-    vectors = vectors.withColumn("embedding", quantize("embedding", 256))
-    return top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5)
+    return top_k_search(vectors.where(F.col("vec_id") % 50 == 0), vectors, k=5, scale=256)
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -102,6 +102,7 @@ def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document and decode it again, giving digests of the ids and of the text."""
+    limit_arrow_batches(spark)
     vocabulary = tokenizer_file(BYTE_BPE)
     encoded = bpe_encode(read_table(spark, sf_dir, "documents"), vocabulary)
     return bpe_decode(encoded, vocabulary).select(

@@ -1,149 +1,95 @@
-"""Exact top-k search by integer inner product, with MaxScore pruning (Turtle and Flood, 1995).
+"""Exact top-k search by integer inner product, pruned by :mod:`wattledger.llm.max_score`.
 
-A dimension is a term, and the components of a shard's vectors in it are its posting list. Queries
-are taken in blocks and candidates in shards, so that a task holds a bounded number of each.
+The candidates are searched in waves of growing size, each split into shards. After a wave the
+shards' results are merged, and each query's k-th score is its threshold in all shards of the next.
+A wave therefore passes on a few rows per query, however many shards it has.
 """
 
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import Accumulator
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.llm.arrays import Ragged, ranges
+from wattledger.llm.max_score import PostingLists
 from wattledger.llm.tasks import parts_for
+from wattledger.llm.vector_scan import (
+    HIGHEST,
+    LOWEST,
+    SHARD_COMPONENTS,
+    QuerySet,
+    Vectors,
+    best_per_group,
+    checked_score,
+    quantize,
+    usable_vectors,
+)
 from wattledger.sources.scratch import stage
 
-_NO_SCORE = -(1 << 62)
-_LARGEST_SQUARED_NORM = 2.0**61
-_QUERIES_AT_ONCE = 256
-_LARGEST_SEGMENT = 2048
-_TERMS_PER_PROBE = 8
-# Bounds are floating-point numbers. This much more keeps them above every exact score.
-_SAFETY = 1 + 1e-9
-
-
-def quantize(vector: Column | str, scale: int) -> Column:
-    """Each component ``x`` as ``floor(scale * x)``, or null if it is not finite or beyond 2**31."""
-
-    def component(x: Column) -> Column:
-        scaled = x.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**31, F.floor(scaled))
-
-    return F.transform(vector, component)
-
-
-def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Vectors as rows, padded with zeros or cut where the other side has no more terms."""
-    rows = Ragged.of_lists(vectors)
-    lengths = np.minimum(rows.lengths, width)
-    matrix = np.zeros((len(rows), width), np.int64)
-    matrix[np.arange(width) < lengths[:, None]] = rows.values[ranges(rows.offsets[:-1], lengths)]
-    return matrix
-
+Segment = tuple[np.ndarray, PostingLists]
 
-def _norms(matrix: np.ndarray) -> np.ndarray:
-    return np.linalg.norm(matrix, axis=1) * _SAFETY
-
-
-def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All inner products of rows, in floating point as long as that is exact."""
-    if _norms(left).max() * _norms(right).max() < 2.0**53:
-        return (left.astype(np.float64) @ right.astype(np.float64).T).astype(np.int64)
-    return left @ right.T
-
-
-def max_score(
-    queries: np.ndarray, postings: np.ndarray, thresholds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query, candidate and score of every pair that scores above its query's threshold.
-
-    A query's terms are ordered by the most that they can add. The weakest, as many as cannot beat
-    the threshold together, are non-essential. The essential postings are traversed whole. The
-    others are probed strongest first, for a candidate only while the rest could lift it over.
-    """
-    bounds = np.maximum(queries * postings.max(axis=0), queries * postings.min(axis=0)).clip(0)
-    terms = np.argsort(bounds, axis=1)
-    weights = np.take_along_axis(queries, terms, axis=1)
-    weakest_sum = np.pad(np.cumsum(np.sort(bounds, axis=1) * _SAFETY, axis=1), ((0, 0), (1, 0)))
-    weakest_norm = np.pad(np.sqrt(np.cumsum(weights**2.0, axis=1)), ((0, 0), (1, 0)))
-    non_essential = (weakest_sum[:, 1:] <= thresholds[:, None]).sum(axis=1)
-    is_essential = np.argsort(terms, axis=1) >= non_essential[:, None]
-    norms = _norms(postings)
-
-    def is_competitive(query, candidate, score, unprobed):
-        rest = np.minimum(
-            weakest_sum[query, unprobed], weakest_norm[query, unprobed] * norms[candidate]
-        )
-        return rest > thresholds[query] - score
-
-    partial = _products(queries * is_essential, postings)
-    every = np.ogrid[: len(queries), : len(postings)]
-    query, candidate = np.nonzero(is_competitive(*every, partial, non_essential[:, None]))
-    score, unprobed = partial[query, candidate], non_essential[query]
-    while unprobed.any():
-        for _ in range(_TERMS_PER_PROBE):
-            term = terms[query, unprobed - 1]
-            score += (unprobed > 0) * queries[query, term] * postings[candidate, term]
-            unprobed = np.maximum(unprobed - 1, 0)
-        live = is_competitive(query, candidate, score, unprobed)
-        query, candidate, score, unprobed = np.stack([query, candidate, score, unprobed])[:, live]
-    return query, candidate, score
-
-
-def _best_in_shard(
-    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
-) -> np.ndarray:
-    """Rows of query number, candidate number and score: the best ``k`` of each query.
-
-    Candidates come in order of id, so a later one must beat the k-th score, not just tie with it.
-    Segments double in size, each pruned by the thresholds that the earlier ones left.
-    """
-    best, thresholds = np.empty((3, 0), np.int64), np.full(len(queries), _NO_SCORE)
-    start = 0
-    while start < len(ids):
-        end = start + min(max(start, 4 * k), _LARGEST_SEGMENT)
-        query, candidate, score = max_score(queries, vectors[start:end], thresholds)
-        found = np.stack([query, start + candidate, score])
-        best = np.hstack([best, found[:, query_ids[query] != ids[start + candidate]]])
-        best = best[:, np.lexsort((best[1], -best[2], best[0]))]
-        place = np.arange(best.shape[1]) - np.searchsorted(best[0], best[0])
-        thresholds[best[0, place == k - 1]] = best[2, place == k - 1]
-        best, start = best[:, place < k], end
-    return best
-
-
-def _search_tile(block: pa.Table, shard: pa.Table, k: int) -> pa.Table:
-    shard = shard.sort_by("id")
-    width = min(Ragged.of_lists(side["vector"]).lengths.max(initial=0) for side in (block, shard))
-    ids, vectors = shard["id"].to_numpy(), _matrix(shard["vector"], width)
-    query_ids, results = block["id"].to_numpy(), [np.empty((3, 0), np.int64)]
-    for start in range(0, len(block), _QUERIES_AT_ONCE):
-        rows = slice(start, start + _QUERIES_AT_ONCE)
-        queries = _matrix(block["vector"][rows], width)
-        results.append(_best_in_shard(query_ids[rows], queries, ids, vectors, k))
-        results[-1][0] += start
-    query, candidate, score = np.hstack(results)
-    asked = {"query_id": query_ids[query], "query_key": block["key"].take(query)}
-    return pa.table({**asked, "id": ids[candidate], "score": score})
-
-
-def _usable(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
-    """The rows that take part, as ``id`` and ``vector``."""
-    vector = F.col(vector_col).cast("array<long>").alias("vector")
-    rows = rows.select(F.col(id_col).cast("long").alias("id"), vector)
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2))
-    return rows.where(F.col("id").isNotNull() & (squared_norm < _LARGEST_SQUARED_NORM))
-
-
-def _numbered(rows: DataFrame) -> DataFrame:
-    """Give even equal rows different keys, staged so that a retried task sees the same ones."""
-    return stage(rows.withColumn("key", F.monotonically_increasing_id()))
-
-
-def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> DataFrame:
-    """Put each row into one part of its own side, with a copy for every part of the other."""
-    placed = rows.withColumn(own, F.pmod(F.xxhash64("key"), F.lit(own_count)).cast("int"))
-    return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(other_count - 1))))
+_FOUND = "key bigint, id bigint, score bigint"
+_QUERIES_AT_ONCE = 64
+_LARGEST_SEGMENT = 2048
+_FIRST_WAVE_PER_RANK = 64
+_WAVE_GROWTH = 16
+_SMALLEST_SHARD = 256
+_LOTS = 1 << 60
+
+
+def _segments(shard: pa.Table, k: int, scale: int) -> Iterator[Segment]:
+    """A shard's ids and posting lists, in parts that double so that thresholds rise early."""
+    for group in quantize(shard.sort_by("id"), scale):
+        start = 0
+        while start < len(group):
+            part = group[start : start + min(max(start, 8 * k), _LARGEST_SEGMENT)]
+            yield part.column("id"), PostingLists(part.matrix)
+            start += len(part)
+
+
+def _best_in_shard(queries: Vectors, segments: list[Segment], k: int) -> tuple[pa.Table, int]:
+    """Up to ``k`` candidates that beat each query's k-th so far, and the products that it took."""
+    last_id, last_score = queries.column("last_id").copy(), queries.column("last_score").copy()
+    best, products = np.empty((3, 0), np.int64), 0
+    for ids, postings in segments:
+        loses_ties = (ids[0] >= last_id) & (np.abs(last_score) < HIGHEST)
+        query, candidate, score, work = postings.search(queries.matrix, last_score + loses_ties)
+        found, products = np.stack([query, ids[candidate], score]), products + work
+        is_better = (score > last_score[query]) | (found[1] <= last_id[query])
+        counts = is_better & (found[1] != queries.column("id")[query])
+        best, places = best_per_group(np.hstack([best, found[:, counts]]), k)
+        full, last_id[full], last_score[full] = best[:, places == k - 1]
+    keys = queries.column("key")[best[0]]
+    return pa.table({"key": keys, "id": best[1], "score": best[2]}), products
+
+
+def _search_shard(
+    k: int, scale: int, products: Accumulator | None, shard: pa.Table, blocks: Iterator[pa.Table]
+) -> Iterator[pa.Table]:
+    segments = list(_segments(shard, k, scale))
+    for group in (group for block in blocks for group in quantize(block, scale)):
+        for queries in group.chunks(_QUERIES_AT_ONCE):
+            found, work = _best_in_shard(queries, segments, k)
+            if products is not None:
+                products.add(work)
+            yield found
+
+
+def _waves(candidates: DataFrame, k: int, shard_components: int) -> Iterator[DataFrame]:
+    """All candidates in random shares, each in as many shards as it needs."""
+    count, components = candidates.agg(F.count("*"), F.sum(F.size("vector") + 1)).first()
+    ends = [_LOTS]
+    while count * ends[0] > _FIRST_WAVE_PER_RANK * k * _LOTS:
+        ends.insert(0, ends[0] // _WAVE_GROWTH)
+    for start, end in pairwise([0, *ends]):
+        rows, size = (total * (end - start) // _LOTS for total in (count, components or 0))
+        shards = parts_for(candidates.sparkSession, size, shard_components)
+        wave = candidates.where(F.pmod(F.xxhash64("id"), F.lit(_LOTS)).between(start, end - 1))
+        yield wave.repartition(min(shards, 1 + rows // _SMALLEST_SHARD))
 
 
 def top_k_search(
@@ -151,41 +97,42 @@ def top_k_search(
     candidates: DataFrame,
     k: int = 5,
     *,
+    scale: int = 1,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    part_components: int = 1 << 22,
+    shard_components: int = SHARD_COMPONENTS,
+    products: Accumulator | None = None,
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, the id and ``score``.
 
-    Both tables have an id and a vector of integers; see :func:`quantize`. The score is the inner
-    product, ties go to the smaller id, and a candidate with the query's id is passed over. A block
-    of queries and a shard of candidates have about ``part_components`` components each.
+    Both tables have an id and a vector. A component ``x`` is read as a double and counts as
+    ``floor(scale * x)``. The score is the exact inner product, however large the components are;
+    the job fails only if a score of the result does not fit a long. Ties go to the smaller id, and
+    a candidate with the query's id is passed over. ``products`` counts the multiplications of a
+    query's component with a candidate's.
 
-    A row takes no part if its id, its vector or a component is null, or if the vector is so long
-    that a score could overflow. A shorter vector is padded with zeros. A repeated query is asked
-    once, queries that share only an id are ranked apart, and every candidate row can take a rank.
-    Without queries or candidates the result is empty. Other columns are ignored.
+    A row takes no part if its id or its vector is null, or a component is null or not finite. A
+    shorter vector is padded with zeros. A repeated query is asked once, queries that share only an
+    id are ranked apart, and every candidate row can take a rank. Without queries or candidates the
+    result is empty. Other columns are ignored.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    queries = _numbered(_usable(queries, id_col, vector_col).distinct())
-    candidates = _numbered(_usable(candidates, id_col, vector_col))
-    components = F.sum(F.size("vector") + 2)
-    asked, offered = (side.agg(components).first()[0] for side in (queries, candidates))
-    blocks = 1 + (asked or 0) // part_components
-    shards = parts_for(candidates.sparkSession, offered, part_components)
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        return _search_tile(block, shard, k)
-
-    query_tiles = _dealt(queries, "block", blocks, "shard", shards).groupBy("block", "shard")
-    shard_tiles = _dealt(candidates, "shard", shards, "block", blocks).groupBy("block", "shard")
-    schema = "query_id bigint, query_key bigint, id bigint, score bigint"
-    ranking = Window.partitionBy("query_id", "query_key").orderBy(F.desc("score"), "id")
-    return (
-        query_tiles.cogroup(shard_tiles)
-        .applyInArrow(search, schema)
-        .withColumn("rank", F.row_number().over(ranking))
-        .where(F.col("rank") <= k)
-        .select("query_id", "rank", F.col("id").alias(id_col), "score")
+    no_threshold = {"last_id": F.lit(HIGHEST), "last_score": F.lit(LOWEST)}
+    asked = QuerySet.keyed(usable_vectors(queries, id_col, vector_col).withColumns(no_threshold))
+    queries, best = asked.rows.drop(*no_threshold), None
+    rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("score"), "id"))
+    search = partial(_search_shard, k, scale, products)
+    for wave in _waves(usable_vectors(candidates, id_col, vector_col), k, shard_components):
+        if best is None:
+            found = asked.scan(wave, search, _FOUND, shard_components)
+        else:
+            best = stage(best)
+            lasts = best.where(F.col("rank") == k).drop("rank").toDF("key", *no_threshold)
+            known = {name: F.coalesce(name, unknown) for name, unknown in no_threshold.items()}
+            asked = QuerySet(queries.join(lasts, "key", "left").withColumns(known))
+            found = asked.scan(wave, search, _FOUND, shard_components).union(best.drop("rank"))
+        best = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return best.join(queries.select("key", F.col("id").alias("query_id")), "key").select(
+        "query_id", "rank", F.col("id").alias(id_col), checked_score(F.col("score")).alias("score")
     )
