@@ -1,7 +1,10 @@
 """Block-max WAND against exhaustive scoring, and decontamination on planted leaks."""
 
+import math
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -31,6 +34,7 @@ def planted():
     """Invented items, and documents with the number of items that have leaked into each."""
     source = random.Random(7)
     items = [(number, prose(source, 24), prose(source, 12)) for number in range(12)]
+    items.append(long_item := (12, prose(source, 14), prose(source, 120)))
 
     def amid(*words: str, before: int = 50) -> str:
         return " ".join([*prose(source, before), *words, *prose(source, 40)])
@@ -50,12 +54,20 @@ def planted():
         (amid(*scattered), 0),
         (amid(*reversed(whole[8])), 0),
         (amid("who", "wrote", "it"), 0),
-        *((text, 0) for text in AWKWARD_TEXTS),
+        (amid("Who wrote it? The answer is: nobody."), 1),
+        (amid("Capital? Paris"), 1),
+        (amid("the capital", "and Paris"), 0),
+        (amid("Yes, a", "yes"), 0),
+        (amid(*long_item[1]), 1),
+        ("他说法国的首都是哪座城市？是巴黎。然后走了", 1),
+        ("法国的城市很多，首都很大。", 0),
+        *((text, int(text == "a")) for text in AWKWARD_TEXTS),
     ]
     docs = [(doc_id, *case) for doc_id, case in enumerate(cases)]
     docs += [docs[0], (0, "clean", 0), (None, cases[0][0], 1), (None, "clean", 0)]
     listed = [(number, " ".join(question), " ".join(answer)) for number, question, answer in items]
     odd = [listed[0], (None, "Who wrote it?", "Nobody"), (20, None, None), (21, "a", None)]
+    odd += [(22, "Capital?", "Paris"), (23, "法国的首都是哪座城市？", "是巴黎。")]
     return docs, listed + odd
 
 
@@ -72,6 +84,90 @@ def test_leaks_are_found_and_lookalikes_are_not(spark, shard_terms):
     assert rows(found.where("doc_id IN (5, 8, 9)"), *evidence) == expected
 
 
+def plain_leaks(docs: list[list[str]], items: list[tuple]) -> list[tuple]:
+    """Score every passage with every entry, and verify: the items and best score per document."""
+
+    def terms(words: list[str], width: int = 3) -> list[tuple]:
+        return [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
+
+    def covered(part: list[str], stretch: list[str]) -> int:
+        width = min(3, len(part))
+        found = [at for at, term in enumerate(terms(part, width)) if term in terms(stretch, width)]
+        return len({at + step for at in found for step in range(width)})
+
+    entries = [
+        (number, parts, own, Counter(terms(own)))
+        for number, *parts in items
+        for own in [part for part in parts if len(part) >= 8] or [parts[0] + parts[1]]
+    ]
+    spread = Counter(term for *_, counts in entries for term in counts)
+    sizes = [counts.total() for *_, counts in entries]
+    stride, results = max(64, *sizes), []
+
+    def weight(term: tuple, counts: Counter) -> float:
+        rarity = math.log1p((len(entries) - spread[term] + 0.5) / (spread[term] + 0.5))
+        damping = 1.2 * (0.25 + 0.75 * counts.total() * len(sizes) / sum(sizes))
+        return rarity * counts[term] * 2.2 / (counts[term] + damping)
+
+    for doc_id, words in enumerate(docs):
+        leaks, grams = [], terms(words)
+        for start, (number, parts, own, counts) in product(range(0, len(words), stride), entries):
+            hits = [at for at in range(len(grams))[start:][: 2 * stride] if grams[at] in counts]
+            score = sum(weight(term, counts) for term in {grams[at] for at in hits})
+            if (score := score / sum(weight(term, counts) for term in counts)) < 0.2:
+                continue
+            close = max(([b for b in hits if a <= b < a + 2 * len(own)] for a in hits), key=len)
+            reaches = [0 if part is own else 2 * len(part) + 4 for part in parts]
+            near = [words[max(close[0] - reach, 0) : close[-1] + 3 + reach] for reach in reaches]
+            enough = [n for n, p in zip(map(covered, parts, near), parts) if n / len(p) >= 0.7]
+            leaks += [(score, number)] * (len(enough) == 2 or sum(enough) >= 8)
+        best = pytest.approx(max(leaks)[0], abs=1e-6) if leaks else None
+        results.append((doc_id, len({number for _, number in leaks}), best))
+    return results
+
+
+def search(spark, docs: list[list[str]], items: list[tuple]) -> list[tuple]:
+    listed = [(number, " ".join(question), " ".join(answer)) for number, question, answer in items]
+    table = documents(spark, enumerate(map(" ".join, docs)))
+    return rows(find_contamination(table, frame(spark, ITEMS, listed)), "doc_id", "n_items", "score")
+
+
+def test_the_result_is_that_of_scoring_and_verifying_everything(spark):
+    source = random.Random(8)
+
+    def words(fewest: int, most: int) -> list[str]:
+        return source.choices("abcdefghi", k=source.randint(fewest, most))
+
+    items = [(number, words(3, 30), words(1, 12)) for number in range(25)]
+    docs = []
+    for _, question, answer in source.choices(items, k=80):
+        rate = source.random() / 2
+        edited = [word if source.random() > rate else "x" for word in question + answer]
+        docs.append(words(0, 150) + edited[source.randrange(4) :] + words(0, 60))
+    expected = plain_leaks(docs, items)
+    assert search(spark, docs, items) == expected
+    assert 15 < sum(count > 0 for _, count, _ in expected) < 65
+
+
+def test_nine_in_ten_edited_and_partial_leaks_are_found(spark):
+    source = random.Random(9)
+    lengths = [(source.randint(10, 60), source.randint(1, 60)) for _ in range(300)]
+    items = [(n, prose(source, asks), prose(source, says)) for n, (asks, says) in enumerate(lengths)]
+
+    def edited(words: list[str]) -> list[str]:
+        """One word in twelve is replaced, dropped, or followed by another."""
+        edits = (source.choices([[w], ["x"], [], [w, "x"]], [33, 1, 1, 1])[0] for w in words)
+        return sum(edits, [])
+
+    def cut_short(words: list[str]) -> list[str]:
+        start = source.randint(0, len(words) // 4)
+        return words[start : start + math.ceil(0.75 * len(words))]
+
+    for damage in (edited, cut_short):
+        docs = [prose(source, 80) + damage(q + a) + prose(source, 30) for _, q, a in items]
+        assert np.mean([count for _, count, _ in search(spark, docs, items)]) >= 0.9
+
+
 def test_clean_rows_stay_with_all_their_columns(unbroadcast):
     docs, items = planted()
     table = documents(unbroadcast, [doc[:2] for doc in docs], "n_items")
@@ -87,9 +183,9 @@ def test_empty_tables(spark):
 
 
 def test_items_split_at_the_last_question_mark_or_in_half(spark):
-    texts = [(1, "Who? Why? Because."), (2, "a b\nc d e"), (3, None)]
+    texts = [(1, "Who? Why? Because."), (2, "a b\nc d e"), (3, None), (4, "谁？我。")]
     items = split_items(frame(spark, "item_id bigint, text string", texts))
-    expected = [(1, "Who? Why?", " Because."), (2, "a b\nc", " d e"), (3, "", "")]
+    expected = [(1, "Who? Why?", " Because."), (2, "a b\nc", " d e"), (3, "", ""), (4, "谁？", "我。")]
     assert rows(items, "item_id", "question", "answer") == expected
 
 

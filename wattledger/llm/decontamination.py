@@ -1,13 +1,15 @@
 """Finding benchmark items in training documents: BM25 retrieval, then a check of the overlap.
 
-The items are indexed by their word n-grams, without case or punctuation. Every passage of every
-document is a query, and retrieves all items that reach a share of the score of their own text.
-Passages overlap by half and are twice as long as the longest item, so no leak is cut in two.
+An item's question and its answer are indexed apart, by their word n-grams without case or
+punctuation, so that a long answer cannot hide a leaked question. Every passage of every document is
+a query, and retrieves all entries that reach a share of the score of their own text. Passages
+overlap by half and are twice as long as the longest entry, so no leak is cut in two.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,15 +18,21 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import Ragged, find_sorted, run_offsets, text_batches
 from wattledger.llm.block_max_wand import BlockMaxIndex
-from wattledger.llm.tasks import NODE, PerWorker, node_of
+from wattledger.llm.tasks import NODE, PerWorker, lookup_spread, node_of
 from wattledger.llm.words import bare_words, ngrams
-from wattledger.operators.joins import lookup
 from wattledger.sources.scratch import materialize, scratch_folder, stage
 
 _FULL_SCORE = 1 << 30
 _SHORTEST_STRIDE = 64
+# Room for a label such as "The answer is" between the two parts of an item.
+_WORDS_BETWEEN = 4
+_QUESTION_MARKS = "?？؟"
+_ENTRIES = (
+    "item bigint, item_id bigint, words array<bigint>, question_words bigint, first bigint, "
+    "past bigint, terms array<bigint>"
+)
 _MATCHES = (
-    f"node {NODE}, item_id bigint, first_word bigint, score double, "
+    f"node {NODE}, item_id bigint, score double, first_word bigint, "
     "question_overlap double, answer_overlap double, leaked boolean"
 )
 
@@ -33,9 +41,13 @@ _MATCHES = (
 class Leakage:
     """What counts as a leak.
 
-    An item is retrieved at ``min_score`` of its own BM25 score. Its question or answer overlaps a
-    passage if ``min_overlap`` of its words lie in terms that the passage has close together. The
+    An entry is retrieved at ``min_score`` of its own BM25 score. A question or an answer overlaps
+    the document if ``min_overlap`` of its words lie in terms that stand close together there. The
     item has leaked if both overlap, or if one does with at least ``min_words`` words.
+
+    A term is ``term_words`` words in a row, or the whole of a shorter text. In scripts without
+    spaces a character is a word. A part of fewer than ``min_words`` words proves nothing alone and
+    needs no entry; if both are so short, the item is indexed whole.
     """
 
     term_words: int = 3
@@ -55,109 +67,133 @@ def split_items(benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     text = F.coalesce(text_col, F.lit(""))
     words = F.regexp_extract_all(text, F.lit(r"\s*+\S+"), 0)
     half = F.array_join(F.slice(words, 1, F.ceil(F.size(words) / 2).cast("int")), "")
-    to_last_mark = F.length(text) - F.length(F.substring_index(text, "?", -1))
-    cut = F.when(text.contains("?"), to_last_mark).otherwise(F.length(half))
+    marked = F.translate(text, _QUESTION_MARKS, "?" * len(_QUESTION_MARKS))
+    to_last_mark = F.length(text) - F.length(F.substring_index(marked, "?", -1))
+    cut = F.when(marked.contains("?"), to_last_mark).otherwise(F.length(half))
     return benchmark.withColumns({"question": F.left(text, cut), "answer": F.substr(text, cut + 1)})
 
 
-def _item_terms(items: DataFrame, width: int) -> DataFrame:
-    """The distinct items that have terms: their ``terms`` in order, and their question's length."""
+def _terms(words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every ``width`` consecutive words."""
+    return ngrams(Ragged(words.view(np.uint64), np.array([0, len(words)])), width).values.view(int)
 
-    @F.arrow_udf("array<bigint>")
-    def terms(texts: pa.Array) -> pa.Array:
-        hashes = ngrams(bare_words(texts), width)
-        return Ragged(hashes.values.view(np.int64), hashes.offsets).to_lists()
 
-    @F.arrow_udf("bigint")
-    def word_count(texts: pa.Array) -> pa.Array:
-        return pa.array(bare_words(texts).lengths)
+def _entries(items: DataFrame, leakage: Leakage) -> DataFrame:
+    """What is indexed of the distinct items: the ``terms`` of their words ``first`` to ``past``."""
+
+    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, entries = [], []
+            for row, parts in enumerate(zip(*map(bare_words, (batch["question"], batch["answer"])))):
+                words, split = np.concatenate(parts).view(int), len(parts[0])
+                spans = [(0, split), (split, len(words))]
+                spans = [(first, past) for first, past in spans if past - first >= leakage.min_words]
+                for first, past in spans or [(0, len(words))] * bool(len(words)):
+                    terms = _terms(words[first:past], min(leakage.term_words, past - first))
+                    rows.append(row)
+                    entries.append((words, split, first, past, terms))
+            if rows:
+                columns = (*batch.select(["item", "item_id"]).take(rows).columns, *zip(*entries))
+                yield pa.record_batch(list(map(pa.array, columns)), _ENTRIES.split()[::2])
 
     distinct = items.select(F.col("item_id").cast("long"), "question", "answer").distinct()
-    termed = distinct.select(
-        F.xxhash64(F.to_json(F.struct("*"))).alias("item"),
-        "item_id",
-        word_count("question").alias("question_words"),
-        terms(F.concat_ws(" ", "question", "answer")).alias("terms"),
-    )
-    return materialize(termed).where(F.size("terms") > 0)
+    keyed = distinct.withColumn("item", F.xxhash64(F.to_json(F.struct("*"))))
+    entries = keyed.mapInArrow(index, _ENTRIES).withColumn("entry", F.xxhash64("item", "first"))
+    return materialize(entries.drop("item"))
 
 
-def _with_bm25(items: DataFrame, count: int, mean_terms: float, leakage: Leakage) -> DataFrame:
-    """Add each item's distinct terms with their BM25 weights, as ``postings``."""
-    occurrences = items.select("item", F.size("terms").alias("n"), F.explode("terms").alias("term"))
-    postings = occurrences.groupBy("term", "item", "n").agg(F.count("*").alias("tf"))
+def _with_bm25(entries: DataFrame, count: int, mean_terms: float, leakage: Leakage) -> DataFrame:
+    """Add each entry's distinct terms with their BM25 weights, as ``postings``."""
+    held = entries.select("entry", F.size("terms").alias("n"), F.explode("terms").alias("term"))
+    postings = held.groupBy("term", "entry", "n").agg(F.count("*").alias("tf"))
     spread = postings.groupBy("term").agg(F.count("*").alias("df"))
     tf, df = F.col("tf"), F.col("df")
     damping = leakage.k1 * (1 - leakage.b + leakage.b * F.col("n") / mean_terms)
     weight = F.log1p((count - df + 0.5) / (df + 0.5)) * tf * (leakage.k1 + 1) / (tf + damping)
     listed = F.sort_array(F.collect_list(F.struct("term", weight.alias("weight"))))
-    weighted = postings.join(spread, "term").groupBy("item").agg(listed.alias("postings"))
-    return items.join(weighted, "item")
+    weighted = postings.join(spread, "term").groupBy("entry").agg(listed.alias("postings"))
+    return entries.drop("terms").join(weighted, "entry")
+
+
+class _Verdict(NamedTuple):
+    """Where an entry lies in a document, and how much of each part of its item is there."""
+
+    first_word: int
+    question_overlap: float | None
+    answer_overlap: float | None
+    leaked: bool
 
 
 class _Matcher:
-    """Retrieves and verifies the items of one shard of the index."""
+    """Retrieves and verifies the entries of one shard of the index."""
 
-    def __init__(self, leakage: Leakage, stride: int, items: pa.Table):
+    def __init__(self, leakage: Leakage, stride: int, entries: pa.Table):
         self._leakage, self._stride = leakage, stride
-        self._item_ids = items["item_id"].combine_chunks()
-        self._terms = Ragged.of_lists(items["terms"])
-        self._question_words = items["question_words"].to_numpy()
-        postings = items["postings"].combine_chunks()
-        item = postings.value_parent_indices().to_numpy()
+        self._item_ids = entries["item_id"].combine_chunks()
+        self._words = Ragged.of_lists(entries["words"])
+        self._cuts = np.column_stack([entries[name] for name in ("first", "past", "question_words")])
+        self._widths = np.unique(np.minimum(self._cuts[:, 1] - self._cuts[:, 0], leakage.term_words))
+        postings = entries["postings"].combine_chunks()
+        entry = postings.value_parent_indices().to_numpy()
         terms, weights = (field.to_numpy() for field in postings.flatten().flatten())
-        impacts = np.ceil(_FULL_SCORE * weights / np.bincount(item, weights)[item])
-        self._index = BlockMaxIndex(terms, item, impacts.astype(np.int64))
-
-    def _cover(self, item: int, places: np.ndarray, hashes: np.ndarray) -> tuple[int, int, int]:
-        """Where an item's terms lie densest, and the question and answer words that they cover."""
-        terms = self._terms[item]
-        places = places[find_sorted(np.sort(terms), hashes[places])[1]]
-        ends = np.searchsorted(places, places + 2 * len(terms))
-        first = np.argmax(ends - np.arange(len(places)))
-        _, found = find_sorted(np.sort(hashes[places[first : ends[first]]]), terms)
-        covered = np.convolve(found, np.ones(self._leakage.term_words, bool))
-        split = self._question_words[item]
-        return places[first], covered[:split].sum(), covered[split:].sum()
-
-    def _passages(self, terms: Ragged, places: np.ndarray) -> Ragged:
-        """For each passage with indexed terms, which of the ``places`` lie in it."""
-        row = np.searchsorted(terms.offsets, places, "right") - 1
-        later = places - (places - terms.offsets[row]) % self._stride
-        has_earlier = np.flatnonzero(later > terms.offsets[row])
-        starts = np.concatenate([later, later[has_earlier] - self._stride])
-        hits = np.concatenate([np.arange(len(places)), has_earlier])
-        order = np.argsort(starts, kind="stable")
-        return Ragged(hits[order], run_offsets(starts[order]))
+        impacts = np.ceil(_FULL_SCORE * weights / np.bincount(entry, weights)[entry])
+        self._index = BlockMaxIndex(terms, entry, impacts.astype(np.int64))
+
+    def _retrieve(self, words: Ragged) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The start among all words, the entry and the score of everything that a passage finds."""
+        cursors = []
+        for width in self._widths:
+            terms = ngrams(words, width)
+            hits, numbers = self._index.find_terms(terms.values.view(np.int64))
+            row = np.searchsorted(terms.offsets, hits, "right") - 1
+            if width == 1 < self._leakage.term_words:
+                hits, numbers, row = np.stack([hits, numbers, row])[:, words.lengths[row] == 1]
+            later = (hits - terms.offsets[row]) // self._stride * self._stride
+            for start in (later, np.maximum(later - self._stride, 0)):
+                cursors.append(words.offsets[row] + start << 32 | numbers)
+        start, term = np.divmod(np.unique(np.concatenate(cursors)), 1 << 32)
+        return self._index.search(start, term, max(1, int(self._leakage.min_score * _FULL_SCORE)))
+
+    def _covered(self, part: np.ndarray, stretch: np.ndarray) -> int:
+        """How many of a part's words lie in terms that a stretch of words has too."""
+        width = min(self._leakage.term_words, len(part))
+        _, found = find_sorted(np.sort(_terms(stretch, width)), _terms(part, width))
+        return int(np.convolve(found, np.ones(width, bool)).sum())
+
+    def _verify(self, entry: int, text: np.ndarray, start: int) -> _Verdict:
+        """Measure an entry where its terms lie densest in a passage, and the other part nearby."""
+        leakage, words, (first, past, split) = self._leakage, self._words[entry], self._cuts[entry]
+        width = min(leakage.term_words, past - first)
+        passage = _terms(text[start : start + 2 * self._stride + width - 1], width)
+        _, is_hit = find_sorted(np.sort(_terms(words[first:past], width)), passage)
+        hits = start + np.flatnonzero(is_hit)
+        ends = np.searchsorted(hits, hits + 2 * (past - first))
+        densest = np.argmax(ends - np.arange(len(hits)))
+        begin, end = hits[densest], hits[ends[densest] - 1] + width
+
+        overlaps, is_enough_alone = [], False
+        for span in ((0, split), (split, len(words))):
+            part = words[slice(*span)]
+            reach = 0 if span == (first, past) else 2 * len(part) + _WORDS_BETWEEN
+            covered = len(part) and self._covered(part, text[max(begin - reach, 0) : end + reach])
+            overlaps.append(covered / len(part) if len(part) else None)
+            is_enough_alone |= covered >= leakage.min_words and overlaps[-1] >= leakage.min_overlap
+        has_both = all(overlap is None or overlap >= leakage.min_overlap for overlap in overlaps)
+        return _Verdict(begin, *overlaps, is_enough_alone or has_both)
 
     def match(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        leakage = self._leakage
-        terms = ngrams(bare_words(batch["text"]), leakage.term_words)
-        hashes = terms.values.view(np.int64)
-        places, numbers = self._index.find_terms(hashes)
-        passages = self._passages(terms, places)
-        cursors = np.unique(passages.rows() << 32 | numbers[passages.values])
-        threshold = max(1, int(leakage.min_score * _FULL_SCORE))
-        passage, item, score = self._index.search(cursors >> 32, cursors % (1 << 32), threshold)
-
-        covers = [self._cover(i, places[passages[p]], hashes) for p, i in zip(passage, item)]
-        covers = np.array(covers, np.int64).reshape(-1, 3).T
-        first, covered = covers[0], covers[1:]
-        asked = self._question_words[item]
-        words = np.stack([asked, self._terms.lengths[item] + leakage.term_words - 1 - asked])
-        overlap = covered / np.maximum(words, 1)
-        overlaps = (overlap >= leakage.min_overlap) | (words == 0)
-        alone = overlaps & (covered >= leakage.min_words)
-        row = np.searchsorted(terms.offsets, first, "right") - 1
+        words = bare_words(batch["text"])
+        start, entry, score = self._retrieve(words)
+        row = np.searchsorted(words.offsets, start, "right") - 1
+        texts = (words[number] for number in row)
+        verdicts = list(map(self._verify, entry, texts, start - words.offsets[row]))
+        kinds = zip(_Verdict._fields, (pa.int64(), pa.float64(), pa.float64(), pa.bool_()))
         return pa.record_batch(
             {
                 "node": batch["node"].take(row),
-                "item_id": self._item_ids.take(item),
-                "first_word": first - terms.offsets[row],
+                "item_id": self._item_ids.take(entry),
                 "score": np.minimum(score / _FULL_SCORE, 1),
-                "question_overlap": pa.array(overlap[0], mask=words[0] == 0),
-                "answer_overlap": pa.array(overlap[1], mask=words[1] == 0),
-                "leaked": overlaps.all(axis=0) | alone.any(axis=0),
+                **dict(zip(_Verdict._fields, pa.array(verdicts, pa.struct(kinds)).flatten())),
             }
         )
 
@@ -167,21 +203,21 @@ def _match_batches(matcher: PerWorker, batches: Iterator[pa.RecordBatch]):
 
 
 def _matches(rows: DataFrame, items: DataFrame, leakage: Leakage, shard_terms: int) -> DataFrame:
-    """Every retrieved pair of passage and item, with its overlaps.
+    """Every retrieved pair of passage and entry, with its overlaps.
 
     The weights come from all items. The index is then broadcast in as many shards as keep each at
     about ``shard_terms``, and the corpus is scanned once per shard, without a shuffle.
     """
-    spark, items = rows.sparkSession, _item_terms(items, leakage.term_words)
+    spark, entries = rows.sparkSession, _entries(items, leakage)
     size = F.size("terms")
-    count, total, longest = items.agg(F.count("*"), F.sum(size), F.max(size)).first()
+    count, total, longest = entries.agg(F.count("*"), F.sum(size), F.max(size)).first()
     if not count:
         return spark.createDataFrame([], _MATCHES)
-    index = stage(_with_bm25(items, count, total / count, leakage))
+    index = stage(_with_bm25(entries, count, total / count, leakage))
     build = partial(_Matcher, leakage, max(_SHORTEST_STRIDE, longest))
     shards, folder = -(-total // shard_terms), scratch_folder(spark, "matches")
     for shard in range(shards):
-        part = index.where(F.pmod("item", F.lit(shards)) == shard).toArrow()
+        part = index.where(F.pmod("entry", F.lit(shards)) == shard).toArrow()
         matcher = PerWorker(spark, build, part)
         rows.mapInArrow(partial(_match_batches, matcher), _MATCHES).write.parquet(folder, "append")
         matcher.release()
@@ -217,13 +253,13 @@ def find_contamination(
     ``first_word`` of its best match, ties going to the smaller item id.
 
     Null texts are empty. An item without a question or without an answer is judged by the other
-    part, and one with fewer words than a term matches nothing. Repeated items count once. Every
-    document row is judged by its own text, also if its id is null or repeated. Without items all
-    documents are clean. Other columns are ignored.
+    part. One of a single word has leaked only into a document that is this word, and one without
+    words into none. Repeated items count once. Every document row is judged by its own text, also
+    if its id is null or repeated. Without items all documents are clean. Other columns are ignored.
     """
     rows = docs.select(node_of(id_col, text_col), F.col(text_col).alias("text"))
     leaks = _leaks(rows, items, leakage, shard_terms)
-    return lookup(rows.select("node"), leaks, "node", "left", salt_by="node").select(
+    return lookup_spread(rows.select("node"), leaks, "node", "left").select(
         F.col("node.id").alias(id_col),
         F.col("n_items").isNotNull().alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),
@@ -244,5 +280,5 @@ def drop_contaminated(
     node = node_of(id_col, text_col)
     leaks = _leaks(docs.select(node, F.col(text_col).alias("text")), items, leakage, shard_terms)
     whole = docs.select(node, F.struct("*").alias("row"))
-    judged = lookup(whole, leaks.select("node", "n_items"), "node", "left", salt_by="node")
+    judged = lookup_spread(whole, leaks.select("node", "n_items"), "node", "left")
     return judged.where("n_items IS NULL").select("row.*")

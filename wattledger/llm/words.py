@@ -8,6 +8,8 @@ from wattledger.llm.arrays import Ragged, offsets_of, ranges
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+# The scripts that are written without spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -68,8 +70,9 @@ def spaced_words(texts: pa.Array) -> Ragged:
 
 
 def bare_words(texts: pa.Array) -> Ragged:
-    """The runs of letters and digits of any script, in lower case."""
+    """The runs of letters and digits, in lower case. In a script without spaces, each by itself."""
     plain = pc.replace_substring_regex(texts, r"[^\x00-\x7F\pL\pM\pN]", " ")
+    plain = pc.replace_substring_regex(plain, _UNSPACED, r" \0 ")
     data = Ragged.of_bytes(pc.utf8_lower(plain))
     letters = between(data.values, "a", "z") | (data.values > 0x7F)
     return _hash_words(data, letters | between(data.values, "0", "9"))
