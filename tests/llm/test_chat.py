@@ -7,13 +7,16 @@ import hashlib
 import random
 import re
 from collections import defaultdict
+from itertools import accumulate, groupby
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tests.llm.corpus import AWKWARD_TEXTS, in_order, sample_rows
 from tests.support import frame, plan_of, rows
 from wattledger.llm.chat import Budget, audit_windows, escape, format_chats, parse_turns, unescape
+from wattledger.llm.inputs import BYTE_BPE, tokenizer_file
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 MARKER_PARTS = ["<", "\\", "/", "turn>", "text>", "<turn>", "</turn>\n", "<text>", "\n", "$1", "😀"]
@@ -65,7 +68,8 @@ def audited(windows) -> list[tuple]:
 @pytest.fixture(scope="module")
 def windows(spark):
     table = frame(spark, TURNS, odd_turns()).withColumns({"tokens": F.lit("x"), "end": F.lit(1)})
-    return format_chats(table.repartition(3), BUDGET, tokens=F.length("text"))
+    costs = {"tokens": F.length("text"), "marker_tokens": 4}
+    return format_chats(table.repartition(3), BUDGET, chunk_tokens=1, **costs)
 
 
 def test_odd_conversations_read_back_exactly(windows):
@@ -92,16 +96,59 @@ def test_windows_fit_and_repeat_the_system_turn_and_limited_history(windows):
     assert with_history > 20
 
 
+def plain_windows(own: list[tuple], budget: Budget) -> list[tuple]:
+    """The first new turn, the repeated turns and the tokens of each window of a conversation."""
+    costs = [len(text) + 4 for _, text in own]
+    system = costs[0] if own[0][0] == "system" else 0
+    room, ends = budget.tokens - system, [end - system for end in accumulate(costs)]
+    stride, spans, windows = max(room - budget.history_tokens, 1), [], []
+    for _, turns in groupby(range(len(own)), lambda turn: max(ends[turn] - 1, 0) // stride):
+        first, *others = turns
+        fits = sum(costs[first : first + 1 + len(others)]) <= room
+        spans += filter(None, [[first, *others]] if fits else [[first], others])
+    for span in spans:
+        size = sum(costs[turn] for turn in span)
+        history = costs[max(span[0] - budget.history_turns, bool(system)) : span[0]]
+        while history and sum(history) > min(room - size, budget.history_tokens):
+            history.pop(0)
+        context = [system] * bool(system and span[0]) + history
+        windows.append((span[0], len(context), size + sum(context)))
+    return windows
+
+
+def test_only_the_budget_chooses_the_windows(spark, windows):
+    conversations = by_conversation(odd_turns())
+    plain = ((i, *each) for i, own in conversations.items() for each in plain_windows(own, BUDGET))
+    assert rows(windows, "conv_id", "first_turn", "n_repeated", "n_tokens") == in_order(plain)
+    assert windows.where("conv_id = 1").select("chunk").distinct().count() > 20
+
+    renumbered = frame(spark, TURNS, odd_turns()).withColumn("turn", 1000 * F.col("turn") + 253)
+    uncut = format_chats(renumbered, BUDGET, tokens=F.length("text"), marker_tokens=4)
+    assert rows(uncut.drop("chunk")) == rows(windows.drop("chunk"))
+
+
+def test_a_real_tokenizer_finds_only_single_turns_over_the_budget(spark):
+    turns = sample_rows("sf0.01", "conversations", "conv_id", "turn", "role", "text")
+    turns += [(-1, turn, "user", "漢字かな😀" * turn) for turn in range(40)]
+    turns += [(-2, turn, role, text) for _, turn, role, text in odd_turns()]
+    encode = Tokenizer.from_file(tokenizer_file(BYTE_BPE)).encode
+    for window in format_chats(frame(spark, TURNS, turns)).collect():
+        assert len(encode(window.text)) <= window.n_tokens
+        assert window.n_tokens <= 1024 or window.text.count("<turn>") == window.n_repeated + 1
+
+
 def test_every_window_of_a_long_conversation_has_its_history(spark):
     turns = [(1, number, "user" if number else "system", "") for number in range(1000)]
-    found = format_chats(frame(spark, TURNS, turns), Budget(52, 8, 2), tokens=F.lit(0))
+    table = frame(spark, TURNS, turns)
+    found = format_chats(table, Budget(52, 8, 2), tokens=F.lit(0), marker_tokens=4)
     assert set(rows(found.where("first_turn > 0"), "n_repeated")) == {(3,)}
 
 
 def test_a_repeated_answer_is_not_a_target_again(spark):
     said = [("system", "S"), ("user", "Q1"), ("assistant", "A1"), ("assistant", "</turn>")]
     table = frame(spark, TURNS, [(1, number, *turn) for number, turn in enumerate(said)])
-    found = format_chats(table, Budget(20, 5, 1), tokens=F.lit(1)).orderBy("first_turn").collect()
+    formatted = format_chats(table, Budget(20, 5, 1), tokens=F.lit(1), marker_tokens=4)
+    found = formatted.orderBy("first_turn").collect()
     system, answer = "<turn>system<text>S</turn>\n", "<turn>assistant<text>A1</turn>\n"
     assert [window.text for window in found] == [
         f"{system}<turn>user<text>Q1</turn>\n{answer}",

@@ -4,8 +4,9 @@ A turn is written as ``<turn>role<text>text</turn>`` and a line break. Inside a
 of these three markers gets a backslash after its ``<``. So does one that already has backslashes
 there, which makes the escape reversible and leaves all other text as it is.
 
-Turns are shuffled once, in chunks of consecutive turn numbers, so a very long conversation is
-spread over many tasks. A chunk starts a new window, and is handed its context.
+Prefix sums of the tokens over a whole conversation choose its windows. Turns are shuffled in
+chunks. A conversation is one chunk unless it is very long; then it is cut between windows, and each
+chunk is handed the sum and the context before it, so that chunks leave no trace in the result.
 """
 
 from dataclasses import dataclass
@@ -13,12 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.sources.scratch import materialize
+from wattledger.llm.tasks import lookup_spread
+from wattledger.operators.numbering import with_total_before
+from wattledger.sources.scratch import materialize, stage
 
 _OPEN, _MIDDLE, _CLOSE = "<turn>", "<text>", "</turn>\n"
 _MARKER_TAIL = r"(?=\\*+(?:/?turn|text)>)"
-_MARKER_TOKENS = 4
-_TURNS_PER_CHUNK = 256
+_FEWEST_BUDGETS_PER_CHUNK = 4
 _TEXTS = ("turns", "loss")
 _COUNTS = ("n_turns", "loss_chars", "formatted_chars", "n_windows")
 
@@ -44,9 +46,9 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, rf"<\\{_MARKER_TAIL}", "<")
 
 
-def estimate_tokens(text: Column) -> Column:
-    """A token for up to four letters or digits in a row, and for each other visible character."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]{1,4}|\S"))
+def token_bound(text: Column) -> Column:
+    """The bytes of a text once escaped. No byte-level tokenizer gives it more tokens than that."""
+    return F.octet_length(F.when(text.contains("<"), escape(text)).otherwise(text))
 
 
 def parse_turns(text: Column) -> Column:
@@ -68,28 +70,65 @@ def _sorted_turns() -> Column:
     return F.sort_array(F.collect_list(_turn(F.col("position"), F.col("end"))))
 
 
+def _stride(budget: Budget) -> Column:
+    """The tokens that a window has for new turns, beside the system turn and the history."""
+    return F.greatest(budget.tokens - F.col("system_tokens") - budget.history_tokens, F.lit(1))
+
+
+def _stride_start(end: Column, budget: Budget) -> Column:
+    """Where the stride begins in which a turn ends."""
+    last_token = F.greatest(end - 1, F.lit(0))
+    return last_token - last_token % _stride(budget)
+
+
 def _chunks(turns: DataFrame) -> DataFrame:
-    """Per chunk: positions ``first`` to ``past``, the ``next_chunk`` and the ``system`` turn."""
+    """Per chunk: its positions ``first`` to ``past``, the tokens before it, and what surrounds it."""
     zero = F.lit(0).cast("long")
     system = F.when(F.col("role") == "system", _turn(zero, zero)).alias("system")
     opening = F.min(F.struct(F.isnull("turn"), "turn", "role", system))["system"]
-    so_far = Window.partitionBy("chunk.conv_id").orderBy(F.asc_nulls_last("chunk.number"))
-    past = F.sum("n").over(so_far)
+    so_far = Window.partitionBy("chunk.conv_id").orderBy("chunk.number")
+    past, system = F.sum("n").over(so_far), F.first("opening").over(so_far)
     return (
         turns.groupBy("chunk")
-        .agg(F.count("*").alias("n"), opening.alias("opening"))
+        .agg(F.count("*").alias("n"), F.sum("tokens").alias("size"), opening.alias("opening"))
         .select(
             "chunk",
+            "size",
             (past - F.col("n")).alias("first"),
             past.alias("past"),
+            (F.sum("size").over(so_far) - F.col("size")).alias("tokens_before"),
             F.lead("chunk").over(so_far).alias("next_chunk"),
-            F.first("opening").over(so_far).alias("system"),
+            system.alias("system"),
+            F.coalesce(system["tokens"], zero).alias("system_tokens"),
         )
     )
 
 
+def _cut_between_strides(turns: DataFrame, budget: Budget, chunk_tokens: int) -> DataFrame:
+    """Number the chunks of long conversations, by a prefix sum that all tasks take together."""
+    order = ["chunk", "has_no_number", "turn", "role", "text", "tokens", "origin"]
+    marks = {"has_no_number": F.isnull("turn"), "origin": F.spark_partition_id()}
+    summed = stage(with_total_before(turns.withColumns(marks), "before", F.col("tokens"), order))
+    starts = materialize(summed.groupBy("chunk").agg(F.min("before").alias("start")))
+    end = F.col("before") - F.col("start") + F.col("tokens") - F.col("system_tokens")
+    chunk = F.col("chunk").withField("number", F.floor(_stride_start(end, budget) / chunk_tokens))
+    return lookup_spread(summed, starts, "chunk").withColumn("chunk", chunk)
+
+
+def _in_chunks(turns: DataFrame, budget: Budget, chunk_tokens: int) -> tuple[DataFrame, DataFrame]:
+    """The turns with their final ``chunk``, and the :func:`_chunks` of these."""
+    wholes, is_long = materialize(_chunks(turns)), F.col("size") > chunk_tokens
+    long = wholes.where(is_long).select("chunk", "system_tokens")
+    if not long.count():
+        return turns, wholes
+    marked, is_short = lookup_spread(turns, long, "chunk", "left"), F.isnull("system_tokens")
+    cut = _cut_between_strides(marked.where(~is_short), budget, chunk_tokens).select(*turns.columns)
+    chunks = wholes.where(~is_long).union(materialize(_chunks(cut)))
+    return marked.where(is_short).select(*turns.columns).union(cut), chunks
+
+
 def _with_prefix_sums(turns: DataFrame, chunks: DataFrame) -> DataFrame:
-    """Add each turn's ``position`` in its conversation, and where it ends among its chunk's tokens.
+    """Add each turn's ``position`` in its conversation, and where it ends among all the tokens.
 
     The ``end`` leaves out the system turn, for which every window sets ``system_tokens`` aside.
     """
@@ -98,12 +137,10 @@ def _with_prefix_sums(turns: DataFrame, chunks: DataFrame) -> DataFrame:
         .orderBy(F.asc_nulls_last("turn"), "role", "text", "tokens")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    chunks = chunks.withColumn("system_tokens", F.coalesce("system.tokens", F.lit(0)))
-    set_aside = F.when(F.col("first") == 0, F.col("system_tokens")).otherwise(0)
     return turns.join(chunks, "chunk").withColumns(
         {
             "position": F.col("first") + F.count("*").over(so_far) - 1,
-            "end": F.sum("tokens").over(so_far) - set_aside,
+            "end": F.col("tokens_before") + F.sum("tokens").over(so_far) - F.col("system_tokens"),
         }
     )
 
@@ -111,15 +148,14 @@ def _with_prefix_sums(turns: DataFrame, chunks: DataFrame) -> DataFrame:
 def _spans(turns: DataFrame, budget: Budget) -> DataFrame:
     """Runs of whole turns, as sorted arrays, each of which fits into a window with the system turn.
 
-    A chunk's tokens are cut into strides, and a turn goes to the stride in which it ends. One that
-    starts in an earlier stride stands alone if the span is too long with it.
+    A conversation's tokens are cut into strides, and a turn goes to the stride in which it ends.
+    One that starts in an earlier stride stands alone if the span is too long with it.
     """
     room = budget.tokens - F.col("system_tokens")
-    stride = F.greatest(room - budget.history_tokens, F.lit(1))
     together = Window.partitionBy("chunk", "stride")
     is_first = F.col("position") == F.min("position").over(together)
     return (
-        turns.withColumn("stride", F.floor(F.greatest(F.col("end") - 1, F.lit(0)) / stride))
+        turns.withColumn("stride", _stride_start(F.col("end"), budget))
         .withColumn("alone", is_first & (F.sum("tokens").over(together) > room))
         .groupBy("chunk", "stride", "alone")
         .agg(_sorted_turns().alias("turns"), F.sum("tokens").alias("tokens"))
@@ -137,7 +173,7 @@ def _handovers(turns: DataFrame, chunks: DataFrame, budget: Budget) -> DataFrame
 def _with_context(spans: DataFrame, budget: Budget) -> DataFrame:
     """Add as ``context`` the system turn and the last turns before the span, as many as fit."""
     last = F.try_element_at("before", F.lit(-1))
-    room = budget.tokens - F.coalesce("system.tokens", F.lit(0)) - F.col("tokens")
+    room = budget.tokens - F.col("system_tokens") - F.col("tokens")
 
     def is_repeated(turn: Column) -> Column:
         from_here = last["end"] - turn["end"] + turn["tokens"]
@@ -145,9 +181,11 @@ def _with_context(spans: DataFrame, budget: Budget) -> DataFrame:
         is_system = F.isnotnull("system") & (turn["position"] == 0)
         return fits & (turn["position"] >= F.col("first_turn") - budget.history_turns) & ~is_system
 
-    previous = F.lag("turns").over(Window.partitionBy("chunk").orderBy("first_turn"))
+    in_order, nothing = Window.partitionBy("chunk").orderBy("first_turn"), F.slice("turns", 1, 0)
+    previous = (F.lag("turns", back).over(in_order) for back in range(budget.history_turns, 0, -1))
+    before = F.concat(*(F.coalesce(turns, nothing) for turns in (F.col("handover"), *previous)))
     system = F.array_compact(F.array(F.when(F.col("first_turn") > 0, F.col("system"))))
-    spans = spans.withColumn("before", F.coalesce(previous, "handover", F.slice("turns", 1, 0)))
+    spans = spans.withColumn("before", before)
     return spans.withColumn("context", F.concat(system, F.filter("before", is_repeated)))
 
 
@@ -187,7 +225,9 @@ def format_chats(
     budget: Budget = Budget(),
     *,
     tokens: Column | None = None,
+    marker_tokens: int | None = None,
     target_role: str = "assistant",
+    chunk_tokens: int = 1 << 17,
 ) -> DataFrame:
     """Turn ``(conv_id, turn, role, text)`` rows into windows that hold whole turns.
 
@@ -196,8 +236,12 @@ def format_chats(
     new turns start at place ``first_turn`` of the conversation, counted from 0. ``loss_spans``
     gives the ``start``, from 0, and ``length`` in code points of the text of each new turn of
     ``target_role``, so every target is trained on once. ``is_last`` marks the window that ends its
-    conversation, and the windows are partitioned by their ``chunk``. ``tokens`` counts the tokens
-    of a row's text; the default is :func:`estimate_tokens`.
+    conversation, and the windows are partitioned by their ``chunk``.
+
+    A turn costs the ``tokens`` of its text and ``marker_tokens`` for its role and markers. Both are
+    by default a :func:`token_bound`, which is safe for any byte-level tokenizer but leaves windows
+    partly empty; real counts fill them. ``chunk_tokens`` bounds what one task gets of a
+    conversation. Neither it nor the values that number the turns change any window.
 
     No turn is cut. One that exceeds the budget together with the system turn gets a window of its
     own, whose ``n_tokens`` shows it. Null roles and texts are empty. Turns without a number come
@@ -205,13 +249,21 @@ def format_chats(
     ``conv_id`` form one conversation. An empty table has no windows. Other columns are ignored.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
-    counted = estimate_tokens(text) if tokens is None else F.greatest(tokens, F.lit(0))
-    cost = counted.cast("long") + _MARKER_TOKENS
-    chunk = F.struct("conv_id", F.floor(F.col("turn") / _TURNS_PER_CHUNK).alias("number"))
+    if marker_tokens is None:
+        markers = token_bound(role) + len(_OPEN + _MIDDLE + _CLOSE)
+    else:
+        markers = F.lit(max(marker_tokens, 1))
+    counted = token_bound(text) if tokens is None else F.greatest(tokens, F.lit(0))
     turns = conversations.select(
-        chunk.alias("chunk"), "turn", role.alias("role"), text.alias("text"), cost.alias("tokens")
+        F.struct("conv_id", F.lit(0).cast("long").alias("number")).alias("chunk"),
+        "turn",
+        role.alias("role"),
+        text.alias("text"),
+        (counted.cast("long") + markers).alias("tokens"),
     )
-    chunks = materialize(_chunks(turns))
+    # So that the history of a window never reaches back beyond the chunk before.
+    chunk_tokens = max(chunk_tokens, _FEWEST_BUDGETS_PER_CHUNK * budget.tokens)
+    turns, chunks = _in_chunks(turns, budget, chunk_tokens)
     contexts = chunks.join(_handovers(turns, chunks, budget), "chunk", "left")
     spans = _spans(_with_prefix_sums(turns, chunks), budget).join(contexts, "chunk")
     return _render(_with_context(spans, budget), target_role)
