@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ROUNDS = 10
+_LONGEST_WALK = 160
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -29,7 +30,7 @@ class Feistel:
 
     The two halves are the fields at even and at odd places. Each step adds a keyed hash of one half
     to every field of the other, modulo that field's radix. So it permutes exactly the values that
-    the ranges allow, and needs no cycle walking. Each ``tweak`` gives another permutation.
+    the ranges allow. Each ``tweak`` gives another permutation.
     """
 
     def __init__(self, key: str, tweak: str):
@@ -60,3 +61,17 @@ class Feistel:
         steps = F.sequence(F.lit(0), F.lit(_ROUNDS - 1))
         mixed = F.aggregate(steps, fields, lambda state, number: self._step(state, number))
         return F.transform(mixed, lambda field: field["low"] + field["offset"])
+
+
+def cycle_walk(
+    start: Column, step: Callable[[Column], Column], is_allowed: Callable[[Column], Column]
+) -> Column:
+    """Apply a permutation until its value is allowed, which permutes the allowed values.
+
+    Where a third of all values are allowed, the chance that a walk does not end is below 1e-28.
+    """
+
+    def walk(value: Column, number: Column) -> Column:
+        return F.when((number > 0) & is_allowed(value), value).otherwise(step(value))
+
+    return F.aggregate(F.sequence(F.lit(0), F.lit(_LONGEST_WALK)), start, walk)

@@ -1,5 +1,6 @@
 """Where the named queries and the corpus pipeline get their tables, vocabularies and key."""
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
 KEY_SETTING = "spark.wattledger.pseudonym.secret"
 
+_LOG = logging.getLogger(__name__)
 _TRIAL_KEY = "public key for trial runs"
 
 
@@ -31,4 +33,7 @@ def tokenizer_file(name: str) -> str:
 
 def pseudonym_key(spark: SparkSession) -> str:
     """The session's ``KEY_SETTING``. Without it, a public key that suits only trial runs."""
-    return spark.conf.get(KEY_SETTING, _TRIAL_KEY)
+    if key := spark.conf.get(KEY_SETTING, None):
+        return key
+    _LOG.warning("%s is not set: anyone can undo pseudonyms under the public key", KEY_SETTING)
+    return _TRIAL_KEY

@@ -5,6 +5,7 @@ the valid values of its format. Equal values therefore stay equal in all documen
 stay different, and there is neither a table of values nor a shuffle.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -13,16 +14,28 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.feistel import Feistel, let, ranged
+from wattledger.llm.feistel import Feistel, cycle_walk, let, ranged
 
 _FIRST_DAY = date(1900, 1, 1)
 # The 73,049 days from 1900 to 2099 as the product of two radices.
 _DAY_RADICES = (17, 4297)
 _MONTH = (
-    "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+    "(?:Jan(?:uary)?|Feb(?:ruary)?|Mar(?:ch)?|Apr(?:il)?|May|June?|July?|Aug(?:ust)?"
+    "|Sep(?:tember)?|Oct(?:ober)?|Nov(?:ember)?|Dec(?:ember)?)"
 )
 _YEAR = r"(?:19|20)\d\d"
+_DATE_FIELDS = {
+    "yyyy": _YEAR,
+    "MMMM": r"(?:\w{4,}|May)",
+    "MMM": r"\w{3}",
+    "MM": r"\d\d",
+    "M": r"\d\d?",
+    "dd": r"\d\d",
+    "d": r"\d\d?",
+    ".": r"\.",
+}
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_HEXTET = "[0-9A-Fa-f]{1,4}"
 _KEY_PREFIX = r"AKIA|gh[pousr]_"
 _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? {0,3}[=:] {0,3}["']?"""
 # Only a letter with case joins a value into a word: Chinese and Japanese put no space around one.
@@ -32,6 +45,8 @@ _ENDS = r"(?![\p{LC}\p{N}]|\.\d)"
 _OTHER_VALUE = r"[-/]\d\d[-/]|@|[ -]\d{6}[ -]"
 # The lower-case letters of Latin, Greek and Cyrillic, then those of Hebrew and Arabic.
 _ADDRESS_LETTERS = ("a-z", "ß-ö", "ø-ÿ", "ā-ž", "ά-ώ", "а-џ", "א-ת", "ء-ي")
+# The letters of Devanagari, Thai, Hiragana, Katakana, Han and Hangul.
+_CASELESS_LETTERS = ("अ-ह", "ก-ฮ", "ぁ-ゖ", "ァ-ヺ", "一-龥", "가-힣")
 # The countries whose IBAN is whole groups of four, by its length. No short group marks its end.
 _FULL_GROUP_IBANS = {
     16: "BE",
@@ -197,12 +212,33 @@ def _ip_address(cipher: Feistel, value: Column) -> Column:
     return F.array_join(cipher.permute(octets).cast("array<string>"), ".")
 
 
+def _ipv6_pattern() -> str:
+    """Eight groups, or a shortened public or local address, which code like ``a::b`` is not."""
+    more = f"(?::{_HEXTET})"
+    shortened = f"(?i:[23][0-9a-f]|f[c-f])[0-9A-Fa-f]{{2}}{more}{{0,5}}:{more}{{1,6}}"
+    return rf"(?=[A-Fa-f:]{{0,38}}\d)(?:{_HEXTET}{more}{{7}}|{shortened})"
+
+
+def _ipv6_address(cipher: Feistel, value: Column) -> Column:
+    """Zeros in front of a group stay, so an address is linked however much it is shortened."""
+    significant, widths = "[1-9A-Fa-f][0-9A-Fa-f]*", [(16**n, 16 ** (n + 1) - 1) for n in range(4)]
+    groups = F.transform(
+        _find_all(value, significant), lambda group: ranged(F.conv(group, 16, 10).cast("int"), widths)
+    )
+
+    def written(group: Column) -> Column:
+        return F.when(value.rlike("[A-F]"), F.hex(group)).otherwise(F.lower(F.hex(group)))
+
+    return _interleave(F.split(value, significant), F.transform(cipher.permute(groups), written))
+
+
 def _email(cipher: Feistel, value: Column) -> Column:
-    """Case is ignored, and only the top-level domain stays."""
-    address = F.lower(value)
+    """Case is ignored, and only the top-level domain stays. Some letter must be one that moves."""
+    address, alphabets = F.lower(value), ("0-9", *_ADDRESS_LETTERS, *_CASELESS_LETTERS)
     top = F.substring_index(address, ".", -1)
     rest = F.left(address, F.length(address) - F.length(top))
-    return F.concat(_scramble(cipher, rest, "0-9", *_ADDRESS_LETTERS), top)
+    pseudonym = F.concat(_scramble(cipher, rest, *alphabets), top)
+    return F.when(rest.rlike(f"[{''.join(alphabets)}]"), pseudonym)
 
 
 def _credential(cipher: Feistel, value: Column) -> Column:
@@ -213,24 +249,45 @@ def _credential(cipher: Feistel, value: Column) -> Column:
 
 
 def _date(layouts: tuple[str, ...], cipher: Feistel, value: Column) -> Column:
-    """The first layout that gives a real day is used for reading and for writing."""
+    """The first layout that gives a real day is used for reading and for writing.
+
+    A day after the 12th shows which number is the month, and an earlier one does not. Cycle walking
+    keeps each on its side, so a pseudonym is read in the layout that it was written in.
+    """
     eras, days = _DAY_RADICES
 
     def reading(layout: str) -> Column:
         day = F.try_to_date(value, layout)
-        return F.when(day.isNotNull(), F.struct(day.alias("day"), F.lit(layout).alias("layout")))
+        found = F.when(day.isNotNull(), F.struct(day.alias("day"), F.lit(layout).alias("layout")))
+        return F.when(value.rlike(f"^{_layout_pattern(layout)}$"), found)
 
-    def rewrite(read: Column) -> Column:
-        number = F.datediff(read["day"], F.lit(_FIRST_DAY))
-        era, day = F.floor(number / days), number % days
-        fields = F.array(ranged(era, [(0, eras - 1)]), ranged(day, [(0, days - 1)]))
+    def permuted(day: Column) -> Column:
+        number = F.datediff(day, F.lit(_FIRST_DAY))
+        era, rest = F.floor(number / days), number % days
+        fields = F.array(ranged(era, [(0, eras - 1)]), ranged(rest, [(0, days - 1)]))
         moved = let(cipher.permute(fields), lambda new: (new[0] * days + new[1]).cast("int"))
-        new_day = F.date_add(F.lit(_FIRST_DAY), moved)
+        return F.date_add(F.lit(_FIRST_DAY), moved)
+
+    def rewrite(read: Column) -> Column:
+        is_late = F.dayofmonth(read["day"]) > 12
+        new_day = cycle_walk(read["day"], permuted, lambda day: (F.dayofmonth(day) > 12) == is_late)
         return F.when(read.isNotNull(), F.call_function("date_format", new_day, read["layout"]))
 
     return let(F.coalesce(*map(reading, layouts)), rewrite)
 
 
+def _layout_pattern(layout: str) -> str:
+    """The shape of the dates that are written in a layout."""
+    return re.sub(r"\w+|\.", lambda field: _DATE_FIELDS[field[0]], layout)
+
+
+def _date_layouts(day_first: bool) -> tuple[str, ...]:
+    by_day, by_month = ("dd/MM/yyyy", "d/M/yyyy"), ("MM/dd/yyyy", "M/d/yyyy")
+    slashed = by_day + by_month if day_first else by_month + by_day
+    named = ("MMMM d, yyyy", "d MMMM yyyy", "MMM d, yyyy", "d MMM yyyy")
+    return ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "d.M.yyyy", *slashed, *named)
+
+
 @dataclass(frozen=True)
 class _Format:
     """``pseudonym`` gives null for a match of ``pattern`` that is not a valid value.
@@ -245,8 +302,6 @@ class _Format:
 
 
 def _formats(day_first: bool) -> list[_Format]:
-    slashed = ("dd/MM/yyyy", "MM/dd/yyyy") if day_first else ("MM/dd/yyyy", "dd/MM/yyyy")
-    layouts = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", *slashed, "MMMM d, yyyy", "d MMMM yyyy")
     return [
         _Format(
             "credential",
@@ -257,32 +312,35 @@ def _formats(day_first: bool) -> list[_Format]:
         ),
         _Format(
             "email",
-            rf"(?:[\p{{LC}}{''.join(_ADDRESS_LETTERS)}\d._%+-]{{1,64}}+|\p{{L}})"
-            r"@(?:[\p{L}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
+            rf"(?:[\p{{LC}}{''.join(_ADDRESS_LETTERS)}\d._%+-]{{1,64}}+"
+            r"|[\p{Lo}\p{Lm}\p{M}]{1,12}+|\p{L})@(?:[\p{L}\p{M}\d-]{1,63}+\.){1,8}\p{L}{2,24}",
             _email,
             ends="",
         ),
         _Format("iban", _iban_pattern(), _iban),
         _Format(
             "card",
-            r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+            r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|(?:\.\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
             _card,
-            ends=rf"(?:(?<=\D\d{{4}}\D\d{{4}})[ -]\d{{4}}(?!{_OTHER_VALUE}))*{_ENDS}",
+            ends=rf"(?:(?<=[ -]\d{{4}}[ -]\d{{4}})[ -]\d{{4}}(?!{_OTHER_VALUE}))*{_ENDS}",
+        ),
+        _Format(
+            "ssn", r"(?!000|666|9)\d{3}(?!.00)(?:-\d\d-| \d\d )(?!0000)\d{4}", _social_security
         ),
-        _Format("ssn", r"(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}", _social_security),
         _Format(
             "phone",
             r"(?:\+1[ .-]?|1-)?(?:\(\d{3}\) ?\d{3}[ .-]|[2-9]\d\d[ .-]\d{3}[.-])\d{4}"
-            r"|\+1(?: ?\d{3}){2} ?\d{4}",
+            r"|\+1(?: ?\d{3}){2} ?\d{4}|[2-9]\d\d [2-9]\d\d \d{4}",
             _north_american_phone,
         ),
         _Format("phone", r"\+[2-9](?:[ ()-]{0,2}\d){7,14}", _international_phone),
         _Format("ip", rf"{_OCTET}(?:\.{_OCTET}){{3}}", _ip_address),
+        _Format("ip", _ipv6_pattern(), _ipv6_address),
         _Format(
             "date",
-            rf"{_YEAR}[-/]\d\d[-/]\d\d|\d\d[./]\d\d[./]{_YEAR}"
+            rf"{_YEAR}[-/]\d\d[-/]\d\d|\d\d?[./]\d\d?[./]{_YEAR}"
             rf"|{_MONTH} \d\d?, {_YEAR}|\d\d? {_MONTH} {_YEAR}",
-            partial(_date, layouts),
+            partial(_date, _date_layouts(day_first)),
             ends=rf"(?:(?=T\d)|{_ENDS})",
         ),
     ]
@@ -324,10 +382,10 @@ def pseudonymize(
     """Replace personal data in whole texts; add ``n_pii`` and the ``pii_kinds`` in text order.
 
     Card numbers and IBANs must pass their checksums, and get valid ones. Social security numbers,
-    phone numbers and IPv4 addresses stay within their ranges. Real dates from 1900 to 2099 become
+    phone numbers and IP addresses stay within their ranges. Real dates from 1900 to 2099 become
     other such dates; ``day_first`` says how to read one like 03/04/2020. E-mail addresses and
-    credentials keep the class of each character; letters of an address that are not Latin, Greek,
-    Cyrillic, Hebrew or Arabic stay. Whatever fails validation stays as it is.
+    credentials keep the class of each character. Letters outside eleven common scripts stay, and an
+    address of only such letters is not counted. Whatever fails validation stays as it is.
 
     Anyone with ``key``, or with the query plan that holds its subkeys, can undo the pseudonyms.
 
