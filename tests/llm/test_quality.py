@@ -1,5 +1,8 @@
 """The label model on simulated votes, and the classifier on labels that it never sees."""
 
+import math
+import random
+import re
 import string
 
 import numpy as np
@@ -42,6 +45,77 @@ def test_rare_junk_stays_bad_although_one_of_its_labellers_is_often_outvoted():
     assert (fitted.posterior(votes) > 0.5).tolist() == [True, True, False, False]
 
 
+def test_the_label_model_is_plain_expectation_maximisation_over_all_documents():
+    source = random.Random(5)
+    votes = [[source.choice([good, good, 0, -good]) for _ in range(4)] for good in [1, 1, -1] * 40]
+    accuracies = [0.8] * 4
+
+    def likelihood(row: list[int], truth: int) -> float:
+        return math.prod(a if vote == truth else 1 - a for vote, a in zip(row, accuracies) if vote)
+
+    for _ in range(200):
+        chances = [{truth: likelihood(row, truth) for truth in (1, -1)} for row in votes]
+        right = [
+            [own[row[n]] / sum(own.values()) for row, own in zip(votes, chances) if row[n]]
+            for n in range(4)
+        ]
+        accuracies = [max((sum(own) + 8) / (len(own) + 10), 0.5) for own in right]
+    fitted = fit_label_model(*np.unique(votes, axis=0, return_counts=True))
+    assert fitted.accuracies == pytest.approx(accuracies)
+
+
+def test_character_measures_are_those_of_each_text_by_itself():
+    texts = [*AWKWARD_TEXTS, *garbled_texts(3), "strengths " * 50, "b", "bb", "bbb"]
+    signals = Signals(pa.array(texts))
+    for row, data in enumerate((text or "").encode() for text in texts):
+        no_new_vowel = rb"(?:(?i:[b-df-hj-np-tv-xz])|(?<=([A-Za-z]))\1){4}"
+        letters, clusters, runs = (
+            len(re.findall(b"(?=%s)" % pattern, data))
+            for pattern in (b"[A-Za-z]{4}", no_new_vowel, rb"([A-Za-z])\1\1")
+        )
+        grams = max(letters, len(data) / 8, 40)
+        echoes = sum(a == b and a not in b" \t\n\v\f\r" for a, b in zip(data, data[6:]))
+        measured = [signals.clustered[row], signals.drawn_out[row], signals.echoed[row]]
+        assert measured == pytest.approx([clusters / grams, runs / grams, echoes / (len(data) or 1)])
+
+
+def test_scores_are_the_logistic_of_each_text_s_own_features(spark, model):
+    docs = sample_rows("sf0.001", "documents", "doc_id", "text")
+    scores = dict(rows(score_quality(documents(spark, docs), model), "doc_id", "quality_score"))
+    for doc_id, text in docs:
+        [features] = Signals(pa.array([text])).feature_matrix().tolist()
+        log_odds = math.sumprod(features, model.weights.tolist())
+        assert scores[doc_id] == pytest.approx(1 / (1 + math.exp(-log_odds)), abs=1e-5)
+
+
+def garbled_texts(each: int, seed: int = 0) -> list[str]:
+    """Made-up junk in the shape of sentences: random consonants, and runs of one letter."""
+    source, consonants = random.Random(seed), "bcdfghjklmnpqrstvwxz"
+
+    def sentences(word) -> str:
+        words = (word(source.randint(2, 9)) for _ in range(source.randint(60, 300)))
+        return " ".join(own + source.choices(["", "."], [11, 1])[0] for own in words)
+
+    makers = (
+        lambda: sentences(lambda length: "".join(source.choices(consonants, k=length))),
+        lambda: sentences(lambda length: source.choice(string.ascii_lowercase) * length),
+        lambda: source.choice("azéж漢") * source.randint(200, 3000),
+    )
+    return [make() for make in makers for _ in range(each)]
+
+
+@pytest.mark.parametrize(("each", "training_rows"), [(50, 8192), (4, 800)])
+def test_garbled_words_are_rejected_even_if_a_sample_would_miss_them(spark, each, training_rows):
+    corpus = read_table(spark, sample_folder("sf0.1"), "documents").select("doc_id", "text")
+    junk = documents(spark, [(-1, text) for text in garbled_texts(each)])
+    trained = train_quality_model(corpus.union(junk), training_rows=training_rows)
+    unseen = documents(spark, enumerate(garbled_texts(30, seed=1)))
+    assert drop_low_quality(junk.union(unseen), trained).count() == 0
+    labels = read_table(spark, sample_folder("sf0.1"), "labels")
+    good = corpus.join(labels.where("quality = 1"), "doc_id")
+    assert drop_low_quality(good, trained).count() > 0.995 * good.count()
+
+
 def test_scoring_uses_the_features_of_training():
     signals = Signals(pa.array(AWKWARD_TEXTS))
     weights = np.random.default_rng(9).normal(size=N_FEATURES)

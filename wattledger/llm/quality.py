@@ -26,6 +26,7 @@ _LEARNING_RATE = 1.0
 _MOMENTUM = 0.9
 _RIDGE = 1e-5
 _ROWS_PER_MATRIX = 512
+_EXAMPLES_PER_VERDICT = 16
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -82,7 +83,8 @@ def _unpacked(rows: pa.ChunkedArray, dtype, width: int) -> np.ndarray:
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches):
         signals = Signals(batch["text"])
-        yield pa.record_batch({"votes": _packed(signals.votes()[signals.words > 0])})
+        voted = pa.record_batch({"votes": _packed(signals.votes()), "lot": batch["lot"]})
+        yield voted.filter(signals.words > 0)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,19 +95,40 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"votes": _packed(votes), "features": _packed(features)})
 
 
-def _training_rows(texts: DataFrame, total: int, count: int) -> pa.Table:
-    """The votes and features of at most ``count`` distinct texts, drawn by hash from all."""
-    drawn = texts.where(F.pmod(F.xxhash64("text"), F.lit(max(total, 1))) < count)
+def _tally(texts: DataFrame) -> pa.Table:
+    """Per distinct row of votes, its ``count`` in all texts and the ``lots`` of a few of these."""
+    lane = F.pmod("lot", F.lit(_EXAMPLES_PER_VERDICT))
+    voted = texts.mapInArrow(_vote, "votes binary, lot bigint")
+    lanes = voted.groupBy("votes", lane).agg(F.count("*").alias("n"), F.min("lot").alias("lot"))
+    totals = (F.sum("n").alias("count"), F.collect_list("lot").alias("lots"))
+    return lanes.groupBy("votes").agg(*totals).toArrow().sort_by("votes")
+
+
+def _training_rows(texts: DataFrame, tally: pa.Table, count: int) -> pa.Table:
+    """The votes and features of at most ``count`` distinct texts.
+
+    Up to a quarter are examples of each row of votes, so that the scorer also meets the kinds of
+    junk that are too rare for a sample. The others are drawn by hash from all.
+    """
+    total = int(tally["count"].to_numpy().sum())
+    examples = np.sort(Ragged.of_lists(tally["lots"]).values)[: count // 4]
+    is_example = F.expr(f"lot IN ({', '.join(map(str, examples)) or 'NULL'})")
+    drawn = texts.where(is_example | (F.pmod("lot", F.lit(max(total, 1))) < count - len(examples)))
     described = drawn.mapInArrow(_describe, "votes binary, features binary").distinct()
     return described.orderBy(F.xxhash64("features")).limit(count).toArrow()
 
 
 def _fit_weights(features: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Ridge logistic regression on probabilities, by stochastic descent with momentum."""
+    """Ridge logistic regression on probabilities, by stochastic descent with momentum.
+
+    Rows whose probability few others share are drawn more often, or they would leave no mark.
+    """
+    _, kind, sizes = np.unique(targets, return_inverse=True, return_counts=True)
+    chances = np.maximum(_EXAMPLES_PER_VERDICT / sizes[kind], 1)
     weights, velocity = np.zeros((2, N_FEATURES), np.float32)
     random = np.random.default_rng(0)
     for step in range(_DESCENT_STEPS if len(targets) else 0):
-        rows = random.integers(len(targets), size=_DESCENT_ROWS)
+        rows = random.choice(len(targets), _DESCENT_ROWS, p=chances / chances.sum())
         batch = features[rows].astype(np.float32)
         errors = _sigmoid(batch @ weights) - targets[rows].astype(np.float32)
         velocity = _MOMENTUM * velocity + errors @ batch / _DESCENT_ROWS + _RIDGE * weights
@@ -122,13 +145,12 @@ def train_quality_model(
     most ``training_rows`` distinct texts, 4 KB of features each. Texts without words take no part,
     and a table without any others gives a scorer that has no opinion: 0.5 for every text.
     """
-    texts = docs.select(F.col(text_col).alias("text"))
-    tally = texts.mapInArrow(_vote, "votes binary").groupBy("votes").count().toArrow()
-    tally = tally.sort_by("votes")
+    texts = docs.select(F.col(text_col).alias("text"), F.xxhash64(text_col).alias("lot"))
+    tally = _tally(texts)
     counts = tally["count"].to_numpy()
     labels = fit_label_model(_unpacked(tally["votes"], np.int8, len(LABELLERS)), counts)
 
-    sample = _training_rows(texts, int(counts.sum()), training_rows)
+    sample = _training_rows(texts, tally, training_rows)
     targets = labels.posterior(_unpacked(sample["votes"], np.int8, len(LABELLERS)))
     features = _unpacked(sample["features"], np.float16, N_FEATURES)
     return QualityModel(_fit_weights(features, targets), labels)

@@ -14,6 +14,22 @@ N_FEATURES = 2048
 _LOWER, _UPPER, _DIGIT, _STOP, _SHOUT, _PAUSE, _SYMBOL, _INNER_UPPER = (1 << n for n in range(8))
 _LONGEST_FUNCTION_WORD = 3
 _LENGTH_CLASSES = 16
+# A byte is no ASCII letter, a vowel, a consonant, or the letter before it once more.
+_VOWEL, _CONSONANT, _AGAIN = 1, 2, 3
+_GRAM_BYTES = 4
+_GRAM_SOUNDS = np.arange(256)[:, None] >> 2 * np.arange(_GRAM_BYTES) & 3
+# Which n-grams are all letters, which have no new vowel, and which end in a letter three times.
+_GRAM_KINDS = np.column_stack(
+    [
+        (_GRAM_SOUNDS > 0).all(axis=1),
+        (_GRAM_SOUNDS >= _CONSONANT).all(axis=1),
+        (_GRAM_SOUNDS[:, :2] == _AGAIN).all(axis=1),
+    ]
+).astype(np.float32)
+# A run of one character of up to three bytes repeats itself at this distance.
+_ECHO_BYTES = 6
+_FEWEST_GRAMS = 40
+_MOST_CLUSTERED, _MOST_DRAWN_OUT, _MOST_ECHOED = 0.3, 0.25, 0.8
 
 
 def _byte_traits() -> bytes:
@@ -31,6 +47,36 @@ def _byte_traits() -> bytes:
 _BYTE_TRAITS = _byte_traits()
 
 
+def _byte_sounds() -> bytes:
+    sounds = _CONSONANT * between(np.arange(256, dtype=np.uint8) | 0x20, "a", "z").astype(np.uint8)
+    sounds[list(b"aeiouyAEIOUY")] = _VOWEL
+    return sounds.tobytes()
+
+
+_BYTE_SOUNDS = _byte_sounds()
+
+
+def _earlier(texts: Ragged, values: np.ndarray, distance: int) -> np.ndarray:
+    """For each byte, the value of the one that far before it in the same text, or else 0."""
+    shifted = np.zeros(len(values) + distance, values.dtype)
+    shifted[distance:] = values
+    shifted[texts.offsets[:, None] + np.arange(distance)] = 0
+    return shifted[: len(values)]
+
+
+def _gram_counts(texts: Ragged) -> np.ndarray:
+    """For each text, how often each n-gram of vowels, consonants and repeats occurs in it."""
+    sounds = np.frombuffer(bytearray(texts.values).translate(_BYTE_SOUNDS), np.uint8)
+    is_again = (sounds > 0) & (texts.values == _earlier(texts, texts.values, 1))
+    sounds |= is_again.view(np.uint8) * _AGAIN
+    pairs = sounds + _earlier(texts, sounds, 1) * 4
+    grams = Ragged(pairs + _earlier(texts, pairs, 2) * 16, texts.offsets)
+    counts = np.zeros((len(texts), len(_GRAM_SOUNDS)), np.float32)
+    for row, own in enumerate(grams):
+        counts[row] = np.bincount(own, minlength=len(_GRAM_SOUNDS))
+    return counts
+
+
 def _repeated_trigrams(words: Ragged) -> np.ndarray:
     """For each text, how many of its word trigrams have occurred in it before."""
     trigrams = ngrams(words, 3)
@@ -60,6 +106,15 @@ class Signals:
         self.stuttered = self._share(stutters[:-1])
         self.repeated = _repeated_trigrams(self._hashes) / np.maximum(self.words, 1)
 
+        grams, n_bytes = _gram_counts(data), np.maximum(data.lengths, 1)
+        self._gram_shares = grams / n_bytes[:, None].astype(np.float32)
+        in_words, clusters, runs = (grams @ _GRAM_KINDS).T
+        # A few abbreviations say little, be it in a short text or in one of another script.
+        in_words = np.maximum(in_words, np.maximum(n_bytes / 8, _FEWEST_GRAMS))
+        self.clustered, self.drawn_out = clusters / in_words, runs / in_words
+        is_echo = (traits > 0) & (data.values == _earlier(data, data.values, _ECHO_BYTES))
+        self.echoed = data.sums(is_echo, np.int32) / n_bytes
+
     def _share(self, is_counted: np.ndarray) -> np.ndarray:
         return self._hashes.sums(is_counted) / np.maximum(self.words, 1)
 
@@ -80,13 +135,20 @@ class Signals:
         has_letters = self._traits & (_LOWER | _UPPER) > 0
         return self._share(has_letters & (self._lengths <= _LONGEST_FUNCTION_WORD))
 
+    def is_garbled(self) -> np.ndarray:
+        """Whether the order of the letters shows that the words are none."""
+        return np.logical_or.reduce([applies(self) for applies in _SPELLING_LABELLERS.values()])
+
     def votes(self) -> np.ndarray:
-        """A column per labeller, holding its label where it applies and 0 elsewhere."""
-        votes = [label * applies(self) for label, applies in LABELLERS.values()]
-        return np.stack(votes, axis=1).astype(np.int8)
+        """A column per labeller, holding its label where it applies and 0 elsewhere.
+
+        Those that speak for a text look only at whole words, so they abstain on a garbled one.
+        """
+        votes = np.stack([label * applies(self) for label, applies in LABELLERS.values()], axis=1)
+        return np.minimum(votes, ~self.is_garbled()[:, None]).astype(np.int8)
 
-    def _features(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """The slots of the features of each word, and of those of each text."""
+    def _features(self) -> tuple[list[np.ndarray], np.ndarray, list[np.ndarray]]:
+        """The slots of the features of each word, of each character n-gram and of each text."""
 
         def slots(kind: int, values: np.ndarray) -> np.ndarray:
             hashes = mix(values.astype(np.uint64) + np.uint64(kind << 32))
@@ -98,35 +160,45 @@ class Signals:
             slots(1, np.arange(256 * _LENGTH_CLASSES))[shapes],
             slots(2, np.arange(256))[self._traits],
         ]
-        return of_words, [slots(3, 4 * self.stuttered), slots(4, 5 * self.repeated)]
+        measures = (4 * self.stuttered, 5 * self.repeated, 5 * self.clustered, self.is_garbled())
+        of_texts = [slots(kind, measure) for kind, measure in enumerate(measures, 4)]
+        return of_words, slots(3, np.arange(len(_GRAM_SOUNDS))), of_texts
 
     def feature_matrix(self) -> np.ndarray:
-        """A row per text: the frequencies of its words and word shapes, and its repetition."""
-        of_words, of_texts = self._features()
+        """A row per text: the frequencies of its words, word shapes and n-grams, and its measures."""
+        of_words, of_grams, of_texts = self._features()
         rows, cells = self._hashes.rows(), len(self.words) * N_FEATURES
         counts = sum(np.bincount(rows * N_FEATURES + slots, minlength=cells) for slots in of_words)
         matrix = counts.reshape(-1, N_FEATURES) / np.maximum(self.words, 1)[:, None]
+        np.add.at(matrix.T, of_grams, self._gram_shares.T)
         for slots in of_texts:
             matrix[np.arange(len(matrix)), slots] += 1
         return matrix
 
     def weighted_sums(self, weights: np.ndarray) -> np.ndarray:
         """``feature_matrix() @ weights``, without building the matrix."""
-        of_words, of_texts = self._features()
+        of_words, of_grams, of_texts = self._features()
         by_word = self._hashes.sums(sum(weights[slots] for slots in of_words), np.float64)
-        return by_word / np.maximum(self.words, 1) + sum(weights[slots] for slots in of_texts)
+        by_text = self._gram_shares @ weights[of_grams].astype(np.float64)
+        return by_word / np.maximum(self.words, 1) + sum((weights[x] for x in of_texts), by_text)
 
 
 def _within(values: np.ndarray, low: float, high: float) -> np.ndarray:
     return (low <= values) & (values <= high)
 
 
+_SPELLING_LABELLERS: dict[str, Callable[[Signals], np.ndarray]] = {
+    "unpronounceable": lambda s: s.clustered >= _MOST_CLUSTERED,
+    "letters drawn out": lambda s: s.drawn_out >= _MOST_DRAWN_OUT,
+    "one sound over and over": lambda s: s.echoed >= _MOST_ECHOED,
+}
 LABELLERS: dict[str, tuple[int, Callable[[Signals], np.ndarray]]] = {
+    **{name: (BAD, applies) for name, applies in _SPELLING_LABELLERS.items()},
     "full of symbols": (BAD, lambda s: (s.words >= 4) & (s.having(_SYMBOL) > 0.3)),
     "in capitals": (BAD, lambda s: (s.words >= 4) & (s.having(_INNER_UPPER) > 0.5)),
     "exclaiming": (BAD, lambda s: (s.words >= 4) & (s.having(_SHOUT) > 0.4)),
-    "few letters": (BAD, lambda s: (s.words >= 8) & (s.having(_LOWER | _UPPER) < 0.65)),
-    "few plain words": (BAD, lambda s: s.plain() < 0.4),
+    "few letters": (BAD, lambda s: (s.words >= 20) & (s.having(_LOWER | _UPPER) < 0.65)),
+    "few plain words": (BAD, lambda s: s.plain() < np.where(s.words >= 20, 0.4, 0.2)),
     "no function words": (
         BAD,
         lambda s: s.is_latin() & (s.words >= 40) & (s.function_words() < 0.05),
