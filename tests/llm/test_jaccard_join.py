@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 import pyarrow as pa
@@ -16,7 +17,7 @@ from wattledger.llm.components import connected_components
 from wattledger.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from wattledger.llm.queries import near_duplicate_groups
 from wattledger.llm.queries_sql import NEAR_DUPLICATE_GROUPS
-from wattledger.llm.set_cells import tiles, with_cells
+from wattledger.llm.set_cells import meeting_cells, tiles, with_cells
 from wattledger.llm.shingle_counts import HASH_BITS
 from wattledger.llm.skip_index import Sets, SkipIndex, link_matrix
 from wattledger.llm.words import shingle_sets
@@ -119,6 +120,29 @@ def test_a_large_group_of_close_copies_needs_no_tiles(spark):
     assert tiles(dealt, 75).count() == 0
 
 
+def test_no_task_pairs_up_all_the_cells_of_a_hot_token(spark):
+    sets = spark.range(420).selectExpr(
+        "id AS cell",
+        "if(id < 120, -1L, NULL) AS clique",
+        "4L AS size",
+        "4L AS shared",
+        "array(1L, 10 + id, 1000L, 1001L) AS tokens",
+    )
+    found = rows(meeting_cells(sets, 75, block_cells=16).selectExpr("*", "spark_partition_id()"))
+    assert [row[:2] for row in found] == [(a, b) for a, b in combinations(range(420), 2) if b >= 120]
+    assert max(Counter(task for *_, task in found).values()) < len(found) / 4
+
+
+def test_a_large_loose_family_gives_the_brute_force_components(spark):
+    source, texts = random.Random(3), []
+    base = prose(source, 120)
+    for _ in range(600):
+        edited = set(source.sample(range(4, 120, 9), 3))
+        texts.append(" ".join("x" if at in edited else word for at, word in enumerate(base)))
+    docs = list(enumerate(texts))
+    assert rows(jaccard_join(documents(spark, docs), cell_sets=16)) == brute_force(docs)
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert rows(jaccard_join(documents(spark, []))) == []
 

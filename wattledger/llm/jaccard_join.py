@@ -24,8 +24,7 @@ from wattledger.llm.components import connected_components
 from wattledger.llm.set_cells import tiles, with_cells
 from wattledger.llm.shingle_counts import order_by_rarity, screen_texts
 from wattledger.llm.skip_index import Sets, link_matrix, smallest_reachable
-from wattledger.llm.tasks import NODE, node_of
-from wattledger.operators.joins import lookup
+from wattledger.llm.tasks import NODE, lookup_spread, node_of
 from wattledger.sources.scratch import materialize, stage
 
 
@@ -63,7 +62,8 @@ def _clique_links(sets: DataFrame) -> DataFrame:
     """As :func:`_join_tile` for the members of cliques, who all link with one another."""
     members = sets.where("clique IS NOT NULL").select("clique", "node", "copies")
     cliques = members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("n"))
-    return members.join(cliques, "clique").selectExpr("node", "root", "n - copies AS links")
+    joined = lookup_spread(members, materialize(cliques), "clique")
+    return joined.selectExpr("node", "root", "n - copies AS links")
 
 
 def _links(texts: DataFrame, shingle_words: int, percent: int, cell_sets: int) -> DataFrame:
@@ -82,7 +82,7 @@ def _join_nodes(rows: DataFrame, shingle_words: int, percent: int, cell_sets: in
         raise ValueError("percent must be from 1 to 100, and shingle_words at least 1")
     screened = stage(screen_texts(rows, shingle_words))
     suspects = materialize(_suspects(screened, percent))
-    texts = lookup(rows, suspects.drop("digest"), "node", salt_by="text").dropDuplicates(["node"])
+    texts = lookup_spread(rows, suspects.drop("digest"), "node").dropDuplicates(["node"])
     links = materialize(_links(stage(texts), shingle_words, percent, cell_sets))
 
     outcomes = (
@@ -96,7 +96,7 @@ def _join_nodes(rows: DataFrame, shingle_words: int, percent: int, cell_sets: in
     )
     digest = F.when(F.col("node.id").isNotNull(), F.col("digest")).alias("digest")
     members = screened.select(digest, "node", "size")
-    return lookup(members, materialize(outcomes), "digest", "left", salt_by="node").select(
+    return lookup_spread(members, materialize(outcomes), "digest", "left").select(
         "node",
         "size",
         F.coalesce("root", "node").alias("root"),
@@ -157,7 +157,7 @@ def drop_near_duplicates(
     )
     surplus = materialize(surplus.drop("count"))
     whole = docs.select(node, F.struct("*").alias("row"))
-    single = lookup(whole, surplus, "node", "left", salt_by="node").where("is_root IS NULL")
-    repeated = lookup(whole, surplus.where("is_root"), "node", salt_by="node")
+    single = lookup_spread(whole, surplus, "node", "left").where("is_root IS NULL")
+    repeated = lookup_spread(whole, surplus.where("is_root"), "node")
     first = repeated.groupBy("node").agg(F.min_by("row", F.to_json("row")).alias("row"))
     return single.select("row").unionByName(first.select("row")).select("row.*")

@@ -4,15 +4,16 @@ Any dealing gives the same links. This one keeps similar sets together, so that
 takes the near copies in a large family out of the comparison among themselves altogether.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.llm.shingle_counts import HASH_BITS
-from wattledger.operators.joins import lookup
+from wattledger.operators.joins import lookup, shuffle_partitions
 from wattledger.sources.scratch import materialize, stage
 
 _TOKENS_PER_CELL = 1_000_000
 _RANK_OF_FEW_SETS = 8
+_CELLS_PER_BLOCK = 256
 
 
 def _rank(token: Column) -> Column:
@@ -89,32 +90,60 @@ def with_cells(sets: DataFrame, percent: int, cell_sets: int) -> DataFrame:
     return lookup(sets, large, "family", "left", salt_by="node").select(cell, *sets.columns)
 
 
-def _meeting_cells(sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of cells that have a prefix token early enough in sets of both for a link.
+def _cell_blocks(sets: DataFrame, percent: int, block_cells: int) -> DataFrame:
+    """Per prefix token, the ``cells`` that hold it, in numbered blocks of bounded size.
 
-    The cells of a clique appear as one ``party`` until they meet another, so they are never paired
-    with each other.
+    A cell's ``party`` is its clique, or else itself. A block has one only if its cells agree in it.
     """
     spare = F.col("shared") - F.ceil(percent * F.col("size") / 100)
     prefix = F.posexplode(F.slice("tokens", 1, (spare + 1).cast("int"))).alias("skipped", "token")
     rest = F.col("shared") - F.col("skipped")
-    entries = (
+    place = F.row_number().over(Window.partitionBy("token").orderBy("party", "cell"))
+    return (
         sets.select(F.coalesce("clique", "cell").alias("party"), "cell", "size", "shared", prefix)
         .groupBy("token", "party", "cell")
         .agg(
             F.min(percent * F.col("size")).alias("demand"),
             F.max((100 + percent) * rest - percent * F.col("size")).alias("offer"),
         )
+        .withColumn("block", F.ceil(place / block_cells))
+        .groupBy("token", "block")
+        .agg(
+            F.collect_list(F.struct("party", "cell", "demand", "offer")).alias("cells"),
+            F.when(F.min("party") == F.max("party"), F.min("party")).alias("party"),
+            F.min("demand").alias("demand"),
+            F.max("offer").alias("offer"),
+        )
+        .where((F.col("block") > 1) | (F.size("cells") >= min(2, block_cells)))
     )
-    parties = entries.groupBy("token", F.col("party").alias("other")).agg(
-        F.min("demand").alias("least_demand"), F.max("offer").alias("best_offer")
-    )
-    approaches = entries.join(parties, "token").where(
-        "party < other AND offer >= least_demand AND best_offer >= demand"
+
+
+def _may_link(one: Column, other: Column) -> Column:
+    """Whether two cells or blocks of different parties hold a token early enough for a link."""
+    are_apart = ~(one["party"] == other["party"]).eqNullSafe(True)
+    return are_apart & (one["offer"] >= other["demand"]) & (other["offer"] >= one["demand"])
+
+
+def meeting_cells(sets: DataFrame, percent: int, block_cells: int = _CELLS_PER_BLOCK) -> DataFrame:
+    """The cells ``one`` and ``other`` that may have a link, once for each token that says so.
+
+    The task of a token only pairs up its blocks. These pairs are dealt out anew before their cells
+    meet, so a token that very many cells hold is split over the cluster. The cells of a clique are
+    never paired with each other.
+    """
+    blocks = _cell_blocks(sets, percent, block_cells)
+    a, b = (blocks.select("token", F.struct(*blocks.columns[1:]).alias(side)) for side in "ab")
+    pairs = a.join(b.hint("merge"), "token").where("a.block <= b.block")
+    dealt = pairs.where(_may_link(F.col("a"), F.col("b"))).repartition(
+        shuffle_partitions(sets.sparkSession), "token", "a.block", "b.block"
     )
-    meet = "a.token = b.token AND a.other = b.party AND a.offer >= b.demand AND b.offer >= a.demand"
-    pairs = approaches.alias("a").join(entries.alias("b"), F.expr(meet))
-    return pairs.select(F.col("a.cell").alias("one"), F.col("b.cell").alias("other")).distinct()
+
+    def meetings(one: Column) -> Column:
+        met = F.filter("b.cells", lambda cell: (one["party"] < cell["party"]) & _may_link(one, cell))
+        return F.struct(one["cell"].alias("one"), met["cell"].alias("others"))
+
+    by_cell = dealt.select(F.inline_outer(F.transform("a.cells", meetings)))
+    return by_cell.select("one", F.explode("others").alias("other"))
 
 
 def tiles(sets: DataFrame, percent: int) -> DataFrame:
@@ -124,5 +153,6 @@ def tiles(sets: DataFrame, percent: int) -> DataFrame:
     """
     members = sets.select("cell", "clique", "node", "size", "copies", "tokens")
     own = members.where("clique IS NULL").selectExpr("*", "cell AS one", "cell AS other")
-    meetings = _meeting_cells(sets, percent).withColumn("cell", F.explode(F.array("one", "other")))
+    pairs = meeting_cells(sets, percent).distinct()
+    meetings = pairs.withColumn("cell", F.explode(F.array("one", "other")))
     return own.unionByName(members.join(meetings, "cell")).drop("clique")
