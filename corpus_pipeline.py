@@ -14,7 +14,9 @@ from wattledger.llm.inputs import BYTE_BPE, pseudonym_key, read_table, tokenizer
 from wattledger.llm.jaccard_join import drop_near_duplicates
 from wattledger.llm.pii import pseudonymized
 from wattledger.llm.quality import drop_low_quality, train_quality_model
-from wattledger.sources.scratch import stage
+from wattledger.llm.tasks import limit_arrow_batches
+from wattledger.sources.scratch import scratch_folder, temporary_scratch
+from wattledger.sources.writes import MARK_SUCCESS, REPLACE, WriteFolder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,13 +57,14 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Every row stays, and a null text has no ids. A column with the name of an added one is replaced.
     """
-    vocabulary = tokenizer_file(BYTE_BPE)
-    decoded = bpe_decode(bpe_encode(docs, vocabulary), vocabulary, text_col="decoded")
+    limit_arrow_batches(spark)
+    vocabulary, spare_name = tokenizer_file(BYTE_BPE), "_" * (1 + max(map(len, docs.columns)))
+    decoded = bpe_decode(bpe_encode(docs, vocabulary), vocabulary, text_col=spare_name)
     checks = {
         "n_tokens": F.size("token_ids").cast("long"),
-        "decodes_to_text": F.col("decoded") == F.coalesce("text", F.lit("")),
+        "decodes_to_text": F.col(spare_name) == F.coalesce("text", F.lit("")),
     }
-    return decoded.withColumns(checks).drop("text", "decoded")
+    return decoded.withColumns(checks).drop("text", spare_name)
 
 
 STAGES = [
@@ -73,9 +76,19 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each written to shared storage as Parquet and reread."""
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each written to shared storage as Parquet and reread.
+
+    What a stage needs only for itself is removed when it ends. A run that is given the ``work_dir``
+    of an earlier one on the same input goes on after the last stage that this finished.
+    """
+    results = WriteFolder(spark, work_dir or scratch_folder(spark, "pipeline"))
+    finished = {write.tag: write.path for write in results.finished()}
     docs = read_table(spark, sf_dir, "documents")
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for name, apply in STAGES:
+        if name not in finished:
+            finished[name] = results.begin(REPLACE, name).path
+            with temporary_scratch(spark):
+                apply(spark, docs, sf_dir).write.options(**MARK_SUCCESS).parquet(finished[name])
+        docs = spark.read.parquet(finished[name])
     return docs

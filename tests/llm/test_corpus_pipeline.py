@@ -1,8 +1,10 @@
 """Every stage of the corpus pipeline takes effect, and clean documents reach its end."""
 
+import random
 import shutil
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -44,7 +46,10 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     pq.write_table(arrow_table(DOCUMENTS, docs), tmp_path / "documents.parquet")
     shutil.copyfile(f"{sample_folder('sf0.001')}/benchmark.parquet", tmp_path / "benchmark.parquet")
 
-    result = corpus_pipeline.run(spark, str(tmp_path))
+    corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work")
+    next(tmp_path.glob("work/*-bpe/_SUCCESS")).unlink()
+    result = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/work")
+    assert len(list(tmp_path.glob("work/*"))) == len(corpus_pipeline.STAGES) + 1
     decode = Tokenizer.from_file(tokenizer_file(BYTE_BPE)).decode
     *others, (last_id, last) = [(i, decode(ids)) for i, ids in rows(result, "doc_id", "token_ids")]
     assert others == [(None, no_id), *enumerate(clean)]
@@ -52,6 +57,24 @@ def test_planted_cases_go_and_clean_documents_stay(spark, tmp_path):
     assert result.where("NOT decodes_to_text").isEmpty()
 
 
+def test_every_stage_takes_a_very_long_text_and_keeps_clashing_columns(spark):
+    clean = clean_sample_texts()
+    source, sentences = random.Random(1), " ".join(clean).split(". ")
+    shuffled = (source.sample(words, len(words)) for words in map(str.split, sentences * 20))
+    long_text = ". ".join(map(" ".join, shuffled))
+    texts = [*clean, long_text]
+    names = ["decoded", "node", "row", "keep", "quality_score", "lot", "is_root", "n_items"]
+    docs = frame(spark, DOCUMENTS, [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)])
+    docs = docs.withColumns({name: F.lit(name) for name in names})
+    assert len(long_text) > 1_000_000
+
+    *filters, (_, encode) = corpus_pipeline.STAGES
+    for name, apply in filters:
+        assert rows(apply(spark, docs, sample_folder("sf0.001"))) == rows(docs), name
+    encoded = encode(spark, docs, sample_folder("sf0.001"))
+    assert rows(encoded, *names, "decodes_to_text") == [(*names, True)] * len(texts)
+
+
 def test_stages_pass_an_empty_table_on_with_its_columns(spark):
     docs = frame(spark, f"{DOCUMENTS}, node string, keep int", [])
     *filters, (_, encode) = corpus_pipeline.STAGES
