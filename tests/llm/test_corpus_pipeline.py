@@ -64,8 +64,8 @@ def test_every_stage_takes_a_very_long_text_and_keeps_clashing_columns(spark):
     long_text = ". ".join(map(" ".join, shuffled))
     texts = [*clean, long_text]
     names = ["decoded", "node", "row", "keep", "quality_score", "lot", "is_root", "n_items"]
-    docs = frame(spark, DOCUMENTS, [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)])
-    docs = docs.withColumns({name: F.lit(name) for name in names})
+    listed = [(doc_id, text, "en", "web", len(text)) for doc_id, text in enumerate(texts)]
+    docs = frame(spark, DOCUMENTS, listed).withColumns({name: F.lit(name) for name in names})
     assert len(long_text) > 1_000_000
 
     *filters, (_, encode) = corpus_pipeline.STAGES

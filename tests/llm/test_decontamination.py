@@ -129,7 +129,8 @@ def plain_leaks(docs: list[list[str]], items: list[tuple]) -> list[tuple]:
 def search(spark, docs: list[list[str]], items: list[tuple]) -> list[tuple]:
     listed = [(number, " ".join(question), " ".join(answer)) for number, question, answer in items]
     table = documents(spark, enumerate(map(" ".join, docs)))
-    return rows(find_contamination(table, frame(spark, ITEMS, listed)), "doc_id", "n_items", "score")
+    found = find_contamination(table, frame(spark, ITEMS, listed))
+    return rows(found, "doc_id", "n_items", "score")
 
 
 def test_the_result_is_that_of_scoring_and_verifying_everything(spark):
@@ -152,7 +153,7 @@ def test_the_result_is_that_of_scoring_and_verifying_everything(spark):
 def test_nine_in_ten_edited_and_partial_leaks_are_found(spark):
     source = random.Random(9)
     lengths = [(source.randint(10, 60), source.randint(1, 60)) for _ in range(300)]
-    items = [(n, prose(source, asks), prose(source, says)) for n, (asks, says) in enumerate(lengths)]
+    items = [(n, prose(source, q), prose(source, a)) for n, (q, a) in enumerate(lengths)]
 
     def edited(words: list[str]) -> list[str]:
         """One word in twelve is replaced, dropped, or followed by another."""

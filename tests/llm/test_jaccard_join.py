@@ -129,7 +129,8 @@ def test_no_task_pairs_up_all_the_cells_of_a_hot_token(spark):
         "array(1L, 10 + id, 1000L, 1001L) AS tokens",
     )
     found = rows(meeting_cells(sets, 75, block_cells=16).selectExpr("*", "spark_partition_id()"))
-    assert [row[:2] for row in found] == [(a, b) for a, b in combinations(range(420), 2) if b >= 120]
+    outside_the_clique = [pair for pair in combinations(range(420), 2) if pair[1] >= 120]
+    assert [row[:2] for row in found] == outside_the_clique
     assert max(Counter(task for *_, task in found).values()) < len(found) / 4
 
 

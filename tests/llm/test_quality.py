@@ -73,10 +73,10 @@ def test_character_measures_are_those_of_each_text_by_itself():
             len(re.findall(b"(?=%s)" % pattern, data))
             for pattern in (b"[A-Za-z]{4}", no_new_vowel, rb"([A-Za-z])\1\1")
         )
-        grams = max(letters, len(data) / 8, 40)
+        grams, size = max(letters, len(data) / 8, 40), max(len(data), 1)
         echoes = sum(a == b and a not in b" \t\n\v\f\r" for a, b in zip(data, data[6:]))
         measured = [signals.clustered[row], signals.drawn_out[row], signals.echoed[row]]
-        assert measured == pytest.approx([clusters / grams, runs / grams, echoes / (len(data) or 1)])
+        assert measured == pytest.approx([clusters / grams, runs / grams, echoes / size])
 
 
 def test_scores_are_the_logistic_of_each_text_s_own_features(spark, model):

@@ -82,7 +82,7 @@ def _stride_start(end: Column, budget: Budget) -> Column:
 
 
 def _chunks(turns: DataFrame) -> DataFrame:
-    """Per chunk: its positions ``first`` to ``past``, the tokens before it, and what surrounds it."""
+    """Per chunk: positions ``first`` to ``past``, the tokens before it, and what surrounds it."""
     zero = F.lit(0).cast("long")
     system = F.when(F.col("role") == "system", _turn(zero, zero)).alias("system")
     opening = F.min(F.struct(F.isnull("turn"), "turn", "role", system))["system"]

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from wattledger.llm.arrays import Ragged, find_sorted, run_offsets, text_batches
 from wattledger.llm.block_max_wand import BlockMaxIndex
@@ -27,10 +28,9 @@ _SHORTEST_STRIDE = 64
 # Room for a label such as "The answer is" between the two parts of an item.
 _WORDS_BETWEEN = 4
 _QUESTION_MARKS = "?？؟"
-_ENTRIES = (
-    "item bigint, item_id bigint, words array<bigint>, question_words bigint, first bigint, "
-    "past bigint, terms array<bigint>"
-)
+_HASHES = pa.list_(pa.int64())
+_PLACES = dict.fromkeys(["question_words", "first", "past"], pa.int64())
+_ENTRIES = pa.list_(pa.struct({"words": _HASHES, **_PLACES, "terms": _HASHES}))
 _MATCHES = (
     f"node {NODE}, item_id bigint, score double, first_word bigint, "
     "question_overlap double, answer_overlap double, leaked boolean"
@@ -75,31 +75,36 @@ def split_items(benchmark: DataFrame, text_col: str = "text") -> DataFrame:
 
 def _terms(words: np.ndarray, width: int) -> np.ndarray:
     """The hash of every ``width`` consecutive words."""
-    return ngrams(Ragged(words.view(np.uint64), np.array([0, len(words)])), width).values.view(int)
+    row = Ragged(words.view(np.uint64), np.array([0, len(words)]))
+    return ngrams(row, width).values.view(np.int64)
+
+
+def _indexed_spans(question_words: int, words: int, min_words: int) -> list[tuple[int, int]]:
+    """The parts of an item that could prove a leak alone or, if there is none, all its words."""
+    parts = [(0, question_words), (question_words, words)]
+    return [(first, past) for first, past in parts if past - first >= min_words] or [(0, words)]
 
 
 def _entries(items: DataFrame, leakage: Leakage) -> DataFrame:
     """What is indexed of the distinct items: the ``terms`` of their words ``first`` to ``past``."""
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, entries = [], []
-            for row, parts in enumerate(zip(*map(bare_words, (batch["question"], batch["answer"])))):
-                words, split = np.concatenate(parts).view(int), len(parts[0])
-                spans = [(0, split), (split, len(words))]
-                spans = [(first, past) for first, past in spans if past - first >= leakage.min_words]
-                for first, past in spans or [(0, len(words))] * bool(len(words)):
-                    terms = _terms(words[first:past], min(leakage.term_words, past - first))
-                    rows.append(row)
-                    entries.append((words, split, first, past, terms))
-            if rows:
-                columns = (*batch.select(["item", "item_id"]).take(rows).columns, *zip(*entries))
-                yield pa.record_batch(list(map(pa.array, columns)), _ENTRIES.split()[::2])
+    def index(question: np.ndarray, answer: np.ndarray) -> list[tuple]:
+        words, entries = np.concatenate([question, answer]).view(np.int64), []
+        for first, past in _indexed_spans(len(question), len(words), leakage.min_words):
+            if width := min(leakage.term_words, past - first):
+                terms = _terms(words[first:past], width)
+                entries.append((words, len(question), first, past, terms))
+        return entries
+
+    @F.arrow_udf(from_arrow_type(_ENTRIES))
+    def entries_of(questions: pa.Array, answers: pa.Array) -> pa.Array:
+        return pa.array(list(map(index, bare_words(questions), bare_words(answers))), _ENTRIES)
 
     distinct = items.select(F.col("item_id").cast("long"), "question", "answer").distinct()
-    keyed = distinct.withColumn("item", F.xxhash64(F.to_json(F.struct("*"))))
-    entries = keyed.mapInArrow(index, _ENTRIES).withColumn("entry", F.xxhash64("item", "first"))
-    return materialize(entries.drop("item"))
+    item = F.xxhash64(F.to_json(F.struct("*"))).alias("item")
+    entries = distinct.select(item, "item_id", F.inline_outer(entries_of("question", "answer")))
+    keyed = entries.withColumn("entry", F.xxhash64("item", "first")).drop("item")
+    return materialize(keyed).where(F.col("terms").isNotNull())
 
 
 def _with_bm25(entries: DataFrame, count: int, mean_terms: float, leakage: Leakage) -> DataFrame:
@@ -131,8 +136,9 @@ class _Matcher:
         self._leakage, self._stride = leakage, stride
         self._item_ids = entries["item_id"].combine_chunks()
         self._words = Ragged.of_lists(entries["words"])
-        self._cuts = np.column_stack([entries[name] for name in ("first", "past", "question_words")])
-        self._widths = np.unique(np.minimum(self._cuts[:, 1] - self._cuts[:, 0], leakage.term_words))
+        split, first, past = (entries[name].to_numpy() for name in _PLACES)
+        self._cuts = np.column_stack([first, past, split])
+        self._widths = np.unique(np.minimum(past - first, leakage.term_words))
         postings = entries["postings"].combine_chunks()
         entry = postings.value_parent_indices().to_numpy()
         terms, weights = (field.to_numpy() for field in postings.flatten().flatten())
@@ -147,6 +153,7 @@ class _Matcher:
             hits, numbers = self._index.find_terms(terms.values.view(np.int64))
             row = np.searchsorted(terms.offsets, hits, "right") - 1
             if width == 1 < self._leakage.term_words:
+                # An item of one word is looked for only in documents of one word.
                 hits, numbers, row = np.stack([hits, numbers, row])[:, words.lengths[row] == 1]
             later = (hits - terms.offsets[row]) // self._stride * self._stride
             for start in (later, np.maximum(later - self._stride, 0)):

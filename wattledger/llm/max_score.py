@@ -36,10 +36,10 @@ class PostingLists:
         self._highest, self._lowest = matrix.max(axis=0, initial=0), matrix.min(axis=0, initial=0)
         self._norms = _roots((matrix * matrix).sum(axis=1))
         self._lists = []
-        for components in matrix.T:
+        for components in np.ascontiguousarray(matrix.T):
             holders = np.flatnonzero(components)
             is_sparse = 2 * len(holders) <= len(matrix)
-            self._lists.append((holders, components[holders]) if is_sparse else (None, +components))
+            self._lists.append((holders, components[holders]) if is_sparse else (None, components))
 
     @cached_property
     def _unbounded(self) -> "PostingLists":
@@ -96,8 +96,10 @@ class PostingLists:
         probed = np.flatnonzero(unprobed > n_absent[query])
         while len(probed):
             asker, holder, place = query[probed], candidate[probed], unprobed[probed] - 1
-            so_far = score[probed] + weights[asker, place] * self._matrix[holder, terms[asker, place]]
+            component = self._matrix[holder, terms[asker, place]]
+            so_far = score[probed] + weights[asker, place] * component
             score[probed], unprobed[probed], products = so_far, place, products + len(probed)
-            probed = probed[(place > n_absent[asker]) & is_competitive(asker, holder, so_far, place)]
+            has_terms_left = place > n_absent[asker]
+            probed = probed[has_terms_left & is_competitive(asker, holder, so_far, place)]
         found = (unprobed == n_absent[query]) & (score >= needed[query])
         return Matches(query[found], candidate[found], as_scores(score[found]), products)

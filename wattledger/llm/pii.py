@@ -222,9 +222,8 @@ def _ipv6_pattern() -> str:
 def _ipv6_address(cipher: Feistel, value: Column) -> Column:
     """Zeros in front of a group stay, so an address is linked however much it is shortened."""
     significant, widths = "[1-9A-Fa-f][0-9A-Fa-f]*", [(16**n, 16 ** (n + 1) - 1) for n in range(4)]
-    groups = F.transform(
-        _find_all(value, significant), lambda group: ranged(F.conv(group, 16, 10).cast("int"), widths)
-    )
+    numbers = F.transform(_find_all(value, significant), lambda group: F.conv(group, 16, 10))
+    groups = F.transform(numbers, lambda number: ranged(number.cast("int"), widths))
 
     def written(group: Column) -> Column:
         return F.when(value.rlike("[A-F]"), F.hex(group)).otherwise(F.lower(F.hex(group)))

@@ -139,7 +139,7 @@ def meeting_cells(sets: DataFrame, percent: int, block_cells: int = _CELLS_PER_B
     )
 
     def meetings(one: Column) -> Column:
-        met = F.filter("b.cells", lambda cell: (one["party"] < cell["party"]) & _may_link(one, cell))
+        met = F.filter("b.cells", lambda other: (one.party < other.party) & _may_link(one, other))
         return F.struct(one["cell"].alias("one"), met["cell"].alias("others"))
 
     by_cell = dealt.select(F.inline_outer(F.transform("a.cells", meetings)))

@@ -165,7 +165,7 @@ class Signals:
         return of_words, slots(3, np.arange(len(_GRAM_SOUNDS))), of_texts
 
     def feature_matrix(self) -> np.ndarray:
-        """A row per text: the frequencies of its words, word shapes and n-grams, and its measures."""
+        """A row per text: the shares of its words, word shapes and n-grams, and its measures."""
         of_words, of_grams, of_texts = self._features()
         rows, cells = self._hashes.rows(), len(self.words) * N_FEATURES
         counts = sum(np.bincount(rows * N_FEATURES + slots, minlength=cells) for slots in of_words)
