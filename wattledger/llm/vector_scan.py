@@ -149,12 +149,15 @@ class QuerySet:
     def __init__(self, rows: DataFrame):
         spark = rows.sparkSession
         self._uri = qualify(spark, scratch_folder(spark, "queries"))
-        rows.hint("rebalance").write.parquet(self._uri)
+        rows.write.parquet(self._uri)
         self.rows = spark.read.schema(rows.schema).parquet(self._uri)
 
     @classmethod
     def keyed(cls, rows: DataFrame) -> "QuerySet":
-        """The distinct rows, each with a ``key`` that tells it from others with its id."""
+        """The distinct rows, each with a ``key`` that tells it from others with its id.
+
+        No shuffle follows the numbering, so a repeated task cannot give out a key twice.
+        """
         return cls(rows.distinct().withColumn("key", F.monotonically_increasing_id()))
 
     def scan(
