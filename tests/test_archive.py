@@ -143,7 +143,7 @@ def test_a_refresh_opens_only_new_and_changed_files(store, archive, folder):
 def test_overlapping_stretches_have_the_gaps_of_all_their_times(spark):
     source = random.Random(3)
     starts = [MIDNIGHT + source.randrange(150) * HOUR for _ in range(25)]
-    stretches = [[start + 3 * n * HOUR for n in range(source.choice([1, 2, 9]))] for start in starts]
+    stretches = [[ts + 3 * n * HOUR for n in range(source.choice([1, 2, 9]))] for ts in starts]
     gaps = [(a, b) for a, b in pairwise(sorted(sum(stretches, []))) if b - a > 3 * HOUR]
     bounds = [(None, None), *((times[0], times[-1]) for times in stretches)]
     catalog = frame(spark, "first_ts timestamp, last_ts timestamp", bounds)

@@ -79,7 +79,8 @@ def test_a_backlog_loads_in_the_order_of_its_raw_files_even_without_a_download(n
     assert rows(cycle.run(MIDNIGHT), "rows_fetched", "readings_added") == [(0, 5)]
     assert readings(store) == {0: 1.0, 1: 2.0, 2: 3.0, 3: 4.0, 4: 5.0}
     assert rows(store.rejected_cells.read(), "file_name", "cell") == [("2024/b_output.csv", "n/e")]
-    assert ("broken_output.csv", "bad_time") in rows(store.file_statuses.read(), "file_name", "status")
+    set_aside = store.file_statuses.read().where("status <> 'ok'")
+    assert rows(set_aside, "file_name", "status") == [("broken_output.csv", "bad_time")]
 
     cleaned = {path: path.stat().st_mtime_ns for path in folder.rglob("*_filtered.csv")}
     assert rows(cycle.run(MIDNIGHT + HOUR), "readings_added") == [(0,)]
@@ -130,10 +131,10 @@ def test_each_change_is_published_once_wherever_a_run_stops(new_cycle):
         run_cycle(store, cycle.feed, audience, MIDNIGHT + HOUR)
         clear(compact_store(store))
         run_cycle(store, cycle.feed, audience, MIDNIGHT + 2 * HOUR)
-        assert rows(store.change_outbox.read(), "run_ts", "channel", "message") == [
-            (MIDNIGHT, "alerts", "A 1: entered (5.0 MW, read at 2024-01-01T00:00:00 UTC)"),
-            (MIDNIGHT, "alerts", "GONE 1: recovered (N/A MW, read at N/A UTC)"),
-            (MIDNIGHT + HOUR, "alerts", "A 1: recovered (900.0 MW, read at 2024-01-01T01:00:00 UTC)"),
+        assert rows(store.change_outbox.read().where("channel = 'alerts'"), "run_ts", "message") == [
+            (MIDNIGHT, "A 1: entered (5.0 MW, read at 2024-01-01T00:00:00 UTC)"),
+            (MIDNIGHT, "GONE 1: recovered (N/A MW, read at N/A UTC)"),
+            (MIDNIGHT + HOUR, "A 1: recovered (900.0 MW, read at 2024-01-01T01:00:00 UTC)"),
         ]
         assert len(store.change_outbox.writes()) == 1 and not store.outbox.writes()
         assert rows(read_low_state(store.spark, store.low_state)) == []

@@ -156,7 +156,8 @@ def test_catching_up_loads_the_archive_and_both_downloads(results, query, datase
 @on_samples(loads.store_retention_plan)
 def test_retention_names_the_earlier_folder_of_each_closed_date_that_grew(result, sql):
     readings = sql(loads_sql.MERGED_READINGS)
-    old, new = ({r["ts"].date() for r in readings if (r["seq"] is None) == x} for x in (True, False))
+    old = {reading["ts"].date() for reading in readings if reading["seq"] is None}
+    new = {reading["ts"].date() for reading in readings if reading["seq"] is not None}
     rewritten = {day for day in old & new if day < max(old | new)}
     listed = {row["folder"] for row in result if row["table_name"] == "production" and row["files"]}
     expected = {f"write=00000001-append/ts_date={day}" for day in rewritten}

@@ -108,7 +108,8 @@ def test_a_date_can_be_replaced_by_no_rows(spark, store):
         stopping_at(store, "outbox").outbox.replace_dates(dated(second, "report_ts"), days[:2])
     assert store.outbox.read().count() == 3
     store.outbox.replace_dates(dated(second, "report_ts"), days[:2])
-    assert [rows(store.outbox.read([day]), "message") for day in days] == [[], [("new",)], [("old",)]]
+    by_day = [rows(store.outbox.read([day]), "message") for day in days]
+    assert by_day == [[], [("new",)], [("old",)]]
     assert store.outbox.read().count() == 2 and store.outbox.dates(days[1]) == days[1:]
 
 

@@ -61,7 +61,8 @@ def _import(store: Store, args: Arguments) -> None:
 
 def _fetch(store: Store, args: Arguments) -> None:
     """Download the range that a folder of raw extracts needs next, into that folder."""
-    download = download_to_folder(store, _feed(store, args), args.folder, args.as_of, mode=args.mode)
+    feed = _feed(store, args)
+    download = download_to_folder(store, feed, args.folder, args.as_of, mode=args.mode)
     print(f"{download.first().files} files written")
 
 
@@ -96,7 +97,7 @@ def _changes(store: Store, args: Arguments) -> None:
 
 def _cycle(store: Store, args: Arguments) -> None:
     """Fetch, clean, load and report in one run, then merge the writes of the day before."""
-    if args.mode == HISTORY and not args.through or args.until_done and args.mode != HISTORY:
+    if (args.mode == HISTORY and not args.through) or (args.until_done and args.mode != HISTORY):
         raise SystemExit(f"--mode {HISTORY} needs --through, and --until-done needs both")
     feed = _feed(store, args)
     audience = report.Audience(args.spotlight, args.channel, args.changes_only)

@@ -45,7 +45,7 @@ def unconsumed(store: Store, listing: DataFrame, layout: Layout) -> DataFrame:
 
 
 def unloaded(store: Store, listing: DataFrame) -> DataFrame:
-    """The listed raw extracts whose readings reached the store neither directly nor once cleaned."""
+    """The listed raw extracts that were loaded neither directly nor as their filtered file."""
     filtered = _consumed_by(store, FILTERED, LOAD).toDF("cleaned_at", "cleaned_name")
     is_origin = (filtered_file_name(F.col("file_name")) == F.col("cleaned_name")) & (
         F.col("modified_at") <= F.col("cleaned_at")
@@ -62,7 +62,7 @@ def pending_files(store: Store, folder: str, layout: Layout) -> DataFrame:
 
 
 def in_batches(listing: DataFrame, batch_bytes: int) -> Iterator[tuple[str, DataFrame]]:
-    """A listing in file order, about ``batch_bytes`` at a time, with a digest of each batch's files.
+    """A listing in file order, about ``batch_bytes`` at a time, each with a digest of its files.
 
     Only one row per batch leaves the cluster.
     """
@@ -81,7 +81,8 @@ def in_batches(listing: DataFrame, batch_bytes: int) -> Iterator[tuple[str, Data
 def _clean_and_load(store: Store, files: DataFrame, folder: str, tag: str) -> None:
     """Write the filtered extracts of some raw ones into a folder, and load these from there.
 
-    They are written all at once, so it is the order of the raw files that says which value is first.
+    They are all written at once, so the order of the raw files says which value comes first. Each
+    is recorded as loaded under both names, so that no other job takes it up again.
     """
     raw = stage(parse_extracts(files, RAW))
     lines = filtered_extract_lines(raw, merged_lines(raw, store.rules), store.rules)

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import UTC, datetime
+from datetime import datetime
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -22,10 +22,11 @@ from wattledger.sources.store import Store
 
 
 def _report_on(store: Store, added: Loaded, audience: Audience, as_of: datetime) -> DataFrame:
+    value_sum = F.coalesce(F.sum("value"), F.lit(0.0))
     return publish_report(store, audience, as_of).select(
         added.units.agg(F.count("*")).scalar().alias("units_added"),
         added.readings.agg(F.count("*")).scalar().alias("readings_added"),
-        added.readings.agg(F.coalesce(F.sum("value"), F.lit(0.0))).scalar().alias("added_value_sum"),
+        added.readings.agg(value_sum).scalar().alias("added_value_sum"),
         "*",
     )
 
@@ -96,13 +97,22 @@ class FolderCycle:
             if not store.planned_download.has_tagged(tag):
                 self._recover(archive)
                 plan = plan_download(store, archive, mode, as_of, as_of if mode == NORMAL else None)
-                if needs_gap and (plan := materialize(plan)).first().gap_start is None:
+                if needs_gap and not self._has_new_gap(plan := materialize(plan)):
                     return None
                 store.planned_download.replace(plan, tag)
             if not store.finished_run.has_tagged(tag):
                 self._finish(archive, tag, as_of)
             return store.finished_run.read_tagged(tag)
 
+    def _has_new_gap(self, plan: DataFrame) -> bool:
+        """Whether a plan fills a gap. That of the last run again would mean an endless loop."""
+        gap = F.when(F.col("gap_end").isNotNull(), F.struct("gap_start", "gap_end"))
+        last_gap = self.store.planned_download.read().select(gap).scalar()
+        own, is_repeated = plan.select(gap, gap == last_gap).first()
+        if is_repeated:
+            raise RuntimeError(f"The last download is missing from {self.folder}, or unreadable")
+        return own is not None
+
     def _recover(self, archive: Archive) -> None:
         """Deal with a stopped run. Once its download is saved, catching up does the rest."""
         planned = self.store.planned_download.last_write()
@@ -110,8 +120,7 @@ class FolderCycle:
             return
         download = complete_download(self.store, self.feed, self.folder, planned.tag)
         if not self.catch_up:
-            run_ts = datetime.fromtimestamp(download.select(F.unix_seconds("run_ts")).first()[0], UTC)
-            self._finish(archive, planned.tag, run_ts)
+            self._finish(archive, planned.tag, download.toArrow()["run_ts"][0].as_py())
 
     def _finish(self, archive: Archive, tag: str, as_of: datetime) -> None:
         """Take the run that was planned under a tag through its four stages."""

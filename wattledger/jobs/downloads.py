@@ -13,7 +13,7 @@ from wattledger.functions.times import instant
 from wattledger.jobs.fetch import archive_window, write_raw_extract
 from wattledger.jobs.files import write_raw_csv
 from wattledger.operators.extracts import RAW
-from wattledger.operators.fetching import fetch_window, window_label
+from wattledger.operators.fetching import fetch_window, published_by, window_label
 from wattledger.rules import NORMAL
 from wattledger.sources.archive import Archive
 from wattledger.sources.scratch import temporary_scratch
@@ -26,12 +26,11 @@ def run_tag(job: str, as_of: datetime) -> str:
 
 
 def plan_download(
-    store: Store, archive: Archive, mode: str, as_of: datetime, published_by: datetime | None = None
+    store: Store, archive: Archive, mode: str, as_of: datetime, cutoff: datetime | None = None
 ) -> DataFrame:
-    """The row for ``store.planned_download``. Feed rows published after a time can be left out."""
-    window = archive_window(store, archive, mode, as_of)
-    cutoff = F.lit(published_by).cast("timestamp")
-    return window.withColumns({"run_ts": instant(as_of), "published_by": cutoff})
+    """The row for ``store.planned_download``. What is published after a ``cutoff`` is left out."""
+    times = {"run_ts": instant(as_of), "published_by": F.lit(cutoff).cast("timestamp")}
+    return archive_window(store, archive, mode, as_of).withColumns(times)
 
 
 def complete_download(store: Store, feed: DataFrame, folder: str, tag: str) -> DataFrame:
@@ -42,16 +41,16 @@ def complete_download(store: Store, feed: DataFrame, folder: str, tag: str) -> D
     """
     if not store.saved_download.has_tagged(tag):
         window = store.planned_download.read_tagged(tag)
-        cutoff, has_gap = window.select(F.unix_micros("published_by"), F.isnotnull("gap_end")).first()
-        if cutoff is not None:
-            feed = feed.where(F.col("published_at") <= F.timestamp_micros(F.lit(cutoff)))
+        [plan] = window.toArrow().to_pylist()
+        if plan["published_by"]:
+            feed = published_by(feed, plan["published_by"])
         fetched = fetch_window(feed, window.where("start_ts < end_ts"), store.rules)
         extract = write_raw_extract(store, fetched, tag)
         counts = {"rows_fetched": extract.count(), "files": 0}
         if counts["rows_fetched"]:
             written = write_raw_csv(extract, folder, store.rules)
             counts["files"] = store.downloaded_files.replace(written, tag).count()
-        elif has_gap:
+        elif plan["gap_start"]:
             store.unfillable_gaps.append(window.select("gap_start", "gap_end"), tag)
         outcome = (F.lit(count).cast("long").alias(name) for name, count in counts.items())
         store.saved_download.replace(window.select("*", window_label(store.rules), *outcome), tag)

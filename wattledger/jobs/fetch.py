@@ -45,7 +45,8 @@ def archive_window(store: Store, archive: Archive, mode: str, as_of: datetime) -
         catalog = refresh_catalog(store, archive)
         return history_window(catalog, store.unfillable_gaps.read(), as_of, store.rules)
     if mode == NORMAL:
-        return resume_window(scan_timestamps(archive.open_newest(), store.rules), as_of, store.rules)
+        timeline = scan_timestamps(archive.open_newest(), store.rules)
+        return resume_window(timeline, as_of, store.rules)
     raise ValueError(f"The fetch mode is {HISTORY} or {NORMAL}, not {mode!r}")
 
 

@@ -46,7 +46,8 @@ def write_raw_csv(extract: DataFrame, folder: str, rules: Rules = DEFAULT_RULES)
     if first_name == last_name:
         return write_files(lines, folder)
     is_last = F.col("file_name") == last_name
-    return write_files(lines.where(~is_last), folder).union(write_files(lines.where(is_last), folder))
+    others = write_files(lines.where(~is_last), folder)
+    return others.union(write_files(lines.where(is_last), folder))
 
 
 class Cleaned(NamedTuple):

@@ -87,7 +87,8 @@ def publish_changes(store: Store, as_of: datetime, channel: str = DEFAULT_CHANNE
     finish_change_report(store)
     previous, day = read_low_state(store.spark, store.low_state), as_of.astimezone(UTC).date()
     notices = change_notices(previous, current_status(store), store.units.read(), store.rules)
-    letters = materialize(notices.withColumns({"run_ts": instant(as_of), "channel": F.lit(channel)}))
+    address = {"run_ts": instant(as_of), "channel": F.lit(channel)}
+    letters = materialize(notices.withColumns(address))
     if not letters.isEmpty():
         store.change_outbox.append(dated(letters, "run_ts"), _since_saved_state(store), [day])
         finish_change_report(store)

@@ -14,6 +14,7 @@ from wattledger.jobs.report import finish_change_report
 from wattledger.jobs.status import current_status
 from wattledger.sources.files import measure_folders
 from wattledger.sources.store import Store
+from wattledger.sources.writes import WriteFolder
 
 _EXPENDABLE = pa.schema(dict.fromkeys(["table_name", "folder", "reason"], pa.string()))
 
@@ -39,16 +40,19 @@ def expendable_folders(store: Store) -> list[tuple[str, str, str]]:
     with store.listed_once():
         current_status(store)
         finish_change_report(store)
+        states = WriteFolder(store.spark, store.low_state)
+        replaced = {table.folder: table.superseded() for table in store.tables()}
+        replaced[states] = [write.path for write in states.finished()][1:]
         return [
-            (table.path.rpartition("/")[2], folder, reason)
-            for table in store.tables()
-            for reason, folders in (("replaced", table.superseded), ("abandoned", table.abandoned))
-            for folder in folders()
+            (writes.path.rpartition("/")[2], folder, reason)
+            for writes, superseded in replaced.items()
+            for reason, folders in (("replaced", superseded), ("abandoned", writes.abandoned()))
+            for folder in folders
         ]
 
 
 def plan_retention(store: Store) -> DataFrame:
-    """Save and return the :func:`expendable_folders`, each with its data ``files`` and ``bytes``."""
+    """Save and return the :func:`expendable_folders`, with their data ``files`` and ``bytes``."""
     rows = [dict(zip(_EXPENDABLE.names, row)) for row in expendable_folders(store)]
     folders = store.spark.createDataFrame(pa.Table.from_pylist(rows, _EXPENDABLE))
     return store.retention_plan.replace(measure_folders(folders))

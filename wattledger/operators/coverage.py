@@ -164,12 +164,13 @@ def history_window(
     and ``gap_end``. Without any stretch it bootstraps; without such a gap its bounds are null.
     The stretches shrink to one per slot in which any begins before they are put in order.
     """
-    gap, earlier = ["gap_start", "gap_end"], (Window.unboundedPreceding, -1)
+    gap = ["gap_start", "gap_end"]
+    earlier = Window.orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     slots = (
         stretches.where(F.col("first_ts").isNotNull())
         .groupBy(times.slot("first_ts", times.seconds(rules.gap)).alias("slot"))
         .agg(F.min("first_ts").alias("gap_end"), F.max("last_ts").alias("last_ts"))
-        .withColumn("gap_start", F.max("last_ts").over(Window.orderBy("slot").rowsBetween(*earlier)))
+        .withColumn("gap_start", F.max("last_ts").over(earlier))
     )
     is_gap = F.col("gap_end") > times.shift_time("gap_start", rules.gap)
     # There are only a few gaps per day of history.
@@ -223,7 +224,7 @@ def numbered_stretches(rows: DataFrame, keys: list[str], rules: Rules = DEFAULT_
 def stretches_in_reach(
     stretches: DataFrame, new_times: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """The stretches that new times could extend: those within the gap limit of their unit's span."""
+    """The stretches within the gap limit of the span of their unit's new times."""
     spans = new_times.groupBy("unit_id").agg(
         times.shift_time(F.min("ts"), -rules.gap).alias("earliest"),
         times.shift_time(F.max("ts"), rules.gap).alias("latest"),

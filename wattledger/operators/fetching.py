@@ -1,10 +1,12 @@
 """Range reads of the upstream feed, and the choice of one reading among its rows."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.text import is_consumption, mentions
-from wattledger.functions.times import extract_label
+from wattledger.functions.times import extract_label, instant
 from wattledger.operators.joins import range_join
 from wattledger.rules import DEFAULT_RULES, Rules
 
@@ -72,6 +74,11 @@ def request_outcomes(
     )
 
 
+def published_by(feed: DataFrame, moment: datetime) -> DataFrame:
+    """The feed as it stood at a moment."""
+    return feed.where(F.col("published_at") <= instant(moment))
+
+
 def monitored_rows(feed: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The feed rows of the monitored production type."""
     return feed.where(mentions("production_type", rules.production_type))

@@ -188,5 +188,5 @@ def change_notices(
     """The names that entered or left a ``previous`` low set, with latest reading and a message."""
     changes = low_state_changes(previous, low_units_latest(status, units, rules))
     latest = units.join(status, "unit_id").selectExpr("name", "last_ts", "last_value AS value")
-    message = _line("%s: %s (%s MW, read at %s UTC)", "name", "change", "value", iso_time("last_ts"))
-    return changes.join(latest, "name", "left").withColumn("message", message)
+    text = _line("%s: %s (%s MW, read at %s UTC)", "name", "change", "value", iso_time("last_ts"))
+    return changes.join(latest, "name", "left").withColumn("message", text)

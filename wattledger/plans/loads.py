@@ -16,6 +16,7 @@ from wattledger.jobs.retention import plan_retention
 from wattledger.operators import register
 from wattledger.operators.cleaning import unit_names
 from wattledger.operators.extracts import FILTERED, RAW, parse_extracts
+from wattledger.operators.fetching import published_by
 from wattledger.operators.joins import lookup
 from wattledger.plans.common import AS_OF, SPOTLIGHT, readings_from_files, scratch_store
 from wattledger.sources.inputs import read_archive, read_input, read_inputs
@@ -38,17 +39,16 @@ _CYCLE_COLUMNS = (
 )
 
 
-def _published_by(feed: DataFrame, moment: datetime) -> DataFrame:
-    """The feed as a run at some earlier moment saw it."""
-    return feed.where(F.col("published_at") <= instant(moment))
-
-
-def _folder_cycle(spark: SparkSession, data_dir: str, spotlight: str, catch_up: bool) -> FolderCycle:
+def _cycle(spark: SparkSession, data_dir: str, spotlight: str, catch_up: bool) -> FolderCycle:
     """A cycle on copies of the tables, whose archive starts out as the raw extracts."""
-    store = scratch_store(spark, data_dir, "units", "production")
-    feed, archive = read_input(spark, data_dir, "feed"), read_archive(spark, data_dir, "raw_extracts")
-    folder = scratch_folder(spark, "downloads")
-    return FolderCycle(store, feed, folder, Audience(spotlight), archive, catch_up)
+    return FolderCycle(
+        store=scratch_store(spark, data_dir, "units", "production"),
+        feed=read_input(spark, data_dir, "feed"),
+        folder=scratch_folder(spark, "downloads"),
+        audience=Audience(spotlight),
+        earlier=read_archive(spark, data_dir, "raw_extracts"),
+        catch_up=catch_up,
+    )
 
 
 def store_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def folder_cycle_job(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, spotlight: str = SPOTLIGHT
 ) -> DataFrame:
     """Two hourly runs through CSV files, the second resuming from the download of the first."""
-    cycle = _folder_cycle(spark, data_dir, spotlight, catch_up=False)
+    cycle = _cycle(spark, data_dir, spotlight, catch_up=False)
     runs = cycle.run(as_of - _HOUR).unionByName(cycle.run(as_of))
     return runs.select("run_ts", "start_ts", "rows_fetched", *_CYCLE_COLUMNS)
 
@@ -133,8 +133,8 @@ def folder_cycle_job(
 def history_cycle_job(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, spotlight: str = SPOTLIGHT
 ) -> DataFrame:
-    """Runs in history mode through CSV files, one window each, until the archive has no open hole."""
-    cycle = _folder_cycle(spark, data_dir, spotlight, catch_up=False)
+    """Runs in history mode through CSV files, one window each, until no open hole is left."""
+    cycle = _cycle(spark, data_dir, spotlight, catch_up=False)
     runs = reduce(DataFrame.union, cycle.fill_holes(as_of))
     return runs.select("run_no", *runs.drop("run_no", "run_ts", "message").columns)
 
@@ -143,9 +143,9 @@ def catch_up_cycle_job(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, spotlight: str = SPOTLIGHT
 ) -> DataFrame:
     """What an hourly run loads when the archive and the last run's download were never loaded."""
-    cycle = _folder_cycle(spark, data_dir, spotlight, catch_up=True)
+    cycle = _cycle(spark, data_dir, spotlight, catch_up=True)
     store, stopped_at = Store(spark, cycle.store.root), as_of - _HOUR
-    feed_then = _published_by(cycle.feed, stopped_at)
+    feed_then = published_by(cycle.feed, stopped_at)
     download_to_folder(store, feed_then, cycle.folder, stopped_at, cycle.earlier)
     stranded = store.downloaded_files.read().selectExpr("file_name", "'stopped_run' AS source")
     cycle.run(as_of)
@@ -156,12 +156,13 @@ def catch_up_cycle_job(
 
 
 def change_report_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
-    """Three hourly runs that publish only the units that fell low or recovered, and their outbox."""
+    """The outbox of three hourly runs that publish only the units that fell low or recovered."""
     store = scratch_store(spark, data_dir, "units", "production")
     feed, saved = read_inputs(spark, data_dir, "feed", "low_state_files")
     write_low_state(names_in_files(saved), store.low_state)
+    audience = Audience(SPOTLIGHT, changes_only=True)
     for run_ts in (as_of - 2 * _HOUR, as_of - _HOUR, as_of):
-        run_cycle(store, _published_by(feed, run_ts), Audience(SPOTLIGHT, changes_only=True), run_ts)
+        run_cycle(store, published_by(feed, run_ts), audience, run_ts)
     return store.change_outbox.read().drop("channel")
 
 

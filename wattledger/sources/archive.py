@@ -52,15 +52,15 @@ class Archive:
         if self.packed is not None and wanted is None:
             parts.append(self._packed_files())
         elif self.packed is not None:
-            names, moment = wanted.where("is_packed").select(*_VERSION), F.unix_micros("modified_at")
-            span = names.agg(F.min(moment), F.max(moment)).first()
+            names, time = wanted.where("is_packed").select(*_VERSION), F.unix_micros("modified_at")
+            span = names.agg(F.min(time), F.max(time)).first()
             bounds = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in span)
             in_span = self._packed_files().where(F.col("modified_at").between(*bounds))
             parts.append(in_span.join(names, _VERSION, "left_semi"))
         return reduce(DataFrame.unionByName, parts)
 
     def open_newest(self) -> DataFrame:
-        """The last file by modification time and then by name. Each task names only its own last."""
+        """The last file by modification time, then by name. Each task names only its own last."""
         order = ("is_packed", F.desc("modified_at"), F.desc("file_name"))
         return self.open(materialize(self.listing.orderBy(*order).limit(1)))
 

@@ -146,12 +146,12 @@ class Table:
         self._write(rows, COMPACT, str(self.last_write().number), dates)
 
     def remove_own_superseded(self) -> None:
-        """Remove the superseded partitions of the writes that were made through this object."""
+        """Remove what is superseded or abandoned of the writes made through this object."""
         live = set(chain(*self._live_partitions().values()))
         for write in filter(self.folder.is_finished, self.folder.own):
             for folder in set(self._partitions_of(write).values()) - live:
                 remove_own_folder(self.spark, folder)
-        for folder in {write.path for write in self.folder.own}.intersection(self.abandoned()):
+        for folder in {write.path for write in self.folder.own} & set(self.folder.abandoned()):
             remove_own_folder(self.spark, folder)
 
     def superseded(self) -> list[str]:
@@ -166,11 +166,6 @@ class Table:
             folders += sorted(partitions - live) if partitions & live else [write.path]
         return folders
 
-    def abandoned(self) -> list[str]:
-        """The folders of writes that stopped halfway, but for one that may still be under way."""
-        earlier = self.folder.started()[1:]
-        return [write.path for write in earlier if not self.folder.is_finished(write)]
-
     def _merge(self, folders: list[str], dates: Dates = None) -> None:
         rows = self._reader(StructType.fromDDL(self.schema)).parquet(*folders).drop("write")
         self.rearrange(rows.hint("rebalance", *self.partition_by), dates)

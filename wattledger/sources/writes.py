@@ -59,7 +59,7 @@ class WriteFolder:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
+        self._spark, self.path = spark, path
         self._lock, self._answers = RLock(), None
         self.own: list[Write] = []
 
@@ -79,9 +79,9 @@ class WriteFolder:
         """All writes, finished or not, newest first."""
 
         def list_writes() -> list[Write]:
-            return sorted(filter(None, map(_parse, paths_in(self._spark, self._path))))[::-1]
+            return sorted(filter(None, map(_parse, paths_in(self._spark, self.path))))[::-1]
 
-        return self._remembered(self._path, list_writes)
+        return self._remembered(self.path, list_writes)
 
     def is_finished(self, write: Write) -> bool:
         marker = f"{write.path}/{SUCCESS_MARKER}"
@@ -91,6 +91,10 @@ class WriteFolder:
         """The completed writes, newest first. Only those taken are looked into."""
         return filter(self.is_finished, filter(wanted, self.started()))
 
+    def abandoned(self) -> list[str]:
+        """The folders of writes that stopped halfway, but for one that may still be under way."""
+        return [write.path for write in self.started()[1:] if not self.is_finished(write)]
+
     def contents(self, write: Write) -> list[str]:
         """The paths directly inside a completed write."""
         return self._remembered(write.path, lambda: paths_in(self._spark, write.path))
@@ -104,9 +108,9 @@ class WriteFolder:
             earlier = self.started()
             number = earlier[0].number + 1 if earlier else 1
             name = f"write={number:08d}-{kind}{span}" + (f"-{tag}" if tag else "")
-            write = _parse(qualify(self._spark, f"{self._path}/{name}"))
+            write = _parse(qualify(self._spark, f"{self.path}/{name}"))
             if self._answers is not None:
-                self._answers[self._path] = [write, *earlier]
+                self._answers[self.path] = [write, *earlier]
         self.own.append(write)
         return write
 

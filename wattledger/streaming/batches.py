@@ -1,5 +1,6 @@
 """How streams are started, and how a stored log is played through one."""
 
+import posixpath
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -42,7 +43,7 @@ class Progress:
         """Whether the stream was stopped in a batch, which it repeats when it is started again."""
 
         def last_batch(log: str) -> int:
-            names = (path.rpartition("/")[2] for path in paths_in(spark, f"{self.checkpoint}/{log}"))
+            names = map(posixpath.basename, paths_in(spark, f"{self.checkpoint}/{log}"))
             return max(map(int, filter(str.isdigit, names)), default=-1)
 
         return last_batch("offsets") > last_batch("commits")
