@@ -114,15 +114,17 @@ def _pack(pieces: DataFrame, capacity: int, id_type: np.dtype, pool_tokens: int)
     return reduce(DataFrame.union, finished, sequences)
 
 
-def _with_token_ids(sequences: DataFrame, id_type: np.dtype) -> DataFrame:
+def _with_token_ids(sequences: DataFrame, id_type: np.dtype, as_bytes: bool) -> DataFrame:
     def widen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch["ids"]):
                 ids = Ragged.of_bytes(batch["ids"][rows], id_type)
-                token_ids = Ragged(ids.values.astype(np.int32), ids.offsets).to_lists()
+                wide = Ragged(ids.values.astype("<i4"), ids.offsets)
+                token_ids = wide.to_bytes() if as_bytes else wide.to_lists()
                 yield batch[rows].drop_columns("ids").append_column("token_ids", token_ids)
 
-    schema = f"sequence_id bigint, n_tokens bigint, {_PIECES}, token_ids array<int>"
+    kind = "binary" if as_bytes else "array<int>"
+    schema = f"sequence_id bigint, n_tokens bigint, {_PIECES}, token_ids {kind}"
     return sequences.select("sequence_id", "n_tokens", "pieces", "ids").mapInArrow(widen, schema)
 
 
@@ -135,6 +137,7 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     pool_tokens: int = 1 << 23,
+    as_bytes: bool = False,
 ) -> DataFrame:
     """Pack all documents into as few sequences of at most ``capacity`` tokens as the search finds.
 
@@ -143,6 +146,7 @@ def pack_documents(
     sequence: a ``sequence_id``, ``n_tokens``, the ``token_ids`` without padding, and its ``pieces``
     in order. A piece has a ``doc_id``, its number as ``piece``, its ``start`` in the document and
     its ``length``. A task packs about ``pool_tokens`` at a time, and copies spread over all pools.
+    With ``as_bytes`` the ids come as little-endian 32-bit integers, which Spark moves faster.
 
     A null text is empty, and so is packed as the end id alone. Every row is packed, also if it is
     repeated or has no id. An empty table gives no sequences. Other columns are ignored.
@@ -153,11 +157,13 @@ def pack_documents(
     id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     pieces = _encode(texts, definition, end_id, capacity, id_type)
-    return _with_token_ids(_pack(pieces, capacity, id_type, pool_tokens), id_type)
+    return _with_token_ids(_pack(pieces, capacity, id_type, pool_tokens), id_type, as_bytes)
 
 
 def unpack_pieces(sequences: DataFrame) -> DataFrame:
     """A row per piece of packed sequences, with its ``offset`` there and its own ``token_ids``."""
+    are_bytes = dict(sequences.dtypes)["token_ids"] == "binary"
+    cut, width = (F.substring, 4) if are_bytes else (F.slice, 1)
     offsets = F.aggregate(
         "pieces.length",
         F.array(F.lit(0).cast("long")),
@@ -166,7 +172,7 @@ def unpack_pieces(sequences: DataFrame) -> DataFrame:
 
     def place(piece: Column, index: Column) -> Column:
         offset = F.get("offsets", index)
-        ids = F.slice("token_ids", (offset + 1).cast("int"), piece["length"].cast("int"))
+        ids = cut("token_ids", width * offset.cast("int") + 1, width * piece["length"].cast("int"))
         return piece.withField("offset", offset).withField("token_ids", ids)
 
     placed = sequences.withColumn("offsets", offsets)

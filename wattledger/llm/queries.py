@@ -128,6 +128,6 @@ def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and describe each piece read from them."""
     docs = read_table(spark, sf_dir, "documents")
-    pieces = unpack_pieces(pack_documents(docs, tokenizer_file(WORD_BPE), end_id=0, capacity=2048))
-    checksum = _ids_crc32("token_ids").alias("ids_crc32")
+    sequences = pack_documents(docs, tokenizer_file(WORD_BPE), 0, 2048, as_bytes=True)
+    pieces, checksum = unpack_pieces(sequences), F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
