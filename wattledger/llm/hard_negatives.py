@@ -29,27 +29,38 @@ from wattledger.llm.vector_scan import (
     usable_vectors,
 )
 
-# Takes anchors, their scores and where the labels agree; gives anchor, candidate and slot numbers.
-Slotting = Callable[[Vectors, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
+# Takes anchors and candidates; gives rows of anchor number, candidate number, slot and score.
+Slotting = Callable[[Vectors, Vectors], np.ndarray]
 
 _SLOTTED = "key bigint, slot bigint, id bigint, score bigint"
 _ANCHORS_AT_ONCE = 128
 _CANDIDATES_AT_ONCE = 4096
 
 
-def _one_slot_of_positives(_: Vectors, scores: np.ndarray, same_label: np.ndarray):
-    anchor, candidate = np.nonzero(same_label)
-    return anchor, candidate, np.zeros_like(anchor)
+def _same_label(anchors: Vectors, candidates: Vectors) -> np.ndarray:
+    return anchors.column("label")[:, None] == candidates.column("label")
 
 
-def _slots_of_negatives(anchors: Vectors, scores: np.ndarray, same_label: np.ndarray):
+def _one_slot_of_positives(anchors: Vectors, candidates: Vectors) -> np.ndarray:
+    """Both sides are sorted by label, so most of their chunks share none and are never scored."""
+    anchor, candidate = np.nonzero(_same_label(anchors, candidates))
+    if not len(anchor):
+        return np.empty((4, 0), np.int64)
+    scores = inner_products(anchors, candidates)[anchor, candidate]
+    return np.stack([anchor, candidate, np.zeros_like(anchor), scores])
+
+
+def _slots_of_negatives(anchors: Vectors, candidates: Vectors) -> np.ndarray:
     """Slot ``s`` has the scores up to upper limit ``s`` and above the next, which is no higher."""
     limits = Ragged.of_lists(anchors.rows["upper_limits"])
     uppers = np.full((len(limits), limits.lengths.max()), LOWEST - 1)
     uppers[np.arange(uppers.shape[1]) < limits.lengths[:, None]] = limits.values
+    scores = inner_products(anchors, candidates)
     in_reach = (scores >= anchors.column("lowest_limit")[:, None]) & (scores <= uppers[:, :1])
-    anchor, candidate = np.nonzero(in_reach & ~same_label)
-    return anchor, candidate, (uppers[anchor] >= scores[anchor, candidate, None]).sum(axis=1) - 1
+    anchor, candidate = np.nonzero(in_reach & ~_same_label(anchors, candidates))
+    scores = scores[anchor, candidate]
+    slots = (uppers[anchor] >= scores[:, None]).sum(axis=1) - 1
+    return np.stack([anchor, candidate, slots, scores])
 
 
 def _combine(
@@ -58,12 +69,10 @@ def _combine(
     """The best ``k`` candidates of a shard in each slot of some anchors."""
     best, to_reach = np.empty((3, 0), np.int64), np.full(len(anchors) * n_slots, LOWEST)
     for segment in segments:
-        scores = inner_products(anchors, segment)
-        same_label = anchors.column("label")[:, None] == segment.column("label")
-        anchor, candidate, slot = slotting(anchors, scores, same_label)
+        anchor, candidate, slot, score = slotting(anchors, segment)
         group, ids = anchor * n_slots + slot, segment.column("id")[candidate]
-        found = np.stack([group, ids, scores[anchor, candidate]])
-        counts = (found[2] >= to_reach[group]) & (ids != anchors.column("id")[anchor])
+        found = np.stack([group, ids, score])
+        counts = (score >= to_reach[group]) & (ids != anchors.column("id")[anchor])
         best, places = best_per_group(np.hstack([best, found[:, counts]]), k)
         to_reach[best[0, places == k - 1]] = best[2, places == k - 1]
     anchor, slot = np.divmod(best[0], n_slots)
@@ -81,7 +90,7 @@ def _search_shard(
 
     def chunks(rows: pa.Table, size: int) -> list[Vectors]:
         numbers = pc.index_in(rows["label"], labels).fill_null(-1)
-        numbered = rows.drop_columns("label").append_column("label", numbers)
+        numbered = rows.drop_columns("label").append_column("label", numbers).sort_by("label")
         return [chunk for group in quantize(numbered, scale) for chunk in group.chunks(size)]
 
     segments = chunks(shard, _CANDIDATES_AT_ONCE)
