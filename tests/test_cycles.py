@@ -131,7 +131,8 @@ def test_each_change_is_published_once_wherever_a_run_stops(new_cycle):
         run_cycle(store, cycle.feed, audience, MIDNIGHT + HOUR)
         clear(compact_store(store))
         run_cycle(store, cycle.feed, audience, MIDNIGHT + 2 * HOUR)
-        assert rows(store.change_outbox.read().where("channel = 'alerts'"), "run_ts", "message") == [
+        published = store.change_outbox.read().where("channel = 'alerts'")
+        assert rows(published, "run_ts", "message") == [
             (MIDNIGHT, "A 1: entered (5.0 MW, read at 2024-01-01T00:00:00 UTC)"),
             (MIDNIGHT, "GONE 1: recovered (N/A MW, read at N/A UTC)"),
             (MIDNIGHT + HOUR, "A 1: recovered (900.0 MW, read at 2024-01-01T01:00:00 UTC)"),

@@ -9,7 +9,7 @@ from tests.support import Stopped, at, contents, feed_row, for_all, frame, rows,
 from wattledger import Store
 from wattledger.jobs import load, storing
 from wattledger.jobs.backfill import backfill_store
-from wattledger.jobs.cycle import run_cycle, run_folder_cycle
+from wattledger.jobs.cycle import FolderCycle, run_cycle
 from wattledger.jobs.report import Audience
 from wattledger.jobs.status import current_status
 from wattledger.operators.extracts import FILTERED, RAW
@@ -196,7 +196,7 @@ def test_both_hourly_routes_store_and_report_the_same(spark, new_store, tmp_path
     def cycle(folder):
         store = new_store("through files" if folder else "direct")
         if folder:
-            run_folder_cycle(store, feed, folder, Audience("BETA 1"), NOW)
+            FolderCycle(store, feed, folder, Audience("BETA 1")).run(NOW)
         else:
             run_cycle(store, feed, Audience("BETA 1"), NOW)
         return rows(store.production.read(), "unit_id", "ts", "value"), rows(store.outbox.read())

@@ -1,5 +1,9 @@
-"""The argument convention of this package: a column, or its name."""
+"""Conventions of this package: arguments are columns or their names, and columns can be reused."""
 
+from collections.abc import Callable
+from functools import cache, wraps
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +13,17 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """Return the column itself, or the column of that name."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def built_once[Result](build: Callable[..., Result]) -> Callable[..., Result]:
+    """Keep the columns that a function builds from plain values, for as long as Spark runs.
+
+    Every part of an expression costs a call into the JVM. For the large ones, a stream or a series
+    of runs would otherwise spend longer on building a small batch's plan than on its data.
+    """
+
+    @cache
+    def build_in(_: SparkContext, *arguments) -> Result:
+        return build(*arguments)
+
+    return wraps(build)(lambda *arguments: build_in(SparkContext.getOrCreate(), *arguments))

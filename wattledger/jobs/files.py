@@ -11,7 +11,6 @@ from wattledger.operators import cleaning, wide
 from wattledger.operators.extracts import (
     FILTERED,
     RAW,
-    Layout,
     extract_cells,
     file_statuses,
     parse_extracts,

@@ -12,7 +12,6 @@ from wattledger.jobs.storing import record_once
 from wattledger.operators.fleet import fleet_state, low_state_changes
 from wattledger.operators.partitions import dated
 from wattledger.operators.report import change_notices, render_report
-from wattledger.sources.low_state import low_state_version, read_low_state, write_low_state
 from wattledger.sources.scratch import materialize
 from wattledger.sources.store import Store
 
@@ -62,19 +61,18 @@ def publish_report(store: Store, audience: Audience, as_of: datetime) -> DataFra
 
 def _save_low_state(store: Store, previous: DataFrame, changes: DataFrame) -> None:
     entered = changes.where(F.col("change") == "entered").select("name")
-    write_low_state(previous.join(changes, "name", "left_anti").union(entered), store.low_state)
+    store.low_set.save(previous.join(changes, "name", "left_anti").union(entered))
 
 
 def _since_saved_state(store: Store) -> str:
     """The tag of the changes that lead on from the low set as it is saved now."""
-    return f"since-{low_state_version(store.spark, store.low_state)}"
+    return f"since-{store.low_set.version()}"
 
 
 def finish_change_report(store: Store) -> None:
     """Save the low set that the latest published changes lead to, unless that has been done."""
     if store.change_outbox.has_tagged(tag := _since_saved_state(store)):
-        previous = read_low_state(store.spark, store.low_state)
-        _save_low_state(store, previous, store.change_outbox.read_tagged(tag))
+        _save_low_state(store, store.low_set.read(), store.change_outbox.read_tagged(tag))
 
 
 def publish_changes(store: Store, as_of: datetime, channel: str = DEFAULT_CHANNEL) -> DataFrame:
@@ -85,7 +83,7 @@ def publish_changes(store: Store, as_of: datetime, channel: str = DEFAULT_CHANNE
     store has one saved set, whatever the channel. Returns what was published at ``as_of``.
     """
     finish_change_report(store)
-    previous, day = read_low_state(store.spark, store.low_state), as_of.astimezone(UTC).date()
+    previous, day = store.low_set.read(), as_of.astimezone(UTC).date()
     notices = change_notices(previous, current_status(store), store.units.read(), store.rules)
     address = {"run_ts": instant(as_of), "channel": F.lit(channel)}
     letters = materialize(notices.withColumns(address))
@@ -103,8 +101,8 @@ def publish_low_changes(
     ``initial`` is the previous set to assume on the very first run. The new state is saved after
     the changes and derived from them, so a stop in between neither loses nor repeats a change.
     """
-    is_first = initial is not None and not low_state_version(store.spark, store.low_state)
-    previous = initial if is_first else read_low_state(store.spark, store.low_state)
+    is_first = initial is not None and not store.low_set.version()
+    previous = initial if is_first else store.low_set.read()
     changes = low_state_changes(previous, low_units)
     recorded = store.low_changes.append(changes, _since_saved_state(store))
     _save_low_state(store, previous, recorded)

@@ -14,7 +14,6 @@ from wattledger.jobs.report import finish_change_report
 from wattledger.jobs.status import current_status
 from wattledger.sources.files import measure_folders
 from wattledger.sources.store import Store
-from wattledger.sources.writes import WriteFolder
 
 _EXPENDABLE = pa.schema(dict.fromkeys(["table_name", "folder", "reason"], pa.string()))
 
@@ -40,15 +39,12 @@ def expendable_folders(store: Store) -> list[tuple[str, str, str]]:
     with store.listed_once():
         current_status(store)
         finish_change_report(store)
-        states = WriteFolder(store.spark, store.low_state)
-        replaced = {table.folder: table.superseded() for table in store.tables()}
-        replaced[states] = [write.path for write in states.finished()][1:]
-        return [
-            (writes.path.rpartition("/")[2], folder, reason)
-            for writes, superseded in replaced.items()
-            for reason, folders in (("replaced", superseded), ("abandoned", writes.abandoned()))
-            for folder in folders
-        ]
+        found = []
+        for table in (*store.tables(), store.low_set):
+            name = table.folder.path.rpartition("/")[2]
+            found += [(name, folder, "replaced") for folder in table.superseded()]
+            found += [(name, folder, "abandoned") for folder in table.folder.abandoned()]
+        return found
 
 
 def plan_retention(store: Store) -> DataFrame:

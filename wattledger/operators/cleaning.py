@@ -7,6 +7,7 @@ header. Twin columns are then merged within each line, with no shuffle.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import built_once
 from wattledger.functions.text import (
     blank_missing,
     is_consumption,
@@ -37,13 +38,8 @@ def filter_production_type(extracts: DataFrame, rules: Rules = DEFAULT_RULES) ->
     return extracts.withColumn("columns", F.filter("columns", is_monitored))
 
 
-def with_unit_series(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Group the monitored ``columns`` of files, or of their blocks, by unit.
-
-    Adds ``ordered``, those columns by name and then from left to right, and ``series``, which says
-    for each ``unit_name`` where its columns ``start`` in that order and how many ``twins`` it has.
-    """
-
+@built_once
+def _series_steps() -> dict[str, Column]:
     def describe(column: Column) -> Column:
         return F.struct(
             column.unit_name.alias("unit_name"),
@@ -60,12 +56,23 @@ def with_unit_series(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
         name = F.get("ordered", start).unit_name
         return F.struct(name.alias("unit_name"), start.alias("start"), (end - start).alias("twins"))
 
-    return (
-        filter_production_type(extracts, rules)
-        .withColumn("ordered", F.sort_array(F.transform("columns", describe)))
-        .withColumn("unit_starts", F.array_compact(F.transform("ordered", start_of_unit)))
-        .withColumn("series", F.transform("unit_starts", unit))
-    )
+    return {
+        "ordered": F.sort_array(F.transform("columns", describe)),
+        "unit_starts": F.array_compact(F.transform("ordered", start_of_unit)),
+        "series": F.transform("unit_starts", unit),
+    }
+
+
+def with_unit_series(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Group the monitored ``columns`` of files, or of their blocks, by unit.
+
+    Adds ``ordered``, those columns by name and then from left to right, and ``series``, which says
+    for each ``unit_name`` where its columns ``start`` in that order and how many ``twins`` it has.
+    """
+    grouped = filter_production_type(extracts, rules)
+    for name, column in _series_steps().items():
+        grouped = grouped.withColumn(name, column)
+    return grouped
 
 
 def unit_names(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -75,16 +82,20 @@ def unit_names(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return monitored.select(F.explode(names).alias("name"), *FILE_ORDER)
 
 
+@built_once
+def _signed_cells() -> Column:
+    def signed(column: Column) -> Column:
+        cell = blank_missing(F.get("fields", column.col_pos))
+        return F.coalesce(sign_consumption(cell, column.consumed), F.lit(""))
+
+    return F.transform("ordered", signed).alias("signed")
+
+
 def signed_lines(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per data line, with its file's ``series`` and their trimmed and ``signed`` cells.
 
     A missing cell is the empty text.
     """
-
-    def signed(column: Column) -> Column:
-        cell = blank_missing(F.get("fields", column.col_pos))
-        return F.coalesce(sign_consumption(cell, column.consumed), F.lit(""))
-
     lines = data_lines(with_unit_series(spread_blocks(extracts), rules), rules)
     return lines.withColumn("fields", split_fields("line")).select(
         "layout",
@@ -92,7 +103,7 @@ def signed_lines(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
         iso_separator("time_text").alias("time_text"),
         "ts",
         "series",
-        F.transform("ordered", signed).alias("signed"),
+        _signed_cells(),
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import times
+from wattledger.functions.columns import built_once
 from wattledger.functions.text import split_fields, split_lines
 from wattledger.operators.joins import shuffle_partitions
 from wattledger.rules import DEFAULT_RULES, Rules
@@ -57,6 +58,7 @@ def _local_clock(line: Column) -> Column:
     return times.iso_separator(F.regexp_extract(line, r'\A"?(.{19})[.\d]*+"?(?:,|\z)', 1))
 
 
+@built_once
 def _header_columns() -> Column:
     """A struct for each column of the split ``header`` that has a unit name."""
     names, types, metrics = (
@@ -70,34 +72,42 @@ def _header_columns() -> Column:
     return F.filter(columns, lambda column: (column.col_pos > 0) & (column.unit_name != ""))
 
 
-def parse_extracts(files: DataFrame, layout: Layout) -> DataFrame:
-    """Split each of ``files`` into its header ``columns`` and data ``lines``, with a ``status``.
+@built_once
+def _file_parts(layout: Layout) -> list[Column]:
+    """The ``header`` and the data ``lines`` of a file's ``text``, and which are ``timed``."""
+    lines = F.slice("text", layout.header_lines + 1, F.array_size("text"))
+    return [
+        F.transform(F.slice("text", 1, layout.header_lines), split_fields).alias("header"),
+        lines.alias("lines"),
+        F.transform(lines, _starts_with_time).alias("timed"),
+    ]
 
-    The status is the first that applies of ``ignored`` (another suffix), ``empty``, ``bad_header``,
-    ``bad_time`` (some line is not ``timed``) and ``ok``. Only ``ok`` files have columns.
-    """
-    has_suffix = F.col("file_name").endswith(layout.suffix)
+
+@built_once
+def _status(layout: Layout) -> Column:
     has_header = F.size("header") == layout.header_lines
     if layout.time_header:
         has_header &= F.get(F.get("header", 0), 0) == layout.time_header
-    status = (
-        F.when(~has_suffix, "ignored")
+    return (
+        F.when(~F.col("file_name").endswith(layout.suffix), "ignored")
         .when(F.get("header", 0).isNull(), "empty")
         .when(~has_header, "bad_header")
         .when(F.array_contains("timed", False), "bad_time")
         .otherwise("ok")
     )
-    lines = F.slice("text", layout.header_lines + 1, F.array_size("text"))
+
+
+def parse_extracts(files: DataFrame, layout: Layout) -> DataFrame:
+    """Split each of ``files`` into its header ``columns`` and data ``lines``, with a ``status``.
+
+    The status is the first that applies of ``ignored`` (another suffix), ``empty``, ``bad_header``,
+    ``bad_time`` (some line is not ``timed``) and ``ok``. Only ``ok`` files have columns.
+    """
+    text = F.when(F.col("file_name").endswith(layout.suffix), split_lines("content"))
     return (
-        files.select(*FILE_ORDER, F.when(has_suffix, split_lines("content")).alias("text"))
-        .select(
-            *FILE_ORDER,
-            F.lit(layout.name).alias("layout"),
-            F.transform(F.slice("text", 1, layout.header_lines), split_fields).alias("header"),
-            lines.alias("lines"),
-            F.transform(lines, _starts_with_time).alias("timed"),
-        )
-        .withColumn("status", status)
+        files.select(*FILE_ORDER, text.alias("text"))
+        .select(*FILE_ORDER, F.lit(layout.name).alias("layout"), *_file_parts(layout))
+        .withColumn("status", _status(layout))
         .withColumn("columns", F.when(is_valid(), _header_columns()))
         .drop("header")
     )
@@ -121,6 +131,7 @@ def file_statuses(extracts: DataFrame, job: str | None = None) -> DataFrame:
     )
 
 
+@built_once
 def _running_max(values: str) -> Column:
     """The greatest element of an array up to each place, in passes that double their reach."""
     last_pass = F.floor(F.log2(F.greatest(F.size(values), F.lit(1))))
@@ -132,6 +143,15 @@ def _running_max(values: str) -> Column:
     return F.aggregate(reaches, values, widen)
 
 
+@built_once
+def _peaks_of_previous_blocks() -> Column:
+    def peak_of_previous(start: Column) -> Column:
+        previous = F.slice("lines", start - F.col("step"), "step")
+        return F.when(start > 1, F.array_max(F.transform(previous, _local_clock)))
+
+    return F.transform("starts", peak_of_previous)
+
+
 def _blocks(extracts: DataFrame) -> DataFrame:
     """Cut valid files into blocks of lines that can be read without the rest of their file.
 
@@ -141,10 +161,6 @@ def _blocks(extracts: DataFrame) -> DataFrame:
     fitting = (_CELLS_PER_BLOCK / (F.array_size("columns") + 1)).cast("int")
     starts = F.sequence(F.lit(1), F.greatest(F.size("lines"), F.lit(1)), "step")
 
-    def peak_of_previous(start: Column) -> Column:
-        previous = F.slice("lines", start - F.col("step"), "step")
-        return F.when(start > 1, F.array_max(F.transform(previous, _local_clock)))
-
     def block(start: Column, peak: Column) -> Column:
         return F.struct(
             start.alias("first_line"),
@@ -155,7 +171,7 @@ def _blocks(extracts: DataFrame) -> DataFrame:
     return (
         extracts.withColumn("step", F.greatest(fitting, F.lit(_FEWEST_BLOCK_LINES)))
         .withColumn("starts", F.when(is_valid(), starts))
-        .withColumn("peaks", F.transform("starts", peak_of_previous))
+        .withColumn("peaks", _peaks_of_previous_blocks())
         .withColumn("peaks", _running_max("peaks"))
         .select("layout", *FILE_ORDER, "columns", F.inline(F.zip_with("starts", "peaks", block)))
     )
@@ -167,25 +183,32 @@ def spread_blocks(extracts: DataFrame) -> DataFrame:
     return _blocks(extracts).repartition(partitions, "file_name", "first_line")
 
 
+@built_once
+def _line_time_steps(zone: str) -> list[dict[str, Column]]:
+    """The columns that lead from a ``line`` to its ``ts``, each group building on the last."""
+    index = F.col("index")
+    latest_before = F.greatest("peak_before", F.array_max(F.slice("local_clocks", 1, index)))
+    was_reached = latest_before >= F.get("local_clocks", index)
+    resolution = F.when(F.isnull("offset"), times.clock_resolution("clock", was_reached, zone))
+    by_offset = F.when(F.isnull("resolution"), times.apply_offset("clock", "offset"))
+    return [
+        {"line_no": F.col("first_line") + index, "time_text": _time_text("line")},
+        {"clock": times.wall_clock("time_text"), "offset": times.written_offset("time_text")},
+        {"resolution": resolution},
+        {"ts": by_offset.otherwise(times.localize("clock", "resolution", zone))},
+    ]
+
+
 def data_lines(blocks: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per ``line`` of some blocks, adding its ``line_no``, ``time_text`` and ``ts``.
 
     ``resolution`` tells how a time without an offset was placed, and is null for other times.
     """
-    index, zone = F.col("index"), rules.zone
-    latest_before = F.greatest("peak_before", F.array_max(F.slice("local_clocks", 1, index)))
-    was_reached = latest_before >= F.get("local_clocks", index)
-    resolution = F.when(F.isnull("offset"), times.clock_resolution("clock", was_reached, zone))
-    by_offset = F.when(F.isnull("resolution"), times.apply_offset("clock", "offset"))
-    parts = {"clock": times.wall_clock("time_text"), "offset": times.written_offset("time_text")}
-    return (
-        blocks.withColumn("local_clocks", F.transform("lines", _local_clock))
-        .select("*", F.posexplode("lines").alias("index", "line"))
-        .withColumns({"line_no": F.col("first_line") + index, "time_text": _time_text("line")})
-        .withColumns(parts)
-        .withColumn("resolution", resolution)
-        .withColumn("ts", by_offset.otherwise(times.localize("clock", "resolution", zone)))
-    )
+    clocked = blocks.withColumn("local_clocks", F.transform("lines", _local_clock))
+    lines = clocked.select("*", F.posexplode("lines").alias("index", "line"))
+    for columns in _line_time_steps(rules.zone):
+        lines = lines.withColumns(columns)
+    return lines
 
 
 def without_cells(extracts: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import built_once
 from wattledger.functions.json_text import json_object, parse_unit_list
 from wattledger.functions.power import load_factor
 from wattledger.functions.text import format_fixed, or_default
@@ -28,6 +29,7 @@ _LISTED_UNIT_FIELDS = (
 )
 
 
+@built_once
 def _totals() -> list[Column]:
     return [
         F.max("last_ts").alias("report_ts"),
@@ -116,6 +118,7 @@ def _line(template: str, *values: Column | str) -> Column:
     return F.format_string(template, *map(or_default, values))
 
 
+@built_once
 def _opening_lines(spotlight: str, rules: Rules) -> Column:
     def cohort(title: str, name: str) -> Column:
         age = format_fixed(f"{name}_cohort_age", 2)
@@ -131,6 +134,7 @@ def _opening_lines(spotlight: str, rules: Rules) -> Column:
     )
 
 
+@built_once
 def _low_unit_line() -> Column:
     return _line("- %s (%s MW, %s days)", "name", "current_value", F.floor(days_down()))
 
@@ -139,6 +143,7 @@ def _missing_heading() -> Column:
     return _line("Units without data: %s", "missing_count")
 
 
+@built_once
 def _missing_unit_line() -> Column:
     return _line("- %s (last reading: %s)", "name", iso_time("last_ts"))
 

@@ -6,7 +6,6 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattledger.functions.times import instant
 from wattledger.jobs import load, storing
 from wattledger.jobs.cycle import FolderCycle, catch_up_through_files, run_cycle
 from wattledger.jobs.downloads import download_to_folder
@@ -20,7 +19,7 @@ from wattledger.operators.fetching import published_by
 from wattledger.operators.joins import lookup
 from wattledger.plans.common import AS_OF, SPOTLIGHT, readings_from_files, scratch_store
 from wattledger.sources.inputs import read_archive, read_input, read_inputs
-from wattledger.sources.low_state import names_in_files, write_low_state
+from wattledger.sources.low_state import names_in_files
 from wattledger.sources.scratch import scratch_folder
 from wattledger.sources.store import Store
 from wattledger.streaming.batches import replay
@@ -159,7 +158,7 @@ def change_report_job(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     """The outbox of three hourly runs that publish only the units that fell low or recovered."""
     store = scratch_store(spark, data_dir, "units", "production")
     feed, saved = read_inputs(spark, data_dir, "feed", "low_state_files")
-    write_low_state(names_in_files(saved), store.low_state)
+    store.low_set.save(names_in_files(saved))
     audience = Audience(SPOTLIGHT, changes_only=True)
     for run_ts in (as_of - 2 * _HOUR, as_of - _HOUR, as_of):
         run_cycle(store, published_by(feed, run_ts), audience, run_ts)

@@ -18,22 +18,34 @@ def names_in_files(files: DataFrame) -> DataFrame:
     return files.select(names).dropna().distinct()
 
 
-def low_state_version(spark: SparkSession, folder: str) -> int:
-    """The number under which the state in a folder was last saved, 0 if never."""
-    return next((write.number for write in WriteFolder(spark, folder).finished()), 0)
+class LowSet:
+    """The set that is saved in a folder. Each save takes the last one's place once it is whole."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self.folder = spark, WriteFolder(spark, folder)
+
+    def version(self) -> int:
+        """The number under which the set was last saved, 0 if never."""
+        return next((write.number for write in self.folder.finished()), 0)
+
+    def read(self) -> DataFrame:
+        """The names last saved or, before the first save, those in any files in the folder."""
+        if saved := next(self.folder.finished(), None):
+            return names_in_files(self._spark.read.text(saved.path).toDF("content"))
+        return names_in_files(read_folder(self._spark, self.folder.path))
+
+    def save(self, names: DataFrame) -> None:
+        parts = max(1, math.ceil(names.count() / _NAMES_PER_FILE))
+        content = F.to_json(F.sort_array(F.collect_list("name"))).alias("content")
+        arrays = names.groupBy(F.pmod(F.xxhash64("name"), F.lit(parts))).agg(content)
+        writer = arrays.select("content").write.options(**MARK_SUCCESS, maxRecordsPerFile=1)
+        writer.text(self.folder.begin(REPLACE).path)
+
+    def superseded(self) -> list[str]:
+        """The folders of all saves but the last."""
+        return [write.path for write in self.folder.finished()][1:]
 
 
 def read_low_state(spark: SparkSession, folder: str) -> DataFrame:
-    """The names last saved or, before the first save, those in any files put into the folder."""
-    if saved := next(WriteFolder(spark, folder).finished(), None):
-        return names_in_files(spark.read.text(saved.path).toDF("content"))
-    return names_in_files(read_folder(spark, folder))
-
-
-def write_low_state(names: DataFrame, folder: str) -> None:
-    """Save a set of names. It takes the place of the last one only when all its files exist."""
-    parts = max(1, math.ceil(names.count() / _NAMES_PER_FILE))
-    content = F.to_json(F.sort_array(F.collect_list("name"))).alias("content")
-    arrays = names.groupBy(F.pmod(F.xxhash64("name"), F.lit(parts))).agg(content)
-    writer = arrays.select("content").write.options(**MARK_SUCCESS, maxRecordsPerFile=1)
-    writer.text(WriteFolder(names.sparkSession, folder).begin(REPLACE).path)
+    """The names of the :class:`LowSet` in a folder; none if it is absent."""
+    return LowSet(spark, folder).read()

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from wattledger.rules import DEFAULT_RULES, Rules
 from wattledger.sources import schemas
+from wattledger.sources.low_state import LowSet
 from wattledger.sources.table import Table
 
 
@@ -32,7 +33,7 @@ class Store:
         outbox: Reports waiting for a messenger to deliver them.
         change_outbox: The same for single units that fell low or recovered.
         low_changes: Units that entered or left the low set.
-        low_state: The folder of JSON files that hold the low set as last reported.
+        low_state: The folder of JSON files that hold the ``low_set`` as last reported.
         retention_plan: The folders that could be deleted when retention was last planned.
 
     A run through a folder of CSV files notes how far it has come, each time in place of the last:
@@ -85,6 +86,7 @@ class Store:
         self.change_outbox = table("change_outbox", schemas.CHANGE_OUTBOX, "ts_date")
         self.low_changes = table("low_changes", schemas.LOW_CHANGES)
         self.low_state = f"{self.root}/low_state"
+        self.low_set = LowSet(spark, self.low_state)
         self.retention_plan = table("retention_plan", schemas.RETENTION_PLAN)
 
         self.low_alerts = table("low_alerts", schemas.LOW_ALERTS)
@@ -104,6 +106,6 @@ class Store:
     def listed_once(self) -> Iterator[None]:
         """Mark a block as one run, in which a table is listed when first used and not again."""
         with ExitStack() as stack:
-            for table in self.tables():
+            for table in (*self.tables(), self.low_set):
                 stack.enter_context(table.folder.listed_once())
             yield
