@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import AWKWARD_TEXTS, prose, run_sql, sample_folder
 from tests.support import assert_same_table, frame, plan_of, rows
-from wattledger.llm.document_rules import measure_documents, rule_failures, with_verdicts
+from wattledger.llm.document_rules import measure_documents, rule_failures, with_labels
 from wattledger.llm.filter_audit import audit_filters
 from wattledger.llm.order_lattice import OrderLattice
 from wattledger.llm.queries import filter_interactions
@@ -125,7 +125,7 @@ def test_measures_cover_whole_texts_and_odd_rows(spark):
 
 def test_repeated_and_null_labels_repeat_no_document(spark):
     labels = [(1, 1, 0), (1, 1, 0), (1, 0, 1), (2, None, 0), (None, 1, 1), (9, 1, 1)]
-    judged = with_verdicts(
+    judged = with_labels(
         frame(spark, "doc_id bigint", [(1,), (2,), (3,)]),
         frame(spark, "doc_id bigint, quality int, toxic int", labels),
     )

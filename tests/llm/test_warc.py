@@ -68,6 +68,18 @@ def test_each_record_is_a_frame_that_the_leading_dictionary_decodes(spark, tmp_p
         list(read_records(io.BytesIO(archive[:-5])))
 
 
+def test_a_whole_table_with_copies_comes_back_as_plain_python_says(spark, tmp_path):
+    pages = sample_rows("sf0.01", "pages", "page_id", "url", "html")
+    pages += [(-1 - page_id, url, html) for page_id, url, html in pages[::3]]
+    write_warc(frame(spark, PAGES, pages).repartition(4), str(tmp_path), CAPTURED)
+    firsts, expected = {}, []
+    for page_id, _, html in sorted(pages):
+        data = (html or "").encode()
+        is_revisit = firsts.setdefault(data, page_id) < page_id and len(data) >= 100
+        expected.append((page_id, firsts[data], None) if is_revisit else (page_id, None, data))
+    assert rows(read_warc(spark, str(tmp_path)), "page_id", "refers_to", "payload") == expected
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_warc(frame(spark, PAGES, []), str(tmp_path), CAPTURED)
     assert rows(read_warc(spark, str(tmp_path))) == []

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from wattledger.llm.arrays import Ragged, find_sorted, run_offsets, text_batches
+from wattledger.llm.arrays import Ragged, find_sorted, text_batches
 from wattledger.llm.block_max_wand import BlockMaxIndex
 from wattledger.llm.tasks import NODE, PerWorker, lookup_spread, node_of
 from wattledger.llm.words import bare_words, ngrams
@@ -120,7 +120,7 @@ def _with_bm25(entries: DataFrame, count: int, mean_terms: float, leakage: Leaka
     return entries.drop("terms").join(weighted, "entry")
 
 
-class _Verdict(NamedTuple):
+class _Finding(NamedTuple):
     """Where an entry lies in a document, and how much of each part of its item is there."""
 
     first_word: int
@@ -167,7 +167,7 @@ class _Matcher:
         _, found = find_sorted(np.sort(_terms(stretch, width)), _terms(part, width))
         return int(np.convolve(found, np.ones(width, bool)).sum())
 
-    def _verify(self, entry: int, text: np.ndarray, start: int) -> _Verdict:
+    def _verify(self, entry: int, text: np.ndarray, start: int) -> _Finding:
         """Measure an entry where its terms lie densest in a passage, and the other part nearby."""
         leakage, words, (first, past, split) = self._leakage, self._words[entry], self._cuts[entry]
         width = min(leakage.term_words, past - first)
@@ -186,21 +186,21 @@ class _Matcher:
             overlaps.append(covered / len(part) if len(part) else None)
             is_enough_alone |= covered >= leakage.min_words and overlaps[-1] >= leakage.min_overlap
         has_both = all(overlap is None or overlap >= leakage.min_overlap for overlap in overlaps)
-        return _Verdict(begin, *overlaps, is_enough_alone or has_both)
+        return _Finding(begin, *overlaps, is_enough_alone or has_both)
 
     def match(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         words = bare_words(batch["text"])
         start, entry, score = self._retrieve(words)
         row = np.searchsorted(words.offsets, start, "right") - 1
         texts = (words[number] for number in row)
-        verdicts = list(map(self._verify, entry, texts, start - words.offsets[row]))
-        kinds = zip(_Verdict._fields, (pa.int64(), pa.float64(), pa.float64(), pa.bool_()))
+        findings = list(map(self._verify, entry, texts, start - words.offsets[row]))
+        kinds = zip(_Finding._fields, (pa.int64(), pa.float64(), pa.float64(), pa.bool_()))
         return pa.record_batch(
             {
                 "node": batch["node"].take(row),
                 "item_id": self._item_ids.take(entry),
                 "score": np.minimum(score / _FULL_SCORE, 1),
-                **dict(zip(_Verdict._fields, pa.array(verdicts, pa.struct(kinds)).flatten())),
+                **dict(zip(_Finding._fields, pa.array(findings, pa.struct(kinds)).flatten())),
             }
         )
 

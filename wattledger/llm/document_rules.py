@@ -61,10 +61,10 @@ def rule_failures() -> dict[str, Column]:
     }
 
 
-def with_verdicts(measured: DataFrame, labels: DataFrame) -> DataFrame:
+def with_labels(measured: DataFrame, labels: DataFrame) -> DataFrame:
     """Add whether any label calls a document ``is_good`` or ``is_toxic``; null without one."""
-    verdicts = labels.groupBy("doc_id").agg(
+    by_document = labels.groupBy("doc_id").agg(
         F.bool_or(F.col("quality") == 1).alias("is_good"),
         F.bool_or(F.col("toxic") == 1).alias("is_toxic"),
     )
-    return measured.join(verdicts, "doc_id", "left")
+    return measured.join(by_document, "doc_id", "left")

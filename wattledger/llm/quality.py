@@ -26,7 +26,7 @@ _LEARNING_RATE = 1.0
 _MOMENTUM = 0.9
 _RIDGE = 1e-5
 _ROWS_PER_MATRIX = 512
-_EXAMPLES_PER_VERDICT = 16
+_EXAMPLES_PER_PATTERN = 16
 
 
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
@@ -97,7 +97,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _tally(texts: DataFrame) -> pa.Table:
     """Per distinct row of votes, its ``count`` in all texts and the ``lots`` of a few of these."""
-    lane = F.pmod("lot", F.lit(_EXAMPLES_PER_VERDICT))
+    lane = F.pmod("lot", F.lit(_EXAMPLES_PER_PATTERN))
     voted = texts.mapInArrow(_vote, "votes binary, lot bigint")
     lanes = voted.groupBy("votes", lane).agg(F.count("*").alias("n"), F.min("lot").alias("lot"))
     totals = (F.sum("n").alias("count"), F.collect_list("lot").alias("lots"))
@@ -124,7 +124,7 @@ def _fit_weights(features: np.ndarray, targets: np.ndarray) -> np.ndarray:
     Rows whose probability few others share are drawn more often, or they would leave no mark.
     """
     _, kind, sizes = np.unique(targets, return_inverse=True, return_counts=True)
-    chances = np.maximum(_EXAMPLES_PER_VERDICT / sizes[kind], 1)
+    chances = np.maximum(_EXAMPLES_PER_PATTERN / sizes[kind], 1)
     weights, velocity = np.zeros((2, N_FEATURES), np.float32)
     random = np.random.default_rng(0)
     for step in range(_DESCENT_STEPS if len(targets) else 0):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattledger.llm.arrays import Ragged
 from wattledger.llm.bpe import bpe_decode, bpe_encode
 from wattledger.llm.decontamination import find_contamination, split_items
-from wattledger.llm.document_rules import measure_documents, rule_failures, with_verdicts
+from wattledger.llm.document_rules import measure_documents, rule_failures, with_labels
 from wattledger.llm.filter_audit import audit_filters
 from wattledger.llm.inputs import BYTE_BPE, WORD_BPE, pseudonym_key, read_table, tokenizer_file
 from wattledger.llm.jaccard_join import jaccard_join
@@ -117,7 +117,7 @@ def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per language, what five rules remove at each step of every order. They go by A to E."""
     measured = measure_documents(read_table(spark, sf_dir, "documents"), "lang")
     audit = audit_filters(
-        with_verdicts(measured, read_table(spark, sf_dir, "labels")),
+        with_labels(measured, read_table(spark, sf_dir, "labels")),
         dict(zip("ABCDE", rule_failures().values(), strict=True)),
         part="part",
         kinds={"good": F.col("is_good"), "toxic": F.col("is_toxic")},
