@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.times import wall_clock
-from wattledger.jobs.status import current_status
 from wattledger.jobs.steps import together
 from wattledger.jobs.storing import add_readings, add_units, record_once
 from wattledger.operators import cleaning, loading
@@ -45,8 +44,11 @@ def record_rejects(store: Store, cells: DataFrame) -> DataFrame:
 def _add_by_name(store: Store, readings: DataFrame, tag: str | None = None) -> DataFrame:
     """Add the readings that have a ``value``, once all their names are registered."""
     valued = readings.where(F.col("value").isNotNull())
-    candidates = resolve_unit_ids(valued, store.units.read())
-    return add_readings(store, candidates, Footprint.of(valued), tag)
+    units = store.units.read()
+    candidates, footprint = together(
+        store.spark, lambda: resolve_unit_ids(valued, units), lambda: Footprint.of(valued)
+    )
+    return add_readings(store, candidates, footprint, tag)
 
 
 def load_parsed(store: Store, extracts: DataFrame, tag: str | None = None) -> Loaded:
@@ -69,9 +71,7 @@ def load_extracts(store: Store, files: DataFrame, layout: Layout, tag: str | Non
     A file with a bad header or time is refused whole, a cell that is not a number alone.
     """
     with store.listed_once():
-        extracts, _ = together(
-            store.spark, lambda: stage(parse_extracts(files, layout)), lambda: current_status(store)
-        )
+        extracts = stage(parse_extracts(files, layout))
         added = load_parsed(store, extracts, tag)
         # Last, so that a consumed file is known to have been dealt with in full.
         record_statuses(store, extracts, LOAD)

@@ -28,8 +28,13 @@ def record_once(log: Table, rows: DataFrame, ts: str, keys: list[str] | None = N
 
 def add_units(store: Store, names: DataFrame, tag: str | None = None) -> DataFrame:
     """Register the unknown ones among ``names`` with placeholder attributes, and return them."""
-    added = register.new_units(names, store.units.read(), current_status(store), store.rules)
-    return store.units.read_tagged(tag) if added.isEmpty() else store.units.append(added, tag)
+    units = store.units.read()
+    unknown, status = together(
+        store.spark, lambda: register.unknown_names(names, units), lambda: current_status(store)
+    )
+    if unknown.isEmpty():
+        return store.units.read_tagged(tag)
+    return store.units.append(register.new_units(unknown, units, status, store.rules), tag)
 
 
 def _with_new_ids(store: Store, readings: DataFrame, footprint: Footprint) -> DataFrame:

@@ -21,18 +21,17 @@ def with_consecutive_ids(rows: DataFrame, name: str, order: list[str], after: Co
 
     The rows are range-sorted and checkpointed, so a lost executor cannot move one to another
     partition. Each partition then needs only the count of the rows before it, and those counts,
-    one per partition, are broadcast.
+    one per partition, go into the plan.
     """
     positions = {"_part": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
     placed = materialize(rows.orderBy(*order).withColumns(positions))
-    rows_so_far = F.sum("_rows").over(Window.orderBy("_part"))
-    shifts = (
-        placed.groupBy("_part")
-        .agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
-        .select("_part", (rows_so_far - F.col("_last")).alias("_shift"))
-    )
-    number = after + F.col("_position") + F.col("_shift")
-    return placed.join(F.broadcast(shifts), "_part").select(number.alias(name), *rows.columns)
+    parts = placed.groupBy("_part").agg(F.count("*"), F.max("_position")).collect()
+    shifts, rows_so_far = [0] * (1 + max((part for part, *_ in parts), default=0)), 0
+    for part, count, last_position in sorted(parts):
+        rows_so_far += count
+        shifts[part] = rows_so_far - last_position
+    shift = F.expr(f"array({', '.join(map('{}L'.format, shifts))})[_part]")
+    return placed.select((F.col("_position") + shift + after).alias(name), *rows.columns)
 
 
 def with_total_before(rows: DataFrame, name: str, amount: Column, order: list[str]) -> DataFrame:

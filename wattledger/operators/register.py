@@ -18,22 +18,29 @@ def site() -> Column:
     return F.nullif(F.col("location"), F.lit(UNKNOWN))
 
 
-def new_units(
-    names: DataFrame, units: DataFrame, used_ids: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """A register row with placeholder attributes for each ``name`` that ``units`` lacks.
+def unknown_names(names: DataFrame, units: DataFrame) -> DataFrame:
+    """Each ``name`` that ``units`` lacks, with a ``number`` from 1.
 
-    Ids are consecutive. They start after the greatest ``unit_id`` in ``units`` and ``used_ids``,
-    so a new unit never inherits orphaned readings. Other columns of ``names`` say where a name was
-    seen: units are numbered by their first sighting, then by name.
+    Other columns of ``names`` say where a name was seen: they are numbered by their first sighting,
+    then by name.
     """
     where_seen = names.drop("name").columns
     sighting = F.struct(*where_seen) if where_seen else F.lit(0)
     first_seen = names.groupBy("name").agg(F.min(sighting).alias("seen"))
     unknown = first_seen.join(units, "name", "left_anti")
-    after = greatest_id("unit_id", units, used_ids)
-    return with_consecutive_ids(unknown, "unit_id", ["seen", "name"], after).select(
-        "unit_id",
+    return with_consecutive_ids(unknown, "number", ["seen", "name"], F.lit(0))
+
+
+def new_units(
+    unknown: DataFrame, units: DataFrame, used_ids: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """A register row with placeholder attributes for each of the :func:`unknown_names`.
+
+    Ids are consecutive. They start after the greatest ``unit_id`` in ``units`` and ``used_ids``,
+    so a new unit never inherits orphaned readings.
+    """
+    return unknown.select(
+        (greatest_id("unit_id", units, used_ids) + F.col("number")).alias("unit_id"),
         "name",
         F.lit(UNKNOWN).alias("location"),
         F.lit(UNKNOWN).alias("production_type"),
@@ -68,7 +75,7 @@ def apply_unit_updates(
 ) -> DataFrame:
     """The register after the updates, each unit ``inserted``, ``updated`` or ``unchanged``."""
     changes = effective_updates(updates, as_of)
-    inserted = new_units(changes.select("name"), units, used_ids, rules)
+    inserted = new_units(unknown_names(changes.select("name"), units), units, used_ids, rules)
     merged = {column: F.coalesce(f"update.{column}", column) for column in UPDATABLE}
     same = F.struct(*(value.alias(column) for column, value in merged.items())).eqNullSafe(
         F.struct(*UPDATABLE)

@@ -78,7 +78,8 @@ def register_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register once every monitored name in the archive has a unit."""
     archive = read_archive(spark, data_dir, "raw_extracts")
     units, production = read_inputs(spark, data_dir, "units", "production")
-    added = register.new_units(unit_names(parse_extracts(archive, RAW)), units, production)
+    unknown = register.unknown_names(unit_names(parse_extracts(archive, RAW)), units)
+    added = register.new_units(unknown, units, production)
     known = units.withColumn("is_new", F.lit(False))
     everyone = known.unionByName(added.withColumn("is_new", F.lit(True)))
     return scratch_store(spark).units.replace(everyone)
