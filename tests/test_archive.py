@@ -97,11 +97,10 @@ def test_batches_hold_every_file_once_in_order_and_within_their_size(unbroadcast
     source, size = random.Random(2), 10_000_000
     files = [(f"{n}", MIDNIGHT + n % 7 * HOUR, source.randrange(size // 10)) for n in range(80)]
     listing = frame(unbroadcast, schemas.LISTING, files)
-    digests, parts = zip(*in_batches(listing, size))
-    batches = [rows(part, "modified_at", "file_name", "size") for part in parts]
+    batches = [rows(part, "modified_at", "file_name", "size") for part in in_batches(listing, size)]
     assert sum(batches, []) == rows(listing, "modified_at", "file_name", "size")
     assert all(sum(file[2] for file in batch[:-1]) < size for batch in batches)
-    assert len(set(digests)) == len(batches) == 5
+    assert len(batches) == 5
 
 
 def test_a_refresh_opens_only_new_and_changed_files(store, archive, folder):

@@ -88,6 +88,18 @@ def test_a_backlog_loads_in_the_order_of_its_raw_files_even_without_a_download(n
     assert pending_files(store, cycle.folder, FILTERED).isEmpty()
 
 
+def test_a_file_that_was_locked_before_a_stop_is_loaded_by_the_restart(spark, new_cycle):
+    def archive(text: str | None):
+        files = [("a_output.csv", MIDNIGHT, text), ("b_output.csv", MIDNIGHT, raw_text(1))]
+        return frame(spark, schemas.FILES, files)
+
+    cycle = new_cycle("locked", {}, earlier=archive(None))
+    with pytest.raises(Stopped):
+        stopped(cycle, "file_statuses").run(MIDNIGHT)
+    replace(cycle, earlier=archive(raw_text(0))).run(MIDNIGHT)
+    assert readings(cycle.store) == {0: 1.0, 1: 1.0}
+
+
 def test_a_file_cleaned_by_itself_counts_as_loaded_only_once_its_filtered_one_is(store, tmp_path):
     land(tmp_path / "files/a_output.csv", raw_text(0), 1)
     folder = f"{tmp_path}/files"

@@ -2,6 +2,7 @@
 
 import json
 import os
+import sys
 from pathlib import Path
 
 import pytest
@@ -36,10 +37,14 @@ def settle(landing: Path, moment: int) -> None:
 
 def batch(reader, start: dict) -> tuple[list[list[str]], dict]:
     """The files that each task of the next batch finds, and the offset that would be saved."""
-    with pytest.MonkeyPatch.context() as patch:
-        patch.delattr(landing_source, "list_subfolder")
+    called = set()
+    sys.setprofile(lambda frame, *_: called.add(frame.f_code.co_name))
+    try:
         end = json.loads(json.dumps(reader.latestOffset()))
         tasks = reader.partitions(start, end)
+    finally:
+        sys.setprofile(None)
+    assert "latestOffset" in called and "list_subfolder" not in called
     found = ([rows["file_name"].to_pylist() for rows in reader.read(task)] for task in tasks)
     return [sorted(sum(names, [])) for names in found], end
 

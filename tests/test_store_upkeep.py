@@ -119,7 +119,8 @@ def test_a_cycle_lists_each_table_once(spark, store, tmp_path, through_files):
         else:
             outcome = run_cycle(store, feed, Audience("A 1"), NOW)
     assert rows(outcome, "units_added", "readings_added") == [(1, 1)]
-    assert store.units.path in listed and set(Counter(listed).values()) == {1}
+    times = Counter(path for path in listed if store.root in path)
+    assert store.units.path in times and set(times.values()) == {1}
 
 
 def test_on_a_reopened_store_every_replaced_file_is_listed(spark, store):

@@ -61,21 +61,17 @@ def pending_files(store: Store, folder: str, layout: Layout) -> DataFrame:
     return open_files(folder, materialize(unconsumed(store, listing, layout)))
 
 
-def in_batches(listing: DataFrame, batch_bytes: int) -> Iterator[tuple[str, DataFrame]]:
-    """A listing in file order, about ``batch_bytes`` at a time, each with a digest of its files.
-
-    Only one row per batch leaves the cluster.
-    """
-    listing = materialize(listing.withColumn("batch", F.lit(0)))
-    totals = (F.hex(F.bit_xor(F.xxhash64(*FILE_ORDER))), F.sum(reading_work()))
-    batches = listing.groupBy("batch").agg(*totals).collect()
-    if any(work > batch_bytes for *_, work in batches):
-        placed = with_total_before(listing, "before", reading_work(), FILE_ORDER)
-        number = F.floor(F.col("before") / batch_bytes)
-        listing = stage(placed.withColumn("batch", number).drop("before"))
-        batches = listing.groupBy("batch").agg(*totals).collect()
-    for number, digest, _ in sorted(batches):
-        yield digest, listing.where(F.col("batch") == number).drop("batch")
+def in_batches(listing: DataFrame, batch_bytes: int) -> Iterator[DataFrame]:
+    """A listing in file order, about ``batch_bytes`` at a time. No file name leaves the cluster."""
+    listing = materialize(listing)
+    work = listing.agg(F.sum(reading_work())).first()[0]
+    if work and work <= batch_bytes:
+        yield listing
+    elif work:
+        placed = with_total_before(listing, "batch", reading_work(), FILE_ORDER)
+        numbered = stage(placed.withColumn("batch", F.floor(F.col("batch") / batch_bytes)))
+        for (number,) in sorted(numbered.select("batch").distinct().collect()):
+            yield numbered.where(F.col("batch") == number).drop("batch")
 
 
 def _clean_and_load(store: Store, files: DataFrame, folder: str, tag: str) -> None:
@@ -91,7 +87,9 @@ def _clean_and_load(store: Store, files: DataFrame, folder: str, tag: str) -> No
     written = write_files(lines, folder).join(origins, "file_name")
     reread = open_files(folder, written).select("origin.*", "content")
     filtered = stage(parse_extracts(reread, _FILTERED_AS_RAW))
-    load_parsed(store, filtered, tag)
+    digest = F.hex(F.bit_xor(F.xxhash64(*FILE_ORDER)))
+    if of_batch := filtered.where(is_valid()).agg(digest).first()[0]:
+        load_parsed(store, filtered, f"{tag}.{of_batch}")
 
     loaded = file_statuses(filtered, LOAD)
     cleaned = loaded.withColumn("origin", origin).drop(*FILE_ORDER).join(written, "origin")
@@ -109,14 +107,14 @@ def clean_and_load(
     """Clean listed raw extracts into the archive's folder and load them, oldest first.
 
     Invalid files are set aside with a status. A file counts as loaded only once its readings are
-    stored. The writes of each batch are tagged for ``Table.read_run`` with the digest of its files,
-    so a restart repeats none of them, and skips none just because its files have changed.
+    stored. The writes of each batch are tagged for ``Table.read_run`` with a digest of its valid
+    files. A restart thus repeats no write, unless it has found other files to load.
     """
     is_packed = F.col("is_packed")
     kinds = [(replace(archive, packed=None), ~is_packed)]
     if archive.packed is not None:
         kinds.insert(0, (replace(archive, folder=None), is_packed))
     for part, is_in_part in kinds:
-        for digest, batch in in_batches(listing.where(is_in_part), batch_bytes):
+        for batch in in_batches(listing.where(is_in_part), batch_bytes):
             with temporary_scratch(store.spark):
-                _clean_and_load(store, part.open(batch), archive.folder, f"{tag}.{digest}")
+                _clean_and_load(store, part.open(batch), archive.folder, tag)

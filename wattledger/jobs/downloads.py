@@ -48,8 +48,9 @@ def complete_download(store: Store, feed: DataFrame, folder: str, tag: str) -> D
         extract = write_raw_extract(store, fetched, tag)
         counts = {"rows_fetched": extract.count(), "files": 0}
         if counts["rows_fetched"]:
-            written = write_raw_csv(extract, folder, store.rules)
-            counts["files"] = store.downloaded_files.replace(written, tag).count()
+            if not store.downloaded_files.has_tagged(tag):
+                store.downloaded_files.replace(write_raw_csv(extract, folder, store.rules), tag)
+            counts["files"] = store.downloaded_files.read_tagged(tag).count()
         elif plan["gap_start"]:
             store.unfillable_gaps.append(window.select("gap_start", "gap_end"), tag)
         outcome = (F.lit(count).cast("long").alias(name) for name, count in counts.items())

@@ -33,7 +33,7 @@ def ingest_folder(
 
     def load(landed: DataFrame, _: str) -> None:
         with store.listed_once():
-            for _, batch in in_batches(unconsumed(store, landed, RAW), batch_bytes):
+            for batch in in_batches(unconsumed(store, landed, RAW), batch_bytes):
                 with temporary_scratch(store.spark):
                     load_extracts(store, open_files(folder, batch), RAW)
 
