@@ -79,14 +79,16 @@ class PostingLists:
             for addends in (np.take_along_axis(bounds, terms, axis=1), weights * weights)
         )
         weakest_norm = _roots(weakest_square)
-        can_reach = np.minimum(weakest_sum, weakest_norm * self._norms.max()) >= needed[:, None]
-        n_weak = np.maximum((~can_reach[:, 1:]).sum(axis=1), n_absent)
+        by_norm = weakest_norm * self._norms.max()
+        hopeful = np.flatnonzero(np.minimum(weakest_sum, by_norm)[:, -1] >= needed)
+        # A probe costs several postings, so terms that only just fall short are traversed too.
+        is_weak = np.minimum(weakest_sum, 3 * by_norm // 2)[:, 1:] < needed[:, None]
+        n_weak = np.maximum(is_weak.sum(axis=1), n_absent)
 
         def is_competitive(query, candidate, score, unprobed) -> np.ndarray:
             by_norms = weakest_norm[query, unprobed] * self._norms[candidate]
             return score + np.minimum(weakest_sum[query, unprobed], by_norms) >= needed[query]
 
-        hopeful = np.flatnonzero(can_reach[:, -1])
         is_essential = np.argsort(terms[hopeful], axis=1) >= n_weak[hopeful, None]
         scores, products = self._traverse(queries[hopeful], is_essential)
         is_live = is_competitive(hopeful[:, None], slice(None), scores, n_weak[hopeful, None])

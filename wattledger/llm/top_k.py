@@ -33,8 +33,8 @@ from wattledger.sources.scratch import stage
 Segment = tuple[np.ndarray, PostingLists]
 
 _FOUND = "key bigint, id bigint, score bigint"
-_QUERIES_AT_ONCE = 64
-_LARGEST_SEGMENT = 2048
+_QUERIES_AT_ONCE = 48
+_LARGEST_SEGMENT = 4096
 _FIRST_WAVE_PER_RANK = 64
 _WAVE_GROWTH = 16
 _SMALLEST_SHARD = 256
