@@ -105,26 +105,44 @@ def _chunks(turns: DataFrame) -> DataFrame:
 
 
 def _cut_between_strides(turns: DataFrame, budget: Budget, chunk_tokens: int) -> DataFrame:
-    """Number the chunks of long conversations, by a prefix sum that all tasks take together."""
+    """Give the turns of long conversations their ``end`` and ``chunk``, with all tasks summing."""
     order = ["chunk", "has_no_number", "turn", "role", "text", "tokens", "origin"]
     marks = {"has_no_number": F.isnull("turn"), "origin": F.spark_partition_id()}
-    summed = stage(with_total_before(turns.withColumns(marks), "before", F.col("tokens"), order))
+    sortable = stage(turns.withColumns(marks))
+    summed = stage(with_total_before(sortable, "before", F.col("tokens"), order))
     starts = materialize(summed.groupBy("chunk").agg(F.min("before").alias("start")))
     end = F.col("before") - F.col("start") + F.col("tokens") - F.col("system_tokens")
     chunk = F.col("chunk").withField("number", F.floor(_stride_start(end, budget) / chunk_tokens))
-    return lookup_spread(summed, starts, "chunk").withColumn("chunk", chunk)
+    return lookup_spread(summed, starts, "chunk").withColumns({"end": end, "chunk": chunk})
+
+
+def _handovers(turns: DataFrame, chunks: DataFrame, budget: Budget) -> DataFrame:
+    """For each chunk that continues a conversation, the last turns of the chunk before."""
+    last_end = F.expr("tokens_before + size - system_tokens").alias("last_end")
+    ends = chunks.where("next_chunk IS NOT NULL").select("chunk", "next_chunk", "past", last_end)
+    from_last = F.row_number().over(Window.partitionBy("next_chunk").orderBy(F.desc("end")))
+    return (
+        turns.join(ends, "chunk")
+        .where(F.col("last_end") - F.col("end") < budget.history_tokens)
+        .withColumn("position", F.col("past") - from_last)
+        .groupBy(F.col("next_chunk").alias("chunk"))
+        .agg(_sorted_turns().alias("handover"))
+    )
 
 
 def _in_chunks(turns: DataFrame, budget: Budget, chunk_tokens: int) -> tuple[DataFrame, DataFrame]:
-    """The turns with their final ``chunk``, and the :func:`_chunks` of these."""
+    """The turns with their final ``chunk``, and the :func:`_chunks` with their ``handover``."""
     wholes, is_long = materialize(_chunks(turns)), F.col("size") > chunk_tokens
+    short = wholes.where(~is_long).withColumn("handover", F.slice(F.array("system"), 1, 0))
     long = wholes.where(is_long).select("chunk", "system_tokens")
     if not long.count():
-        return turns, wholes
+        return turns, short
     marked, is_short = lookup_spread(turns, long, "chunk", "left"), F.isnull("system_tokens")
-    cut = _cut_between_strides(marked.where(~is_short), budget, chunk_tokens).select(*turns.columns)
-    chunks = wholes.where(~is_long).union(materialize(_chunks(cut)))
-    return marked.where(is_short).select(*turns.columns).union(cut), chunks
+    cut = _cut_between_strides(marked.where(~is_short), budget, chunk_tokens)
+    chunks = materialize(_chunks(cut))
+    chunks = materialize(chunks.join(_handovers(cut, chunks, budget), "chunk", "left"))
+    uncut = marked.where(is_short).select(*turns.columns)
+    return uncut.union(cut.select(*turns.columns)), short.union(chunks)
 
 
 def _with_prefix_sums(turns: DataFrame, chunks: DataFrame) -> DataFrame:
@@ -163,13 +181,6 @@ def _spans(turns: DataFrame, budget: Budget) -> DataFrame:
     )
 
 
-def _handovers(turns: DataFrame, chunks: DataFrame, budget: Budget) -> DataFrame:
-    """For each chunk that continues a conversation, the last turns of the chunk before."""
-    continued = _with_prefix_sums(turns, chunks.where("next_chunk IS NOT NULL"))
-    last = continued.where(F.col("position") >= F.col("past") - budget.history_turns)
-    return last.groupBy(F.col("next_chunk").alias("chunk")).agg(_sorted_turns().alias("handover"))
-
-
 def _with_context(spans: DataFrame, budget: Budget) -> DataFrame:
     """Add as ``context`` the system turn and the last turns before the span, as many as fit."""
     last = F.try_element_at("before", F.lit(-1))
@@ -264,8 +275,7 @@ def format_chats(
     # So that the history of a window never reaches back beyond the chunk before.
     chunk_tokens = max(chunk_tokens, _FEWEST_BUDGETS_PER_CHUNK * budget.tokens)
     turns, chunks = _in_chunks(turns, budget, chunk_tokens)
-    contexts = chunks.join(_handovers(turns, chunks, budget), "chunk", "left")
-    spans = _spans(_with_prefix_sums(turns, chunks), budget).join(contexts, "chunk")
+    spans = _spans(_with_prefix_sums(turns, chunks), budget).join(chunks, "chunk")
     return _render(_with_context(spans, budget), target_role)
 
 
