@@ -8,6 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BATCH_BYTES = 4 * 1024 * 1024
+# For work that holds many arrays with an entry per word.
+SMALL_BATCH_BYTES = 1024 * 1024
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -126,10 +128,10 @@ def text_slices(texts: pa.Array | pa.ChunkedArray, limit: int = BATCH_BYTES) ->
 
 
 def text_batches(
-    batches: Iterator[pa.RecordBatch], most_rows: int = 1 << 16
+    batches: Iterator[pa.RecordBatch], most_rows: int = 1 << 16, limit: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Spark's batches, cut by their number of rows and by the bytes in their ``text`` column."""
     for batch in batches:
         for start in range(0, len(batch), most_rows):
             part = batch[start : start + most_rows]
-            yield from (part[rows] for rows in text_slices(part["text"]))
+            yield from (part[rows] for rows in text_slices(part["text"], limit))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from wattledger.llm.arrays import Ragged, find_sorted, text_batches
+from wattledger.llm.arrays import SMALL_BATCH_BYTES, Ragged, find_sorted, text_batches
 from wattledger.llm.block_max_wand import BlockMaxIndex
 from wattledger.llm.tasks import NODE, PerWorker, lookup_spread, node_of
 from wattledger.llm.words import bare_words, ngrams
@@ -206,7 +206,7 @@ class _Matcher:
 
 
 def _match_batches(matcher: PerWorker, batches: Iterator[pa.RecordBatch]):
-    return map(matcher.get().match, text_batches(batches))
+    return map(matcher.get().match, text_batches(batches, limit=SMALL_BATCH_BYTES))
 
 
 def _matches(rows: DataFrame, items: DataFrame, leakage: Leakage, shard_terms: int) -> DataFrame:

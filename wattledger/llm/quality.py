@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.llm.arrays import Ragged, text_batches, text_slices
+from wattledger.llm.arrays import SMALL_BATCH_BYTES, Ragged, text_batches, text_slices
 from wattledger.llm.text_signals import LABELLERS, N_FEATURES, Signals
 
 _PRIOR_ACCURACY = 0.8
@@ -25,6 +25,7 @@ _DESCENT_ROWS = 128
 _LEARNING_RATE = 1.0
 _MOMENTUM = 0.9
 _RIDGE = 1e-5
+_ROWS_PER_VOTE = 4096
 _ROWS_PER_MATRIX = 512
 _EXAMPLES_PER_PATTERN = 16
 
@@ -81,14 +82,14 @@ def _unpacked(rows: pa.ChunkedArray, dtype, width: int) -> np.ndarray:
 
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches):
+    for batch in text_batches(batches, _ROWS_PER_VOTE, SMALL_BATCH_BYTES):
         signals = Signals(batch["text"])
         voted = pa.record_batch({"votes": _packed(signals.votes()), "lot": batch["lot"]})
         yield voted.filter(signals.words > 0)
 
 
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_batches(batches, _ROWS_PER_MATRIX):
+    for batch in text_batches(batches, _ROWS_PER_MATRIX, SMALL_BATCH_BYTES):
         signals = Signals(batch["text"])
         features = signals.feature_matrix()[signals.words > 0].astype(np.float16)
         votes = signals.votes()[signals.words > 0]
@@ -167,7 +168,7 @@ def score_quality(
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        parts = (Signals(texts[rows]) for rows in text_slices(texts))
+        parts = (Signals(texts[rows]) for rows in text_slices(texts, SMALL_BATCH_BYTES))
         scores = [(part.words > 0) * _sigmoid(part.weighted_sums(model.weights)) for part in parts]
         return pa.array(np.concatenate(scores))
 
