@@ -18,11 +18,13 @@ from wattledger.llm.arrays import Ragged, offsets_of, ranges, text_slices
 from wattledger.llm.bin_search import best_fit_decreasing, exchange_items
 from wattledger.llm.pieces import PIECE_BATCH_BYTES, library_encoder, read_definition
 from wattledger.llm.tasks import PerWorker
+from wattledger.operators.joins import shuffle_partitions
 from wattledger.sources.scratch import scratch_folder
 
 _PIECES = "pieces array<struct<doc_id: bigint, piece: int, start: bigint, length: bigint>>"
 # Between the rounds, a sequence has its ids in as few bytes as the vocabulary needs.
 _SEQUENCES = f"n_tokens bigint, {_PIECES}, ids binary"
+_POOLS_PER_TASK = 16
 _MOST_ROUNDS = 15
 # Another round must be able to free a sequence, and follows only one that freed this share.
 _WORTH_A_ROUND = 1e-4
@@ -106,9 +108,11 @@ def _pack(pieces: DataFrame, capacity: int, id_type: np.dtype, pool_tokens: int)
         if count * capacity - tokens < capacity or has_stalled:
             break
         pools, pooled = -(-tokens // pool_tokens), count
-        dealt = sequences.where(~is_full).groupBy(F.pmod(F.xxhash64("sequence_id"), F.lit(pools)))
+        pool = F.pmod(F.xxhash64("sequence_id"), F.lit(pools)).cast("int")
+        tasks = min(pools, max(shuffle_partitions(pieces.sparkSession), pools // _POOLS_PER_TASK))
+        dealt = sequences.where(~is_full).withColumn("pool", pool).repartitionById(tasks, "pool")
         finished.append(sequences.where(is_full))
-        sequences = _stage_round(dealt.applyInArrow(repack, _SEQUENCES), number)
+        sequences = _stage_round(dealt.groupBy("pool").applyInArrow(repack, _SEQUENCES), number)
         if pools == 1:
             break
     return reduce(DataFrame.union, finished, sequences)
