@@ -24,13 +24,13 @@ def spark(tmp_path_factory):
             "spark.master": "local[*]",
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
-            # These three cut the fixed cost of a job, which is all the cost on tiny inputs.
+            # This cuts the fixed cost of a job, which is all the cost on tiny inputs.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.ui.explainMode": "simple",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
+            # Spark's own default, which a session that the library did not build will have.
+            "spark.sql.icu.caseMappings.enabled": "true",
             # No result may depend on the session's zone, so the tests run in an unhelpful one.
             "spark.sql.session.timeZone": "Australia/Lord_Howe",
         }

@@ -12,6 +12,13 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # An isolated session asks the main process for every class that generated code may refer to,
+    # and compiles that code anew for each stream. One application has no sessions to keep apart.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Adaptive execution describes the whole plan again after every stage.
+    "spark.sql.ui.explainMode": "simple",
+    # All tasks of a new executor would wait seconds for ICU's tables, just to lower-case a label.
+    "spark.sql.icu.caseMappings.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
