@@ -157,6 +157,19 @@ def test_after_retention_a_closed_day_is_one_write_of_each_table(spark, store):
     assert contents(store, *before) == before
 
 
+def test_a_day_cut_short_by_an_outage_is_merged_but_not_one_with_a_late_reading(spark, store):
+    for number in range(5):
+        letter = [(at("2024-03-09") + timedelta(hours=19 + number), "fleet", "report")]
+        storing.record_once(store.outbox, frame(spark, schemas.OUTBOX, letter), "report_ts")
+    later_run = Store(spark, store.root)
+    for ts in ("2024-03-08 01:00", "2024-03-10 00:00"):
+        storing.append_arrivals(later_run, arrival(spark, 1, ts, 1.0))
+    before = contents(store, "production", "outbox")
+    maintenance.compact_closed_day(later_run, at("2024-03-14"))
+    assert len(store.outbox.superseded()) == 5 and store.production.superseded() == []
+    assert contents(store, *before) == before
+
+
 def test_logs_expire_by_date_and_readings_do_not(spark, store):
     letters = [(at("2024-03-08"), "fleet", "old"), (at("2024-03-09"), "fleet", "new")]
     storing.record_once(store.outbox, frame(spark, schemas.OUTBOX, letters), "report_ts")

@@ -3,7 +3,7 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 
@@ -42,6 +42,14 @@ def _instant(text: str) -> datetime:
     return moment
 
 
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
+def _progress(store: Store, args: Arguments) -> Progress:
+    return Progress(args.checkpoint, args.every, maintenance.Upkeep(store, args.upkeep_hours))
+
+
 def _feed(store: Store, args: Arguments) -> DataFrame:
     return read_parquet(store.spark, args.feed, schemas.FEED)
 
@@ -123,15 +131,14 @@ def _backfill(store: Store, args: Arguments) -> None:
 
 def _ingest(store: Store, args: Arguments) -> None:
     """Watch a folder and load raw extracts as they land."""
-    progress = Progress(args.checkpoint, args.every)
-    ingest_folder(store, args.folder, progress, args.batch_bytes).awaitTermination()
+    ingest_folder(store, args.folder, _progress(store, args), args.batch_bytes).awaitTermination()
 
 
 def _monitor(store: Store, args: Arguments) -> None:
     """Keep a live table from the Parquet files of arrivals or feed rows that land in a folder."""
     job, schema = _MONITORS[args.table]
     landed = watch_parquet(store.spark, args.landing, schema, args.batch_bytes)
-    job(store, landed, Progress(args.checkpoint, args.every)).awaitTermination()
+    job(store, landed, _progress(store, args)).awaitTermination()
 
 
 def _update_units(store: Store, args: Arguments) -> None:
@@ -164,6 +171,7 @@ def _show_loaded(added: load.Loaded) -> None:
 
 _REPORT_OPTIONS = ["--spotlight", "--channel", "--changes-only", "--as-of"]
 _FOLDER_OPTIONS = ["--through", "--mode", "--until-done", "--own-files", "--batch-bytes"]
+_STREAM_OPTIONS = ["--checkpoint", "--every", "--batch-bytes", "--upkeep-hours"]
 # Each job's command, and the options that it takes beyond the store and its rules.
 _JOBS: dict[str, tuple[Callable[[Store, Arguments], None], list[str]]] = {
     "import": (_import, ["--units", "--production"]),
@@ -175,8 +183,8 @@ _JOBS: dict[str, tuple[Callable[[Store, Arguments], None], list[str]]] = {
     "changes": (_changes, ["--channel", "--as-of"]),
     "cycle": (_cycle, ["--feed", *_FOLDER_OPTIONS, *_REPORT_OPTIONS]),
     "backfill": (_backfill, ["--feed", "--once"]),
-    "ingest": (_ingest, ["--folder", "--checkpoint", "--every", "--batch-bytes"]),
-    "monitor": (_monitor, ["--table", "--landing", "--checkpoint", "--every", "--batch-bytes"]),
+    "ingest": (_ingest, ["--folder", *_STREAM_OPTIONS]),
+    "monitor": (_monitor, ["--table", "--landing", *_STREAM_OPTIONS]),
     "update-units": (_update_units, ["--updates", "--as-of"]),
     "export": (_export, ["--folder"]),
     "compact": (_compact, []),
@@ -221,6 +229,11 @@ def _options() -> dict[str, dict]:
         "--logs-from": {"type": date.fromisoformat, "help": "drop older reports and rejects"},
         "--channel": {"default": report.DEFAULT_CHANNEL},
         "--every": {"help": "an interval like '1 hour'; without it, take what is there and stop"},
+        "--upkeep-hours": {
+            "type": _hours,
+            "default": maintenance.UPKEEP_EVERY,
+            "help": "how often a stream merges its writes, and how long it keeps those replaced",
+        },
         "--as-of": {"type": _instant, "default": datetime.now(UTC), "help": "by default, now"},
         "--country": {"default": DEFAULT_RULES.country},
         "--zone": {"default": DEFAULT_RULES.zone},

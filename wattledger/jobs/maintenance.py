@@ -2,6 +2,7 @@
 
 import math
 from datetime import UTC, datetime, timedelta
+from time import monotonic
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,11 @@ from wattledger.jobs.status import current_status
 from wattledger.sources.scratch import materialize
 from wattledger.sources.store import Store
 
+UPKEEP_EVERY = timedelta(days=1)
+
 _READINGS_PER_FILE = 4_000_000
+# An older date is not rewritten for every late reading, only once it lies in more folders.
+_MOST_FOLDERS_OF_OLD_DATE = 4
 
 
 def describe_store(store: Store) -> DataFrame:
@@ -77,19 +82,51 @@ def compact_closed_day(store: Store, as_of: datetime) -> None:
     """Merge the hourly writes of the UTC day before ``as_of``. Once done, this writes nothing.
 
     The undated tables to which every run adds are merged on the same occasion. After retention, a
-    table's folder thus grows by at most one write a day, however often the job runs.
+    table's folder thus grows by about one write a day, however often the job runs.
+
+    Older dates are looked at only if this run added readings to them or to the day after. That
+    finds the day on which the runs broke off for a while, and those that late readings scatter.
     """
-    closed = [as_of.astimezone(UTC).date() - timedelta(days=1)]
-    dated = [table for table in store.tables() if table.partition_by == ("ts_date",)]
+    closed = as_of.astimezone(UTC).date() - timedelta(days=1)
+    dated = [table for table in store.tables() if table.is_dated]
     with store.listed_once():
         current_status(store)
-        merged = [table.compact(closed) for table in dated]
+        near = {day - timedelta(days=n) for day in store.production.own_dates() for n in (0, 1)}
+        merged = [table.compact([closed]) for table in dated]
+        if older := sorted(day for day in near if day < closed):
+            merged += [table.compact(older, _MOST_FOLDERS_OF_OLD_DATE) for table in dated]
         if any(merged):
             store.extracts.gather_recent()
             for table in (store.units, store.file_statuses, store.archive_catalog):
                 table.compact()
 
 
+class Upkeep:
+    """Keeps the tables of a run without end, such as a stream, from growing with every batch.
+
+    A table has one writer at a time, so no other job can do that meanwhile. Call it between
+    batches. Once per ``every``, it merges the partitions that the run has written to. What the run
+    both wrote and replaced is removed a turn later, so other readers have that long to finish.
+    Folders of earlier runs, and those of the last turns before a stop, are left to retention.
+    """
+
+    def __init__(self, store: Store, every: timedelta = UPKEEP_EVERY):
+        self._store, self._every, self._last_turn = store, every, monotonic()
+
+    def __call__(self) -> None:
+        if monotonic() - self._last_turn < self._every.total_seconds():
+            return
+        store = self._store
+        with store.listed_once():
+            if store.production.folder.own:
+                current_status(store)
+            for table in store.tables():
+                if table.folder.own:
+                    table.compact(table.own_dates() if table.is_dated else None)
+                    table.retire_own_superseded()
+        self._last_turn = monotonic()
+
+
 def compact_store(store: Store) -> list[str]:
     """Merge the small writes that hourly runs leave, and return the folders no longer needed.
 

@@ -1,7 +1,8 @@
 """Named queries that play an input table through a streaming job and return the job's result."""
 
 from collections.abc import Callable
-from datetime import datetime
+from dataclasses import replace
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattledger.functions.times import instant, utc_date
 from wattledger.jobs.fetch import fetch_since_stored
 from wattledger.jobs.files import write_raw_csv
+from wattledger.jobs.maintenance import Upkeep
 from wattledger.jobs.report import Audience, publish_report
 from wattledger.plans.common import AS_OF, SPOTLIGHT, readings_from_files, scratch_store
 from wattledger.rules import Rules
@@ -49,6 +51,18 @@ def ingest_folder_stream(spark: SparkSession, data_dir: str, as_of: datetime = A
     return readings_from_files(store).select("name", "ts", "value")
 
 
+def compacting_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings after a stream of arrivals that merges and clears its own writes as it goes."""
+    store = scratch_store(spark, data_dir, "production")
+    upkeep = Upkeep(store, every=timedelta(0))
+
+    def start(arrivals: DataFrame, progress: Progress) -> StreamingQuery:
+        return ingest.arrivals_stream(store, arrivals, replace(progress, upkeep=upkeep))
+
+    replay(read_input(spark, data_dir, "arrivals"), "seq", start)
+    return store.production.read().select("unit_id", "ts", "value", "seq")
+
+
 def report_stream(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, spotlight: str = SPOTLIGHT
 ) -> DataFrame:

@@ -7,10 +7,11 @@ not affected by later ones. A table has one writer at a time.
 """
 
 import logging
+import posixpath
 from collections.abc import Sequence
 from datetime import date
 from functools import reduce
-from itertools import chain
+from itertools import chain, takewhile
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -47,6 +48,12 @@ class Table:
     ):
         self.spark, self.path, self.schema, self.partition_by = spark, path, schema, partition_by
         self.folder = WriteFolder(spark, path)
+        self._retired: set[str] = set()
+
+    @property
+    def is_dated(self) -> bool:
+        """Whether the table is partitioned by date."""
+        return self.partition_by == ("ts_date",)
 
     def writes(self, after: int = 0) -> list[Write]:
         """The completed writes, or those after a number, oldest first."""
@@ -66,6 +73,12 @@ class Table:
         held = set(chain(*map(self._partitions_of, self.folder.finished(overlaps))))
         return sorted(day for day in map(date.fromisoformat, held) if first <= day <= last)
 
+    def own_dates(self) -> list[date]:
+        """The dates that were written through this object since it last compacted any."""
+        recent = takewhile(lambda write: write.kind != COMPACT, reversed(self.folder.own))
+        held = set(chain(*map(self._partitions_of, filter(self.folder.is_finished, recent))))
+        return sorted(map(date.fromisoformat, held))
+
     def read(self, dates: Dates = None) -> DataFrame:
         """The current rows; empty if the table is absent."""
         return self._scan(list(chain(*self._live_partitions(dates).values())))
@@ -120,9 +133,10 @@ class Table:
         current = versions.withColumn("_rank", rank).where("_rank = 1").drop("_new", "_rank")
         return self.replace(current, tag)
 
-    def compact(self, dates: Dates = None) -> bool:
-        """Rewrite the partitions that lie in more than one folder; tell whether there were any."""
-        scattered = [parts for parts in self._live_partitions(dates).values() if len(parts) > 1]
+    def compact(self, dates: Dates = None, most_folders: int = 1) -> bool:
+        """Rewrite the partitions that lie in too many folders; tell whether there were any."""
+        partitions = self._live_partitions(dates).values()
+        scattered = [folders for folders in partitions if len(folders) > most_folders]
         if scattered:
             self._merge(list(chain(*scattered)), dates)
         return bool(scattered)
@@ -154,6 +168,18 @@ class Table:
         for folder in {write.path for write in self.folder.own} & set(self.folder.abandoned()):
             remove_own_folder(self.spark, folder)
 
+    def retire_own_superseded(self) -> None:
+        """Remove the folders made through this object that were superseded at the last call.
+
+        Whoever began to read the table before they were replaced has until this call to finish.
+        """
+        own = {write.path for write in self.folder.own}
+        replaced = {path for path in self.superseded() if {path, posixpath.dirname(path)} & own}
+        for folder in self._retired:
+            remove_own_folder(self.spark, folder)
+        self.folder.own = [write for write in self.folder.own if write.path not in self._retired]
+        self._retired = replaced - self._retired
+
     def superseded(self) -> list[str]:
         """The folders of completed writes that hold no current row, whichever run made them.
 

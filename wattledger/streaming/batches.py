@@ -34,10 +34,13 @@ class Progress:
     """Where a stream saves its progress, and how often it runs.
 
     ``every`` is an interval like ``"1 hour"``. Without it the stream takes what is there and stops.
+    ``upkeep`` is called before each batch that is not a repeat, when all that the stream has
+    written is committed; see :class:`wattledger.jobs.maintenance.Upkeep`.
     """
 
     checkpoint: str
     every: str | None = None
+    upkeep: Callable[[], None] | None = None
 
     def has_open_batch(self, spark: SparkSession) -> bool:
         """Whether the stream was stopped in a batch, which it repeats when it is started again."""
@@ -60,11 +63,17 @@ def for_each_batch(
     A batch that is replayed after a stop gets the same tag, and no other batch of any stream does,
     so table writes made with the tag happen exactly once. What a batch stages goes when it ends.
     """
+    is_repeat = progress.upkeep and progress.has_open_batch(stream.sparkSession)
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        nonlocal is_repeat
         stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with temporary_scratch(batch.sparkSession):
+            # A repeat finds its earlier writes by their tag, so these must not be merged away.
+            if progress.upkeep and not is_repeat:
+                progress.upkeep()
             handle(batch, f"{stream_id}-{batch_id}")
+        is_repeat = False
 
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
     return (
