@@ -1,6 +1,7 @@
 """Packing: the search against trying every exchange, and sequences by an exact round trip."""
 
 import random
+import uuid
 import zlib
 from itertools import accumulate, chain, combinations, groupby, permutations, product
 
@@ -11,6 +12,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, in_order, prose, sample_folder, sample_rows
 from tests.llm.test_tokens import library_ids, odd_documents, packed
 from tests.support import rows
+from wattledger.llm import packing
 from wattledger.llm.bin_search import best_fit_decreasing, exchange_items
 from wattledger.llm.inputs import WORD_BPE, tokenizer_file
 from wattledger.llm.packing import pack_documents, unpack_pieces
@@ -107,6 +109,22 @@ def test_later_rounds_win_back_what_small_pools_waste(spark):
     assert total == sum(sizes) > 20 * 4000 and count <= len(in_one_pool) + 2
 
 
+def test_empty_texts_are_packed_in_pools_of_few_pieces(spark, tmp_path, monkeypatch):
+    repack = packing._repack
+
+    def counting(pool, *arguments):
+        held = len(pool["pieces"].combine_chunks().flatten())
+        (tmp_path / f"{uuid.uuid4().hex}.pool").write_text(str(held))
+        return repack(pool, *arguments)
+
+    monkeypatch.setattr(packing, "_repack", counting)
+    docs = documents(spark, [(number, "" if number % 2 else None) for number in range(6000)])
+    sequences = pack_documents(docs, tokenizer_file(WORD_BPE), 0, 64, pool_pieces=500)
+    assert rows(sequences, "n_tokens") == [(48,), *[(64,)] * 93]
+    assert rows(unpack_pieces(sequences), "doc_id") == [(number,) for number in range(6000)]
+    assert 400 < max(int(note.read_text()) for note in tmp_path.glob("*.pool")) < 600
+
+
 def test_a_document_of_exactly_the_capacity_is_not_cut(spark):
     docs = documents(spark, [(1, "a b c"), (2, "a b c d")])
     pieces = unpack_pieces(pack_documents(docs, tokenizer_file(WORD_BPE), 0, 4))

@@ -91,23 +91,26 @@ def _stage_round(sequences: DataFrame, number: int) -> DataFrame:
     return spark.read.schema(numbered.schema).parquet(folder)
 
 
-def _pack(pieces: DataFrame, capacity: int, id_type: np.dtype, pool_tokens: int) -> DataFrame:
+def _pack(
+    pieces: DataFrame, capacity: int, id_type: np.dtype, pool_tokens: int, pool_pieces: int
+) -> DataFrame:
     """Run rounds until one pool has seen all underfull sequences, or too little is left to gain."""
 
     def repack(pool: pa.Table) -> pa.Table:
         return _repack(pool, capacity, id_type)
 
     is_full = F.col("n_tokens") == capacity
+    underfull_totals = [
+        F.coalesce(F.sum(F.when(~is_full, amount)), F.lit(0))
+        for amount in (1, F.col("n_tokens"), F.size("pieces.length"))
+    ]
     sequences, finished, pooled = _stage_round(pieces, 0), [], None
     for number in range(1, _MOST_ROUNDS + 1):
-        underfull_tokens = F.sum(F.when(~is_full, F.col("n_tokens")))
-        made, count, tokens = sequences.agg(
-            F.count("*"), F.count_if(~is_full), F.coalesce(underfull_tokens, F.lit(0))
-        ).first()
+        made, count, tokens, held = sequences.agg(F.count("*"), *underfull_totals).first()
         has_stalled = pooled and pooled - made < _WORTH_A_ROUND * pooled
         if count * capacity - tokens < capacity or has_stalled:
             break
-        pools, pooled = -(-tokens // pool_tokens), count
+        pools, pooled = max(-(-tokens // pool_tokens), -(-held // pool_pieces)), count
         pool = F.pmod(F.xxhash64("sequence_id"), F.lit(pools)).cast("int")
         tasks = min(pools, max(shuffle_partitions(pieces.sparkSession), pools // _POOLS_PER_TASK))
         dealt = sequences.where(~is_full).withColumn("pool", pool).repartitionById(tasks, "pool")
@@ -141,6 +144,7 @@ def pack_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     pool_tokens: int = 1 << 23,
+    pool_pieces: int = 1 << 18,
     as_bytes: bool = False,
 ) -> DataFrame:
     """Pack all documents into as few sequences of at most ``capacity`` tokens as the search finds.
@@ -149,8 +153,9 @@ def pack_documents(
     Only a longer one is cut, into pieces of the full capacity and a rest. Returns a row per
     sequence: a ``sequence_id``, ``n_tokens``, the ``token_ids`` without padding, and its ``pieces``
     in order. A piece has a ``doc_id``, its number as ``piece``, its ``start`` in the document and
-    its ``length``. A task packs about ``pool_tokens`` at a time, and copies spread over all pools.
-    With ``as_bytes`` the ids come as little-endian 32-bit integers, which Spark moves faster.
+    its ``length``. A task packs about ``pool_tokens`` at a time, or ``pool_pieces`` if documents
+    are so short that this is less, and copies spread over all pools. With ``as_bytes`` the ids come
+    as little-endian 32-bit integers, which Spark moves faster.
 
     A null text is empty, and so is packed as the end id alone. Every row is packed, also if it is
     repeated or has no id. An empty table gives no sequences. Other columns are ignored.
@@ -161,7 +166,8 @@ def pack_documents(
     id_type = np.min_scalar_type(max(end_id, *Tokenizer.from_str(definition).get_vocab().values()))
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     pieces = _encode(texts, definition, end_id, capacity, id_type)
-    return _with_token_ids(_pack(pieces, capacity, id_type, pool_tokens), id_type, as_bytes)
+    sequences = _pack(pieces, capacity, id_type, pool_tokens, pool_pieces)
+    return _with_token_ids(sequences, id_type, as_bytes)
 
 
 def unpack_pieces(sequences: DataFrame) -> DataFrame:
