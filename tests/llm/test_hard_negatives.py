@@ -66,6 +66,16 @@ def test_many_blocks_and_shards_give_every_window_its_own_best(spark, options):
     assert mined and mined == brute_force(asked, usable, **options)
 
 
+def test_thousands_of_copies_in_one_shard_are_ranked_by_their_ids(spark):
+    source = np.random.default_rng(3)
+    vectors = [[2, 1] if i % 3 == 0 else source.integers(-3, 4, 2).tolist() for i in range(15_000)]
+    ids, labels = source.permutation(len(vectors)).tolist(), source.choice([*"aab"], len(vectors))
+    entries = list(zip(ids, vectors, labels.tolist()))
+    anchors, candidates = labelled(spark, entries[:9]), labelled(spark, entries).coalesce(1)
+    mined = rows(mine_hard_negatives(anchors, candidates, scale=1))
+    assert len(mined) == 9 * 25 and mined == brute_force(entries[:9], entries, scale=1)
+
+
 def test_both_limits_count_and_a_window_under_zero_is_empty(spark):
     positives = [(1, [10], "a"), (2, [0], "a"), (3, [-10], "a")]
     others = [(20 + score, [score], "b") for score in (11, 10, 8, 7, 0, -8, -9, -10)]

@@ -29,8 +29,9 @@ from wattledger.llm.vector_scan import (
     usable_vectors,
 )
 
-# Takes anchors and candidates; gives rows of anchor number, candidate number, slot and score.
-Slotting = Callable[[Vectors, Vectors], np.ndarray]
+# Takes anchors, candidates, and the score to reach in each slot of each anchor. Gives rows of anchor
+# number, candidate number, slot and score.
+Slotting = Callable[[Vectors, Vectors, np.ndarray], np.ndarray]
 
 _SLOTTED = "key bigint, slot bigint, id bigint, score bigint"
 _ANCHORS_AT_ONCE = 128
@@ -41,22 +42,27 @@ def _same_label(anchors: Vectors, candidates: Vectors) -> np.ndarray:
     return anchors.column("label")[:, None] == candidates.column("label")
 
 
-def _one_slot_of_positives(anchors: Vectors, candidates: Vectors) -> np.ndarray:
+def _one_slot_of_positives(
+    anchors: Vectors, candidates: Vectors, to_reach: np.ndarray
+) -> np.ndarray:
     """Both sides are sorted by label, so most of their chunks share none and are never scored."""
-    anchor, candidate = np.nonzero(_same_label(anchors, candidates))
-    if not len(anchor):
+    are_alike = _same_label(anchors, candidates)
+    if not are_alike.any():
         return np.empty((4, 0), np.int64)
-    scores = inner_products(anchors, candidates)[anchor, candidate]
-    return np.stack([anchor, candidate, np.zeros_like(anchor), scores])
+    scores = inner_products(anchors, candidates)
+    anchor, candidate = np.nonzero(are_alike & (scores >= to_reach))
+    return np.stack([anchor, candidate, np.zeros_like(anchor), scores[anchor, candidate]])
 
 
-def _slots_of_negatives(anchors: Vectors, candidates: Vectors) -> np.ndarray:
+def _slots_of_negatives(anchors: Vectors, candidates: Vectors, to_reach: np.ndarray) -> np.ndarray:
     """Slot ``s`` has the scores up to upper limit ``s`` and above the next, which is no higher."""
     limits = Ragged.of_lists(anchors.rows["upper_limits"])
     uppers = np.full((len(limits), limits.lengths.max()), LOWEST - 1)
     uppers[np.arange(uppers.shape[1]) < limits.lengths[:, None]] = limits.values
+    in_last_slot = to_reach[np.arange(len(limits)), limits.lengths - 1]
+    floors = np.maximum(anchors.column("lowest_limit"), in_last_slot)
     scores = inner_products(anchors, candidates)
-    in_reach = (scores >= anchors.column("lowest_limit")[:, None]) & (scores <= uppers[:, :1])
+    in_reach = (scores >= floors[:, None]) & (scores <= uppers[:, :1])
     anchor, candidate = np.nonzero(in_reach & ~_same_label(anchors, candidates))
     scores = scores[anchor, candidate]
     slots = (uppers[anchor] >= scores[:, None]).sum(axis=1) - 1
@@ -66,15 +72,22 @@ def _slots_of_negatives(anchors: Vectors, candidates: Vectors) -> np.ndarray:
 def _combine(
     anchors: Vectors, segments: list[Vectors], slotting: Slotting, n_slots: int, k: int
 ) -> pa.Table:
-    """The best ``k`` candidates of a shard in each slot of some anchors."""
+    """The best ``k`` candidates of a shard in each slot of some anchors.
+
+    Once a slot is full, only rows that come before its last are ranked. That goes by id as well as
+    by score, so the copies of one vector are not sorted again and again.
+    """
     best, to_reach = np.empty((3, 0), np.int64), np.full(len(anchors) * n_slots, LOWEST)
+    last_ids = np.full_like(to_reach, HIGHEST)
     for segment in segments:
-        anchor, candidate, slot, score = slotting(anchors, segment)
+        anchor, candidate, slot, score = slotting(anchors, segment, to_reach.reshape(-1, n_slots))
         group, ids = anchor * n_slots + slot, segment.column("id")[candidate]
-        found = np.stack([group, ids, score])
-        counts = (score >= to_reach[group]) & (ids != anchors.column("id")[anchor])
-        best, places = best_per_group(np.hstack([best, found[:, counts]]), k)
-        to_reach[best[0, places == k - 1]] = best[2, places == k - 1]
+        is_earlier = score - (ids > last_ids[group]) >= to_reach[group]
+        counts = np.flatnonzero(is_earlier & (ids != anchors.column("id")[anchor]))
+        found = np.stack([group[counts], ids[counts], score[counts]])
+        best, places = best_per_group(np.hstack([best, found]), k)
+        full, last_id, last_score = best[:, places == k - 1]
+        last_ids[full], to_reach[full] = last_id, last_score
     anchor, slot = np.divmod(best[0], n_slots)
     keys = anchors.column("key")[anchor]
     return pa.table({"key": keys, "slot": slot, "id": best[1], "score": best[2]})
