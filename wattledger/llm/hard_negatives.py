@@ -29,8 +29,8 @@ from wattledger.llm.vector_scan import (
     usable_vectors,
 )
 
-# Takes anchors, candidates, and the score to reach in each slot of each anchor. Gives rows of anchor
-# number, candidate number, slot and score.
+# Takes anchors, candidates, and the score to reach in each slot of each anchor. Gives rows of
+# anchor number, candidate number, slot and score.
 Slotting = Callable[[Vectors, Vectors, np.ndarray], np.ndarray]
 
 _SLOTTED = "key bigint, slot bigint, id bigint, score bigint"
