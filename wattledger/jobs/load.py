@@ -13,7 +13,13 @@ from wattledger.functions.times import wall_clock
 from wattledger.jobs.steps import together
 from wattledger.jobs.storing import add_readings, add_units, record_once
 from wattledger.operators import cleaning, loading
-from wattledger.operators.extracts import FILTERED, Layout, file_statuses, parse_extracts
+from wattledger.operators.extracts import (
+    FILTERED,
+    LINE_ORDER,
+    Layout,
+    file_statuses,
+    parse_extracts,
+)
 from wattledger.operators.fetching import choose_readings, monitored_rows
 from wattledger.operators.partitions import Footprint, clustered, dated
 from wattledger.operators.register import resolve_unit_ids
@@ -41,26 +47,34 @@ def record_rejects(store: Store, cells: DataFrame) -> DataFrame:
     return record_once(store.rejected_cells, materialize(cleaning.rejected_cells(cells)), "ts")
 
 
-def _add_by_name(store: Store, readings: DataFrame, tag: str | None = None) -> DataFrame:
-    """Add the readings that have a ``value``, once all their names are registered."""
+def _candidates(store: Store, readings: DataFrame) -> tuple[DataFrame, Footprint]:
+    """The readings that have a ``value``, with the ids of their names, and where they lie."""
     valued = readings.where(F.col("value").isNotNull())
     units = store.units.read()
     candidates, footprint = together(
         store.spark, lambda: resolve_unit_ids(valued, units), lambda: Footprint.of(valued)
     )
-    return add_readings(store, candidates, footprint, tag)
+    return candidates, footprint
+
+
+def _add_first_writes(store: Store, cells: DataFrame, tag: str | None) -> DataFrame:
+    named = cells.select(F.col("unit_name").alias("name"), "ts", "value", *LINE_ORDER)
+    numbers, footprint = _candidates(store, named)
+    return add_readings(store, loading.drop_later_writes(numbers, "unit_id"), footprint, tag)
 
 
 def load_parsed(store: Store, extracts: DataFrame, tag: str | None = None) -> Loaded:
     """Store the units, readings and rejected cells of parsed and staged extracts."""
     cells, units = together(
         store.spark,
-        lambda: stage(loading.drop_later_writes(cleaning.clean_cells(extracts, store.rules))),
+        lambda: stage(loading.filled_cells(cleaning.clean_cells(extracts, store.rules))),
         lambda: add_units(store, cleaning.unit_names(extracts, store.rules), tag),
     )
-    named = cells.select(F.col("unit_name").alias("name"), "ts", "value", "file_name")
+    rejected = cells.where(cleaning.is_rejected()).drop("modified_at").distinct()
     readings, _ = together(
-        store.spark, lambda: _add_by_name(store, named, tag), lambda: record_rejects(store, cells)
+        store.spark,
+        lambda: _add_first_writes(store, cells, tag),
+        lambda: record_rejects(store, rejected),
     )
     return Loaded(units, readings)
 
@@ -99,4 +113,5 @@ def load_feed_rows(store: Store, rows: DataFrame, *carry: str, tag: str | None =
         lambda: add_units(store, chosen.select("name"), tag),
         lambda: record_once(store.rejected_feed, rejected.drop("value", *carry), "ts"),
     )
-    return Loaded(units, _add_by_name(store, chosen.drop("published_value"), tag))
+    candidates, footprint = _candidates(store, chosen.drop("published_value"))
+    return Loaded(units, add_readings(store, candidates, footprint, tag))

@@ -27,6 +27,8 @@ from wattledger.operators.extracts import (
 )
 from wattledger.rules import DEFAULT_RULES, Rules
 
+_CLOCK_START = len('"yyyy-MM-dd H')
+
 
 def filter_production_type(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Keep the columns of the monitored production type. Filtered extracts hold no others."""
@@ -82,13 +84,37 @@ def unit_names(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return monitored.select(F.explode(names).alias("name"), *FILE_ORDER)
 
 
+@built_once
+def _is_in_order() -> Column:
+    """Whether a file's first columns are its ``ordered`` ones, and none of them needs a sign."""
+
+    def stays(column: Column, index: Column) -> Column:
+        return (column.col_pos == index + 1) & ~column.consumed
+
+    return ~F.array_contains(F.transform("ordered", stays), False)
+
+
 @built_once
 def _signed_cells() -> Column:
+    """A line's cells. Most lines hold neither a space nor a NaN, which is seen once for all."""
+
     def signed(column: Column) -> Column:
         cell = blank_missing(F.get("fields", column.col_pos))
         return F.coalesce(sign_consumption(cell, column.consumed), F.lit(""))
 
-    return F.transform("ordered", signed).alias("signed")
+    def signed_as_written(column: Column) -> Column:
+        cell = F.get("fields", column.col_pos)
+        negated = F.when(column.consumed & (cell != ""), sign_consumption(cell, column.consumed))
+        return F.coalesce(negated, cell, F.lit(""))
+
+    rest, width = F.substr("line", F.lit(_CLOCK_START)), F.size("ordered")
+    is_untidy = rest.contains(" ") | F.col("line").contains("n") | F.col("line").contains("N")
+    return (
+        F.when(is_untidy, F.transform("ordered", signed))
+        .when(F.col("in_order") & (F.size("fields") > width), F.slice("fields", 2, width))
+        .otherwise(F.transform("ordered", signed_as_written))
+        .alias("signed")
+    )
 
 
 def signed_lines(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -96,7 +122,8 @@ def signed_lines(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 
     A missing cell is the empty text.
     """
-    lines = data_lines(with_unit_series(spread_blocks(extracts), rules), rules)
+    blocks = with_unit_series(spread_blocks(extracts), rules)
+    lines = data_lines(blocks.withColumn("in_order", _is_in_order()), rules)
     return lines.withColumn("fields", split_fields("line")).select(
         "layout",
         *LINE_ORDER,
@@ -113,9 +140,15 @@ def merged_cell(start: Column, twins: Column) -> Column:
     This is a choice and not a sum: a generation of zero hides a consumption to its right.
     """
     # Besides being a shortcut, the first case keeps Spark from computing ``signed`` anew per cell.
-    leftmost = F.get("signed", start)
-    others = F.array_remove(F.slice("signed", start + 2, twins - 1), "")
-    return F.when(leftmost != "", leftmost).otherwise(F.get(others, 0))
+    leftmost, second = F.get("signed", start), F.get("signed", start + 1)
+    # Inside a lambda a slice copies the whole line, so it is kept for the rare third column.
+    others = F.array_remove(F.slice("signed", start + 3, twins - 2), "")
+    return (
+        F.when(leftmost != "", leftmost)
+        .when(twins == 1, None)
+        .when(second != "", second)
+        .when(twins > 2, F.get(others, 0))
+    )
 
 
 def merge_unit_series(lines: DataFrame) -> DataFrame:
@@ -126,8 +159,13 @@ def merge_unit_series(lines: DataFrame) -> DataFrame:
 
 
 def merged_lines(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """One row per data line, with its file's unit ``names`` and the merged ``cells`` under them."""
-    cells = F.transform("series", lambda unit: merged_cell(unit.start, unit.twins)).alias("cells")
+    """One row per data line, with its file's unit ``names`` and the merged ``cells`` under them.
+
+    A missing cell is null or the empty text.
+    """
+    merged = F.transform("series", lambda unit: merged_cell(unit.start, unit.twins))
+    has_twins = F.size("series") < F.size("signed")
+    cells = F.when(has_twins, merged).otherwise(F.col("signed")).alias("cells")
     names = F.col("series.unit_name").alias("names")
     return signed_lines(extracts, rules).select("file_name", "line_no", "time_text", names, cells)
 
@@ -135,7 +173,7 @@ def merged_lines(extracts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame
 def cells_of_lines(lines: DataFrame) -> DataFrame:
     """Turn :func:`merged_lines` into one row per line and unit."""
     pairs = F.arrays_zip(F.col("names").alias("unit_name"), F.col("cells").alias("cell"))
-    cells = lines.select("*", F.inline(pairs))
+    cells = lines.select("*", F.inline(pairs)).withColumn("cell", F.nullif("cell", F.lit("")))
     return cells.select("file_name", "line_no", "unit_name", "time_text", "cell")
 
 
