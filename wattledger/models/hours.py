@@ -1,7 +1,8 @@
 """The hourly view of a unit that the models share: its load, and what is usual for it.
 
 A unit has at most 24 such rows a day however often it reports, so windows over its whole history
-are safe.
+are safe. ``spread_by`` names columns that follow from the unit and by which the rows are already
+partitioned, which spares these windows a shuffle.
 """
 
 from datetime import datetime
@@ -23,14 +24,14 @@ def _mean(values: Column, *keys: str) -> Column:
     return F.avg(values).over(whole)
 
 
-def with_capacity(hours: DataFrame) -> DataFrame:
+def with_capacity(hours: DataFrame, *spread_by: str) -> DataFrame:
     """Add ``capacity``: the ``nominal`` or, failing that, the unit's mean positive ``value``."""
     value, nominal = F.col("value"), F.col("nominal")
-    rated, observed = F.when(nominal > 0, nominal), _mean(F.when(value > 0, value))
+    rated, observed = F.when(nominal > 0, nominal), _mean(F.when(value > 0, value), *spread_by)
     return hours.withColumn("capacity", F.coalesce(rated, observed, F.lit(1.0)))
 
 
-def with_usual_load(hours: DataFrame, capacity: str, rules: Rules) -> DataFrame:
+def with_usual_load(hours: DataFrame, capacity: str, rules: Rules, *spread_by: str) -> DataFrame:
     """Add ``load``, the ``value`` as a share of a capacity column, and what is ``usual`` for it.
 
     That is the unit's mean load at this local hour of day while it runs.
@@ -39,8 +40,8 @@ def with_usual_load(hours: DataFrame, capacity: str, rules: Rules) -> DataFrame:
     load = F.col("value") / F.col(capacity)
     return (
         hours.withColumns({"load": load, "_clock": times.hour_of_day("ts", rules.zone)})
-        .withColumn("_level", F.coalesce(_mean(running), F.lit(FULL_POWER_RATIO)))
-        .withColumn("usual", F.coalesce(_mean(running, "_clock"), "_level"))
+        .withColumn("_level", F.coalesce(_mean(running, *spread_by), F.lit(FULL_POWER_RATIO)))
+        .withColumn("usual", F.coalesce(_mean(running, *spread_by, "_clock"), "_level"))
         .drop("_clock", "_level")
     )
 

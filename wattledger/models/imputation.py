@@ -11,67 +11,122 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import times
 from wattledger.functions.power import OVER_CAPACITY_RATIO, clamp
-from wattledger.models.hours import with_capacity, with_usual_load
+from wattledger.models.hours import day_number, with_capacity, with_usual_load
 from wattledger.operators.fetching import choose_readings, monitored_rows
+from wattledger.operators.hour_runs import RUN, by_run, not_among
+from wattledger.operators.joins import lookup
 from wattledger.operators.register import resolve_unit_ids, site
 from wattledger.rules import DEFAULT_RULES, Rules
 from wattledger.sources.scratch import stage
 
+_UNITS_PER_LANE = 64
+
+
+def _on_the_hour(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("ts", times.hour_start("ts"))
+
+
+def _fetchable(stored: DataFrame, units: DataFrame, feed: DataFrame, rules: Rules) -> DataFrame:
+    """The readings that a backfill finds in those hours of a unit that are not ``stored``."""
+    published = monitored_rows(feed.where(F.col("country") == rules.country), rules)
+    into_hour = F.unix_micros("ts") - F.unix_micros(times.hour_start("ts"))
+    wanted = (
+        resolve_unit_ids(published.withColumn("name", F.col("unit_name")), units)
+        .where(F.col("value").isNotNull())
+        .withColumn("into_hour", into_hour)
+        .transform(_on_the_hour)
+        .transform(by_run, "unit_id")
+        .transform(not_among, stored)
+        .withColumn("ts", F.timestamp_micros(F.unix_micros("ts") + F.col("into_hour")))
+    )
+    return choose_readings(wanted, "unit_id", RUN).select("unit_id", "ts", "value")
+
 
 def _known_hours(
     production: DataFrame, units: DataFrame, feed: DataFrame, rules: Rules
 ) -> DataFrame:
-    """The mean ``value`` per unit and numbered ``hour``: as stored, else as a backfill finds it."""
-    published = monitored_rows(feed.where(F.col("country") == rules.country), rules)
-    fetchable = choose_readings(published).select("name", "ts", F.col("value").alias("fetched"))
+    """The mean ``value`` per unit and numbered ``hour``: as stored, else as a backfill finds it.
+
+    Most hours have one reading, which is smaller than a partial mean and so is shuffled as it is.
+    """
+    stored = production.where(F.col("value").isNotNull()).select("unit_id", "ts", "value")
     return (
-        production.unionByName(resolve_unit_ids(fetchable, units), allowMissingColumns=True)
-        .groupBy("unit_id", times.slot("ts", times.HOUR).alias("hour"))
-        .agg(F.coalesce(F.avg("value"), F.avg("fetched")).alias("value"))
+        stored.union(_fetchable(_on_the_hour(stored), units, feed, rules))
+        .select("unit_id", times.slot("ts", times.HOUR).alias("hour"), "value")
+        .withColumn("day", day_number())
+        .repartition("unit_id", "day")
+        .groupBy("unit_id", "day", "hour")
+        .agg(F.avg("value").alias("value"))
         .where(F.col("value").isNotNull())
+        .drop("day")
     )
 
 
+def _in_lanes(units: DataFrame) -> DataFrame:
+    """Give each unit a ``lane`` that it shares with its sisters, or with a few dozen of them."""
+    sited = units.select("unit_id", "nominal", site().alias("site"))
+    sizes = sited.groupBy("site").agg(F.ceil(F.count("*") / _UNITS_PER_LANE).alias("lanes"))
+    part = F.coalesce(F.pmod(F.xxhash64("unit_id"), "lanes"), "unit_id")
+    lane = F.xxhash64("site", part).alias("lane")
+    return sited.join(sizes, "site", "left").select(*sited.columns, lane)
+
+
 def _grid(known: DataFrame, units: DataFrame, rules: Rules) -> DataFrame:
     """Each registered unit's hours from its first known to its last.
 
     A known hour has a ``ratio`` to the usual, which is 1 for a value too large to be real, and a
-    ``surprise``: how far that lies off the line between its two neighbours.
+    ``surprise``: how far that lies off the line between its two neighbours. An unknown hour has
+    its ``usual_mw``.
     """
-    by_hour = Window.partitionBy("unit_id").orderBy("hour")
+    by_hour = Window.partitionBy("unit_id", "lane").orderBy("hour")
     step, ratio = F.col("step"), F.col("ratio")
     hole_hours = F.coalesce(F.lead("hour").over(by_hour) - F.col("hour") - 1, F.lit(0))
     is_spike = (F.col("nominal") > 0) & (F.abs("load") > OVER_CAPACITY_RATIO)
     neighbours = (F.lag(ratio).over(by_hour) + F.lead(ratio).over(by_hour)) / 2
     return (
-        known.join(units.select("unit_id", "nominal", site().alias("site")), "unit_id")
+        lookup(known, _in_lanes(units), "unit_id", salt_by="hour")
+        .repartition("lane")
         .withColumn("hole_hours", hole_hours)
         .withColumn("step", F.explode(F.sequence(F.lit(0), "hole_hours")))
         .withColumns({"hour": F.col("hour") + step, "value": F.when(step == 0, F.col("value"))})
         .withColumn("ts", times.hour_time("hour"))
-        .transform(with_capacity)
-        .transform(with_usual_load, "capacity", rules)
+        .transform(with_capacity, "lane")
+        .transform(with_usual_load, "capacity", rules, "lane")
         .withColumn("ratio", F.when(is_spike, 1.0).otherwise(F.col("load") / F.col("usual")))
-        .withColumn("usual_mw", F.col("usual") * F.col("capacity"))
+        .withColumn("usual_mw", F.when(ratio.isNull(), F.col("usual") * F.col("capacity")))
         .withColumn("surprise", ratio - neighbours)
-        .select("unit_id", "site", "hour", "hole_hours", "usual_mw", "ratio", "surprise")
+        .select("unit_id", "lane", "site", "hour", "hole_hours", "usual_mw", "ratio", "surprise")
     )
 
 
-def _site_totals(grid: DataFrame) -> DataFrame:
+def _lane_hours(grid: DataFrame) -> DataFrame:
+    """The totals of each lane and hour, and those of its units that are then ``near_holes``.
+
+    Only holes and the hours next to them have no surprise. All other hours leave their task as
+    nothing but a part of these totals.
+    """
+    is_near_hole = F.col("surprise").isNull()
+    unit = F.when(is_near_hole, F.struct("unit_id", "hole_hours", "usual_mw", "ratio"))
     return (
-        grid.where(F.col("site").isNotNull())
-        .groupBy("site", "hour")
+        grid.where(F.col("site").isNotNull() | is_near_hole)
+        .groupBy("lane", "hour", "site")
         .agg(
             F.count("ratio").alias("ratios"),
             F.sum("ratio").alias("ratio_sum"),
             F.count("surprise").alias("surprises"),
             F.sum("surprise").alias("surprise_sum"),
             F.sum(F.pow("surprise", 2)).alias("surprise_squares"),
+            F.collect_list(unit).alias("near_holes"),
         )
     )
 
 
+def _site_totals(lane_hours: DataFrame) -> DataFrame:
+    totals = lane_hours.drop("lane", "site", "hour", "near_holes").columns
+    by_site = lane_hours.where(F.col("site").isNotNull()).groupBy("site", "hour")
+    return by_site.agg(*(F.sum(total).alias(total) for total in totals))
+
+
 def _coupling(totals: DataFrame) -> Column:
     """The least-squares slope of a unit's surprise on the mean of its sisters', from 0 to 1."""
     sisters = F.col("surprises") - 1
@@ -88,7 +143,7 @@ def _across_hole(column: str) -> Column:
     return first + (last - first) * (F.col("hour") - start) / (F.col("after.hour") - start)
 
 
-def _holes(grid: DataFrame, totals: DataFrame) -> DataFrame:
+def _holes(lane_hours: DataFrame, totals: DataFrame) -> DataFrame:
     """The unknown hours, each with its ``sisters``' mean ratio and the known hours around it."""
     is_known = F.col("ratio").isNotNull()
     sister_units = F.coalesce(F.col("ratios") - is_known.cast("long"), F.lit(0))
@@ -98,9 +153,8 @@ def _holes(grid: DataFrame, totals: DataFrame) -> DataFrame:
         known = F.when(is_known, F.struct("hour", "ratio", "sisters"))
         return F.last(known, ignorenulls=True).over(Window.partitionBy("unit_id").orderBy(order))
 
-    # Only holes and the hours next to them have no surprise.
     return (
-        grid.where(F.col("surprise").isNull())
+        lane_hours.select("site", "hour", F.inline("near_holes"))
         .join(totals, ["site", "hour"], "left")
         .withColumns({"sister_units": sister_units, "sisters": sisters})
         .withColumn("before", nearest_known(F.asc("hour")))
@@ -117,14 +171,15 @@ def impute_hours(
     ``estimate_mw`` is never null. ``hole_hours``, the length of the hole, and ``sister_units``,
     how many units of the site did report, tell how far to trust it.
     """
-    grid = stage(_grid(_known_hours(production, units, feed, rules), units, rules))
-    totals = stage(_site_totals(grid))
+    grid = _grid(_known_hours(production, units, feed, rules), units, rules)
+    lane_hours = stage(_lane_hours(grid))
+    totals = _site_totals(lane_hours)
     line = _across_hole("ratio")
     bend = F.coalesce(F.col("sisters") - _across_hole("sisters"), F.lit(0.0))
     # Sisters can pull a unit down to a standstill or up to its usual output, but no further.
     bounds = F.least(line, F.lit(0.0)), F.greatest(line, F.lit(1.0))
     ratio = clamp(line + _coupling(totals) * bend, *bounds)
-    return _holes(grid, totals).select(
+    return _holes(lane_hours, totals).select(
         "unit_id",
         times.hour_time("hour").alias("ts"),
         (ratio * F.col("usual_mw")).alias("estimate_mw"),
