@@ -6,7 +6,7 @@ and is null for the header.
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import text, times
@@ -108,7 +108,8 @@ def _raw_file_name(extract: DataFrame, rules: Rules) -> Column:
     """
     position = F.hash("unit_name").cast("long")
     of_latest = F.max(F.struct("ts", position.alias("position"))).position
-    units, last = extract.agg(F.count_distinct("unit_name"), of_latest).first()
+    per_unit = extract.groupBy("unit_name").agg(F.max("ts").alias("ts"))
+    units, last = per_unit.agg(F.count("unit_name"), of_latest).first()
     parts = max(1, math.ceil(units / _UNITS_PER_RAW_FILE))
     number = F.pmod(position - (last or 0) - 1, F.lit(parts))
     part = F.lpad(number.cast("string"), len(str(parts - 1)), "0")
@@ -124,31 +125,43 @@ def raw_extract_lines(extract: DataFrame, rules: Rules = DEFAULT_RULES) -> DataF
     the right, one for its consumption, each once for the monitored type and once for all others. So
     a revision counts whichever of their labels it has. A name that a header cannot hold, being
     empty or broken over lines, gets no column, though its times get their lines.
+
+    The rows are shuffled once, by file. Sorted by series, they show both their latest versions and
+    the positions of their columns.
     """
-    series = F.struct(
-        "unit_name",
-        text.is_consumption("metric").alias("consumed"),
-        _is_monitored(rules),
-    )
     has_column = F.col("unit_name").rlike(r"\A[^\r\n]+\z")
-    rows = extract.withColumns(
-        {"file_name": _raw_file_name(extract, rules), "series": F.when(has_column, series)}
-    )
+    parts = {
+        "unit_name": F.col("unit_name"),
+        "consumed": text.is_consumption("metric"),
+        "monitored": _is_monitored(rules),
+    }
+    series, is_named = list(parts), F.isnotnull("unit_name")
+    file_name = _raw_file_name(extract, rules)
+
+    def placed(rows: DataFrame) -> DataFrame:
+        own = {"file_name": file_name, "unit_name": F.when(has_column, F.col("unit_name"))}
+        return rows.withColumns(own).withColumns({x: F.when(is_named, parts[x]) for x in series})
+
+    midnight = F.timestamp_seconds(times.slot("ts", times.DAY) * times.DAY).alias("ts")
+    unit_days = placed(extract.select("label", "unit_name", *_LABELS, midnight).distinct())
     labels = (F.translate(F.min(name), "\r\n", "??").alias(name) for name in _LABELS)
-    column = F.when(F.isnotnull("series"), F.struct("series", *_LABELS))
-    described = rows.groupBy("file_name", "series").agg(*labels).groupBy("file_name")
+    column = F.when(is_named, F.struct(F.struct(*series).alias("series"), *_LABELS))
+    by_series = unit_days.repartition("file_name").groupBy("file_name", *series)
+    described = by_series.agg(*labels).groupBy("file_name")
     headers = materialize(described.agg(F.sort_array(F.collect_list(column)).alias("columns")))
 
-    version = F.when(has_column & F.isnotnull("value"), F.struct("published_at", "value"))
-    with_time = F.array_insert("columns.series", 1, F.lit(None))
-    positions = headers.select(
-        "file_name",
-        F.size("columns").alias("width"),
-        F.posexplode(with_time).alias("col_pos", "series"),
+    by_file, in_header = Window.partitionBy("file_name"), list(map(F.asc_nulls_last, series))
+    by_version = by_file.orderBy(*in_header, "ts", "published_at", "value")
+    reading, has_value = F.struct(*series, "ts"), is_named & F.isnotnull("value")
+    position = F.when(is_named, F.dense_rank().over(by_file.orderBy(*in_header))).otherwise(0)
+    cells = (
+        placed(extract)
+        .withColumns({name: F.when(has_value, F.col(name)) for name in ("published_at", "value")})
+        .withColumn("following", F.lead(reading).over(by_version))
+        .where(~reading.eqNullSafe(F.col("following")))
+        .withColumn("col_pos", position)
+        .join(headers.select("file_name", F.size("columns").alias("width")), "file_name")
     )
-    place = F.struct("file_name", "series").alias("place")
-    latest = rows.groupBy("ts", place).agg(F.max(version).value.alias("value"))
-    cells = latest.join(positions.select(place, "*"), "place")
 
     fields = {"unit_name": "columns.series.unit_name", **{x: f"columns.{x}" for x in _LABELS}}
     header = F.concat_ws("\n", *(_csv_line(F.lit(name), F.col(fields[name])) for name in fields))
