@@ -1,6 +1,6 @@
 """What the upstream feed says beyond the stored readings: revisions, hidden series and the mix.
 
-Every operator starts with an aggregate, so copies of a row are combined before they are shuffled.
+Most operators start with an aggregate, so copies of a row are combined before they are shuffled.
 Groups are keyed by time first, because the feed is nearly in that order and so sorts fastest by it.
 """
 
@@ -101,23 +101,27 @@ def reconcile(
 
 
 def generation_mix(feed: DataFrame) -> DataFrame:
-    """Energy per country, production type and UTC day, from the latest version of each reading."""
-    series = ["unit_name", "country", "production_type", "consumed"]
+    """Energy per country, production type and UTC day, from the latest version of each reading.
+
+    Few rows are copies, so combining them first would save little. Instead one shuffle by unit and
+    day, and one sort, serve the choice of versions, the hourly means and their daily sums.
+    """
     day = ["country", "production_type", "ts_date"]
-    consumed = F.col("consumed")
-    latest = (
+    consumed, next_ts = F.col("consumed"), F.col("next_ts")
+    series_hour = Window.partitionBy("unit_name", *day, "consumed", "hour")
+    in_order = series_hour.orderBy("ts", "published_at", "value")
+    power = F.when(consumed, F.abs("value")).otherwise(F.col("value"))
+    latest = F.when(~next_ts.eqNullSafe(F.struct("ts")), power)
+    unit_days = (
         _valued(feed.where(F.col("production_type").isNotNull()))
         .withColumn("production_type", normalize_label("production_type"))
-        .groupBy("ts", *series)
-        .agg(F.max(_version()).value.alias("value"))
-        .withColumn("value", F.when(consumed, F.abs("value")).otherwise(F.col("value")))
-    )
-    # One shuffle by unit and day serves both the hourly means and their daily sums.
-    unit_days = (
-        latest.withColumn("ts_date", times.utc_date("ts"))
+        .withColumn("ts_date", times.utc_date("ts"))
+        .select("ts", "published_at", "value", "unit_name", *day, "consumed")
         .repartition("unit_name", "ts_date")
-        .groupBy(*series, "ts_date", times.slot("ts", times.HOUR))
-        .agg(F.avg("value").alias("mwh"))
+        .withColumn("hour", times.slot("ts", times.HOUR))
+        .withColumn("next_ts", F.lead(F.struct("ts")).over(in_order))
+        .withColumn("mwh", F.avg(latest).over(series_hour))
+        .where(next_ts.isNull())
         .groupBy(*day, "unit_name")
         .agg(
             F.sum(F.when(~consumed, F.col("mwh")).otherwise(0.0)).alias("generated_mwh"),
