@@ -4,6 +4,7 @@ import re
 from datetime import timedelta
 
 from tests.support import at, frame, plan_of, rows, unit, write_inputs
+from wattledger.operators import hour_runs, loading
 from wattledger.operators.hour_runs import not_among
 from wattledger.plans.streams import ingest_stream
 from wattledger.sources.table import Table
@@ -41,3 +42,40 @@ def test_runs_tell_all_instants_apart(spark):
     taken, schema = keys[::3], "unit_id bigint, ts timestamp"
     free = not_among(frame(spark, schema, keys), frame(spark, schema, taken * 2))
     assert rows(free, "unit_id", "ts") == sorted(set(keys) - set(taken))
+
+
+def test_only_numbers_that_the_store_lacks_are_sorted(unbroadcast, tmp_path, monkeypatch):
+    given, plans, drop_later_writes = [], [], loading.drop_later_writes
+
+    def noting_input(cells, unit):
+        given.extend(rows(cells, "value"))
+        plans.append(plan_of(cells))
+        return drop_later_writes(cells, unit)
+
+    monkeypatch.setattr(loading, "drop_later_writes", noting_input)
+    lines = "".join(f"2024-01-01 {hour}:00:00Z,{n}\n" for n, hour in enumerate((10, 11, 12) * 2))
+    tables = {
+        "units": [unit(1, "A 1")],
+        "production": [(1, 1, at("2024-01-01 10:00"), 9.0), (2, 1, at("2024-01-01 11:00"), None)],
+        "raw_extracts": [("a_output.csv", at("2024-01-02"), f",A 1\n,Nuclear\n,\n{lines}")],
+    }
+    inserted = ingest_stream(unbroadcast, write_inputs(tmp_path, tables))
+    assert rows(inserted, "ts", "value") == [(at("2024-01-01 12:00"), 2.0)]
+    assert given == [(2.0,), (5.0,)]
+    assert not re.search(r"_run#\w+ ASC", plans[-1])
+
+
+def test_a_larger_store_is_hashed_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(hour_runs, "_TAKEN_PER_TASK", 5)
+    keys = [(n % 3, at("1969-12-30") + timedelta(minutes=30 * n)) for n in range(200)]
+    taken = frame(spark, "unit_id bigint, ts timestamp", keys[::2])
+    schema = (
+        "unit_id bigint, ts timestamp, modified_at timestamp, file_name string, line_no int, "
+        "value double"
+    )
+    writes = [(*key, at("2024-01-02"), "a", line, 9.0 - line) for key in keys for line in (2, 1)]
+    free = not_among(frame(spark, schema, writes), taken, most_taken=100)
+    firsts = loading.drop_later_writes(free, "unit_id")
+    assert re.findall(r"_run#\w+, (\d+)\), REPARTITION", plan_of(firsts)) == ["20", "20"]
+    assert firsts.rdd.getNumPartitions() == 20
+    assert rows(firsts, "unit_id", "ts", "value") == sorted((*key, 8.0) for key in keys[1::2])

@@ -4,6 +4,7 @@ Units are written before readings, and every write adds only what its table lack
 repeated, or restarted between any two writes, therefore ends with the same tables.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -60,7 +61,8 @@ def _candidates(store: Store, readings: DataFrame) -> tuple[DataFrame, Footprint
 def _add_first_writes(store: Store, cells: DataFrame, tag: str | None) -> DataFrame:
     named = cells.select(F.col("unit_name").alias("name"), "ts", "value", *LINE_ORDER)
     numbers, footprint = _candidates(store, named)
-    return add_readings(store, loading.drop_later_writes(numbers, "unit_id"), footprint, tag)
+    first_writes = partial(loading.drop_later_writes, unit="unit_id")
+    return add_readings(store, numbers, footprint, tag, choose=first_writes)
 
 
 def load_parsed(store: Store, extracts: DataFrame, tag: str | None = None) -> Loaded:
